@@ -1,0 +1,36 @@
+"""Moving between Arrow list columns and NumPy matrices inside tasks."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of equal length as the rows of a double-precision matrix."""
+    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False).astype(np.float64)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1. Rows of zeros stay as they are."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def on_grid(matrix: np.ndarray, bits: int) -> np.ndarray:
+    """Values as multiples of 2^-bits. Sums of these are exact, and so the same in any order of rows."""
+    return np.rint(matrix * 2.0**bits) / 2.0**bits
+
+
+def sum_by(labels: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different labels, and for each the sum and the number of its rows."""
+    order = np.argsort(labels, kind="stable")
+    found, starts, counts = np.unique(labels[order], return_index=True, return_counts=True)
+    return found, np.add.reduceat(rows[order], starts), counts
