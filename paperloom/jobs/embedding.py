@@ -1,0 +1,19 @@
+"""Embedding a whole corpus, next to the vectors of earlier models."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paperloom.functions.text import TERM_CHARACTER
+from paperloom.jobs.tables import CHUNK_VECTORS
+from paperloom.models.embedders import Embedder
+from paperloom.sources.lake import Lake
+
+
+def store_embeddings(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
+    """Store a vector for every chunk under the embedder's name, and return ``id``, ``has_terms`` and ``embedding``."""
+    table, text = lake.table(CHUNK_VECTORS), F.col("text")
+    vectors = chunks.select("id", text.rlike(TERM_CHARACTER).alias("has_terms"), embedder.embed(text).alias("embedding"))
+    table.replace_partition(vectors, embedder.name)
+    return table.read_partition(embedder.name).drop("model")

@@ -1,0 +1,89 @@
+"""Improving a judge's instructions until its scores come closer to those of people."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paperloom.functions.scoring import fill_template, read_score
+from paperloom.functions.text import distinct_terms
+from paperloom.jobs.generation import ModelClient
+from paperloom.jobs.judging import answered_examples
+from paperloom.models import prompts
+from paperloom.models.linear import telling_terms
+from paperloom.operators.feedback import SCALE, SCALED_ASSESSMENT, scale_ratings
+from paperloom.operators.joins import union_all
+from paperloom.session import materialize
+from paperloom.sources.layers import KeyedTable
+
+# Suggests a few templates, given the best so far and its results (``answer``, ``score``, ``human_score``).
+Proposer = Callable[[str, DataFrame], Sequence[str]]
+
+_HINTS_PER_GENERATION = 3
+_HINT_Z_SCORE = 3.0
+_TRIALS = """generation int, candidate int, instructions string, examples bigint, scored bigint,
+    agreement double, rmse double, chosen boolean"""
+
+
+def propose_hints(template: str, results: DataFrame) -> list[str]:
+    """Extend a template by one correction: for the judge's overall lean, or for a word it misjudges."""
+    gap = (F.col("human_score") - F.col("score")).alias("target")
+    gaps = results.where(F.col("score").isNotNull()).select(distinct_terms("answer").alias("terms"), gap)
+    hints = [prompts.KINDER_HINT if (gaps.agg(F.avg("target")).first()[0] or 0) > 0 else prompts.STRICTER_HINT]
+    for term, z_score in telling_terms(gaps, _HINTS_PER_GENERATION, _HINT_Z_SCORE).items():
+        hints.append((prompts.RAISE_HINT if z_score > 0 else prompts.LOWER_HINT).format(term))
+    return [f"{template} {hint}" for hint in hints]
+
+
+def tune_rubric(
+    traces: DataFrame,
+    assessments: DataFrame,
+    judge: ModelClient,
+    template: str = prompts.RUBRIC_TEMPLATE,
+    name: str = SCALED_ASSESSMENT,
+    propose: Proposer = propose_hints,
+    generations: int = 3,
+) -> DataFrame:
+    """Climb from ``template`` to better ones, and store and return a row for every template tried.
+
+    The judge scores all traces that a person rated with every candidate. The candidate with the least error
+    starts the next generation, until none improves on it; the last such is ``chosen``.
+    """
+    rated = scale_ratings(assessments, name).select("trace_id", "human_score").dropna()
+    examples = materialize(answered_examples(traces).join(rated, "trace_id"))
+    trials, candidates, best = [], [template], None
+    for generation in range(generations + 1):
+        results = _score_candidates(examples, candidates, judge)
+        trials.append(materialize(_summarise(results, candidates).withColumn("generation", F.lit(generation))))
+        leader = trials[-1].orderBy("rmse", "candidate").first()
+        if leader is None or (best and leader["rmse"] >= best["rmse"]):
+            break
+        best = leader
+        if generation < generations:
+            candidates = list(propose(best["instructions"], results.where(F.col("candidate") == best["candidate"])))
+        if not candidates:
+            break
+    is_best = (F.col("generation") == best["generation"]) & (F.col("candidate") == best["candidate"]) if best else False
+    table = KeyedTable(judge.lake.spark, judge.lake.path("rubric_trials", name), _TRIALS, ["generation", "candidate"])
+    table.replace(union_all(trials).withColumn("chosen", F.lit(is_best)))
+    return table.read()
+
+
+def _score_candidates(examples: DataFrame, templates: Sequence[str], judge: ModelClient) -> DataFrame:
+    filled = [fill_template(template, inputs=F.col("inputs"), outputs=F.col("answer")) for template in templates]
+    asked = examples.select("answer", "human_score", F.posexplode(F.array(*filled)).alias("candidate", "prompt"))
+    return materialize(judge.complete(asked).select("candidate", "answer", "human_score", read_score("reply").alias("score")))
+
+
+def _summarise(results: DataFrame, templates: Sequence[str]) -> DataFrame:
+    # An unusable reply counts as the worst possible miss, or a template could win by not being answered.
+    miss = F.coalesce(F.col("score") - F.col("human_score"), F.lit(max(SCALE) - min(SCALE)))
+    return results.groupBy("candidate").agg(
+        F.lit(list(templates))[F.col("candidate")].alias("instructions"),
+        F.count("*").alias("examples"),
+        F.count("score").alias("scored"),
+        F.avg((miss == 0).cast("int")).alias("agreement"),
+        F.sqrt(F.avg(miss * miss)).alias("rmse"),
+    )
