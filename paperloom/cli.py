@@ -1,0 +1,177 @@
+"""Run paperloom's jobs against an environment, or its plans against a dataset."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import pkgutil
+from collections.abc import Callable, Sequence
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from paperloom import plans
+from paperloom.config import ENVIRONMENTS, Settings
+from paperloom.functions.times import current_minute
+from paperloom.jobs import chunking
+from paperloom.jobs.evaluation import evaluate_search_agent, metrics_table
+from paperloom.jobs.ingest import open_index
+from paperloom.jobs.tables import PAPERS
+from paperloom.operators.lengths import chunk_lengths, length_buckets, length_summary
+from paperloom.session import build_session, materialize
+from paperloom.sources.dataset import read_feed, read_stream
+from paperloom.sources.files import read_document_files
+from paperloom.streaming import ingest as streaming_ingest
+from paperloom.streaming import monitoring
+
+# The live tables that need nothing but their stream: the job, and the table whose rows it follows.
+_MONITORS = {
+    "responses": (monitoring.responses, "response_events"),
+    "endpoint-health": (monitoring.endpoint_health, "agent_requests"),
+    "trace-alerts": (monitoring.trace_alerts, "spans"),
+    "feedback-pairs": (monitoring.feedback_pairs, "assessments"),
+}
+
+
+def available_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of ``paperloom.plans`` that takes a session and a dataset folder."""
+    modules = [import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }
+
+
+def _settings(options: argparse.Namespace) -> Settings:
+    return Settings.load(options.config, options.env)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Download, parse, chunk and index the papers submitted since the last run."""
+    _settings(options).ingest(spark).run(options.minute or current_minute())
+
+
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest the papers that earlier runs missed."""
+    _settings(options).ingest(spark).catch_up().groupBy("stored", "last_status").count().show()
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the chunk table, or one batch of it, from the stored parser output."""
+    lake = _settings(options).lake(spark)
+    if options.batch is None:
+        chunking.backfill_chunks(lake)
+    else:
+        chunking.chunk_batch(lake, options.batch)
+
+
+def _refresh_metadata(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give indexed chunks their paper's current metadata."""
+    settings = _settings(options)
+    lake = settings.lake(spark)
+    corrected = open_index(lake, settings.component("embedder")).refresh_metadata(lake.table(PAPERS).read())
+    print(f"corrected {corrected.count()} chunks")
+
+
+def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Let the agent answer a file of questions, score the answers and log the run's metrics."""
+    settings = _settings(options)
+    lake, embedder = settings.lake(spark), settings.component("embedder")
+    evaluate_search_agent(
+        options.questions,
+        open_index(lake, embedder),
+        settings.client(spark, "writer"),
+        settings.client(spark, "judge"),
+        embedder,
+        settings.system_prompt,
+        options.run_id,
+        options.git_sha,
+    )
+    metrics_table(lake).read().where(F.col("run_id") == options.run_id).orderBy("scorer").show(truncate=False)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a live table up to date with the files that have landed in a folder."""
+    settings = _settings(options)
+    lake = settings.lake(spark)
+
+    def landed(table: str) -> DataFrame:
+        return read_stream(spark, table, options.source, options.format, options.files_per_batch)
+
+    match options.job:
+        case "files":
+            feed = read_feed(spark, settings.feed, settings.feed_format)
+            streaming_ingest.chunk_landed_files(lake, options.source, feed, settings.component("parser"), options.files_per_batch)
+        case "feed":
+            streaming_ingest.papers_to_download(lake, landed("feed_entries"), lake.table(PAPERS).read(), settings.category)
+        case "documents":
+            streaming_ingest.chunk_documents(lake, landed("parsed_docs"), lake.table(PAPERS).read())
+        case "index":
+            streaming_ingest.sync_index(lake, landed("chunk_changes"), open_index(lake, settings.component("embedder")))
+        case _:
+            job, table = _MONITORS[options.job]
+            job(lake, landed(table))
+
+
+def _lengths(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Report how long the text chunks are in a folder of parsed JSON documents."""
+    lengths = materialize(chunk_lengths(read_document_files(spark, options.folder)))
+    length_summary(lengths).show()
+    length_buckets(lengths).show()
+
+
+def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on a dataset folder, and show or save its result."""
+    result = available_plans()[options.name](spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="paperloom", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable, in_environment: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        if in_environment:
+            added.add_argument("--config", default="paperloom.toml", help="settings file (default: %(default)s)")
+            added.add_argument("--env", default="dev", choices=ENVIRONMENTS)
+        return added
+
+    command(_ingest).add_argument("--minute", type=int, help="the run as yyyyMMddHHmm in UTC (default: now)")
+    command(_catch_up)
+    command(_backfill).add_argument("--batch", type=int, help="one batch, as yyyyMMddHHmm")
+    command(_refresh_metadata)
+
+    evaluate = command(_evaluate)
+    evaluate.add_argument("questions", help="text file, or folder of them, with one question per line")
+    evaluate.add_argument("--git-sha", default="local")
+    evaluate.add_argument("--run-id", default="local")
+
+    stream = command(_stream)
+    stream.add_argument("job", choices=["files", "feed", "documents", "index", *_MONITORS])
+    stream.add_argument("source", help="folder in which files land")
+    stream.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    stream.add_argument("--files-per-batch", type=int)
+
+    command(_lengths, in_environment=False).add_argument("folder")
+
+    plan = command(_plan, in_environment=False)
+    plan.add_argument("name", choices=sorted(available_plans()), metavar="name", help="one of: %(choices)s")
+    plan.add_argument("data", help="folder that holds the tables as <name>.parquet")
+    plan.add_argument("--output", help="new folder to write the result to, as Parquet")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("paperloom").setLevel(logging.INFO)
+    options.run(build_session(), options)

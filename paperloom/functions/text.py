@@ -14,15 +14,17 @@ WORD_CHARACTER = r"[\p{L}\p{N}_]"
 TERM_CHARACTER = r"[\p{L}\p{N}]"
 PAPER_ID = r"[0-9]{4}\.[0-9]+v[0-9]+"
 
-# Possessive quantifiers keep matching linear on long runs of white space.
-_BROKEN_WORD = rf"({WORD_CHARACTER})-[{SPACE}&&[^\n]]*+\n{SPACE}*+({WORD_CHARACTER})"
+# Matching starts at the hyphen, which is three times as fast as starting at each word character. \G rules out a
+# hyphen whose word character the previous match used up, and {1,2} lets the look-behind see a surrogate pair.
+# Possessive quantifiers keep these patterns linear on long runs of white space.
+_BROKEN_WORD = rf"-(?<!\G-)(?<={WORD_CHARACTER}{{1,2}}-)[{SPACE}&&[^\n]]*+\n{SPACE}*+({WORD_CHARACTER})"
 _OUTER_SPACE = rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z"
 _HASHTAG = f"(?<!{NON_SPACE})#{TERM_CHARACTER}"
 
 
 def dehyphenate(text: Column | str) -> Column:
     """Rejoin words that a hyphen splits at a line break, in one pass without overlaps."""
-    return F.regexp_replace(text, _BROKEN_WORD, "$1$2")
+    return F.regexp_replace(text, _BROKEN_WORD, "$1")
 
 
 def clean_text(text: Column | str) -> Column:

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_HASHED_ROW = 64
@@ -43,10 +44,18 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure whether a frame is small enough to send to every executor. This computes the frame."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_HASHED_ROW
+    row_bytes = sum((_size_in_bytes(field) for field in frame.schema), F.lit(_BYTES_PER_HASHED_ROW).cast("bigint"))
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def _size_in_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        size = F.array_size(field.name) * 8
+    else:
+        size = F.octet_length(F.col(field.name).cast("string"))
+    return F.coalesce(size, F.lit(0)) + 8
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Hint a broadcast if the frame's measured size allows it; otherwise its join is a shuffle join."""
     return F.broadcast(frame) if fits_broadcast(frame) else frame

@@ -1,32 +1,40 @@
-"""The call tree of every trace, by pointer jumping."""
+"""The call tree of every trace, by pointer jumping.
+
+Every span keeps a *walk* towards its top: the ancestor it has reached (``top_span_id``), the links it
+followed (``depth``), and that ancestor's parent (``next``), which is null once the walk has ended. Extending
+each walk by the whole walk of its next span doubles its reach, so a tree of depth d takes about log2(d) passes.
+"""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.operators.joins import union_all
+from paperloom.functions.times import epoch_minute
+from paperloom.operators.joins import fits_broadcast, union_all
 from paperloom.operators.spans import distinct_spans
+from paperloom.operators.tasks import Batches, map_batches
 from paperloom.session import materialize
 
+_WALKS = "trace_id string, span_id bigint, top_span_id bigint, depth bigint, next bigint, rooted boolean"
+_MINUTES_PER_SLICE = 10
+
 
 def span_ancestry(spans: DataFrame) -> DataFrame:
     """Per span: ``top_span_id``, its ``depth`` below that span, and whether the top is a true root.
 
-    A span whose parents form a cycle has no top and no depth. Every span keeps a walk: the ancestor it has
-    reached and the id it must look up ``next``. Each pass extends a walk by the whole walk of that span,
-    so a tree of depth d takes about log2(d) joins, each on (trace, span) and only for unfinished walks.
+    A span whose parents form a cycle has no top and no depth.
     """
-    walks = materialize(
-        distinct_spans(spans, "parent_id").select(
-            "trace_id",
-            "span_id",
-            F.col("span_id").alias("top_span_id"),
-            F.lit(0).cast("bigint").alias("depth"),
-            F.col("parent_id").alias("next"),
-            F.col("parent_id").isNull().alias("rooted"),
-        )
+    # Relatives start at about the same time, so most walks end within a batch of their trace's time slice.
+    # Only the rest need joins. Any other grouping would give the same result, just with more left to join.
+    neighbours = (
+        distinct_spans(spans, "parent_id", F.floor(epoch_minute("start_ts") / _MINUTES_PER_SLICE).alias("slice"))
+        .hint("rebalance", "trace_id", "slice")
+        .sortWithinPartitions("trace_id", "slice")
     )
+    walks = materialize(map_batches(neighbours, _walk_within_batches, _WALKS))
     is_open = F.col("next").isNotNull()
     ended, still_open, open_before = [], walks.where(is_open).count(), None
     # The open walk nearest to a top ends in every pass, so a pass without progress leaves only cycles.
@@ -44,11 +52,28 @@ def span_ancestry(spans: DataFrame) -> DataFrame:
     )
 
 
+def _walk_within_batches(batches: Batches) -> Batches:
+    for batch in batches:
+        rows = pa.table(batch).append_column("row", [np.arange(batch.num_rows)])
+        as_parents = rows.select(["trace_id", "span_id", "row"]).rename_columns(["trace_id", "parent_id", "parent_row"])
+        links = rows.join(as_parents, ["trace_id", "parent_id"], join_type="inner", use_threads=False)
+        top, depth = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+        top[links["row"]], depth[links["row"]] = links["parent_row"], 1
+        for _ in range(batch.num_rows.bit_length()):
+            top, depth = top[top], depth + depth[top]
+        beyond = batch["parent_id"].take(top)
+        columns = [batch["trace_id"], batch["span_id"], batch["span_id"].take(top), depth, beyond, beyond.is_null()]
+        yield pa.record_batch(columns, ["trace_id", "span_id", "top_span_id", "depth", "next", "rooted"])
+
+
 def _extend(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     """Append to each walk the walk of its next span. If that span was lost, the walk ends where it is."""
     onward = all_walks.select(
         "trace_id", F.col("span_id").alias("next"), F.struct("top_span_id", "depth", "next", "rooted").alias("onward")
     )
+    wanted = open_walks.select("trace_id", "next")
+    if fits_broadcast(wanted):
+        onward = onward.join(F.broadcast(wanted), ["trace_id", "next"], "left_semi")
     return open_walks.join(onward, ["trace_id", "next"], "left").select(
         "trace_id",
         "span_id",

@@ -13,7 +13,7 @@ from paperloom.jobs.embedding import store_embeddings
 from paperloom.models.embedders import HashingEmbedder
 from paperloom.operators.chunks import unique_chunks
 from paperloom.schemas import METADATA_COLUMNS
-from paperloom.search import keywords
+from paperloom.search import postings
 from paperloom.search.approximate import CellIndex
 from paperloom.search.index import SearchIndex
 from paperloom.search.nearest import as_members
@@ -70,8 +70,8 @@ def embed_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_index(spark: SparkSession, folder: str) -> DataFrame:
     """Build the keyword tables of the index and return the statistics of each term."""
     counts = adopted_index(Dataset(spark, folder), with_keywords=True).term_counts()
-    chunk_count, _ = keywords.corpus_size(counts)
-    return keywords.term_statistics(counts, chunk_count)
+    chunk_count, _ = postings.corpus_size(counts)
+    return postings.term_statistics(counts).withColumn("idf", postings.idf(chunk_count))
 
 
 def keyword_index_sync(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def keyword_index_sync(spark: SparkSession, folder: str) -> DataFrame:
     index = adopted_index(data, with_keywords=True)
     before = index.term_counts()
     index.sync(data.read("chunk_changes"))
-    return keywords.changed_terms(before, index.term_counts())
+    return postings.changed_terms(before, index.term_counts())
 
 
 def vector_cells(spark: SparkSession, folder: str) -> DataFrame:

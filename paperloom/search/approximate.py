@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,9 @@ from paperloom.functions.vectors import is_usable, vector_sum
 from paperloom.operators.groups import top_k
 from paperloom.operators.tasks import Batches, map_batches
 from paperloom.schemas import EMBEDDING_DIMENSIONS
-from paperloom.search.cells import closeness, fit_cells, with_cells, with_nearest_cells
+from paperloom.search.cells import Cells, closeness, fit_cells, with_cells, with_nearest_cells
 from paperloom.search.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
-from paperloom.search.nearest import nearest, nearest_in_cells, nearest_in_tiles
+from paperloom.search.nearest import nearest
 from paperloom.search.ranking import NO_FILTER, SCORE_STEPS
 from paperloom.session import materialize
 from paperloom.sources.layers import LayeredStore, LayeredTable
@@ -33,7 +32,7 @@ TARGET_RECALL = 0.98
 
 _TABLES = {
     "centres": LayeredTable("cell int, centre array<double>"),
-    "members": LayeredTable("id string, scope string, vector array<float>, cell int, distance double"),
+    "members": LayeredTable("id string, scope string, features array<float>, cell int, distance double"),
 }
 _TUNING_PAPERS = 200
 _MEAN_BITS = 36
@@ -50,7 +49,7 @@ class CellIndex:
         members = materialize(members)
         cells = fit_cells(members)
         centres = pa.table({"cell": np.arange(len(cells.centres)), "centre": to_lists(cells.centres)})
-        by_cell = with_cells(members, cells).hint("rebalance", "cell").sortWithinPartitions("cell")
+        by_cell = _sorted_by_cell(members, cells)
         self.store.commit({"centres": self.store.spark.createDataFrame(centres), "members": by_cell}, replace=True)
 
     def members(self) -> DataFrame:
@@ -61,7 +60,7 @@ class CellIndex:
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """The ``k`` best members in each query's ``probes`` nearest cells. Visiting all cells is exact search."""
-        return _search_cells(queries, self.members().drop("distance"), self.centres(), k, probes, nearest_in_cells)
+        return _search_cells(queries, self.members().drop("distance"), self.centres(), k, probes)
 
     def tune(self, sample: DataFrame, k: int, recall: float = TARGET_RECALL) -> int:
         """The number of probes that finds this share of the sample's true neighbours."""
@@ -69,7 +68,7 @@ class CellIndex:
 
     def report_recall(self, sample: DataFrame, hits: DataFrame, k: int) -> float | None:
         """Measure, log and store the share of the sample's hits that exact search would not improve on."""
-        exact = nearest(sample, self.members().select("id", "scope", "vector"), k)
+        exact = nearest(sample, self.members().select("id", "scope", "features"), k)
         bars = exact.groupBy("query_id").agg((F.min("score") - 1 / SCORE_STEPS).alias("bar"))
         recall = hits.join(bars, "query_id").agg(F.avg((F.col("score") >= F.col("bar")).cast("int"))).first()[0]
         log.info("recall at %d against exact search: %s", k, recall)
@@ -87,15 +86,15 @@ def related_papers(
 ) -> DataFrame:
     """Each paper's ``k`` closest other papers: ``paper_id``, ``rank``, ``related_id`` and ``score``."""
     papers = materialize(paper_vectors(chunks, dimensions))
-    queries = papers.select(F.col("id").alias("query_id"), NO_FILTER.wanted(), "vector")
+    queries = papers.select(F.col("id").alias("query_id"), NO_FILTER.wanted(), "features")
     # A paper finds itself too. Of many papers with one vector, only the first few by id can be anyone's hits.
     found = k + 1
-    members = materialize(top_k(papers, ["vector"], ["id"], found).select("id", NO_FILTER.scope(), "vector"))
+    members = materialize(top_k(papers, ["features"], ["id"], found).select("id", NO_FILTER.scope(), "features"))
     cells = fit_cells(members)
-    members = materialize(with_cells(members, cells).drop("distance"))
+    members = materialize(_sorted_by_cell(members, cells).drop("distance"))
     probes = _probes_for_recall(sample_queries(queries, _TUNING_PAPERS), members, cells.centres, found, recall)
     others = (
-        _search_cells(queries, members, cells.centres, found, probes, nearest_in_tiles)
+        _search_cells(queries, members, cells.centres, found, probes)
         .where(F.col("query_id") != F.col("id"))
         .select(F.col("query_id").alias("paper_id"), F.col("id").alias("related_id"), F.round("score", 12).alias("score"))
     )
@@ -103,34 +102,32 @@ def related_papers(
 
 
 def paper_vectors(chunks: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
-    """Per paper ``id``, a ``vector`` in the mean direction of its chunks. Papers without one are left out."""
+    """Per paper ``id``, ``features``: a vector in the mean direction of its chunks. Papers without one are left out."""
 
     def partial_sums(batches: Batches) -> Batches:
         for batch in batches:
             papers = pc.dictionary_encode(batch["paper_id"])
             units = on_grid(unit_rows(to_matrix(batch["embedding"])), _MEAN_BITS)
             found, sums, _ = sum_by(papers.indices.to_numpy(), units)
-            yield pa.record_batch({"id": papers.dictionary.take(found), "vector": to_lists(sums)})
+            yield pa.record_batch({"id": papers.dictionary.take(found), "features": to_lists(sums)})
 
     usable = chunks.where(is_usable("embedding", dimensions)).select("paper_id", "embedding")
     return (
-        map_batches(usable, partial_sums, "id string, vector array<double>")
+        map_batches(usable, partial_sums, "id string, features array<double>")
         .groupBy("id")
-        .agg(vector_sum("vector", dimensions).alias("vector"))
-        .where(F.exists("vector", lambda value: value != 0))
+        .agg(vector_sum("features", dimensions).alias("features"))
+        .where(F.exists("features", lambda value: value != 0))
     )
 
 
-def _search_cells(
-    queries: DataFrame,
-    members: DataFrame,
-    centres: np.ndarray,
-    k: int,
-    probes: int,
-    compare: Callable[[DataFrame, DataFrame, int], DataFrame],
-) -> DataFrame:
+def _sorted_by_cell(members: DataFrame, cells: Cells) -> DataFrame:
+    """Rebalancing keeps a cell's members together, but splits a cell that is too large for one task."""
+    return with_cells(members, cells).hint("rebalance", "cell").sortWithinPartitions("cell")
+
+
+def _search_cells(queries: DataFrame, members: DataFrame, centres: np.ndarray, k: int, probes: int) -> DataFrame:
     """Search the nearest cells. Queries that find fewer than ``k`` members there are answered exactly."""
-    hits = materialize(compare(with_nearest_cells(queries, centres, probes), members, k))
+    hits = materialize(nearest(with_nearest_cells(queries, centres, probes), members, k))
     satisfied = hits.where(F.col("rank") == k).select("query_id")
     short = queries.join(satisfied, "query_id", "left_anti")
     return hits.join(satisfied, "query_id", "left_semi").unionByName(nearest(short, members, k))
@@ -143,6 +140,6 @@ def _probes_for_recall(sample: DataFrame, members: DataFrame, centres: np.ndarra
     truth = exact.groupBy("query_id").agg(F.collect_list("home").alias("homes")).join(sample, "query_id").toArrow()
     if truth.num_rows == 0:
         return fewest
-    nearness = closeness(unit_rows(to_matrix(truth["vector"])), centres)
+    nearness = closeness(unit_rows(to_matrix(truth["features"])), centres)
     needed = [np.sum(row >= row[home]) for row, homes in zip(nearness, truth["homes"].to_pylist()) for home in homes]
     return max(fewest, int(np.quantile(needed, recall, method="higher")))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from paperloom.functions.vectors import vector_sum
 from paperloom.operators.tasks import Batches, map_batches
 from paperloom.search.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
-from paperloom.search.nearest import MAX_CELLS
+from paperloom.search.tiles import MAX_CELLS
 
 # The cells are good enough once no more than this share of the vectors lies nearer to another centre.
 UNSETTLED_SHARE = 0.04
@@ -40,8 +40,8 @@ class Cells:
 
 
 def fit_cells(members: DataFrame) -> Cells:
-    """Divide the ``vector`` column of n rows into at most ceil(sqrt(n)) cells. It is read many times."""
-    vectors = members.select("vector")
+    """Divide the ``features`` of n rows into at most ceil(sqrt(n)) cells. It is read many times."""
+    vectors = members.select("features")
     total = vectors.count()
     if total == 0:
         return Cells(np.empty((0, 0)), np.empty((0, 0)))
@@ -61,7 +61,7 @@ def with_cells(members: DataFrame, cells: Cells) -> DataFrame:
 
     def assign(batches: Batches) -> Batches:
         for batch in batches:
-            units = unit_rows(to_matrix(batch["vector"]))
+            units = unit_rows(to_matrix(batch["features"]))
             cell = _nearest_cell(units, shared.value.anchors)
             distance = np.square(units - shared.value.centres[cell]).sum(axis=1)
             yield batch.append_column("cell", pa.array(cell, pa.int32())).append_column("distance", pa.array(distance))
@@ -79,7 +79,7 @@ def with_nearest_cells(queries: DataFrame, centres: np.ndarray, count: int) -> D
         for batch in batches if count else ():
             for rows in _row_slices(batch.num_rows, len(shared.value)):
                 part = batch[rows]
-                nearness = closeness(unit_rows(to_matrix(part["vector"])), shared.value)
+                nearness = closeness(unit_rows(to_matrix(part["features"])), shared.value)
                 visited = np.argpartition(nearness, -count)[:, -count:].ravel()
                 repeated = part.take(np.repeat(np.arange(part.num_rows), count))
                 yield repeated.append_column("cell", pa.array(visited, pa.int32()))
@@ -104,8 +104,8 @@ def _nearest_cell(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _seeds(vectors: DataFrame, count: int) -> np.ndarray:
     """Up to ``count`` different vectors that lie far apart, picked as in k-means++ from a draw by hash."""
-    drawn = vectors.distinct().orderBy(F.xxhash64("vector"), "vector").limit(count * _CANDIDATES_PER_SEED)
-    candidates = unit_rows(to_matrix(drawn.toArrow()["vector"]))
+    drawn = vectors.distinct().orderBy(F.xxhash64("features"), "features").limit(count * _CANDIDATES_PER_SEED)
+    candidates = unit_rows(to_matrix(drawn.toArrow()["features"]))
     random = np.random.default_rng(0)
     gaps, chosen = np.full(len(candidates), 2.0), []
     while room := min(count - len(chosen), np.count_nonzero(gaps), math.ceil(count / _SEED_BATCHES)):
@@ -125,7 +125,7 @@ def _cell_means(vectors: DataFrame, anchors: np.ndarray, former: np.ndarray | No
         current, previous = shared.value
         sums, sizes, moved = np.zeros_like(current), np.zeros(len(current), np.int64), np.zeros(len(current), np.int64)
         for batch in batches:
-            units = unit_rows(to_matrix(batch["vector"]))
+            units = unit_rows(to_matrix(batch["features"]))
             cell = _nearest_cell(units, current)
             found, batch_sums, batch_sizes = sum_by(cell, on_grid(units, _SUM_BITS))
             sums[found] += batch_sums

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from paperloom.models.embedders import Embedder
 from paperloom.operators.changes import precedence, winning_changes, with_corrected_metadata
 from paperloom.operators.joins import fits_broadcast, union_all
 from paperloom.schemas import CHUNK_COLUMNS, INDEXED_CHUNKS
-from paperloom.search import keywords
-from paperloom.search.keywords import ChunkTable, KeywordTables, Restriction
+from paperloom.search.keywords import ChunkTable, TermView
+from paperloom.search.postings import WHOLE_CHUNK, corpus_size, postings, term_counts, term_statistics
 from paperloom.search.ranking import SearchFilter
 from paperloom.session import materialize
 from paperloom.sources.layers import LayeredStore, LayeredTable, counts_add_up, newest_wins
@@ -61,15 +63,18 @@ class SearchIndex:
     def term_counts(self) -> DataFrame:
         return self.store.read("term_counts")
 
-    def keyword_tables(self, restrict: Restriction, search_filter: SearchFilter) -> KeywordTables:
+    def term_view(self, condition: str, search_filter: SearchFilter) -> TermView:
+        """Read only the postings of the terms in question, and no text."""
         if not self.has_keywords:
-            return ChunkTable(self.chunks).keyword_tables(restrict, search_filter)
-        postings = self.store.read("postings", restrict)
+            return ChunkTable(self.chunks).term_view(condition, search_filter)
+        found = self.store.read("postings").where(condition).where(F.col("term") != WHOLE_CHUNK)
+        texts = found.groupBy("id", "length").agg(F.flatten(F.collect_list(F.array_repeat("term", "frequency"))).alias("terms"))
         if search_filter.of_chunk is None:
-            postings = postings.select("*", search_filter.scope())
+            texts = texts.select("*", search_filter.scope())
         else:
-            postings = postings.join(self.chunks.select("id", search_filter.scope()), "id")
-        return KeywordTables(materialize(postings), self.store.read("term_counts", restrict))
+            texts = texts.join(self.chunks.select("id", search_filter.scope()), "id")
+        counts = self.term_counts()
+        return TermView(texts, term_statistics(counts.where(condition)), *corpus_size(counts))
 
     def build(self, chunks: DataFrame) -> bool:
         """Embed and index the chunks, unless the index exists already. Returns whether it was built."""
@@ -124,8 +129,8 @@ class SearchIndex:
         self.store.commit({"entries": layer}, model=self.embedder.name)
         return self.store.read_layer("entries", layer).drop("live")
 
-    def _entries(self, restrict: Restriction = lambda layer: layer) -> DataFrame:
-        return self.store.read("entries", restrict).fillna(True, subset=["live"])
+    def _entries(self, keep: Callable[[DataFrame], DataFrame] = lambda layer: layer) -> DataFrame:
+        return self.store.read("entries", keep).fillna(True, subset=["live"])
 
     def _start_from(self, layer: str, with_keywords: bool) -> None:
         entries = self.store.read_layer("entries", layer)
@@ -149,6 +154,6 @@ class SearchIndex:
 
     def _keyword_layers(self, signed_texts: DataFrame) -> dict[str, DataFrame | str]:
         # Files sorted by term let a search skip the pages of all other terms.
-        layer = self.store.write_layer("postings", keywords.postings(signed_texts).sortWithinPartitions("term"))
-        counts = keywords.term_counts(self.store.read_layer("postings", layer), F.col("sign"))
+        layer = self.store.write_layer("postings", postings(signed_texts).sortWithinPartitions("term"))
+        counts = term_counts(self.store.read_layer("postings", layer), F.col("sign"))
         return {"postings": layer, "term_counts": counts}

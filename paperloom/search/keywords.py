@@ -1,43 +1,39 @@
-"""Keyword search by BM25 (Robertson and Zaragoza 2009).
-
-Two tables describe a corpus. *Postings* say how often each chunk holds each term. *Term counts* say how
-many chunks hold each term that often; unlike a maximum, they can be subtracted from when chunks go.
-Every chunk also gets a posting for the empty term, with its length as the frequency, so the statistics of
-the corpus are those of that term and need no pass of their own.
-"""
+"""Keyword search by BM25 (Robertson and Zaragoza 2009)."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import distinct_terms, terms
-from paperloom.operators.groups import top_k
-from paperloom.operators.joins import broadcast_if_small, lookup, with_opaque_column
-from paperloom.search.ranking import NO_FILTER, SCORE_STEPS, SearchFilter, best_hits, in_scope
+from paperloom.operators.joins import lookup, with_opaque_column
+from paperloom.search.postings import idf
+from paperloom.search.ranking import NO_FILTER, SearchFilter
+from paperloom.search.tiles import best_matches
 from paperloom.session import materialize
 
-WHOLE_CHUNK = ""
-
 # BM25's saturation of term frequency, and its weight of chunk length.
 K1, B = 1.2, 0.75
 
-# Up to this many question terms are pushed into the scan as a list; more are joined.
+# Up to this many question terms are pushed into the scan as a list. More cover so much that all terms are kept.
 LISTED_TERMS = 20_000
 
-# Up to this many matches of a question term with a posting, scoring them all is quicker than pruning.
-EXHAUSTIVE_MATCHES = 20_000_000
 
-Restriction = Callable[[DataFrame], DataFrame]
+class TermView(NamedTuple):
+    """What a search needs of a corpus, reduced to the terms in question."""
 
-
-class KeywordTables(NamedTuple):
-    postings: DataFrame
-    term_counts: DataFrame
+    texts: DataFrame  # id, scope, length, and terms with their repeats
+    holders: DataFrame  # term, and the number of chunks that hold it
+    chunk_count: int
+    term_count: int
 
 
 class Corpus(Protocol):
@@ -46,74 +42,23 @@ class Corpus(Protocol):
     @property
     def chunks(self) -> DataFrame: ...
 
-    def keyword_tables(self, restrict: Restriction, search_filter: SearchFilter) -> KeywordTables:
-        """Both tables for the terms that ``restrict`` keeps, cheap to read again. Postings carry their ``scope``."""
+    def term_view(self, condition: str, search_filter: SearchFilter) -> TermView:
+        """The corpus with only the terms for which an SQL condition on ``term`` holds."""
 
 
 @dataclass(frozen=True)
 class ChunkTable:
-    """A corpus without a keyword index. A search reads its texts once."""
+    """A corpus without a keyword index. A search reads its texts once and does not shuffle them."""
 
     chunks: DataFrame
 
-    def keyword_tables(self, restrict: Restriction, search_filter: SearchFilter) -> KeywordTables:
-        found = materialize(restrict(postings(self.chunks.select("id", "text", search_filter.scope()))))
-        return KeywordTables(found, term_counts(found, F.lit(1)))
-
-
-def postings(chunks: DataFrame) -> DataFrame:
-    """One row per chunk and ``term`` of its ``text``, with ``frequency``, ``length`` and the chunk's other columns."""
-    kept = chunks.drop("text").columns
-    term = F.explode(F.array_append("_terms", WHOLE_CHUNK)).alias("term")
-    frequency = F.when(F.col("term") == WHOLE_CHUNK, F.col("length")).otherwise(F.count("*").cast("int"))
-    return (
-        with_opaque_column(chunks, "_terms", terms("text"))
-        .withColumn("length", F.size("_terms"))
-        .select(*kept, "length", term)
-        .groupBy("term", *kept, "length")
-        .agg(frequency.alias("frequency"))
-    )
-
-
-def term_counts(chunk_postings: DataFrame, weight: Column) -> DataFrame:
-    """How many ``chunks`` hold each ``term`` with each ``frequency``. A posting counts ``weight`` times."""
-    return chunk_postings.groupBy("term", "frequency").agg(F.sum(weight).alias("chunks")).where(F.col("chunks") != 0)
-
-
-def _term_totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("term").agg(
-        F.sum("chunks").alias("chunks"),
-        F.sum(F.col("chunks") * F.col("frequency")).alias("occurrences"),
-        F.max("frequency").cast("bigint").alias("max_frequency"),
-    )
-
-
-def corpus_size(counts: DataFrame) -> tuple[int, int]:
-    """The number of chunks in a corpus, and of terms in all of them."""
-    whole = _term_totals(counts.where(F.col("term") == WHOLE_CHUNK)).first()
-    return (whole["chunks"], whole["occurrences"]) if whole else (0, 0)
-
-
-def term_statistics(counts: DataFrame, corpus_chunks: int) -> DataFrame:
-    """Per term: the ``chunks`` that hold it, its ``occurrences``, its ``max_frequency`` in one chunk, its ``idf``."""
-    idf = F.log1p((corpus_chunks - F.col("chunks") + 0.5) / (F.col("chunks") + 0.5))
-    return _term_totals(counts.where(F.col("term") != WHOLE_CHUNK)).withColumn("idf", idf)
-
-
-def changed_terms(old_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
-    """The terms whose number of chunks or of occurrences differs between two states of a corpus."""
-
-    def totals(counts: DataFrame, age: str) -> DataFrame:
-        real = _term_totals(counts.where(F.col("term") != WHOLE_CHUNK))
-        return real.select("term", F.col("chunks").alias(f"{age}_chunks"), F.col("occurrences").alias(f"{age}_occurrences"))
-
-    return (
-        totals(old_counts, "old")
-        .join(totals(new_counts, "new"), "term", "full")
-        .fillna(0)
-        .where((F.col("old_chunks") != F.col("new_chunks")) | (F.col("old_occurrences") != F.col("new_occurrences")))
-        .select("term", "old_chunks", "new_chunks", "old_occurrences", "new_occurrences")
-    )
+    def term_view(self, condition: str, search_filter: SearchFilter) -> TermView:
+        kept = F.expr(f"filter(terms, term -> {condition})").alias("terms")
+        split = with_opaque_column(self.chunks, "terms", terms("text"))
+        texts = materialize(split.select("id", search_filter.scope(), F.size("terms").alias("length"), kept))
+        holders = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.count("*").alias("chunks"))
+        chunk_count, term_count = texts.agg(F.count("*"), F.sum("length")).first()
+        return TermView(texts.where(F.size("terms") > 0), holders, chunk_count, term_count or 0)
 
 
 def keyword_hits(questions: DataFrame, corpus: Corpus, k: int, search_filter: SearchFilter = NO_FILTER) -> DataFrame:
@@ -122,88 +67,35 @@ def keyword_hits(questions: DataFrame, corpus: Corpus, k: int, search_filter: Se
     Term statistics cover the whole corpus, whatever the filter.
     """
     asked = questions.select("query_id", search_filter.wanted(), F.explode(distinct_terms("query_text")).alias("term"))
-    tables = corpus.keyword_tables(_restriction_to(asked), search_filter)
-    counts = materialize(tables.term_counts)
-    chunk_count, term_count = corpus_size(counts)
-    statistics = term_statistics(counts, chunk_count).select("term", "chunks", "idf")
-    asked = materialize(lookup(asked, statistics, ["term"], "inner"))
-
-    frequency, relative_length = F.col("frequency"), F.col("length") / (term_count / chunk_count if term_count else 1)
-    strength = frequency * (K1 + 1) / (frequency + (relative_length * B + (1 - B)) * K1)
-    held = tables.postings.where(F.col("term") != WHOLE_CHUNK).select("term", "id", "scope", strength.alias("strength"))
-    matches = asked.agg(F.sum("chunks")).first()[0] or 0
-    scored = _score_all(asked, held) if matches <= EXHAUSTIVE_MATCHES else _score_contenders(asked, held, k)
-    return best_hits(scored, k)
-
-
-def _restriction_to(asked: DataFrame) -> Restriction:
-    """What keeps, of a table with a ``term`` column, the asked terms and the empty term."""
-    wanted = asked.select(F.explode(F.array("term", F.lit(WHOLE_CHUNK))).alias("term")).distinct()
-    listed = wanted.limit(LISTED_TERMS + 1).collect()
-    if len(listed) > LISTED_TERMS:
-        return lambda table: lookup(table, wanted, ["term"], "inner")
+    view = corpus.term_view(_among_asked_terms(asked), search_filter)
+    weights = F.sort_array(F.collect_list(F.struct("term", idf(view.chunk_count).alias("idf"))))
+    queries = lookup(asked, view.holders, ["term"], "inner").groupBy("query_id", "wanted").agg(weights.alias("features"))
+    relative_length = F.col("length") / (view.term_count / view.chunk_count if view.term_count else 1)
+    features = F.struct("terms", ((relative_length * B + (1 - B)) * K1).alias("damping"))
+    return best_matches(queries, view.texts.select("id", "scope", features.alias("features")), _bm25_scores, k)
+
+
+def _among_asked_terms(asked: DataFrame) -> str:
+    listed = asked.select("term").distinct().limit(LISTED_TERMS + 1).collect()
+    if not 0 < len(listed) <= LISTED_TERMS:
+        return "true" if listed else "false"
     # Terms consist of letters and numbers, so they need no escaping.
-    literals = ", ".join(f"'{term}'" for term in sorted({WHOLE_CHUNK, *(row["term"] for row in listed)}))
-    return lambda table: table.where(f"term IN ({literals})")
-
-
-def _gains(asked: DataFrame, held: DataFrame) -> DataFrame:
-    """Question terms with their postings under the question's filter, and the ``gain`` each adds to a score."""
-    matches = held.join(broadcast_if_small(asked), "term").where(in_scope())
-    return matches.withColumn("gain", F.col("idf") * F.col("strength"))
-
-
-def _score_all(asked: DataFrame, held: DataFrame) -> DataFrame:
-    return _gains(asked, held).groupBy("query_id", "id").agg(F.sum("gain").alias("score"))
-
-
-def _score_contenders(asked: DataFrame, held: DataFrame, k: int) -> DataFrame:
-    """Score only the chunks that can be among a question's ``k`` best (after Cao and Wang 2004).
-
-    Common words match most of the corpus, so scoring every match grows with questions times chunks.
-    Instead, the strongest postings of each term are scored first, which yields a *bar* that every true hit
-    must reach. The bar is shared out among the question's terms as *quotas*. A chunk that exceeds no term's quota
-    cannot reach the bar, so leaving it out loses nothing.
-    """
-    score = _pair_scorer(asked, held)
-    strongest = materialize(_gains(asked, top_k(held, ["term", "scope"], [F.desc("strength"), "id"], k)))
-    kth_best = best_hits(score(strongest), k).where(F.col("rank") == k)
-    bars = kth_best.select("query_id", (F.col("score") - 2 / SCORE_STEPS).alias("bar"))
-    ceilings = strongest.groupBy("query_id", "wanted", "term", "idf").agg(F.max("gain").alias("ceiling"))
-    quotas = materialize(_quotas(ceilings.join(bars, "query_id", "left").fillna(0, subset=["bar"])))
-    return score(_gains(quotas, held).where(F.col("gain") > F.col("quota")))
-
-
-def _quotas(ceilings: DataFrame) -> DataFrame:
-    """Share out each question's ``bar``, given the greatest gain (``ceiling``) of each of its terms.
-
-    The weakest terms, which are the common ones, are granted their whole ceiling out of the first half of
-    the bar. Nothing exceeds such a quota, so they drop out. The others share the rest in proportion.
-    """
-    question = Window.partitionBy("query_id")
-    ceiling, bar = F.col("ceiling"), F.col("bar")
-    granted = F.sum(F.when(F.col("is_weak"), ceiling).otherwise(0)).over(question)
-    contested = F.sum(F.when(~F.col("is_weak"), ceiling)).over(question)
-    return (
-        ceilings.withColumn("is_weak", F.sum(ceiling).over(question.orderBy(ceiling, "term")) <= bar / 2)
-        .withColumn("quota", (bar - granted) * ceiling / contested)
-        .where(~F.col("is_weak"))
-        .select("query_id", "wanted", "term", "idf", "quota")
-    )
-
-
-def _pair_scorer(asked: DataFrame, held: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """What gives pairs of ``query_id`` and ``id`` their full ``score``. Each list holds the terms of one text."""
-    strengths = F.map_from_entries(F.collect_list(F.struct("term", "strength")))
-    chunks = materialize(held.groupBy("id").agg(strengths.alias("strengths")))
-    weights = F.sort_array(F.collect_list(F.struct("term", "idf")))
-    questions = broadcast_if_small(materialize(asked.groupBy("query_id").agg(weights.alias("weights"))))
-
-    def add_gain(total: Column, weight: Column) -> Column:
-        return total + weight["idf"] * F.coalesce(F.col("strengths")[weight["term"]], F.lit(0.0))
-
-    def score(pairs: DataFrame) -> DataFrame:
-        described = pairs.select("query_id", "id").distinct().join(chunks, "id").join(questions, "query_id")
-        return described.select("query_id", "id", F.aggregate("weights", F.lit(0.0), add_gain).alias("score"))
-
-    return score
+    return "term IN ({})".format(", ".join(f"'{row['term']}'" for row in listed))
+
+
+def _bm25_scores(questions: pa.Array, chunks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Invert one shard of chunks, then add up each question's postings."""
+    held, asked = pc.dictionary_encode(chunks.field("terms").flatten()), questions.flatten()
+    holder = np.repeat(np.arange(len(chunks)), chunks.field("terms").value_lengths())
+    pairs, frequency = np.unique(held.indices.to_numpy().astype(np.int64) * len(chunks) + holder, return_counts=True)
+    term, chunk = np.divmod(pairs, len(chunks))
+    strength = frequency * (K1 + 1) / (frequency + chunks.field("damping").to_numpy()[chunk])
+
+    asked_term = pc.index_in(asked.field("term"), held.dictionary).fill_null(-1).to_numpy()
+    lists = zip(np.searchsorted(term, asked_term), np.searchsorted(term, asked_term, "right"), asked.field("idf").to_numpy())
+    for term_count in questions.value_lengths().to_numpy():
+        scores = np.zeros(len(chunks))
+        for start, end, weight in islice(lists, term_count):
+            scores[chunk[start:end]] += weight * strength[start:end]
+        matched = np.flatnonzero(scores > 0)
+        yield matched, scores[matched]

@@ -1,8 +1,4 @@
-"""Nearest neighbours by cosine similarity.
-
-*Queries* have the columns ``query_id``, ``wanted`` and ``vector``; *members* have ``id``, ``scope`` and
-``vector``. Similarities are matrix products inside tasks. Only each task's best hits ever become rows.
-"""
+"""Nearest neighbours by cosine similarity. The ``features`` of queries and members are their vectors."""
 
 from __future__ import annotations
 
@@ -10,35 +6,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from paperloom.functions.vectors import is_usable
-from paperloom.operators.tasks import Batches, map_batches
 from paperloom.schemas import EMBEDDING_DIMENSIONS
 from paperloom.search.matrices import to_matrix, unit_rows
-from paperloom.search.ranking import NO_FILTER, SCORE_STEPS, SearchFilter, best_hits
-from paperloom.session import materialize, ship_package
-
-BROADCAST_QUERIES = 50_000
-TILE_ROWS = 50_000
-MAX_CELLS = 1 << 18
+from paperloom.search.ranking import NO_FILTER, SearchFilter
+from paperloom.search.tiles import best_matches
 
-_SCORES_AT_ONCE = 1 << 18
-_NOT_RETURNED = ("scope", "vector", "cell", "block", "shard")
+_QUERIES_AT_ONCE = 64
 
 
 def as_queries(questions: DataFrame, search_filter: SearchFilter, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
+    """The questions whose ``query_vector`` is usable, as queries."""
     usable = questions.where(is_usable("query_vector", dimensions))
-    return usable.select("query_id", search_filter.wanted(), F.col("query_vector").alias("vector"))
+    return usable.select("query_id", search_filter.wanted(), F.col("query_vector").alias("features"))
 
 
 def as_members(chunks: DataFrame, search_filter: SearchFilter, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
+    """The chunks whose ``embedding`` is usable, as members."""
     usable = chunks.where(is_usable("embedding", dimensions))
-    return usable.select("id", search_filter.scope(), F.col("embedding").alias("vector"))
+    return usable.select("id", search_filter.scope(), F.col("embedding").alias("features"))
 
 
 def vector_hits(
@@ -53,103 +42,12 @@ def vector_hits(
 
 
 def nearest(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Exact search. Further columns of the members come back with their hits."""
-    return nearest_in_cells(queries.withColumn("cell", F.lit(0)), members.withColumn("cell", F.lit(0)), k)
-
-
-def nearest_in_cells(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Compare queries only with the members of their ``cell``. A query has one row per cell that it visits.
-
-    Few queries are sent to the members, which then need no shuffle. More than ``BROADCAST_QUERIES`` meet
-    the members in tiles.
-    """
-    few = queries.limit(BROADCAST_QUERIES + 1).toArrow()
-    if few.num_rows > BROADCAST_QUERIES:
-        return nearest_in_tiles(queries, members, k)
-    if few["wanted"].null_count == 0:
-        members = members.where(F.col("scope").isin(pc.unique(few["wanted"]).to_pylist()))
-    shared = queries.sparkSession.sparkContext.broadcast(few)
-
-    def scan(batches: Batches) -> Batches:
-        visitors = dict(_by_cell(shared.value))
-        for batch in batches:
-            for cell, residents in _by_cell(pa.table(batch)):
-                if cell in visitors:
-                    yield from _best_matches(visitors[cell], residents, k)
-
-    return best_hits(map_batches(members, scan, _hit_schema(queries, members)), k)
-
-
-def nearest_in_tiles(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """``nearest_in_cells`` for any number of queries.
-
-    Each cell's queries are cut into blocks and its members into shards of about ``TILE_ROWS`` rows. A task
-    holds one block and one shard at a time, however crowded or popular the cell is.
-    """
-    queries = materialize(queries)
-
-    def pieces(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{name}s"))
-
-    # One short row per cell, and there are at most MAX_CELLS.
-    grid = F.broadcast(materialize(pieces(queries, "block").join(pieces(members, "shard"), "cell")))
-
-    def tiled(rows: DataFrame, key: str, own: str, other: str):
-        return (
-            rows.join(grid, "cell")
-            .withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .drop("blocks", "shards")
-            .groupBy("cell", "block", "shard")
-        )
-
-    schema = _hit_schema(queries, members)
-    arrow_schema = to_arrow_schema(schema)
-
-    def match(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(_best_matches(block, shard, k)), arrow_schema)
-
-    ship_package(queries.sparkSession)
-    tiles = tiled(queries, "query_id", "block", "shard").cogroup(tiled(members, "id", "shard", "block"))
-    return best_hits(tiles.applyInArrow(match, schema), k)
-
-
-def _hit_schema(queries: DataFrame, members: DataFrame) -> StructType:
-    fields = [queries.schema["query_id"], *members.drop(*_NOT_RETURNED).schema]
-    return StructType(fields).add("score", "double").toNullable()
-
-
-def _by_cell(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    if len(pc.unique(rows["cell"])) > 1:
-        rows = rows.sort_by("cell")
-    for cell, start, count in zip(*np.unique(rows["cell"].to_numpy(), return_index=True, return_counts=True)):
-        yield int(cell), rows.slice(start, count)
+    """``search.tiles.best_matches`` by cosine."""
+    return best_matches(queries, members, _cosines, k)
 
 
-def _best_matches(queries: pa.Table, members: pa.Table, k: int) -> Batches:
-    """Each query's ``k`` best members under its filter, in the order of ``best_hits``."""
-    if not queries.num_rows or not members.num_rows:
-        return
-    members = members.sort_by("id")
-    asked, targets = unit_rows(to_matrix(queries["vector"])), unit_rows(to_matrix(members["vector"]))
-    scopes = pc.unique(members["scope"])
-    scope = pc.index_in(members["scope"], scopes).to_numpy()
-    wanted = pc.index_in(queries["wanted"], scopes).fill_null(-1).to_numpy()[:, None]
-    is_filtered = queries["wanted"].is_valid().to_numpy()[:, None]
-    returned = members.select([name for name in members.column_names if name not in _NOT_RETURNED])
-    # Less than one step of the score, so it only decides between equal scores.
-    id_order = np.arange(len(targets)) / len(targets)
-    k, step = min(k, len(targets)), max(1, _SCORES_AT_ONCE // len(targets))
-    found = []
-    for start in range(0, len(asked), step):
-        rows = slice(start, start + step)
-        scores = asked[rows] @ targets.T
-        merit = np.floor(scores * SCORE_STEPS + 0.5) - id_order
-        if is_filtered[rows].any():
-            merit[is_filtered[rows] & (wanted[rows] != scope)] -= 4 * SCORE_STEPS
-        kth_best = np.maximum(np.partition(merit, -k)[:, -k, None], -2 * SCORE_STEPS)
-        query, member = np.nonzero(merit >= kth_best)
-        found.append((query + start, member, scores[query, member]))
-    query, member, score = map(np.concatenate, zip(*found))
-    hits = returned.take(member).add_column(0, "query_id", queries["query_id"].take(query))
-    yield from hits.append_column("score", pa.array(score)).to_batches()
+def _cosines(query_vectors: pa.Array, member_vectors: pa.Array) -> Iterator[tuple[None, np.ndarray]]:
+    asked, targets = unit_rows(to_matrix(query_vectors)), unit_rows(to_matrix(member_vectors))
+    for start in range(0, len(asked), _QUERIES_AT_ONCE):
+        for scores in asked[start : start + _QUERIES_AT_ONCE] @ targets.T:
+            yield None, scores

@@ -39,11 +39,6 @@ def _as_text(value: Column | str | None) -> Column:
     return (F.col(value) if isinstance(value, str) else F.lit(value)).cast("string")
 
 
-def in_scope() -> Column:
-    """Whether a chunk's ``scope`` passes a question's ``wanted``."""
-    return F.col("wanted").isNull() | (F.col("wanted") == F.col("scope"))
-
-
 def comparable(score: str) -> Column:
     """A score in whole millionths."""
     return F.floor(F.col(score) * SCORE_STEPS + 0.5)

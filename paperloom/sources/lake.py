@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from paperloom.operators.joins import without_keys
 from paperloom.session import materialize, scratch_folder, session_settings
-from paperloom.sources.storage import Location
+from paperloom.sources.storage import Location, parquet_options
 
 log = logging.getLogger(__name__)
 
@@ -78,10 +79,12 @@ class Lake:
         self._register(Table(self, spec), str(Location(self.spark, location)), partition=None)
 
     def _register(self, table: Table, location: str, partition: str | None) -> None:
-        layout = f"PARTITIONED BY ({partition})" if partition else ""
+        clauses = [f"PARTITIONED BY ({partition})"] if partition else []
+        if options := parquet_options(StructType.fromDDL(table.spec.schema)):
+            clauses.append("OPTIONS ({})".format(", ".join(f"'{name}' = '{value}'" for name, value in options.items())))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table.name} ({table.spec.schema}) "
-            f"USING parquet {layout} LOCATION {{location}}",
+            f"USING parquet {' '.join(clauses)} LOCATION {{location}}",
             location=location,
         )
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from paperloom.operators.groups import latest_by
 from paperloom.operators.joins import union_all, without_keys
-from paperloom.sources.storage import Location
+from paperloom.sources.storage import Location, parquet_options
 
 Merge = Callable[[list[DataFrame]], DataFrame]
 
@@ -95,7 +95,9 @@ class LayeredStore:
     def write_layer(self, table: str, rows: DataFrame) -> str:
         """Write rows to a folder of their own, which counts for nothing until it is committed."""
         layer = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        rows.select([F.col(field.name).cast(field.dataType) for field in self._schema(table)]).write.parquet(layer)
+        schema = self._schema(table)
+        conformed = rows.selectExpr([f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema])
+        conformed.write.options(**parquet_options(schema)).parquet(layer)
         return layer
 
     def commit(self, new_layers: Mapping[str, DataFrame | str], replace: bool = False, **properties: Any) -> None:
