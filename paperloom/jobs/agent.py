@@ -82,8 +82,8 @@ class AgentLoop:
 
     def outcomes(self) -> DataFrame:
         """Per request: its steps, its ``status`` ('answered', 'failed' or 'step_limit') and its ``answer``."""
-        step, is_message = F.col("step"), F.col("type") == MESSAGE
-        answer = F.when(F.col("waits"), STEP_LIMIT_NOTICE).when(is_message & (step > 0), F.col("content"))
+        step, is_message, said = F.col("step"), F.col("type") == MESSAGE, F.coalesce("content", F.lit(""))
+        answer = F.when(F.col("waits"), STEP_LIMIT_NOTICE).when(is_message & (step > 0), said)
         status = F.when(F.col("waits"), "step_limit").when(is_message, "answered").otherwise("failed")
         states = self.history().select("request_id", "step", "position", status.alias("status"), answer.alias("answer"))
         return latest_by(states, ["request_id"], ["step", "position"]).select(

@@ -23,7 +23,7 @@ from paperloom.functions.vectors import vector_sum
 from paperloom.models.embedders import vector_column
 from paperloom.operators.tasks import Batches, map_batches
 from paperloom.schemas import EMBEDDING_DIMENSIONS
-from paperloom.search.matrices import sum_by, to_lists, to_matrix, unit_rows
+from paperloom.search.matrices import on_grid, to_lists, to_matrix, unit_rows
 from paperloom.session import materialize
 
 # The model holds a vector for the most frequent terms only, which bounds it to 34 MB.
@@ -32,7 +32,8 @@ MAX_VOCABULARY = 1 << 16
 _MIN_CHUNKS_PER_TERM = 2
 _PASSES = 3
 _SPARE_DIMENSIONS = 8
-_TEXTS_AT_ONCE = 256
+_VECTOR_BITS = 36
+_TEXTS_AT_ONCE = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,7 +74,7 @@ class LatentEmbedder:
                 product = _gram_product(texts, terms, rarity, basis)
             leading = np.linalg.svd(product, full_matrices=False).U[:, :dimensions]
             vectors[:, : leading.shape[1]] = leading * rarity[:, None]
-        return cls(terms, vectors)
+        return cls(terms, on_grid(vectors, _VECTOR_BITS))
 
     def embed(self, text: Column) -> Column:
         return vector_column(lambda: self._encode, distinct_terms(text))
@@ -84,7 +85,7 @@ class LatentEmbedder:
         terms = pa.concat_arrays([pa.array([""]), self.terms])
         vectors = np.vstack([np.zeros(self.dimensions), self.vectors])
         model = pa.table({"place": np.arange(len(terms)), "term": terms, "vector": to_lists(vectors)})
-        spark.createDataFrame(model).coalesce(1).write.parquet(path)
+        spark.createDataFrame(model).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -92,19 +93,20 @@ class LatentEmbedder:
         return cls(model["term"].combine_chunks()[1:], to_matrix(model["vector"])[1:])
 
     def _encode(self, term_lists: pa.Array) -> np.ndarray:
-        sums = np.zeros((len(term_lists), self.dimensions))
-        for text, term in _known_terms(term_lists, self.terms):
-            found, totals, _ = sum_by(text, self.vectors[term])
-            sums[found] = totals
-        return unit_rows(sums)
+        return unit_rows(np.vstack([holds @ self.vectors[known] for holds, known in _blocks(term_lists, self.terms)]))
 
 
-def _known_terms(term_lists: pa.Array, vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The non-zero entries of the chunk-term matrix as row and column numbers, a few rows at a time."""
+def _blocks(term_lists: pa.Array, vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The 0/1 chunk-term matrix a few rows at a time: just the columns that they use, and which these are."""
     column = pc.index_in(term_lists.flatten(), vocabulary).fill_null(-1).to_numpy()
-    row = np.repeat(np.arange(len(term_lists)), pc.list_value_length(term_lists).to_numpy())[column >= 0]
-    cuts = np.searchsorted(row, np.arange(_TEXTS_AT_ONCE, len(term_lists), _TEXTS_AT_ONCE))
-    return zip(np.split(row, cuts), np.split(column[column >= 0], cuts))
+    row = np.repeat(np.arange(len(term_lists)), term_lists.value_lengths())[column >= 0]
+    column = column[column >= 0]
+    for first in range(0, len(term_lists), _TEXTS_AT_ONCE):
+        entries = slice(*np.searchsorted(row, [first, first + _TEXTS_AT_ONCE]))
+        known, place = np.unique(column[entries], return_inverse=True)
+        holds = np.zeros((min(_TEXTS_AT_ONCE, len(term_lists) - first), len(known)))
+        holds[row[entries] - first, place] = 1
+        yield holds, known
 
 
 def _gram_product(texts: DataFrame, terms: pa.Array, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -115,11 +117,9 @@ def _gram_product(texts: DataFrame, terms: pa.Array, rarity: np.ndarray, basis:
         vocabulary, weights, directions = shared.value
         weighted, product = directions * weights[:, None], np.zeros_like(directions)
         for batch in batches:
-            for text, term in _known_terms(batch["terms"], vocabulary):
-                _, projected, lengths = sum_by(text, weighted[term])
-                _, squares, _ = sum_by(text, np.square(weights[term, None]))
-                found, totals, _ = sum_by(term, np.repeat(projected / squares, lengths, axis=0))
-                product[found] += totals
+            for holds, known in _blocks(batch["terms"], vocabulary):
+                squared_lengths = holds @ np.square(weights[known, None])
+                product[known] += holds.T @ (holds @ weighted[known] / np.where(squared_lengths > 0, squared_lengths, 1))
         used = np.flatnonzero(product.any(axis=1))
         yield pa.record_batch({"place": used, "total": to_lists(product[used])})
 

@@ -51,7 +51,7 @@ def snapshot_changes(chunks: DataFrame, indexed: DataFrame, version: int) -> Dat
     """
     chunks = materialize(chunks.select("paper_id", "chunk_id", "text", "id", "processed"))
     old = lookup(indexed.select(*CHUNK_COLUMNS), chunks.select("paper_id").distinct(), ["paper_id"], "inner")
-    inherited = latest_by(old.select("paper_id", "id", *METADATA_COLUMNS), ["paper_id"], ["id"]).drop("id")
+    inherited = latest_by(indexed.select("paper_id", "id", *METADATA_COLUMNS), ["paper_id"], ["id"]).drop("id")
     new = lookup(latest_parses(chunks), inherited, ["paper_id"])
 
     def side(rows: DataFrame, name: str) -> DataFrame:

@@ -13,6 +13,7 @@ from paperloom.functions.text import first_text, has_text, joined_text, word_cou
 from paperloom.functions.times import epoch_minute
 from paperloom.operators.groups import ordered_list, with_preceding_max
 from paperloom.operators.spans import distinct_spans, end_micros
+from paperloom.session import materialize
 
 FAILED_STATUSES = ("ERROR", "RATE_LIMITED")
 
@@ -44,14 +45,10 @@ def tagged(traces: DataFrame, name: str, value: str) -> DataFrame:
 
 def with_assessments(traces: DataFrame, assessments: DataFrame) -> DataFrame:
     """Each trace's question and answer, with all its assessments in order as three parallel lists."""
-    feedback = ordered_list(
-        assessments.join(traces, "trace_id", "left_semi").hint("rebalance", "assessment_id"),
-        ["trace_id"],
-        epoch_minute("created_at"),
-        ["created_at", "assessment_id"],
-        F.struct("assessment_id", "name", "source_type"),
-        "feedback",
-    )
+    # The join leaves all rows of a trace together, so they are dealt out again before they are listed.
+    relevant = assessments.join(traces, "trace_id", "left_semi").hint("rebalance", "assessment_id")
+    entry, order = F.struct("assessment_id", "name", "source_type"), ["created_at", "assessment_id"]
+    feedback = ordered_list(relevant, ["trace_id"], epoch_minute("created_at"), order, entry, "feedback")
     return traces.join(feedback, "trace_id", "left").select(
         "trace_id",
         "request_time",
@@ -100,22 +97,25 @@ def session_summary(traces: DataFrame, spans: DataFrame) -> DataFrame:
             F.count_if(F.col("status").isin(*FAILED_STATUSES)).alias("failed_spans"),
         )
     )
-    requests = traces.select("trace_id", "request_time", "inputs", session_id()).where(F.col("session_id") != "")
+    totals = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in calls.drop("trace_id").columns]
+    instants = (
+        traces.select("trace_id", "request_time", "inputs", session_id())
+        .where(F.col("session_id") != "")
+        .join(calls, "trace_id", "left")
+        .groupBy("session_id", "request_time")
+        .agg(F.count("*").alias("traces"), F.max_by("inputs", "trace_id").alias("inputs"), *totals)
+    )
     asked_at = F.unix_micros("request_time")
     timeline = with_preceding_max(
-        requests, ["session_id"], epoch_minute("request_time"), ["request_time", "trace_id"], previous=asked_at
+        materialize(instants), ["session_id"], epoch_minute("request_time"), ["request_time"], previous=asked_at
     )
-    return (
-        timeline.join(calls, "trace_id", "left")
-        .groupBy("session_id")
-        .agg(
-            F.count("*").alias("traces"),
-            F.min("request_time").alias("first_request"),
-            F.max("request_time").alias("last_request"),
-            F.floor(F.max(asked_at - F.col("previous")) / 1000).alias("longest_pause_ms"),
-            F.max_by("inputs", F.struct("request_time", "trace_id")).alias("last_question"),
-            *[F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in calls.columns[1:]],
-        )
+    return timeline.groupBy("session_id").agg(
+        F.sum("traces").alias("traces"),
+        F.min("request_time").alias("first_request"),
+        F.max("request_time").alias("last_request"),
+        F.floor(F.max(asked_at - F.col("previous")) / 1000).alias("longest_pause_ms"),
+        F.max_by("inputs", "request_time").alias("last_question"),
+        *totals,
     )
 
 

@@ -13,6 +13,11 @@ from importlib.resources import files
 from string import Template
 
 
+def sql_names() -> list[str]:
+    """The names of all statements and of the pieces that they share."""
+    return [file.name.removesuffix(".sql") for file in (files(__package__) / "sql").iterdir()]
+
+
 def equivalent_sql(name: str) -> str:
     """The statement in ``sql/<name>.sql``, ready to run."""
     return expand_sql((files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paperloom.operators.joins import fits_broadcast
+from paperloom.operators.joins import fits_broadcast, with_opaque_column
 from paperloom.operators.tasks import Batches, map_batches
 from paperloom.search.ranking import SCORE_STEPS, best_hits
 from paperloom.session import materialize, ship_package
@@ -42,7 +42,7 @@ def best_matches(queries: DataFrame, members: DataFrame, kernel: Kernel, k: int)
     Queries that measure small enough are sent to the members, which then need no shuffle. Others meet them in tiles.
     """
     if "cell" not in queries.columns:
-        queries, members = queries.withColumn("cell", F.lit(0)), members.withColumn("cell", F.lit(0))
+        queries, members = (with_opaque_column(side, "cell", F.lit(0)) for side in (queries, members))
     queries = materialize(queries)
     meet = _meet_in_place if fits_broadcast(queries) else _meet_in_tiles
     return best_hits(meet(queries, members, kernel, k), k)

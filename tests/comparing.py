@@ -27,6 +27,18 @@ def rows(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def values(frame: DataFrame, *columns: str) -> list:
+    """The sorted values of a column, or tuples of the values of several."""
+    picked = [tuple(row[name] for name in columns) for row in rows(frame.select(*columns))]
+    return sorted((row[0] if len(columns) == 1 else row for row in picked), key=repr)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a frame and return the physical plan that it ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     """The same rows with the same columns, in any order of rows. Floats may differ in their last digits."""
 
