@@ -22,6 +22,11 @@ from paperloom.sources.lake import Lake
 ENVIRONMENTS = ("dev", "acc", "prd")
 
 
+def _check_environment(name: str) -> None:
+    if name not in ENVIRONMENTS:
+        raise ValueError(f"there is no environment {name!r}; choose from {', '.join(ENVIRONMENTS)}")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Where an environment keeps its data and which models it uses.
@@ -30,6 +35,7 @@ class Settings:
     A class is called without arguments. The two tables of limits override fields of ``CallLimits``.
     """
 
+    environment: str
     namespace: str
     root: str
     feed: str
@@ -45,15 +51,17 @@ class Settings:
     download_limits: Mapping[str, float] = field(default_factory=dict)
     model_limits: Mapping[str, float] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        _check_environment(self.environment)
+
     @classmethod
     def load(cls, path: str | Path, environment: str = "dev") -> Settings:
         """The file's ``[shared]`` table, overridden by the table of the environment."""
-        if environment not in ENVIRONMENTS:
-            raise ValueError(f"there is no environment {environment!r}; choose from {', '.join(ENVIRONMENTS)}")
+        _check_environment(environment)
         tables = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         if environment not in tables:
             raise ValueError(f"{path} has no table [{environment}]")
-        return cls(**tables.get("shared", {}) | tables[environment])
+        return cls(environment, **tables.get("shared", {}) | tables[environment])
 
     def component(self, setting: str) -> Any:
         """The object that one of the settings names."""

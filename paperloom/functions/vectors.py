@@ -18,4 +18,5 @@ def is_usable(vector: Column | str, dimensions: int) -> Column:
 
 def vector_sum(column: str, dimensions: int) -> Column:
     """The aggregate that adds up vectors. It is one plain sum per dimension, combined before the shuffle."""
-    return F.expr(f"array({', '.join(f'sum({column}[{place}])' for place in range(dimensions))})")
+    sums = ", ".join(f"sum({column}[{place}])" for place in range(dimensions))
+    return F.expr(f"array({sums})").alias(column)

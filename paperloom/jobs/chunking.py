@@ -63,7 +63,7 @@ def quarantine_documents(lake: Lake) -> None:
     lake.table(QUARANTINED_DOCS).replace_partitions(rejected_documents(documents), covering=documents)
 
 
-def chunk_inserts(lake: Lake, after: int | None, also: tuple[int, ...] = ()) -> DataFrame:
+def chunk_inserts(lake: Lake, after: int | None = None, also: tuple[int, ...] = ()) -> DataFrame:
     """The chunk table as a change feed: the batches newer than ``after``, and those listed in ``also``."""
     chunks = lake.table(CHUNKS).read()
     if after is not None:

@@ -107,6 +107,22 @@ class Ingest:
         """The log's latest row for each paper that a batch tried to download."""
         return latest_by(self.lake.table(DOWNLOAD_LOG).read_partition(batch), ["paper_id"], ["stored", "tried_at"])
 
+    def progress(self) -> DataFrame:
+        """How far each stored paper got: whether it was ``parsed``, its ``chunks``, and how many are ``indexed``."""
+
+        def per_paper(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy("paper_id").agg(F.count("*").alias(name))
+
+        papers, documents, chunks = (self.lake.table(table).read() for table in (PAPERS, PARSED_DOCS, CHUNKS))
+        parsed = documents.select(F.col("path").alias("volume_path"), F.lit(True).alias("parsed")).distinct()
+        return (
+            papers.join(parsed, "volume_path", "left")
+            .join(per_paper(chunks, "chunks"), "paper_id", "left")
+            .join(per_paper(open_index(self.lake, self.embedder).chunks, "indexed"), "paper_id", "left")
+            .fillna({"parsed": False, "chunks": 0, "indexed": 0})
+            .select("paper_id", "published", "parsed", "chunks", "indexed")
+        )
+
     def store_papers(self, *batches: int) -> None:
         """Append the downloaded papers of these batches to the paper table, which completes them."""
         downloaded = self._unfinished().where(F.col("processed").isin(*batches))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import distinct_terms
-from paperloom.search.matrices import to_lists, unit_rows
+from paperloom.matrices import to_lists, unit_rows
 from paperloom.session import ship_package
 
 

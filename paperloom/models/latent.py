@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from paperloom.functions.text import distinct_terms
 from paperloom.functions.vectors import vector_sum
 from paperloom.models.embedders import vector_column
-from paperloom.operators.tasks import Batches, map_batches
+from paperloom.operators.tasks import Batches, fold_batches
 from paperloom.schemas import EMBEDDING_DIMENSIONS
-from paperloom.search.matrices import on_grid, to_lists, to_matrix, unit_rows
+from paperloom.matrices import on_grid, to_lists, to_matrix, unit_rows
 from paperloom.session import materialize
 
 # The model holds a vector for the most frequent terms only, which bounds it to 34 MB.
@@ -124,9 +124,9 @@ def _gram_product(texts: DataFrame, terms: pa.Array, rarity: np.ndarray, basis:
         yield pa.record_batch({"place": used, "total": to_lists(product[used])})
 
     totals = (
-        map_batches(texts, partial_products, "place bigint, total array<double>")
+        fold_batches(texts, partial_products, "place bigint, total array<double>")
         .groupBy("place")
-        .agg(vector_sum("total", basis.shape[1]).alias("total"))
+        .agg(vector_sum("total", basis.shape[1]))
         .toArrow()
     )
     shared.unpersist()

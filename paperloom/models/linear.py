@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,12 +78,12 @@ def fit_linear(examples: DataFrame, features: Sequence[str] = (), logistic: bool
     if lowest == highest or not (features or vocabulary):
         return LinearModel(math.log((mean * total + 1) / ((1 - mean) * total + 1)) if logistic else mean)
 
-    values = [*map(F.col, features), *[F.array_contains("terms", term) for term in vocabulary]]
-    table = examples.select(
-        array_to_vector(F.array(*[value.cast("double") for value in values])).alias("features"),
-        F.col("target").cast("double").alias("label"),
-    )
+    table, inputs = examples.withColumn("label", F.col("target").cast("double")), list(features)
+    if vocabulary:
+        table = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "held_terms", binary=True).transform(table)
+        inputs.append("held_terms")
     estimator = LogisticRegression(maxIter=_MAX_ITERATIONS, tol=_TOLERANCE) if logistic else LinearRegression()
-    fitted = estimator.setRegParam(_PRIOR_EXAMPLES / total).setStandardization(False).fit(table)
-    coefficients = fitted.coefficients.toArray().tolist()
-    return LinearModel(fitted.intercept, dict(zip(features, coefficients)), dict(zip(vocabulary, coefficients[len(features) :])))
+    estimator.setRegParam(_PRIOR_EXAMPLES / total).setStandardization(False)
+    fitted = estimator.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(table))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)), dict(zip(vocabulary, weights[len(features) :])))

@@ -36,10 +36,14 @@ def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return rows.join(with_opaque_column(details, keys[0], F.col(keys[0])), list(keys), how)
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Null is a key like any other."""
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], nullable: bool = True) -> DataFrame:
+    """The rows whose key does not occur in ``others``.
+
+    Null is a key like any other. Spark cannot use buckets for such a comparison, so say if keys are not ``nullable``.
+    """
     taken = others.select([F.col(key).alias(f"_taken_{key}") for key in keys])
-    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys], "left_anti")
+    pairs = [(F.col(key), F.col(f"_taken_{key}")) for key in keys]
+    return rows.join(taken, [own.eqNullSafe(other) if nullable else own == other for own, other in pairs], "left_anti")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -30,9 +30,11 @@ def span_ancestry(spans: DataFrame) -> DataFrame:
     # Relatives start at about the same time, so most walks end within a batch of their trace's time slice.
     # Only the rest need joins. Any other grouping would give the same result, just with more left to join.
     neighbours = (
-        distinct_spans(spans, "parent_id", F.floor(epoch_minute("start_ts") / _MINUTES_PER_SLICE).alias("slice"))
+        distinct_spans(spans, "parent_id", "start_ts")
+        .withColumn("slice", F.floor(epoch_minute("start_ts") / _MINUTES_PER_SLICE))
         .hint("rebalance", "trace_id", "slice")
-        .sortWithinPartitions("trace_id", "slice")
+        .sortWithinPartitions("trace_id", "start_ts")
+        .drop("slice", "start_ts")
     )
     walks = materialize(map_batches(neighbours, _walk_within_batches, _WALKS))
     is_open = F.col("next").isNotNull()

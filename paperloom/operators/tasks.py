@@ -18,6 +18,8 @@ from paperloom.session import materialize, ship_package
 Batches = Iterator[pa.RecordBatch]
 Record = dict[str, Any]
 
+_FOLDS_PER_CORE = 4
+
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
@@ -25,6 +27,15 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
     return frame.mapInArrow(function, schema)
 
 
+def fold_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``map_batches`` for a function that sums all its input into one large partial result.
+
+    The number of such results then follows the size of the cluster instead of that of the data.
+    """
+    tasks = frame.sparkSession.sparkContext.defaultParallelism * _FOLDS_PER_CORE
+    return map_batches(frame.coalesce(tasks), function, schema)
+
+
 @dataclass(frozen=True)
 class CallLimits:
     """How hard a job may press an outside service.

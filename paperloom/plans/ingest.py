@@ -3,60 +3,65 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperloom.config import Settings
 from paperloom.functions.identifiers import FILE_SUFFIX, document_name
 from paperloom.jobs.ingest import Ingest, open_index, range_start
 from paperloom.jobs.tables import CHUNKS, PAPERS, PARSED_DOCS
-from paperloom.models.embedders import HashingEmbedder
 from paperloom.operators.chunks import reconcile_batches
 from paperloom.operators.feed import submitted_between
 from paperloom.operators.joins import union_all
-from paperloom.operators.tasks import CallLimits
 from paperloom.schemas import CHUNK_COLUMNS
-from paperloom.sources.dataset import Dataset, read_feed
-from paperloom.sources.fetch import RecordedHost
+from paperloom.sources.dataset import Dataset
 from paperloom.sources.lake import Lake, TableSpec
 
 RUN_MINUTE = 202603020500
 
-_RECORDED_HOST_LIMITS = CallLimits(per_second=100_000, first_wait=0)
-
 
 class _Stopped(Exception):
     """Ends a run in the middle, as a crash would."""
 
 
-def _lake_with_copies(data: Dataset, *tables: TableSpec) -> Lake:
-    lake = Lake.scratch(data.spark)
-    for table in tables:
+def _trial_ingest(data: Dataset, *copied: TableSpec, environment: str = "dev") -> Ingest:
+    """The ingest of a new lake that starts with copies of some of the dataset's tables."""
+    lake = Lake.scratch(data.spark, environment)
+    settings = Settings(
+        environment,
+        lake.namespace,
+        lake.root,
+        feed=data.path("feed_entries"),
+        feed_format="parquet",
+        recorded_downloads=data.path("downloads"),
+        download_limits={"concurrency": None, "per_second": 100_000, "first_wait": 0},
+    )
+    for table in copied:
         lake.table(table).append(data.read(table.name))
-    return lake
-
-
-def _feed(data: Dataset) -> DataFrame:
-    return read_feed(data.spark, data.path("feed_entries"), "parquet")
+    return settings.ingest(data.spark)
 
 
-def _ingest(data: Dataset, lake: Lake) -> Ingest:
-    return Ingest(lake, _feed(data), RecordedHost(data.path("downloads")), HashingEmbedder(), limits=_RECORDED_HOST_LIMITS)
-
-
-def daily_ingest(spark: SparkSession, folder: str, minute: int = RUN_MINUTE) -> DataFrame:
+def daily_ingest(spark: SparkSession, folder: str, minute: int = RUN_MINUTE, environment: str = "dev") -> DataFrame:
     """Run the daily job from feed to index, and return the chunks that it wrote."""
     data = Dataset(spark, folder)
-    ingest = _ingest(data, _lake_with_copies(data, PAPERS, PARSED_DOCS))
+    ingest = _trial_ingest(data, PAPERS, PARSED_DOCS, environment=environment)
     open_index(ingest.lake, ingest.embedder).adopt(data.path("indexed_chunks"))
     ingest.run(minute)
     return ingest.lake.table(CHUNKS).read_partition(minute).select(*CHUNK_COLUMNS)
 
 
+def fetch_documents(spark: SparkSession, folder: str, minute: int = RUN_MINUTE) -> DataFrame:
+    """Download a run's new papers, and return how each download ended, the failed ones included."""
+    ingest = _trial_ingest(Dataset(spark, folder), PAPERS)
+    ingest.download_new(minute)
+    return ingest.outcomes(minute).select("paper_id", "pdf_url", "stored", "last_status")
+
+
 def store_new_papers(spark: SparkSession, folder: str, minute: int = RUN_MINUTE) -> DataFrame:
     """Download the papers submitted since the last run, and return the rows added to the paper table."""
-    data = Dataset(spark, folder)
-    ingest = _ingest(data, _lake_with_copies(data, PAPERS))
+    ingest = _trial_ingest(Dataset(spark, folder), PAPERS)
     ingest.download_new(minute)
     ingest.store_papers(minute)
     added = ingest.lake.table(PAPERS).read().where(F.col("volume_path").startswith(ingest.files))
@@ -66,39 +71,26 @@ def store_new_papers(spark: SparkSession, folder: str, minute: int = RUN_MINUTE)
 
 def ingest_first_run(spark: SparkSession, folder: str, minute: int = RUN_MINUTE) -> DataFrame:
     """Start the ingest in an empty lake, and return how far each of its papers got."""
-    lake = Lake.scratch(spark)
-    ingest = _ingest(Dataset(spark, folder), lake)
+    ingest = _trial_ingest(Dataset(spark, folder))
     ingest.run(minute)
-
-    def per_paper(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("paper_id").agg(F.count("*").alias(name))
-
-    parsed = lake.table(PARSED_DOCS).read().select(F.col("path").alias("volume_path"), F.lit(True).alias("parsed"))
-    return (
-        lake.table(PAPERS)
-        .read()
-        .join(parsed, "volume_path", "left")
-        .join(per_paper(lake.table(CHUNKS).read(), "chunks"), "paper_id", "left")
-        .join(per_paper(open_index(lake, ingest.embedder).chunks, "indexed"), "paper_id", "left")
-        .fillna({"parsed": False, "chunks": 0, "indexed": 0})
-        .select("paper_id", "published", "parsed", "chunks", "indexed")
-    )
+    return ingest.progress()
 
 
 def ingest_restart(
     spark: SparkSession, folder: str, minute: int = RUN_MINUTE, stop_after: str = PARSED_DOCS.name
 ) -> DataFrame:
-    """A recovery drill: stop a run once it has written one table, start it again, and count the rows per batch."""
+    """A recovery drill: stop a run once it has written a table, start it twice more, and count the rows per batch."""
 
     def stop(table: str) -> None:
         if table == stop_after:
             raise _Stopped
 
-    data = Dataset(spark, folder)
-    lake = _lake_with_copies(data, PAPERS, PARSED_DOCS)
+    ingest = _trial_ingest(Dataset(spark, folder), PAPERS, PARSED_DOCS)
+    lake = ingest.lake
     with suppress(_Stopped):
-        _ingest(data, Lake(spark, lake.namespace, lake.root, on_write=stop)).run(minute)
-    _ingest(data, lake).run(minute)
+        replace(ingest, lake=Lake(spark, lake.namespace, lake.root, on_write=stop)).run(minute)
+    ingest.run(minute)  # finishes the work, from the stored tables alone
+    ingest.run(minute)  # must find nothing left to do
     rows = union_all(
         lake.table(table).read().select(F.lit(table.name).alias("table_name"), "processed")
         for table in (PAPERS, PARSED_DOCS, CHUNKS)
@@ -108,8 +100,7 @@ def ingest_restart(
 
 def ingest_missed_papers(spark: SparkSession, folder: str) -> DataFrame:
     """Catch up on papers that were listed late or failed to download, and return how each attempt ended."""
-    data = Dataset(spark, folder)
-    outcomes = _ingest(data, _lake_with_copies(data, PAPERS)).catch_up()
+    outcomes = _trial_ingest(Dataset(spark, folder), PAPERS).catch_up()
     return outcomes.select("paper_id", "published", "stored", "attempts", "last_status")
 
 
@@ -124,5 +115,5 @@ def feed_range_scan(spark: SparkSession, folder: str, minute: int = RUN_MINUTE)
     data = Dataset(spark, folder)
     papers = data.read("papers")
     stored = papers.select("paper_id").distinct().withColumn("stored", F.lit(True))
-    in_range = submitted_between(_feed(data), range_start(papers, minute), minute)
-    return in_range.join(stored, "paper_id", "left").fillna(False).select("paper_id", "title", "pdf_url", "published", "stored")
+    in_range = submitted_between(data.read("feed_entries"), range_start(papers, minute), minute)
+    return in_range.drop("authors", "summary").join(stored, "paper_id", "left").fillna(False)

@@ -20,7 +20,7 @@ from paperloom.operators.groups import top_k
 from paperloom.operators.tasks import Batches, map_batches
 from paperloom.schemas import EMBEDDING_DIMENSIONS
 from paperloom.search.cells import Cells, closeness, fit_cells, with_cells, with_nearest_cells
-from paperloom.search.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
+from paperloom.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
 from paperloom.search.nearest import nearest
 from paperloom.search.ranking import NO_FILTER, SCORE_STEPS
 from paperloom.session import materialize
@@ -115,7 +115,7 @@ def paper_vectors(chunks: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) ->
     return (
         map_batches(usable, partial_sums, "id string, features array<double>")
         .groupBy("id")
-        .agg(vector_sum("features", dimensions).alias("features"))
+        .agg(vector_sum("features", dimensions))
         .where(F.exists("features", lambda value: value != 0))
     )
 
@@ -140,6 +140,6 @@ def _probes_for_recall(sample: DataFrame, members: DataFrame, centres: np.ndarra
     truth = exact.groupBy("query_id").agg(F.collect_list("home").alias("homes")).join(sample, "query_id").toArrow()
     if truth.num_rows == 0:
         return fewest
-    nearness = closeness(unit_rows(to_matrix(truth["features"])), centres)
+    nearness = np.vstack([part for _, part in closeness(unit_rows(to_matrix(truth["features"])), centres)])
     needed = [np.sum(row >= row[home]) for row, homes in zip(nearness, truth["homes"].to_pylist()) for home in homes]
     return max(fewest, int(np.quantile(needed, recall, method="higher")))

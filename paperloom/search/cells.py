@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperloom.functions.vectors import vector_sum
-from paperloom.operators.tasks import Batches, map_batches
-from paperloom.search.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
+from paperloom.operators.tasks import Batches, fold_batches, map_batches
+from paperloom.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
 from paperloom.search.tiles import MAX_CELLS
 
 # The cells are good enough once no more than this share of the vectors lies nearer to another centre.
@@ -26,7 +26,7 @@ UNSETTLED_SHARE = 0.04
 MAX_PASSES = 50
 
 _CANDIDATES_PER_SEED = 4
-_SEED_BATCHES = 64
+_SEED_BATCHES, _SEED_GREED = 64, 4
 _COMPARE_BITS, _SUM_BITS = 22, 30
 _DISTANCES_AT_ONCE = 1 << 18
 
@@ -45,7 +45,8 @@ def fit_cells(members: DataFrame) -> Cells:
     total = vectors.count()
     if total == 0:
         return Cells(np.empty((0, 0)), np.empty((0, 0)))
-    anchors = _seeds(vectors, min(math.isqrt(total - 1) + 1, MAX_CELLS))
+    count = min(math.isqrt(total - 1) + 1, MAX_CELLS)
+    anchors = _far_apart(_draw(vectors, total, count * _CANDIDATES_PER_SEED), count)
     centres, _ = _cell_means(vectors, anchors, None)
     for _ in range(MAX_PASSES):
         following, moved = _cell_means(vectors, centres, anchors)
@@ -66,8 +67,7 @@ def with_cells(members: DataFrame, cells: Cells) -> DataFrame:
             distance = np.square(units - shared.value.centres[cell]).sum(axis=1)
             yield batch.append_column("cell", pa.array(cell, pa.int32())).append_column("distance", pa.array(distance))
 
-    schema = StructType(members.schema.fields + StructType.fromDDL("cell int, distance double").fields)
-    return map_batches(members, assign, schema)
+    return map_batches(members, assign, _with_fields(members, "cell int, distance double"))
 
 
 def with_nearest_cells(queries: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
@@ -77,20 +77,26 @@ def with_nearest_cells(queries: DataFrame, centres: np.ndarray, count: int) -> D
 
     def route(batches: Batches) -> Batches:
         for batch in batches if count else ():
-            for rows in _row_slices(batch.num_rows, len(shared.value)):
-                part = batch[rows]
-                nearness = closeness(unit_rows(to_matrix(part["features"])), shared.value)
+            for rows, nearness in closeness(unit_rows(to_matrix(batch["features"])), shared.value):
                 visited = np.argpartition(nearness, -count)[:, -count:].ravel()
-                repeated = part.take(np.repeat(np.arange(part.num_rows), count))
+                repeated = batch[rows].take(np.repeat(np.arange(len(nearness)), count))
                 yield repeated.append_column("cell", pa.array(visited, pa.int32()))
 
-    return map_batches(queries, route, StructType(queries.schema.fields + StructType.fromDDL("cell int").fields))
+    return map_batches(queries, route, _with_fields(queries, "cell int"))
 
 
-def closeness(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each vector and centre, a number that grows as their distance shrinks."""
-    centres = on_grid(centres, _COMPARE_BITS)
-    return on_grid(units, _COMPARE_BITS) @ centres.T - np.square(centres).sum(axis=1) / 2
+def closeness(units: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each vector and centre, a number that grows as their distance shrinks, a slice of vectors at a time."""
+    units, centres = on_grid(units, _COMPARE_BITS), on_grid(centres, _COMPARE_BITS)
+    half_lengths = np.square(centres).sum(axis=1) / 2
+    for rows in _row_slices(len(units), len(centres)):
+        nearness = units[rows] @ centres.T
+        nearness -= half_lengths
+        yield rows, nearness
+
+
+def _with_fields(frame: DataFrame, fields: str) -> StructType:
+    return StructType(frame.schema.fields + StructType.fromDDL(fields).fields)
 
 
 def _row_slices(rows: int, cells: int) -> list[slice]:
@@ -99,21 +105,31 @@ def _row_slices(rows: int, cells: int) -> list[slice]:
 
 
 def _nearest_cell(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([closeness(units[rows], centres).argmax(axis=1) for rows in _row_slices(len(units), len(centres))])
+    return np.concatenate([nearness.argmax(axis=1) for _, nearness in closeness(units, centres)])
+
+
+def _draw(vectors: DataFrame, total: int, count: int) -> np.ndarray:
+    """The ``count`` different vectors with the smallest hashes. A first try shuffles only those likely to be."""
+    lot = F.xxhash64("features")
+    for share in sorted({min(4 * count / total, 1), 1}):
+        likely = vectors.where(lot / 2.0**64 + 0.5 <= share)
+        drawn = likely.distinct().orderBy(lot, "features").limit(count).toArrow()
+        if drawn.num_rows == count:
+            break
+    return unit_rows(to_matrix(drawn["features"]))
 
 
-def _seeds(vectors: DataFrame, count: int) -> np.ndarray:
-    """Up to ``count`` different vectors that lie far apart, picked as in k-means++ from a draw by hash."""
-    drawn = vectors.distinct().orderBy(F.xxhash64("features"), "features").limit(count * _CANDIDATES_PER_SEED)
-    candidates = unit_rows(to_matrix(drawn.toArrow()["features"]))
-    random = np.random.default_rng(0)
+def _far_apart(candidates: np.ndarray, count: int) -> np.ndarray:
+    """Pick up to ``count`` candidates as k-means++ does, favouring those far from the ones picked so far."""
+    random, batch = np.random.default_rng(0), math.ceil(count / _SEED_BATCHES)
     gaps, chosen = np.full(len(candidates), 2.0), []
-    while room := min(count - len(chosen), np.count_nonzero(gaps), math.ceil(count / _SEED_BATCHES)):
-        odds = gaps**4
+    while room := min(count - len(chosen), np.count_nonzero(gaps), batch):
+        odds = gaps**_SEED_GREED
         picks = random.choice(len(candidates), room, replace=False, p=odds / odds.sum())
         chosen.extend(picks)
         for rows in _row_slices(len(candidates), room):
-            gaps[rows] = np.minimum(gaps[rows], on_grid(1 - (candidates[rows] @ candidates[picks].T).max(axis=1), _SUM_BITS))
+            gap = 1 - (candidates[rows] @ candidates[picks].T).max(axis=1)
+            gaps[rows] = np.minimum(gaps[rows], on_grid(gap, _SUM_BITS))
     return candidates[chosen]
 
 
@@ -123,7 +139,7 @@ def _cell_means(vectors: DataFrame, anchors: np.ndarray, former: np.ndarray | No
 
     def partial_sums(batches: Batches) -> Batches:
         current, previous = shared.value
-        sums, sizes, moved = np.zeros_like(current), np.zeros(len(current), np.int64), np.zeros(len(current), np.int64)
+        sums, (sizes, moved) = np.zeros_like(current), np.zeros((2, len(current)), np.int64)
         for batch in batches:
             units = unit_rows(to_matrix(batch["features"]))
             cell = _nearest_cell(units, current)
@@ -136,9 +152,9 @@ def _cell_means(vectors: DataFrame, anchors: np.ndarray, former: np.ndarray | No
         yield pa.record_batch({"cell": used, "total": to_lists(sums[used]), "size": sizes[used], "moved": moved[used]})
 
     totals = (
-        map_batches(vectors, partial_sums, "cell bigint, total array<double>, size bigint, moved bigint")
+        fold_batches(vectors, partial_sums, "cell bigint, total array<double>, size bigint, moved bigint")
         .groupBy("cell")
-        .agg(vector_sum("total", anchors.shape[1]).alias("total"), F.sum("size").alias("size"), F.sum("moved").alias("moved"))
+        .agg(vector_sum("total", anchors.shape[1]), F.sum("size").alias("size"), F.sum("moved").alias("moved"))
         .toArrow()
     )
     shared.unpersist()

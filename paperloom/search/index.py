@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paperloom.models.embedders import Embedder
 from paperloom.operators.changes import precedence, winning_changes, with_corrected_metadata
-from paperloom.operators.joins import fits_broadcast, union_all
+from paperloom.operators.joins import broadcast_if_small, union_all
 from paperloom.schemas import CHUNK_COLUMNS, INDEXED_CHUNKS
 from paperloom.search.keywords import ChunkTable, TermView
 from paperloom.search.postings import WHOLE_CHUNK, corpus_size, postings, term_counts, term_statistics
@@ -23,7 +23,9 @@ from paperloom.sources.storage import Location
 # that an older change that arrives late cannot bring it back. A posting's ``sign`` is -1 where it is taken back.
 _TABLES = {
     "entries": LayeredTable(
-        f"{INDEXED_CHUNKS}, commit_version bigint, embedded_version bigint, live boolean", newest_wins("id")
+        f"{INDEXED_CHUNKS}, commit_version bigint, embedded_version bigint, live boolean",
+        newest_wins("id", nullable=False),
+        bucket_by="id",
     ),
     "postings": LayeredTable("term string, id string, frequency int, length int, sign bigint", counts_add_up("sign")),
     "term_counts": LayeredTable("term string, frequency int, chunks bigint", counts_add_up("chunks")),
@@ -88,7 +90,7 @@ class SearchIndex:
                 "live": F.lit(True),
             }
         )
-        self._start_from(self.store.write_layer("entries", entries), with_keywords=True)
+        self._start_from(self.store.write_layer("entries", entries, is_first=True), with_keywords=True)
         return True
 
     def adopt(self, path: str, with_keywords: bool = False) -> None:
@@ -143,9 +145,8 @@ class SearchIndex:
     def _effective_updates(self, winners: DataFrame) -> DataFrame:
         """The winners that outrank their stored entry, with that entry's text (``old_text``) and vector."""
         winners = materialize(winners)
-        stored, changed_ids = self._entries(), winners.select("id")
-        if self.exists and fits_broadcast(changed_ids):
-            stored = self._entries(lambda layer: layer.join(F.broadcast(changed_ids), "id", "left_semi"))
+        changed_ids = broadcast_if_small(winners.select("id")) if self.exists else winners.select("id")
+        stored = self._entries(lambda layer: layer.join(changed_ids, "id", "left_semi"))
         return materialize(
             winners.join(stored.select("id", F.struct("*").alias("old")), "id", "left")
             .where(F.col("old.commit_version").isNull() | (precedence() > precedence("old")))

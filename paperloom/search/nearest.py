@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.vectors import is_usable
 from paperloom.schemas import EMBEDDING_DIMENSIONS
-from paperloom.search.matrices import to_matrix, unit_rows
+from paperloom.matrices import to_matrix, unit_rows
 from paperloom.search.ranking import NO_FILTER, SearchFilter
 from paperloom.search.tiles import best_matches
 

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from paperloom.operators.joins import without_keys
 from paperloom.session import materialize, scratch_folder, session_settings
-from paperloom.sources.storage import Location, parquet_options
+from paperloom.sources.parquet import writer_options
+from paperloom.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +56,9 @@ class Lake:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {{root}}", root=self.path("tables"))
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake under the shared folder, for runs that must not touch an environment."""
-        return cls(spark, f"paperloom_{uuid.uuid4().hex}", scratch_folder(spark, "lake"))
+    def scratch(cls, spark: SparkSession, label: str = "trial") -> Lake:
+        """A new, empty lake under the shared folder, for runs that must not touch an environment's own tables."""
+        return cls(spark, _checked(f"paperloom_{label}_{uuid.uuid4().hex}"), scratch_folder(spark, label))
 
     def path(self, *parts: object) -> str:
         return "/".join([self.root, *map(str, parts)])
@@ -80,7 +81,7 @@ class Lake:
 
     def _register(self, table: Table, location: str, partition: str | None) -> None:
         clauses = [f"PARTITIONED BY ({partition})"] if partition else []
-        if options := parquet_options(StructType.fromDDL(table.spec.schema)):
+        if options := writer_options(StructType.fromDDL(table.spec.schema)):
             clauses.append("OPTIONS ({})".format(", ".join(f"'{name}' = '{value}'" for name, value in options.items())))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table.name} ({table.spec.schema}) "

@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from paperloom.operators.groups import latest_by
 from paperloom.operators.joins import union_all, without_keys
-from paperloom.sources.storage import Location, parquet_options
+from paperloom.sources import parquet
+from paperloom.sources.storage import Location
 
 Merge = Callable[[list[DataFrame]], DataFrame]
 
@@ -30,14 +31,14 @@ MAX_LAYERS = 8
 _REWRITE_SHARE = 0.25
 
 
-def newest_wins(*keys: str) -> Merge:
+def newest_wins(*keys: str, nullable: bool = True) -> Merge:
     """Layers of upserts. The large first layer is only filtered by the keys of the later ones."""
 
     def merge(layers: list[DataFrame]) -> DataFrame:
         base, *later = layers
         updates = union_all(layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(later))
         current = latest_by(updates, keys, ["_layer"]) if len(later) > 1 else updates
-        return without_keys(base, updates, keys).unionByName(current.drop("_layer"))
+        return without_keys(base, updates, keys, nullable).unionByName(current.drop("_layer"))
 
     return merge
 
@@ -55,10 +56,14 @@ def counts_add_up(count: str) -> Merge:
 
 @dataclass(frozen=True)
 class LayeredTable:
-    """The columns of a table in a store, and how two or more of its layers read as one."""
+    """The columns of a table in a store, and how two or more of its layers read as one.
+
+    With ``bucket_by``, the first layer is bucketed, so joins on that column shuffle only their other side.
+    """
 
     schema: str
     merge: Merge = union_all
+    bucket_by: str | None = None
 
 
 class LayeredStore:
@@ -90,15 +95,14 @@ class LayeredStore:
         return self._merged(table, self.layers(table), keep)
 
     def read_layer(self, table: str, layer: str) -> DataFrame:
-        return self.spark.read.schema(self._tables[table].schema).parquet(layer)
+        spec = self._tables[table]
+        return parquet.read(self.spark, layer, spec.schema, spec.bucket_by)
 
-    def write_layer(self, table: str, rows: DataFrame) -> str:
+    def write_layer(self, table: str, rows: DataFrame, is_first: bool = False) -> str:
         """Write rows to a folder of their own, which counts for nothing until it is committed."""
-        layer = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        schema = self._schema(table)
-        conformed = rows.selectExpr([f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema])
-        conformed.write.options(**parquet_options(schema)).parquet(layer)
-        return layer
+        casts = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema(table)]
+        bucket_by = self._tables[table].bucket_by if is_first else None
+        return parquet.write(rows.selectExpr(casts), f"{self.root}/{table}/{uuid.uuid4().hex}", bucket_by)
 
     def commit(self, new_layers: Mapping[str, DataFrame | str], replace: bool = False, **properties: Any) -> None:
         """Add a layer to each named table and set properties, all at once.
@@ -107,7 +111,7 @@ class LayeredStore:
         """
         layers = dict(self._manifest["layers"])
         for table, layer in new_layers.items():
-            written = layer if isinstance(layer, str) else self.write_layer(table, layer)
+            written = layer if isinstance(layer, str) else self.write_layer(table, layer, is_first=replace)
             layers[table] = [written] if replace else self._compacted(table, [*self.layers(table), written])
         manifest = {"version": self.version + 1, "layers": layers, "properties": self.properties | properties}
         target = Location(self.spark, f"{self.root}/manifests/{manifest['version']:010d}.json")
@@ -140,7 +144,7 @@ class LayeredStore:
             return layers
         first, *later = (Location(self.spark, layer).size() for layer in layers)
         kept = 1 if sum(later) < first * _REWRITE_SHARE else 0
-        return [*layers[:kept], self.write_layer(table, self._merged(table, layers[kept:]))]
+        return [*layers[:kept], self.write_layer(table, self._merged(table, layers[kept:]), is_first=not kept)]
 
 
 class KeyedTable:

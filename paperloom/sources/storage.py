@@ -5,13 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import ArrayType, FractionalType, StructType
-
-
-def parquet_options(schema: StructType) -> dict[str, str]:
-    """Writer options for a table. Trying a dictionary on vectors makes a write up to 70 times slower."""
-    vectors = [f.name for f in schema if isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, FractionalType)]
-    return {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
 
 
 class Location:

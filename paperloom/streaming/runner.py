@@ -12,9 +12,11 @@ from paperloom.sources.layers import KeyedTable
 
 # No job here drops a row as late, so there is no watermark and state grows with the keys seen.
 # RocksDB keeps that state off the heap, and its change log keeps commits proportional to a batch.
+_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

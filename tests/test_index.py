@@ -11,8 +11,9 @@ from paperloom.plans import equivalent_sql, indexing
 from paperloom.search.index import SearchIndex
 from paperloom.search.keywords import ChunkTable, keyword_hits
 from paperloom.search.ranking import NO_FILTER, YEAR_FILTER
+from paperloom.session import session_settings
 from paperloom.sources.dataset import Dataset
-from tests.comparing import assert_same_rows, rows, sql_rows, values
+from tests.comparing import assert_same_rows, executed_plan, rows, sql_rows, values
 from tests.datasets import NOON, frame, read_rows
 
 
@@ -52,6 +53,15 @@ def test_sync_embeds_only_new_and_changed_text(spark, reopen):
     assert (index.synced_version, index.store.version) == (6, version)
 
 
+def test_reading_a_changed_index_shuffles_only_the_changes(spark, reopen):
+    reopen(1).sync(changes(spark, ("a", 1, "delete", "")))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        chunks = reopen(2).chunks
+        plan = executed_plan(chunks)
+        assert values(chunks, "id") == ["b", "c"]
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
 def test_a_failed_sync_leaves_the_index_as_it_was(spark, reopen):
     with pytest.raises(Exception, match="could not convert"):
         reopen("not a number").sync(changes(spark, ("a", 1, "delete", ""), ("d", 1, "insert", "new")))
