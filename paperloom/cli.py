@@ -98,18 +98,19 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a live table up to date with the files that have landed in a folder."""
     settings = _settings(options)
     lake = settings.lake(spark)
+    papers = lake.table(PAPERS).read()
 
     def landed(table: str) -> DataFrame:
         return read_stream(spark, table, options.source, options.format, options.files_per_batch)
 
     match options.job:
         case "files":
-            feed = read_feed(spark, settings.feed, settings.feed_format)
-            streaming_ingest.chunk_landed_files(lake, options.source, feed, settings.component("parser"), options.files_per_batch)
+            feed, parser = read_feed(spark, settings.feed, settings.feed_format), settings.component("parser")
+            streaming_ingest.chunk_landed_files(lake, options.source, feed, parser, options.files_per_batch)
         case "feed":
-            streaming_ingest.papers_to_download(lake, landed("feed_entries"), lake.table(PAPERS).read(), settings.category)
+            streaming_ingest.papers_to_download(lake, landed("feed_entries"), papers, settings.category)
         case "documents":
-            streaming_ingest.chunk_documents(lake, landed("parsed_docs"), lake.table(PAPERS).read())
+            streaming_ingest.chunk_documents(lake, landed("parsed_docs"), papers)
         case "index":
             streaming_ingest.sync_index(lake, landed("chunk_changes"), open_index(lake, settings.component("embedder")))
         case _:
@@ -138,7 +139,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, in_environment: bool = True) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         if in_environment:
             added.add_argument("--config", default="paperloom.toml", help="settings file (default: %(default)s)")

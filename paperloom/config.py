@@ -11,8 +11,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from paperloom.jobs.generation import PATIENT_CALLS, ModelClient
 from paperloom.jobs.ingest import POLITE_DOWNLOADS, Ingest
+from paperloom.jobs.model_client import PATIENT_CALLS, ModelClient
 from paperloom.models.prompts import SYSTEM_PROMPT
 from paperloom.operators.feed import DEFAULT_CATEGORY
 from paperloom.sources.dataset import read_feed

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.functions import json_text
-from paperloom.jobs.generation import ModelClient
+from paperloom.functions.aggregates import collect_in_order
+from paperloom.jobs.model_client import ModelClient
 from paperloom.models.prompts import STEP_LIMIT_NOTICE, SYSTEM_PROMPT, TOOLS_HEADING
 from paperloom.operators.conversations import (
     FUNCTION_CALL,
@@ -117,22 +118,12 @@ class ChatAgent:
     tools: Sequence[Tool]
 
     def think(self, waiting: DataFrame, history: DataFrame) -> DataFrame:
-        offer = "\n".join([TOOLS_HEADING, *(tool.signature for tool in self.tools)])
-        call = F.struct("name", F.try_parse_json("arguments").alias("arguments"))
-        turn = (
-            F.when(F.col("step") + F.col("position") == 0, message("system", F.concat_ws("\n", "content", F.lit(offer))))
-            .when(F.col("type") == FUNCTION_CALL, message("assistant", F.to_json(F.struct(F.array(call).alias("tool_calls")))))
-            .when(F.col("type") == FUNCTION_OUTPUT, message("tool", F.col("content")))
-            .otherwise(message(F.col("role"), F.coalesce("content", F.lit(""))))
-        )
         # A conversation is one input row and a bounded number of steps, so it fits one row.
+        turns = collect_in_order(self._as_message(), "step", "position")
         conversations = (
             history.join(waiting.select("request_id"), "request_id")
             .groupBy("request_id")
-            .agg(
-                (F.max("step") + 1).alias("step"),
-                F.sort_array(F.collect_list(F.struct("step", "position", turn.alias("turn"))))["turn"].alias("turns"),
-            )
+            .agg((F.max("step") + 1).alias("step"), turns.alias("turns"))
         )
         wishes = json_text.typed_object("reply", "tool_calls: array<struct<name: string, arguments: string>>")
         is_call = F.col("position").isNotNull()
@@ -151,9 +142,22 @@ class ChatAgent:
         )
 
     def act(self, calls: DataFrame) -> DataFrame:
-        output = F.when(F.col("status") == OK, F.array_join("result", "\n")).otherwise(F.concat(F.lit("error: "), "status"))
+        error = F.concat(F.lit("error: "), "status")
+        output = F.when(F.col("status") == OK, F.array_join("result", "\n")).otherwise(error)
         return dispatch(calls.withColumn("tool_name", F.col("name")), self.tools).withColumn("output", output)
 
+    def _as_message(self) -> Column:
+        """An entry of the history as the model gets to see it."""
+        offer = "\n".join([TOOLS_HEADING, *(tool.signature for tool in self.tools)])
+        is_system_prompt = (F.col("step") == 0) & (F.col("position") == 0)
+        calls = F.array(F.struct("name", F.try_parse_json("arguments").alias("arguments"))).alias("tool_calls")
+        return (
+            F.when(is_system_prompt, message("system", F.concat_ws("\n", "content", F.lit(offer))))
+            .when(F.col("type") == FUNCTION_CALL, message("assistant", F.to_json(F.struct(calls))))
+            .when(F.col("type") == FUNCTION_OUTPUT, message("tool", F.col("content")))
+            .otherwise(message(F.col("role"), F.coalesce("content", F.lit(""))))
+        )
+
 
 class RecordedAgent:
     """Replays what a served agent emitted, for instance to see how its requests fare under another step limit."""
@@ -162,7 +166,8 @@ class RecordedAgent:
         said = output_items(events).where(F.col("type").isin(FUNCTION_CALL, MESSAGE)).drop("role").distinct()
         turns = top_k(said, ["request_id"], ["seq"], (max_steps + 1) // 2, "turn")
         results = tool_calls(events).select("request_id", "seq", "result")
-        self._turns = materialize(turns.join(results, ["request_id", "seq"], "left").withColumn("step", F.col("turn") * 2 - 1))
+        recorded = turns.join(results, ["request_id", "seq"], "left")
+        self._turns = materialize(recorded.withColumn("step", F.col("turn") * 2 - 1))
 
     def think(self, waiting: DataFrame, history: DataFrame) -> DataFrame:
         return waiting.join(self._turns, ["request_id", "step"], "left").withColumn("position", F.lit(0))

@@ -1,4 +1,4 @@
-"""Improving a judge's instructions until its scores come closer to those of people."""
+"""Bringing a 1-to-5 judge into line with people: by mapping its scores, or by improving its instructions."""
 
 from __future__ import annotations
 
@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.scoring import fill_template, read_score
 from paperloom.functions.text import distinct_terms
-from paperloom.jobs.generation import ModelClient
 from paperloom.jobs.judging import answered_examples
+from paperloom.jobs.model_client import ModelClient
 from paperloom.models import prompts
 from paperloom.models.linear import telling_terms
-from paperloom.operators.feedback import SCALE, SCALED_ASSESSMENT, scale_ratings
+from paperloom.operators.feedback import SCALE, SCALED_ASSESSMENT, scale_ratings, score_mapping
 from paperloom.operators.joins import union_all
+from paperloom.operators.traces import in_experiment
 from paperloom.session import materialize
+from paperloom.sources.lake import Lake
 from paperloom.sources.layers import KeyedTable
 
 # Suggests a few templates, given the best so far and its results (``answer``, ``score``, ``human_score``).
@@ -27,6 +29,22 @@ _TRIALS = """generation int, candidate int, instructions string, examples bigint
     agreement double, rmse double, chosen boolean"""
 
 
+def score_mapping_table(lake: Lake, name: str = SCALED_ASSESSMENT) -> KeyedTable:
+    """What each score of a judge is worth to people; see ``operators.feedback.apply_score_mapping``."""
+    schema = "judge_score int, pairs bigint, human_counts array<bigint>, aligned_score double"
+    return KeyedTable(lake.spark, lake.path("score_mappings", name), schema, ["judge_score"])
+
+
+def align_judge(
+    lake: Lake, traces: DataFrame, assessments: DataFrame, experiment: str, name: str = SCALED_ASSESSMENT
+) -> DataFrame:
+    """Compute, store and return a judge's score mapping from one experiment's doubly rated traces."""
+    ratings = scale_ratings(assessments, name).join(in_experiment(traces, experiment), "trace_id", "left_semi")
+    table = score_mapping_table(lake, name)
+    table.replace(score_mapping(ratings))
+    return table.read()
+
+
 def propose_hints(template: str, results: DataFrame) -> list[str]:
     """Extend a template by one correction: for the judge's overall lean, or for a word it misjudges."""
     gap = (F.col("human_score") - F.col("score")).alias("target")
@@ -74,7 +92,8 @@ def tune_rubric(
 def _score_candidates(examples: DataFrame, templates: Sequence[str], judge: ModelClient) -> DataFrame:
     filled = [fill_template(template, inputs=F.col("inputs"), outputs=F.col("answer")) for template in templates]
     asked = examples.select("answer", "human_score", F.posexplode(F.array(*filled)).alias("candidate", "prompt"))
-    return materialize(judge.complete(asked).select("candidate", "answer", "human_score", read_score("reply").alias("score")))
+    scored = judge.complete(asked).withColumn("score", read_score("reply"))
+    return materialize(scored.select("candidate", "answer", "human_score", "score"))
 
 
 def _summarise(results: DataFrame, templates: Sequence[str]) -> DataFrame:

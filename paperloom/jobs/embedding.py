@@ -14,6 +14,6 @@ from paperloom.sources.lake import Lake
 def store_embeddings(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
     """Store a vector for every chunk under the embedder's name, and return ``id``, ``has_terms`` and ``embedding``."""
     table, text = lake.table(CHUNK_VECTORS), F.col("text")
-    vectors = chunks.select("id", text.rlike(TERM_CHARACTER).alias("has_terms"), embedder.embed(text).alias("embedding"))
+    vectors = chunks.withColumns({"has_terms": text.rlike(TERM_CHARACTER), "embedding": embedder.embed(text)})
     table.replace_partition(vectors, embedder.name)
     return table.read_partition(embedder.name).drop("model")

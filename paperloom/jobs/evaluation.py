@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.scoring import read_verdict, under_word_limit
 from paperloom.jobs.agent import MAX_STEPS, Agent, AgentLoop, ChatAgent
-from paperloom.jobs.generation import ModelClient, passage
+from paperloom.jobs.generation import passage
 from paperloom.jobs.judging import guideline_prompts
+from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.tables import EVALUATION_ANSWERS, EVALUATION_SCORES
 from paperloom.models.embedders import Embedder
 from paperloom.models.prompts import HOOK_IN_POST, POLITE_TONE, SYSTEM_PROMPT, Guideline
@@ -48,7 +49,8 @@ def agent_predictor(agent: Agent, system_prompt: str = SYSTEM_PROMPT, max_steps:
 
 def rule_scorer(name: str, passes: Callable[[Column], Column]) -> Scorer:
     """Score by a test on the answer column."""
-    return lambda answers: answers.select("question", F.lit(name).alias("scorer"), passes(F.col("answer")).alias("passed"))
+    verdict = passes(F.col("answer")).alias("passed")
+    return lambda answers: answers.select("question", F.lit(name).alias("scorer"), verdict)
 
 
 def guideline_scorer(guidelines: Sequence[Guideline], judge: ModelClient) -> Scorer:
@@ -98,7 +100,8 @@ def evaluate(
     verdicts = union_all(score(answers) for score in scorers).join(answers, "question")
     stored_scores.replace_partition(lookup(examples, verdicts, ["question"], "inner"), run_id)
     scores = stored_scores.read_partition(run_id)
-    metrics_table(lake).upsert(run_metrics(scores.withColumns({"git_sha": F.lit(git_sha), "score": F.col("passed").cast("int")})))
+    numeric = scores.withColumns({"git_sha": F.lit(git_sha), "score": F.col("passed").cast("int")})
+    metrics_table(lake).upsert(run_metrics(numeric))
     return scores.drop("run_id")
 
 

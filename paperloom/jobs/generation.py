@@ -1,75 +1,21 @@
-"""Calling a language model for whole tables, and paying for each reply once."""
+"""Replies to requests, and answers to questions about the papers, for whole tables at a time."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.functions.aggregates import collect_in_order
 from paperloom.functions.json_text import typed_object
-from paperloom.functions.text import fingerprint, has_content
-from paperloom.jobs.tables import ANSWERS, MODEL_REPLIES
-from paperloom.models.chat import ChatModel, RateLimited
+from paperloom.functions.text import has_content
+from paperloom.jobs.model_client import ModelClient
+from paperloom.jobs.tables import ANSWERS
 from paperloom.models.prompts import PASSAGES_HEADING, SYSTEM_PROMPT, TABLE_REQUEST_PROMPT
 from paperloom.operators.conversations import message, with_system_prompt
-from paperloom.operators.groups import latest_by
 from paperloom.operators.joins import lookup, with_opaque_column
 from paperloom.operators.paper_requests import REQUEST_FIELDS, SHOWN, answer_requests
-from paperloom.operators.tasks import CallLimits, Pacer, Record, call_per_row, in_waves
 from paperloom.search.hybrid import HybridSearch
 from paperloom.session import materialize
-from paperloom.sources.lake import Lake
-
-PATIENT_CALLS = CallLimits(attempts=6)
-
-
-@dataclass(frozen=True)
-class ModelClient:
-    """A model together with its call limits and the lake that stores its replies.
-
-    Replies are stored under a digest of the conversation. Equal conversations are thus sent once and get
-    equal replies, and a job that is started again sends only what has no reply yet.
-    """
-
-    lake: Lake
-    model: ChatModel
-    limits: CallLimits = PATIENT_CALLS
-
-    def chat(self, rows: DataFrame, messages: Column) -> DataFrame:
-        """Add the model's ``reply`` to each row's ``messages``, or the ``error`` that kept it from replying.
-
-        Rows whose ``messages`` are null are not sent and get neither.
-        """
-        table = self.lake.table(MODEL_REPLIES)
-        keyed = materialize(rows.withColumn("prompt_key", F.when(messages.isNotNull(), fingerprint(messages))))
-        answered = table.read_partition(self.model.name).where(F.col("reply").isNotNull())
-        conversations = keyed.select("prompt_key", messages.alias("messages")).dropna(subset=["prompt_key"])
-        pending = conversations.dropDuplicates(["prompt_key"]).join(answered, "prompt_key", "left_anti")
-        for wave in in_waves(pending, "prompt_key", self.limits):
-            table.append(_replies(wave, self.model, self.limits).withColumn("model", F.lit(self.model.name)))
-        stored = table.read_partition(self.model.name).select("prompt_key", "reply", "error")
-        return lookup(keyed, latest_by(stored, ["prompt_key"], ["reply", "error"]), ["prompt_key"]).drop("prompt_key")
-
-    def complete(self, rows: DataFrame, prompt: str = "prompt") -> DataFrame:
-        """``chat`` for conversations of one user turn, held by the column ``prompt``."""
-        return self.chat(rows, F.array(message("user", F.col(prompt))))
-
-
-def _replies(conversations: DataFrame, model: ChatModel, limits: CallLimits) -> DataFrame:
-    def ask(row: Record, pacer: Pacer) -> Record:
-        outcome = {"prompt_key": row["prompt_key"]}
-        for attempt in pacer.attempts():
-            outcome["attempts"] = attempt
-            try:
-                return outcome | {"reply": model(row["messages"]).encode(errors="replace")}
-            except RateLimited:
-                continue
-            except Exception as failure:
-                return outcome | {"error": repr(failure)}
-        return outcome | {"error": "rate limited"}
-
-    return call_per_row(conversations, "prompt_key", ask, "prompt_key binary, reply string, error string, attempts int", limits)
 
 
 def generate_replies(requests: DataFrame, client: ModelClient, system_prompt: str = SYSTEM_PROMPT) -> DataFrame:
@@ -78,9 +24,9 @@ def generate_replies(requests: DataFrame, client: ModelClient, system_prompt: st
     history = F.when(F.array_size("messages") > 0, with_system_prompt(system_prompt, turns))
     histories = requests.select("request_id", "messages").distinct().select("request_id", history.alias("history"))
     status = F.when(F.col("history").isNull(), "invalid").when(F.col("reply").isNull(), "failed").otherwise("ok")
-    return client.chat(histories, F.col("history")).select(
-        "request_id", F.coalesce(F.array_size("history"), F.lit(0)).alias("messages_sent"), status.alias("status"), "reply"
-    )
+    sent = F.coalesce(F.array_size("history"), F.lit(0))
+    replies = client.chat(histories, F.col("history"))
+    return replies.select("request_id", sent.alias("messages_sent"), status.alias("status"), "reply")
 
 
 def passage() -> Column:
@@ -100,9 +46,8 @@ def answer_questions(
     asked = questions.where(has_content("query_text"))
     pending = materialize(asked.join(answers.read(), "query_id", "left_anti"))
     hits = search.reranked(pending, columns=("id", "paper_id", "text"))
-    contexts = hits.groupBy("query_id").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "id", "paper_id", passage().alias("passage")))).alias("hits")
-    )
+    hit = F.struct("id", "paper_id", passage().alias("passage"))
+    contexts = hits.groupBy("query_id").agg(collect_in_order(hit, "rank").alias("hits"))
     conversation = F.array(
         message("system", system_prompt),
         message("user", F.col("query_text")),

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.functions.aggregates import collect_in_order
 from paperloom.functions.scoring import fill_template, read_choice, read_score, read_verdict
 from paperloom.functions.text import first_text
 from paperloom.functions.times import epoch_minute
-from paperloom.jobs.generation import ModelClient
+from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.tables import ASSESSMENTS, UNUSABLE_REPLIES
 from paperloom.models.prompts import EFFICIENCY_TEMPLATE, GUIDELINE_TEMPLATE, RUBRIC_TEMPLATE, Guideline
 from paperloom.operators.feedback import JUDGE, SCALED_ASSESSMENT, YES_OR_NO, as_judge_assessments
@@ -82,8 +83,9 @@ def trace_pages(spans: DataFrame, page_characters: int = PAGE_CHARACTERS) -> Dat
         .withColumn("repeat", (order > F.col("first")).eqNullSafe(True))
         .select("trace_id", "start_ts", "span_id", "repeat", F.to_json(F.struct(*shown)).alias("line"))
     )
-    placed = with_preceding_sum(lines, ["trace_id"], epoch_minute("start_ts"), ["start_ts", "span_id"], offset=F.length("line"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "line")))["line"], "\n")
+    minutes = epoch_minute("start_ts")
+    placed = with_preceding_sum(lines, ["trace_id"], minutes, ["start_ts", "span_id"], offset=F.length("line"))
+    text = F.array_join(collect_in_order("line", "offset"), "\n")
     return placed.groupBy("trace_id", F.floor(F.col("offset") / page_characters).alias("page")).agg(
         F.count("*").alias("spans"), F.count_if("repeat").alias("repeated_calls"), text.alias("text")
     )

@@ -1,4 +1,4 @@
-"""Jobs that keep the tables by which the service is watched and tuned."""
+"""Jobs that keep the tables by which the service is watched."""
 
 from __future__ import annotations
 
@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from paperloom import schemas
 from paperloom.functions.times import utc_date
 from paperloom.operators.conversations import inference_records
-from paperloom.operators.feedback import SCALED_ASSESSMENT, scale_ratings, score_mapping
 from paperloom.operators.profiles import value_dictionary
-from paperloom.operators.traces import assembled_traces, in_experiment, spans_in_order
+from paperloom.operators.traces import assembled_traces, spans_in_order
 from paperloom.sources.lake import Lake, Table, TableSpec
 from paperloom.sources.layers import KeyedTable
 
@@ -41,22 +40,6 @@ def store_traces(lake: Lake, spans: DataFrame, traces: DataFrame) -> DataFrame:
     return assembled_traces(table.read(), traces)
 
 
-def score_mapping_table(lake: Lake, name: str = SCALED_ASSESSMENT) -> KeyedTable:
-    """What each score of a judge is worth to people; see ``operators.feedback.apply_score_mapping``."""
-    schema = "judge_score int, pairs bigint, human_counts array<bigint>, aligned_score double"
-    return KeyedTable(lake.spark, lake.path("score_mappings", name), schema, ["judge_score"])
-
-
-def align_judge(
-    lake: Lake, traces: DataFrame, assessments: DataFrame, experiment: str, name: str = SCALED_ASSESSMENT
-) -> DataFrame:
-    """Compute, store and return a judge's score mapping from one experiment's doubly rated traces."""
-    ratings = scale_ratings(assessments, name).join(in_experiment(traces, experiment), "trace_id", "left_semi")
-    table = score_mapping_table(lake, name)
-    table.replace(score_mapping(ratings))
-    return table.read()
-
-
 def store_value_dictionary(lake: Lake, papers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rebuild and return the dictionary of the values in some columns of the paper table."""
     schema = "column_name string, value string, row_count bigint, papers bigint"

@@ -8,7 +8,9 @@ PAPERS = TableSpec("papers", schemas.PAPERS)
 PARSED_DOCS = TableSpec("parsed_docs", schemas.PARSED_DOCS, "processed")
 CHUNKS = TableSpec("chunks", f"{schemas.CHUNKS}, processed bigint", "processed")
 CHUNK_CHANGES = TableSpec("chunk_changes", schemas.CHUNK_CHANGES, "commit_version")
-CHUNK_VECTORS = TableSpec("chunk_vectors", "id string, has_terms boolean, embedding array<float>, model string", "model")
+CHUNK_VECTORS = TableSpec(
+    "chunk_vectors", "id string, has_terms boolean, embedding array<float>, model string", "model"
+)
 
 # Every paper that a batch tried to download, with the outcome. A restart works from this table.
 DOWNLOAD_LOG = TableSpec(

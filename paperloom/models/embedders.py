@@ -60,7 +60,7 @@ class ModelEmbedder:
             texts, step = coded.dictionary.to_pylist(), self.texts_per_call
             vectors = np.concatenate([model(texts[start : start + step]) for start in range(0, len(texts), step)])
             if vectors.shape != (len(texts), self.dimensions):
-                raise ValueError(f"{self.name} gave {vectors.shape} for {len(texts)} texts of {self.dimensions} dimensions")
+                raise ValueError(f"{self.name} must give each text {self.dimensions} dimensions, not {vectors.shape}")
             return vectors[coded.indices.to_numpy()]
 
         return encode

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.text import distinct_terms
 from paperloom.functions.vectors import vector_sum
+from paperloom.matrices import on_grid, to_lists, to_matrix, unit_rows
 from paperloom.models.embedders import vector_column
 from paperloom.operators.tasks import Batches, fold_batches
 from paperloom.schemas import EMBEDDING_DIMENSIONS
-from paperloom.matrices import on_grid, to_lists, to_matrix, unit_rows
 from paperloom.session import materialize
 
 # The model holds a vector for the most frequent terms only, which bounds it to 34 MB.
@@ -34,6 +34,7 @@ _PASSES = 3
 _SPARE_DIMENSIONS = 8
 _VECTOR_BITS = 36
 _TEXTS_AT_ONCE = 32
+_SAVED = "place bigint, term string, vector array<double>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,7 +90,7 @@ class LatentEmbedder:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        model = spark.read.schema("place bigint, term string, vector array<double>").parquet(path).toArrow().sort_by("place")
+        model = spark.read.schema(_SAVED).parquet(path).toArrow().sort_by("place")
         return cls(model["term"].combine_chunks()[1:], to_matrix(model["vector"])[1:])
 
     def _encode(self, term_lists: pa.Array) -> np.ndarray:
@@ -119,7 +120,8 @@ def _gram_product(texts: DataFrame, terms: pa.Array, rarity: np.ndarray, basis:
         for batch in batches:
             for holds, known in _blocks(batch["terms"], vocabulary):
                 squared_lengths = holds @ np.square(weights[known, None])
-                product[known] += holds.T @ (holds @ weighted[known] / np.where(squared_lengths > 0, squared_lengths, 1))
+                projected = holds @ weighted[known] / np.where(squared_lengths > 0, squared_lengths, 1)
+                product[known] += holds.T @ projected
         used = np.flatnonzero(product.any(axis=1))
         yield pa.record_batch({"place": used, "total": to_lists(product[used])})
 

@@ -80,7 +80,9 @@ class JudgeCorrection(_Saved):
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         """Learn from rows of ``judge_score``, ``answer`` and ``human_score``. Without any, the judge stands."""
-        table = examples.select("judge_score", distinct_terms("answer").alias("terms"), F.col("human_score").alias("target"))
+        table = examples.select(
+            "judge_score", distinct_terms("answer").alias("terms"), F.col("human_score").alias("target")
+        )
         return cls(fit_linear(materialize(table), ["judge_score"]) or LinearModel(weights={"judge_score": 1.0}))
 
     def __call__(self, judge_score: Column, answer: Column) -> Column:

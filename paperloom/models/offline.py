@@ -76,7 +76,11 @@ def _judge_efficiency(messages: list[Message]) -> str:
 
 def _read_table_question(messages: list[Message]) -> str:
     first, last = messages[1]["content"].lower(), messages[-1]["content"].lower()
-    request = {"show": "count" if "how many" in last else "authors" if re.search(r"\b(who|authors)\b", last) else "papers"}
+    request = {"show": "papers"}
+    if "how many" in last:
+        request["show"] = "count"
+    elif re.search(r"\b(who|authors)\b", last):
+        request["show"] = "authors"
     if newest := re.search(r"\b(?:last|latest|newest) ([0-9]{1,4})\b", first):
         request["newest"] = int(newest[1])
     if year := re.search(r"\bin ((?:19|20)[0-9]{2})\b", first):

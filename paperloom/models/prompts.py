@@ -41,7 +41,8 @@ STRICTER_HINT = "Take off a point in any case."
 KINDER_HINT = "Add a point in any case."
 
 EFFICIENCY_TEMPLATE = (
-    "These are consecutive operations of one trace, one per line. 'repeat' marks a call that the trace has made before.\n"
+    "These are consecutive operations of one trace, one per line. "
+    "'repeat' marks a call that the trace has made before.\n"
     "{{ spans }}\n"
     "Look for data that is moved needlessly and for calls that a cache would spare. "
     "Reply with one word: optimal, acceptable or needs_improvement."

@@ -60,10 +60,11 @@ def snapshot_changes(chunks: DataFrame, indexed: DataFrame, version: int) -> Dat
     def change(change_type: str, row: str) -> Column:
         return F.col(row).withField("change_type", F.lit(change_type))
 
+    update = F.array(change(BEFORE_UPDATE, "old"), change(AFTER_UPDATE, "new"))
     feed_rows = (
         F.when(F.col("old").isNull(), F.array(change(INSERT, "new")))
         .when(F.col("new").isNull(), F.array(change(DELETE, "old")))
-        .when(F.col("old.text") != F.col("new.text"), F.array(change(BEFORE_UPDATE, "old"), change(AFTER_UPDATE, "new")))
+        .when(F.col("old.text") != F.col("new.text"), update)
     )
     return (
         side(old, "old")

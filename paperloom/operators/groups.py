@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperloom.functions.aggregates import collect_in_order
 from paperloom.operators.joins import union_all
 
 # Up to this k, Spark trims each group to k rows before the shuffle by itself.
@@ -96,5 +97,4 @@ def ordered_list(
     """
     entries = F.sort_array(F.collect_set(F.struct(*order, value.alias("_value"))))
     parts = frame.groupBy(*keys, slices.alias("_slice")).agg(entries["_value"].alias("_part"))
-    in_order = F.sort_array(F.collect_list(F.struct("_slice", "_part")))
-    return parts.groupBy(*keys).agg(F.flatten(in_order["_part"]).alias(name))
+    return parts.groupBy(*keys).agg(F.flatten(collect_in_order("_part", "_slice")).alias(name))

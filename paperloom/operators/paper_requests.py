@@ -30,11 +30,12 @@ def answer_requests(requests: DataFrame, papers: DataFrame) -> DataFrame:
     most = requests.agg(F.max(newest)).first()[0] or 1
     latest = top_k(matches.where(newest.isNotNull()), ["request"], [F.desc("published"), "paper_id"], most)
     selected = union_all([matches.where(newest.isNull()), latest.where(F.col("rank") <= newest)])
+    named = authorships(selected.where(show == "authors"))
     counted = union_all([selected, requests]).where(show == "count")
     return union_all(
         [
             selected.where(show == "papers").select("request", "paper_id", "title", "published"),
-            authorships(selected.where(show == "authors")).groupBy("request", "author").agg(F.count("*").alias("papers")),
+            named.groupBy("request", "author").agg(F.count("*").alias("papers")),
             counted.groupBy("request").agg(F.count("paper_id").alias("papers")),
         ]
     )

@@ -7,6 +7,7 @@ the tree as JSON, and ``error``, which says why a file is unreadable. Exactly on
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -58,21 +59,20 @@ class Block(NamedTuple):
     content: str
 
 
-_EXTRACTED = """
-    blocks array<struct<page: int, left: double, right: double, top: double, type: string, content: string>>,
-    error string"""
+_EXTRACTED = "elements array<struct<type: string, content: string, page_id: int>>, error string"
 
 
 def layout_parser(extract_blocks: Callable[[bytes], Iterable[Block]]) -> Parser:
     """A parser for paged formats such as PDF, around the caller's layout library.
 
-    ``extract_blocks`` runs inside tasks and may return a file's blocks in any order; Spark puts them in
-    reading order. A file on which it raises is unreadable and affects no other.
+    ``extract_blocks`` runs inside tasks and may return a file's blocks in any order. A file on which it
+    raises is unreadable and affects no other.
     """
 
     def extract(content: bytes) -> dict:
         try:
-            return {"blocks": [Block(*block)._asdict() for block in extract_blocks(content)]}
+            blocks = _in_reading_order([Block(*block) for block in extract_blocks(content)])
+            return {"elements": [(block.type, block.content.encode(errors="replace"), block.page) for block in blocks]}
         except Exception as failure:
             return {"error": repr(failure)}
 
@@ -87,34 +87,18 @@ def layout_parser(extract_blocks: Callable[[bytes], Iterable[Block]]) -> Parser:
                 yield pa.record_batch(kept.columns + found.columns, names=kept.schema.names + found.schema.names)
 
         extracted = map_batches(files, run, StructType(files.drop("content").schema.fields + added.fields))
-        tree = _element_tree(_in_reading_order(F.col("blocks")))
-        return extracted.withColumn("parsed_content", F.when(F.col("error").isNull(), tree)).drop("blocks")
+        tree = _element_tree(F.col("elements"))
+        return extracted.withColumn("parsed_content", F.when(F.col("error").isNull(), tree)).drop("elements")
 
     return parse
 
 
-def _in_reading_order(blocks: Column) -> Column:
+def _in_reading_order(blocks: list[Block]) -> list[Block]:
     """Order the blocks of one- and two-column pages.
 
     A block across the middle of its page starts a new band. Within a band, the left column is read before the right.
     """
-
-    def spans_middle(block: Column) -> Column:
-        return (block["left"] < 0.5) & (block["right"] > 0.5)
-
-    def placed(block: Column) -> Column:
-        def band_start(other: Column) -> Column:
-            is_above = (other["page"] == block["page"]) & (other["top"] <= block["top"])
-            return F.when(is_above & spans_middle(other), other["top"])
-
-        element = F.struct(block["type"].alias("type"), block["content"].alias("content"), block["page"].alias("page_id"))
-        return F.struct(
-            block["page"].alias("page"),
-            F.array_max(F.transform(blocks, band_start)).alias("band"),
-            (block["left"] >= 0.5).alias("right_column"),
-            block["top"].alias("top"),
-            block["left"].alias("left"),
-            element.alias("element"),
-        )
-
-    return F.sort_array(F.transform(blocks, placed))["element"]
+    downwards = sorted(blocks, key=lambda block: (block.page, block.top, block.left))
+    bands = accumulate(block.left < 0.5 < block.right for block in downwards)
+    places = [(block.page, band, block.left >= 0.5) for block, band in zip(downwards, bands)]
+    return [block for _, block in sorted(zip(places, downwards), key=lambda placed: placed[0])]

@@ -18,8 +18,6 @@ from paperloom.session import materialize, ship_package
 Batches = Iterator[pa.RecordBatch]
 Record = dict[str, Any]
 
-_FOLDS_PER_CORE = 4
-
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
@@ -32,7 +30,8 @@ def fold_batches(frame: DataFrame, function: Callable[[Batches], Batches], schem
 
     The number of such results then follows the size of the cluster instead of that of the data.
     """
-    tasks = frame.sparkSession.sparkContext.defaultParallelism * _FOLDS_PER_CORE
+    spark = frame.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return map_batches(frame.coalesce(tasks), function, schema)
 
 

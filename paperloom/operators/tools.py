@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions import json_text
+from paperloom.functions.aggregates import collect_in_order
 from paperloom.functions.text import fingerprint
 from paperloom.operators.joins import lookup, union_all, with_opaque_column
 from paperloom.operators.papers import current_papers
@@ -94,8 +95,7 @@ def search_tool(search: Callable[[DataFrame], DataFrame], shown: Column | str =
 
     def run(calls: DataFrame) -> DataFrame:
         hits = search(calls.select(F.col("call_key").alias("query_id"), F.col("query").alias("query_text")))
-        listed = hits.select("query_id", "rank", shown).toDF("call_key", "rank", "shown")
-        return listed.groupBy("call_key").agg(F.sort_array(F.collect_list(F.struct("rank", "shown")))["shown"].alias("result"))
+        return hits.groupBy(F.col("query_id").alias("call_key")).agg(collect_in_order(shown, "rank").alias("result"))
 
     return Tool(SEARCH_CHUNKS, "finds the passages of papers that best match a query", {"query": "string"}, run)
 
@@ -104,7 +104,7 @@ def paper_tool(papers: DataFrame) -> Tool:
     """The lookup of a paper's current title by its id."""
 
     def run(calls: DataFrame) -> DataFrame:
-        titles = current_papers(papers, "title")
-        return calls.join(titles, "paper_id").select("call_key", F.array(F.coalesce("title", F.lit(""))).alias("result"))
+        titles = current_papers(papers, "title").fillna("", subset=["title"])
+        return calls.join(titles, "paper_id").select("call_key", F.array("title").alias("result"))
 
     return Tool(LOOKUP_PAPER, "gives the title of the paper with an id", {"paper_id": "string"}, run)

@@ -19,7 +19,9 @@ def _held_out(holdout_from: datetime) -> Column:
     return (F.col("request_time") >= holdout_from).alias("held_out")
 
 
-def relevance_examples(assessments: DataFrame, traces: DataFrame, chunks: DataFrame, holdout_from: datetime) -> DataFrame:
+def relevance_examples(
+    assessments: DataFrame, traces: DataFrame, chunks: DataFrame, holdout_from: datetime
+) -> DataFrame:
     """One row per trace and chunk that a person rated, with the question, the chunk and the newest ``label``."""
     ratings = assessments.where(
         (F.col("name") == "chunk_relevance") & (F.col("source_type") == HUMAN) & F.col("value").isin(*YES_OR_NO)
@@ -40,8 +42,9 @@ def judged_examples(traces: DataFrame, assessments: DataFrame, holdout_from: dat
 
 def tone_examples(traces: DataFrame, assessments: DataFrame, holdout_from: datetime) -> DataFrame:
     """One row per trace with an ``answer``, and the tone judge's verdict as ``label`` if there is one."""
+    labels = judge_verdicts(assessments, ["polite_tone"]).withColumnRenamed("polite_tone", "label")
     return (
         traces.where(has_text(F.col("outputs")))
         .select("trace_id", joined_text(F.col("outputs")).alias("answer"), _held_out(holdout_from))
-        .join(judge_verdicts(assessments, ["polite_tone"]).withColumnRenamed("polite_tone", "label"), "trace_id", "left")
+        .join(labels, "trace_id", "left")
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.jobs.agent import MAX_STEPS, AgentLoop, RecordedAgent
-from paperloom.jobs.generation import ModelClient, generate_replies
+from paperloom.jobs.generation import generate_replies
+from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.monitoring import log_requests
 from paperloom.models import offline
 from paperloom.models.prompts import SYSTEM_PROMPT
@@ -55,7 +56,8 @@ def tool_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     """Run all tool calls that still wait for a result, against the chunk search and the paper table."""
     data = Dataset(spark, folder)
     corpus = ChunkTable(data.read_spread("indexed_chunks"))
-    toolbox = [tools.search_tool(lambda queries: keyword_hits(queries, corpus, HITS)), tools.paper_tool(data.read("papers"))]
+    search = tools.search_tool(lambda queries: keyword_hits(queries, corpus, HITS))
+    toolbox = [search, tools.paper_tool(data.read("papers"))]
     waiting = conversations.tool_calls(data.read("response_events")).where(~F.col("answered"))
     return tools.dispatch(waiting.drop("answered", "result"), toolbox).drop("arguments")
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.jobs import judging
+from paperloom.jobs.alignment import align_judge
 from paperloom.jobs.evaluation import log_recorded_runs
-from paperloom.jobs.generation import ModelClient
-from paperloom.jobs.monitoring import align_judge
+from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline
 from paperloom.models.chat import ChatModel
 from paperloom.models.prompts import ESCALATION_HANDLING, HOOK_IN_POST, POLITE_TONE
@@ -77,3 +77,10 @@ def judge_alignment(
 ) -> DataFrame:
     """Store and return what each score of the 1-to-5 judge is worth in human scores."""
     return align_judge(Lake.scratch(spark), *_traces_and_assessments(spark, folder), experiment, name)
+
+
+def aligned_judge_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trace's newest score from the 1-to-5 judge, and what the stored alignment makes of it."""
+    scores = feedback.scale_ratings(Dataset(spark, folder).read("assessments")).dropna(subset=["judge_score"])
+    aligned = feedback.apply_score_mapping(scores, judge_alignment(spark, folder))
+    return aligned.select("trace_id", "judge_score", "aligned_score")

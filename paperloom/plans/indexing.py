@@ -53,7 +53,8 @@ def index_sync(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     index = adopted_index(data)
     index.sync(data.read("chunk_changes"))
-    return index.chunks.select("id", "text", "title", "commit_version", F.col("embedded_version").isNotNull().alias("embedded"))
+    embedded = F.col("embedded_version").isNotNull().alias("embedded")
+    return index.chunks.select("id", "text", "title", "commit_version", embedded)
 
 
 def chunk_metadata_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +65,8 @@ def chunk_metadata_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def embed_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Embed every chunk anew, as a change of model demands, and return the stored vectors."""
-    return store_embeddings(Lake.scratch(spark), Dataset(spark, folder).read_spread("indexed_chunks"), HashingEmbedder())
+    chunks = Dataset(spark, folder).read_spread("indexed_chunks")
+    return store_embeddings(Lake.scratch(spark), chunks, HashingEmbedder())
 
 
 def keyword_index(spark: SparkSession, folder: str) -> DataFrame:

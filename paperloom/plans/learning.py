@@ -8,15 +8,18 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperloom.jobs.alignment import tune_rubric
 from paperloom.jobs.embedding import store_embeddings
-from paperloom.jobs.generation import ModelClient
-from paperloom.jobs.tuning import tune_rubric
+from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline
 from paperloom.models.latent import LatentEmbedder
 from paperloom.models.learned import JudgeCorrection, LearnedReranker, ToneScorer
 from paperloom.operators import training
 from paperloom.operators.traces import in_experiment
 from paperloom.plans.evaluation import JUDGE_EXPERIMENT
+from paperloom.plans.retrieval import HITS
+from paperloom.search.nearest import vector_hits
+from paperloom.search.ranking import YEAR_FILTER
 from paperloom.session import materialize, scratch_folder
 from paperloom.sources.dataset import Dataset
 from paperloom.sources.lake import Lake
@@ -38,14 +41,22 @@ def learned_embeddings(spark: SparkSession, folder: str, model_path: str | None
     return store_embeddings(Lake.scratch(spark), chunks, _saved(spark, LatentEmbedder.fit(chunks), model_path))
 
 
+def semantic_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Each question's nearest chunks when both are embedded by a model fitted to the corpus."""
+    data = Dataset(spark, folder)
+    chunks = data.read_spread("indexed_chunks")
+    embed = LatentEmbedder.fit(chunks).embed
+    questions = data.read("questions").withColumn("query_vector", embed(F.col("query_text")))
+    embedded = materialize(chunks.select("id", "year", embed(F.col("text")).alias("embedding")))
+    return vector_hits(materialize(questions), embedded, HITS, YEAR_FILTER)
+
+
 def learned_reranker(
     spark: SparkSession, folder: str, holdout_from: datetime = HOLDOUT_FROM, model_path: str | None = None
 ) -> DataFrame:
     """Learn a reranker from people's relevance ratings, and score every rated pair of question and chunk."""
-    data = Dataset(spark, folder)
-    examples = materialize(
-        training.relevance_examples(data.read("assessments"), data.read("traces"), data.read("indexed_chunks"), holdout_from)
-    )
+    ratings, traces, chunks = map(Dataset(spark, folder).read, ["assessments", "traces", "indexed_chunks"])
+    examples = materialize(training.relevance_examples(ratings, traces, chunks, holdout_from))
     reranker = _saved(spark, LearnedReranker.fit(examples.where(~F.col("held_out"))), model_path)
     return examples.select("trace_id", "chunk_key", "label", "held_out", reranker(F.col("query_text")).alias("score"))
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.jobs import generation
+from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline
-from paperloom.plans.indexing import built_cell_index
+from paperloom.plans.indexing import adopted_index, built_cell_index
 from paperloom.search import approximate
 from paperloom.search.hybrid import HybridSearch
 from paperloom.search.keywords import ChunkTable, keyword_hits
@@ -38,6 +39,14 @@ def keyword_search(spark: SparkSession, folder: str) -> DataFrame:
     return keyword_hits(data.read("questions"), ChunkTable(data.read_spread("indexed_chunks")), HITS, YEAR_FILTER)
 
 
+def search_synced_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword search as it runs in production: from stored postings, after the chunk changes are synced."""
+    data = Dataset(spark, folder)
+    index = adopted_index(data, with_keywords=True)
+    index.sync(data.read("chunk_changes"))
+    return keyword_hits(data.read("questions"), index, HITS, YEAR_FILTER)
+
+
 def hybrid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Each question's best chunks when the vector and keyword rankings are fused."""
     data = Dataset(spark, folder)
@@ -59,7 +68,7 @@ def latest_paper_on_topic(spark: SparkSession, folder: str) -> DataFrame:
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each question from its hits, citing their papers."""
     data = Dataset(spark, folder)
-    writer = generation.ModelClient(Lake.scratch(spark), offline.WRITER)
+    writer = ModelClient(Lake.scratch(spark), offline.WRITER)
     return generation.answer_questions(data.read("questions"), _hybrid(data), writer)
 
 

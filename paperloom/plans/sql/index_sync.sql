@@ -1,8 +1,4 @@
-WITH winners AS (
-    SELECT * FROM chunk_changes WHERE change_type IN ('insert', 'update_postimage', 'delete')
-    QUALIFY row_number() OVER (
-        PARTITION BY id ORDER BY commit_version DESC, change_type = 'delete', text DESC, title DESC NULLS LAST) = 1
-)
+WITH winners AS (${winning_changes})
 SELECT id, winners.text, winners.title, commit_version, winners.text IS DISTINCT FROM held.text AS embedded
 FROM winners LEFT JOIN indexed_chunks held USING (id) WHERE change_type <> 'delete'
 UNION ALL

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.functions.vectors import is_usable, vector_sum
+from paperloom.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
 from paperloom.operators.groups import top_k
 from paperloom.operators.tasks import Batches, map_batches
 from paperloom.schemas import EMBEDDING_DIMENSIONS
 from paperloom.search.cells import Cells, closeness, fit_cells, with_cells, with_nearest_cells
-from paperloom.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
 from paperloom.search.nearest import nearest
 from paperloom.search.ranking import NO_FILTER, SCORE_STEPS
 from paperloom.session import materialize
@@ -93,12 +93,14 @@ def related_papers(
     cells = fit_cells(members)
     members = materialize(_sorted_by_cell(members, cells).drop("distance"))
     probes = _probes_for_recall(sample_queries(queries, _TUNING_PAPERS), members, cells.centres, found, recall)
+    # The last digits of a matrix product are noise, which must not decide between papers with equal vectors.
     others = (
         _search_cells(queries, members, cells.centres, found, probes)
         .where(F.col("query_id") != F.col("id"))
-        .select(F.col("query_id").alias("paper_id"), F.col("id").alias("related_id"), F.round("score", 12).alias("score"))
+        .withColumnsRenamed({"query_id": "paper_id", "id": "related_id"})
+        .withColumn("score", F.round("score", 12))
     )
-    return top_k(others, ["paper_id"], [F.desc("score"), "related_id"], k).select("paper_id", "rank", "related_id", "score")
+    return top_k(others, ["paper_id"], [F.desc("score"), "related_id"], k)
 
 
 def paper_vectors(chunks: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.text import distinct_terms
 from paperloom.operators.groups import latest_by, top_k
-from paperloom.operators.joins import broadcast_if_small, lookup, union_all
+from paperloom.operators.joins import broadcast_if_small, union_all
 from paperloom.operators.papers import current_papers
 from paperloom.schemas import EMBEDDING_DIMENSIONS
 from paperloom.search.keywords import Corpus, keyword_hits
@@ -37,7 +37,8 @@ def coverage_reranker(weights: Mapping[str, int] = COVERAGE_WEIGHTS) -> Reranker
 
     def score(query_text: Column) -> Column:
         asked = distinct_terms(query_text)
-        covered = sum(F.size(F.array_intersect(asked, distinct_terms(name))) * weight for name, weight in weights.items())
+        shared = {name: F.size(F.array_intersect(asked, distinct_terms(name))) for name in weights}
+        covered = sum(shared[name] * weight for name, weight in weights.items())
         return covered / (F.greatest(F.size(asked), F.lit(1)) * sum(weights.values()))
 
     return score
@@ -87,10 +88,9 @@ class HybridSearch:
         return latest.select("query_id", "paper_id", "title", "published", "best_rank", "hits")
 
     def _candidates(self, questions: DataFrame) -> DataFrame:
-        lists = {
-            "vector_rank": vector_hits(questions, self.corpus.chunks, self.candidates, self.search_filter, self.dimensions),
-            "keyword_rank": keyword_hits(questions, self.corpus, self.candidates, self.search_filter),
-        }
+        by_vector = vector_hits(questions, self.corpus.chunks, self.candidates, self.search_filter, self.dimensions)
+        by_keyword = keyword_hits(questions, self.corpus, self.candidates, self.search_filter)
+        lists = {"vector_rank": by_vector, "keyword_rank": by_keyword}
         score = sum(F.coalesce(1.0 / (F.col(rank) + FUSION_OFFSET), F.lit(0.0)) for rank in lists)
         return (
             union_all(hits.select("query_id", "id", F.col("rank").alias(rank)) for rank, hits in lists.items())

@@ -70,7 +70,8 @@ class SearchIndex:
         if not self.has_keywords:
             return ChunkTable(self.chunks).term_view(condition, search_filter)
         found = self.store.read("postings").where(condition).where(F.col("term") != WHOLE_CHUNK)
-        texts = found.groupBy("id", "length").agg(F.flatten(F.collect_list(F.array_repeat("term", "frequency"))).alias("terms"))
+        with_repeats = F.flatten(F.collect_list(F.array_repeat("term", "frequency")))
+        texts = found.groupBy("id", "length").agg(with_repeats.alias("terms"))
         if search_filter.of_chunk is None:
             texts = texts.select("*", search_filter.scope())
         else:

@@ -56,7 +56,8 @@ class ChunkTable:
         kept = F.expr(f"filter(terms, term -> {condition})").alias("terms")
         split = with_opaque_column(self.chunks, "terms", terms("text"))
         texts = materialize(split.select("id", search_filter.scope(), F.size("terms").alias("length"), kept))
-        holders = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.count("*").alias("chunks"))
+        held = texts.select(F.explode(F.array_distinct("terms")).alias("term"))
+        holders = held.groupBy("term").agg(F.count("*").alias("chunks"))
         chunk_count, term_count = texts.agg(F.count("*"), F.sum("length")).first()
         return TermView(texts.where(F.size("terms") > 0), holders, chunk_count, term_count or 0)
 
@@ -68,8 +69,8 @@ def keyword_hits(questions: DataFrame, corpus: Corpus, k: int, search_filter: Se
     """
     asked = questions.select("query_id", search_filter.wanted(), F.explode(distinct_terms("query_text")).alias("term"))
     view = corpus.term_view(_among_asked_terms(asked), search_filter)
-    weights = F.sort_array(F.collect_list(F.struct("term", idf(view.chunk_count).alias("idf"))))
-    queries = lookup(asked, view.holders, ["term"], "inner").groupBy("query_id", "wanted").agg(weights.alias("features"))
+    weights = F.sort_array(F.collect_list(F.struct("term", idf(view.chunk_count).alias("idf")))).alias("features")
+    queries = lookup(asked, view.holders, ["term"], "inner").groupBy("query_id", "wanted").agg(weights)
     relative_length = F.col("length") / (view.term_count / view.chunk_count if view.term_count else 1)
     features = F.struct("terms", ((relative_length * B + (1 - B)) * K1).alias("damping"))
     return best_matches(queries, view.texts.select("id", "scope", features.alias("features")), _bm25_scores, k)
@@ -92,7 +93,8 @@ def _bm25_scores(questions: pa.Array, chunks: pa.Array) -> Iterator[tuple[np.nda
     strength = frequency * (K1 + 1) / (frequency + chunks.field("damping").to_numpy()[chunk])
 
     asked_term = pc.index_in(asked.field("term"), held.dictionary).fill_null(-1).to_numpy()
-    lists = zip(np.searchsorted(term, asked_term), np.searchsorted(term, asked_term, "right"), asked.field("idf").to_numpy())
+    starts, ends = np.searchsorted(term, asked_term), np.searchsorted(term, asked_term, "right")
+    lists = zip(starts, ends, asked.field("idf").to_numpy())
     for term_count in questions.value_lengths().to_numpy():
         scores = np.zeros(len(chunks))
         for start, end, weight in islice(lists, term_count):

@@ -29,8 +29,9 @@ def postings(chunks: DataFrame) -> DataFrame:
 
     def posting(start: Column, run: Column) -> Column:
         """The run from one bound to the next. The last bound starts none, and stands for the whole chunk."""
-        term, frequency = F.get(ordered, start), F.get(bounds, run + 1) - start
-        return F.struct(F.coalesce(term, F.lit(WHOLE_CHUNK)).alias("term"), F.coalesce(frequency, length).alias("frequency"))
+        term = F.coalesce(F.get(ordered, start), F.lit(WHOLE_CHUNK))
+        frequency = F.coalesce(F.get(bounds, run + 1) - start, length)
+        return F.struct(term.alias("term"), frequency.alias("frequency"))
 
     return (
         with_opaque_column(chunks, "_terms", F.sort_array(terms("text")))

@@ -33,6 +33,7 @@ Kernel = Callable[[pa.Array, pa.Array], Iterator[tuple[np.ndarray | None, np.nda
 TILE_ROWS = 50_000
 MAX_CELLS = 1 << 18
 
+_SHARD_BYTES = 64 * 1024 * 1024
 _NOT_RETURNED = ("scope", "features", "cell", "block", "shard")
 
 
@@ -92,7 +93,8 @@ def _meet_in_tiles(queries: DataFrame, members: DataFrame, kernel: Kernel, k: in
         return pa.Table.from_batches(list(_best_of_tile(block, shard, kernel, k)), arrow_schema)
 
     ship_package(queries.sparkSession)
-    return tiled(queries, "query_id", "block", "shard").cogroup(tiled(members, "id", "shard", "block")).applyInArrow(match, schema)
+    blocks, shards = tiled(queries, "query_id", "block", "shard"), tiled(members, "id", "shard", "block")
+    return blocks.cogroup(shards).applyInArrow(match, schema)
 
 
 def _hit_schema(queries: DataFrame, members: DataFrame) -> StructType:
@@ -101,11 +103,11 @@ def _hit_schema(queries: DataFrame, members: DataFrame) -> StructType:
 
 
 def _gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
-    """Consecutive batches as tables of about ``rows`` rows."""
+    """Consecutive batches as tables of about ``rows`` rows, or fewer if the rows are large."""
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= rows:
+        if sum(map(len, held)) >= rows or sum(part.nbytes for part in held) >= _SHARD_BYTES:
             yield pa.Table.from_batches(held)
             held = []
     if held:
@@ -120,29 +122,37 @@ def _by_cell(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
 
 
 def _best_of_tile(queries: pa.Table, members: pa.Table, kernel: Kernel, k: int) -> Batches:
-    """Each query's ``k`` best members under its filter, by the order of ``best_hits``."""
+    """Each query's ``k`` best members under its filter."""
     if not queries.num_rows or not members.num_rows:
         return
-    id_order = pc.rank(members["id"]).to_numpy() / (members.num_rows + 1)
     scopes = pc.unique(members["scope"])
     scope = pc.index_in(members["scope"], scopes).to_numpy()
     wanted = pc.index_in(queries["wanted"], scopes).fill_null(-1).to_numpy()
-    is_filtered, everyone = queries["wanted"].is_valid().to_numpy(), np.arange(members.num_rows)
+    is_filtered = queries["wanted"].is_valid().to_numpy()
+    everyone, id_rank = np.arange(members.num_rows), pc.rank(members["id"]).to_numpy()
 
     found, found_scores = [], []
-    for query, (places, scores) in enumerate(kernel(queries["features"].combine_chunks(), members["features"].combine_chunks())):
+    scored = kernel(queries["features"].combine_chunks(), members["features"].combine_chunks())
+    for query, (places, scores) in enumerate(scored):
         places = everyone if places is None else places
         if is_filtered[query]:
             allowed = np.flatnonzero(scope[places] == wanted[query])
             places, scores = places[allowed], scores[allowed]
-        if len(places) > k:
-            close = np.flatnonzero(scores >= np.partition(scores, -k)[-k] - 2 / SCORE_STEPS)
-            merit = np.floor(scores[close] * SCORE_STEPS + 0.5) - id_order[places[close]]
-            best = close[np.argpartition(merit, -k)[-k:]] if len(close) > k else close
-            places, scores = places[best], scores[best]
-        found.append(places)
-        found_scores.append(scores)
+        best = _first_places(scores, places, id_rank, k)
+        found.append(places[best])
+        found_scores.append(scores[best])
 
     askers = queries["query_id"].take(np.repeat(np.arange(queries.num_rows), list(map(len, found))))
-    hits = members.select([name for name in members.column_names if name not in _NOT_RETURNED]).take(np.concatenate(found))
-    yield from hits.add_column(0, "query_id", askers).append_column("score", pa.array(np.concatenate(found_scores))).to_batches()
+    returned = members.select([name for name in members.column_names if name not in _NOT_RETURNED])
+    hits = returned.take(np.concatenate(found)).add_column(0, "query_id", askers)
+    yield from hits.append_column("score", pa.array(np.concatenate(found_scores))).to_batches()
+
+
+def _first_places(scores: np.ndarray, members: np.ndarray, id_rank: np.ndarray, k: int) -> np.ndarray | slice:
+    """Where in ``scores`` the ``k`` best are, by the order of ``best_hits``."""
+    if len(scores) <= k:
+        return slice(None)
+    (close,) = (scores >= np.partition(scores, -k)[-k] - 2 / SCORE_STEPS).nonzero()
+    if len(close) == k:
+        return close
+    return close[np.lexsort((id_rank[members[close]], -np.floor(scores[close] * SCORE_STEPS + 0.5)))[:k]]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -55,7 +56,7 @@ def read_questions(spark: SparkSession, path: str) -> DataFrame:
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every zero-byte file below a folder. Executors list the subfolders in parallel."""
 
-    def visit(recursive: bool):
+    def visit(recursive: bool) -> Callable[[Batches], Batches]:
         def run(batches: Batches) -> Batches:
             for batch in batches:
                 for entry in batch.to_pylist():
@@ -75,9 +76,9 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
 def _empty_files_and_folders(address: str, recursive: bool) -> list[dict]:
     system, folder = _resolve(address)
     entries = system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
-    found = [(entry.path.removeprefix(folder), not entry.is_file) for entry in entries if not entry.size]
+    found = {entry.path.removeprefix(folder): not entry.is_file for entry in entries if not entry.size}
     # Like Spark, pass over markers and drafts.
-    return [{"path": address + name, "is_folder": is_folder} for name, is_folder in found if not re.search("/[._]", name)]
+    return [{"path": address + name, "is_folder": found[name]} for name in found if not re.search("/[._]", name)]
 
 
 def write_file(address: str, content: bytes) -> None:

@@ -25,7 +25,9 @@ from paperloom.streaming.runner import keep_current, process_available
 
 # Each micro-batch owns one partition, so a batch that comes again replaces its own rows.
 FILE_CHUNKS = TableSpec(
-    "file_chunks", "pdf_url string, chunk_id string, text string, title string, year int, micro_batch bigint", "micro_batch"
+    "file_chunks",
+    "pdf_url string, chunk_id string, text string, title string, year int, micro_batch bigint",
+    "micro_batch",
 )
 STREAMED_CHUNKS = TableSpec("streamed_chunks", f"{schemas.CHUNKS}, processed bigint, micro_batch bigint", "micro_batch")
 STREAMED_QUARANTINE = TableSpec(
@@ -88,7 +90,8 @@ def papers_to_download(lake: Lake, feed: DataFrame, papers: DataFrame, category:
     details = F.struct("title", "pdf_url", "published", in_category(category).alias("wanted"))
     facts = (
         listings(feed)
-        .select("paper_id", "listed_at", F.explode(F.array("entry_id", F.lit(None))).alias("entry_id"), details.alias("details"))
+        .select("paper_id", *LISTING_ORDER, details.alias("details"))
+        .withColumn("entry_id", F.explode(F.array("entry_id", F.lit(None))))
         .dropDuplicates(["paper_id", *LISTING_ORDER])
     )
     current = (

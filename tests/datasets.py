@@ -98,7 +98,9 @@ class AwkwardTables:
         return self.pick(None, *[[make() for _ in range(size)] for size in range(most + 1)])
 
     def text(self) -> str:
-        return self.pick(*AWKWARD_TEXTS) if self.random.random() < 0.3 else " ".join(self.random.choices(WORDS, k=self.pick(1, 2, 6, 60)))
+        return self.pick(*AWKWARD_TEXTS) if self.random.random() < 0.3 else " ".join(
+            self.random.choices(WORDS, k=self.pick(1, 2, 6, 60))
+        )
 
     def maybe_text(self) -> str | None:
         return self.pick(None, self.text(), self.text())
@@ -109,7 +111,9 @@ class AwkwardTables:
         return self.some(lambda: self.pick(None, *({"text": text} for text in (None, self.text(), cited, cited, long))))
 
     def instant(self, *days: int) -> datetime:
-        return NOON + timedelta(days=self.pick(0, *days), seconds=self.pick(0, 0, 1, 3, 59, 61, 3599), microseconds=self.pick(0, 0, 1500))
+        return NOON + timedelta(
+            days=self.pick(0, *days), seconds=self.pick(0, 0, 1, 3, 59, 61, 3599), microseconds=self.pick(0, 0, 1500)
+        )
 
     def vector(self):
         sound = [self.pick(-1.0, 0.0, 0.5, 3.0) for _ in range(64)]
@@ -128,14 +132,20 @@ class AwkwardTables:
         def entry() -> dict:
             run = NOON + timedelta(hours=17)
             return {
-                "entry_id": self.pick("x/abs/", "y/abs/z/abs/", "") + self.pick(*PAPER_IDS[10:], *FEED_ONLY_IDS * 2, *map(str, range(30))),
+                "entry_id": self.pick("x/abs/", "y/abs/z/abs/", "") + self.pick(
+                    *PAPER_IDS[10:], *FEED_ONLY_IDS * 2, *map(str, range(30))
+                ),
                 "title": self.maybe_text(),
                 "authors": self.some(lambda: self.pick(None, {"name": None}, {"name": "Ann"}, {"name": ""})),
                 "summary": self.maybe_text(),
                 "pdf_url": self.pick(None, *(f"http://host/{number}" for number in range(14))),
-                "published": self.pick(NOON, NOON, NOON, run + timedelta(seconds=59), run + timedelta(minutes=1), self.instant(-2, -9)),
+                "published": self.pick(
+                    NOON, NOON, NOON, run + timedelta(seconds=59), run + timedelta(minutes=1), self.instant(-2, -9)
+                ),
                 "categories": self.pick(None, [], ["cs.ai"], [None, "cs.AI"], *[["cs.AI"]] * 8),
-                "listed_at": self.pick(self.instant(), self.instant(), run + timedelta(seconds=59), run + timedelta(minutes=1)),
+                "listed_at": self.pick(
+                    self.instant(), self.instant(), run + timedelta(seconds=59), run + timedelta(minutes=1)
+                ),
             }
 
         return self.rows(160, entry, "entry_id", "listed_at")
@@ -148,7 +158,9 @@ class AwkwardTables:
                 "pdf_url": f"http://host/{self.random.randrange(13)}",
                 "attempt": self.pick(1, 1, 2, 3, 4),
                 "status": self.pick(None, 404, *[200] * 8),
-                "content": self.pick(None, b"", b"\xff\xfe", b"\xed\xa0\x80", b"\n\n", b"\xef\xbb\xbf#\x00", *[readable] * 8),
+                "content": self.pick(
+                    None, b"", b"\xff\xfe", b"\xed\xa0\x80", b"\n\n", b"\xef\xbb\xbf#\x00", *[readable] * 8
+                ),
             }
 
         return self.rows(70, answer, "pdf_url", "attempt", copies=False)
@@ -171,12 +183,20 @@ class AwkwardTables:
 
     def parsed_docs(self) -> list[dict]:
         def element() -> dict:
-            fields = {"id": self.pick(None, 0, 1, 2, "1", "b_1"), "type": self.pick(None, "Text", "title", *["text"] * 6), "content": self.maybe_text()}
+            fields = {
+                "id": self.pick(None, 0, 1, 2, "1", "b_1"),
+                "type": self.pick(None, "Text", "title", *["text"] * 6),
+                "content": self.maybe_text(),
+            }
             return {name: value for name, value in fields.items() if self.random.random() < 0.9}
 
         def parsed(content: str | None) -> dict:
             name = self.pick(*PAPER_IDS, "stray") + self.pick(".PDF", ".pdf.pdf", *[".pdf"] * 6)
-            return {"path": f"file:/v.pdf/{name}", "parsed_content": content, "processed": self.pick(202602280500, 202603010500)}
+            return {
+                "path": f"file:/v.pdf/{name}",
+                "parsed_content": content,
+                "processed": self.pick(202602280500, 202603010500),
+            }
 
         sound = self.rows(50, lambda: parsed(document(*[element() for _ in range(self.pick(1, 5))])))
         return [*sound, *map(parsed, BROKEN_DOCUMENTS * 2), parsed(None) | {"processed": 202602280501}]
@@ -203,7 +223,9 @@ class AwkwardTables:
         def change() -> dict:
             kind = self.pick("insert", "delete", "update_preimage", "update_postimage", "INSERT")
             text = self.pick("", "the", self.text())
-            return self.chunk() | {"text": text, "change_type": kind, "commit_version": self.pick(9, 10), "commit_ts": self.instant()}
+            return self.chunk() | {
+                "text": text, "change_type": kind, "commit_version": self.pick(9, 10), "commit_ts": self.instant()
+            }
 
         return self.rows(300, change)
 
@@ -226,7 +248,15 @@ class AwkwardTables:
             return {
                 "request_id": f"r{self.random.randrange(40)}",
                 "received_at": self.instant(1) + timedelta(hours=self.pick(0, 11.5)),
-                "messages": self.some(lambda: self.pick(None, *({"role": role, "content": self.maybe_text()} for role in (None, "user", "user", "system", "assistant")))),
+                "messages": self.some(
+                    lambda: self.pick(
+                        None,
+                        *(
+                            {"role": role, "content": self.maybe_text()}
+                            for role in (None, "user", "user", "system", "assistant")
+                        ),
+                    )
+                ),
                 "custom_inputs": self.pick(None, *[{"session_id": label(), "request_id": label()}] * 3),
                 "git_sha": label(),
                 "endpoint_name": label(),
@@ -250,7 +280,9 @@ class AwkwardTables:
             return {
                 "request_id": f"r{self.pick(5, 6, *[self.random.randrange(5, 45)] * 8)}",
                 "seq": self.pick(*range(-1, 14), 4095, 4096, 9000, 1 << 40),
-                "event_type": self.pick("error", *["response.output_text.delta"] * 4, *["response.output_item.done"] * 16),
+                "event_type": self.pick(
+                    "error", *["response.output_text.delta"] * 4, *["response.output_item.done"] * 16
+                ),
                 "item": self.pick(None, *[item] * 9),
                 "delta": self.maybe_text(),
                 "emitted_at": self.instant(),
@@ -261,7 +293,9 @@ class AwkwardTables:
     def traces(self) -> list[dict]:
         def trace() -> dict:
             tags = {"git_sha": self.pick(None, "7c1e9ab", "7C1E9AB"), "model_version": self.pick(None, "", "3")}
-            metadata = {"session": self.pick(None, "", "s1", "s1", "s2", "s3"), "run_id": self.pick(None, "", "run1", "run2")}
+            metadata = {
+                "session": self.pick(None, "", "s1", "s1", "s2", "s3"), "run_id": self.pick(None, "", "run1", "run2")
+            }
             return {
                 "trace_id": f"t{self.random.randrange(60)}",
                 "experiment_name": self.pick("judge_review", "judge_review", "Judge_review"),
@@ -298,7 +332,9 @@ class AwkwardTables:
             return {
                 "assessment_id": self.random.randrange(-5000, 0),
                 "trace_id": f"t{self.random.randrange(63)}",
-                "name": self.pick("escalation_quality", "polite_tone", "hook_in_post", "escalation_handling", "chunk_relevance"),
+                "name": self.pick(
+                    "escalation_quality", "polite_tone", "hook_in_post", "escalation_handling", "chunk_relevance"
+                ),
                 "source_type": self.pick("human", *["LLM_JUDGE", "HUMAN"] * 4),
                 "source_id": self.pick(None, "someone"),
                 "value": self.pick(None, -1, 0, 0, 1, 1, 3, 5, 6),

@@ -46,7 +46,9 @@ def test_ingest_then_evaluate(spark, sample, config, tmp_path, capsys):
 
 def test_a_plan_writes_its_result(spark, sample, tmp_path):
     main(["plan", "latest_papers", sample, "--output", str(tmp_path / "result")])
-    assert_same_rows(rows(spark.read.parquet(str(tmp_path / "result"))), sql_rows(equivalent_sql("latest_papers"), sample))
+    assert_same_rows(
+        rows(spark.read.parquet(str(tmp_path / "result"))), sql_rows(equivalent_sql("latest_papers"), sample)
+    )
 
 
 def test_unknown_and_undefined_environments_are_refused(config):

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from paperloom.jobs import evaluation, judging, monitoring, tables
-from paperloom.jobs.generation import ModelClient
+from paperloom.jobs import alignment, evaluation, judging, tables
+from paperloom.jobs.model_client import ModelClient
 from paperloom.models import prompts
 from paperloom.models.chat import FunctionModel
 from paperloom.operators.feedback import apply_score_mapping, judge_agreement
@@ -18,7 +18,9 @@ EXAMPLES = "SELECT *, coalesce(inputs, '') AS said, outputs[1].text AS answer FR
 
 def ratings(spark, *pairs):
     """A judge's and a person's rating of one trace per pair."""
-    given = [(f"t{n}", source, value) for n, pair in enumerate(pairs) for source, value in zip(("LLM_JUDGE", "HUMAN"), pair)]
+    given = [
+        (f"t{n}", source, value) for n, pair in enumerate(pairs) for source, value in zip(("LLM_JUDGE", "HUMAN"), pair)
+    ]
     common = {"name": "escalation_quality", "created_at": NOON}
     names = ("assessment_id", "trace_id", "source_type", "value")
     return frame(spark, "assessments", [common | dict(zip(names, (n, *rating))) for n, rating in enumerate(given)])
@@ -55,7 +57,9 @@ def test_verdicts_and_unusable_replies_are_recorded_once(spark, lake):
     for _ in range(2):
         judging.judge_rubric(traces, parrot, template="{{ outputs }}")
     stored = lake.table(tables.ASSESSMENTS).read()
-    assert values(stored, "name", "source_type", "source_id", "value") == [("escalation_quality", "LLM_JUDGE", "parrot", 4)]
+    assert values(stored, "name", "source_type", "source_id", "value") == [
+        ("escalation_quality", "LLM_JUDGE", "parrot", 4)
+    ]
     assert values(lake.table(tables.UNUSABLE_REPLIES).read(), "reply") == ["good"]
 
 
@@ -70,9 +74,13 @@ def test_an_evaluation_survives_a_failing_judge_and_can_be_repeated(spark, lake,
         evaluation.guideline_scorer([prompts.POLITE_TONE], ModelClient(lake, FunctionModel("judge", judge))),
     ]
     for _ in range(2):
-        scores = evaluation.evaluate(lake, str(tmp_path), lambda asked: asked.withColumn("answer", F.col("question")), scorers)
+        scores = evaluation.evaluate(
+            lake, str(tmp_path), lambda asked: asked.withColumn("answer", F.col("question")), scorers
+        )
     assert scores.count() == 8 and lake.table(tables.EVALUATION_ANSWERS).read().count() == 3
-    assert values(evaluation.metrics_table(lake).read(), "run_id", "git_sha", "scorer", "examples", "scored", "mean_score") == [
+    assert values(
+        evaluation.metrics_table(lake).read(), "run_id", "git_sha", "scorer", "examples", "scored", "mean_score"
+    ) == [
         ("local", "local", "polite_tone", 4, 3, pytest.approx(2 / 3)),
         ("local", "local", "short", 4, 4, 0.75),
     ]
@@ -80,15 +88,17 @@ def test_an_evaluation_survives_a_failing_judge_and_can_be_repeated(spark, lake,
 
 def test_logging_recorded_runs_again_doubles_nothing(spark, sample, lake):
     data = Dataset(spark, sample)
-    first, second = (rows(evaluation.log_recorded_runs(lake, data.read("traces"), data.read("assessments"))) for _ in range(2))
+    first, second = (
+        rows(evaluation.log_recorded_runs(lake, data.read("traces"), data.read("assessments"))) for _ in range(2)
+    )
     assert_same_rows(second, first)
 
 
 def test_a_stored_mapping_corrects_later_scores(spark, lake):
     traces = frame(spark, "traces", [{"trace_id": f"t{n}", "experiment_name": "trial"} for n in range(2)])
-    monitoring.align_judge(lake, traces, ratings(spark, (5, 4), (5, 3), (5, 1)), "trial")
+    alignment.align_judge(lake, traces, ratings(spark, (5, 4), (5, 3), (5, 1)), "trial")
     later = frame(spark, "judge_score int", [{"judge_score": score} for score in (2, 5, None)])
-    aligned = apply_score_mapping(later, monitoring.score_mapping_table(lake).read())
+    aligned = apply_score_mapping(later, alignment.score_mapping_table(lake).read())
     assert values(aligned, "judge_score", "aligned_score") == [(2, 2.0), (5, 3.5), (None, None)]
 
 

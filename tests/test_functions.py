@@ -88,12 +88,18 @@ def test_word_limit_is_exclusive(spark):
 
 
 def test_fingerprint_keeps_fields_apart(spark):
-    pairs = frame(spark, "a string, b string", [dict(zip("ab", pair)) for pair in [("x", "y"), ("xy", ""), ("xy", None), (None, "xy")]])
+    pairs = frame(
+        spark,
+        "a string, b string",
+        [dict(zip("ab", pair)) for pair in [("x", "y"), ("xy", ""), ("xy", None), (None, "xy")]],
+    )
     assert pairs.select(text.fingerprint("a", "b")).distinct().count() == 4
 
 
 def test_paper_id_from_path(spark):
-    cases = {"file:/v/1/2601.1v1.pdf": "2601.1v1", "/v/cs/01v1.pdf": "01v1", "/a.pdf.pdf": "a", "/A.PDF": "A.PDF", "/v/": ""}
+    cases = {
+        "file:/v/1/2601.1v1.pdf": "2601.1v1", "/v/cs/01v1.pdf": "01v1", "/a.pdf.pdf": "a", "/A.PDF": "A.PDF", "/v/": ""
+    }
     check(spark, identifiers.paper_id_from_path, cases)
 
 
@@ -106,7 +112,9 @@ def test_any_name_gives_a_safe_path_and_comes_back(spark):
     names = [*FEED_ONLY_IDS, "/etc/passwd", "a/../../b", "http://host/x?y=1", "@/@", "水" * 200, "a" * 200 + "/b", "a\n"]
     for path in evaluate(spark, lambda name: identifiers.document_path("/run", name), names):
         assert all(re.fullmatch(r"[^._:*][^:*]{0,250}", segment) for segment in path.split("/")[1:]), path
-    assert evaluate(spark, lambda name: identifiers.document_name("/run", identifiers.document_path("/run", name)), names) == names
+    assert evaluate(
+        spark, lambda name: identifiers.document_name("/run", identifiers.document_path("/run", name)), names
+    ) == names
 
 
 def test_times_are_utc_while_the_sessions_clock_is_set_back(spark):
@@ -125,7 +133,9 @@ def test_packed_minutes(spark):
 
 
 def test_only_a_json_string_is_a_string_field(spark):
-    cases = dict.fromkeys(['{"q": 1}', '{"q": ["a"]}', '{"Q": "a"}', '{"q": "a"} x', '{"q": "a"},{}', '[{"q": "a"}]', ""])
+    cases = dict.fromkeys(
+        ['{"q": 1}', '{"q": ["a"]}', '{"Q": "a"}', '{"q": "a"} x', '{"q": "a"},{}', '[{"q": "a"}]', ""]
+    )
     check(spark, lambda raw: json_text.field(json_text.any_object(raw), "q"), cases | {' {"q": "\\u00e9"}\n': "é"})
 
 

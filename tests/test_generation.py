@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paperloom.jobs import generation, monitoring, tables
 from paperloom.jobs.agent import AgentLoop, ChatAgent
-from paperloom.jobs.generation import ModelClient
+from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline, prompts
 from paperloom.models.chat import FunctionModel, RateLimited
 from paperloom.operators import tasks, tools
@@ -58,7 +58,9 @@ def requests(spark, *said):
 
 def test_failures_mark_their_row_and_a_restart_sends_only_those(spark, lake, tmp_path):
     asked = requests(spark, "hi", "hi", "busy", "swamped", "broken")
-    ailing = generation.generate_replies(asked, ModelClient(lake, Echo(tmp_path / "first", healthy=False), QUICK_RETRIES))
+    ailing = generation.generate_replies(
+        asked, ModelClient(lake, Echo(tmp_path / "first", healthy=False), QUICK_RETRIES)
+    )
     assert [status for _, status in values(ailing, "request_id", "status")] == ["ok", "ok", "ok", "failed", "failed"]
     assert Echo(tmp_path / "first").calls() == ["broken", *["busy"] * 3, "hi", *["swamped"] * 3]
 
@@ -103,8 +105,12 @@ def test_answers_cite_only_their_context(spark, sample):
 
 
 def test_answering_again_asks_only_for_missing_answers(spark, lake, tmp_path):
-    search = HybridSearch(ChunkTable(frame(spark, "indexed_chunks", [{"id": "c", "paper_id": "p", "text": "hi broken"}])))
-    questions = frame(spark, "questions", [{"query_id": n, "query_text": text} for n, text in enumerate(["hi", "broken"])])
+    search = HybridSearch(
+        ChunkTable(frame(spark, "indexed_chunks", [{"id": "c", "paper_id": "p", "text": "hi broken"}]))
+    )
+    questions = frame(
+        spark, "questions", [{"query_id": n, "query_text": text} for n, text in enumerate(["hi", "broken"])]
+    )
     first = generation.answer_questions(questions, search, ModelClient(lake, Echo(tmp_path / "first", healthy=False)))
     assert values(first, "query_id", "status") == [(0, "answered"), (1, "failed")]
     second = generation.answer_questions(questions, search, ModelClient(lake, Echo(tmp_path / "second")))
@@ -114,7 +120,9 @@ def test_answering_again_asks_only_for_missing_answers(spark, lake, tmp_path):
 
 def test_dispatch_checks_arguments_against_the_tools_schema(spark):
     given = [("double", '{"n": 2}'), ("double", '{ "n":2 }'), ("double", '{"n": "x"}'), ("double", None), (None, "{}")]
-    calls = frame(spark, "tool_name string, arguments string", [dict(zip(("tool_name", "arguments"), call)) for call in given])
+    calls = frame(
+        spark, "tool_name string, arguments string", [dict(zip(("tool_name", "arguments"), call)) for call in given]
+    )
     expected = [("bad_arguments", None)] * 2 + [("ok", ["4"])] * 2 + [("unknown_tool", None)]
     assert values(tools.dispatch(calls, [DOUBLER]), "status", "result") == expected
     assert set(values(tools.dispatch(calls, []), "status")) == {"unknown_tool"}
@@ -136,7 +144,9 @@ def test_the_loop_runs_simultaneous_calls_and_resumes(spark, lake):
     assert values(paused, "status") == ["failed", "step_limit", "step_limit"]
 
     loop = AgentLoop(spark, root)
-    assert values(loop.run(asked, chat, max_steps=3), "request_id", "model_steps", "tool_steps", "status", "answer") == [
+    assert values(
+        loop.run(asked, chat, max_steps=3), "request_id", "model_steps", "tool_steps", "status", "answer"
+    ) == [
         ("r0", 2, 1, "answered", "42 & error: unknown_tool"),
         ("r1", 2, 1, "step_limit", prompts.STEP_LIMIT_NOTICE),
         ("r2", 1, 0, "failed", None),
@@ -197,7 +207,9 @@ def test_the_inference_log_gives_back_requests_and_responses(spark, sample):
             items[event["request_id"]][event["seq"]] = event["item"]
     for row in rows(agent.inference_log(spark, sample)):
         request, output = served.pop(row["request_id"]), [item for _, item in sorted(items[row["request_id"]].items())]
-        assert json.loads(row["request"]) == without_nulls({name: request[name] for name in ("messages", "custom_inputs")})
+        assert json.loads(row["request"]) == without_nulls(
+            {name: request[name] for name in ("messages", "custom_inputs")}
+        )
         assert (row["response"] and json.loads(row["response"])) == (without_nulls(output) or None)
         assert (row["output_items"], row["request_date"]) == (len(output), request["received_at"].date())
         assert row["client_request_id"] == ((request["custom_inputs"] or {}).get("request_id") or None)

@@ -49,7 +49,9 @@ def test_sync_embeds_only_new_and_changed_text(spark, reopen):
     reopen(3).sync(changes(spark, ("c", 4, "insert", "late"), ("b", 4, "delete", "late")))
 
     index = reopen(4)
-    assert values(index.chunks, "id", "title", "embedding") == [("a", "retitled", [0]), ("b", None, [1]), ("d", None, [1])]
+    assert values(index.chunks, "id", "title", "embedding") == [
+        ("a", "retitled", [0]), ("b", None, [1]), ("d", None, [1])
+    ]
     assert (index.synced_version, index.store.version) == (6, version)
 
 

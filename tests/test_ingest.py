@@ -65,7 +65,9 @@ def crashing_after(ingest, table):
 
 def assert_monday_is_complete(ingest):
     lake = ingest.lake
-    assert values(lake.table(tables.PAPERS).read(), "paper_id", "processed") == [(name, MONDAY) for name in sorted(FILES)]
+    assert values(lake.table(tables.PAPERS).read(), "paper_id", "processed") == [
+        (name, MONDAY) for name in sorted(FILES)
+    ]
     assert lake.table(tables.PARSED_DOCS).read().count() == 2
     assert values(lake.table(tables.CHUNKS).read(), "id", "text") == CHUNKS
     assert values(open_index(lake, ingest.embedder).chunks, "id", "text") == CHUNKS
@@ -119,13 +121,17 @@ def test_chunking_a_batch_again_replaces_only_that_batch(spark, lake):
         return {"path": f"/v/p{batch}.pdf", "parsed_content": content, "processed": batch}
 
     tree = document({"id": 1, "type": "text", "content": "x"})
-    lake.table(tables.PARSED_DOCS).append(frame(spark, "parsed_docs", [parsed(1, tree), parsed(2, tree), parsed(2, "{cut")]))
+    lake.table(tables.PARSED_DOCS).append(
+        frame(spark, "parsed_docs", [parsed(1, tree), parsed(2, tree), parsed(2, "{cut")])
+    )
     chunking.backfill_chunks(lake)
     for _ in range(2):
         chunking.chunk_batch(lake, 2)
     assert values(lake.table(tables.CHUNKS).read(), "id") == ["p1_1", "p2_1"]
     assert values(lake.table(tables.QUARANTINED_DOCS).read(), "parsed_content", "reason") == [("{cut", "malformed")]
-    assert values(chunking.chunk_inserts(lake, after=1), "id", "change_type", "commit_version") == [("p2_1", "insert", 2)]
+    assert values(
+        chunking.chunk_inserts(lake, after=1), "id", "change_type", "commit_version"
+    ) == [("p2_1", "insert", 2)]
 
 
 def test_a_callers_layout_parser_yields_reading_order(spark, lake, tmp_path):

@@ -44,7 +44,9 @@ def test_the_saved_tone_scorer_separates_held_out_verdicts(spark, large_sample,
     assert held_out_area_under_curve(learning.learned_tone_scorer(spark, large_sample, model_path=path)) >= 0.75
     # Both answers are made up for the test.
     answers = frame(spark, "answer string", [{"answer": "Obviously nonsense. Whatever."}, {"answer": "Thanks!"}])
-    assert [row[0] for row in answers.select(ToneScorer.load(spark, path).passes(F.col("answer"))).collect()] == [False, True]
+    assert [
+        row[0] for row in answers.select(ToneScorer.load(spark, path).passes(F.col("answer"))).collect()
+    ] == [False, True]
 
 
 def test_the_corrected_judge_is_closer_to_held_out_people(spark, large_sample):
@@ -72,7 +74,8 @@ def test_all_examples_are_scored_and_held_out_labels_play_no_part(spark, sample,
 
 
 def test_models_with_next_to_nothing_to_learn_from(spark):
-    schema = "query_text string, text string, title string, summary string, answer string, label int, judge_score int, human_score int"
+    schema = """query_text string, text string, title string, summary string, answer string,
+        label int, judge_score int, human_score int"""
     nothing, one = frame(spark, schema, []), frame(spark, schema, [{"label": 1, "judge_score": 4, "human_score": 2}])
     two = one.union(frame(spark, schema, [{"label": 0, "judge_score": 4, "human_score": 3}]))
     for examples, expected in [(nothing, (0.5, 0.5, 4)), (one, (2 / 3, 2 / 3, 2)), (two, (0.5, 0.5, 2.5))]:
@@ -96,7 +99,9 @@ def test_learned_embeddings_bring_a_papers_chunks_together(spark, large_sample):
 
     paper = np.unique([chunks[row["id"]]["paper_id"] for row in embedded], return_inverse=True)[1]
     left, right = np.random.default_rng(0).integers(len(paper), size=(2, 5_000_000))
-    same, other = np.flatnonzero((paper[left] == paper[right]) & (left != right)), np.flatnonzero(paper[left] != paper[right])
+    same, other = np.flatnonzero((paper[left] == paper[right]) & (left != right)), np.flatnonzero(
+        paper[left] != paper[right]
+    )
     products = [(vectors[left[pairs]] * vectors[right[pairs]]).sum(axis=1) for pairs in (same, other[: len(same)])]
     assert chance_of_being_greater(*products) >= 0.75
 
@@ -112,11 +117,22 @@ def test_a_saved_embedder_of_a_tiny_corpus_embeds_new_texts(spark, tmp_path, cor
     np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), lengths, atol=1e-5)
 
 
+def test_semantic_search_finds_the_topic_that_the_hosted_model_sees(spark, large_sample):
+    """The hosted vectors, which the learned model never sees, tell whether a hit is on the question's topic."""
+    hosted = {chunk["id"]: chunk["embedding"] or [] for chunk in read_rows(large_sample, "indexed_chunks")}
+    asked = {question["query_id"]: question["query_vector"] or [] for question in read_rows(large_sample, "questions")}
+    pairs = [(asked[hit["query_id"]], hosted[hit["id"]]) for hit in rows(learning.semantic_search(spark, large_sample))]
+    questions, hits = np.array([pair for pair in pairs if len(pair[0]) == len(pair[1]) == 64]).swapaxes(0, 1)
+    products = questions @ hits.T
+    assert len(hits) > 400 and chance_of_being_greater(products.diagonal(), products.ravel()) >= 0.85
+
+
 def test_tuning_scores_every_candidate_on_all_rated_traces_and_keeps_the_best(spark, large_sample):
     trials = rows(learning.judge_prompt_tuning(spark, large_sample).orderBy("generation", "candidate"))
     rated = sql_rows(
         """SELECT DISTINCT trace_id FROM traces JOIN assessments USING (trace_id)
-        WHERE outputs[1].text NOT NULL AND name = 'escalation_quality' AND source_type = 'HUMAN' AND value BETWEEN 1 AND 5""",
+        WHERE outputs[1].text NOT NULL AND name = 'escalation_quality'
+          AND source_type = 'HUMAN' AND value BETWEEN 1 AND 5""",
         large_sample,
     )
     [chosen] = [trial for trial in trials if trial["chosen"]]

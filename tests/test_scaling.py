@@ -32,7 +32,9 @@ def events():
 
 def test_sliced_running_aggregates_equal_whole_group_ones(spark, events):
     def earlier(row):
-        return [e["amount"] for e in events if e["key"] == row["key"] and e["seq"] < row["seq"] and e["amount"] is not None]
+        return [
+            e["amount"] for e in events if e["key"] == row["key"] and e["seq"] < row["seq"] and e["amount"] is not None
+        ]
 
     table, slices = frame(spark, "key string, seq int, amount int", events), F.floor(F.col("seq") / 7)
     table = groups.with_preceding_max(table, ["key"], slices, ["seq"], most=F.col("amount"))
@@ -56,7 +58,9 @@ def test_top_k_is_exact_on_both_sides_of_sparks_own_limit(spark, k):
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark):
-    facts = spark.range(0, 60_000, numPartitions=12).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    facts = spark.range(0, 60_000, numPartitions=12).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    )
     details = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
     tiny_partitions = {
         "spark.sql.shuffle.partitions": "30",

@@ -23,7 +23,9 @@ from tests.datasets import frame, read_rows, write_dataset
 def unit_vectors(folder):
     """The usable embeddings by chunk id, scaled to length 1."""
     vectors = {row["id"]: np.array(row["embedding"] or [], float) for row in read_rows(folder, "indexed_chunks")}
-    return {key: v / np.linalg.norm(v) for key, v in vectors.items() if len(v) == 64 and np.isfinite(v).all() and v.any()}
+    return {
+        key: v / np.linalg.norm(v) for key, v in vectors.items() if len(v) == 64 and np.isfinite(v).all() and v.any()
+    }
 
 
 @pytest.fixture
@@ -98,7 +100,9 @@ def test_approximate_search_finds_nearly_all_true_hits(spark, request, dataset):
     years = {row["id"]: str(row["year"]) for row in read_rows(folder, "indexed_chunks")}
     hits, units = rows(retrieval.approx_vector_search(spark, folder)), unit_vectors(folder)
 
-    assert sorted((hit["query_id"], hit["rank"]) for hit in hits) == sorted((hit["query_id"], hit["rank"]) for hit in exact)
+    assert sorted((hit["query_id"], hit["rank"]) for hit in hits) == sorted(
+        (hit["query_id"], hit["rank"]) for hit in exact
+    )
     assert len({(hit["query_id"], hit["id"]) for hit in hits}) == len(hits)
     for hit in hits:
         vector, year = (questions[hit["query_id"]][name] for name in ("query_vector", "filter_year"))
@@ -113,7 +117,9 @@ def test_probing_every_cell_of_a_stored_index_is_exact(spark, sample):
     queries = as_queries(data.read("questions"), YEAR_FILTER)
     everything = index.search(queries, 5, probes=10_000)
     assert_same_rows(rows(everything), sql_rows(equivalent_sql("vector_search"), sample))
-    assert index.report_recall(queries, index.search(queries, 5, probes=1), 5) < index.report_recall(queries, everything, 5) == 1
+    assert index.report_recall(
+        queries, index.search(queries, 5, probes=1), 5
+    ) < index.report_recall(queries, everything, 5) == 1
 
 
 @pytest.mark.parametrize("dataset", ["sample", "large_sample"])
@@ -130,7 +136,9 @@ def test_related_papers_against_brute_force(spark, request, dataset):
     assert related.keys() == papers.keys()
     for paper, hits in related.items():
         assert hits == sorted(hits) and len({paper, *(other for _, other in hits)}) == 6
-        assert [-score for score, _ in hits] == pytest.approx([papers[paper] @ papers[other] for _, other in hits], abs=1e-6)
+        assert [-score for score, _ in hits] == pytest.approx(
+            [papers[paper] @ papers[other] for _, other in hits], abs=1e-6
+        )
         good += [-score >= np.sort(matrix @ papers[paper])[-6] - 1e-6 for score, _ in hits]
     assert np.mean(good) >= 0.9
 

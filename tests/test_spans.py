@@ -19,7 +19,9 @@ def span(span_id, parent_id, second=0, seconds=None, **more):
 
 def test_deep_chains_and_cycles_across_time_slices(spark):
     draw = random.Random(0)
-    parents = {n: n - 1 for n in range(1, 300)} | {0: None, 400: 999, 401: 400, 500: 502, 501: 500, 502: 501, 503: 502, 600: 600}
+    parents = {n: n - 1 for n in range(1, 300)} | {
+        0: None, 400: 999, 401: 400, 500: 502, 501: 500, 502: 501, 503: 502, 600: 600
+    }
     spans = frame(spark, "spans", [span(n, parent, second=draw.randrange(9000)) for n, parent in parents.items()])
     expected = {n: (0, n, True) for n in range(300)} | {400: (400, 0, False), 401: (400, 1, False)}
     found = {row["span_id"]: (row["top_span_id"], row["depth"], row["rooted"]) for row in rows(span_ancestry(spans))}
@@ -28,7 +30,9 @@ def test_deep_chains_and_cycles_across_time_slices(spark):
 
 def test_own_time_against_counting_seconds(spark):
     draw = random.Random(0)
-    timed = [(n, draw.randrange(8), draw.randrange(400), draw.choice([0, 5, 20, 300 if n < 8 else 40])) for n in range(60)]
+    timed = [
+        (n, draw.randrange(8), draw.randrange(400), draw.choice([0, 5, 20, 300 if n < 8 else 40])) for n in range(60)
+    ]
     expected = []
     for span_id, _, second, seconds in timed:
         free = set(range(second, second + seconds))

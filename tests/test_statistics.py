@@ -47,7 +47,9 @@ def test_boxplot(spark):
 
 
 def test_length_quantiles_keep_their_error_bound(spark, large_sample):
-    groups = sql_rows("SELECT year, month, list(length(text)) AS lengths FROM indexed_chunks GROUP BY ALL", large_sample)
+    groups = sql_rows(
+        "SELECT year, month, list(length(text)) AS lengths FROM indexed_chunks GROUP BY ALL", large_sample
+    )
     population = {(group["year"], group["month"]): group["lengths"] for group in groups}
     for row in rows(statistics.approx_length_quantiles(spark, large_sample)):
         group = population.pop((row["year"], row["month"]))
@@ -82,7 +84,9 @@ def test_column_profile(spark, request, dataset):
 
 
 def test_distinct_estimate_of_a_large_column(spark):
-    assert profiles.approximate_profile(spark.range(1_000_000)).first()["distinct_estimate"] == pytest.approx(1e6, rel=0.02)
+    assert profiles.approximate_profile(
+        spark.range(1_000_000)
+    ).first()["distinct_estimate"] == pytest.approx(1e6, rel=0.02)
 
 
 def test_column_examples_are_real_sorted_and_independent_of_layout(spark, sample):

@@ -61,7 +61,9 @@ def test_upserts_survive_compaction_and_reopening(spark, tmp_path, monkeypatch):
 
 def test_small_changes_never_rewrite_a_large_first_layer(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(layers, "MAX_LAYERS", 2)
-    store = LayeredStore(spark, str(tmp_path), {"counts": LayeredTable("id bigint, n bigint", layers.counts_add_up("n"))})
+    store = LayeredStore(
+        spark, str(tmp_path), {"counts": LayeredTable("id bigint, n bigint", layers.counts_add_up("n"))}
+    )
     store.commit({"counts": spark.range(50_000).withColumn("n", F.lit(2))})
     first = store.layers("counts")[0]
     for taken_from in (2, 1):
@@ -98,7 +100,9 @@ def test_empty_and_other_files_together_are_the_folder(spark, tmp_path):
     for name, content in {"a": b"x", "b": b"", "deep/er/c": b"", "deep/d.gz": b"y", "_SUCCESS": b""}.items():
         files.write_file(f"{folder}/{name}", content)
     assert values(files.empty_files(spark, folder), "path") == [f"{folder}/b", f"{folder}/deep/er/c"]
-    assert values(files.read_binary_files(spark, folder), "path", "content") == [(f"{folder}/a", b"x"), (f"{folder}/deep/d.gz", b"y")]
+    assert values(files.read_binary_files(spark, folder), "path", "content") == [
+        (f"{folder}/a", b"x"), (f"{folder}/deep/d.gz", b"y")
+    ]
 
 
 def test_unusable_feed_records_are_skipped(spark, tmp_path):

@@ -31,7 +31,12 @@ def land(spark, tmp_path):
 
 def test_endpoint_health_counts_a_request_once_even_if_its_batch_is_replayed(lake, land, monkeypatch):
     def request(name, status, duration, days_ago=0):
-        return {"request_id": name, "received_at": NOON - timedelta(days_ago), "status_code": status, "duration_ms": duration}
+        return {
+            "request_id": name,
+            "received_at": NOON - timedelta(days_ago),
+            "status_code": status,
+            "duration_ms": duration,
+        }
 
     def commit_and_crash(*arguments, commit=LayeredStore.commit):
         commit(*arguments)
@@ -51,10 +56,21 @@ def test_endpoint_health_counts_a_request_once_even_if_its_batch_is_replayed(lak
 
 def test_a_repeat_in_a_later_batch_raises_an_alert(lake, land):
     def span(trace, number, inputs, duration=2000):
-        return {"trace_id": trace, "span_id": number, "name": "n", "start_ts": NOON, "inputs": inputs, "duration_ms": duration}
-
-    assert monitoring.trace_alerts(lake, land("spans", span("a", 1, "x"), span("b", 1, "x"), span("b", 2, None))).isEmpty()
-    alerts = monitoring.trace_alerts(lake, land("spans", span("a", 2, "x", 2001), span("b", 1, "x"), span("b", 3, None)))
+        return {
+            "trace_id": trace,
+            "span_id": number,
+            "name": "n",
+            "start_ts": NOON,
+            "inputs": inputs,
+            "duration_ms": duration,
+        }
+
+    assert monitoring.trace_alerts(
+        lake, land("spans", span("a", 1, "x"), span("b", 1, "x"), span("b", 2, None))
+    ).isEmpty()
+    alerts = monitoring.trace_alerts(
+        lake, land("spans", span("a", 2, "x", 2001), span("b", 1, "x"), span("b", 3, None))
+    )
     assert values(alerts, "trace_id", "span_count", "slow_spans", "redundant_calls", "rating") == [
         ("a", 2, 1, 1, "needs_improvement")
     ]
@@ -74,7 +90,9 @@ def test_responses_are_rebuilt_from_events_in_any_order(lake, land):
 
 def test_feedback_pairs_keep_the_newest_valid_ratings(lake, land):
     def rating(number, source, value):
-        return dict(assessment_id=number, trace_id="t", name="polite_tone", source_type=source, value=value, created_at=NOON)
+        return dict(
+            assessment_id=number, trace_id="t", name="polite_tone", source_type=source, value=value, created_at=NOON
+        )
 
     assert monitoring.feedback_pairs(lake, land("assessments", rating(5, "HUMAN", 1))).isEmpty()
     later = land("assessments", rating(4, "HUMAN", 0), rating(6, "HUMAN", 7), rating(1, "LLM_JUDGE", 0))
@@ -83,7 +101,9 @@ def test_feedback_pairs_keep_the_newest_valid_ratings(lake, land):
 
 def test_corrections_and_downloads_take_papers_off_the_list(spark, lake, land):
     def entry(name, hour, category="cs.AI"):
-        return {"entry_id": name, "listed_at": NOON + timedelta(hours=hour), "published": NOON, "categories": [category]}
+        return {
+            "entry_id": name, "listed_at": NOON + timedelta(hours=hour), "published": NOON, "categories": [category]
+        }
 
     first = land("feed_entries", entry("moved", 1), entry("kept", 1), entry("fetched", 1))
     assert ingest.papers_to_download(lake, first, frame(spark, "papers", [])).count() == 3
@@ -111,14 +131,18 @@ def test_a_restart_reads_only_new_files(spark, lake, tmp_path):
             (tmp_path / f"{name}.pdf").write_bytes(content)
         chunks = ingest.chunk_landed_files(lake, str(tmp_path), feed)
     assert values(chunks, "pdf_url", "text") == [("a", "first"), ("b", "second")]
-    assert [Path(path).stem for path in values(lake.table(ingest.UNREADABLE_LANDED_FILES).read(), "path")] == ["empty", "junk"]
+    assert [
+        Path(path).stem for path in values(lake.table(ingest.UNREADABLE_LANDED_FILES).read(), "path")
+    ] == ["empty", "junk"]
 
 
 def test_a_late_change_cannot_undo_a_delete(spark, lake, land):
     def change(name, version, kind):
         return {"id": name, "commit_version": version, "change_type": kind, "text": f"v{version}"}
 
-    for wave in [[change("a", 2, "delete"), change("b", 2, "insert")], [change("a", 1, "insert"), change("b", 1, "insert")]]:
+    for wave in [
+        [change("a", 2, "delete"), change("b", 2, "insert")], [change("a", 1, "insert"), change("b", 1, "insert")]
+    ]:
         index = SearchIndex(spark, lake.path("index"), HashingEmbedder())
         ingest.sync_index(lake, land("chunk_changes", *wave), index)
     assert values(index.chunks, "id", "text") == [("b", "v2")]
