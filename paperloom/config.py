@@ -19,6 +19,7 @@ from paperloom.sources.dataset import read_feed
 from paperloom.sources.fetch import RecordedHost
 from paperloom.sources.lake import Lake
 
+# Development, acceptance and production.
 ENVIRONMENTS = ("dev", "acc", "prd")
 
 

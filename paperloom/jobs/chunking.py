@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.jobs.tables import CHUNK_CHANGES, CHUNKS, PAPERS, PARSED_DOCS, QUARANTINED_DOCS, UNREADABLE_FILES
+from paperloom.functions.identifiers import paper_id_from_path
+from paperloom.jobs.tables import (
+    CHUNK_CHANGES,
+    CHUNKS,
+    DOWNLOAD_LOG,
+    PAPERS,
+    PARSED_DOCS,
+    QUARANTINED_DOCS,
+    UNREADABLE_FILES,
+)
 from paperloom.operators.changes import appended_as_changes, snapshot_changes
 from paperloom.operators.chunks import enriched_chunks, text_chunks
 from paperloom.operators.documents import rejected_documents
+from paperloom.operators.joins import broadcast_if_small
 from paperloom.operators.papers import paper_metadata
 from paperloom.operators.parsing import EMPTY_FILE, Parser, parse_plain_text
 from paperloom.session import materialize
@@ -39,11 +49,25 @@ def latest_batch(lake: Lake) -> int | None:
 
 
 def chunk_batch(lake: Lake, batch: int) -> None:
-    """Chunk one batch of parsed documents. Each finds its paper through the name of its file."""
-    documents = lake.table(PARSED_DOCS).read_partition(batch)
+    """Chunk one batch of parsed documents, with the metadata of the stored papers."""
+    documents = documents_with_ids(lake, F.col("processed") == batch)
     store_chunks(lake, batch, documents, paper_metadata(lake.table(PAPERS).read()))
 
 
+def documents_with_ids(lake: Lake, batches: Column) -> DataFrame:
+    """The parsed documents of the batches that meet a condition, each with its ``paper_id``.
+
+    That is the name of the file, unless the ingest downloaded it for a paper whose id no file name can
+    spell, such as one with a slash. Those few are looked up in the download log.
+    """
+    documents, named = lake.table(PARSED_DOCS).read().where(batches), paper_id_from_path("path")
+    if not lake.has(DOWNLOAD_LOG):
+        return documents.withColumn("paper_id", named)
+    logged = lake.table(DOWNLOAD_LOG).read().where(batches & F.col("stored")).withColumnRenamed("volume_path", "path")
+    exceptions = broadcast_if_small(logged.where(F.col("paper_id") != named).select("path", "paper_id"))
+    return documents.join(exceptions, "path", "left").withColumn("paper_id", F.coalesce("paper_id", named))
+
+
 def store_chunks(lake: Lake, batch: int, documents: DataFrame, metadata: DataFrame) -> None:
     """Write a batch's chunks, in place of any it had, and quarantine the documents that give none."""
     lake.table(QUARANTINED_DOCS).replace_partition(rejected_documents(documents), batch)
@@ -52,9 +76,9 @@ def store_chunks(lake: Lake, batch: int, documents: DataFrame, metadata: DataFra
 
 def backfill_chunks(lake: Lake) -> None:
     """``chunk_batch`` for every stored batch, in one pass. Batches whose parser output is gone keep their chunks."""
-    documents, chunks = lake.table(PARSED_DOCS).read(), lake.table(CHUNKS)
+    documents = documents_with_ids(lake, F.lit(True))
     rebuilt = enriched_chunks(documents, paper_metadata(lake.table(PAPERS).read()))
-    chunks.replace_partitions(rebuilt, covering=documents)
+    lake.table(CHUNKS).replace_partitions(rebuilt, covering=documents)
 
 
 def quarantine_documents(lake: Lake) -> None:

@@ -26,9 +26,10 @@ from paperloom.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
+# A first run looks back three days, and public hosts ask for one request every three seconds.
 FIRST_LOOK_BACK = timedelta(days=3)
-CATCH_UP_ATTEMPTS = 3
 POLITE_DOWNLOADS = CallLimits(concurrency=1, per_second=1 / 3)
+CATCH_UP_ATTEMPTS = 3
 
 
 def open_index(lake: Lake, embedder: Embedder) -> SearchIndex:
@@ -147,10 +148,9 @@ class Ingest:
     def _finish(self, *batches: int) -> None:
         for batch in batches:
             chunking.parse_folder(self.lake, f"{self.files}/{batch}", batch, self.parser)
-            # The log, unlike a file's name, knows the whole id of a paper whose id holds a slash.
             downloaded = self.lake.table(DOWNLOAD_LOG).read_partition(batch).where("stored")
-            ids = downloaded.select(F.col("volume_path").alias("path"), "paper_id")
-            documents = self.lake.table(PARSED_DOCS).read_partition(batch).join(ids, "path")
+            documents = chunking.documents_with_ids(self.lake, F.col("processed") == batch)
+            documents = documents.where(F.col("path").startswith(self.files))
             chunking.store_chunks(self.lake, batch, documents, paper_metadata(downloaded))
         index = open_index(self.lake, self.embedder)
         index.sync(chunking.chunk_inserts(self.lake, index.synced_version, also=batches))

@@ -17,11 +17,14 @@ from paperloom.models.prompts import EFFICIENCY_TEMPLATE, GUIDELINE_TEMPLATE, RU
 from paperloom.operators.feedback import JUDGE, SCALED_ASSESSMENT, YES_OR_NO, as_judge_assessments
 from paperloom.operators.groups import with_preceding_sum
 from paperloom.operators.joins import lookup
-from paperloom.operators.spans import RATINGS, call_identity
+from paperloom.operators.spans import RATINGS, call_identity, distinct_spans
 from paperloom.session import materialize
 
 PAGE_CHARACTERS = 200_000
 
+_SHOWN_OF_A_SPAN = ("span_id", "parent_id", "name", "span_type", "duration_ms", "status", "inputs", "outputs", "repeat")
+_CHARACTERS_OF_OTHER_FIELDS = 150
+
 
 def answered_examples(traces: DataFrame) -> DataFrame:
     """What judges see of a trace: its ``inputs`` and the first part of its ``answer``, if it has one."""
@@ -74,20 +77,24 @@ def trace_pages(spans: DataFrame, page_characters: int = PAGE_CHARACTERS) -> Dat
 
     A reader of one page cannot see that a call was made on an earlier one, so each line says if it is a ``repeat``.
     """
-    calls = materialize(spans.distinct().withColumn("call", call_identity()))
-    order = F.struct("start_ts", "span_id")
-    firsts = calls.where(F.col("call").isNotNull()).groupBy("trace_id", "call").agg(F.min(order).alias("first"))
-    shown = ["span_id", "parent_id", "name", "span_type", "duration_ms", "status", "inputs", "outputs", "repeat"]
-    lines = materialize(
-        lookup(calls, firsts, ["trace_id", "call"])
-        .withColumn("repeat", (order > F.col("first")).eqNullSafe(True))
-        .select("trace_id", "start_ts", "span_id", "repeat", F.to_json(F.struct(*shown)).alias("line"))
+    # Repeats and pages are worked out on an outline, so that inputs and outputs stay out of those shuffles.
+    size = F.length(F.concat_ws("", "name", "inputs", "outputs")) + _CHARACTERS_OF_OTHER_FIELDS
+    outline = materialize(distinct_spans(spans, "start_ts", call_identity().alias("call"), size.alias("size")))
+    order = ["start_ts", "span_id"]
+    firsts = outline.dropna(subset=["call"]).groupBy("trace_id", "call").agg(F.min(F.struct(*order)).alias("first"))
+    placed = with_preceding_sum(outline, ["trace_id"], epoch_minute("start_ts"), order, offset=F.col("size"))
+    layout = lookup(placed, firsts, ["trace_id", "call"]).select(
+        "trace_id",
+        "span_id",
+        (F.struct(*order) > F.col("first")).eqNullSafe(True).alias("repeat"),
+        F.floor(F.col("offset") / page_characters).alias("page"),
     )
-    minutes = epoch_minute("start_ts")
-    placed = with_preceding_sum(lines, ["trace_id"], minutes, ["start_ts", "span_id"], offset=F.length("line"))
-    text = F.array_join(collect_in_order("line", "offset"), "\n")
-    return placed.groupBy("trace_id", F.floor(F.col("offset") / page_characters).alias("page")).agg(
-        F.count("*").alias("spans"), F.count_if("repeat").alias("repeated_calls"), text.alias("text")
+    text = F.array_join(collect_in_order(F.to_json(F.struct(*_SHOWN_OF_A_SPAN)), *order), "\n")
+    return (
+        spans.dropDuplicates(["trace_id", "span_id"])
+        .join(layout, ["trace_id", "span_id"])
+        .groupBy("trace_id", "page")
+        .agg(F.count("*").alias("spans"), F.count_if("repeat").alias("repeated_calls"), text.alias("text"))
     )
 
 

@@ -12,6 +12,8 @@ PASSAGES_HEADING = "Answer from these passages, best first, and cite their paper
 TOOLS_HEADING = (
     'To use tools, reply with nothing but {"tool_calls": [{"name": ..., "arguments": {...}}]}. These are available:'
 )
+
+# The answer of a request that has used up its steps.
 STEP_LIMIT_NOTICE = "Max iterations reached. Stopping."
 
 

@@ -9,7 +9,9 @@ from paperloom.functions.identifiers import short_paper_id
 from paperloom.functions.times import pack_minute
 from paperloom.operators.groups import latest_by
 
+# The feed's category for artificial intelligence.
 DEFAULT_CATEGORY = "cs.AI"
+
 LISTING_ORDER = ("listed_at", "entry_id")
 
 

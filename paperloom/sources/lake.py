@@ -63,6 +63,10 @@ class Lake:
     def path(self, *parts: object) -> str:
         return "/".join([self.root, *map(str, parts)])
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table's folder exists."""
+        return Location(self.spark, self.path("tables", spec.name)).exists()
+
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it on first use and picking up files that an earlier session left."""
         table = Table(self, spec)

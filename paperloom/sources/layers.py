@@ -111,8 +111,9 @@ class LayeredStore:
         """
         layers = dict(self._manifest["layers"])
         for table, layer in new_layers.items():
-            written = layer if isinstance(layer, str) else self.write_layer(table, layer, is_first=replace)
-            layers[table] = [written] if replace else self._compacted(table, [*self.layers(table), written])
+            kept = [] if replace else self.layers(table)
+            written = layer if isinstance(layer, str) else self.write_layer(table, layer, is_first=not kept)
+            layers[table] = self._compacted(table, [*kept, written])
         manifest = {"version": self.version + 1, "layers": layers, "properties": self.properties | properties}
         target = Location(self.spark, f"{self.root}/manifests/{manifest['version']:010d}.json")
         target.create(json.dumps(manifest, indent=1).encode())

@@ -107,6 +107,12 @@ def test_the_next_days_run_finishes_a_crashed_one(ingest):
     assert_monday_is_complete(ingest)
 
 
+def test_a_backfill_keeps_ids_that_hold_a_slash(ingest):
+    ingest.run(MONDAY)
+    chunking.backfill_chunks(ingest.lake)
+    assert_monday_is_complete(ingest)
+
+
 def test_catching_up_makes_papers_searchable_and_leaves_the_mark(ingest):
     ingest.run(MONDAY)
     assert values(ingest.catch_up(), "paper_id", "stored", "attempts") == [("flaky", True, 2), ("gone", False, 3)]
