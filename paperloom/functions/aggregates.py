@@ -10,7 +10,7 @@ def collect_in_order(value: Column | str, *order: str) -> Column:
     """A group's values as a list, sorted by the ``order`` columns.
 
     It is meant for groups of bounded size, such as the hits of a question. For others there is
-    ``operators.groups.ordered_list``.
+    ``operators.sequences.ordered_list``.
     """
     entry = F.struct(*order, (F.col(value) if isinstance(value, str) else value).alias("_value"))
     return F.sort_array(F.collect_list(entry))["_value"]

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 # Java's \s and \w are ASCII only, so the classes are spelt out. White space is Unicode's plus the
 # separators U+001C-U+001F. A word character is a Unicode letter, a number or the underscore.
-_SPACES = r"\t-\r\x1c-\x20\x85\p{Z}"
-SPACE = f"[{_SPACES}]"
-NON_SPACE = f"[^{_SPACES}]"
+# Naming printable ASCII first changes no class, but settles most characters with one comparison.
+_SPACES = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x20\x85\p{Z}"
+SPACE = f"[[^!-~]&&[{_SPACES}]]"
+NON_SPACE = f"[!-~[^{_SPACES}]]"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 TERM_CHARACTER = r"[\p{L}\p{N}]"
 PAPER_ID = r"[0-9]{4}\.[0-9]+v[0-9]+"
@@ -18,6 +19,7 @@ PAPER_ID = r"[0-9]{4}\.[0-9]+v[0-9]+"
 # hyphen whose word character the previous match used up, and {1,2} lets the look-behind see a surrogate pair.
 # Possessive quantifiers keep these patterns linear on long runs of white space.
 _BROKEN_WORD = rf"-(?<!\G-)(?<={WORD_CHARACTER}{{1,2}}-)[{SPACE}&&[^\n]]*+\n{SPACE}*+({WORD_CHARACTER})"
+_IRREGULAR_SPACE = rf"{SPACE}(?:{SPACE}++|(?<!\x20))"
 _OUTER_SPACE = rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z"
 _HASHTAG = f"(?<!{NON_SPACE})#{TERM_CHARACTER}"
 
@@ -29,7 +31,7 @@ def dehyphenate(text: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """Undo page layout: rejoin broken words, collapse white space to single spaces and trim."""
-    return F.trim(F.regexp_replace(dehyphenate(text), f"{SPACE}+", " "))
+    return F.trim(F.regexp_replace(dehyphenate(text), _IRREGULAR_SPACE, " "))
 
 
 def strip(text: Column | str) -> Column:

@@ -18,36 +18,36 @@ from paperloom.operators.conversations import (
     FUNCTION_OUTPUT,
     MESSAGE,
     message,
+    model_turns,
     opening_messages,
-    output_items,
-    tool_calls,
 )
-from paperloom.operators.groups import latest_by, top_k
 from paperloom.operators.tools import OK, Tool, dispatch
-from paperloom.session import materialize
+from paperloom.session import scratch_folder
 from paperloom.sources.layers import LayeredStore, LayeredTable
 
 MAX_STEPS = 10
 
-# Step 0 holds the system prompt and the input. An entry ``waits`` if its request needs a further step.
-# A model step that fails leaves an entry without a type.
+WAITING, ANSWERED, FAILED, STEP_LIMIT = "waiting", "answered", "failed", "step_limit"
+
+# Step 0 holds the system prompt and the input. One entry per request and step has the ``status`` in which that step
+# leaves the request. A model step that fails leaves an entry without a type.
 _HISTORY = LayeredTable(
     """request_id string, step int, position int, type string, role string, content string,
-    call_id string, name string, arguments string, waits boolean"""
+    call_id string, name string, arguments string, status string"""
 )
 
 
 class Agent(Protocol):
     """A model and its tools, each working on all waiting requests at once."""
 
-    def think(self, waiting: DataFrame, history: DataFrame) -> DataFrame:
-        """The next entries of the requests in ``waiting`` (``request_id``, ``step``).
+    def think(self, step: int, waiting: DataFrame, history: DataFrame) -> DataFrame:
+        """The next entries of each ``request_id`` in ``waiting``.
 
         Each gets one message, one or more function calls, or, if the model fails, one entry with a null type.
-        Columns: ``request_id``, ``position``, ``type``, ``content``, ``call_id``, ``name`` and ``arguments``.
+        Columns: ``request_id``, ``position`` from 0, ``type``, ``content``, ``call_id``, ``name`` and ``arguments``.
         """
 
-    def act(self, calls: DataFrame) -> DataFrame:
+    def act(self, step: int, calls: DataFrame) -> DataFrame:
         """The given function-call entries, each with the text of its result or error as ``output``."""
 
 
@@ -65,16 +65,17 @@ class AgentLoop:
     ) -> DataFrame:
         """Advance the requests (``request_id``, ``messages``) until each has ended or used up its steps."""
         if self._store.version == 0:
-            waits = F.col("is_last") & ~F.col("role").eqNullSafe("assistant")
-            no_call = dict.fromkeys(["call_id", "name", "arguments"], F.lit(None))
-            self._record(0, opening_messages(requests, system_prompt).withColumns({"waits": waits, **no_call}))
+            self._record(0, _opening(requests, system_prompt))
         # Input messages cannot be function calls, so odd steps are the model's and even ones the tools'.
-        for step in range(self._store.properties["step"] + 1, max_steps + 1):
+        for step in range(self._last_step + 1, max_steps + 1):
             newest = self._store.read_layer("history", self._store.layers("history")[-1])
-            waiting = newest.where((F.col("step") == step - 1) & F.col("waits"))
+            waiting = newest.where(F.col("status") == WAITING).select("request_id")
             if waiting.isEmpty():
                 break
-            self._record(step, self._model_step(agent, waiting, step) if step % 2 else self._tool_step(agent, waiting))
+            if step % 2:
+                self._record(step, _as_model_entries(agent.think(step, waiting, self.history())))
+            else:
+                self._record(step, _as_tool_entries(agent.act(step, newest.where(F.col("type") == FUNCTION_CALL))))
         return self.outcomes()
 
     def history(self) -> DataFrame:
@@ -83,33 +84,43 @@ class AgentLoop:
 
     def outcomes(self) -> DataFrame:
         """Per request: its steps, its ``status`` ('answered', 'failed' or 'step_limit') and its ``answer``."""
-        step, is_message, said = F.col("step"), F.col("type") == MESSAGE, F.coalesce("content", F.lit(""))
-        answer = F.when(F.col("waits"), STEP_LIMIT_NOTICE).when(is_message & (step > 0), said)
-        status = F.when(F.col("waits"), "step_limit").when(is_message, "answered").otherwise("failed")
-        states = self.history().select("request_id", "step", "position", status.alias("status"), answer.alias("answer"))
-        return latest_by(states, ["request_id"], ["step", "position"]).select(
+        step, status = F.col("step"), F.col("status")
+        is_cut_off, has_replied = (status == WAITING) & (step == self._last_step), (status == ANSWERED) & (step > 0)
+        endings = self.history().where(status.isin(ANSWERED, FAILED) | is_cut_off)
+        return endings.select(
             "request_id",
             F.ceil(step / 2).cast("int").alias("model_steps"),
             F.floor(step / 2).cast("int").alias("tool_steps"),
-            "status",
-            "answer",
-        )
-
-    def _model_step(self, agent: Agent, waiting: DataFrame, step: int) -> DataFrame:
-        requests = waiting.select("request_id").distinct().withColumn("step", F.lit(step))
-        return agent.think(requests, self.history()).withColumns(
-            {"role": F.when(F.col("type") == MESSAGE, "assistant"), "waits": F.col("type").eqNullSafe(FUNCTION_CALL)}
+            F.when(is_cut_off, STEP_LIMIT).otherwise(status).alias("status"),
+            F.when(is_cut_off, STEP_LIMIT_NOTICE).when(has_replied, F.coalesce("content", F.lit(""))).alias("answer"),
         )
 
-    def _tool_step(self, agent: Agent, calls: DataFrame) -> DataFrame:
-        return agent.act(calls).withColumns(
-            {"type": F.lit(FUNCTION_OUTPUT), "content": F.col("output"), "arguments": F.lit(None)}
-        )
+    @property
+    def _last_step(self) -> int:
+        return self._store.properties.get("step", 0)
 
     def _record(self, step: int, entries: DataFrame) -> None:
         self._store.commit({"history": entries.withColumn("step", F.lit(step))}, step=step)
 
 
+def _opening(requests: DataFrame, system_prompt: str) -> DataFrame:
+    status = F.when(F.col("role") == "assistant", ANSWERED).otherwise(WAITING)
+    no_call = dict.fromkeys(["call_id", "name", "arguments"], F.lit(None))
+    entries = opening_messages(requests, system_prompt)
+    return entries.withColumns({"status": F.when(F.col("is_last"), status), **no_call})
+
+
+def _as_model_entries(entries: DataFrame) -> DataFrame:
+    is_message = F.col("type") == MESSAGE
+    status = F.when(is_message, ANSWERED).when(F.col("type") == FUNCTION_CALL, WAITING).otherwise(FAILED)
+    is_first = F.col("position") == 0
+    return entries.withColumns({"role": F.when(is_message, "assistant"), "status": F.when(is_first, status)})
+
+
+def _as_tool_entries(calls: DataFrame) -> DataFrame:
+    return calls.withColumns({"type": F.lit(FUNCTION_OUTPUT), "content": F.col("output"), "arguments": F.lit(None)})
+
+
 @dataclass(frozen=True)
 class ChatAgent:
     """A language model with tools. The model calls them by replying with JSON, as its system prompt explains."""
@@ -117,31 +128,27 @@ class ChatAgent:
     client: ModelClient
     tools: Sequence[Tool]
 
-    def think(self, waiting: DataFrame, history: DataFrame) -> DataFrame:
+    def think(self, step: int, waiting: DataFrame, history: DataFrame) -> DataFrame:
         # A conversation is one input row and a bounded number of steps, so it fits one row.
         turns = collect_in_order(self._as_message(), "step", "position")
-        conversations = (
-            history.join(waiting.select("request_id"), "request_id")
-            .groupBy("request_id")
-            .agg((F.max("step") + 1).alias("step"), turns.alias("turns"))
-        )
+        conversations = history.join(waiting, "request_id").groupBy("request_id").agg(turns.alias("turns"))
         wishes = json_text.typed_object("reply", "tool_calls: array<struct<name: string, arguments: string>>")
         is_call = F.col("position").isNotNull()
         return (
             self.client.chat(conversations, F.col("turns"))
-            .select("request_id", "step", "reply", F.posexplode_outer(wishes["tool_calls"]).alias("position", "call"))
+            .select("request_id", "reply", F.posexplode_outer(wishes["tool_calls"]).alias("position", "call"))
             .select(
                 "request_id",
                 F.coalesce("position", F.lit(0)).alias("position"),
                 F.when(is_call, FUNCTION_CALL).when(F.col("reply").isNotNull(), MESSAGE).alias("type"),
                 F.when(~is_call, F.col("reply")).alias("content"),
-                F.when(is_call, F.format_string("call_%d_%d", "step", "position")).alias("call_id"),
+                F.when(is_call, F.concat(F.lit(f"call_{step}_"), "position")).alias("call_id"),
                 "call.name",
                 "call.arguments",
             )
         )
 
-    def act(self, calls: DataFrame) -> DataFrame:
+    def act(self, step: int, calls: DataFrame) -> DataFrame:
         error = F.concat(F.lit("error: "), "status")
         output = F.when(F.col("status") == OK, F.array_join("result", "\n")).otherwise(error)
         return dispatch(calls.withColumn("tool_name", F.col("name")), self.tools).withColumn("output", output)
@@ -163,15 +170,18 @@ class RecordedAgent:
     """Replays what a served agent emitted, for instance to see how its requests fare under another step limit."""
 
     def __init__(self, events: DataFrame, max_steps: int = MAX_STEPS) -> None:
-        said = output_items(events).where(F.col("type").isin(FUNCTION_CALL, MESSAGE)).drop("role").distinct()
-        turns = top_k(said, ["request_id"], ["seq"], (max_steps + 1) // 2, "turn")
-        results = tool_calls(events).select("request_id", "seq", "result")
-        recorded = turns.join(results, ["request_id", "seq"], "left")
-        self._turns = materialize(recorded.withColumn("step", F.col("turn") * 2 - 1))
+        spark, folder = events.sparkSession, scratch_folder(events.sparkSession, "turns")
+        turns = model_turns(events, (max_steps + 1) // 2).withColumn("step", F.col("turn") * 2 - 1)
+        # With a partition per step, each step reads only its own turns.
+        turns.write.partitionBy("step").parquet(folder)
+        self._turns = spark.read.schema(turns.schema).parquet(folder)
 
-    def think(self, waiting: DataFrame, history: DataFrame) -> DataFrame:
-        return waiting.join(self._turns, ["request_id", "step"], "left").withColumn("position", F.lit(0))
+    def think(self, step: int, waiting: DataFrame, history: DataFrame) -> DataFrame:
+        return waiting.join(self._of_step(step), "request_id", "left").withColumn("position", F.lit(0))
 
-    def act(self, calls: DataFrame) -> DataFrame:
-        answered = calls.join(self._turns.select("request_id", "step", "result"), ["request_id", "step"], "left")
+    def act(self, step: int, calls: DataFrame) -> DataFrame:
+        answered = calls.join(self._of_step(step - 1).select("request_id", "result"), "request_id", "left")
         return answered.withColumn("output", F.coalesce("result", F.lit("error: no result was recorded")))
+
+    def _of_step(self, step: int) -> DataFrame:
+        return self._turns.where(F.col("step") == step)

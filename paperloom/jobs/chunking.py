@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.functions.identifiers import paper_id_from_path
@@ -16,13 +16,14 @@ from paperloom.jobs.tables import (
     UNREADABLE_FILES,
 )
 from paperloom.operators.changes import appended_as_changes, snapshot_changes
-from paperloom.operators.chunks import enriched_chunks, text_chunks
+from paperloom.operators.chunks import enriched_chunks, papers_of, text_chunks
 from paperloom.operators.documents import rejected_documents
 from paperloom.operators.joins import broadcast_if_small
+from paperloom.operators.lengths import chunk_lengths
 from paperloom.operators.papers import paper_metadata
 from paperloom.operators.parsing import EMPTY_FILE, Parser, parse_plain_text
 from paperloom.session import materialize
-from paperloom.sources.files import empty_files, read_binary_files
+from paperloom.sources.files import empty_files, many_files, read_binary_files, read_document_files
 from paperloom.sources.lake import Lake
 
 
@@ -36,7 +37,8 @@ def parse_folder(lake: Lake, folder: str, batch: int, parser: Parser = parse_pla
     done = documents.read_partition(batch).select("path")
     if not done.isEmpty():
         files = files.join(done, "path", "left_anti")
-    parsed = materialize(parser(files).hint("rebalance", "path"))
+    with many_files(lake.spark):
+        parsed = materialize(parser(files).hint("rebalance", "path"))
     empty = empty_files(lake.spark, folder).withColumn("error", F.lit(EMPTY_FILE))
     unreadable = parsed.select("path", "error").dropna().unionByName(empty)
     lake.table(UNREADABLE_FILES).replace_partition(unreadable, batch)
@@ -51,7 +53,7 @@ def latest_batch(lake: Lake) -> int | None:
 def chunk_batch(lake: Lake, batch: int) -> None:
     """Chunk one batch of parsed documents, with the metadata of the stored papers."""
     documents = documents_with_ids(lake, F.col("processed") == batch)
-    store_chunks(lake, batch, documents, paper_metadata(lake.table(PAPERS).read()))
+    store_chunks(lake, batch, documents, paper_metadata(papers_of(documents, lake.table(PAPERS).read())))
 
 
 def documents_with_ids(lake: Lake, batches: Column) -> DataFrame:
@@ -60,7 +62,7 @@ def documents_with_ids(lake: Lake, batches: Column) -> DataFrame:
     That is the name of the file, unless the ingest downloaded it for a paper whose id no file name can
     spell, such as one with a slash. Those few are looked up in the download log.
     """
-    documents, named = lake.table(PARSED_DOCS).read().where(batches), paper_id_from_path("path")
+    documents, named = lake.table(PARSED_DOCS).read_spread().where(batches), paper_id_from_path("path")
     if not lake.has(DOWNLOAD_LOG):
         return documents.withColumn("paper_id", named)
     logged = lake.table(DOWNLOAD_LOG).read().where(batches & F.col("stored")).withColumnRenamed("volume_path", "path")
@@ -83,7 +85,7 @@ def backfill_chunks(lake: Lake) -> None:
 
 def quarantine_documents(lake: Lake) -> None:
     """Check all stored parser output anew and keep each document that gives no chunk, with the reason."""
-    documents = lake.table(PARSED_DOCS).read()
+    documents = lake.table(PARSED_DOCS).read_spread()
     lake.table(QUARANTINED_DOCS).replace_partitions(rejected_documents(documents), covering=documents)
 
 
@@ -98,6 +100,12 @@ def chunk_inserts(lake: Lake, after: int | None = None, also: tuple[int, ...] =
 def publish_changes(lake: Lake, indexed: DataFrame, version: int) -> DataFrame:
     """Store and return, as one version of the change table, what an index lacks of the latest parses."""
     changes = lake.table(CHUNK_CHANGES)
-    chunks = text_chunks(lake.table(PARSED_DOCS).read())
+    chunks = text_chunks(documents_with_ids(lake, F.lit(True)))
     changes.replace_partition(snapshot_changes(chunks, indexed, version), version)
     return changes.read_partition(version)
+
+
+def folder_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``length`` of every text chunk in a folder of parsed JSON documents. Its files are read once."""
+    with many_files(spark):
+        return materialize(chunk_lengths(read_document_files(spark, folder)))

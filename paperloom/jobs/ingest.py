@@ -14,7 +14,7 @@ from paperloom.functions.times import shift_minute
 from paperloom.jobs import chunking
 from paperloom.jobs.tables import CHUNKS, DOWNLOAD_LOG, FAILED_DOWNLOADS, PAPERS, PARSED_DOCS
 from paperloom.models.embedders import Embedder
-from paperloom.operators.feed import DEFAULT_CATEGORY, listed_papers, submitted_between
+from paperloom.operators.feed import DEFAULT_CATEGORY, submitted_before, submitted_between
 from paperloom.operators.groups import latest_by
 from paperloom.operators.papers import paper_metadata
 from paperloom.operators.parsing import Parser, parse_plain_text
@@ -93,7 +93,7 @@ class Ingest:
         batch = mark = max(batches)
         while batch in batches:
             batch = shift_minute(batch, timedelta(minutes=-1))
-        missed = listed_papers(self.feed, self.category).where(F.col("published") < mark)
+        missed = submitted_before(self.feed, mark, self.category)
         self._download(missed, batch, replace(self.limits, attempts=attempts), retry_failed=True)
         self._finish(batch)
         return self.outcomes(batch)

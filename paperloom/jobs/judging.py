@@ -15,8 +15,8 @@ from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.tables import ASSESSMENTS, UNUSABLE_REPLIES
 from paperloom.models.prompts import EFFICIENCY_TEMPLATE, GUIDELINE_TEMPLATE, RUBRIC_TEMPLATE, Guideline
 from paperloom.operators.feedback import JUDGE, SCALED_ASSESSMENT, YES_OR_NO, as_judge_assessments
-from paperloom.operators.groups import with_preceding_sum
 from paperloom.operators.joins import lookup
+from paperloom.operators.sequences import with_preceding_sum
 from paperloom.operators.spans import RATINGS, call_identity, distinct_spans
 from paperloom.session import materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.groups import latest_by
-from paperloom.operators.joins import lookup
+from paperloom.operators.joins import broadcast_if_small, lookup
 from paperloom.operators.papers import current_metadata
 from paperloom.schemas import CHUNK_COLUMNS, METADATA_COLUMNS
 from paperloom.session import materialize
@@ -37,22 +37,18 @@ def appended_as_changes(chunks: DataFrame) -> DataFrame:
     return chunks.select(*CHUNK_COLUMNS, F.lit(INSERT).alias("change_type"), F.col("processed").alias("commit_version"))
 
 
-def latest_parses(chunks: DataFrame) -> DataFrame:
-    """Of each paper, only the chunks from the last batch that gave it any, and one chunk per id."""
-    newest = chunks.groupBy("paper_id").agg(F.max("processed").alias("processed"))
-    return latest_by(lookup(chunks, newest, ["paper_id", "processed"], "inner"), ["id"], ["text", "paper_id"])
-
-
 def snapshot_changes(chunks: DataFrame, indexed: DataFrame, version: int) -> DataFrame:
-    """The feed that makes the index hold the latest parse of every paper in ``chunks``.
+    """The feed that makes the index hold, of every paper in ``chunks``, those of the last batch that gave it any.
 
     Other papers are not touched, so a parse that failed deletes nothing. New chunks of an indexed paper
     inherit its metadata; those of a new paper get theirs from the next metadata refresh.
     """
     chunks = materialize(chunks.select("paper_id", "chunk_id", "text", "id", "processed"))
-    old = lookup(indexed.select(*CHUNK_COLUMNS), chunks.select("paper_id").distinct(), ["paper_id"], "inner")
-    inherited = latest_by(indexed.select("paper_id", "id", *METADATA_COLUMNS), ["paper_id"], ["id"]).drop("id")
-    new = lookup(latest_parses(chunks), inherited, ["paper_id"])
+    parses = materialize(chunks.groupBy("paper_id").agg(F.max("processed").alias("last_batch")))
+    old = indexed.select(*CHUNK_COLUMNS).join(broadcast_if_small(parses), "paper_id", "left_semi")
+    inherited = latest_by(old.select("paper_id", "id", *METADATA_COLUMNS), ["paper_id"], ["id"]).drop("id")
+    enriched = lookup(chunks, parses.join(inherited, "paper_id", "left"), ["paper_id"])
+    new = latest_by(enriched.where(F.col("processed").eqNullSafe(F.col("last_batch"))), ["id"], ["text", "paper_id"])
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("id", F.struct(*CHUNK_COLUMNS).alias(name))

@@ -9,20 +9,29 @@ from paperloom.functions.identifiers import chunk_key, paper_id_from_path
 from paperloom.functions.text import clean_text, fingerprint
 from paperloom.operators.documents import text_elements
 from paperloom.operators.groups import latest_by
-from paperloom.operators.joins import lookup, union_all
+from paperloom.operators.joins import lookup, narrowed_to, union_all
 from paperloom.operators.papers import current_metadata
 
 
+def with_paper_ids(documents: DataFrame) -> DataFrame:
+    """Documents that have no ``paper_id`` column take it from their path."""
+    if "paper_id" in documents.columns:
+        return documents
+    return documents.withColumn("paper_id", paper_id_from_path("path"))
+
+
+def papers_of(documents: DataFrame, papers: DataFrame) -> DataFrame:
+    """At least the rows of these documents' papers. It keeps a small batch from shuffling the whole paper table."""
+    return narrowed_to(papers, with_paper_ids(documents), ["paper_id"])
+
+
 def text_chunks(documents: DataFrame) -> DataFrame:
-    """One row per text element, with ``chunk_id``, cleaned ``text`` and ``id``. Empty texts stay.
+    """One row per text element, with ``paper_id``, ``chunk_id``, cleaned ``text`` and ``id``. Empty texts stay.
 
-    Other columns of the documents are repeated on their chunks. Documents that have no ``paper_id``
-    column take it from their path.
+    Other columns of the documents are repeated on their chunks.
     """
-    if "paper_id" not in documents.columns:
-        documents = documents.withColumn("paper_id", paper_id_from_path("path"))
     return (
-        text_elements(documents.drop("path"))
+        text_elements(with_paper_ids(documents).drop("path"))
         .withColumnRenamed("element_id", "chunk_id")
         .withColumns({"text": clean_text("content"), "id": chunk_key("paper_id", "chunk_id")})
         .drop("content")
@@ -36,20 +45,17 @@ def enriched_chunks(documents: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def unique_chunks(documents: DataFrame, papers: DataFrame) -> DataFrame:
     """One chunk per id, as an index needs: that of the latest batch, with current paper metadata."""
-    chunks = latest_by(text_chunks(documents), ["id"], ["processed", "text", "paper_id"])
-    return lookup(chunks, current_metadata(papers), ["paper_id"])
+    return latest_by(enriched_chunks(documents, current_metadata(papers)), ["id"], ["processed", "text", "paper_id"])
 
 
 def key_conflicts(documents: DataFrame) -> DataFrame:
     """The chunk ids that occur more than once. ``texts`` is 1 for harmless copies and more for a conflict."""
     return (
         text_chunks(documents)
-        .groupBy("id", "processed", fingerprint("text").alias("text"))
-        .agg(F.count("*").alias("copies"))
         .groupBy("id")
         .agg(
-            F.sum("copies").alias("chunks"),
-            F.count_distinct("text").alias("texts"),
+            F.count("*").alias("chunks"),
+            F.count_distinct(fingerprint("text")).alias("texts"),
             F.count_distinct("processed").alias("batches"),
             F.max("processed").alias("last_processed"),
         )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from paperloom.functions.identifiers import correlation_id
 from paperloom.functions.text import cited_papers, joined_text, non_empty
 from paperloom.functions.times import utc_date, utc_stamp
-from paperloom.operators.groups import latest_by, ordered_list, sequence_slices, with_preceding_max, with_preceding_sum
+from paperloom.operators.groups import latest_by, top_k
 from paperloom.operators.joins import lookup, union_all
+from paperloom.operators.sequences import ordered_list, sequence_slices, with_preceding_max, with_preceding_sum
 
 # Event types of a response stream, and the types of the items that it finishes.
 ITEM_DONE, TEXT_DELTA, ERROR = "response.output_item.done", "response.output_text.delta", "error"
@@ -114,6 +115,13 @@ def tool_calls(events: DataFrame) -> DataFrame:
     )
 
 
+def model_turns(events: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` calls and messages of each request's model, with ``turn`` from 1 and a call's ``result``."""
+    said = output_items(events).where(F.col("type").isin(FUNCTION_CALL, MESSAGE)).drop("role").distinct()
+    results = tool_calls(events).select("request_id", "seq", "result")
+    return top_k(said, ["request_id"], ["seq"], count, "turn").join(results, ["request_id", "seq"], "left")
+
+
 def _listed_by_seq(items: DataFrame, value: Column, name: str) -> DataFrame:
     return ordered_list(items, ["request_id"], sequence_slices("seq"), ["seq"], value, name)
 

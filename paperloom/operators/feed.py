@@ -33,14 +33,19 @@ def in_category(category: str) -> Column:
     return F.array_contains("categories", category).eqNullSafe(True)
 
 
-def listed_papers(feed: DataFrame, category: str = DEFAULT_CATEGORY, as_of: int | None = None) -> DataFrame:
-    """The papers whose latest listing has the category. ``as_of`` ignores polls after that packed minute."""
-    if as_of is not None:
-        feed = feed.where(pack_minute("listed_at") <= as_of)
-    latest = latest_by(listings(feed), ["paper_id"], LISTING_ORDER)
-    return latest.where(in_category(category)).drop("categories", *LISTING_ORDER)
+def listed_papers(feed: DataFrame, condition: Column) -> DataFrame:
+    """The papers whose latest listing meets a condition. Of listings that do not, only the keys are shuffled."""
+    details = F.when(condition, F.struct("title", "authors", "summary", "pdf_url", "published")).alias("details")
+    latest = latest_by(listings(feed).select("paper_id", *LISTING_ORDER, details), ["paper_id"], LISTING_ORDER)
+    return latest.where(F.col("details").isNotNull()).select("paper_id", "details.*")
 
 
 def submitted_between(feed: DataFrame, start: int, end: int, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """The category's papers published from one packed minute to another, as the feed knew them at the second."""
-    return listed_papers(feed, category, as_of=end).where(F.col("published").between(start, end))
+    known = feed.where(pack_minute("listed_at") <= end)
+    return listed_papers(known, in_category(category) & F.col("published").between(start, end))
+
+
+def submitted_before(feed: DataFrame, end: int, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """The category's papers published before a packed minute, however late they were listed."""
+    return listed_papers(feed, in_category(category) & (F.col("published") < end))

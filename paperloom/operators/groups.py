@@ -1,33 +1,30 @@
-"""Per-group picking, numbering and listing that never sorts a whole group in one task.
-
-A window partitioned by a key sends all rows of that key to one task. The ordered operators here take
-``slices`` as well: an expression that never decreases along the order, such as the minute of a
-timestamp. Rows are handled slice by slice, and only one summary row per slice meets the rest of its group.
-"""
+"""Picking rows per group, and finding the groups that are too large for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperloom.functions.aggregates import collect_in_order
-from paperloom.operators.joins import union_all
-
 # Up to this k, Spark trims each group to k rows before the shuffle by itself.
 _NATIVE_TOP_K = 1000
 _TOP_K_SALTS = 256
 
+# A key is crowded from about this many rows on. Keys are counted in a draw in which such a key turns up 100 times.
+CROWDED_ROWS = 50_000
+MAX_LISTED_KEYS = 10_000
+_SIGHTINGS = 100
 
-def sequence_slices(seq: Column | str) -> Column:
-    """Slices of 4,096 consecutive sequence numbers."""
-    return F.shiftright(seq, 12)
 
+def latest_by(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in ``order``, with nulls lowest. It aggregates before the shuffle.
 
-def latest_by(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The row of each key that is greatest in ``order``, with nulls lowest. It aggregates before the shuffle."""
-    return frame.groupBy(*keys).agg(F.max_by(F.struct(*frame.columns), F.struct(*order)).alias("_row")).select("_row.*")
+    The other columns break ties, so the choice is repeatable.
+    """
+    others = [name for name in frame.columns if name not in (*keys, *order)]
+    latest = frame.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"))
+    return latest.select([name if name in keys else f"_row.{name}" for name in frame.columns])
 
 
 def top_k(
@@ -44,57 +41,15 @@ def top_k(
     return first_rows(frame, *keys)
 
 
-def with_preceding_max(
-    frame: DataFrame, keys: Sequence[str], slices: Column, order: Sequence[Column | str], **values: Column
-) -> DataFrame:
-    """Add, under each given name, the greatest value among the earlier rows of the group; null if none."""
-    return _aggregate_preceding(frame, keys, slices, order, F.max, values)
-
-
-def with_preceding_sum(
-    frame: DataFrame, keys: Sequence[str], slices: Column, order: Sequence[Column | str], **values: Column
-) -> DataFrame:
-    """Add, under each given name, the sum over the earlier rows of the group. A sum of ones numbers them from 0."""
-    return _aggregate_preceding(frame, keys, slices, order, F.sum, values).fillna(0, subset=list(values))
-
-
-def _aggregate_preceding(
-    frame: DataFrame,
-    keys: Sequence[str],
-    slices: Column,
-    order: Sequence[Column | str],
-    aggregate: Callable[[str], Column],
-    values: dict[str, Column],
-) -> DataFrame:
-    """Open each slice with a carry row that sums up the slices before it, then aggregate within slices."""
-
-    def preceding(partition: Sequence[str], ordering: Sequence[Column | str]) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-        return {name: aggregate(name).over(window) for name in values}
-
-    rows = frame.withColumns({"_slice": slices, "_is_row": F.lit(True), **values})
-    carries = (
-        rows.groupBy(*keys, "_slice")
-        .agg(*[aggregate(name).alias(name) for name in values])
-        .withColumns({**preceding(keys, ["_slice"]), "_is_row": F.lit(False)})
-        .dropna(how="all", subset=list(values))
-    )
-    return (
-        union_all([rows, carries])
-        .withColumns(preceding([*keys, "_slice"], ["_is_row", *order]))
-        .where("_is_row")
-        .drop("_slice", "_is_row")
-    )
-
-
-def ordered_list(
-    frame: DataFrame, keys: Sequence[str], slices: Column, order: Sequence[str], value: Column, name: str
-) -> DataFrame:
-    """One row per key that lists ``value`` in ``order``. Copies of a row count once.
+def crowded_keys(frame: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The test of whether a row's key has too many rows for one task, or None if no key has. This scans the keys.
 
-    For results that are lists by definition. Slices are deduplicated, sorted and packed in parallel,
-    so the task that builds a group's list only concatenates them.
+    It lets an operator give all other keys a cheaper plan. If crowded keys are too many to list, all keys pass.
     """
-    entries = F.sort_array(F.collect_set(F.struct(*order, value.alias("_value"))))
-    parts = frame.groupBy(*keys, slices.alias("_slice")).agg(entries["_value"].alias("_part"))
-    return parts.groupBy(*keys).agg(F.flatten(collect_in_order("_part", "_slice")).alias(name))
+    digest = F.xxhash64(*keys)
+    drawn = frame.select(digest.alias("digest")).sample(min(_SIGHTINGS / CROWDED_ROWS, 1.0), seed=0)
+    frequent = drawn.groupBy("digest").count().where(F.col("count") >= min(_SIGHTINGS, CROWDED_ROWS))
+    found = [row["digest"] for row in frequent.head(MAX_LISTED_KEYS + 1)]
+    if len(found) > MAX_LISTED_KEYS:
+        return F.lit(True)
+    return digest.isin(found) if found else None

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StructField
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+
+# A table of this size is shuffled in less time than it takes to find out whether that can be avoided.
+NEGLIGIBLE_BYTES = 32 * 1024 * 1024
+
 _BYTES_PER_HASHED_ROW = 64
 
 
@@ -63,3 +67,20 @@ def _size_in_bytes(field: StructField) -> Column:
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Hint a broadcast if the frame's measured size allows it; otherwise its join is a shuffle join."""
     return F.broadcast(frame) if fits_broadcast(frame) else frame
+
+
+def is_negligible(table: DataFrame) -> bool:
+    """Whether Spark's estimate, which rests on file sizes and costs no job, puts a table below any concern."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= NEGLIGIBLE_BYTES
+
+
+def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of a table whose key occurs in ``wanted``, which should be cheap to read.
+
+    Where a few keys are looked up in a large table, the other rows are dropped as they are scanned and reach
+    no shuffle. Otherwise the table comes back whole.
+    """
+    if is_negligible(table):
+        return table
+    few = wanted.select(*keys).distinct()
+    return table.join(F.broadcast(few), list(keys), "left_semi") if fits_broadcast(few) else table

@@ -13,8 +13,7 @@ _WRITE_ORDER = ("processed", "ingest_ts")
 
 def current_papers(papers: DataFrame, *columns: str) -> DataFrame:
     """``paper_id`` and the given columns from the row of each paper that was written last."""
-    rows = papers.select("paper_id", *columns, F.struct(*_WRITE_ORDER).alias("_written"))
-    return latest_by(rows, ["paper_id"], ["_written"]).drop("_written")
+    return latest_by(papers.select("paper_id", *columns, *_WRITE_ORDER), ["paper_id"], _WRITE_ORDER).drop(*_WRITE_ORDER)
 
 
 def paper_metadata(papers: DataFrame, *also: str) -> DataFrame:

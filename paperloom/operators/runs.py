@@ -11,8 +11,8 @@ from paperloom.functions.scoring import under_word_limit
 from paperloom.functions.text import first_text
 from paperloom.functions.times import epoch_minute
 from paperloom.operators.feedback import judge_verdicts
-from paperloom.operators.groups import with_preceding_max
 from paperloom.operators.joins import lookup
+from paperloom.operators.sequences import with_preceding_max
 from paperloom.operators.traces import run_id, tag
 
 WORD_COUNT_SCORER = "word_count_check"

@@ -3,22 +3,26 @@
 Every span keeps a *walk* towards its top: the ancestor it has reached (``top_span_id``), the links it
 followed (``depth``), and that ancestor's parent (``next``), which is null once the walk has ended. Extending
 each walk by the whole walk of its next span doubles its reach, so a tree of depth d takes about log2(d) passes.
+For an ordinary trace they all happen inside one task. A crowded trace is spread over many, and needs joins.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.times import epoch_minute
-from paperloom.operators.joins import fits_broadcast, union_all
+from paperloom.operators.groups import crowded_keys
+from paperloom.operators.joins import narrowed_to, union_all
 from paperloom.operators.spans import distinct_spans
 from paperloom.operators.tasks import Batches, map_batches
 from paperloom.session import materialize
 
 _WALKS = "trace_id string, span_id bigint, top_span_id bigint, depth bigint, next bigint, rooted boolean"
+_LINKS = ("trace_id", "span_id", "parent_id")
 _MINUTES_PER_SLICE = 10
 
 
@@ -27,45 +31,76 @@ def span_ancestry(spans: DataFrame) -> DataFrame:
 
     A span whose parents form a cycle has no top and no depth.
     """
+    is_crowded = crowded_keys(spans, ["trace_id"])
+    if is_crowded is None:
+        walks = _ordinary_walks(spans)
+    else:
+        walks = _ordinary_walks(spans.where(~is_crowded)).unionByName(_crowded_walks(spans.where(is_crowded)))
+    return walks.select(
+        "trace_id",
+        "span_id",
+        F.when(~_is_open(), F.col("top_span_id")).alias("top_span_id"),
+        F.when(~_is_open(), F.col("depth")).cast("int").alias("depth"),
+        "rooted",
+    )
+
+
+def _is_open() -> Column:
+    return F.col("next").isNotNull()
+
+
+def _ordinary_walks(spans: DataFrame) -> DataFrame:
+    whole_traces = spans.select(*_LINKS).repartition("trace_id").distinct().sortWithinPartitions("trace_id")
+    return map_batches(whole_traces, _walk_whole_traces, _WALKS)
+
+
+def _crowded_walks(spans: DataFrame) -> DataFrame:
+    """Extend walks by joins until each has ended or is known to run in a cycle."""
     # Relatives start at about the same time, so most walks end within a batch of their trace's time slice.
-    # Only the rest need joins. Any other grouping would give the same result, just with more left to join.
+    # Any other grouping would give the same result, just with more left to join.
     neighbours = (
         distinct_spans(spans, "parent_id", "start_ts")
         .withColumn("slice", F.floor(epoch_minute("start_ts") / _MINUTES_PER_SLICE))
         .hint("rebalance", "trace_id", "slice")
         .sortWithinPartitions("trace_id", "start_ts")
-        .drop("slice", "start_ts")
     )
-    walks = materialize(map_batches(neighbours, _walk_within_batches, _WALKS))
-    is_open = F.col("next").isNotNull()
-    ended, still_open, open_before = [], walks.where(is_open).count(), None
+    walks = materialize(map_batches(neighbours.select(*_LINKS), lambda batches: map(_walk, batches), _WALKS))
+    ended, still_open, open_before = [], walks.where(_is_open()).count(), None
     # The open walk nearest to a top ends in every pass, so a pass without progress leaves only cycles.
     while still_open not in (0, open_before):
         everything = union_all([*ended, walks])
-        ended.append(walks.where(~is_open))
-        walks = materialize(_extend(walks.where(is_open), everything))
-        open_before, still_open = still_open, walks.where(is_open).count()
-    return union_all([*ended, walks]).select(
-        "trace_id",
-        "span_id",
-        F.when(~is_open, F.col("top_span_id")).alias("top_span_id"),
-        F.when(~is_open, F.col("depth")).cast("int").alias("depth"),
-        "rooted",
-    )
+        ended.append(walks.where(~_is_open()))
+        walks = materialize(_extend(walks.where(_is_open()), everything))
+        open_before, still_open = still_open, walks.where(_is_open()).count()
+    return union_all([*ended, walks])
 
 
-def _walk_within_batches(batches: Batches) -> Batches:
+def _walk_whole_traces(batches: Batches) -> Batches:
+    """The last trace of a batch may go on in the next, so it is held back until another trace follows it."""
+    held = []
     for batch in batches:
-        rows = pa.table(batch).append_column("row", [np.arange(batch.num_rows)])
-        as_parents = rows.select(["trace_id", "span_id", "row"]).rename_columns(["trace_id", "parent_id", "parent_row"])
-        links = rows.join(as_parents, ["trace_id", "parent_id"], join_type="inner", use_threads=False)
-        top, depth = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-        top[links["row"]], depth[links["row"]] = links["parent_row"], 1
-        for _ in range(batch.num_rows.bit_length()):
-            top, depth = top[top], depth + depth[top]
-        beyond = batch["parent_id"].take(top)
-        columns = [batch["trace_id"], batch["span_id"], batch["span_id"].take(top), depth, beyond, beyond.is_null()]
-        yield pa.record_batch(columns, ["trace_id", "span_id", "top_span_id", "depth", "next", "rooted"])
+        if cut := pc.index(batch["trace_id"], batch["trace_id"][-1]).as_py():
+            yield _walk(pa.concat_batches([*held, batch[:cut]]), is_whole=True)
+            held = []
+        held.append(batch[cut:])
+    if held:
+        yield _walk(pa.concat_batches(held), is_whole=True)
+
+
+def _walk(spans: pa.RecordBatch, is_whole: bool = False) -> pa.RecordBatch:
+    """Walk as far as these spans allow. In whole traces, a parent that is not among them is lost, which ends a walk."""
+    rows = pa.table(spans).append_column("row", [np.arange(spans.num_rows)])
+    as_parents = rows.select(["trace_id", "span_id", "row"]).rename_columns(["trace_id", "parent_id", "parent_row"])
+    links = rows.join(as_parents, ["trace_id", "parent_id"], join_type="inner", use_threads=False)
+    top, is_linked = np.arange(spans.num_rows), np.zeros(spans.num_rows, bool)
+    top[links["row"]], is_linked[links["row"]] = links["parent_row"], True
+    depth = is_linked.astype(np.int64)
+    for _ in range(spans.num_rows.bit_length()):
+        top, depth = top[top], depth + depth[top]
+    beyond = spans["parent_id"].take(top)
+    onward = pc.if_else(is_linked[top], beyond, None) if is_whole else beyond
+    columns = [spans["trace_id"], spans["span_id"], spans["span_id"].take(top), depth, onward, beyond.is_null()]
+    return pa.record_batch(columns, ["trace_id", "span_id", "top_span_id", "depth", "next", "rooted"])
 
 
 def _extend(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
@@ -73,10 +108,8 @@ def _extend(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     onward = all_walks.select(
         "trace_id", F.col("span_id").alias("next"), F.struct("top_span_id", "depth", "next", "rooted").alias("onward")
     )
-    wanted = open_walks.select("trace_id", "next")
-    if fits_broadcast(wanted):
-        onward = onward.join(F.broadcast(wanted), ["trace_id", "next"], "left_semi")
-    return open_walks.join(onward, ["trace_id", "next"], "left").select(
+    link = ["trace_id", "next"]
+    return open_walks.join(narrowed_to(onward, open_walks, link), link, "left").select(
         "trace_id",
         "span_id",
         F.coalesce("onward.top_span_id", "top_span_id").alias("top_span_id"),

@@ -18,6 +18,8 @@ from paperloom.session import materialize, ship_package
 Batches = Iterator[pa.RecordBatch]
 Record = dict[str, Any]
 
+_GATHERED_BYTES = 64 * 1024 * 1024
+
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
@@ -35,6 +37,23 @@ def fold_batches(frame: DataFrame, function: Callable[[Batches], Batches], schem
     return map_batches(frame.coalesce(tasks), function, schema)
 
 
+def gathered(batches: Batches, rows: int) -> Batches:
+    """Consecutive batches joined into ones of about ``rows`` rows, or fewer if the rows are large."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows or sum(part.nbytes for part in held) >= _GATHERED_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def with_fields(frame: DataFrame, fields: str) -> StructType:
+    """The schema of a frame to which a task appends columns."""
+    return StructType(frame.schema.fields + StructType.fromDDL(fields).fields)
+
+
 @dataclass(frozen=True)
 class CallLimits:
     """How hard a job may press an outside service.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paperloom.functions import json_text
 from paperloom.functions.aggregates import collect_in_order
 from paperloom.functions.text import fingerprint
-from paperloom.operators.joins import lookup, union_all, with_opaque_column
+from paperloom.operators.joins import lookup, narrowed_to, union_all, with_opaque_column
 from paperloom.operators.papers import current_papers
 from paperloom.session import materialize
 
@@ -104,7 +104,7 @@ def paper_tool(papers: DataFrame) -> Tool:
     """The lookup of a paper's current title by its id."""
 
     def run(calls: DataFrame) -> DataFrame:
-        titles = current_papers(papers, "title").fillna("", subset=["title"])
+        titles = current_papers(narrowed_to(papers, calls, ["paper_id"]), "title").fillna("", subset=["title"])
         return calls.join(titles, "paper_id").select("call_key", F.array("title").alias("result"))
 
     return Tool(LOOKUP_PAPER, "gives the title of the paper with an id", {"paper_id": "string"}, run)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paperloom.functions.scoring import WORD_LIMIT, post_rules
 from paperloom.functions.text import first_text, has_text, joined_text, word_count
 from paperloom.functions.times import epoch_minute
-from paperloom.operators.groups import ordered_list, with_preceding_max
+from paperloom.operators.sequences import ordered_list, with_preceding_max
 from paperloom.operators.spans import distinct_spans, end_micros
 from paperloom.session import materialize
 

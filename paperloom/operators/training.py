@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.text import has_text, joined_text
 from paperloom.operators.feedback import HUMAN, YES_OR_NO, judge_verdicts, newest_ratings, scale_ratings
+from paperloom.operators.joins import narrowed_to
 
 
 def _held_out(holdout_from: datetime) -> Column:
@@ -26,11 +27,12 @@ def relevance_examples(
     ratings = assessments.where(
         (F.col("name") == "chunk_relevance") & (F.col("source_type") == HUMAN) & F.col("value").isin(*YES_OR_NO)
     )
+    texts = chunks.select(F.col("id").alias("chunk_key"), "text", "title", "summary")
     return (
         newest_ratings(ratings, ["trace_id", "chunk_key"])
         .select("trace_id", "chunk_key", F.col("human_value").alias("label"))
         .join(traces.select("trace_id", F.col("inputs").alias("query_text"), _held_out(holdout_from)), "trace_id")
-        .join(chunks.select(F.col("id").alias("chunk_key"), "text", "title", "summary"), "chunk_key")
+        .join(narrowed_to(texts, ratings, ["chunk_key"]), "chunk_key")
     )
 
 

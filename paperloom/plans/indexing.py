@@ -37,7 +37,7 @@ def adopted_index(data: Dataset, with_keywords: bool = False) -> SearchIndex:
 def built_cell_index(data: Dataset) -> CellIndex:
     """A new cell index of the dataset's vectors that can filter by year."""
     index = CellIndex(data.spark, scratch_folder(data.spark, "cells"))
-    index.build(as_members(data.read("indexed_chunks"), YEAR_FILTER))
+    index.build(as_members(data.read_spread("indexed_chunks"), YEAR_FILTER))
     return index
 
 

@@ -1,30 +1,32 @@
 """Cells of near neighbours, found by k-means on vectors scaled to length 1.
 
-Spark runs every pass over the vectors; only the centres, of which there are about the square root of
-the number of vectors, leave the executors. All arithmetic is exact on a fixed grid, so the cells depend on
-the vectors alone and not on their order or partitioning, which MLlib's k-means cannot promise.
+Spark runs every pass over all vectors. Only the centres, about the square root of their number, and a draw of
+a few times as many vectors leave the executors. All arithmetic is exact on a fixed grid, so the cells depend
+on the members alone and not on their order or partitioning, which MLlib's k-means cannot promise.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from paperloom.functions.vectors import vector_sum
 from paperloom.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
-from paperloom.operators.tasks import Batches, fold_batches, map_batches
+from paperloom.operators.tasks import Batches, fold_batches, map_batches, with_fields
 from paperloom.search.tiles import MAX_CELLS
 
-# The cells are good enough once no more than this share of the vectors lies nearer to another centre.
-UNSETTLED_SHARE = 0.04
+# The cells are good enough once no more than this share of the vectors lies nearer to another centre. It is
+# measured on a draw, with a standard error of 0.003, which spares a pass and half the work of all others.
+UNSETTLED_SHARE = 0.035
 MAX_PASSES = 50
 
+_AUDITED_VECTORS = 5000
 _CANDIDATES_PER_SEED = 4
 _SEED_BATCHES, _SEED_GREED = 64, 4
 _COMPARE_BITS, _SUM_BITS = 22, 30
@@ -40,19 +42,20 @@ class Cells:
 
 
 def fit_cells(members: DataFrame) -> Cells:
-    """Divide the ``features`` of n rows into at most ceil(sqrt(n)) cells. It is read many times."""
-    vectors = members.select("features")
-    total = vectors.count()
+    """Divide the ``features`` of n rows, each with its own ``id``, into at most ceil(sqrt(n)) cells.
+
+    The members are read many times.
+    """
+    total = members.count()
     if total == 0:
         return Cells(np.empty((0, 0)), np.empty((0, 0)))
     count = min(math.isqrt(total - 1) + 1, MAX_CELLS)
-    anchors = _far_apart(_draw(vectors, total, count * _CANDIDATES_PER_SEED), count)
-    centres, _ = _cell_means(vectors, anchors, None)
+    drawn = _draw(members, (count * _CANDIDATES_PER_SEED + _AUDITED_VECTORS) / total)
+    centres, audited = _far_apart(drawn[: count * _CANDIDATES_PER_SEED], count), drawn[-_AUDITED_VECTORS:]
     for _ in range(MAX_PASSES):
-        following, moved = _cell_means(vectors, centres, anchors)
-        if moved <= total * UNSETTLED_SHARE:
+        anchors, centres = centres, _cell_means(members, centres)
+        if np.mean(_nearest_cell(audited, anchors) != _nearest_cell(audited, centres)) <= UNSETTLED_SHARE:
             break
-        anchors, centres = centres, following
     return Cells(anchors, centres)
 
 
@@ -67,7 +70,7 @@ def with_cells(members: DataFrame, cells: Cells) -> DataFrame:
             distance = np.square(units - shared.value.centres[cell]).sum(axis=1)
             yield batch.append_column("cell", pa.array(cell, pa.int32())).append_column("distance", pa.array(distance))
 
-    return map_batches(members, assign, _with_fields(members, "cell int, distance double"))
+    return map_batches(members, assign, with_fields(members, "cell int, distance double"))
 
 
 def with_nearest_cells(queries: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
@@ -82,7 +85,7 @@ def with_nearest_cells(queries: DataFrame, centres: np.ndarray, count: int) -> D
                 repeated = batch[rows].take(np.repeat(np.arange(len(nearness)), count))
                 yield repeated.append_column("cell", pa.array(visited, pa.int32()))
 
-    return map_batches(queries, route, _with_fields(queries, "cell int"))
+    return map_batches(queries, route, with_fields(queries, "cell int"))
 
 
 def closeness(units: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
@@ -95,10 +98,6 @@ def closeness(units: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, n
         yield rows, nearness
 
 
-def _with_fields(frame: DataFrame, fields: str) -> StructType:
-    return StructType(frame.schema.fields + StructType.fromDDL(fields).fields)
-
-
 def _row_slices(rows: int, cells: int) -> list[slice]:
     step = max(64, _DISTANCES_AT_ONCE // cells)
     return [slice(start, start + step) for start in range(0, rows, step)]
@@ -108,15 +107,11 @@ def _nearest_cell(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([nearness.argmax(axis=1) for _, nearness in closeness(units, centres)])
 
 
-def _draw(vectors: DataFrame, total: int, count: int) -> np.ndarray:
-    """The ``count`` different vectors with the smallest hashes. A first try shuffles only those likely to be."""
-    lot = F.xxhash64("features")
-    for share in sorted({min(4 * count / total, 1), 1}):
-        likely = vectors.where(lot / 2.0**64 + 0.5 <= share)
-        drawn = likely.distinct().orderBy(lot, "features").limit(count).toArrow()
-        if drawn.num_rows == count:
-            break
-    return unit_rows(to_matrix(drawn["features"]))
+def _draw(members: DataFrame, share: float) -> np.ndarray:
+    """About this share of the vectors, chosen and ordered by a hash of their ids."""
+    lots = members.select(F.xxhash64("id").alias("lot"), "id", "features")
+    drawn = lots.where(F.col("lot") / 2.0**64 + 0.5 <= share).toArrow()
+    return unit_rows(to_matrix(drawn.sort_by([("lot", "ascending"), ("id", "ascending")])["features"]))
 
 
 def _far_apart(candidates: np.ndarray, count: int) -> np.ndarray:
@@ -133,31 +128,27 @@ def _far_apart(candidates: np.ndarray, count: int) -> np.ndarray:
     return candidates[chosen]
 
 
-def _cell_means(vectors: DataFrame, anchors: np.ndarray, former: np.ndarray | None) -> tuple[np.ndarray, int]:
-    """One pass: the mean of each anchor's vectors, and how many vectors the ``former`` anchors put elsewhere."""
-    shared = vectors.sparkSession.sparkContext.broadcast((anchors, former))
+def _cell_means(members: DataFrame, anchors: np.ndarray) -> np.ndarray:
+    """One pass: the mean of each anchor's vectors. An anchor without any stays where it is."""
+    shared = members.sparkSession.sparkContext.broadcast(anchors)
 
     def partial_sums(batches: Batches) -> Batches:
-        current, previous = shared.value
-        sums, (sizes, moved) = np.zeros_like(current), np.zeros((2, len(current)), np.int64)
+        sums, sizes = np.zeros_like(shared.value), np.zeros(len(shared.value), np.int64)
         for batch in batches:
             units = unit_rows(to_matrix(batch["features"]))
-            cell = _nearest_cell(units, current)
-            found, batch_sums, batch_sizes = sum_by(cell, on_grid(units, _SUM_BITS))
+            found, batch_sums, batch_sizes = sum_by(_nearest_cell(units, shared.value), on_grid(units, _SUM_BITS))
             sums[found] += batch_sums
             sizes[found] += batch_sizes
-            if previous is not None:
-                np.add.at(moved, cell, cell != _nearest_cell(units, previous))
         used = np.flatnonzero(sizes)
-        yield pa.record_batch({"cell": used, "total": to_lists(sums[used]), "size": sizes[used], "moved": moved[used]})
+        yield pa.record_batch({"cell": used, "total": to_lists(sums[used]), "size": sizes[used]})
 
     totals = (
-        fold_batches(vectors, partial_sums, "cell bigint, total array<double>, size bigint, moved bigint")
+        fold_batches(members.select("features"), partial_sums, "cell bigint, total array<double>, size bigint")
         .groupBy("cell")
-        .agg(vector_sum("total", anchors.shape[1]), F.sum("size").alias("size"), F.sum("moved").alias("moved"))
+        .agg(vector_sum("total", anchors.shape[1]), F.sum("size").alias("size"))
         .toArrow()
     )
     shared.unpersist()
     means = anchors.copy()
     means[totals["cell"].to_numpy()] = to_matrix(totals["total"]) / totals["size"].to_numpy()[:, None]
-    return means, int(totals["moved"].to_numpy().sum())
+    return means

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import distinct_terms
-from paperloom.operators.groups import latest_by, top_k
-from paperloom.operators.joins import broadcast_if_small, union_all
+from paperloom.operators.groups import top_k
+from paperloom.operators.joins import broadcast_if_small, is_negligible, narrowed_to, union_all
 from paperloom.operators.papers import current_papers
 from paperloom.schemas import EMBEDDING_DIMENSIONS
 from paperloom.search.keywords import Corpus, keyword_hits
@@ -46,7 +46,7 @@ def coverage_reranker(weights: Mapping[str, int] = COVERAGE_WEIGHTS) -> Reranker
 
 def with_chunk_columns(hits: DataFrame, chunks: DataFrame) -> DataFrame:
     """Add the columns of each hit's chunk. The corpus is shuffled only if the hits are too many to broadcast."""
-    return chunks.join(broadcast_if_small(materialize(hits)), "id")
+    return chunks.join(hits if is_negligible(chunks) else broadcast_if_small(materialize(hits)), "id")
 
 
 @dataclass(frozen=True)
@@ -76,15 +76,14 @@ class HybridSearch:
 
     def latest_papers(self, questions: DataFrame, papers: DataFrame) -> DataFrame:
         """Per question, the paper published last among its fused hits. Ties go to the better hit."""
-        on_topic = (
+        on_topic = materialize(
             with_chunk_columns(self.fused(questions).select("query_id", "rank", "id"), self.corpus.chunks)
             .groupBy("query_id", "paper_id")
             .agg(F.min("rank").alias("best_rank"), F.count("*").alias("hits"))
         )
-        on_topic = broadcast_if_small(materialize(on_topic))
-        dates = current_papers(papers.join(on_topic, "paper_id", "left_semi"), "title", "published")
+        dates = current_papers(narrowed_to(papers, on_topic, ["paper_id"]), "title", "published")
         dated = dates.where(F.col("published").isNotNull()).join(on_topic, "paper_id")
-        latest = latest_by(dated, ["query_id"], ["published", -F.col("best_rank")])
+        latest = top_k(dated, ["query_id"], [F.desc("published"), "best_rank"], 1)
         return latest.select("query_id", "paper_id", "title", "published", "best_rank", "hits")
 
     def _candidates(self, questions: DataFrame) -> DataFrame:

@@ -4,30 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.models.embedders import Embedder
 from paperloom.operators.changes import precedence, winning_changes, with_corrected_metadata
-from paperloom.operators.joins import broadcast_if_small, union_all
+from paperloom.operators.joins import narrowed_to
 from paperloom.schemas import CHUNK_COLUMNS, INDEXED_CHUNKS
 from paperloom.search.keywords import ChunkTable, TermView
 from paperloom.search.postings import WHOLE_CHUNK, corpus_size, postings, term_counts, term_statistics
 from paperloom.search.ranking import SearchFilter
 from paperloom.session import materialize
+from paperloom.sources import parquet
 from paperloom.sources.layers import LayeredStore, LayeredTable, counts_add_up, newest_wins
 from paperloom.sources.storage import Location
 
-# ``commit_version`` is the change that an entry reflects and ``embedded_version`` the one that made its
-# vector; both are null for the first contents. A deleted id stays as an entry that is not ``live``, so
-# that an older change that arrives late cannot bring it back. A posting's ``sign`` is -1 where it is taken back.
+# ``commit_version`` is the change that an entry reflects, ``embedded_version`` the one that made its vector, and
+# ``revision`` that of the index which wrote it; all are null for the first contents. A deleted id stays as an entry
+# that is not ``live``, so that an older change that arrives late cannot bring it back.
+# A posting's ``sign`` is -1 where it is taken back.
 _TABLES = {
     "entries": LayeredTable(
-        f"{INDEXED_CHUNKS}, commit_version bigint, embedded_version bigint, live boolean",
+        f"{INDEXED_CHUNKS}, commit_version bigint, embedded_version bigint, revision int, live boolean",
         newest_wins("id", nullable=False),
         bucket_by="id",
     ),
-    "postings": LayeredTable("term string, id string, frequency int, length int, sign bigint", counts_add_up("sign")),
+    "postings": LayeredTable(
+        "term string, id string, frequency int, length int, sign bigint", counts_add_up("sign", partition_by="id")
+    ),
     "term_counts": LayeredTable("term string, frequency int, chunks bigint", counts_add_up("chunks")),
 }
 
@@ -45,9 +49,14 @@ class SearchIndex:
         if model != embedder.name:
             raise ValueError(f"the index at {root} was embedded with {model!r}, not with {embedder.name!r}")
 
+    @property
+    def revision(self) -> int:
+        """How many times the index has been written to."""
+        return self.store.version
+
     @property
     def exists(self) -> bool:
-        return self.store.version > 0
+        return self.revision > 0
 
     @property
     def synced_version(self) -> int | None:
@@ -62,6 +71,10 @@ class SearchIndex:
     def chunks(self) -> DataFrame:
         return self._entries().where("live").drop("live")
 
+    def changed_since(self, revision: int) -> DataFrame:
+        """The entries written after a revision. Those of deleted chunks are not ``live``."""
+        return self._entries(lambda layer: layer.where(F.col("revision") > revision))
+
     def term_counts(self) -> DataFrame:
         return self.store.read("term_counts")
 
@@ -71,7 +84,7 @@ class SearchIndex:
             return ChunkTable(self.chunks).term_view(condition, search_filter)
         found = self.store.read("postings").where(condition).where(F.col("term") != WHOLE_CHUNK)
         with_repeats = F.flatten(F.collect_list(F.array_repeat("term", "frequency")))
-        texts = found.groupBy("id", "length").agg(with_repeats.alias("terms"))
+        texts = found.groupBy("id").agg(F.max("length").alias("length"), with_repeats.alias("terms"))
         if search_filter.of_chunk is None:
             texts = texts.select("*", search_filter.scope())
         else:
@@ -83,15 +96,11 @@ class SearchIndex:
         """Embed and index the chunks, unless the index exists already. Returns whether it was built."""
         if self.exists:
             return False
-        entries = chunks.select(*CHUNK_COLUMNS).withColumns(
-            {
-                "embedding": self.embedder.embed(F.col("text")),
-                "commit_version": F.lit(None),
-                "embedded_version": F.lit(None),
-                "live": F.lit(True),
-            }
-        )
-        self._start_from(self.store.write_layer("entries", entries, is_first=True), with_keywords=True)
+        # Dealing the chunks into their buckets first keeps the vectors out of the shuffle.
+        dealt = parquet.in_buckets(chunks.select(*CHUNK_COLUMNS), "id")
+        unversioned = dict.fromkeys(["commit_version", "embedded_version", "revision"], F.lit(None))
+        entries = dealt.withColumns({"embedding": self.embedder.embed(dealt.text), "live": F.lit(True), **unversioned})
+        self._start_from(self.store.write_layer("entries", entries, in_buckets=True), with_keywords=True)
         return True
 
     def adopt(self, path: str, with_keywords: bool = False) -> None:
@@ -111,24 +120,16 @@ class SearchIndex:
         updates = self._effective_updates(winning_changes(changes))
         layers: dict[str, DataFrame | str] = {}
         if not self.exists or not updates.isEmpty():
-            rewritten = updates.where(~F.col("text").eqNullSafe(F.col("old_text")))
-            embedded = rewritten.where("live").withColumns(
-                {"embedding": self.embedder.embed(F.col("text")), "embedded_version": F.col("commit_version")}
-            )
-            unchanged = updates.where(F.col("text") == F.col("old_text"))
-            deleted = updates.where(~F.col("live")).select("id", "commit_version", "live")
-            layers["entries"] = union_all([embedded, unchanged, deleted])
+            layers["entries"] = self._as_next_revision(self._with_vectors(updates))
             if self.has_keywords or not self.exists:
-                added = rewritten.select("id", "text", F.lit(1).alias("sign"))
-                removed = rewritten.select("id", F.col("old_text").alias("text"), F.lit(-1).alias("sign"))
-                layers |= self._keyword_layers(added.unionByName(removed).dropna())
+                layers |= self._keyword_layers(_signed_texts(updates))
         if layers or newest != self.synced_version:
             self.store.commit(layers, model=self.embedder.name, synced_version=newest)
 
     def refresh_metadata(self, papers: DataFrame) -> DataFrame:
         """Give chunks their paper's current metadata, keeping texts and vectors. Returns the corrected chunks."""
         corrected = with_corrected_metadata(self._entries().where("live"), papers)
-        layer = self.store.write_layer("entries", corrected)
+        layer = self.store.write_layer("entries", self._as_next_revision(corrected))
         self.store.commit({"entries": layer}, model=self.embedder.name)
         return self.store.read_layer("entries", layer).drop("live")
 
@@ -144,18 +145,40 @@ class SearchIndex:
         self.store.commit({"entries": layer, **layers}, model=self.embedder.name)
 
     def _effective_updates(self, winners: DataFrame) -> DataFrame:
-        """The winners that outrank their stored entry, with that entry's text (``old_text``) and vector."""
-        winners = materialize(winners)
-        changed_ids = broadcast_if_small(winners.select("id")) if self.exists else winners.select("id")
-        stored = self._entries(lambda layer: layer.join(changed_ids, "id", "left_semi"))
+        """The winners that outrank their stored entry, with its text (``old_text``) and, if still valid, its vector."""
+        if self.exists:
+            winners = materialize(winners)
+        stored = narrowed_to(self._entries(), winners, ["id"])
+        reusable = F.when(F.col("text") == F.col("old.text"), F.col("old"))
         return materialize(
             winners.join(stored.select("id", F.struct("*").alias("old")), "id", "left")
             .where(F.col("old.commit_version").isNull() | (precedence() > precedence("old")))
-            .select(*winners.columns, F.col("old.text").alias("old_text"), "old.embedding", "old.embedded_version")
+            .withColumns({name: reusable[name] for name in ("embedding", "embedded_version")})
+            .withColumn("old_text", F.col("old.text"))
+            .drop("old")
         )
 
+    def _with_vectors(self, updates: DataFrame) -> DataFrame:
+        lacks_vector = F.col("live") & _is_rewritten()
+        embedded = updates.where(lacks_vector).withColumns(
+            {"embedding": self.embedder.embed(F.col("text")), "embedded_version": F.col("commit_version")}
+        )
+        return embedded.unionByName(updates.where(~lacks_vector))
+
+    def _as_next_revision(self, entries: DataFrame) -> DataFrame:
+        return entries.withColumn("revision", F.lit(self.revision + 1))
+
     def _keyword_layers(self, signed_texts: DataFrame) -> dict[str, DataFrame | str]:
-        # Files sorted by term let a search skip the pages of all other terms.
-        layer = self.store.write_layer("postings", postings(signed_texts).sortWithinPartitions("term"))
+        layer = self.store.write_layer("postings", postings(signed_texts))
         counts = term_counts(self.store.read_layer("postings", layer), F.col("sign"))
         return {"postings": layer, "term_counts": counts}
+
+
+def _is_rewritten() -> Column:
+    return ~F.col("text").eqNullSafe(F.col("old_text"))
+
+
+def _signed_texts(updates: DataFrame) -> DataFrame:
+    """The texts that updates add, with the ``sign`` 1, and those that they take away, with -1."""
+    both = F.stack(F.lit(2), "text", F.lit(1), "old_text", F.lit(-1)).alias("text", "sign")
+    return updates.where(_is_rewritten()).select("id", both).dropna()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.text import distinct_terms, terms
 from paperloom.operators.joins import lookup, with_opaque_column
-from paperloom.search.postings import idf
+from paperloom.search.postings import idf, invert
 from paperloom.search.ranking import NO_FILTER, SearchFilter
 from paperloom.search.tiles import best_matches
 from paperloom.session import materialize
@@ -86,13 +86,11 @@ def _among_asked_terms(asked: DataFrame) -> str:
 
 def _bm25_scores(questions: pa.Array, chunks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Invert one shard of chunks, then add up each question's postings."""
-    held, asked = pc.dictionary_encode(chunks.field("terms").flatten()), questions.flatten()
-    holder = np.repeat(np.arange(len(chunks)), chunks.field("terms").value_lengths())
-    pairs, frequency = np.unique(held.indices.to_numpy().astype(np.int64) * len(chunks) + holder, return_counts=True)
-    term, chunk = np.divmod(pairs, len(chunks))
+    vocabulary, term, chunk, frequency = invert(chunks.field("terms"))
     strength = frequency * (K1 + 1) / (frequency + chunks.field("damping").to_numpy()[chunk])
 
-    asked_term = pc.index_in(asked.field("term"), held.dictionary).fill_null(-1).to_numpy()
+    asked = questions.flatten()
+    asked_term = pc.index_in(asked.field("term"), vocabulary).fill_null(-1).to_numpy()
     starts, ends = np.searchsorted(term, asked_term), np.searchsorted(term, asked_term, "right")
     lists = zip(starts, ends, asked.field("idf").to_numpy())
     for term_count in questions.value_lengths().to_numpy():

@@ -7,37 +7,59 @@ empty term, with its length as the frequency, so the statistics of the corpus ar
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import terms
-from paperloom.operators.joins import with_opaque_column
+from paperloom.operators.tasks import Batches, gathered, map_batches, with_fields
 
 WHOLE_CHUNK = ""
 
+_CHUNKS_PER_RUN = 20_000
+
+
+class Inverted(NamedTuple):
+    """Postings as parallel arrays, sorted by term. ``term`` and ``chunk`` are positions in vocabulary and input."""
+
+    vocabulary: pa.Array
+    term: np.ndarray
+    chunk: np.ndarray
+    frequency: np.ndarray
+
+
+def invert(term_lists: pa.Array) -> Inverted:
+    """Count, inside a task, how often each list of a batch holds each term."""
+    held, chunks = pc.dictionary_encode(term_lists.flatten()), len(term_lists)
+    alphabetical = pc.sort_indices(held.dictionary).to_numpy()
+    term = np.argsort(alphabetical)[held.indices.to_numpy()]
+    chunk = np.repeat(np.arange(chunks), term_lists.value_lengths())
+    pairs, frequency = np.unique(term * chunks + chunk, return_counts=True)
+    return Inverted(held.dictionary.take(alphabetical), *np.divmod(pairs, chunks), frequency.astype(np.int32))
+
 
 def postings(chunks: DataFrame) -> DataFrame:
     """One row per chunk and ``term`` of its ``text``, with ``frequency``, ``length`` and the chunk's other columns.
 
-    A chunk's terms are counted as the runs of its sorted list of terms, which takes no shuffle.
+    This takes no shuffle. Rows come in long runs sorted by term, so a search can skip the pages of other terms.
     """
-    ordered, bounds = F.col("_terms"), F.col("_bounds")
-    length = F.size(ordered)
-
-    def is_bound(place: Column) -> Column:
-        return ~F.get(ordered, place).eqNullSafe(F.get(ordered, place - 1)) | (length == 0)
-
-    def posting(start: Column, run: Column) -> Column:
-        """The run from one bound to the next. The last bound starts none, and stands for the whole chunk."""
-        term = F.coalesce(F.get(ordered, start), F.lit(WHOLE_CHUNK))
-        frequency = F.coalesce(F.get(bounds, run + 1) - start, length)
-        return F.struct(term.alias("term"), frequency.alias("frequency"))
 
-    return (
-        with_opaque_column(chunks, "_terms", F.sort_array(terms("text")))
-        .withColumns({"_bounds": F.filter(F.sequence(F.lit(0), length), is_bound), "length": length})
-        .select(*chunks.drop("text").columns, "length", F.inline(F.transform(bounds, posting)))
-    )
+    def post(batches: Batches) -> Batches:
+        for run in gathered(batches, _CHUNKS_PER_RUN):
+            lengths, found = run["terms"].value_lengths(), invert(run["terms"])
+            holders = run.drop_columns(["terms"]).append_column("length", lengths)
+            for rows, term, frequency in [
+                (holders, pa.repeat(WHOLE_CHUNK, len(run)), lengths),
+                (holders.take(found.chunk), found.vocabulary.take(found.term), pa.array(found.frequency)),
+            ]:
+                yield rows.append_column("term", term).append_column("frequency", frequency)
+
+    split = chunks.withColumn("terms", terms("text")).drop("text")
+    return map_batches(split, post, with_fields(split.drop("terms"), "length int, term string, frequency int"))
 
 
 def term_counts(chunk_postings: DataFrame, weight: Column) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paperloom.operators.joins import fits_broadcast, with_opaque_column
-from paperloom.operators.tasks import Batches, map_batches
+from paperloom.operators.tasks import Batches, gathered, map_batches
 from paperloom.search.ranking import SCORE_STEPS, best_hits
 from paperloom.session import materialize, ship_package
 
@@ -33,7 +33,8 @@ Kernel = Callable[[pa.Array, pa.Array], Iterator[tuple[np.ndarray | None, np.nda
 TILE_ROWS = 50_000
 MAX_CELLS = 1 << 18
 
-_SHARD_BYTES = 64 * 1024 * 1024
+# Up to this many filter values or cells are pushed into the scan of the members as a list.
+_LISTED_VALUES = 2000
 _NOT_RETURNED = ("scope", "features", "cell", "block", "shard")
 
 
@@ -51,14 +52,15 @@ def best_matches(queries: DataFrame, members: DataFrame, kernel: Kernel, k: int)
 
 def _meet_in_place(queries: DataFrame, members: DataFrame, kernel: Kernel, k: int) -> DataFrame:
     few = queries.toArrow()
-    if few["wanted"].null_count == 0:
-        members = members.where(F.col("scope").isin(pc.unique(few["wanted"]).to_pylist()))
+    for column, asked in {"scope": pc.unique(few["wanted"]), "cell": pc.unique(few["cell"])}.items():
+        if asked.null_count == 0 and len(asked) <= _LISTED_VALUES:
+            members = members.where(F.col(column).isin(asked.to_pylist()))
     shared, tile_rows = queries.sparkSession.sparkContext.broadcast(few), TILE_ROWS
 
     def scan(batches: Batches) -> Batches:
         visitors = dict(_by_cell(shared.value))
-        for shard in _gathered(batches, tile_rows):
-            for cell, residents in _by_cell(shard):
+        for shard in gathered(batches, tile_rows):
+            for cell, residents in _by_cell(pa.table(shard)):
                 if cell in visitors:
                     yield from _best_of_tile(visitors[cell], residents, kernel, k)
 
@@ -102,18 +104,6 @@ def _hit_schema(queries: DataFrame, members: DataFrame) -> StructType:
     return StructType(fields).add("score", "double").toNullable()
 
 
-def _gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
-    """Consecutive batches as tables of about ``rows`` rows, or fewer if the rows are large."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= rows or sum(part.nbytes for part in held) >= _SHARD_BYTES:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _by_cell(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
     if len(pc.unique(rows["cell"])) > 1:
         rows = rows.sort_by("cell")

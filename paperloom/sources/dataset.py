@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom import schemas
-from paperloom.sources.storage import Location
-
-_BYTES_WORTH_A_TASK = 256 * 1024
+from paperloom.sources import parquet
 
 
 class Dataset:
@@ -24,19 +22,8 @@ class Dataset:
         return self.spark.read.schema(schemas.BY_TABLE[name]).parquet(self.path(name))
 
     def read_spread(self, name: str) -> DataFrame:
-        """Read a table for heavy per-row work.
-
-        A Parquet row group is read by one task, so a table with too few of them to occupy the cluster
-        is dealt out first. A larger one splits by itself and is not shuffled.
-        """
-        table = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        location = Location(self.spark, self.path(name))
-        if location.is_file():
-            tasks = min(cores, location.size() // _BYTES_WORTH_A_TASK)
-            if tasks > 2 * location.row_groups():
-                return table.repartition(tasks)
-        return table
+        """Read a table so that heavy per-row work on it occupies the cluster."""
+        return parquet.spread(self.read(name), self.path(name))
 
 
 def read_feed(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:

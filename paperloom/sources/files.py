@@ -6,6 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import lru_cache
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.text import strip
 from paperloom.operators.tasks import Batches, map_batches
+from paperloom.session import session_settings
 from paperloom.sources.storage import Location
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,6 +26,21 @@ _ADDRESS = re.compile(r"(?:(?P<scheme>\w+):(?://(?P<authority>[^/]*))?)?(?P<path
 _ARROW_SCHEMES = {"s3a": "s3"}
 
 
+def many_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for a block that scans a file per document.
+
+    Spark's defaults suit large files. They give a task 32 files at most, and list a stream's new files one per task.
+    """
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    return session_settings(
+        spark,
+        {
+            "spark.sql.files.openCostInBytes": "128k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        },
+    )
+
+
 def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path`` and ``content`` of every file below a folder. Spark skips empty files; see ``empty_files``."""
     reader = spark.read.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
@@ -44,8 +61,7 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     The files are read whole, as text. ``operators.documents`` applies the declared schema, so files and
     table rows are judged alike and a malformed file costs only its own chunks.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("parsed_content"))
+    return read_binary_files(spark, folder).select("path", F.col("content").cast("string").alias("parsed_content"))
 
 
 def read_questions(spark: SparkSession, path: str) -> DataFrame:

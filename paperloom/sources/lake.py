@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from paperloom.operators.joins import without_keys
 from paperloom.session import materialize, scratch_folder, session_settings
-from paperloom.sources.parquet import writer_options
+from paperloom.sources.parquet import spread, writer_options
 from paperloom.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -53,6 +53,7 @@ class Lake:
         self.namespace = _checked(namespace)
         self.root = str(Location(spark, root))
         self.on_write = on_write
+        self._attached: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {{root}}", root=self.path("tables"))
 
     @classmethod
@@ -63,15 +64,17 @@ class Lake:
     def path(self, *parts: object) -> str:
         return "/".join([self.root, *map(str, parts)])
 
+    def location(self, spec: TableSpec) -> Location:
+        return Location(self.spark, self._attached.get(spec.name, self.path("tables", spec.name)))
+
     def has(self, spec: TableSpec) -> bool:
-        """Whether the table's folder exists."""
-        return Location(self.spark, self.path("tables", spec.name)).exists()
+        return self.location(spec).exists()
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it on first use and picking up files that an earlier session left."""
         table = Table(self, spec)
         if not self.spark.catalog.tableExists(table.name):
-            location = Location(self.spark, self.path("tables", spec.name))
+            location = self.location(spec)
             has_files = location.exists()
             location.make_folder()
             self._register(table, str(location), spec.partition)
@@ -81,7 +84,8 @@ class Lake:
 
     def attach(self, spec: TableSpec, location: str) -> None:
         """Make Parquet data that lies elsewhere readable under a table's name, without copying it."""
-        self._register(Table(self, spec), str(Location(self.spark, location)), partition=None)
+        self._attached[spec.name] = location
+        self._register(Table(self, spec), str(self.location(spec)), partition=None)
 
     def _register(self, table: Table, location: str, partition: str | None) -> None:
         clauses = [f"PARTITIONED BY ({partition})"] if partition else []
@@ -105,6 +109,10 @@ class Table:
     def read(self) -> DataFrame:
         return self._lake.spark.table(self.name)
 
+    def read_spread(self) -> DataFrame:
+        """Read the table so that heavy per-row work on it occupies the cluster."""
+        return spread(self.read(), str(self._lake.location(self.spec)))
+
     def read_partition(self, value: object) -> DataFrame:
         rows = self.read()
         return rows.where(rows[self.spec.partition] == value)

@@ -43,11 +43,14 @@ def newest_wins(*keys: str, nullable: bool = True) -> Merge:
     return merge
 
 
-def counts_add_up(count: str) -> Merge:
-    """Layers of signed counts per combination of the other columns. What nets to zero is gone."""
+def counts_add_up(count: str, partition_by: str | None = None) -> Merge:
+    """Layers of signed counts per combination of the other columns. What nets to zero is gone.
+
+    A reader that goes on to group or join by the column ``partition_by`` needs no further shuffle.
+    """
 
     def merge(layers: list[DataFrame]) -> DataFrame:
-        entries = union_all(layers)
+        entries = union_all(layers).repartition(partition_by) if partition_by else union_all(layers)
         totals = entries.groupBy(*entries.drop(count).columns).agg(F.sum(count).alias(count))
         return totals.where(F.col(count) != 0)
 
@@ -58,11 +61,12 @@ def counts_add_up(count: str) -> Merge:
 class LayeredTable:
     """The columns of a table in a store, and how two or more of its layers read as one.
 
+    Without ``merge``, layers only add rows and are never rewritten.
     With ``bucket_by``, the first layer is bucketed, so joins on that column shuffle only their other side.
     """
 
     schema: str
-    merge: Merge = union_all
+    merge: Merge | None = None
     bucket_by: str | None = None
 
 
@@ -98,10 +102,13 @@ class LayeredStore:
         spec = self._tables[table]
         return parquet.read(self.spark, layer, spec.schema, spec.bucket_by)
 
-    def write_layer(self, table: str, rows: DataFrame, is_first: bool = False) -> str:
-        """Write rows to a folder of their own, which counts for nothing until it is committed."""
+    def write_layer(self, table: str, rows: DataFrame, in_buckets: bool = False) -> str:
+        """Write rows to a folder of their own, which counts for nothing until it is committed.
+
+        Say if they come from ``parquet.in_buckets``, and the layer is bucketed.
+        """
         casts = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema(table)]
-        bucket_by = self._tables[table].bucket_by if is_first else None
+        bucket_by = self._tables[table].bucket_by if in_buckets else None
         return parquet.write(rows.selectExpr(casts), f"{self.root}/{table}/{uuid.uuid4().hex}", bucket_by)
 
     def commit(self, new_layers: Mapping[str, DataFrame | str], replace: bool = False, **properties: Any) -> None:
@@ -112,7 +119,7 @@ class LayeredStore:
         layers = dict(self._manifest["layers"])
         for table, layer in new_layers.items():
             kept = [] if replace else self.layers(table)
-            written = layer if isinstance(layer, str) else self.write_layer(table, layer, is_first=not kept)
+            written = layer if isinstance(layer, str) else self._write_after(kept, table, layer)
             layers[table] = self._compacted(table, [*kept, written])
         manifest = {"version": self.version + 1, "layers": layers, "properties": self.properties | properties}
         target = Location(self.spark, f"{self.root}/manifests/{manifest['version']:010d}.json")
@@ -128,6 +135,12 @@ class LayeredStore:
             if (layer := f"{self.root}/{table}/{name}") not in self.layers(table)
         ]
 
+    def _write_after(self, earlier: Sequence[str], table: str, rows: DataFrame) -> str:
+        bucket_by = self._tables[table].bucket_by
+        if earlier or bucket_by is None:
+            return self.write_layer(table, rows)
+        return self.write_layer(table, parquet.in_buckets(rows, bucket_by), in_buckets=True)
+
     def _schema(self, table: str) -> StructType:
         return StructType.fromDDL(self._tables[table].schema)
 
@@ -137,15 +150,18 @@ class LayeredStore:
         if not layers:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema(table)]
             return keep(self.spark.range(0).select(nulls).limit(0))
+        spec = self._tables[table]
+        if spec.merge is None:
+            return keep(self.spark.read.schema(spec.schema).parquet(*layers))
         frames = [keep(self.read_layer(table, layer)) for layer in layers]
-        return frames[0] if len(frames) == 1 else self._tables[table].merge(frames)
+        return frames[0] if len(frames) == 1 else spec.merge(frames)
 
     def _compacted(self, table: str, layers: list[str]) -> list[str]:
-        if len(layers) <= MAX_LAYERS:
+        if len(layers) <= MAX_LAYERS or self._tables[table].merge is None:
             return layers
         first, *later = (Location(self.spark, layer).size() for layer in layers)
         kept = 1 if sum(later) < first * _REWRITE_SHARE else 0
-        return [*layers[:kept], self.write_layer(table, self._merged(table, layers[kept:]), is_first=not kept)]
+        return [*layers[:kept], self._write_after(layers[:kept], table, self._merged(table, layers[kept:]))]
 
 
 class KeyedTable:

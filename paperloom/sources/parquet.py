@@ -1,4 +1,4 @@
-"""Parquet folders that are written once, plain or bucketed."""
+"""Reading and writing Parquet: folders that are written once, plain or bucketed, and files that split badly."""
 
 from __future__ import annotations
 
@@ -10,7 +10,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paperloom.sources.storage import Location
+
 _BUCKET_COUNT = re.compile(r"-in-(\d+)-buckets$")
+_BYTES_WORTH_A_TASK = 256 * 1024
 
 
 def writer_options(schema: StructType) -> dict[str, str]:
@@ -19,17 +22,35 @@ def writer_options(schema: StructType) -> dict[str, str]:
     return {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
 
 
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Ready the rows of a path for heavy per-row work.
+
+    A row group is read by one task, so a file with too few of them to occupy the cluster is dealt out first.
+    A larger file, or a folder, splits by itself and is not shuffled.
+    """
+    location = Location(rows.sparkSession, path)
+    if location.is_file():
+        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, location.size() // _BYTES_WORTH_A_TASK)
+        if tasks > 2 * location.row_groups():
+            return rows.repartition(tasks)
+    return rows
+
+
+def in_buckets(rows: DataFrame, bucket_by: str) -> DataFrame:
+    """One partition per bucket, so that ``write`` makes one file of each."""
+    return rows.repartition(_bucket_count(rows.sparkSession), bucket_by)
+
+
 def write(rows: DataFrame, folder: str, bucket_by: str | None = None) -> str:
     """Write a new folder and return its path. That of a bucketed one ends in the number of buckets."""
     options, spark = writer_options(rows.schema), rows.sparkSession
     if bucket_by is None:
         rows.write.options(**options).parquet(folder)
         return folder
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _bucket_count(spark)
     folder = f"{folder}-in-{buckets}-buckets"
     with _passing_table(spark) as name:
-        one_task_per_bucket = rows.repartition(buckets, bucket_by)
-        one_task_per_bucket.write.bucketBy(buckets, bucket_by).saveAsTable(name, "parquet", path=folder, **options)
+        rows.write.bucketBy(buckets, bucket_by).saveAsTable(name, "parquet", path=folder, **options)
     return folder
 
 
@@ -44,6 +65,10 @@ def read(spark: SparkSession, folder: str, schema: str, bucket_by: str | None =
         return spark.table(name)
 
 
+def _bucket_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """A name for an external table, as only the catalog can describe buckets. Dropping it leaves the files."""

@@ -9,16 +9,16 @@ from paperloom import schemas
 from paperloom.functions.identifiers import document_name
 from paperloom.functions.text import clean_text
 from paperloom.functions.times import utc_clock
-from paperloom.operators.chunks import enriched_chunks
+from paperloom.operators.chunks import enriched_chunks, papers_of
 from paperloom.operators.documents import rejected_documents, text_elements
 from paperloom.operators.feed import DEFAULT_CATEGORY, LISTING_ORDER, in_category, listings
 from paperloom.operators.groups import latest_by
-from paperloom.operators.joins import lookup
+from paperloom.operators.joins import lookup, narrowed_to
 from paperloom.operators.papers import current_metadata
 from paperloom.operators.parsing import EMPTY_FILE, Parser, parse_plain_text
 from paperloom.search.index import SearchIndex
 from paperloom.session import materialize
-from paperloom.sources.files import empty_files, stream_binary_files
+from paperloom.sources.files import empty_files, many_files, stream_binary_files
 from paperloom.sources.lake import Lake, TableSpec
 from paperloom.sources.storage import Location
 from paperloom.streaming.runner import keep_current, process_available
@@ -46,16 +46,17 @@ def chunk_landed_files(
     folder = str(Location(lake.spark, folder))
     chunks, unreadable = lake.table(FILE_CHUNKS), lake.table(UNREADABLE_LANDED_FILES)
     entries = feed.select("pdf_url", "title", F.year(utc_clock("published")).alias("year"), *LISTING_ORDER)
-    metadata = latest_by(entries, ["pdf_url"], LISTING_ORDER)
 
     def handle(files: DataFrame, micro_batch: int) -> None:
         documents = materialize(parser(files).hint("rebalance", "path"))
         unreadable.append_new(documents.where(F.col("error").isNotNull()), ["path"])
-        texts = text_elements(documents.select(document_name(folder, "path").alias("pdf_url"), "parsed_content"))
-        cleaned = texts.select("pdf_url", F.col("element_id").alias("chunk_id"), clean_text("content").alias("text"))
+        named = documents.select(document_name(folder, "path").alias("pdf_url"), "parsed_content")
+        cleaned = text_elements(named).withColumns({"chunk_id": F.col("element_id"), "text": clean_text("content")})
+        metadata = latest_by(narrowed_to(entries, named, ["pdf_url"]), ["pdf_url"], LISTING_ORDER)
         chunks.replace_partition(lookup(cleaned, metadata, ["pdf_url"]), micro_batch)
 
-    process_available(stream_binary_files(lake.spark, folder, files_per_batch), lake, FILE_CHUNKS.name, handle)
+    with many_files(lake.spark):
+        process_available(stream_binary_files(lake.spark, folder, files_per_batch), lake, FILE_CHUNKS.name, handle)
     unreadable.append_new(empty_files(lake.spark, folder).withColumn("error", F.lit(EMPTY_FILE)), ["path"])
     return chunks.read().drop("micro_batch")
 
@@ -69,7 +70,7 @@ def chunk_documents(lake: Lake, documents: DataFrame, papers: DataFrame) -> Data
 
     def handle(batch: DataFrame, micro_batch: int) -> None:
         quarantine.replace_partition(rejected_documents(batch), micro_batch)
-        chunks.replace_partition(enriched_chunks(batch, current_metadata(papers)), micro_batch)
+        chunks.replace_partition(enriched_chunks(batch, current_metadata(papers_of(batch, papers))), micro_batch)
 
     process_available(documents, lake, STREAMED_CHUNKS.name, handle)
     return chunks.read().drop("micro_batch")

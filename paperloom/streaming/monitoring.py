@@ -6,19 +6,19 @@ depend neither on arrival order nor on the cut into batches, and a hot key costs
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.operators.conversations import ERROR, ITEM_DONE, MESSAGE, TEXT_DELTA
 from paperloom.operators.feedback import rating_pairs, valid_assessments
-from paperloom.operators.groups import sequence_slices
+from paperloom.operators.sequences import sequence_slices
 from paperloom.operators.spans import call_identity, is_slow, performance_rating
 from paperloom.sources.lake import Lake
 from paperloom.sources.layers import LayeredStore, LayeredTable, newest_wins
 from paperloom.streaming.runner import keep_current, process_available
 
-_OK, _TOO_MANY_REQUESTS = 200, 429
-
 # A later state in this list overrides an earlier one.
 _RESPONSE_STATES = ("open", "complete", "failed")
 
@@ -44,8 +44,8 @@ def endpoint_health(lake: Lake, requests: DataFrame) -> DataFrame:
         .groupBy(F.window("received_at", "1 hour")["start"].alias("window_start"), "endpoint_name")
         .agg(
             F.count("*").alias("requests"),
-            F.count_if(~status.eqNullSafe(_OK)).alias("failed"),
-            F.count_if(status == _TOO_MANY_REQUESTS).alias("rate_limited"),
+            F.count_if(~status.eqNullSafe(HTTPStatus.OK.value)).alias("failed"),
+            F.count_if(status == HTTPStatus.TOO_MANY_REQUESTS.value).alias("rate_limited"),
             F.count_if(is_slow()).alias("slow"),
             F.avg("duration_ms").alias("mean_ms"),
             F.max("duration_ms").alias("max_ms"),

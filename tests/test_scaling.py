@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paperloom import session
-from paperloom.operators import groups, joins
+from paperloom.operators import groups, joins, sequences
 from paperloom.operators.chunks import enriched_chunks
 from paperloom.operators.documents import rejected_documents
 from paperloom.operators.papers import paper_metadata
@@ -37,15 +37,15 @@ def test_sliced_running_aggregates_equal_whole_group_ones(spark, events):
         ]
 
     table, slices = frame(spark, "key string, seq int, amount int", events), F.floor(F.col("seq") / 7)
-    table = groups.with_preceding_max(table, ["key"], slices, ["seq"], most=F.col("amount"))
-    table = groups.with_preceding_sum(table, ["key"], slices, ["seq"], total=F.col("amount"))
+    table = sequences.with_preceding_max(table, ["key"], slices, ["seq"], most=F.col("amount"))
+    table = sequences.with_preceding_sum(table, ["key"], slices, ["seq"], total=F.col("amount"))
     expected = [row | {"most": max(earlier(row), default=None), "total": sum(earlier(row))} for row in events]
     assert_same_rows(rows(table), expected)
 
 
 def test_ordered_list_spans_slices_and_drops_copies(spark, events):
     table = frame(spark, "key string, seq int, amount int", events * 2)
-    listed = groups.ordered_list(table, ["key"], F.floor(F.col("seq") / 7), ["seq"], F.col("amount"), "amounts")
+    listed = sequences.ordered_list(table, ["key"], F.floor(F.col("seq") / 7), ["seq"], F.col("amount"), "amounts")
     in_order = sorted(events, key=lambda event: (str(event["key"]), event["seq"]))
     by_key = itertools.groupby(in_order, lambda event: event["key"])
     assert_same_rows(rows(listed), [{"key": key, "amounts": [e["amount"] for e in group]} for key, group in by_key])
@@ -81,6 +81,23 @@ def test_broadcast_depends_on_measured_size(spark, monkeypatch):
         assert "Broadcast" not in executed_plan(spark.range(500).join(joins.broadcast_if_small(side), "id"))
 
 
+def test_narrowing_drops_other_keys_only_if_the_wanted_ones_fit_a_broadcast(spark, monkeypatch):
+    table, wanted = spark.range(500), spark.range(3).union(spark.range(3))
+    assert joins.narrowed_to(table, wanted, ["id"]) is table
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
+    assert values(joins.narrowed_to(table, wanted, ["id"]), "id") == [0, 1, 2]
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert joins.narrowed_to(table, wanted, ["id"]) is table
+
+
+def test_a_key_with_a_third_of_the_rows_is_crowded(spark, monkeypatch):
+    table = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 100))
+    assert groups.crowded_keys(table, ["id"]) is None
+    assert values(table.where(groups.crowded_keys(table, ["key"])).select("key").distinct(), "key") == [None]
+    monkeypatch.setattr(groups, "MAX_LISTED_KEYS", 0)
+    assert table.where(groups.crowded_keys(table, ["key"])).count() == 300_000
+
+
 def test_chunking_parses_once_and_stays_in_the_jvm(spark, sample):
     data = Dataset(spark, sample)
     documents = data.read("parsed_docs")
@@ -107,7 +124,8 @@ def test_vector_search_shuffles_only_the_best_hits(spark, sample):
         tracing.span_own_time,
     ],
 )
-def test_no_product_joins_and_no_window_over_whole_groups(spark, sample, plan):
+def test_no_product_joins_and_no_window_over_whole_crowded_groups(spark, sample, plan, monkeypatch):
+    monkeypatch.setattr(groups, "CROWDED_ROWS", 10)
     steps = executed_plan(plan(spark, sample))
     assert "CartesianProduct" not in steps and "NestedLoop" not in steps
     assert all("_slice" in line for line in steps.splitlines() if "Window [" in line)

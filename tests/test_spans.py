@@ -4,11 +4,15 @@ import json
 import random
 from datetime import timedelta
 
+import pytest
+
 from paperloom.jobs.judging import trace_pages
+from paperloom.operators import groups, joins
 from paperloom.operators.span_tree import span_ancestry
 from paperloom.operators.spans import own_times
 from paperloom.plans import equivalent_sql, tracing
-from tests.comparing import rows, sql_rows, values
+from paperloom.session import session_settings
+from tests.comparing import assert_same_rows, rows, sql_rows, values
 from tests.datasets import NOON, frame
 
 
@@ -17,18 +21,30 @@ def span(span_id, parent_id, second=0, seconds=None, **more):
     return {"trace_id": "t", "span_id": span_id, "parent_id": parent_id, "name": "step"} | timing | more
 
 
-def test_deep_chains_and_cycles_across_time_slices(spark):
+@pytest.fixture(params=["no key is crowded", "some keys are crowded"])
+def either_plan(request, monkeypatch):
+    if request.param == "some keys are crowded":
+        monkeypatch.setattr(groups, "CROWDED_ROWS", 16)
+        monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
+
+
+@pytest.mark.parametrize("plan", [tracing.span_tree, tracing.span_own_time])
+def test_results_depend_neither_on_crowding_nor_on_where_batches_end(spark, sample, either_plan, plan):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        assert_same_rows(rows(plan(spark, sample)), sql_rows(equivalent_sql(plan.__name__), sample))
+
+
+def test_deep_chains_and_cycles_across_time_slices(spark, either_plan):
     draw = random.Random(0)
-    parents = {n: n - 1 for n in range(1, 300)} | {
-        0: None, 400: 999, 401: 400, 500: 502, 501: 500, 502: 501, 503: 502, 600: 600
-    }
+    lost, cycles = {400: 999, 401: 400}, {500: 502, 501: 500, 502: 501, 503: 502, 600: 600}
+    parents = {0: None} | {n: n - 1 for n in range(1, 300)} | lost | cycles
     spans = frame(spark, "spans", [span(n, parent, second=draw.randrange(9000)) for n, parent in parents.items()])
     expected = {n: (0, n, True) for n in range(300)} | {400: (400, 0, False), 401: (400, 1, False)}
     found = {row["span_id"]: (row["top_span_id"], row["depth"], row["rooted"]) for row in rows(span_ancestry(spans))}
     assert found == dict.fromkeys(parents, (None, None, False)) | expected
 
 
-def test_own_time_against_counting_seconds(spark):
+def test_own_time_against_counting_seconds(spark, either_plan):
     draw = random.Random(0)
     timed = [
         (n, draw.randrange(8), draw.randrange(400), draw.choice([0, 5, 20, 300 if n < 8 else 40])) for n in range(60)
