@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import pkgutil
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from pathlib import Path
-from typing import Any
 
-from pyspark.sql import SparkSession
-
-from paperloom.jobs.ingest import POLITE_DOWNLOADS, Ingest
-from paperloom.jobs.model_client import PATIENT_CALLS, ModelClient
+from paperloom.jobs.indexing import DEFAULT_INDEX
 from paperloom.models.prompts import SYSTEM_PROMPT
 from paperloom.operators.feed import DEFAULT_CATEGORY
-from paperloom.sources.dataset import read_feed
-from paperloom.sources.fetch import RecordedHost
-from paperloom.sources.lake import Lake
 
 # Development, acceptance and production.
 ENVIRONMENTS = ("dev", "acc", "prd")
@@ -32,8 +24,16 @@ def _check_environment(name: str) -> None:
 class Settings:
     """Where an environment keeps its data and which models it uses.
 
-    ``fetcher``, ``parser``, ``embedder``, ``writer`` and ``judge`` name Python objects as 'module:attribute'.
-    A class is called without arguments. The two tables of limits override fields of ``CallLimits``.
+    Attributes:
+        namespace, root: the catalog namespace and the folder of the environment's own tables, files and indexes.
+        feed, feed_format: where polls of the paper feed land.
+        logs: the folder in which the served agent keeps its requests, events, traces, spans and assessments.
+        index: the name of the search index. Another embedder needs another name.
+        fetcher, parser, embedder, writer, judge: Python objects as 'module:attribute'. A class is called without
+            arguments.
+        recorded_downloads: a table of a host's answers, to use in place of the fetcher.
+        learned_embedder, learned_reranker: saved models, to use in place of the embedder and the built-in reranker.
+        download_limits, model_limits: fields of ``CallLimits`` to override.
     """
 
     environment: str
@@ -41,14 +41,18 @@ class Settings:
     root: str
     feed: str
     feed_format: str = "json"
+    logs: str | None = None
+    index: str = DEFAULT_INDEX
     category: str = DEFAULT_CATEGORY
     system_prompt: str = SYSTEM_PROMPT
     fetcher: str = "paperloom.sources.fetch:HttpFetcher"
-    recorded_downloads: str | None = None
     parser: str = "paperloom.operators.parsing:parse_plain_text"
     embedder: str = "paperloom.models.embedders:HashingEmbedder"
     writer: str = "paperloom.models.offline:WRITER"
-    judge: str = "paperloom.models.offline:GUIDELINE_JUDGE"
+    judge: str = "paperloom.models.offline:JUDGE"
+    recorded_downloads: str | None = None
+    learned_embedder: str | None = None
+    learned_reranker: str | None = None
     download_limits: Mapping[str, float] = field(default_factory=dict)
     model_limits: Mapping[str, float] = field(default_factory=dict)
 
@@ -63,26 +67,3 @@ class Settings:
         if environment not in tables:
             raise ValueError(f"{path} has no table [{environment}]")
         return cls(environment, **tables.get("shared", {}) | tables[environment])
-
-    def component(self, setting: str) -> Any:
-        """The object that one of the settings names."""
-        found = pkgutil.resolve_name(getattr(self, setting))
-        return found() if isinstance(found, type) else found
-
-    def lake(self, spark: SparkSession) -> Lake:
-        return Lake(spark, self.namespace, self.root)
-
-    def ingest(self, spark: SparkSession) -> Ingest:
-        return Ingest(
-            self.lake(spark),
-            read_feed(spark, self.feed, self.feed_format),
-            RecordedHost(self.recorded_downloads) if self.recorded_downloads else self.component("fetcher"),
-            self.component("embedder"),
-            self.component("parser"),
-            self.category,
-            replace(POLITE_DOWNLOADS, **self.download_limits),
-        )
-
-    def client(self, spark: SparkSession, role: str) -> ModelClient:
-        """The client of the 'writer' or the 'judge'."""
-        return ModelClient(self.lake(spark), self.component(role), replace(PATIENT_CALLS, **self.model_limits))

@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+    # By default a string of over 20 million characters counts as a syntax error.
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def _envelope(text: Column | str) -> Column:

@@ -29,11 +29,11 @@ MAX_STEPS = 10
 
 WAITING, ANSWERED, FAILED, STEP_LIMIT = "waiting", "answered", "failed", "step_limit"
 
-# Step 0 holds the system prompt and the input. One entry per request and step has the ``status`` in which that step
+# Step 0 holds the system prompt and the input. One entry per request and step has the ``state`` in which that step
 # leaves the request. A model step that fails leaves an entry without a type.
 _HISTORY = LayeredTable(
     """request_id string, step int, position int, type string, role string, content string,
-    call_id string, name string, arguments string, status string"""
+    call_id string, name string, arguments string, state string"""
 )
 
 
@@ -69,7 +69,7 @@ class AgentLoop:
         # Input messages cannot be function calls, so odd steps are the model's and even ones the tools'.
         for step in range(self._last_step + 1, max_steps + 1):
             newest = self._store.read_layer("history", self._store.layers("history")[-1])
-            waiting = newest.where(F.col("status") == WAITING).select("request_id")
+            waiting = newest.where(F.col("state") == WAITING).select("request_id")
             if waiting.isEmpty():
                 break
             if step % 2:
@@ -84,14 +84,14 @@ class AgentLoop:
 
     def outcomes(self) -> DataFrame:
         """Per request: its steps, its ``status`` ('answered', 'failed' or 'step_limit') and its ``answer``."""
-        step, status = F.col("step"), F.col("status")
-        is_cut_off, has_replied = (status == WAITING) & (step == self._last_step), (status == ANSWERED) & (step > 0)
-        endings = self.history().where(status.isin(ANSWERED, FAILED) | is_cut_off)
+        step, state = F.col("step"), F.col("state")
+        is_cut_off, has_replied = (state == WAITING) & (step == self._last_step), (state == ANSWERED) & (step > 0)
+        endings = self.history().where(state.isin(ANSWERED, FAILED) | is_cut_off)
         return endings.select(
             "request_id",
             F.ceil(step / 2).cast("int").alias("model_steps"),
             F.floor(step / 2).cast("int").alias("tool_steps"),
-            F.when(is_cut_off, STEP_LIMIT).otherwise(status).alias("status"),
+            F.when(is_cut_off, STEP_LIMIT).otherwise(state).alias("status"),
             F.when(is_cut_off, STEP_LIMIT_NOTICE).when(has_replied, F.coalesce("content", F.lit(""))).alias("answer"),
         )
 
@@ -104,17 +104,17 @@ class AgentLoop:
 
 
 def _opening(requests: DataFrame, system_prompt: str) -> DataFrame:
-    status = F.when(F.col("role") == "assistant", ANSWERED).otherwise(WAITING)
+    state = F.when(F.col("role") == "assistant", ANSWERED).otherwise(WAITING)
     no_call = dict.fromkeys(["call_id", "name", "arguments"], F.lit(None))
     entries = opening_messages(requests, system_prompt)
-    return entries.withColumns({"status": F.when(F.col("is_last"), status), **no_call})
+    return entries.withColumns({"state": F.when(F.col("is_last"), state), **no_call})
 
 
 def _as_model_entries(entries: DataFrame) -> DataFrame:
     is_message = F.col("type") == MESSAGE
-    status = F.when(is_message, ANSWERED).when(F.col("type") == FUNCTION_CALL, WAITING).otherwise(FAILED)
+    state = F.when(is_message, ANSWERED).when(F.col("type") == FUNCTION_CALL, WAITING).otherwise(FAILED)
     is_first = F.col("position") == 0
-    return entries.withColumns({"role": F.when(is_message, "assistant"), "status": F.when(is_first, status)})
+    return entries.withColumns({"role": F.when(is_message, "assistant"), "state": F.when(is_first, state)})
 
 
 def _as_tool_entries(calls: DataFrame) -> DataFrame:

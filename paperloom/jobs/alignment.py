@@ -45,6 +45,17 @@ def align_judge(
     return table.read()
 
 
+def rubric_trials_table(lake: Lake, name: str = SCALED_ASSESSMENT) -> KeyedTable:
+    """The templates that the last tuning of a judge tried, and how each fared."""
+    return KeyedTable(lake.spark, lake.path("rubric_trials", name), _TRIALS, ["generation", "candidate"])
+
+
+def current_rubric(lake: Lake, name: str = SCALED_ASSESSMENT) -> str:
+    """The template that the last tuning chose, or the standard one if there was none."""
+    chosen = rubric_trials_table(lake, name).read().where("chosen").first()
+    return chosen["instructions"] if chosen else prompts.RUBRIC_TEMPLATE
+
+
 def propose_hints(template: str, results: DataFrame) -> list[str]:
     """Extend a template by one correction: for the judge's overall lean, or for a word it misjudges."""
     gap = (F.col("human_score") - F.col("score")).alias("target")
@@ -84,7 +95,7 @@ def tune_rubric(
         if not candidates:
             break
     is_best = (F.col("generation") == best["generation"]) & (F.col("candidate") == best["candidate"]) if best else False
-    table = KeyedTable(judge.lake.spark, judge.lake.path("rubric_trials", name), _TRIALS, ["generation", "candidate"])
+    table = rubric_trials_table(judge.lake, name)
     table.replace(union_all(trials).withColumn("chosen", F.lit(is_best)))
     return table.read()
 

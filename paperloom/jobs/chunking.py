@@ -36,7 +36,7 @@ def parse_folder(lake: Lake, folder: str, batch: int, parser: Parser = parse_pla
     files = read_binary_files(lake.spark, folder)
     done = documents.read_partition(batch).select("path")
     if not done.isEmpty():
-        files = files.join(done, "path", "left_anti")
+        files = files.join(broadcast_if_small(done), "path", "left_anti")
     with many_files(lake.spark):
         parsed = materialize(parser(files).hint("rebalance", "path"))
     empty = empty_files(lake.spark, folder).withColumn("error", F.lit(EMPTY_FILE))

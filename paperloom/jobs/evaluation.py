@@ -8,20 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.scoring import read_verdict, under_word_limit
-from paperloom.jobs.agent import MAX_STEPS, Agent, AgentLoop, ChatAgent
-from paperloom.jobs.generation import passage
+from paperloom.jobs.agent import Agent
+from paperloom.jobs.assistant import ask_agent
 from paperloom.jobs.judging import guideline_prompts
 from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.tables import EVALUATION_ANSWERS, EVALUATION_SCORES
-from paperloom.models.embedders import Embedder
 from paperloom.models.prompts import HOOK_IN_POST, POLITE_TONE, SYSTEM_PROMPT, Guideline
-from paperloom.operators.conversations import message
 from paperloom.operators.joins import lookup, union_all
 from paperloom.operators.runs import WORD_COUNT_SCORER, recorded_scores, run_metrics
-from paperloom.operators.tools import search_tool
-from paperloom.search.hybrid import HybridSearch, with_chunk_columns
-from paperloom.search.keywords import Corpus, keyword_hits
-from paperloom.session import materialize, scratch_folder
 from paperloom.sources.files import read_questions
 from paperloom.sources.lake import Lake
 from paperloom.sources.layers import KeyedTable
@@ -33,20 +27,6 @@ Predictor = Callable[[DataFrame], DataFrame]
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def agent_predictor(agent: Agent, system_prompt: str = SYSTEM_PROMPT, max_steps: int = MAX_STEPS) -> Predictor:
-    """Answer with the last thing that the agent says, or with '' where its model fails."""
-
-    def predict(questions: DataFrame) -> DataFrame:
-        spark = questions.sparkSession
-        requests = questions.withColumns(
-            {"request_id": F.sha2("question", 256), "messages": F.array(message("user", F.col("question")))}
-        )
-        outcomes = AgentLoop(spark, scratch_folder(spark, "agent")).run(requests, agent, system_prompt, max_steps)
-        return requests.join(outcomes, "request_id").select("question", F.coalesce("answer", F.lit("")).alias("answer"))
-
-    return predict
-
-
 def rule_scorer(name: str, passes: Callable[[Column], Column]) -> Scorer:
     """Score by a test on the answer column."""
     verdict = passes(F.col("answer")).alias("passed")
@@ -105,29 +85,20 @@ def evaluate(
     return scores.drop("run_id")
 
 
-def evaluate_search_agent(
+def evaluate_agent(
     questions_path: str,
-    corpus: Corpus,
-    writer: ModelClient,
+    agent: Agent,
     judge: ModelClient,
-    embedder: Embedder | None = None,
     system_prompt: str = SYSTEM_PROMPT,
     run_id: str = "local",
     git_sha: str = "local",
 ) -> DataFrame:
-    """The release check: ``evaluate`` an agent that searches the corpus, with the standard scorers.
-
-    Given the embedder that made the corpus's vectors, the agent's search is hybrid; otherwise it is by keyword.
-    """
+    """The release check: ``evaluate`` with the standard scorers. Where the agent's model fails, the answer is ''."""
 
-    def search(queries: DataFrame) -> DataFrame:
-        if embedder is None:
-            return with_chunk_columns(keyword_hits(queries, corpus, HybridSearch.hits), corpus.chunks)
-        embedded = materialize(queries.withColumn("query_vector", embedder.embed(F.col("query_text"))))
-        return HybridSearch(corpus, dimensions=embedder.dimensions).reranked(embedded, ("paper_id", "text"))
+    def predict(questions: DataFrame) -> DataFrame:
+        return ask_agent(questions, agent, system_prompt).fillna("", subset=["answer"])
 
-    predict = agent_predictor(ChatAgent(writer, [search_tool(search, passage())]), system_prompt)
-    return evaluate(writer.lake, questions_path, predict, standard_scorers(judge), run_id, git_sha)
+    return evaluate(judge.lake, questions_path, predict, standard_scorers(judge), run_id, git_sha)
 
 
 def log_recorded_runs(lake: Lake, traces: DataFrame, assessments: DataFrame) -> DataFrame:

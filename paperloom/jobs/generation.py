@@ -74,7 +74,8 @@ def answer_table_questions(questions: DataFrame, papers: DataFrame, client: Mode
     Every question keeps its other columns and gets at least one row, with ``status`` 'answered', 'no_rows' or
     'not_understood'.
     """
-    asked = F.array_append(F.coalesce(F.array_compact("earlier"), F.array()), F.col("query_text"))
+    earlier = F.coalesce(F.array_compact("earlier"), F.array()) if "earlier" in questions.columns else F.array()
+    asked = F.concat(earlier, F.array("query_text"))
     conversation = with_system_prompt(TABLE_REQUEST_PROMPT, F.transform(asked, lambda text: message("user", text)))
     replies = client.chat(questions, F.when(has_content("query_text"), conversation))
     form = F.col("form")

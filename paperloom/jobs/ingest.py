@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paperloom.functions.identifiers import document_path
 from paperloom.functions.times import shift_minute
 from paperloom.jobs import chunking
+from paperloom.jobs.indexing import DEFAULT_INDEX, open_index, update_cells
 from paperloom.jobs.tables import CHUNKS, DOWNLOAD_LOG, FAILED_DOWNLOADS, PAPERS, PARSED_DOCS
 from paperloom.models.embedders import Embedder
 from paperloom.operators.feed import DEFAULT_CATEGORY, submitted_before, submitted_between
@@ -32,11 +33,6 @@ POLITE_DOWNLOADS = CallLimits(concurrency=1, per_second=1 / 3)
 CATCH_UP_ATTEMPTS = 3
 
 
-def open_index(lake: Lake, embedder: Embedder) -> SearchIndex:
-    """The lake's search index, as it stands now."""
-    return SearchIndex(lake.spark, lake.path("index"), embedder)
-
-
 def high_water_mark(papers: DataFrame) -> int | None:
     """The last run that stored papers. Everything submitted before it has had its turn."""
     return papers.agg(F.max("processed")).first()[0]
@@ -69,12 +65,16 @@ class Ingest:
     parser: Parser = parse_plain_text
     category: str = DEFAULT_CATEGORY
     limits: CallLimits = POLITE_DOWNLOADS
+    index_name: str = DEFAULT_INDEX
 
     @property
     def files(self) -> str:
         """The folder that holds one folder of documents per batch."""
         return self.lake.path("files")
 
+    def index(self) -> SearchIndex:
+        return open_index(self.lake, self.embedder, self.index_name)
+
     def run(self, minute: int) -> None:
         """Ingest what was submitted since the last run. ``minute`` is the run's packed minute and batch id."""
         for table in (PAPERS, PARSED_DOCS, CHUNKS):
@@ -119,7 +119,7 @@ class Ingest:
         return (
             papers.join(parsed, "volume_path", "left")
             .join(per_paper(chunks, "chunks"), "paper_id", "left")
-            .join(per_paper(open_index(self.lake, self.embedder).chunks, "indexed"), "paper_id", "left")
+            .join(per_paper(self.index().chunks, "indexed"), "paper_id", "left")
             .fillna({"parsed": False, "chunks": 0, "indexed": 0})
             .select("paper_id", "published", "parsed", "chunks", "indexed")
         )
@@ -152,8 +152,9 @@ class Ingest:
             documents = chunking.documents_with_ids(self.lake, F.col("processed") == batch)
             documents = documents.where(F.col("path").startswith(self.files))
             chunking.store_chunks(self.lake, batch, documents, paper_metadata(downloaded))
-        index = open_index(self.lake, self.embedder)
+        index = self.index()
         index.sync(chunking.chunk_inserts(self.lake, index.synced_version, also=batches))
+        update_cells(index)
         if batches:
             self.store_papers(*batches)
         else:

@@ -12,7 +12,7 @@ from paperloom.jobs.tables import MODEL_REPLIES
 from paperloom.models.chat import ChatModel, RateLimited
 from paperloom.operators.conversations import message
 from paperloom.operators.groups import latest_by
-from paperloom.operators.joins import lookup
+from paperloom.operators.joins import lookup, narrowed_to
 from paperloom.operators.tasks import CallLimits, Pacer, Record, call_per_row, in_waves
 from paperloom.session import materialize
 from paperloom.sources.lake import Lake
@@ -37,20 +37,23 @@ class ModelClient:
 
         Rows whose ``messages`` are null are not sent and get neither.
         """
-        table = self.lake.table(MODEL_REPLIES)
         keyed = materialize(rows.withColumn("prompt_key", F.when(messages.isNotNull(), fingerprint(messages))))
-        answered = table.read_partition(self.model.name).where(F.col("reply").isNotNull())
+        answered = self._stored(keyed).where(F.col("reply").isNotNull())
         conversations = keyed.select("prompt_key", messages.alias("messages")).dropna(subset=["prompt_key"])
         pending = conversations.dropDuplicates(["prompt_key"]).join(answered, "prompt_key", "left_anti")
         for wave in in_waves(pending, "prompt_key", self.limits):
-            table.append(_replies(wave, self.model, self.limits))
-        stored = table.read_partition(self.model.name).select("prompt_key", "reply", "error")
-        return lookup(keyed, latest_by(stored, ["prompt_key"], ["reply", "error"]), ["prompt_key"]).drop("prompt_key")
+            self.lake.table(MODEL_REPLIES).append(_replies(wave, self.model, self.limits))
+        outcomes = latest_by(self._stored(keyed), ["prompt_key"], ["reply", "error"])
+        return lookup(keyed, outcomes, ["prompt_key"]).drop("prompt_key")
 
     def complete(self, rows: DataFrame, prompt: str = "prompt") -> DataFrame:
         """``chat`` for conversations of one user turn, held by the column ``prompt``."""
         return self.chat(rows, F.array(message("user", F.col(prompt))))
 
+    def _stored(self, keyed: DataFrame) -> DataFrame:
+        stored = self.lake.table(MODEL_REPLIES).read_partition(self.model.name)
+        return narrowed_to(stored.select("prompt_key", "reply", "error"), keyed, ["prompt_key"])
+
 
 def _replies(conversations: DataFrame, model: ChatModel, limits: CallLimits) -> DataFrame:
     def ask(row: Record, pacer: Pacer) -> Record:

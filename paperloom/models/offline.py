@@ -29,14 +29,18 @@ def _response_in(prompt: str, closing: str) -> str:
 
 
 def _write(messages: list[Message]) -> str:
+    instructions, last = messages[0]["content"], messages[-1]
+    if instructions == prompts.TABLE_REQUEST_PROMPT:
+        return _read_table_question(messages)
     question = next((turn["content"] for turn in messages if turn["role"] == "user"), "")
-    last = messages[-1]
-    if prompts.TOOLS_HEADING in messages[0]["content"] and last["role"] != "tool":
-        return json.dumps({"tool_calls": [{"name": "search_chunks", "arguments": {"query": question}}]})
-    has_passages = last["role"] == "tool" or last["content"].startswith(prompts.PASSAGES_HEADING)
-    lines = last["content"].split("\n") if has_passages else []
-    passages = [json.loads(line) for line in lines if line.startswith('{"paper_id"')]
-    findings = [f"[{passage['paper_id']}] is about {_subjects(passage['text'])}." for passage in passages]
+    if prompts.TOOLS_HEADING in instructions and last["role"] != "tool":
+        takers = re.findall(r"^(\w+)\((query|question): string\)", instructions, re.MULTILINE)
+        return json.dumps({"tool_calls": [{"name": tool, "arguments": {field: question}} for tool, field in takers]})
+    sources = [turn["content"] for turn in messages if turn["role"] == "tool"]
+    if last["content"].startswith(prompts.PASSAGES_HEADING):
+        sources.append(last["content"])
+    papers = [json.loads(line) for text in sources for line in text.split("\n") if line.startswith('{"paper_id"')]
+    findings = [f"[{p['paper_id']}] is about {_subjects(p.get('text', p.get('title', '')))}." for p in papers]
     return " ".join([f"Curious about {_subjects(question)}?", *findings, "Thanks for reading. #research #papers"])
 
 
@@ -45,8 +49,16 @@ def _subjects(text: str) -> str:
     return ", ".join(sorted(set(_words(text)), key=lambda word: (-len(word), word))[:_SUBJECT_WORDS]) or "this"
 
 
-def _judge_guideline(messages: list[Message]) -> str:
+def _judge(messages: list[Message]) -> str:
     prompt = messages[-1]["content"]
+    if prompt.startswith(prompts.GUIDELINE_TEMPLATE.partition("{{")[0]):
+        return _judge_guideline(prompt)
+    if prompt.startswith(prompts.EFFICIENCY_TEMPLATE.partition("{{")[0]):
+        return _judge_efficiency(prompt)
+    return _judge_rubric(prompt)
+
+
+def _judge_guideline(prompt: str) -> str:
     rule, response = prompt.partition("\n")[0], _response_in(prompt, "\nDoes the response")
     if "hook" in rule:
         passed = bool(re.search("[?!]", response.partition("\n")[0]))
@@ -57,8 +69,7 @@ def _judge_guideline(messages: list[Message]) -> str:
     return json.dumps({"result": "yes" if passed else "no"})
 
 
-def _judge_rubric(messages: list[Message]) -> str:
-    prompt = messages[-1]["content"]
+def _judge_rubric(prompt: str) -> str:
     words, hints = set(_words(_response_in(prompt, " Rate the"))), prompt.rpartition(" Rate the")[2]
     score = 3 + bool(words & _ESCALATING_WORDS) + bool(words & _COURTEOUS_WORDS) - bool(words & _RUDE_WORDS)
     score += hints.count(prompts.KINDER_HINT) - hints.count(prompts.STRICTER_HINT)
@@ -67,8 +78,8 @@ def _judge_rubric(messages: list[Message]) -> str:
     return str(min(max(score, 1), 5))
 
 
-def _judge_efficiency(messages: list[Message]) -> str:
-    spans = [json.loads(line) for line in messages[-1]["content"].split("\n") if line.startswith("{")]
+def _judge_efficiency(prompt: str) -> str:
+    spans = [json.loads(line) for line in prompt.split("\n") if line.startswith("{")]
     misses_cache = any(span["repeat"] for span in spans)
     moves_much = any(len(span.get("inputs", "")) + len(span.get("outputs", "")) > _LARGE_PAYLOAD for span in spans)
     return ("optimal", "acceptable", "needs_improvement")[misses_cache + moves_much]
@@ -93,10 +104,7 @@ def _read_table_question(messages: list[Message]) -> str:
 
 
 WRITER = FunctionModel("offline-writer", _write)
-GUIDELINE_JUDGE = FunctionModel("offline-guideline-judge", _judge_guideline)
-RUBRIC_JUDGE = FunctionModel("offline-rubric-judge", _judge_rubric)
-EFFICIENCY_JUDGE = FunctionModel("offline-efficiency-judge", _judge_efficiency)
-TABLE_READER = FunctionModel("offline-table-reader", _read_table_question)
+JUDGE = FunctionModel("offline-judge", _judge)
 
 
 @dataclass

@@ -13,6 +13,8 @@ TOOLS_HEADING = (
     'To use tools, reply with nothing but {"tool_calls": [{"name": ..., "arguments": {...}}]}. These are available:'
 )
 
+MORE_ROWS_NOTICE = "There are more rows. Ask a narrower question, or for their number."
+
 # The answer of a request that has used up its steps.
 STEP_LIMIT_NOTICE = "Max iterations reached. Stopping."
 
@@ -29,6 +31,7 @@ HOOK_IN_POST = Guideline("hook_in_post", "The answer opens with a hook that draw
 ESCALATION_HANDLING = Guideline(
     "escalation_handling", "The answer acknowledges failed attempts, then escalates or offers something new."
 )
+GUIDELINES = (POLITE_TONE, HOOK_IN_POST, ESCALATION_HANDLING)
 
 GUIDELINE_TEMPLATE = (
     "Rule: {{ rule }}\nMessage: {{ inputs }}\nResponse: {{ outputs }}\n"

@@ -45,7 +45,7 @@ def _matching_papers(requests: DataFrame, papers: DataFrame) -> DataFrame:
     """Both sides become *facts*, such as 'year:2026'. A paper matches if it has every fact of the request."""
 
     def facts(terms: Column, authors: Column, year: Column) -> Column:
-        by_author = F.transform(authors, lambda name: F.concat(F.lit("author:"), name))
+        by_author = F.transform(F.coalesce(authors, F.array()), lambda name: F.concat(F.lit("author:"), name))
         return F.array_distinct(F.array_compact(F.concat(terms, by_author, F.array(F.concat(F.lit("year:"), year)))))
 
     request, any_paper = F.col("request"), F.lit("any:")

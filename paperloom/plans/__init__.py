@@ -9,9 +9,26 @@ Where SQL can state a plan's result, ``sql/<name>.sql`` does so in DuckDB's dial
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 from string import Template
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of this package that takes a session and a dataset folder."""
+    modules = [import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }
+
 
 def sql_names() -> list[str]:
     """The names of all statements and of the pieces that they share."""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.jobs.agent import MAX_STEPS, AgentLoop, RecordedAgent
+from paperloom.functions.text import has_content
+from paperloom.jobs import assistant
+from paperloom.jobs.agent import MAX_STEPS, AgentLoop, ChatAgent, RecordedAgent
 from paperloom.jobs.generation import generate_replies
 from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.monitoring import log_requests
@@ -69,6 +71,15 @@ def agent_tool_loop(spark: SparkSession, folder: str, max_steps: int = MAX_STEPS
     return loop.run(requests, RecordedAgent(events, max_steps), max_steps=max_steps)
 
 
+def agent_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Let the agent answer every non-blank question with both its tools: the chunk search and the paper table."""
+    data, writer = Dataset(spark, folder), ModelClient(Lake.scratch(spark), offline.WRITER)
+    search = assistant.keyword_search_tool(ChunkTable(data.read_spread("indexed_chunks")))
+    agent = ChatAgent(writer, [search, assistant.table_tool(data.read("papers"), writer)])
+    questions = data.read("questions").select("query_id", F.col("query_text").alias("question"))
+    return assistant.ask_agent(questions.where(has_content("question")), agent).drop("question")
+
+
 def batch_generate(spark: SparkSession, folder: str) -> DataFrame:
     """Get a reply to every request from a model that rate-limits some calls."""
     model = offline.Unreliable(offline.WRITER, refuses=10)

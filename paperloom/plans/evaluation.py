@@ -9,29 +9,25 @@ from paperloom.jobs.alignment import align_judge
 from paperloom.jobs.evaluation import log_recorded_runs
 from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline
-from paperloom.models.chat import ChatModel
-from paperloom.models.prompts import ESCALATION_HANDLING, HOOK_IN_POST, POLITE_TONE
+from paperloom.models.prompts import GUIDELINES
 from paperloom.operators import feedback, runs
-from paperloom.operators.traces import answer_lengths, in_experiment, post_compliance
+from paperloom.operators.traces import JUDGE_EXPERIMENT, answer_lengths, in_experiment, post_compliance
 from paperloom.sources.dataset import Dataset
 from paperloom.sources.lake import Lake
 
-# The experiment whose traces people rate in order to check the judges.
-JUDGE_EXPERIMENT = "judge_review"
-
 
 def _traces_and_assessments(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     data = Dataset(spark, folder)
     return data.read("traces"), data.read("assessments")
 
 
-def _fallible_judge(spark: SparkSession, model: ChatModel) -> ModelClient:
-    return ModelClient(Lake.scratch(spark), offline.Unreliable(model, garbles=8))
+def _fallible_judge(spark: SparkSession) -> ModelClient:
+    return ModelClient(Lake.scratch(spark), offline.Unreliable(offline.JUDGE, garbles=8))
 
 
 def word_count_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each recorded answer stays under the word limit."""
-    return answer_lengths(Dataset(spark, folder).read("traces"))
+    return answer_lengths(Dataset(spark, folder).read_spread("traces"))
 
 
 def post_format_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,15 +47,14 @@ def evaluation_regressions(spark: SparkSession, folder: str) -> DataFrame:
 
 def guideline_judge(spark: SparkSession, folder: str) -> DataFrame:
     """Have a judge check recorded answers against three guidelines, wherever no verdict exists yet."""
-    guidelines = [POLITE_TONE, HOOK_IN_POST, ESCALATION_HANDLING]
-    judge = _fallible_judge(spark, offline.GUIDELINE_JUDGE)
-    return judging.judge_guidelines(*_traces_and_assessments(spark, folder), guidelines, judge)
+    data, judge = Dataset(spark, folder), _fallible_judge(spark)
+    return judging.judge_guidelines(data.read_spread("traces"), data.read("assessments"), GUIDELINES, judge)
 
 
 def rubric_judge(spark: SparkSession, folder: str, experiment: str = JUDGE_EXPERIMENT) -> DataFrame:
     """Have a judge score an experiment's answers from 1 to 5."""
     traces = in_experiment(Dataset(spark, folder).read("traces"), experiment)
-    return judging.judge_rubric(traces, _fallible_judge(spark, offline.RUBRIC_JUDGE))
+    return judging.judge_rubric(traces, _fallible_judge(spark))
 
 
 def dual_assessed_traces(spark: SparkSession, folder: str) -> DataFrame:

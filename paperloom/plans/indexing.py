@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.jobs.embedding import store_embeddings
+from paperloom.jobs.indexing import store_embeddings
 from paperloom.models.embedders import HashingEmbedder
 from paperloom.operators.chunks import unique_chunks
 from paperloom.schemas import METADATA_COLUMNS
@@ -23,13 +23,14 @@ from paperloom.sources.dataset import Dataset
 from paperloom.sources.lake import Lake
 
 
-def _new_index(spark: SparkSession) -> SearchIndex:
+def new_index(spark: SparkSession) -> SearchIndex:
+    """An empty index under the shared folder."""
     return SearchIndex(spark, scratch_folder(spark, "index"), HashingEmbedder())
 
 
 def adopted_index(data: Dataset, with_keywords: bool = False) -> SearchIndex:
     """A new index that starts out as the dataset's indexed chunks."""
-    index = _new_index(data.spark)
+    index = new_index(data.spark)
     index.adopt(data.path("indexed_chunks"), with_keywords)
     return index
 
@@ -43,7 +44,7 @@ def built_cell_index(data: Dataset) -> CellIndex:
 
 def index_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the search index from all parsed documents and return its entries."""
-    data, index = Dataset(spark, folder), _new_index(spark)
+    data, index = Dataset(spark, folder), new_index(spark)
     index.build(unique_chunks(data.read_spread("parsed_docs"), data.read("papers")))
     return index.chunks.select("id", "paper_id", "text", "title", "year", "embedding")
 

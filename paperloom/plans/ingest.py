@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.config import Settings
+from paperloom.environment import Environment
 from paperloom.functions.identifiers import FILE_SUFFIX, document_name
-from paperloom.jobs.ingest import Ingest, open_index, range_start
+from paperloom.jobs.ingest import Ingest, range_start
 from paperloom.jobs.tables import CHUNKS, PAPERS, PARSED_DOCS
 from paperloom.operators.chunks import reconcile_batches
 from paperloom.operators.feed import submitted_between
@@ -40,14 +41,14 @@ def _trial_ingest(data: Dataset, *copied: TableSpec, environment: str = "dev") -
     )
     for table in copied:
         lake.table(table).append(data.read(table.name))
-    return settings.ingest(data.spark)
+    return Environment(data.spark, settings).ingest()
 
 
 def daily_ingest(spark: SparkSession, folder: str, minute: int = RUN_MINUTE, environment: str = "dev") -> DataFrame:
     """Run the daily job from feed to index, and return the chunks that it wrote."""
     data = Dataset(spark, folder)
     ingest = _trial_ingest(data, PAPERS, PARSED_DOCS, environment=environment)
-    open_index(ingest.lake, ingest.embedder).adopt(data.path("indexed_chunks"))
+    ingest.index().adopt(data.path("indexed_chunks"))
     ingest.run(minute)
     return ingest.lake.table(CHUNKS).read_partition(minute).select(*CHUNK_COLUMNS)
 

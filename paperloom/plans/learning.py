@@ -1,22 +1,19 @@
-"""Learning models from the tables. Each plan saves its model, loads it again and applies it to all rows."""
+"""Learning models from the tables. A model is saved to ``model_path``, by default under the shared folder."""
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperloom.jobs import training
 from paperloom.jobs.alignment import tune_rubric
-from paperloom.jobs.embedding import store_embeddings
+from paperloom.jobs.indexing import store_embeddings
 from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline
 from paperloom.models.latent import LatentEmbedder
-from paperloom.models.learned import JudgeCorrection, LearnedReranker, ToneScorer
-from paperloom.operators import training
-from paperloom.operators.traces import in_experiment
-from paperloom.plans.evaluation import JUDGE_EXPERIMENT
+from paperloom.operators.traces import JUDGE_EXPERIMENT, in_experiment
 from paperloom.plans.retrieval import HITS
 from paperloom.search.nearest import vector_hits
 from paperloom.search.ranking import YEAR_FILTER
@@ -26,19 +23,11 @@ from paperloom.sources.lake import Lake
 
 HOLDOUT_FROM = datetime(2026, 2, 6, tzinfo=UTC)
 
-Model = TypeVar("Model", LatentEmbedder, LearnedReranker, JudgeCorrection, ToneScorer)
-
-
-def _saved(spark: SparkSession, model: Model, model_path: str | None) -> Model:
-    path = model_path or scratch_folder(spark, "model")
-    model.save(spark, path)
-    return model.load(spark, path)
-
 
 def learned_embeddings(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Fit an embedder to the chunks' texts, so that semantic search needs no hosted model, and embed them."""
-    chunks = Dataset(spark, folder).read_spread("indexed_chunks")
-    return store_embeddings(Lake.scratch(spark), chunks, _saved(spark, LatentEmbedder.fit(chunks), model_path))
+    chunks, path = Dataset(spark, folder).read_spread("indexed_chunks"), model_path or scratch_folder(spark, "model")
+    return store_embeddings(Lake.scratch(spark), chunks, training.train_embedder(chunks, path))
 
 
 def semantic_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,36 +44,29 @@ def learned_reranker(
     spark: SparkSession, folder: str, holdout_from: datetime = HOLDOUT_FROM, model_path: str | None = None
 ) -> DataFrame:
     """Learn a reranker from people's relevance ratings, and score every rated pair of question and chunk."""
-    ratings, traces, chunks = map(Dataset(spark, folder).read, ["assessments", "traces", "indexed_chunks"])
-    examples = materialize(training.relevance_examples(ratings, traces, chunks, holdout_from))
-    reranker = _saved(spark, LearnedReranker.fit(examples.where(~F.col("held_out"))), model_path)
-    return examples.select("trace_id", "chunk_key", "label", "held_out", reranker(F.col("query_text")).alias("score"))
+    tables = map(Dataset(spark, folder).read, ["traces", "assessments", "indexed_chunks"])
+    return training.train_reranker(*tables, holdout_from, model_path or scratch_folder(spark, "model"))
 
 
 def learned_judge(
     spark: SparkSession, folder: str, holdout_from: datetime = HOLDOUT_FROM, model_path: str | None = None
 ) -> DataFrame:
     """Learn to correct the 1-to-5 judge from human ratings, and correct all of its scores."""
-    data = Dataset(spark, folder)
+    data, path = Dataset(spark, folder), model_path or scratch_folder(spark, "model")
     traces = in_experiment(data.read("traces"), JUDGE_EXPERIMENT)
-    examples = materialize(training.judged_examples(traces, data.read("assessments"), holdout_from))
-    rated = examples.where(~F.col("held_out") & F.col("human_score").isNotNull())
-    aligned = _saved(spark, JudgeCorrection.fit(rated), model_path)(F.col("judge_score"), F.col("answer"))
-    return examples.select("trace_id", "judge_score", "human_score", "held_out", aligned.alias("aligned_score"))
+    return training.train_judge_correction(traces, data.read("assessments"), holdout_from, path)
 
 
 def learned_tone_scorer(
     spark: SparkSession, folder: str, holdout_from: datetime = HOLDOUT_FROM, model_path: str | None = None
 ) -> DataFrame:
     """Learn a cheap stand-in for the tone judge from its verdicts, and score every answer."""
-    data = Dataset(spark, folder)
-    examples = materialize(training.tone_examples(data.read_spread("traces"), data.read("assessments"), holdout_from))
-    scorer = _saved(spark, ToneScorer.fit(examples.where(~F.col("held_out") & F.col("label").isNotNull())), model_path)
-    return examples.select("trace_id", "label", "held_out", scorer(F.col("answer")).alias("score"))
+    data, path = Dataset(spark, folder), model_path or scratch_folder(spark, "model")
+    return training.train_tone_scorer(data.read_spread("traces"), data.read("assessments"), holdout_from, path)
 
 
 def judge_prompt_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Improve the 1-to-5 judge's instructions step by step, and return how each candidate fared."""
     data = Dataset(spark, folder)
-    judge = ModelClient(Lake.scratch(spark), offline.RUBRIC_JUDGE)
+    judge = ModelClient(Lake.scratch(spark), offline.JUDGE)
     return tune_rubric(data.read("traces"), data.read("assessments"), judge, generations=2)

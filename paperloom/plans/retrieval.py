@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.jobs import generation
+from paperloom.jobs.indexing import cluster_index, open_search, update_cells
 from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline
-from paperloom.plans.indexing import adopted_index, built_cell_index
+from paperloom.plans.indexing import adopted_index, built_cell_index, new_index
 from paperloom.search import approximate
 from paperloom.search.hybrid import HybridSearch
 from paperloom.search.keywords import ChunkTable, keyword_hits
@@ -19,8 +20,8 @@ from paperloom.sources.lake import Lake
 
 HITS = 5
 
-# How many questions are also searched exactly: to choose the number of probes, and to check the outcome.
-TUNING_QUESTIONS, AUDIT_QUESTIONS = 32, 16
+# How many questions are also searched exactly, to check an approximate search.
+AUDIT_QUESTIONS = 16
 
 
 def _hybrid(data: Dataset) -> HybridSearch:
@@ -30,7 +31,7 @@ def _hybrid(data: Dataset) -> HybridSearch:
 def vector_search(spark: SparkSession, folder: str) -> DataFrame:
     """Each question's nearest chunks by cosine similarity, exactly."""
     data = Dataset(spark, folder)
-    return vector_hits(data.read("questions"), data.read("indexed_chunks"), HITS, YEAR_FILTER)
+    return vector_hits(data.read("questions"), data.read_spread("indexed_chunks"), HITS, YEAR_FILTER)
 
 
 def keyword_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,7 @@ def keyword_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_synced_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyword search as it runs in production: from stored postings, after the chunk changes are synced."""
+    """Keyword search from the stored postings instead of the texts, after the chunk changes are synced."""
     data = Dataset(spark, folder)
     index = adopted_index(data, with_keywords=True)
     index.sync(data.read("chunk_changes"))
@@ -59,6 +60,19 @@ def search_reranked(spark: SparkSession, folder: str) -> DataFrame:
     return _hybrid(data).reranked(data.read("questions"))
 
 
+def search_live_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole search as production runs it, on stored postings and cells that have followed the chunk changes.
+
+    The chunks are embedded anew, so that they, the changes and the questions all get vectors from one model.
+    """
+    data, index = Dataset(spark, folder), new_index(spark)
+    index.build(data.read("indexed_chunks"))
+    cluster_index(index)
+    index.sync(data.read("chunk_changes"))
+    update_cells(index)
+    return open_search(index).reranked(data.read("questions"))
+
+
 def latest_paper_on_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The newest paper among each question's hits."""
     data = Dataset(spark, folder)
@@ -76,7 +90,6 @@ def approx_vector_search(spark: SparkSession, folder: str, probes: int | None =
     """Build a cell index and search it. Without ``probes``, their number is tuned on a sample of the questions."""
     data = Dataset(spark, folder)
     index, queries = built_cell_index(data), as_queries(data.read("questions"), YEAR_FILTER)
-    probes = probes or index.tune(approximate.sample_queries(queries, TUNING_QUESTIONS), HITS)
     hits = materialize(index.search(queries, HITS, probes))
     index.report_recall(approximate.sample_queries(queries, AUDIT_QUESTIONS, seed=1), hits, HITS)
     return hits
@@ -84,4 +97,4 @@ def approx_vector_search(spark: SparkSession, folder: str, probes: int | None =
 
 def related_papers(spark: SparkSession, folder: str) -> DataFrame:
     """Each paper's closest other papers, as further context for the agent."""
-    return approximate.related_papers(Dataset(spark, folder).read("indexed_chunks"), HITS)
+    return approximate.related_papers(Dataset(spark, folder).read_spread("indexed_chunks"), HITS)

@@ -10,10 +10,6 @@ from paperloom.operators.joins import union_all
 from paperloom.sources.dataset import Dataset
 from paperloom.sources.lake import Lake
 
-# The paper columns of which a model is shown examples, and those whose values it can look up.
-EXAMPLE_COLUMNS = ("paper_id", "title", "summary", "pdf_url", "published", "processed", "volume_path", "ingest_ts")
-DICTIONARY_COLUMNS = ("title", "summary", "pdf_url", "volume_path")
-
 
 def _chunk_lengths(spark: SparkSession, folder: str) -> DataFrame:
     return lengths.chunk_lengths(Dataset(spark, folder).read_spread("parsed_docs"))
@@ -46,12 +42,13 @@ def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Five example values of each paper column."""
-    return profiles.column_examples(Dataset(spark, folder).read("papers"), EXAMPLE_COLUMNS)
+    return profiles.column_examples(Dataset(spark, folder).read("papers"), profiles.EXAMPLE_COLUMNS)
 
 
 def value_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return every value of the paper table's text columns, with how often it occurs."""
-    return store_value_dictionary(Lake.scratch(spark), Dataset(spark, folder).read("papers"), DICTIONARY_COLUMNS)
+    table = Dataset(spark, folder).read("papers")
+    return store_value_dictionary(Lake.scratch(spark), table, profiles.DICTIONARY_COLUMNS)
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:

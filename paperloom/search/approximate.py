@@ -18,21 +18,26 @@ from pyspark.sql import functions as F
 from paperloom.functions.vectors import is_usable, vector_sum
 from paperloom.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
 from paperloom.operators.groups import top_k
+from paperloom.operators.joins import union_all
 from paperloom.operators.tasks import Batches, map_batches
 from paperloom.schemas import EMBEDDING_DIMENSIONS
 from paperloom.search.cells import Cells, closeness, fit_cells, with_cells, with_nearest_cells
 from paperloom.search.nearest import nearest
 from paperloom.search.ranking import NO_FILTER, SCORE_STEPS
 from paperloom.session import materialize
-from paperloom.sources.layers import LayeredStore, LayeredTable
+from paperloom.sources.layers import LayeredStore, LayeredTable, newest_wins
 
 log = logging.getLogger(__name__)
 
 TARGET_RECALL = 0.98
+TUNING_QUERIES = 32
 
+# An id that has left the index has a row without a cell.
 _TABLES = {
     "centres": LayeredTable("cell int, centre array<double>"),
-    "members": LayeredTable("id string, scope string, features array<float>, cell int, distance double"),
+    "members": LayeredTable(
+        "id string, scope string, features array<float>, cell int, distance double", newest_wins("id", nullable=False)
+    ),
 }
 _TUNING_PAPERS = 200
 _MEAN_BITS = 36
@@ -44,27 +49,47 @@ class CellIndex:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = LayeredStore(spark, root, _TABLES)
 
-    def build(self, members: DataFrame) -> None:
+    @property
+    def revision(self) -> int | None:
+        """The state of their source that the members reflect, if ``build`` or ``update`` was told."""
+        return self.store.properties.get("revision")
+
+    def build(self, members: DataFrame, revision: int | None = None) -> None:
         """Cluster the members and replace the stored index."""
         members = materialize(members)
         cells = fit_cells(members)
         centres = pa.table({"cell": np.arange(len(cells.centres)), "centre": to_lists(cells.centres)})
-        by_cell = _sorted_by_cell(members, cells)
-        self.store.commit({"centres": self.store.spark.createDataFrame(centres), "members": by_cell}, replace=True)
+        layers = {"centres": self.store.spark.createDataFrame(centres), "members": _sorted_by_cell(members, cells)}
+        self.store.commit(layers, replace=True, revision=revision, probes=None)
+
+    def update(self, members: DataFrame, gone: DataFrame, revision: int | None = None) -> None:
+        """Put new and changed members into the nearest of the present cells, and take out each ``id`` in ``gone``."""
+        centres = self.centres()
+        if len(centres) == 0:
+            self.build(members, revision)
+        else:
+            placed = _sorted_by_cell(members, Cells(centres, centres))
+            self.store.commit({"members": union_all([placed, gone.select("id")])}, revision=revision)
 
     def members(self) -> DataFrame:
-        return self.store.read("members")
+        return self.store.read("members").where(F.col("cell").isNotNull())
 
     def centres(self) -> np.ndarray:
         return to_matrix(self.store.read("centres").toArrow().sort_by("cell")["centre"])
 
-    def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """The ``k`` best members in each query's ``probes`` nearest cells. Visiting all cells is exact search."""
+    def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
+        """The ``k`` best members in each query's ``probes`` nearest cells. Visiting all cells is exact search.
+
+        By default it is the number that ``tune`` stored last. The first such search tunes it on its own queries.
+        """
+        probes = probes or self.store.properties.get("probes") or self.tune(sample_queries(queries, TUNING_QUERIES), k)
         return _search_cells(queries, self.members().drop("distance"), self.centres(), k, probes)
 
     def tune(self, sample: DataFrame, k: int, recall: float = TARGET_RECALL) -> int:
-        """The number of probes that finds this share of the sample's true neighbours."""
-        return _probes_for_recall(sample, self.members().drop("distance"), self.centres(), k, recall)
+        """Store and return the number of probes that finds this share of the sample's true neighbours."""
+        probes = _probes_for_recall(sample, self.members().drop("distance"), self.centres(), k, recall)
+        self.store.commit({}, probes=probes)
+        return probes
 
     def report_recall(self, sample: DataFrame, hits: DataFrame, k: int) -> float | None:
         """Measure, log and store the share of the sample's hits that exact search would not improve on."""
@@ -118,6 +143,7 @@ def paper_vectors(chunks: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) ->
         map_batches(usable, partial_sums, "id string, features array<double>")
         .groupBy("id")
         .agg(vector_sum("features", dimensions))
+        .withColumn("features", F.col("features").cast("array<float>"))
         .where(F.exists("features", lambda value: value != 0))
     )
 

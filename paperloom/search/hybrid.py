@@ -1,6 +1,6 @@
 """Hybrid search: vector and keyword hits fused into one ranking, then reranked.
 
-Questions have the columns ``query_id``, ``query_text`` and ``query_vector``.
+Questions have the columns ``query_id``, ``query_text`` and, unless the search embeds them itself, ``query_vector``.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import distinct_terms
+from paperloom.models.embedders import Embedder
 from paperloom.operators.groups import top_k
 from paperloom.operators.joins import broadcast_if_small, is_negligible, narrowed_to, union_all
 from paperloom.operators.papers import current_papers
 from paperloom.schemas import EMBEDDING_DIMENSIONS
+from paperloom.search.approximate import CellIndex
 from paperloom.search.keywords import Corpus, keyword_hits
-from paperloom.search.nearest import vector_hits
+from paperloom.search.nearest import as_queries, vector_hits
 from paperloom.search.ranking import NO_FILTER, SearchFilter, best_hits, comparable
 from paperloom.session import materialize
 
@@ -51,13 +53,22 @@ def with_chunk_columns(hits: DataFrame, chunks: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HybridSearch:
-    """A search over one corpus that returns ``hits`` per question, out of ``candidates`` from each half."""
+    """A search over one corpus that returns ``hits`` per question, out of ``candidates`` from each half.
+
+    Attributes:
+        embedder: the model that made the corpus's vectors, if questions come without one.
+        cells: a cell index of the corpus under the same filter. It makes the vector half approximate and far cheaper.
+        reranker: what ``reranked`` uses unless it is given another.
+    """
 
     corpus: Corpus
     search_filter: SearchFilter = NO_FILTER
     hits: int = 5
     candidates: int = 50
     dimensions: int = EMBEDDING_DIMENSIONS
+    embedder: Embedder | None = None
+    cells: CellIndex | None = None
+    reranker: Reranker | None = None
 
     def fused(self, questions: DataFrame) -> DataFrame:
         """The best hits by fused ``score``, with their ``vector_rank`` and ``keyword_rank`` where they have one."""
@@ -69,7 +80,7 @@ class HybridSearch:
         """The best of all candidates by the reranker's ``score``, then the fused one, with the chosen columns."""
         candidates = self._candidates(questions).select("query_id", "id", comparable("score").alias("_fused"))
         asked = candidates.join(questions.select("query_id", "query_text"), "query_id")
-        score = (reranker or coverage_reranker())(F.col("query_text"))
+        score = (reranker or self.reranker or coverage_reranker())(F.col("query_text"))
         scored = with_chunk_columns(asked, self.corpus.chunks).withColumn("score", score)
         best = top_k(scored, ["query_id"], [F.desc("score"), F.desc("_fused"), "id"], self.hits)
         return best.select("query_id", "rank", *columns, "score")
@@ -87,9 +98,8 @@ class HybridSearch:
         return latest.select("query_id", "paper_id", "title", "published", "best_rank", "hits")
 
     def _candidates(self, questions: DataFrame) -> DataFrame:
-        by_vector = vector_hits(questions, self.corpus.chunks, self.candidates, self.search_filter, self.dimensions)
         by_keyword = keyword_hits(questions, self.corpus, self.candidates, self.search_filter)
-        lists = {"vector_rank": by_vector, "keyword_rank": by_keyword}
+        lists = {"vector_rank": self._by_vector(questions), "keyword_rank": by_keyword}
         score = sum(F.coalesce(1.0 / (F.col(rank) + FUSION_OFFSET), F.lit(0.0)) for rank in lists)
         return (
             union_all(hits.select("query_id", "id", F.col("rank").alias(rank)) for rank, hits in lists.items())
@@ -97,3 +107,11 @@ class HybridSearch:
             .agg(*[F.min(rank).alias(rank) for rank in lists])
             .select("query_id", "id", score.alias("score"), *lists)
         )
+
+    def _by_vector(self, questions: DataFrame) -> DataFrame:
+        dimensions = self.embedder.dimensions if self.embedder else self.dimensions
+        if self.embedder:
+            questions = materialize(questions.withColumn("query_vector", self.embedder.embed(F.col("query_text"))))
+        if self.cells:
+            return self.cells.search(as_queries(questions, self.search_filter, dimensions), self.candidates)
+        return vector_hits(questions, self.corpus.chunks, self.candidates, self.search_filter, dimensions)

@@ -72,7 +72,7 @@ class SearchIndex:
         return self._entries().where("live").drop("live")
 
     def changed_since(self, revision: int) -> DataFrame:
-        """The entries written after a revision. Those of deleted chunks are not ``live``."""
+        """The entries written after a revision. Those of deleted chunks are not ``live`` and have no vector."""
         return self._entries(lambda layer: layer.where(F.col("revision") > revision))
 
     def term_counts(self) -> DataFrame:

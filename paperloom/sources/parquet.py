@@ -8,12 +8,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperloom.sources.storage import Location
 
 _BUCKET_COUNT = re.compile(r"-in-(\d+)-buckets$")
 _BYTES_WORTH_A_TASK = 256 * 1024
+_NEIGHBOUR_BITS = 5
 
 
 def writer_options(schema: StructType) -> dict[str, str]:
@@ -32,7 +34,9 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     if location.is_file():
         tasks = min(rows.sparkSession.sparkContext.defaultParallelism, location.size() // _BYTES_WORTH_A_TASK)
         if tasks > 2 * location.row_groups():
-            return rows.repartition(tasks)
+            # Neighbours stay together, which compresses well and, unlike dealing in turn, takes no sort.
+            turn = F.shiftright("_metadata.row_index", _NEIGHBOUR_BITS).cast("int")
+            return rows.repartitionById(tasks, turn)
     return rows
 
 

@@ -1,59 +1,172 @@
-"""The command line, from a settings file to stored results."""
+"""The command line, from a settings file to stored results. The questions are made up for these tests."""
 
 import uuid
+from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paperloom.cli import main
-from paperloom.config import Settings
+from paperloom.config import ENVIRONMENTS, Settings
+from paperloom.environment import Environment
+from paperloom.jobs import alignment, tables
 from paperloom.jobs.evaluation import metrics_table
-from paperloom.jobs.tables import EVALUATION_ANSWERS, PAPERS
+from paperloom.models.prompts import RUBRIC_TEMPLATE
 from paperloom.plans import equivalent_sql
+from paperloom.session import materialize
 from tests.comparing import assert_same_rows, rows, sql_rows, values
+from tests.datasets import document
+
+FIRST_RUN, SECOND_RUN = "202603020500", "202603030500"
+
+
+@dataclass
+class Deployment:
+    """A settings file for an empty lake whose feed, file host and logs are those of a dataset."""
+
+    spark: SparkSession
+    folder: Path
+    dataset: str
+
+    def __post_init__(self):
+        self.config = self.folder / "paperloom.toml"
+        self.config.write_text(f"""
+            [shared]
+            feed = "{self.dataset}/feed_entries.parquet"
+            feed_format = "parquet"
+            logs = "{self.dataset}"
+            root = "overridden"
+
+            [dev]
+            namespace = "test_{uuid.uuid4().hex}"
+            root = "{self.folder}/the lake"
+            recorded_downloads = "{self.dataset}/downloads.parquet"
+            download_limits = {{ concurrency = 2, per_second = 10000 }}
+        """)
+
+    @property
+    def env(self) -> Environment:
+        return Environment(self.spark, Settings.load(self.config))
+
+    def configure(self, **settings):
+        with self.config.open("a") as config:
+            config.writelines(f'{name} = "{value}"\n' for name, value in settings.items())
+
+    def questions(self, *lines) -> Path:
+        path = self.folder / f"{uuid.uuid4().hex}.txt"
+        path.write_text("\n".join(lines))
+        return path
+
+    def run(self, *arguments):
+        main([*map(str, arguments), "--config", str(self.config)])
+
+    def result(self, *arguments) -> DataFrame:
+        output = self.folder / uuid.uuid4().hex
+        self.run(*arguments, "--output", output)
+        return self.spark.read.parquet(str(output))
+
+
+@pytest.fixture
+def fresh(spark, sample, tmp_path):
+    return Deployment(spark, tmp_path, sample)
 
 
 @pytest.fixture
-def config(sample, tmp_path):
-    path = tmp_path / "paperloom.toml"
-    path.write_text(f"""
-        [shared]
-        feed = "{sample}/feed_entries.parquet"
-        feed_format = "parquet"
-        root = "overridden"
-
-        [dev]
-        namespace = "test_{uuid.uuid4().hex}"
-        root = "{tmp_path}/the lake"
-        recorded_downloads = "{sample}/downloads.parquet"
-        download_limits = {{ concurrency = 2, per_second = 10000 }}
-    """)
-    return str(path)
-
-
-def test_ingest_then_evaluate(spark, sample, config, tmp_path, capsys):
-    (tmp_path / "questions.txt").write_text("What is new in the field?\n")
-    main(["ingest", "--config", config, "--minute", "202603020500"])
-    main(["evaluate", str(tmp_path / "questions.txt"), "--config", config, "--git-sha", "abc"])
-
-    lake = Settings.load(config).lake(spark)
-    stored = values(lake.table(PAPERS).read(), "paper_id")
+def ingested(fresh):
+    fresh.run("ingest", "--minute", FIRST_RUN)
+    return fresh
+
+
+def longest_chunk(chunks):
+    return chunks.orderBy(F.length("text").desc(), "id").first()
+
+
+def test_ingest_then_evaluate(ingested, sample, capsys):
+    ingested.run("evaluate", ingested.questions("What is new in the field?"), "--git-sha", "abc")
+
+    stored = values(ingested.env.papers(), "paper_id")
     assert set(stored) == {row["paper_id"] for row in sql_rows(equivalent_sql("ingest_first_run"), sample)}
-    [answer] = values(lake.table(EVALUATION_ANSWERS).read(), "answer")
+    [answer] = values(ingested.env.lake.table(tables.EVALUATION_ANSWERS).read(), "answer")
     assert any(f"[{paper}]" in answer for paper in stored)
-    assert values(metrics_table(lake).read(), "run_id", "git_sha", "scored") == [("local", "abc", 1)] * 3
+    assert values(metrics_table(ingested.env.lake).read(), "run_id", "git_sha", "scored") == [("local", "abc", 1)] * 3
     assert "word_count_check" in capsys.readouterr().out
+    counted = ingested.result("ask-table", ingested.questions("How many papers are there?"))
+    assert values(counted, "papers") == [len(stored)]
+
+
+def test_the_next_ingest_keeps_the_cells_current(ingested):
+    ingested.run("cluster-index")
+    ingested.run("ingest", "--minute", SECOND_RUN)
+
+    assert ingested.env.search().cells is not None
+    new = longest_chunk(ingested.env.lake.table(tables.CHUNKS).read_partition(int(SECOND_RUN)))
+    question = ingested.questions(new["text"])
+    assert values(ingested.result("search", question, "--hits", 1, "--year", new["year"]), "id") == [new["id"]]
+
+
+def test_corrected_parser_output_reaches_the_index(ingested):
+    documents = ingested.env.lake.table(tables.PARSED_DOCS)
+    corrected = F.lit(document({"id": 1, "type": "text", "content": "corrected"}))
+    documents.replace_partition(materialize(documents.read().withColumn("parsed_content", corrected)), int(FIRST_RUN))
+    ingested.run("backfill")
+    ingested.run("sync-index", "--compare")
+
+    chunks = values(ingested.env.lake.table(tables.CHUNKS).read(), "id", "text", "title")
+    assert values(ingested.env.index().chunks, "id", "text", "title") == chunks
+    assert {text for _, text, _ in chunks} == {"corrected"}
+
+
+def test_a_learned_embedder_gets_an_index_of_its_own(ingested):
+    ids = values(ingested.env.index().chunks, "id")
+    ingested.run("train", "embedder", ingested.folder / "embedder")
+    ingested.configure(learned_embedder=ingested.folder / "embedder")
+    with pytest.raises(ValueError, match="was embedded with"):
+        ingested.run("sync-index")
+
+    ingested.configure(index="learned")
+    ingested.run("sync-index")
+    assert values(ingested.env.index().chunks, "id") == ids
+
+
+def test_judging_again_adds_no_verdicts(fresh):
+    fresh.run("judge")
+    verdicts = values(fresh.env.assessments(), "assessment_id")
+    fresh.run("judge")
+    assert values(fresh.env.assessments(), "assessment_id") == verdicts
+    assert len(verdicts) == len(set(verdicts)) > fresh.env.log("assessments").count()
+
+
+def test_the_tuned_rubric_becomes_the_current_one(fresh):
+    assert alignment.current_rubric(fresh.env.lake) == RUBRIC_TEMPLATE
+    [chosen] = values(fresh.result("tune-judge", "--generations", 1).where("chosen"), "instructions")
+    assert alignment.current_rubric(fresh.env.lake) == chosen != RUBRIC_TEMPLATE
+
+
+@pytest.mark.parametrize(
+    "command, statement",
+    [("align-judge", "judge_alignment"), ("log-runs", "evaluate_recorded_runs"), ("store-traces", "assemble_traces")],
+)
+def test_commands_on_the_logs_match_their_sql(fresh, sample, command, statement):
+    assert_same_rows(rows(fresh.result(command)), sql_rows(equivalent_sql(statement), sample))
 
 
 def test_a_plan_writes_its_result(spark, sample, tmp_path):
-    main(["plan", "latest_papers", sample, "--output", str(tmp_path / "result")])
-    assert_same_rows(
-        rows(spark.read.parquet(str(tmp_path / "result"))), sql_rows(equivalent_sql("latest_papers"), sample)
-    )
+    output = str(tmp_path / "result")
+    main(["plan", "latest_papers", sample, "--output", output])
+    assert_same_rows(rows(spark.read.parquet(output)), sql_rows(equivalent_sql("latest_papers"), sample))
 
 
-def test_unknown_and_undefined_environments_are_refused(config):
+def test_unknown_and_undefined_environments_are_refused(fresh):
     with pytest.raises(SystemExit):
-        main(["ingest", "--config", config, "--env", "shared"])
+        fresh.run("ingest", "--env", "shared")
     for environment in ("shared", "prd"):
         with pytest.raises(ValueError, match=environment):
-            Settings.load(config, environment)
+            Settings.load(fresh.config, environment)
+
+
+@pytest.mark.parametrize("environment", ENVIRONMENTS)
+def test_the_example_settings_load(environment):
+    settings = Settings.load(Path(__file__).parent.parent / "paperloom.example.toml", environment)
+    assert settings.namespace.endswith(environment)

@@ -110,11 +110,10 @@ def test_ordinary_ids_name_their_file(spark):
 
 def test_any_name_gives_a_safe_path_and_comes_back(spark):
     names = [*FEED_ONLY_IDS, "/etc/passwd", "a/../../b", "http://host/x?y=1", "@/@", "水" * 200, "a" * 200 + "/b", "a\n"]
-    for path in evaluate(spark, lambda name: identifiers.document_path("/run", name), names):
+    paths = evaluate(spark, lambda name: identifiers.document_path("/run", name), names)
+    for path in paths:
         assert all(re.fullmatch(r"[^._:*][^:*]{0,250}", segment) for segment in path.split("/")[1:]), path
-    assert evaluate(
-        spark, lambda name: identifiers.document_name("/run", identifiers.document_path("/run", name)), names
-    ) == names
+    assert evaluate(spark, lambda path: identifiers.document_name("/run", path), paths) == names
 
 
 def test_times_are_utc_while_the_sessions_clock_is_set_back(spark):
@@ -139,6 +138,14 @@ def test_only_a_json_string_is_a_string_field(spark):
     check(spark, lambda raw: json_text.field(json_text.any_object(raw), "q"), cases | {' {"q": "\\u00e9"}\n': "é"})
 
 
+def test_a_very_long_json_string_is_read_whole(spark):
+    def length_read_back(size):
+        written = F.concat(F.lit('{"q": "'), F.repeat(F.lit("x"), size), F.lit('"}'))
+        return F.length(json_text.typed_object(written, "q: string")["q"])
+
+    check(spark, length_read_back, {21_000_000: 21_000_000}, "int")
+
+
 def test_template_values_go_in_literally(spark):
     def fill(value):
         return scoring.fill_template("{{ inputs }}|{{outputs}}", inputs=value, outputs=F.lit("o"))

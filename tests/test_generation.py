@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from paperloom.jobs import generation, monitoring, tables
+from paperloom.jobs import assistant, generation, monitoring, tables
 from paperloom.jobs.agent import AgentLoop, ChatAgent
 from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline, prompts
@@ -21,7 +21,7 @@ from paperloom.search.hybrid import HybridSearch
 from paperloom.search.keywords import ChunkTable
 from paperloom.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, rows, sql_rows, values
-from tests.datasets import NOON, frame, read_rows
+from tests.datasets import NOON, frame, read_rows, write_dataset
 
 QUICK_RETRIES = CallLimits(attempts=3, first_wait=0)
 DOUBLER = tools.Tool(
@@ -58,9 +58,8 @@ def requests(spark, *said):
 
 def test_failures_mark_their_row_and_a_restart_sends_only_those(spark, lake, tmp_path):
     asked = requests(spark, "hi", "hi", "busy", "swamped", "broken")
-    ailing = generation.generate_replies(
-        asked, ModelClient(lake, Echo(tmp_path / "first", healthy=False), QUICK_RETRIES)
-    )
+    unhealthy = ModelClient(lake, Echo(tmp_path / "first", healthy=False), QUICK_RETRIES)
+    ailing = generation.generate_replies(asked, unhealthy)
     assert [status for _, status in values(ailing, "request_id", "status")] == ["ok", "ok", "ok", "failed", "failed"]
     assert Echo(tmp_path / "first").calls() == ["broken", *["busy"] * 3, "hi", *["swamped"] * 3]
 
@@ -144,9 +143,8 @@ def test_the_loop_runs_simultaneous_calls_and_resumes(spark, lake):
     assert values(paused, "status") == ["failed", "step_limit", "step_limit"]
 
     loop = AgentLoop(spark, root)
-    assert values(
-        loop.run(asked, chat, max_steps=3), "request_id", "model_steps", "tool_steps", "status", "answer"
-    ) == [
+    resumed = loop.run(asked, chat, max_steps=3)
+    assert values(resumed, "request_id", "model_steps", "tool_steps", "status", "answer") == [
         ("r0", 2, 1, "answered", "42 & error: unknown_tool"),
         ("r1", 2, 1, "step_limit", prompts.STEP_LIMIT_NOTICE),
         ("r2", 1, 0, "failed", None),
@@ -156,15 +154,42 @@ def test_the_loop_runs_simultaneous_calls_and_resumes(spark, lake):
     assert [kind for _, _, kind in values(history, "step", "position", "type")] == kinds
 
 
-def test_questions_and_follow_ups_about_the_paper_table(spark, lake):
+@pytest.fixture
+def papers():
     def paper(paper_id, title, published, *authors):
         return dict(paper_id=paper_id, title=title, published=published, authors=authors, processed=1, ingest_ts=NOON)
 
-    papers = [
+    return [
         paper("old", "Vector search", 202501010000, "Ann"),
         paper("mid", "Search by vector", 202601010000, "Ann", "Bo"),
         paper("new", "Search", 202602010000, "Bo"),
     ]
+
+
+def test_the_table_tool_says_when_it_has_more_rows_or_none(spark, lake, papers):
+    tool = assistant.table_tool(frame(spark, "papers", papers), ModelClient(lake, offline.WRITER), shown_rows=1)
+    asked = ["Anything on cooking?", "How many papers?", "Papers on vector search?"]
+    calls = [{"tool_name": tool.name, "arguments": json.dumps({"question": question})} for question in asked]
+    results = tools.dispatch(frame(spark, "tool_name string, arguments string", calls), [tool])
+    assert [result for _, result in values(results, "arguments", "result")] == [
+        ["no_rows"],
+        ['{"papers":3}'],
+        ['{"paper_id":"mid","title":"Search by vector","published":202601010000}', prompts.MORE_ROWS_NOTICE],
+    ]
+
+
+def test_the_agent_answers_from_both_of_its_tools(spark, papers, tmp_path):
+    asked = ["Papers on vector?", "Papers on vector?", "Cooking?", " ", None]
+    chunks = [{"id": "c", "paper_id": "indexed", "text": "a vector"}, {"id": "d", "paper_id": "", "text": ""}]
+    questions = [{"query_id": n, "query_text": text} for n, text in enumerate(asked)]
+    folder = write_dataset(tmp_path, papers=papers * 2, indexed_chunks=chunks, questions=questions)
+    answers = agent.agent_answers(spark, folder)
+    cited = {query: re.findall(r"\[(.*?)\]", answer) for query, answer in values(answers, "query_id", "answer")}
+    assert cited == {0: ["indexed", "mid", "old"], 1: ["indexed", "mid", "old"], 2: []}
+    assert set(values(answers, "model_steps", "tool_steps", "status")) == {(2, 1, "answered")}
+
+
+def test_questions_and_follow_ups_about_the_paper_table(spark, lake, papers):
     conversations = [
         ["Show the last 2 papers"],
         ["Show the last 2 papers", "Who wrote them?"],
@@ -178,7 +203,7 @@ def test_questions_and_follow_ups_about_the_paper_table(spark, lake):
     answers = generation.answer_table_questions(
         frame(spark, "n int, query_text string, earlier array<string>", asked),
         frame(spark, "papers", papers * 2),
-        ModelClient(lake, offline.TABLE_READER),
+        ModelClient(lake, offline.WRITER),
     )
     assert values(answers, "n", "status", "paper_id", "author", "papers") == [
         (0, "answered", "mid", None, None),

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from paperloom.jobs import chunking, tables
-from paperloom.jobs.ingest import Ingest, high_water_mark, open_index
+from paperloom.jobs.ingest import Ingest, high_water_mark
 from paperloom.models.embedders import HashingEmbedder
 from paperloom.operators.documents import document_elements
 from paperloom.operators.parsing import Block, layout_parser
@@ -70,7 +70,7 @@ def assert_monday_is_complete(ingest):
     ]
     assert lake.table(tables.PARSED_DOCS).read().count() == 2
     assert values(lake.table(tables.CHUNKS).read(), "id", "text") == CHUNKS
-    assert values(open_index(lake, ingest.embedder).chunks, "id", "text") == CHUNKS
+    assert values(ingest.index().chunks, "id", "text") == CHUNKS
 
 
 def test_a_run_accounts_for_every_paper_and_can_be_repeated(ingest):
@@ -87,7 +87,7 @@ def test_a_run_accounts_for_every_paper_and_can_be_repeated(ingest):
     failed = ingest.lake.table(tables.FAILED_DOWNLOADS).read()
     assert values(failed, "paper_id", "last_status") == [("flaky", None), ("gone", 404)]
     assert values(ingest.lake.table(tables.UNREADABLE_FILES).read(), "error") == ["empty file", "not valid UTF-8"]
-    assert open_index(ingest.lake, ingest.embedder).synced_version == MONDAY
+    assert ingest.index().synced_version == MONDAY
 
 
 def test_a_run_that_crashes_after_every_write_still_ends_whole(ingest):
@@ -119,7 +119,7 @@ def test_catching_up_makes_papers_searchable_and_leaves_the_mark(ingest):
     assert values(ingest.catch_up(), "paper_id") == ["gone"]
     papers = ingest.lake.table(tables.PAPERS).read()
     assert values(papers, "paper_id") == sorted([*FILES, "flaky"]) and high_water_mark(papers) == MONDAY
-    assert values(open_index(ingest.lake, ingest.embedder).chunks, "id", "text") == [("flaky_0", "at last"), *CHUNKS]
+    assert values(ingest.index().chunks, "id", "text") == [("flaky_0", "at last"), *CHUNKS]
 
 
 def test_chunking_a_batch_again_replaces_only_that_batch(spark, lake):
@@ -135,9 +135,8 @@ def test_chunking_a_batch_again_replaces_only_that_batch(spark, lake):
         chunking.chunk_batch(lake, 2)
     assert values(lake.table(tables.CHUNKS).read(), "id") == ["p1_1", "p2_1"]
     assert values(lake.table(tables.QUARANTINED_DOCS).read(), "parsed_content", "reason") == [("{cut", "malformed")]
-    assert values(
-        chunking.chunk_inserts(lake, after=1), "id", "change_type", "commit_version"
-    ) == [("p2_1", "insert", 2)]
+    inserts = chunking.chunk_inserts(lake, after=1)
+    assert values(inserts, "id", "change_type", "commit_version") == [("p2_1", "insert", 2)]
 
 
 def test_a_callers_layout_parser_yields_reading_order(spark, lake, tmp_path):

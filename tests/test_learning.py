@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paperloom.jobs import training
 from paperloom.models.latent import LatentEmbedder
 from paperloom.models.learned import JudgeCorrection, LearnedReranker, ToneScorer
 from paperloom.plans import equivalent_sql, learning
@@ -27,7 +28,9 @@ def chance_of_being_greater(scores, others):
 def held_out_area_under_curve(scored):
     held_out = [row for row in rows(scored) if row["held_out"] and row["label"] is not None]
     assert len(held_out) >= 300 and all(0 <= row["score"] <= 1 for row in held_out)
-    return chance_of_being_greater(*([row["score"] for row in held_out if row["label"] == label] for label in (1, 0)))
+    area = chance_of_being_greater(*([row["score"] for row in held_out if row["label"] == label] for label in (1, 0)))
+    assert tuple(training.ranking_quality(scored).first()) == pytest.approx((len(held_out), area))
+    return area
 
 
 def test_the_saved_reranker_separates_held_out_ratings_and_reranks(spark, large_sample, tmp_path):
@@ -44,19 +47,21 @@ def test_the_saved_tone_scorer_separates_held_out_verdicts(spark, large_sample,
     assert held_out_area_under_curve(learning.learned_tone_scorer(spark, large_sample, model_path=path)) >= 0.75
     # Both answers are made up for the test.
     answers = frame(spark, "answer string", [{"answer": "Obviously nonsense. Whatever."}, {"answer": "Thanks!"}])
-    assert [
-        row[0] for row in answers.select(ToneScorer.load(spark, path).passes(F.col("answer"))).collect()
-    ] == [False, True]
+    verdicts = answers.select(ToneScorer.load(spark, path).passes(F.col("answer")))
+    assert [row[0] for row in verdicts.collect()] == [False, True]
 
 
 def test_the_corrected_judge_is_closer_to_held_out_people(spark, large_sample):
-    rated = [row for row in rows(learning.learned_judge(spark, large_sample)) if row["held_out"] and row["human_score"]]
+    aligned = learning.learned_judge(spark, large_sample)
+    rated = [row for row in rows(aligned) if row["held_out"] and row["human_score"]]
 
     def error(score):
         return np.sqrt(np.mean([(row[score] - row["human_score"]) ** 2 for row in rated]))
 
     assert len(rated) >= 100 and all(1 <= row["aligned_score"] <= 5 for row in rated)
     assert error("aligned_score") <= 0.9 * error("judge_score")
+    reported = training.correction_quality(aligned).first()
+    assert tuple(reported) == pytest.approx((len(rated), error("judge_score"), error("aligned_score")))
 
 
 @pytest.mark.parametrize("plan, examples, score", SCORED_PLANS)
@@ -99,9 +104,8 @@ def test_learned_embeddings_bring_a_papers_chunks_together(spark, large_sample):
 
     paper = np.unique([chunks[row["id"]]["paper_id"] for row in embedded], return_inverse=True)[1]
     left, right = np.random.default_rng(0).integers(len(paper), size=(2, 5_000_000))
-    same, other = np.flatnonzero((paper[left] == paper[right]) & (left != right)), np.flatnonzero(
-        paper[left] != paper[right]
-    )
+    same = np.flatnonzero((paper[left] == paper[right]) & (left != right))
+    other = np.flatnonzero(paper[left] != paper[right])
     products = [(vectors[left[pairs]] * vectors[right[pairs]]).sum(axis=1) for pairs in (same, other[: len(same)])]
     assert chance_of_being_greater(*products) >= 0.75
 

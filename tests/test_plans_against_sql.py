@@ -3,10 +3,9 @@
 import pytest
 
 from paperloom import plans
-from paperloom.cli import available_plans
 from tests.comparing import assert_same_rows, rows, sql_rows
 
-PLANS = available_plans()
+PLANS = plans.available_plans()
 WITH_SQL = sorted(set(PLANS) & set(plans.sql_names()))
 
 # Plans that return rows of their own, or take another path, when there is nothing to read.

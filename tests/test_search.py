@@ -7,13 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paperloom.jobs.indexing import cluster_index, open_search, update_cells
+from paperloom.models.embedders import HashingEmbedder
 from paperloom.operators import joins
 from paperloom.plans import equivalent_sql, indexing, retrieval
 from paperloom.search import approximate, tiles
 from paperloom.search.cells import fit_cells, with_cells
 from paperloom.search.hybrid import HybridSearch, coverage_reranker
 from paperloom.search.keywords import ChunkTable
-from paperloom.search.nearest import as_members, as_queries
+from paperloom.search.nearest import as_members, as_queries, nearest
 from paperloom.search.ranking import NO_FILTER, YEAR_FILTER, SearchFilter
 from paperloom.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, executed_plan, rows, sql_rows, values
@@ -68,9 +70,10 @@ def test_questions_too_many_to_broadcast_get_the_same_hits(spark, sample, monkey
     assert_same_rows(rows(hits), sql_rows(equivalent_sql("hybrid_search"), sample))
 
 
-def test_cells_are_tight_and_settled(spark, large_sample):
-    units = unit_vectors(large_sample)
-    found = rows(indexing.vector_cells(spark, large_sample))
+@pytest.mark.parametrize("dataset", ["sample", "large_sample"])
+def test_cells_are_tight_and_settled(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    units, found = unit_vectors(folder), rows(indexing.vector_cells(spark, folder))
     assert sorted(row["id"] for row in found) == sorted(units)
     vectors, cell = np.array([units[row["id"]] for row in found]), np.array([row["cell"] for row in found])
     used, place = np.unique(cell, return_inverse=True)
@@ -117,9 +120,47 @@ def test_probing_every_cell_of_a_stored_index_is_exact(spark, sample):
     queries = as_queries(data.read("questions"), YEAR_FILTER)
     everything = index.search(queries, 5, probes=10_000)
     assert_same_rows(rows(everything), sql_rows(equivalent_sql("vector_search"), sample))
-    assert index.report_recall(
-        queries, index.search(queries, 5, probes=1), 5
-    ) < index.report_recall(queries, everything, 5) == 1
+    hasty = index.search(queries, 5, probes=1)
+    assert index.report_recall(queries, hasty, 5) < index.report_recall(queries, everything, 5) == 1
+
+
+def test_cells_follow_the_changes_of_their_index(spark, sample):
+    data = Dataset(spark, sample)
+    index, feed = indexing.adopted_index(data), data.read("chunk_changes")
+    cluster_index(index)
+    for changes in (feed.where(F.col("change_type") == "delete"), feed):
+        index.sync(changes)
+        assert open_search(index).cells is None
+        update_cells(index)
+
+    cells, queries = open_search(index).cells, as_queries(data.read("questions"), YEAR_FILTER)
+    current = as_members(index.chunks, YEAR_FILTER)
+    assert values(cells.members(), *current.columns) == values(current, *current.columns)
+    assert_same_rows(rows(cells.search(queries, 5, probes=10_000)), rows(nearest(queries, current, 5)))
+
+
+def test_cells_of_an_empty_index_are_fitted_once_it_has_vectors(spark):
+    index = indexing.new_index(spark)
+    index.build(frame(spark, "indexed_chunks", []))
+    cluster_index(index)
+    index.sync(frame(spark, "chunk_changes", [{"id": "a", "text": "x", "change_type": "insert", "commit_version": 1}]))
+    update_cells(index)
+    assert values(open_search(index).cells.members(), "id", "cell") == [("a", 0)]
+
+
+def test_the_live_search_is_nearly_as_good_as_exact_search_of_the_changed_chunks(spark, sample, tmp_path):
+    data, embed = Dataset(spark, sample), HashingEmbedder().embed
+    index = indexing.adopted_index(data)
+    index.sync(data.read("chunk_changes"))
+    chunks = rows(index.chunks.withColumn("embedding", embed(F.col("text"))))
+    questions = rows(data.read("questions").withColumn("query_vector", embed(F.col("query_text"))))
+    changed = write_dataset(tmp_path, indexed_chunks=chunks, questions=questions)
+    exact = {(hit["query_id"], hit["rank"]): hit for hit in sql_rows(equivalent_sql("search_reranked"), changed)}
+
+    live = {(hit["query_id"], hit["rank"]): hit for hit in rows(retrieval.search_live_index(spark, sample))}
+    assert live.keys() == exact.keys()
+    assert {(hit["id"], hit["text"]) for hit in live.values()} <= {(chunk["id"], chunk["text"]) for chunk in chunks}
+    assert np.mean([hit["score"] >= exact[place]["score"] - 1e-9 for place, hit in live.items()]) >= 0.95
 
 
 @pytest.mark.parametrize("dataset", ["sample", "large_sample"])

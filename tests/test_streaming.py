@@ -65,12 +65,10 @@ def test_a_repeat_in_a_later_batch_raises_an_alert(lake, land):
             "duration_ms": duration,
         }
 
-    assert monitoring.trace_alerts(
-        lake, land("spans", span("a", 1, "x"), span("b", 1, "x"), span("b", 2, None))
-    ).isEmpty()
-    alerts = monitoring.trace_alerts(
-        lake, land("spans", span("a", 2, "x", 2001), span("b", 1, "x"), span("b", 3, None))
-    )
+    first = land("spans", span("a", 1, "x"), span("b", 1, "x"), span("b", 2, None))
+    assert monitoring.trace_alerts(lake, first).isEmpty()
+    second = land("spans", span("a", 2, "x", 2001), span("b", 1, "x"), span("b", 3, None))
+    alerts = monitoring.trace_alerts(lake, second)
     assert values(alerts, "trace_id", "span_count", "slow_spans", "redundant_calls", "rating") == [
         ("a", 2, 1, 1, "needs_improvement")
     ]
@@ -131,18 +129,17 @@ def test_a_restart_reads_only_new_files(spark, lake, tmp_path):
             (tmp_path / f"{name}.pdf").write_bytes(content)
         chunks = ingest.chunk_landed_files(lake, str(tmp_path), feed)
     assert values(chunks, "pdf_url", "text") == [("a", "first"), ("b", "second")]
-    assert [
-        Path(path).stem for path in values(lake.table(ingest.UNREADABLE_LANDED_FILES).read(), "path")
-    ] == ["empty", "junk"]
+    unreadable = values(lake.table(ingest.UNREADABLE_LANDED_FILES).read(), "path")
+    assert [Path(path).stem for path in unreadable] == ["empty", "junk"]
 
 
 def test_a_late_change_cannot_undo_a_delete(spark, lake, land):
     def change(name, version, kind):
         return {"id": name, "commit_version": version, "change_type": kind, "text": f"v{version}"}
 
-    for wave in [
-        [change("a", 2, "delete"), change("b", 2, "insert")], [change("a", 1, "insert"), change("b", 1, "insert")]
-    ]:
+    newer = [change("a", 2, "delete"), change("b", 2, "insert")]
+    older = [change("a", 1, "insert"), change("b", 1, "insert")]
+    for wave in (newer, older):
         index = SearchIndex(spark, lake.path("index"), HashingEmbedder())
         ingest.sync_index(lake, land("chunk_changes", *wave), index)
     assert values(index.chunks, "id", "text") == [("b", "v2")]
