@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.functions.text import fingerprint
 from paperloom.operators.groups import latest_by
-from paperloom.operators.joins import broadcast_if_small, lookup
+from paperloom.operators.joins import broadcast_if_small, lookup, narrowed_to
 from paperloom.operators.papers import current_metadata
 from paperloom.schemas import CHUNK_COLUMNS, METADATA_COLUMNS
 from paperloom.session import materialize
@@ -81,11 +82,13 @@ def text_differences(changes: DataFrame) -> DataFrame:
 
 
 def with_corrected_metadata(chunks: DataFrame, papers: DataFrame) -> DataFrame:
-    """The chunks whose metadata differs from their paper's current row, with that row's values put in."""
-    current = current_metadata(papers).select("paper_id", F.struct(*METADATA_COLUMNS).alias("_current"))
-    return (
-        lookup(chunks, current, ["paper_id"], "inner")
-        .where(~F.struct(*METADATA_COLUMNS).eqNullSafe(F.col("_current")))
-        .withColumns({name: F.col("_current")[name] for name in METADATA_COLUMNS})
-        .drop("_current")
-    )
+    """The chunks whose metadata differs from their paper's current row, with that row's values put in.
+
+    They are found by a digest of the metadata, so the texts and vectors of all others stay out of the shuffle.
+    """
+    digest = fingerprint(*METADATA_COLUMNS)
+    held = chunks.select("id", "paper_id", digest.alias("held"))
+    current = current_metadata(papers).withColumn("current", digest)
+    differing = lookup(held, current, ["paper_id"], "inner").where(F.col("held") != F.col("current"))
+    corrections = materialize(differing.select("id", *METADATA_COLUMNS))
+    return narrowed_to(chunks.drop(*METADATA_COLUMNS), corrections, ["id"], unique=True).join(corrections, "id")

@@ -69,18 +69,21 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
-def is_negligible(table: DataFrame) -> bool:
+def _is_negligible(table: DataFrame) -> bool:
     """Whether Spark's estimate, which rests on file sizes and costs no job, puts a table below any concern."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= NEGLIGIBLE_BYTES
 
 
-def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str], unique: bool = False) -> DataFrame:
     """At least the rows of a table whose key occurs in ``wanted``, which should be cheap to read.
 
-    Where a few keys are looked up in a large table, the other rows are dropped as they are scanned and reach
-    no shuffle. Otherwise the table comes back whole.
+    If the wanted keys measure small enough to broadcast, the other rows are dropped as they are scanned and reach
+    no shuffle. If not, the table comes back whole, unless its keys are ``unique``: then none can be hot in a plain
+    join, which a bucketed table passes without a shuffle too.
     """
-    if is_negligible(table):
+    if _is_negligible(table):
         return table
     few = wanted.select(*keys).distinct()
-    return table.join(F.broadcast(few), list(keys), "left_semi") if fits_broadcast(few) else table
+    if fits_broadcast(few):
+        return table.join(F.broadcast(few), list(keys), "left_semi")
+    return table.join(few, list(keys), "left_semi") if unique else table

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paperloom.functions.text import distinct_terms
 from paperloom.models.embedders import Embedder
 from paperloom.operators.groups import top_k
-from paperloom.operators.joins import broadcast_if_small, is_negligible, narrowed_to, union_all
+from paperloom.operators.joins import narrowed_to, union_all
 from paperloom.operators.papers import current_papers
 from paperloom.schemas import EMBEDDING_DIMENSIONS
 from paperloom.search.approximate import CellIndex
@@ -47,8 +47,9 @@ def coverage_reranker(weights: Mapping[str, int] = COVERAGE_WEIGHTS) -> Reranker
 
 
 def with_chunk_columns(hits: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Add the columns of each hit's chunk. The corpus is shuffled only if the hits are too many to broadcast."""
-    return chunks.join(hits if is_negligible(chunks) else broadcast_if_small(materialize(hits)), "id")
+    """Add the columns of each hit's chunk, without shuffling the other chunks where that can be avoided."""
+    hits = materialize(hits)
+    return narrowed_to(chunks, hits, ["id"], unique=True).join(hits, "id")
 
 
 @dataclass(frozen=True)

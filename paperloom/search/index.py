@@ -141,14 +141,15 @@ class SearchIndex:
         clash = entries.groupBy("id").count().where(F.col("id").isNull() | (F.col("count") > 1)).first()
         if clash:
             raise ValueError(f"chunk ids must be unique and not null, but {clash['count']} chunks have {clash['id']!r}")
-        layers = self._keyword_layers(entries.select("id", "text", F.lit(1).alias("sign"))) if with_keywords else {}
+        texts = parquet.spread(entries, layer).select("id", "text", F.lit(1).alias("sign"))
+        layers = self._keyword_layers(texts) if with_keywords else {}
         self.store.commit({"entries": layer, **layers}, model=self.embedder.name)
 
     def _effective_updates(self, winners: DataFrame) -> DataFrame:
         """The winners that outrank their stored entry, with its text (``old_text``) and, if still valid, its vector."""
         if self.exists:
             winners = materialize(winners)
-        stored = narrowed_to(self._entries(), winners, ["id"])
+        stored = narrowed_to(self._entries(), winners, ["id"], unique=True)
         reusable = F.when(F.col("text") == F.col("old.text"), F.col("old"))
         return materialize(
             winners.join(stored.select("id", F.struct("*").alias("old")), "id", "left")

@@ -8,6 +8,7 @@ from paperloom.jobs import chunking, tables
 from paperloom.models.embedders import HashingEmbedder, ModelEmbedder
 from paperloom.operators import joins
 from paperloom.plans import equivalent_sql, indexing
+from paperloom.search.hybrid import with_chunk_columns
 from paperloom.search.index import SearchIndex
 from paperloom.search.keywords import ChunkTable, keyword_hits
 from paperloom.search.ranking import NO_FILTER, YEAR_FILTER
@@ -64,6 +65,18 @@ def test_reading_a_changed_index_shuffles_only_the_changes(spark, reopen):
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+def test_looking_up_too_many_ids_to_broadcast_still_uses_the_buckets(spark, reopen, monkeypatch):
+    reopen(1).sync(changes(spark, ("d", 1, "insert", "new")))
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = with_chunk_columns(frame(spark, "id string", [{"id": name} for name in "aad"]), reopen(2).chunks)
+        plan = executed_plan(found)
+        assert values(found, "text") == ["new", "old a", "old a"]
+    above_first_layer = plan[plan.index("LeftSemi") : plan.index("Bucketed: true")]
+    assert above_first_layer and "Exchange" not in above_first_layer
+
+
 def test_a_failed_sync_leaves_the_index_as_it_was(spark, reopen):
     with pytest.raises(Exception, match="could not convert"):
         reopen("not a number").sync(changes(spark, ("a", 1, "delete", ""), ("d", 1, "insert", "new")))
@@ -95,6 +108,7 @@ def test_a_synced_index_equals_a_rebuilt_one(spark, sample, tmp_path, monkeypatc
     synced.sync(feed.where(F.col("commit_version") % 2 == 0))
     with monkeypatch.context() as without_broadcasts:
         without_broadcasts.setattr(joins, "BROADCAST_BYTES", 0)
+        without_broadcasts.setattr(joins, "NEGLIGIBLE_BYTES", 0)
         synced.sync(feed)
     rebuilt = SearchIndex(spark, str(tmp_path), HashingEmbedder())
     rebuilt.build(synced.chunks)

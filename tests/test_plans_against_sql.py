@@ -3,6 +3,7 @@
 import pytest
 
 from paperloom import plans
+from paperloom.operators import joins
 from tests.comparing import assert_same_rows, rows, sql_rows
 
 PLANS = plans.available_plans()
@@ -23,6 +24,9 @@ SPECIAL_WHEN_EMPTY = [
     "span_tree",
 ]
 
+# Plans that narrow a table to the keys they need, once that table is large.
+SPECIAL_WHEN_LARGE = ["chunk_batch", "chunk_metadata_refresh", "index_sync", "latest_paper_on_topic", "tool_dispatch"]
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_plan_matches_its_sql(spark, sample, name):
@@ -34,3 +38,9 @@ def test_plan_matches_its_sql(spark, sample, name):
 @pytest.mark.parametrize("name", SPECIAL_WHEN_EMPTY)
 def test_plan_matches_its_sql_on_empty_tables(spark, empty, name):
     assert_same_rows(rows(PLANS[name](spark, empty)), sql_rows(plans.equivalent_sql(name), empty))
+
+
+@pytest.mark.parametrize("name", SPECIAL_WHEN_LARGE)
+def test_plan_matches_its_sql_when_every_table_counts_as_large(spark, sample, name, monkeypatch):
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
+    assert_same_rows(rows(PLANS[name](spark, sample)), sql_rows(plans.equivalent_sql(name), sample))
