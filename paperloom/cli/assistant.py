@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paperloom.cli.arguments import argument, with_output
 from paperloom.environment import Environment
 from paperloom.jobs.assistant import ask_agent
-from paperloom.jobs.evaluation import evaluate_agent, metrics_table
+from paperloom.jobs.evaluation import evaluate_agent, log_setup, metrics_table
 from paperloom.jobs.generation import answer_table_questions
 from paperloom.search.hybrid import HybridSearch
 from paperloom.sources.files import read_questions
@@ -51,8 +51,9 @@ def ask(env: Environment, questions: str) -> DataFrame:
 @with_output
 def evaluate(env: Environment, questions: str, git_sha: str, run_id: str) -> DataFrame:
     """Let the agent answer the questions, score the answers and log the run's metrics."""
+    log_setup(env.lake, run_id, git_sha, env.setup())
     evaluate_agent(questions, env.agent(), env.judge, env.settings.system_prompt, run_id, git_sha)
-    return metrics_table(env.lake).read().where(F.col("run_id") == run_id).orderBy("scorer")
+    return metrics_table(env.lake).read().where((F.col("run_id") == run_id) & (F.col("git_sha") == git_sha))
 
 
 COMMANDS = (search, ask_table, ask, evaluate)

@@ -11,7 +11,7 @@ from paperloom.environment import Environment
 from paperloom.jobs import alignment, judging, monitoring, training
 from paperloom.jobs.evaluation import log_recorded_runs
 from paperloom.models.prompts import GUIDELINES
-from paperloom.operators.feedback import SCALED_ASSESSMENT, judge_agreement
+from paperloom.operators.feedback import SCALED_ASSESSMENT, judge_agreement, scale_ratings
 from paperloom.operators.traces import JUDGE_EXPERIMENT, in_experiment
 
 _HELD_OUT_BY_DEFAULT = timedelta(days=14)
@@ -41,8 +41,11 @@ def log_runs(env: Environment) -> DataFrame:
 @with_output
 def judge(env: Environment, experiment: str) -> DataFrame:
     """Have the judge assess the answers that it has not seen, and report how well it agrees with people."""
-    judging.judge_guidelines(env.log("traces"), env.assessments(), GUIDELINES, env.judge)
-    judging.judge_rubric(in_experiment(env.log("traces"), experiment), env.judge, alignment.current_rubric(env.lake))
+    traces, assessments = env.log("traces"), env.assessments()
+    judging.judge_guidelines(traces, assessments, GUIDELINES, env.judge)
+    scored = scale_ratings(assessments).dropna(subset=["judge_score"])
+    unscored = in_experiment(traces, experiment).join(scored, "trace_id", "left_anti")
+    judging.judge_rubric(unscored, env.judge, alignment.current_rubric(env.lake))
     return judge_agreement(env.assessments())
 
 

@@ -13,7 +13,7 @@ from paperloom.config import Settings
 from paperloom.jobs.agent import ChatAgent
 from paperloom.jobs.assistant import hybrid_search_tool, table_tool
 from paperloom.jobs.indexing import open_index, open_search
-from paperloom.jobs.ingest import POLITE_DOWNLOADS, Ingest
+from paperloom.jobs.ingest import POLITE_DOWNLOADS, Ingest, high_water_mark
 from paperloom.jobs.model_client import PATIENT_CALLS, ModelClient
 from paperloom.jobs.tables import ASSESSMENTS, PAPERS
 from paperloom.models.embedders import Embedder
@@ -86,6 +86,19 @@ class Environment:
     def agent(self) -> ChatAgent:
         return ChatAgent(self.writer, [hybrid_search_tool(self.search()), table_tool(self.papers(), self.writer)])
 
+    def setup(self) -> dict[str, object]:
+        """What the agent's answers and their scores depend on at present."""
+        return {
+            "writer": self.writer.model.name,
+            "judge": self.judge.model.name,
+            "embedder": self.embedder.name,
+            "reranker": self.settings.learned_reranker,
+            "system_prompt": self.settings.system_prompt,
+            "index": self.settings.index,
+            "index_revision": self.index().revision,
+            "papers_version": high_water_mark(self.papers()),
+        }
+
     def ingest(self) -> Ingest:
         settings = self.settings
         return Ingest(

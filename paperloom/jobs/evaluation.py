@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from paperloom.jobs.agent import Agent
 from paperloom.jobs.assistant import ask_agent
 from paperloom.jobs.judging import guideline_prompts
 from paperloom.jobs.model_client import ModelClient
-from paperloom.jobs.tables import EVALUATION_ANSWERS, EVALUATION_SCORES
+from paperloom.jobs.tables import EVALUATION_ANSWERS, EVALUATION_SCORES, EVALUATION_SETUPS
 from paperloom.models.prompts import HOOK_IN_POST, POLITE_TONE, SYSTEM_PROMPT, Guideline
 from paperloom.operators.joins import lookup, union_all
 from paperloom.operators.runs import WORD_COUNT_SCORER, recorded_scores, run_metrics
@@ -101,6 +101,13 @@ def evaluate_agent(
     return evaluate(judge.lake, questions_path, predict, standard_scorers(judge), run_id, git_sha)
 
 
+def log_setup(lake: Lake, run_id: str, git_sha: str, setup: Mapping[str, object]) -> None:
+    """Record the models, prompt and versions of the data that a run used, so that it can be repeated and compared."""
+    entries = F.create_map([F.lit(part).cast("string") for entry in setup.items() for part in entry])
+    details = {"git_sha": F.lit(git_sha), "setup": entries, "logged_at": F.current_timestamp()}
+    lake.table(EVALUATION_SETUPS).replace_partition(lake.spark.range(1).withColumns(details), run_id)
+
+
 def log_recorded_runs(lake: Lake, traces: DataFrame, assessments: DataFrame) -> DataFrame:
     """Score the stored answers of past evaluation runs, log their metrics and return the metrics table."""
     scores, metrics = trace_scores_table(lake), metrics_table(lake)

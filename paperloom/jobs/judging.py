@@ -14,7 +14,7 @@ from paperloom.functions.times import epoch_minute
 from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.tables import ASSESSMENTS, UNUSABLE_REPLIES
 from paperloom.models.prompts import EFFICIENCY_TEMPLATE, GUIDELINE_TEMPLATE, RUBRIC_TEMPLATE, Guideline
-from paperloom.operators.feedback import JUDGE, SCALED_ASSESSMENT, YES_OR_NO, as_judge_assessments
+from paperloom.operators.feedback import SCALED_ASSESSMENT, as_judge_assessments, usable_verdicts
 from paperloom.operators.joins import lookup
 from paperloom.operators.sequences import with_preceding_sum
 from paperloom.operators.spans import RATINGS, call_identity, distinct_spans
@@ -43,10 +43,10 @@ def judge_guidelines(
     traces: DataFrame, assessments: DataFrame, guidelines: Sequence[Guideline], judge: ModelClient
 ) -> DataFrame:
     """Check each answer against every guideline for which ``assessments`` has no judge's verdict on it yet."""
-    judged = assessments.where((F.col("source_type") == JUDGE) & F.col("value").isin(*YES_OR_NO))
-    open_prompts = guideline_prompts(answered_examples(traces), guidelines).join(
-        judged.select("trace_id", F.col("name").alias("guideline")).distinct(), ["trace_id", "guideline"], "left_anti"
-    )
+    settled = usable_verdicts(assessments, [name for name, _ in guidelines])
+    judged = settled.groupBy("trace_id").agg(F.collect_set("name").alias("judged"))
+    prompts = guideline_prompts(answered_examples(traces).join(judged, "trace_id", "left"), guidelines)
+    open_prompts = prompts.where(~F.array_contains("judged", F.col("guideline")).eqNullSafe(True))
     replies = judge.complete(open_prompts.select("trace_id", "guideline", "prompt"))
     verdicts = materialize(replies.withColumn("passed", read_verdict("reply")))
     _record(verdicts.withColumnsRenamed({"guideline": "name", "passed": "value"}), judge)

@@ -40,6 +40,9 @@ ASSESSMENTS = TableSpec("assessments", schemas.ASSESSMENTS)
 UNUSABLE_REPLIES = TableSpec(
     "unusable_replies", "trace_id string, name string, source_id string, reply string, error string"
 )
+EVALUATION_SETUPS = TableSpec(
+    "evaluation_setups", "git_sha string, setup map<string, string>, logged_at timestamp, run_id string", "run_id"
+)
 EVALUATION_ANSWERS = TableSpec("evaluation_answers", "question string, answer string, run_id string", "run_id")
 EVALUATION_SCORES = TableSpec(
     "evaluation_scores", "question string, scorer string, answer string, passed boolean, run_id string", "run_id"

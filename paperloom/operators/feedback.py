@@ -61,12 +61,17 @@ def scale_ratings(assessments: DataFrame, name: str = SCALED_ASSESSMENT) -> Data
     )
 
 
+def usable_verdicts(assessments: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The assessments in which a judge said yes or no under one of the names."""
+    is_verdict = (F.col("source_type") == JUDGE) & F.col("value").isin(*YES_OR_NO)
+    return assessments.where(F.col("name").isin(*names) & is_verdict)
+
+
 def judge_verdicts(assessments: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per trace, one column for each name with the judge's newest verdict: 1, 0 or null."""
-    usable = F.col("name").isin(*names) & (F.col("source_type") == JUDGE) & F.col("value").isin(*YES_OR_NO)
     age = F.struct("created_at", "assessment_id")
     verdicts = [F.max_by("value", F.when(F.col("name") == name, age)).alias(name) for name in names]
-    return assessments.where(usable).groupBy("trace_id").agg(*verdicts)
+    return usable_verdicts(assessments, names).groupBy("trace_id").agg(*verdicts)
 
 
 def dual_assessed(traces: DataFrame, assessments: DataFrame) -> DataFrame:

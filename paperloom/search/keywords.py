@@ -85,7 +85,7 @@ def _among_asked_terms(asked: DataFrame) -> str:
 
 
 def _bm25_scores(questions: pa.Array, chunks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Invert one shard of chunks, then add up each question's postings."""
+    """Invert one shard of chunks, then add up each question's postings. Chunks without its terms cost nothing."""
     vocabulary, term, chunk, frequency = invert(chunks.field("terms"))
     strength = frequency * (K1 + 1) / (frequency + chunks.field("damping").to_numpy()[chunk])
 
@@ -93,9 +93,13 @@ def _bm25_scores(questions: pa.Array, chunks: pa.Array) -> Iterator[tuple[np.nda
     asked_term = pc.index_in(asked.field("term"), vocabulary).fill_null(-1).to_numpy()
     starts, ends = np.searchsorted(term, asked_term), np.searchsorted(term, asked_term, "right")
     lists = zip(starts, ends, asked.field("idf").to_numpy())
+    scores = np.zeros(len(chunks))
     for term_count in questions.value_lengths().to_numpy():
-        scores = np.zeros(len(chunks))
+        newcomers = [chunk[:0]]
         for start, end, weight in islice(lists, term_count):
-            scores[chunk[start:end]] += weight * strength[start:end]
-        matched = np.flatnonzero(scores > 0)
+            holders, so_far = chunk[start:end], scores[chunk[start:end]]
+            newcomers.append(holders.compress(so_far == 0))
+            scores[holders] = so_far + weight * strength[start:end]
+        matched = np.concatenate(newcomers)
         yield matched, scores[matched]
+        scores[matched] = 0

@@ -98,9 +98,9 @@ class AwkwardTables:
         return self.pick(None, *[[make() for _ in range(size)] for size in range(most + 1)])
 
     def text(self) -> str:
-        return self.pick(*AWKWARD_TEXTS) if self.random.random() < 0.3 else " ".join(
-            self.random.choices(WORDS, k=self.pick(1, 2, 6, 60))
-        )
+        if self.random.random() < 0.3:
+            return self.pick(*AWKWARD_TEXTS)
+        return " ".join(self.random.choices(WORDS, k=self.pick(1, 2, 6, 60)))
 
     def maybe_text(self) -> str | None:
         return self.pick(None, self.text(), self.text())
@@ -130,11 +130,9 @@ class AwkwardTables:
 
     def feed_entries(self) -> list[dict]:
         def entry() -> dict:
-            run = NOON + timedelta(hours=17)
+            run, address = NOON + timedelta(hours=17), self.pick("x/abs/", "y/abs/z/abs/", "")
             return {
-                "entry_id": self.pick("x/abs/", "y/abs/z/abs/", "") + self.pick(
-                    *PAPER_IDS[10:], *FEED_ONLY_IDS * 2, *map(str, range(30))
-                ),
+                "entry_id": address + self.pick(*PAPER_IDS[10:], *FEED_ONLY_IDS * 2, *map(str, range(30))),
                 "title": self.maybe_text(),
                 "authors": self.some(lambda: self.pick(None, {"name": None}, {"name": "Ann"}, {"name": ""})),
                 "summary": self.maybe_text(),
@@ -223,9 +221,8 @@ class AwkwardTables:
         def change() -> dict:
             kind = self.pick("insert", "delete", "update_preimage", "update_postimage", "INSERT")
             text = self.pick("", "the", self.text())
-            return self.chunk() | {
-                "text": text, "change_type": kind, "commit_version": self.pick(9, 10), "commit_ts": self.instant()
-            }
+            changed = self.chunk() | {"text": text, "change_type": kind}
+            return changed | {"commit_version": self.pick(9, 10), "commit_ts": self.instant()}
 
         return self.rows(300, change)
 
@@ -241,22 +238,18 @@ class AwkwardTables:
         return self.rows(45, question, "query_id", copies=False)
 
     def agent_requests(self) -> list[dict]:
-        def request() -> dict:
-            def label() -> str | None:
-                return self.pick(None, "", " ", "x")
+        def label() -> str | None:
+            return self.pick(None, "", " ", "x")
 
+        def turn() -> dict | None:
+            roles = (None, "user", "user", "system", "assistant")
+            return self.pick(None, *({"role": role, "content": self.maybe_text()} for role in roles))
+
+        def request() -> dict:
             return {
                 "request_id": f"r{self.random.randrange(40)}",
                 "received_at": self.instant(1) + timedelta(hours=self.pick(0, 11.5)),
-                "messages": self.some(
-                    lambda: self.pick(
-                        None,
-                        *(
-                            {"role": role, "content": self.maybe_text()}
-                            for role in (None, "user", "user", "system", "assistant")
-                        ),
-                    )
-                ),
+                "messages": self.some(turn),
                 "custom_inputs": self.pick(None, *[{"session_id": label(), "request_id": label()}] * 3),
                 "git_sha": label(),
                 "endpoint_name": label(),
@@ -294,7 +287,8 @@ class AwkwardTables:
         def trace() -> dict:
             tags = {"git_sha": self.pick(None, "7c1e9ab", "7C1E9AB"), "model_version": self.pick(None, "", "3")}
             metadata = {
-                "session": self.pick(None, "", "s1", "s1", "s2", "s3"), "run_id": self.pick(None, "", "run1", "run2")
+                "session": self.pick(None, "", "s1", "s1", "s2", "s3"),
+                "run_id": self.pick(None, "", "run1", "run2"),
             }
             return {
                 "trace_id": f"t{self.random.randrange(60)}",

@@ -92,6 +92,8 @@ def test_ingest_then_evaluate(ingested, sample, capsys):
     assert any(f"[{paper}]" in answer for paper in stored)
     assert values(metrics_table(ingested.env.lake).read(), "run_id", "git_sha", "scored") == [("local", "abc", 1)] * 3
     assert "word_count_check" in capsys.readouterr().out
+    setup = ingested.env.lake.table(tables.EVALUATION_SETUPS).read_partition("local").first()["setup"]
+    assert (setup["writer"], setup["papers_version"], setup["reranker"]) == ("offline-writer", FIRST_RUN, None)
     counted = ingested.result("ask-table", ingested.questions("How many papers are there?"))
     assert values(counted, "papers") == [len(stored)]
 
