@@ -11,11 +11,12 @@ from paperloom.functions.text import TERM_CHARACTER
 from paperloom.functions.vectors import is_usable
 from paperloom.jobs.tables import CHUNK_VECTORS
 from paperloom.models.embedders import Embedder
-from paperloom.search.approximate import CellIndex
+from paperloom.search.approximate import TUNING_QUERIES, CellIndex, sample_queries
 from paperloom.search.hybrid import HybridSearch
 from paperloom.search.index import SearchIndex
-from paperloom.search.nearest import as_members
+from paperloom.search.nearest import as_members, as_queries
 from paperloom.search.ranking import YEAR_FILTER
+from paperloom.session import materialize
 from paperloom.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -34,8 +35,15 @@ def open_cells(index: SearchIndex) -> CellIndex:
 
 
 def cluster_index(index: SearchIndex) -> None:
-    """Divide all vectors into cells anew. It is worth doing again whenever the index has about doubled."""
-    open_cells(index).build(as_members(index.chunks, YEAR_FILTER, index.embedder.dimensions), index.revision)
+    """Divide all vectors into cells anew. It is worth doing again whenever the index has about doubled.
+
+    How many cells a search must visit is measured with some of the papers' titles in place of questions.
+    """
+    cells, chunks, embedder = open_cells(index), index.chunks, index.embedder
+    cells.build(as_members(chunks, YEAR_FILTER, embedder.dimensions), index.revision)
+    titles = chunks.select(F.col("id").alias("query_id"), "title", F.col("year").alias("filter_year")).dropna()
+    asked = sample_queries(titles, TUNING_QUERIES).withColumn("query_vector", embedder.embed(F.col("title")))
+    cells.tune(as_queries(materialize(asked), YEAR_FILTER, embedder.dimensions), HybridSearch.candidates)
 
 
 def update_cells(index: SearchIndex) -> None:

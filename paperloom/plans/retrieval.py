@@ -90,6 +90,7 @@ def approx_vector_search(spark: SparkSession, folder: str, probes: int | None =
     """Build a cell index and search it. Without ``probes``, their number is tuned on a sample of the questions."""
     data = Dataset(spark, folder)
     index, queries = built_cell_index(data), as_queries(data.read("questions"), YEAR_FILTER)
+    probes = probes or index.tune(approximate.sample_queries(queries, approximate.TUNING_QUERIES), HITS)
     hits = materialize(index.search(queries, HITS, probes))
     index.report_recall(approximate.sample_queries(queries, AUDIT_QUESTIONS, seed=1), hits, HITS)
     return hits

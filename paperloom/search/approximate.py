@@ -80,10 +80,11 @@ class CellIndex:
     def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
         """The ``k`` best members in each query's ``probes`` nearest cells. Visiting all cells is exact search.
 
-        By default it is the number that ``tune`` stored last. The first such search tunes it on its own queries.
+        By default it visits as many as ``tune`` has stored, or all if the index is not tuned.
         """
-        probes = probes or self.store.properties.get("probes") or self.tune(sample_queries(queries, TUNING_QUERIES), k)
-        return _search_cells(queries, self.members().drop("distance"), self.centres(), k, probes)
+        centres = self.centres()
+        probes = probes or self.store.properties.get("probes") or len(centres)
+        return _search_cells(queries, self.members().drop("distance"), centres, k, probes)
 
     def tune(self, sample: DataFrame, k: int, recall: float = TARGET_RECALL) -> int:
         """Store and return the number of probes that finds this share of the sample's true neighbours."""
@@ -163,11 +164,10 @@ def _search_cells(queries: DataFrame, members: DataFrame, centres: np.ndarray, k
 
 def _probes_for_recall(sample: DataFrame, members: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
     """Search a small sample exactly, and see how far down each query's list of cells its true hits lie."""
-    fewest = math.ceil(math.sqrt(len(centres)))
     exact = nearest(sample, members.withColumnRenamed("cell", "home"), k)
     truth = exact.groupBy("query_id").agg(F.collect_list("home").alias("homes")).join(sample, "query_id").toArrow()
     if truth.num_rows == 0:
-        return fewest
+        return len(centres)
     nearness = np.vstack([part for _, part in closeness(unit_rows(to_matrix(truth["features"])), centres)])
     needed = [np.sum(row >= row[home]) for row, homes in zip(nearness, truth["homes"].to_pylist()) for home in homes]
-    return max(fewest, int(np.quantile(needed, recall, method="higher")))
+    return max(math.ceil(math.sqrt(len(centres))), int(np.quantile(needed, recall, method="higher")))

@@ -20,8 +20,8 @@ from paperloom.sources.layers import LayeredStore, LayeredTable, counts_add_up,
 from paperloom.sources.storage import Location
 
 # ``commit_version`` is the change that an entry reflects, ``embedded_version`` the one that made its vector, and
-# ``revision`` that of the index which wrote it; all are null for the first contents. A deleted id stays as an entry
-# that is not ``live``, so that an older change that arrives late cannot bring it back.
+# ``revision`` that of the index which wrote it; each may be null for the first contents. A deleted id stays as an
+# entry that is not ``live``, so that an older change that arrives late cannot bring it back.
 # A posting's ``sign`` is -1 where it is taken back.
 _TABLES = {
     "entries": LayeredTable(
@@ -96,11 +96,7 @@ class SearchIndex:
         """Embed and index the chunks, unless the index exists already. Returns whether it was built."""
         if self.exists:
             return False
-        # Dealing the chunks into their buckets first keeps the vectors out of the shuffle.
-        dealt = parquet.in_buckets(chunks.select(*CHUNK_COLUMNS), "id")
-        unversioned = dict.fromkeys(["commit_version", "embedded_version", "revision"], F.lit(None))
-        entries = dealt.withColumns({"embedding": self.embedder.embed(dealt.text), "live": F.lit(True), **unversioned})
-        self._start_from(self.store.write_layer("entries", entries, in_buckets=True), with_keywords=True)
+        self._create(chunks.select(*CHUNK_COLUMNS).withColumns({"commit_version": F.lit(None), "live": F.lit(True)}))
         return True
 
     def adopt(self, path: str, with_keywords: bool = False) -> None:
@@ -117,11 +113,14 @@ class SearchIndex:
         A change counts only if it is newer than the entry it meets, so feeds may overlap, repeat and come out of order.
         """
         newest = changes.agg(F.greatest(F.max("commit_version"), F.lit(self.synced_version))).first()[0]
-        updates = self._effective_updates(winning_changes(changes))
+        if not self.exists:
+            self._create(winning_changes(changes), newest)
+            return
+        updates = self._effective_updates(materialize(winning_changes(changes)))
         layers: dict[str, DataFrame | str] = {}
-        if not self.exists or not updates.isEmpty():
+        if not updates.isEmpty():
             layers["entries"] = self._as_next_revision(self._with_vectors(updates))
-            if self.has_keywords or not self.exists:
+            if self.has_keywords:
                 layers |= self._keyword_layers(_signed_texts(updates))
         if layers or newest != self.synced_version:
             self.store.commit(layers, model=self.embedder.name, synced_version=newest)
@@ -136,19 +135,29 @@ class SearchIndex:
     def _entries(self, keep: Callable[[DataFrame], DataFrame] = lambda layer: layer) -> DataFrame:
         return self.store.read("entries", keep).fillna(True, subset=["live"])
 
-    def _start_from(self, layer: str, with_keywords: bool) -> None:
+    def _create(self, states: DataFrame, synced_version: int | None = None) -> None:
+        # Dealing the rows into their buckets first keeps the vectors out of the shuffle.
+        entries = parquet.in_buckets(states, "id").withColumns(
+            {
+                "embedding": F.when(F.col("live"), self.embedder.embed(F.col("text"))),
+                "embedded_version": F.col("commit_version"),
+                "revision": F.lit(None),
+            }
+        )
+        layer = self.store.write_layer("entries", entries, in_buckets=True)
+        self._start_from(layer, with_keywords=True, synced_version=synced_version)
+
+    def _start_from(self, layer: str, with_keywords: bool, synced_version: int | None = None) -> None:
         entries = self.store.read_layer("entries", layer)
         clash = entries.groupBy("id").count().where(F.col("id").isNull() | (F.col("count") > 1)).first()
         if clash:
             raise ValueError(f"chunk ids must be unique and not null, but {clash['count']} chunks have {clash['id']!r}")
-        texts = parquet.spread(entries, layer).select("id", "text", F.lit(1).alias("sign"))
-        layers = self._keyword_layers(texts) if with_keywords else {}
-        self.store.commit({"entries": layer, **layers}, model=self.embedder.name)
+        texts = parquet.spread(entries, layer).where(~F.col("live").eqNullSafe(False)).select("id", "text")
+        layers = self._keyword_layers(texts.withColumn("sign", F.lit(1))) if with_keywords else {}
+        self.store.commit({"entries": layer, **layers}, model=self.embedder.name, synced_version=synced_version)
 
     def _effective_updates(self, winners: DataFrame) -> DataFrame:
         """The winners that outrank their stored entry, with its text (``old_text``) and, if still valid, its vector."""
-        if self.exists:
-            winners = materialize(winners)
         stored = narrowed_to(self._entries(), winners, ["id"], unique=True)
         reusable = F.when(F.col("text") == F.col("old.text"), F.col("old"))
         return materialize(

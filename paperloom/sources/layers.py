@@ -18,27 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paperloom.operators.groups import latest_by
 from paperloom.operators.joins import union_all, without_keys
 from paperloom.sources import parquet
 from paperloom.sources.storage import Location
 
 Merge = Callable[[list[DataFrame]], DataFrame]
 
+# Beyond this many layers, the newest are merged. An older one joins them only if they reach this share of its size.
 MAX_LAYERS = 8
-
-# The first layer is rewritten only once the later ones have grown to this share of its size.
 _REWRITE_SHARE = 0.25
 
 
 def newest_wins(*keys: str, nullable: bool = True) -> Merge:
-    """Layers of upserts. The large first layer is only filtered by the keys of the later ones."""
+    """Layers of upserts. Each is only filtered by the keys of later ones, so filters and pruning reach all scans."""
 
     def merge(layers: list[DataFrame]) -> DataFrame:
-        base, *later = layers
-        updates = union_all(layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(later))
-        current = latest_by(updates, keys, ["_layer"]) if len(later) > 1 else updates
-        return without_keys(base, updates, keys, nullable).unionByName(current.drop("_layer"))
+        *earlier, newest = layers
+        surviving = [without_keys(rows, union_all(layers[age:]), keys, nullable) for age, rows in enumerate(earlier, 1)]
+        return union_all([*surviving, newest])
 
     return merge
 
@@ -159,8 +156,9 @@ class LayeredStore:
     def _compacted(self, table: str, layers: list[str]) -> list[str]:
         if len(layers) <= MAX_LAYERS or self._tables[table].merge is None:
             return layers
-        first, *later = (Location(self.spark, layer).size() for layer in layers)
-        kept = 1 if sum(later) < first * _REWRITE_SHARE else 0
+        sizes, kept = [Location(self.spark, layer).size() for layer in layers], len(layers) - 2
+        while kept and sum(sizes[kept:]) >= sizes[kept - 1] * _REWRITE_SHARE:
+            kept -= 1
         return [*layers[:kept], self._write_after(layers[:kept], table, self._merged(table, layers[kept:]))]
 
 

@@ -21,7 +21,7 @@ from paperloom.session import materialize
 from paperloom.sources.files import empty_files, many_files, stream_binary_files
 from paperloom.sources.lake import Lake, TableSpec
 from paperloom.sources.storage import Location
-from paperloom.streaming.runner import keep_current, process_available
+from paperloom.streaming.runner import keep_current, process_available, without_copies
 
 # Each micro-batch owns one partition, so a batch that comes again replaces its own rows.
 FILE_CHUNKS = TableSpec(
@@ -93,7 +93,7 @@ def papers_to_download(lake: Lake, feed: DataFrame, papers: DataFrame, category:
         listings(feed)
         .select("paper_id", *LISTING_ORDER, details.alias("details"))
         .withColumn("entry_id", F.explode(F.array("entry_id", F.lit(None))))
-        .dropDuplicates(["paper_id", *LISTING_ORDER])
+        .transform(without_copies, ["paper_id", *LISTING_ORDER])
     )
     current = (
         facts.groupBy("paper_id")

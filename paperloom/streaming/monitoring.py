@@ -17,7 +17,7 @@ from paperloom.operators.sequences import sequence_slices
 from paperloom.operators.spans import call_identity, is_slow, performance_rating
 from paperloom.sources.lake import Lake
 from paperloom.sources.layers import LayeredStore, LayeredTable, newest_wins
-from paperloom.streaming.runner import keep_current, process_available
+from paperloom.streaming.runner import keep_current, process_available, without_copies
 
 # A later state in this list overrides an earlier one.
 _RESPONSE_STATES = ("open", "complete", "failed")
@@ -40,7 +40,7 @@ def endpoint_health(lake: Lake, requests: DataFrame) -> DataFrame:
     status = F.col("status_code")
     hourly = (
         requests.select("request_id", "received_at", "endpoint_name", "status_code", "duration_ms")
-        .dropDuplicates(["request_id"])
+        .transform(without_copies, ["request_id"])
         .groupBy(F.window("received_at", "1 hour")["start"].alias("window_start"), "endpoint_name")
         .agg(
             F.count("*").alias("requests"),
@@ -68,7 +68,7 @@ def trace_alerts(lake: Lake, spans: DataFrame) -> DataFrame:
         "start_ts",
         is_slow().alias("slow"),
         has_call.alias("has_call"),
-    ).dropDuplicates(["trace_id", "span_id", "call"])
+    ).transform(without_copies, ["trace_id", "span_id", "call"])
     totals = facts.groupBy("trace_id").agg(
         F.count_if(is_span).alias("span_count"),
         F.max("start_ts").alias("last_start"),
@@ -106,7 +106,7 @@ def responses(lake: Lake, events: DataFrame) -> DataFrame:
             F.when(kind == TEXT_DELTA, F.col("delta")).alias("delta"),
             F.array_position(F.lit(list(_RESPONSE_STATES)), state).alias("progress"),
         )
-        .dropDuplicates(["request_id", "seq"])
+        .transform(without_copies, ["request_id", "seq"])
         .groupBy("request_id", sequence_slices("seq").alias("slice"))
         .agg(
             F.count("*").alias("events"),

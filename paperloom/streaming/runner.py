@@ -1,11 +1,14 @@
-"""Running a stream until it has caught up."""
+"""Running a stream until it has caught up, and counting each of its rows once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from paperloom.operators.tasks import Batches, map_batches
 from paperloom.session import session_settings
 from paperloom.sources.lake import Lake
 from paperloom.sources.layers import KeyedTable
@@ -20,6 +23,22 @@ _STATE_SETTINGS = {
 }
 
 
+def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, however far apart its copies arrive.
+
+    Spark drops a stream's copies only after the shuffle, where a flood of them would land in one task.
+    Each task therefore thins out its own rows first.
+    """
+
+    def thin_out(batches: Batches) -> Batches:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("place", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return map_batches(stream, thin_out, stream.schema).dropDuplicates(keys)
+
+
 def process_available(
     stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:

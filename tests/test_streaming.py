@@ -14,6 +14,7 @@ from paperloom.sources.dataset import read_stream
 from paperloom.sources.lake import Lake
 from paperloom.sources.layers import LayeredStore
 from paperloom.streaming import ingest, monitoring
+from paperloom.streaming.runner import without_copies
 from tests.comparing import values
 from tests.datasets import NOON, document, frame, table
 
@@ -54,6 +55,15 @@ def test_endpoint_health_counts_a_request_once_even_if_its_batch_is_replayed(lak
     ]
 
 
+def test_a_flood_of_copies_does_not_reach_the_state_store(land, tmp_path_factory):
+    flood = land("agent_requests", *[{"request_id": "stuck"}] * 5000, {"request_id": "other"}).select("request_id")
+    writer = without_copies(flood, ["request_id"]).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path_factory.mktemp("checkpoint")))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 def test_a_repeat_in_a_later_batch_raises_an_alert(lake, land):
     def span(trace, number, inputs, duration=2000):
         return {
