@@ -9,7 +9,6 @@ from paperloom.environment import Environment
 from paperloom.functions.times import current_minute
 from paperloom.jobs import chunking, indexing
 from paperloom.jobs.monitoring import store_value_dictionary
-from paperloom.jobs.tables import PARSED_DOCS
 from paperloom.operators.chunks import reconcile_batches
 from paperloom.operators.profiles import DICTIONARY_COLUMNS, approximate_profile
 from paperloom.schemas import METADATA_COLUMNS
@@ -30,7 +29,7 @@ def catch_up(env: Environment) -> DataFrame:
 @with_output
 def reconcile(env: Environment) -> DataFrame:
     """List the papers that a batch did not store exactly once and parse exactly once."""
-    return reconcile_batches(env.papers(), env.lake.table(PARSED_DOCS).read())
+    return reconcile_batches(env.papers(), chunking.documents_with_ids(env.lake))
 
 
 @argument("--batch", type=int, help="one batch, as yyyyMMddHHmm")
@@ -68,6 +67,15 @@ def refresh_metadata(env: Environment) -> DataFrame:
     return corrected.select("id", *METADATA_COLUMNS)
 
 
+@with_output
+def repair_vectors(env: Environment) -> DataFrame:
+    """Embed again the indexed chunks whose vector is missing or broken."""
+    index = env.index()
+    repaired = index.repair_vectors()
+    indexing.update_cells(index)
+    return repaired.select("id", "paper_id")
+
+
 @with_output
 def profile_papers(env: Environment) -> DataFrame:
     """Rebuild the dictionary of the paper table's values, and estimate how many each column has."""
@@ -75,4 +83,14 @@ def profile_papers(env: Environment) -> DataFrame:
     return approximate_profile(env.papers())
 
 
-COMMANDS = (ingest, catch_up, reconcile, backfill, sync_index, cluster_index, refresh_metadata, profile_papers)
+COMMANDS = (
+    ingest,
+    catch_up,
+    reconcile,
+    backfill,
+    sync_index,
+    cluster_index,
+    refresh_metadata,
+    repair_vectors,
+    profile_papers,
+)

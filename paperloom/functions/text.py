@@ -54,6 +54,10 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(f"{TERM_CHARACTER}+"), 0)
 
 
+def has_terms(text: Column | str) -> Column:
+    return F.regexp_like(text, F.lit(TERM_CHARACTER))
+
+
 def distinct_terms(text: Column | str) -> Column:
     return F.array_distinct(terms(text))
 

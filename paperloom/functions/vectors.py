@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 
 def is_usable(vector: Column | str, dimensions: int) -> Column:
-    """Whether a vector has a direction: the right number of finite numbers, not all of them zero."""
+    """Whether a vector has a direction: the right number of finite numbers, not all of them zero. Never null."""
     # array_contains is null, which fails the test too, if there is no NaN but a null entry.
     has_gaps = F.array_contains(vector, F.lit(math.nan).cast("float"))
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    return (F.size(vector) == dimensions) & ~has_gaps & (largest > 0) & (largest < math.inf)
+    return F.coalesce((F.size(vector) == dimensions) & ~has_gaps & ~largest.isin(0, math.inf), F.lit(False))
 
 
 def vector_sum(column: str, dimensions: int) -> Column:

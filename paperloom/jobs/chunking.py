@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.functions.identifiers import paper_id_from_path
@@ -52,16 +52,17 @@ def latest_batch(lake: Lake) -> int | None:
 
 def chunk_batch(lake: Lake, batch: int) -> None:
     """Chunk one batch of parsed documents, with the metadata of the stored papers."""
-    documents = documents_with_ids(lake, F.col("processed") == batch)
+    documents = documents_with_ids(lake, batch)
     store_chunks(lake, batch, documents, paper_metadata(papers_of(documents, lake.table(PAPERS).read())))
 
 
-def documents_with_ids(lake: Lake, batches: Column) -> DataFrame:
-    """The parsed documents of the batches that meet a condition, each with its ``paper_id``.
+def documents_with_ids(lake: Lake, batch: int | None = None) -> DataFrame:
+    """The parsed documents of one batch, or of all, each with its ``paper_id``.
 
     That is the name of the file, unless the ingest downloaded it for a paper whose id no file name can
     spell, such as one with a slash. Those few are looked up in the download log.
     """
+    batches = F.lit(True) if batch is None else F.col("processed") == batch
     documents, named = lake.table(PARSED_DOCS).read_spread().where(batches), paper_id_from_path("path")
     if not lake.has(DOWNLOAD_LOG):
         return documents.withColumn("paper_id", named)
@@ -78,7 +79,7 @@ def store_chunks(lake: Lake, batch: int, documents: DataFrame, metadata: DataFra
 
 def backfill_chunks(lake: Lake) -> None:
     """``chunk_batch`` for every stored batch, in one pass. Batches whose parser output is gone keep their chunks."""
-    documents = documents_with_ids(lake, F.lit(True))
+    documents = documents_with_ids(lake)
     rebuilt = enriched_chunks(documents, paper_metadata(lake.table(PAPERS).read()))
     lake.table(CHUNKS).replace_partitions(rebuilt, covering=documents)
 
@@ -100,7 +101,7 @@ def chunk_inserts(lake: Lake, after: int | None = None, also: tuple[int, ...] =
 def publish_changes(lake: Lake, indexed: DataFrame, version: int) -> DataFrame:
     """Store and return, as one version of the change table, what an index lacks of the latest parses."""
     changes = lake.table(CHUNK_CHANGES)
-    chunks = text_chunks(documents_with_ids(lake, F.lit(True)))
+    chunks = text_chunks(documents_with_ids(lake))
     changes.replace_partition(snapshot_changes(chunks, indexed, version), version)
     return changes.read_partition(version)
 

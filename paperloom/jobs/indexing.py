@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.functions.text import TERM_CHARACTER
+from paperloom.functions.text import has_terms
 from paperloom.functions.vectors import is_usable
 from paperloom.jobs.tables import CHUNK_VECTORS
 from paperloom.models.embedders import Embedder
@@ -51,7 +51,7 @@ def update_cells(index: SearchIndex) -> None:
     cells, dimensions = open_cells(index), index.embedder.dimensions
     if cells.revision not in (None, index.revision):
         changed = index.changed_since(cells.revision)
-        gone = changed.where(~is_usable("embedding", dimensions).eqNullSafe(True))
+        gone = changed.where(~is_usable("embedding", dimensions))
         cells.update(as_members(changed, YEAR_FILTER, dimensions), gone, index.revision)
 
 
@@ -70,6 +70,6 @@ def open_search(index: SearchIndex) -> HybridSearch:
 def store_embeddings(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
     """Store a vector for every chunk under the embedder's name, and return ``id``, ``has_terms`` and ``embedding``."""
     table, text = lake.table(CHUNK_VECTORS), F.col("text")
-    vectors = chunks.withColumns({"has_terms": text.rlike(TERM_CHARACTER), "embedding": embedder.embed(text)})
+    vectors = chunks.withColumns({"has_terms": has_terms(text), "embedding": embedder.embed(text)})
     table.replace_partition(vectors, embedder.name)
     return table.read_partition(embedder.name).drop("model")

@@ -149,7 +149,7 @@ class Ingest:
         for batch in batches:
             chunking.parse_folder(self.lake, f"{self.files}/{batch}", batch, self.parser)
             downloaded = self.lake.table(DOWNLOAD_LOG).read_partition(batch).where("stored")
-            documents = chunking.documents_with_ids(self.lake, F.col("processed") == batch)
+            documents = chunking.documents_with_ids(self.lake, batch)
             documents = documents.where(F.col("path").startswith(self.files))
             chunking.store_chunks(self.lake, batch, documents, paper_metadata(downloaded))
         index = self.index()

@@ -84,7 +84,7 @@ def reconcile_batches(papers: DataFrame, documents: DataFrame) -> DataFrame:
     """
     oldest_kept = documents.agg(F.min("processed")).scalar()
     stored = papers.where(F.col("processed") >= oldest_kept).select("processed", "paper_id", F.lit(1).alias("paper"))
-    parsed = documents.select("processed", paper_id_from_path("path").alias("paper_id"), F.lit(1).alias("parsed"))
+    parsed = with_paper_ids(documents).select("processed", "paper_id", F.lit(1).alias("parsed"))
     paper_rows, parsed_rows = F.col("paper_rows"), F.col("parsed_rows")
     problem = F.when(parsed_rows == 0, "not_parsed").when(paper_rows == 0, "no_paper").otherwise("repeated")
     return (

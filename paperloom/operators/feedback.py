@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.functions.text import joined_text
+from paperloom.operators.groups import top_k
+
 JUDGE, HUMAN = "LLM_JUDGE", "HUMAN"
 
 # The one assessment that is scored on a scale; all others are 1 for yes and 0 for no.
@@ -108,6 +111,44 @@ def judge_agreement(assessments: DataFrame) -> DataFrame:
     )
 
 
+def rater_agreement(assessments: DataFrame) -> DataFrame:
+    """Per name: how often two people who rated the same thing agree. It is the yardstick for ``judge_agreement``.
+
+    Each person's newest rating counts. Pairs of people are counted, not formed: n equal values make n(n-1)/2 pairs.
+    """
+
+    def pairs_among(people: Column) -> Column:
+        return F.shiftright(people * (people - 1), 1)
+
+    item, raters = ["trace_id", "name", "chunk_key"], F.col("count")
+    signed = valid_assessments(assessments).where((F.col("source_type") == HUMAN) & F.col("source_id").isNotNull())
+    return (
+        newest_ratings(signed, [*item, "source_id"])
+        .groupBy(*item, "human_value")
+        .count()
+        .groupBy(*item)
+        .agg(pairs_among(F.sum(raters)).alias("pairs"), F.sum(pairs_among(raters)).alias("agreeing"))
+        .where(F.col("pairs") > 0)
+        .groupBy("name")
+        .agg(
+            F.count("*").alias("items"),
+            F.sum("pairs").alias("pairs"),
+            (F.sum("agreeing") / F.sum("pairs")).alias("agreement"),
+        )
+    )
+
+
+def rating_queue(traces: DataFrame, assessments: DataFrame, per_score: int) -> DataFrame:
+    """For each judge score, the newest traces that no person has rated yet, with ``rank`` from 1.
+
+    A kind judge seldom gives low scores. Taking as many of each gets the whole of ``score_mapping`` checked.
+    """
+    unchecked = scale_ratings(assessments).where(F.col("judge_score").isNotNull() & F.col("human_score").isNull())
+    shown = traces.select("trace_id", "request_time", "inputs", joined_text(F.col("outputs")).alias("answer"))
+    queued = top_k(shown.join(unchecked, "trace_id"), ["judge_score"], [F.desc("request_time"), "trace_id"], per_score)
+    return queued.select("judge_score", "rank", *shown.columns)
+
+
 def score_mapping(ratings: DataFrame) -> DataFrame:
     """For each judge score, how people scored the same traces, and their mean as ``aligned_score``.
 

@@ -67,6 +67,19 @@ def judge_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return feedback.judge_agreement(Dataset(spark, folder).read("assessments"))
 
 
+def rater_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How well people agree with each other, which shows how much agreement can be asked of a judge."""
+    return feedback.rater_agreement(Dataset(spark, folder).read("assessments"))
+
+
+def rating_queue(
+    spark: SparkSession, folder: str, experiment: str = JUDGE_EXPERIMENT, per_score: int = 20
+) -> DataFrame:
+    """The answers that people should rate next, so that every score of the 1-to-5 judge can be aligned."""
+    traces, assessments = _traces_and_assessments(spark, folder)
+    return feedback.rating_queue(in_experiment(traces, experiment), assessments, per_score)
+
+
 def judge_alignment(
     spark: SparkSession, folder: str, experiment: str = JUDGE_EXPERIMENT, name: str = feedback.SCALED_ASSESSMENT
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperloom.functions.vectors import is_usable
 from paperloom.jobs.indexing import store_embeddings
 from paperloom.models.embedders import HashingEmbedder
 from paperloom.operators.chunks import unique_chunks
@@ -64,6 +65,13 @@ def chunk_metadata_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return adopted_index(data).refresh_metadata(data.read("papers")).select("id", "paper_id", *METADATA_COLUMNS)
 
 
+def index_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Embed again the indexed chunks whose vector is missing or broken, and return them with their new state."""
+    index = adopted_index(Dataset(spark, folder))
+    searchable = is_usable("embedding", index.embedder.dimensions).alias("searchable")
+    return index.repair_vectors().select("id", "paper_id", searchable)
+
+
 def embed_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Embed every chunk anew, as a change of model demands, and return the stored vectors."""
     chunks = Dataset(spark, folder).read_spread("indexed_chunks")

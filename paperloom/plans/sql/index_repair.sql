@@ -1,0 +1,6 @@
+SELECT id, paper_id, true AS searchable
+FROM indexed_chunks
+WHERE regexp_matches(text, '[\p{L}\p{N}]')
+  AND (embedding IS NULL OR len(embedding) <> 64
+       OR len(list_filter(embedding, lambda x: isfinite(x))) < 64
+       OR len(list_filter(embedding, lambda x: x <> 0)) = 0)

@@ -87,8 +87,13 @@ class CellIndex:
         return _search_cells(queries, self.members().drop("distance"), centres, k, probes)
 
     def tune(self, sample: DataFrame, k: int, recall: float = TARGET_RECALL) -> int:
-        """Store and return the number of probes that finds this share of the sample's true neighbours."""
-        probes = _probes_for_recall(sample, self.members().drop("distance"), self.centres(), k, recall)
+        """Store and return the number of probes that finds this share of the sample's true neighbours.
+
+        A small sample may be lucky, so it is never below the square root of the number of cells.
+        """
+        centres = self.centres()
+        measured = _probes_for_recall(sample, self.members().drop("distance"), centres, k, recall)
+        probes = max(measured, math.ceil(math.sqrt(len(centres))))
         self.store.commit({}, probes=probes)
         return probes
 
@@ -170,4 +175,4 @@ def _probes_for_recall(sample: DataFrame, members: DataFrame, centres: np.ndarra
         return len(centres)
     nearness = np.vstack([part for _, part in closeness(unit_rows(to_matrix(truth["features"])), centres)])
     needed = [np.sum(row >= row[home]) for row, homes in zip(nearness, truth["homes"].to_pylist()) for home in homes]
-    return max(math.ceil(math.sqrt(len(centres))), int(np.quantile(needed, recall, method="higher")))
+    return int(np.quantile(needed, recall, method="higher"))

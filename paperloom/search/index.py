@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperloom.functions.text import has_terms
+from paperloom.functions.vectors import is_usable
 from paperloom.models.embedders import Embedder
 from paperloom.operators.changes import precedence, winning_changes, with_corrected_metadata
 from paperloom.operators.joins import narrowed_to
@@ -127,8 +129,15 @@ class SearchIndex:
 
     def refresh_metadata(self, papers: DataFrame) -> DataFrame:
         """Give chunks their paper's current metadata, keeping texts and vectors. Returns the corrected chunks."""
-        corrected = with_corrected_metadata(self._entries().where("live"), papers)
-        layer = self.store.write_layer("entries", self._as_next_revision(corrected))
+        return self._rewrite(with_corrected_metadata(self.chunks, papers))
+
+    def repair_vectors(self) -> DataFrame:
+        """Embed again, and return, the chunks that have terms but no vector that a search could find."""
+        broken = self.chunks.where(~is_usable("embedding", self.embedder.dimensions) & has_terms("text"))
+        return self._rewrite(broken.withColumn("embedding", self.embedder.embed(F.col("text"))))
+
+    def _rewrite(self, chunks: DataFrame) -> DataFrame:
+        layer = self.store.write_layer("entries", self._as_next_revision(chunks).withColumn("live", F.lit(True)))
         self.store.commit({"entries": layer}, model=self.embedder.name)
         return self.store.read_layer("entries", layer).drop("live")
 

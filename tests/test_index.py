@@ -95,6 +95,12 @@ def test_refreshing_metadata_keeps_vectors_and_settles(spark, reopen):
     assert values(reopen(3).chunks, "text", "title", "embedding") == [(f"old {name}", "T", [0]) for name in "abc"]
 
 
+def test_repair_replaces_only_unusable_vectors_and_settles(spark, reopen):
+    reopen(1).sync(changes(spark, ("a", 1, "update_postimage", "new a"), ("c", 1, "delete", "")))
+    assert [values(reopen(mark).repair_vectors(), "id") for mark in (2, 3)] == [["b"], []]
+    assert values(reopen(4).chunks, "text", "embedding") == [("new a", [1]), ("old b", [2])]
+
+
 def test_repeated_ids_are_refused(spark, tmp_path):
     index = SearchIndex(spark, str(tmp_path), HashingEmbedder())
     with pytest.raises(ValueError, match="unique"):

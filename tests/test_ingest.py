@@ -9,6 +9,7 @@ import pytest
 from paperloom.jobs import chunking, tables
 from paperloom.jobs.ingest import Ingest, high_water_mark
 from paperloom.models.embedders import HashingEmbedder
+from paperloom.operators.chunks import reconcile_batches
 from paperloom.operators.documents import document_elements
 from paperloom.operators.parsing import Block, layout_parser
 from paperloom.operators.tasks import CallLimits
@@ -107,10 +108,12 @@ def test_the_next_days_run_finishes_a_crashed_one(ingest):
     assert_monday_is_complete(ingest)
 
 
-def test_a_backfill_keeps_ids_that_hold_a_slash(ingest):
+def test_backfill_and_reconciliation_know_ids_that_hold_a_slash(ingest):
     ingest.run(MONDAY)
     chunking.backfill_chunks(ingest.lake)
     assert_monday_is_complete(ingest)
+    problems = reconcile_batches(ingest.lake.table(tables.PAPERS).read(), chunking.documents_with_ids(ingest.lake))
+    assert values(problems, "paper_id", "problem") == [("empty", "not_parsed"), ("junk", "not_parsed")]
 
 
 def test_catching_up_makes_papers_searchable_and_leaves_the_mark(ingest):
