@@ -7,24 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.functions.aggregates import collect_in_order
 from paperloom.functions.scoring import fill_template, read_choice, read_score, read_verdict
 from paperloom.functions.text import first_text
-from paperloom.functions.times import epoch_minute
 from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.tables import ASSESSMENTS, UNUSABLE_REPLIES
 from paperloom.models.prompts import EFFICIENCY_TEMPLATE, GUIDELINE_TEMPLATE, RUBRIC_TEMPLATE, Guideline
 from paperloom.operators.feedback import SCALED_ASSESSMENT, as_judge_assessments, usable_verdicts
-from paperloom.operators.joins import lookup
-from paperloom.operators.sequences import with_preceding_sum
-from paperloom.operators.spans import RATINGS, call_identity, distinct_spans
+from paperloom.operators.spans import RATINGS
+from paperloom.operators.trace_pages import PAGE_CHARACTERS, trace_pages
 from paperloom.session import materialize
 
-PAGE_CHARACTERS = 200_000
-
-_SHOWN_OF_A_SPAN = ("span_id", "parent_id", "name", "span_type", "duration_ms", "status", "inputs", "outputs", "repeat")
-_CHARACTERS_OF_OTHER_FIELDS = 150
-
 
 def answered_examples(traces: DataFrame) -> DataFrame:
     """What judges see of a trace: its ``inputs`` and the first part of its ``answer``, if it has one."""
@@ -72,32 +64,6 @@ def _record(verdicts: DataFrame, judge: ModelClient) -> None:
     judge.lake.table(UNUSABLE_REPLIES).append_new(unusable, keys)
 
 
-def trace_pages(spans: DataFrame, page_characters: int = PAGE_CHARACTERS) -> DataFrame:
-    """Every trace written out as lines of JSON and cut into pages of about the given size. Nothing is left out.
-
-    A reader of one page cannot see that a call was made on an earlier one, so each line says if it is a ``repeat``.
-    """
-    # Repeats and pages are worked out on an outline, so that inputs and outputs stay out of those shuffles.
-    size = F.length(F.concat_ws("", "name", "inputs", "outputs")) + _CHARACTERS_OF_OTHER_FIELDS
-    outline = materialize(distinct_spans(spans, "start_ts", call_identity().alias("call"), size.alias("size")))
-    order = ["start_ts", "span_id"]
-    firsts = outline.dropna(subset=["call"]).groupBy("trace_id", "call").agg(F.min(F.struct(*order)).alias("first"))
-    placed = with_preceding_sum(outline, ["trace_id"], epoch_minute("start_ts"), order, offset=F.col("size"))
-    layout = lookup(placed, firsts, ["trace_id", "call"]).select(
-        "trace_id",
-        "span_id",
-        (F.struct(*order) > F.col("first")).eqNullSafe(True).alias("repeat"),
-        F.floor(F.col("offset") / page_characters).alias("page"),
-    )
-    text = F.array_join(collect_in_order(F.to_json(F.struct(*_SHOWN_OF_A_SPAN)), *order), "\n")
-    return (
-        spans.dropDuplicates(["trace_id", "span_id"])
-        .join(layout, ["trace_id", "span_id"])
-        .groupBy("trace_id", "page")
-        .agg(F.count("*").alias("spans"), F.count_if("repeat").alias("repeated_calls"), text.alias("text"))
-    )
-
-
 def judge_efficiency(spans: DataFrame, judge: ModelClient, page_characters: int = PAGE_CHARACTERS) -> DataFrame:
     """Rate each whole trace for waste and missed caching. A trace gets the worst rating of any of its pages."""
     pages = trace_pages(spans, page_characters)

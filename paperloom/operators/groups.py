@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Transformation = Callable[[DataFrame], DataFrame]
+
 # Up to this k, Spark trims each group to k rows before the shuffle by itself.
 _NATIVE_TOP_K = 1000
 _TOP_K_SALTS = 256
@@ -53,3 +55,11 @@ def crowded_keys(frame: DataFrame, keys: Sequence[str]) -> Column | None:
     if len(found) > MAX_LISTED_KEYS:
         return F.lit(True)
     return digest.isin(found) if found else None
+
+
+def by_crowding(frame: DataFrame, keys: Sequence[str], ordinary: Transformation, crowded: Transformation) -> DataFrame:
+    """Transform the rows of crowded keys in one way, and the others in one that may send a whole key to one task."""
+    is_crowded = crowded_keys(frame, keys)
+    if is_crowded is None:
+        return ordinary(frame)
+    return ordinary(frame.where(~is_crowded)).unionByName(crowded(frame.where(is_crowded)))

@@ -46,6 +46,8 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], nullab
     Null is a key like any other. Spark cannot use buckets for such a comparison, so say if keys are not ``nullable``.
     """
     taken = others.select([F.col(key).alias(f"_taken_{key}") for key in keys])
+    if not _is_negligible(rows):
+        taken = broadcast_if_small(taken)
     pairs = [(F.col(key), F.col(f"_taken_{key}")) for key in keys]
     return rows.join(taken, [own.eqNullSafe(other) if nullable else own == other for own, other in pairs], "left_anti")
 

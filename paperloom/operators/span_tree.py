@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.times import epoch_minute
-from paperloom.operators.groups import crowded_keys
+from paperloom.operators.groups import by_crowding
 from paperloom.operators.joins import narrowed_to, union_all
 from paperloom.operators.spans import distinct_spans
 from paperloom.operators.tasks import Batches, map_batches
@@ -31,11 +31,7 @@ def span_ancestry(spans: DataFrame) -> DataFrame:
 
     A span whose parents form a cycle has no top and no depth.
     """
-    is_crowded = crowded_keys(spans, ["trace_id"])
-    if is_crowded is None:
-        walks = _ordinary_walks(spans)
-    else:
-        walks = _ordinary_walks(spans.where(~is_crowded)).unionByName(_crowded_walks(spans.where(is_crowded)))
+    walks = by_crowding(spans, ["trace_id"], _ordinary_walks, _crowded_walks)
     return walks.select(
         "trace_id",
         "span_id",

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from paperloom.functions.scoring import WORD_LIMIT, post_rules
 from paperloom.functions.text import first_text, has_text, joined_text, word_count
 from paperloom.functions.times import epoch_minute
+from paperloom.operators.groups import by_crowding
 from paperloom.operators.sequences import ordered_list, with_preceding_max
-from paperloom.operators.spans import distinct_spans, end_micros
+from paperloom.operators.spans import SPAN_ORDER, distinct_spans, end_micros, whole_traces
 from paperloom.session import materialize
 
 FAILED_STATUSES = ("ERROR", "RATE_LIMITED")
@@ -64,8 +65,13 @@ def with_assessments(traces: DataFrame, assessments: DataFrame) -> DataFrame:
 
 
 def spans_in_order(spans: DataFrame) -> DataFrame:
-    """Every span once, sorted by trace and start. Range partitioning lets a long trace fill many partitions."""
-    return spans.distinct().orderBy("trace_id", "start_ts", "span_id")
+    """Every span once, with those of a trace together and in order. A crowded trace fills several partitions."""
+
+    def in_ranges(crowded: DataFrame) -> DataFrame:
+        order = ["trace_id", *SPAN_ORDER]
+        return crowded.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+
+    return by_crowding(spans, ["trace_id"], whole_traces, in_ranges)
 
 
 def assembled_traces(spans: DataFrame, traces: DataFrame) -> DataFrame:
@@ -82,9 +88,7 @@ def assembled_traces(spans: DataFrame, traces: DataFrame) -> DataFrame:
         F.count_if(F.col("span_type") == "TOOL").alias("tool_spans"),
         F.count_if(F.col("duration_ms").isNull()).alias("open_spans"),
     )
-    span_ids = ordered_list(
-        spans, ["trace_id"], epoch_minute("start_ts"), ["start_ts", "span_id"], F.col("span_id"), "span_ids"
-    )
+    span_ids = ordered_list(spans, ["trace_id"], epoch_minute("start_ts"), SPAN_ORDER, F.col("span_id"), "span_ids")
     labels = traces.select("trace_id", tag("git_sha"), session_id())
     return totals.join(span_ids, "trace_id").join(labels, "trace_id", "left")
 

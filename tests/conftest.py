@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from paperloom.operators import groups, joins
 from paperloom.session import build_session
 from paperloom.sources.lake import Lake
 from tests.datasets import AwkwardTables, read_rows, write_dataset
@@ -28,7 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
     }
-    session = build_session("local[3]", settings)
+    # As on a cluster, a task that dies is run again.
+    session = build_session("local[3,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -38,6 +40,14 @@ def lake(spark) -> Lake:
     return Lake.scratch(spark)
 
 
+@pytest.fixture(params=["no key is crowded", "some keys are crowded"])
+def either_plan(request, monkeypatch) -> None:
+    """Runs a test a second time with the plan that operators choose for very large groups."""
+    if request.param == "some keys are crowded":
+        monkeypatch.setattr(groups, "CROWDED_ROWS", 16)
+        monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def sample(spark, tmp_path_factory) -> str:
     """Realistic rows with awkward ones mixed in."""

@@ -1,5 +1,6 @@
 """The ingest job's behaviour across runs. Feed, files and host are made up for these tests."""
 
+import os
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from pathlib import Path
@@ -101,6 +102,22 @@ def test_a_run_that_crashes_after_every_write_still_ends_whole(ingest):
     assert len(ingest.fetcher.requests()) == 6
 
 
+class FatalHost(Host):
+    """Takes down the process that makes the fourth request, as the loss of an executor would."""
+
+    def fetch(self, request, attempt):
+        if self.log.exists() and len(self.requests()) == 3:
+            self.log.write_text(f"{self.log.read_text()}died\n")
+            os._exit(1)
+        return super().fetch(request, attempt)
+
+
+def test_a_task_that_dies_between_downloads_loses_and_doubles_nothing(ingest):
+    replace(ingest, fetcher=FatalHost(ingest.fetcher.log), limits=CallLimits(concurrency=1)).run(MONDAY)
+    assert "died" in ingest.fetcher.requests()
+    assert_monday_is_complete(ingest)
+
+
 def test_the_next_days_run_finishes_a_crashed_one(ingest):
     with pytest.raises(Crash):
         crashing_after(ingest, tables.PARSED_DOCS).run(MONDAY)

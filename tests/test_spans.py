@@ -4,14 +4,16 @@ import json
 import random
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from paperloom.jobs.judging import trace_pages
-from paperloom.operators import groups, joins
+from paperloom.jobs.monitoring import ordered_spans_table, store_traces
 from paperloom.operators.span_tree import span_ancestry
 from paperloom.operators.spans import own_times
+from paperloom.operators.trace_pages import trace_pages
 from paperloom.plans import equivalent_sql, tracing
 from paperloom.session import session_settings
+from paperloom.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, rows, sql_rows, values
 from tests.datasets import NOON, frame
 
@@ -21,14 +23,7 @@ def span(span_id, parent_id, second=0, seconds=None, **more):
     return {"trace_id": "t", "span_id": span_id, "parent_id": parent_id, "name": "step"} | timing | more
 
 
-@pytest.fixture(params=["no key is crowded", "some keys are crowded"])
-def either_plan(request, monkeypatch):
-    if request.param == "some keys are crowded":
-        monkeypatch.setattr(groups, "CROWDED_ROWS", 16)
-        monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
-
-
-@pytest.mark.parametrize("plan", [tracing.span_tree, tracing.span_own_time])
+@pytest.mark.parametrize("plan", [tracing.span_tree, tracing.span_own_time, tracing.assemble_traces])
 def test_results_depend_neither_on_crowding_nor_on_where_batches_end(spark, sample, either_plan, plan):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         assert_same_rows(rows(plan(spark, sample)), sql_rows(equivalent_sql(plan.__name__), sample))
@@ -60,7 +55,17 @@ def test_own_time_against_counting_seconds(spark, either_plan):
     assert values(own_times(spans), "span_id", "own_micros") == sorted(expected, key=repr)
 
 
-def test_pages_hold_a_whole_trace_in_order_and_mark_repeats(spark):
+def test_stored_spans_keep_their_payloads_and_lie_in_order(spark, lake, sample, either_plan):
+    data = Dataset(spark, sample)
+    store_traces(lake, data.read("spans"), data.read("traces"))
+    stored = ordered_spans_table(lake).read()
+    assert_same_rows(rows(stored), rows(data.read("spans").distinct()))
+    for file in stored.inputFiles():
+        places = [(row["trace_id"], row["start_ts"], row["span_id"]) for row in pq.read_table(file).to_pylist()]
+        assert places == sorted(places)
+
+
+def test_pages_hold_a_whole_trace_in_order_and_mark_repeats(spark, either_plan):
     spans = [span(n, None, second=n * 25, inputs=f"call {n % 7}", outputs="x" * (n * 10)) for n in range(40)]
     pages = rows(trace_pages(frame(spark, "spans", spans * 2), page_characters=1000).orderBy("page"))
     lines = [json.loads(line) for page in pages for line in page["text"].split("\n")]
@@ -68,7 +73,7 @@ def test_pages_hold_a_whole_trace_in_order_and_mark_repeats(spark):
     assert len(pages) > 5 and max(len(page["text"]) for page in pages) < 1600
 
 
-def test_the_efficiency_judge_reads_every_span(spark, sample):
+def test_the_efficiency_judge_reads_every_span(spark, sample, either_plan):
     repeats = {row["trace_id"]: row["redundant_calls"] for row in sql_rows(equivalent_sql("trace_performance"), sample)}
     rated = rows(tracing.trace_efficiency_judge(spark, sample))
     assert {row["trace_id"]: row["repeated_calls"] for row in rated} == repeats

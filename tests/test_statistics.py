@@ -58,7 +58,7 @@ def test_length_quantiles_keep_their_error_bound(spark, large_sample):
     assert not population
 
 
-def test_latency_quantiles_keep_their_error_bound(spark, sample):
+def test_latency_quantiles_keep_their_error_bound(spark, sample, either_plan):
     statement = """
         SELECT tags['model_version'] AS version, name, list(duration_ms) AS durations
         FROM (SELECT DISTINCT * FROM spans) LEFT JOIN traces USING (trace_id) WHERE duration_ms NOT NULL GROUP BY ALL"""
@@ -92,9 +92,9 @@ def test_distinct_estimate_of_a_large_column(spark):
 def test_column_examples_are_real_sorted_and_independent_of_layout(spark, sample):
     papers = Dataset(spark, sample).read("papers")
     examples = values(statistics.column_examples(spark, sample), "column_name", "position", "value")
-    reshuffled = profiles.column_examples(papers.union(papers).repartition(7), statistics.EXAMPLE_COLUMNS)
+    reshuffled = profiles.column_examples(papers.union(papers).repartition(7), profiles.EXAMPLE_COLUMNS)
     assert values(reshuffled, "column_name", "position", "value") == examples
-    for column in statistics.EXAMPLE_COLUMNS:
+    for column in profiles.EXAMPLE_COLUMNS:
         cells = {paper[column] for paper in read_rows(sample, "papers")} - {None}
         texts = {f"{cell:%Y-%m-%d %H:%M:%S}" if column == "ingest_ts" else str(cell) for cell in cells}
         chosen = [value for name, _, value in examples if name == column]
