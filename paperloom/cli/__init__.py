@@ -28,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and show or save the rows that it returns."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("paperloom").setLevel(logging.INFO)

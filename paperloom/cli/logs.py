@@ -45,7 +45,7 @@ def judge(env: Environment, experiment: str) -> DataFrame:
     judging.judge_guidelines(traces, assessments, GUIDELINES, env.judge)
     scored = scale_ratings(assessments).dropna(subset=["judge_score"])
     unscored = in_experiment(traces, experiment).join(scored, "trace_id", "left_anti")
-    judging.judge_rubric(unscored, env.judge, alignment.current_rubric(env.lake))
+    judging.judge_rubric(unscored, env.judge, env.rubric())
     return judge_agreement(env.assessments())
 
 
@@ -67,8 +67,7 @@ def align_judge(env: Environment, experiment: str, name: str) -> DataFrame:
 @with_output
 def tune_judge(env: Environment, generations: int) -> DataFrame:
     """Improve the judge's 1-to-5 instructions against human scores. The command judge uses the best from then on."""
-    start = alignment.current_rubric(env.lake)
-    return alignment.tune_rubric(env.log("traces"), env.assessments(), env.judge, start, generations=generations)
+    return alignment.tune_rubric(env.log("traces"), env.assessments(), env.judge, env.rubric(), generations=generations)
 
 
 @argument("model", choices=["embedder", "reranker", "judge-correction", "tone-scorer"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from paperloom.cli.arguments import argument
+from paperloom.cli.arguments import argument, with_output
 from paperloom.environment import Environment
 from paperloom.jobs.indexing import update_cells
 from paperloom.sources.dataset import read_stream
@@ -23,25 +23,32 @@ _MONITORS = {
 @argument("source", help="folder in which files land")
 @argument("--format", dest="file_format", default="parquet", choices=["parquet", "json"])
 @argument("--files-per-batch", type=int)
-def stream(env: Environment, job: str, source: str, file_format: str, files_per_batch: int | None) -> None:
-    """Bring a live table up to date with the files that have landed in a folder."""
+@with_output
+def stream(env: Environment, job: str, source: str, file_format: str, files_per_batch: int | None) -> DataFrame:
+    """Bring a live table up to date with the files that have landed in a folder.
+
+    The jobs documents and index also update the search index.
+    """
 
     def landed(table: str) -> DataFrame:
         return read_stream(env.spark, table, source, file_format, files_per_batch)
 
     match job:
         case "files":
-            ingest.chunk_landed_files(env.lake, source, env.feed(), env.parser, files_per_batch)
+            return ingest.chunk_landed_files(env.lake, source, env.feed(), env.parser, files_per_batch)
         case "feed":
-            ingest.papers_to_download(env.lake, landed("feed_entries"), env.papers(), env.settings.category)
+            return ingest.papers_to_download(env.lake, landed("feed_entries"), env.papers(), env.settings.category)
         case "documents":
-            ingest.chunk_documents(env.lake, landed("parsed_docs"), env.papers())
+            chunks = ingest.chunk_documents(env.lake, landed("parsed_docs"), env.papers(), env.index())
+            update_cells(env.index())
+            return chunks
         case "index":
             ingest.sync_index(env.lake, landed("chunk_changes"), env.index())
             update_cells(env.index())
+            return env.index().chunks.drop("embedding")
         case _:
             follow, table = _MONITORS[job]
-            follow(env.lake, landed(table))
+            return follow(env.lake, landed(table))
 
 
 COMMANDS = (stream,)

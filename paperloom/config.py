@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 from paperloom.jobs.indexing import DEFAULT_INDEX
-from paperloom.models.prompts import SYSTEM_PROMPT
+from paperloom.models.prompts import RUBRIC_TEMPLATE, SYSTEM_PROMPT
 from paperloom.operators.feed import DEFAULT_CATEGORY
 
 # Development, acceptance and production.
@@ -29,6 +29,7 @@ class Settings:
         feed, feed_format: where polls of the paper feed land.
         logs: the folder in which the served agent keeps its requests, events, traces, spans and assessments.
         index: the name of the search index. Another embedder needs another name.
+        rubric: what the 1-to-5 judge is asked until it is tuned, with the placeholders ``inputs`` and ``outputs``.
         fetcher, parser, embedder, writer, judge: Python objects as 'module:attribute'. A class is called without
             arguments.
         recorded_downloads: a table of a host's answers, to use in place of the fetcher.
@@ -45,6 +46,7 @@ class Settings:
     index: str = DEFAULT_INDEX
     category: str = DEFAULT_CATEGORY
     system_prompt: str = SYSTEM_PROMPT
+    rubric: str = RUBRIC_TEMPLATE
     fetcher: str = "paperloom.sources.fetch:HttpFetcher"
     parser: str = "paperloom.operators.parsing:parse_plain_text"
     embedder: str = "paperloom.models.embedders:HashingEmbedder"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.config import Settings
 from paperloom.jobs.agent import ChatAgent
+from paperloom.jobs.alignment import tuned_rubric
 from paperloom.jobs.assistant import hybrid_search_tool, table_tool
 from paperloom.jobs.indexing import open_index, open_search
 from paperloom.jobs.ingest import POLITE_DOWNLOADS, Ingest, high_water_mark
@@ -76,6 +77,9 @@ class Environment:
         """The logged feedback together with the verdicts that this environment's judge has added."""
         return self.log("assessments").unionByName(self.lake.table(ASSESSMENTS).read())
 
+    def rubric(self) -> str:
+        return tuned_rubric(self.lake) or self.settings.rubric
+
     def index(self) -> SearchIndex:
         return open_index(self.lake, self.embedder, self.settings.index)
 

@@ -24,6 +24,7 @@ def paper_id_from_path(path: Column | str) -> Column:
 
 
 def chunk_key(paper_id: Column | str, chunk_id: Column | str) -> Column:
+    """The ``id`` of a chunk, which is the key of the search index."""
     return F.concat_ws("_", paper_id, chunk_id)
 
 

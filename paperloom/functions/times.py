@@ -42,6 +42,7 @@ def utc_stamp(instant: Column | str) -> Column:
 
 
 def pack_minute(instant: Column | str) -> Column:
+    """The UTC minute of an instant as the number yyyyMMddHHmm."""
     clock = utc_clock(instant)
     packed = F.year(clock).cast("bigint")
     for field in (F.month, F.dayofmonth, F.hour, F.minute):

@@ -50,10 +50,10 @@ def rubric_trials_table(lake: Lake, name: str = SCALED_ASSESSMENT) -> KeyedTable
     return KeyedTable(lake.spark, lake.path("rubric_trials", name), _TRIALS, ["generation", "candidate"])
 
 
-def current_rubric(lake: Lake, name: str = SCALED_ASSESSMENT) -> str:
-    """The template that the last tuning chose, or the standard one if there was none."""
+def tuned_rubric(lake: Lake, name: str = SCALED_ASSESSMENT) -> str | None:
+    """The template that the last tuning chose, if there was one."""
     chosen = rubric_trials_table(lake, name).read().where("chosen").first()
-    return chosen["instructions"] if chosen else prompts.RUBRIC_TEMPLATE
+    return chosen["instructions"] if chosen else None
 
 
 def propose_hints(template: str, results: DataFrame) -> list[str]:

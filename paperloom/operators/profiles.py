@@ -15,6 +15,8 @@ from paperloom.operators.groups import top_k
 EXAMPLE_COLUMNS = ("paper_id", "title", "summary", "pdf_url", "published", "processed", "volume_path", "ingest_ts")
 DICTIONARY_COLUMNS = ("title", "summary", "pdf_url", "volume_path")
 
+_LOTS_PER_EXAMPLE = 8
+
 # 2^15 registers give a standard error of 0.6% in 16 KB per column.
 _SKETCH_BITS = 15
 
@@ -35,8 +37,12 @@ def column_examples(table: DataFrame, columns: Sequence[str], count: int = 5) ->
 
     The values with the smallest hashes are taken: a fair sample that row order and copies cannot sway.
     """
-    values = _cells(table, columns).distinct().withColumn("draw", F.xxhash64("value"))
-    drawn = top_k(values, ["column_name"], ["draw", "value"], count)
+    cells, draw = _cells(table, columns), F.xxhash64("value")
+    # Any ``count`` different hashes bound those that can win. One such bar per column spares the shuffle of the rest.
+    lows = cells.groupBy("column_name", F.pmod(draw, F.lit(_LOTS_PER_EXAMPLE * count))).agg(F.min(draw).alias("bar"))
+    bars = top_k(lows, ["column_name"], ["bar"], count).where(F.col("rank") == count).select("column_name", "bar")
+    contenders = cells.join(F.broadcast(bars), "column_name", "left").where(draw <= F.coalesce("bar", draw)).distinct()
+    drawn = top_k(contenders, ["column_name"], [draw, "value"], count)
     return top_k(drawn, ["column_name"], ["value"], count, "position").select("column_name", "position", "value")
 
 

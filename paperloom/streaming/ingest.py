@@ -9,6 +9,7 @@ from paperloom import schemas
 from paperloom.functions.identifiers import document_name
 from paperloom.functions.text import clean_text
 from paperloom.functions.times import utc_clock
+from paperloom.operators.changes import appended_as_changes
 from paperloom.operators.chunks import enriched_chunks, papers_of
 from paperloom.operators.documents import rejected_documents, text_elements
 from paperloom.operators.feed import DEFAULT_CATEGORY, LISTING_ORDER, in_category, listings
@@ -61,16 +62,19 @@ def chunk_landed_files(
     return chunks.read().drop("micro_batch")
 
 
-def chunk_documents(lake: Lake, documents: DataFrame, papers: DataFrame) -> DataFrame:
+def chunk_documents(lake: Lake, documents: DataFrame, papers: DataFrame, index: SearchIndex | None = None) -> DataFrame:
     """Chunk a stream of parsed documents, and return the chunks of all runs so far.
 
     A chunk gets the metadata that its paper has at that moment, or nulls if the paper is not stored yet.
+    Given an ``index``, each batch's chunks go into it as well.
     """
     chunks, quarantine = lake.table(STREAMED_CHUNKS), lake.table(STREAMED_QUARANTINE)
 
     def handle(batch: DataFrame, micro_batch: int) -> None:
         quarantine.replace_partition(rejected_documents(batch), micro_batch)
         chunks.replace_partition(enriched_chunks(batch, current_metadata(papers_of(batch, papers))), micro_batch)
+        if index:
+            index.sync(appended_as_changes(chunks.read_partition(micro_batch)))
 
     process_available(documents, lake, STREAMED_CHUNKS.name, handle)
     return chunks.read().drop("micro_batch")

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from paperloom.cli import main
 from paperloom.config import ENVIRONMENTS, Settings
 from paperloom.environment import Environment
-from paperloom.jobs import alignment, tables
+from paperloom.jobs import tables
 from paperloom.jobs.evaluation import metrics_table
 from paperloom.models.prompts import RUBRIC_TEMPLATE
 from paperloom.plans import equivalent_sql
 from paperloom.session import materialize
 from tests.comparing import assert_same_rows, rows, sql_rows, values
-from tests.datasets import document
+from tests.datasets import document, frame
 
 FIRST_RUN, SECOND_RUN = "202603020500", "202603030500"
 
@@ -132,6 +132,14 @@ def test_a_learned_embedder_gets_an_index_of_its_own(ingested):
     assert values(ingested.env.index().chunks, "id") == ids
 
 
+def test_streamed_documents_become_searchable(fresh):
+    tree = document({"id": 1, "type": "text", "content": "streamed text"})
+    landing = str(fresh.folder / "landing")
+    frame(fresh.spark, "parsed_docs", [{"path": "/p.pdf", "parsed_content": tree, "processed": 1}]).write.save(landing)
+    assert values(fresh.result("stream", "documents", landing), "id") == ["p_1"]
+    assert values(fresh.result("search", fresh.questions("streamed")), "id") == ["p_1"]
+
+
 def test_judging_again_adds_no_verdicts(fresh):
     fresh.run("judge")
     verdicts = values(fresh.env.assessments(), "assessment_id")
@@ -141,9 +149,9 @@ def test_judging_again_adds_no_verdicts(fresh):
 
 
 def test_the_tuned_rubric_becomes_the_current_one(fresh):
-    assert alignment.current_rubric(fresh.env.lake) == RUBRIC_TEMPLATE
+    assert fresh.env.rubric() == RUBRIC_TEMPLATE
     [chosen] = values(fresh.result("tune-judge", "--generations", 1).where("chosen"), "instructions")
-    assert alignment.current_rubric(fresh.env.lake) == chosen != RUBRIC_TEMPLATE
+    assert fresh.env.rubric() == chosen != RUBRIC_TEMPLATE
 
 
 @pytest.mark.parametrize(

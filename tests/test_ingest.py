@@ -1,9 +1,12 @@
 """The ingest job's behaviour across runs. Feed, files and host are made up for these tests."""
 
+import io
 import os
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 
@@ -184,6 +187,17 @@ def test_a_callers_layout_parser_yields_reading_order(spark, lake, tmp_path):
     assert values(lake.table(tables.UNREADABLE_FILES).read(), "error") == ["ValueError('no layout')"]
 
 
+def test_the_http_fetcher_reports_a_refusal_by_its_status(monkeypatch):
+    def urlopen(url, timeout):
+        if url.endswith("/busy"):
+            raise HTTPError(url, 429, "slow down", {}, None)
+        return addinfourl(io.BytesIO(b"document"), {}, url, 200)
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    answers = [HttpFetcher().fetch({"pdf_url": f"https://host.example/{name}"}, 1) for name in ("fine", "busy")]
+    assert answers == [Response(200, b"document"), Response(429)]
+
+
 def test_a_feed_cannot_make_the_fetcher_read_local_files():
     with pytest.raises(ValueError):
         HttpFetcher().fetch({"pdf_url": "file:///etc/hostname"}, 1)

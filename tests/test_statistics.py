@@ -84,9 +84,14 @@ def test_column_profile(spark, request, dataset):
 
 
 def test_distinct_estimate_of_a_large_column(spark):
-    assert profiles.approximate_profile(
-        spark.range(1_000_000)
-    ).first()["distinct_estimate"] == pytest.approx(1e6, rel=0.02)
+    profile = profiles.approximate_profile(spark.range(1_000_000)).first()
+    assert profile["distinct_estimate"] == pytest.approx(1e6, rel=0.02)
+
+
+def test_columns_with_few_values_show_them_all(spark):
+    table = spark.range(1000).selectExpr(*[f"id % {size} AS of_{size}" for size in range(1, 7)], "NULL AS unfilled")
+    examples = profiles.column_examples(table, table.columns).groupBy("column_name").count()
+    assert values(examples, "column_name", "count") == [(f"of_{size}", min(size, 5)) for size in range(1, 7)]
 
 
 def test_column_examples_are_real_sorted_and_independent_of_layout(spark, sample):
