@@ -3,7 +3,7 @@
 A window partitioned by a key sends all rows of that key to one task. The operators here take ``slices`` as well:
 an expression that never decreases along the order, such as the minute of a timestamp. Rows are handled slice by
 slice, and only one summary row per slice meets the rest of its group. A group that is known to be small may have
-null for all its slices, which spares it the summaries.
+null for all its slices, which spares it the summaries. If all groups are, ``slices`` may be None.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.functions.aggregates import collect_in_order
-from paperloom.operators.joins import union_all
+from paperloom.operators.joins import union_all, with_opaque_column
 
 
 def sequence_slices(seq: Column | str) -> Column:
@@ -23,14 +23,14 @@ def sequence_slices(seq: Column | str) -> Column:
 
 
 def with_preceding_max(
-    frame: DataFrame, keys: Sequence[str], slices: Column, order: Sequence[Column | str], **values: Column
+    frame: DataFrame, keys: Sequence[str], slices: Column | None, order: Sequence[Column | str], **values: Column
 ) -> DataFrame:
     """Add, under each given name, the greatest value among the earlier rows of the group; null if none."""
     return _aggregate_preceding(frame, keys, slices, order, F.max, values)
 
 
 def with_preceding_sum(
-    frame: DataFrame, keys: Sequence[str], slices: Column, order: Sequence[Column | str], **values: Column
+    frame: DataFrame, keys: Sequence[str], slices: Column | None, order: Sequence[Column | str], **values: Column
 ) -> DataFrame:
     """Add, under each given name, the sum over the earlier rows of the group. A sum of ones numbers them from 0."""
     return _aggregate_preceding(frame, keys, slices, order, F.sum, values).fillna(0, subset=list(values))
@@ -39,7 +39,7 @@ def with_preceding_sum(
 def _aggregate_preceding(
     frame: DataFrame,
     keys: Sequence[str],
-    slices: Column,
+    slices: Column | None,
     order: Sequence[Column | str],
     aggregate: Callable[[str], Column],
     values: dict[str, Column],
@@ -50,7 +50,10 @@ def _aggregate_preceding(
         window = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
         return {name: aggregate(name).over(window) for name in values}
 
-    rows = frame.withColumns({"_slice": slices, "_is_row": F.lit(True), **values})
+    if slices is None:
+        return frame.withColumns(values).withColumns(preceding(keys, order))
+    # If the filter on slices were pushed down, rows and carries could not share the shuffles that made the frame.
+    rows = with_opaque_column(frame, "_slice", slices).withColumns({"_is_row": F.lit(True), **values})
     carries = (
         rows.where(F.col("_slice").isNotNull())
         .groupBy(*keys, "_slice")

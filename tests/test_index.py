@@ -5,14 +5,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from paperloom.jobs import chunking, tables
+from paperloom.jobs.indexing import cluster_index, open_cells, update_cells
 from paperloom.models.embedders import HashingEmbedder, ModelEmbedder
 from paperloom.operators import joins
 from paperloom.plans import equivalent_sql, indexing
 from paperloom.search.hybrid import with_chunk_columns
 from paperloom.search.index import SearchIndex
 from paperloom.search.keywords import ChunkTable, keyword_hits
+from paperloom.search.postings import term_statistics
 from paperloom.search.ranking import NO_FILTER, YEAR_FILTER
 from paperloom.session import session_settings
+from paperloom.sources import layers
 from paperloom.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, executed_plan, rows, sql_rows, values
 from tests.datasets import NOON, frame, read_rows
@@ -129,6 +132,28 @@ def test_a_synced_index_equals_a_rebuilt_one(spark, sample, tmp_path, monkeypatc
         assert_same_rows(rows(by_postings), rows(by_scan))
 
 
+def test_merging_layers_keeps_entries_postings_and_cells_right(spark, reopen, monkeypatch):
+    monkeypatch.setattr(layers, "MAX_LAYERS", 2)
+    reopen(1).repair_vectors()
+    cluster_index(reopen(1))
+    history = [
+        [("a", 2, "delete", ""), ("d", 2, "insert", "d d")],
+        [("d", 3, "update_postimage", "old d"), ("b", 3, "delete", "")],
+        [("a", 1, "insert", "late"), ("b", 4, "insert", "b")],
+    ]
+    for wave in history:
+        reopen(1).sync(changes(spark, *wave))
+        update_cells(reopen(1))
+
+    index = reopen(1)
+    assert index.store.unused_layers() and open_cells(index).store.unused_layers()
+    assert values(index.chunks, "id", "text") == [("b", "b"), ("c", "old c"), ("d", "old d")]
+    assert values(open_cells(index).members(), "id") == ["b", "c", "d"]
+    postings = index.store.read("postings").where("term != ''")
+    assert values(postings, "id", "term") == [("b", "b"), ("c", "c"), ("c", "old"), ("d", "d"), ("d", "old")]
+    assert values(term_statistics(index.term_counts()), "term", "chunks") == [("b", 1), ("c", 1), ("d", 1), ("old", 2)]
+
+
 def test_syncing_the_published_changes_leaves_nothing_to_change(spark, sample, lake):
     data = Dataset(spark, sample)
     index = indexing.adopted_index(data)
