@@ -46,12 +46,12 @@ def test_boxplot(spark):
     assert tuple(lengths.length_boxplot(of(spark, LENGTHS)).first()) == (124.75, 250, 874.25, 0, 1000, 0, 1)
 
 
-def test_length_quantiles_keep_their_error_bound(spark, large_sample):
-    groups = sql_rows(
-        "SELECT year, month, list(length(text)) AS lengths FROM indexed_chunks GROUP BY ALL", large_sample
-    )
+@pytest.mark.parametrize("dataset", ["sample", "large_sample"])
+def test_length_quantiles_keep_their_error_bound(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    groups = sql_rows("SELECT year, month, list(length(text)) AS lengths FROM indexed_chunks GROUP BY ALL", folder)
     population = {(group["year"], group["month"]): group["lengths"] for group in groups}
-    for row in rows(statistics.approx_length_quantiles(spark, large_sample)):
+    for row in rows(statistics.approx_length_quantiles(spark, folder)):
         group = population.pop((row["year"], row["month"]))
         assert (row["chunks"], row["max_length"]) == (len(group), max(group))
         assert_close_in_rank([row["p25"], row["p50"], row["p75"], row["p99"]], [0.25, 0.5, 0.75, 0.99], group)
