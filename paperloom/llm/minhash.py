@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -10,9 +11,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from paperloom.llm.arrays import bounds_of, owners, ranges, runs, scramble
+from paperloom.llm.arrays import bounds_of, owners, ranges, runs, scramble, text_portions
 from paperloom.llm.words import Words, gram_hashes
+from paperloom.matrices import to_lists
 
 # Odd multipliers that define the two permutations of the 32-bit integers.
 _INITIAL_PERMUTATION = (0x85EBCA6B, 0xC2B2AE35)
@@ -101,6 +105,32 @@ def _permuted(values: np.ndarray, multipliers: tuple[int, int]) -> np.ndarray:
     return values
 
 
+def sketch_of(text: Column, similarity: Similarity) -> Column:
+    """A text's ``n_shingles``, the ``digest`` of their set, and its ``buckets``, one for each band."""
+
+    @F.arrow_udf("n_shingles long, digest array<long>, buckets array<long>")
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_portions(batches):
+            sets = ShingleSets(texts, similarity.shingle_words)
+            hashed = sets.digests(), sets.buckets(similarity.bands, similarity.band_rows)
+            columns = [sets.sizes, *[to_lists(matrix.view(np.int64)) for matrix in hashed]]
+            yield pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "buckets"])
+
+    return sketch(text)
+
+
+def shingles_of(text: Column, similarity: Similarity) -> Column:
+    """The hashes of a text's distinct shingles."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_portions(batches):
+            sets = ShingleSets(texts, similarity.shingle_words)
+            yield pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.hashes.view(np.int64))
+
+    return shingles(text)
+
+
 def merge_similar(sets: ShingleSets, buckets: np.ndarray, groups: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Merge the groups of all texts that share a bucket and are similar on their full sets; the least label stays.
 

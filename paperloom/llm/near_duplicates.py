@@ -9,19 +9,15 @@ in linear time. Only the members that this leaves outside the crowd then meet al
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperloom.llm.arrays import text_portions
 from paperloom.llm.components import smallest_reachable
 from paperloom.llm.frames import packed, unpacked
-from paperloom.llm.minhash import ShingleSets, Similarity, merge_similar
-from paperloom.matrices import to_lists
+from paperloom.llm.minhash import ShingleSets, Similarity, merge_similar, shingles_of, sketch_of
 from paperloom.operators.joins import broadcast_if_small, lookup, narrowed_to
 from paperloom.session import materialize, ship_package
 
@@ -42,7 +38,7 @@ def near_duplicate_groups(
     ship_package(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     weight = F.octet_length("text").cast("long") + _BYTES_PER_MEMBER
-    sketches = texts.select("doc_id", weight.alias("weight"), _sketch(F.col("text"), similarity).alias("sketch"))
+    sketches = texts.select("doc_id", weight.alias("weight"), sketch_of(F.col("text"), similarity).alias("sketch"))
     sketches = materialize(sketches.select("doc_id", "weight", "sketch.*"))
 
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
@@ -78,28 +74,6 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return unpacked(kept)
 
 
-def _sketch(text: Column, similarity: Similarity) -> Column:
-    @F.arrow_udf("n_shingles long, digest array<long>, buckets array<long>")
-    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_portions(batches):
-            sets = ShingleSets(texts, similarity.shingle_words)
-            hashed = sets.digests(), sets.buckets(similarity.bands, similarity.band_rows)
-            columns = [sets.sizes, *[to_lists(matrix.view(np.int64)) for matrix in hashed]]
-            yield pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "buckets"])
-
-    return sketch(text)
-
-
-def _shingles(text: Column, similarity: Similarity) -> Column:
-    @F.arrow_udf("array<long>")
-    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_portions(batches):
-            sets = ShingleSets(texts, similarity.shingle_words)
-            yield pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.hashes.view(np.int64))
-
-    return shingles(text)
-
-
 def _neighbourhoods(originals: DataFrame, tile_bytes: int) -> DataFrame:
     """The members of each ``hub``, and the number of ``tiles`` that they need.
 
@@ -146,7 +120,7 @@ def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     """
     own = narrowed_to(texts, members, ["doc_id"]).join(members, "doc_id", "left_semi").distinct()
     version = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("version")
-    shingles = own.select(version, F.explode(_shingles(F.col("text"), similarity)).alias("shingle"))
+    shingles = own.select(version, F.explode(shingles_of(F.col("text"), similarity)).alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
     counted = lookup(shingles, holders.where(F.col("holders") > 1), ["shingle"])
     versions = counted.groupBy("version").agg(similarity.reached(F.count("holders"), F.count("*")).alias("may_link"))

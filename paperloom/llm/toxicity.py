@@ -13,12 +13,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperloom.llm.arrays import bounds_of, by_bytes, owners, text_portions
 from paperloom.llm.block_max import BlockMaxIndex, Entries
 from paperloom.llm.frames import packed, unpacked
+from paperloom.llm.minhash import Similarity, sketch_of
 from paperloom.llm.words import Words, span_hashes
 from paperloom.matrices import to_lists, to_matrix
 from paperloom.session import materialize, ship_package
@@ -26,6 +27,7 @@ from paperloom.session import materialize, ship_package
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 _STEM_BYTES = 5
+_NEAR_COPIES = Similarity(threshold=0.7, band_rows=2, miss_chance=0.005)
 _COUNTED_AT_ONCE = 1 << 21
 _EVIDENCE = "array<struct<doc_id: long, similarity: double, toxic: boolean>>"
 
@@ -37,7 +39,7 @@ class TermTest:
     Chance would do so with a probability under exp(-``min_surprise``). With both at 0, every term passes.
     """
 
-    min_odds_ratio: float = 9.0
+    min_odds_ratio: float = 30.0
     min_surprise: float = 8.0
 
     def passes(self, toxic: np.ndarray, holders: np.ndarray, base_rate: float) -> np.ndarray:
@@ -89,7 +91,7 @@ class ToxicityModel:
         """
         ship_package(documents.sparkSession)
         texts = documents.select(F.col("doc_id").cast("long"), "text")
-        examples = materialize(_examples(texts, labels, max_examples))
+        examples = _without_near_copies(materialize(_examples(texts, labels, max_examples)))
         base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
         terms, toxic, holders = _telling_terms(examples, term_test, base_rate)
         vocabulary = Vocabulary(terms, _inverse_frequencies(texts, terms))
@@ -181,6 +183,15 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     return hashed.join(F.broadcast(drawn), ["doc_id", "draw"]).distinct()
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Thin out examples that resemble another with the same label, or every rare word of theirs would seem to tell."""
+    buckets = sketch_of(F.col("text"), _NEAR_COPIES)["buckets"]
+    entries = examples.select("draw", "toxic", F.explode(buckets).alias("bucket"))
+    first = F.min("draw").over(Window.partitionBy("bucket", "toxic"))
+    followers = entries.withColumn("first", first).where(F.col("first") < F.col("draw")).select("draw").distinct()
+    return examples.join(F.broadcast(materialize(followers)), "draw", "left_anti")
+
+
 def _example_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
     for batch in batches:
         for part in by_bytes(batch["text"], _COUNTED_AT_ONCE):

@@ -12,6 +12,7 @@ from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
     by_id,
+    edited,
     frame,
     prose,
     read_column,
@@ -75,6 +76,15 @@ def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, lar
     assert score.mean() == pytest.approx(toxic.mean(), abs=0.02)
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    draw = random.Random(3)
+    rant = prose(draw, 300, vocabulary=10**6)
+    texts = [edited(draw, rant, 1) for _ in range(30)] + [prose(draw, 50) for _ in range(200)]
+    labels = spark.createDataFrame([(number, int(number < 30)) for number in range(len(texts))], LABELS)
+    [quoting] = rows(ToxicityModel.fit(frame(spark, texts), labels).score(frame(spark, [rant[:300]])))
+    assert quoting["evidence"] == []
+
+
 def test_odd_texts_and_labels(spark):
     draw = random.Random(2)
     # "grak" stands in for an insult.
