@@ -1,11 +1,13 @@
 """Strict reading of JSON that comes from parsers, models and callers.
 
-Spark's JSON readers stop after the first value and ignore whatever follows. Reading a text inside an
-envelope, as the only entry of a list, makes trailing rubbish a syntax error.
+Spark's JSON readers stop after the first value and ignore whatever follows. So a text is read as the middle one of
+three list entries, between two seals that hold its hash. A text that closes the list, or opens another, loses a seal.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,30 +20,37 @@ _STRICT = {
 }
 
 
-def _envelope(text: Column | str) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit("]}"))
+def typed_object(text: Column | str, fields: str) -> Column:
+    """The text as ``struct<fields>`` if it is one complete JSON object that fits them, else null.
+
+    Of a repeated key, the last value counts.
+    """
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    envelope = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(envelope, f"values array<struct<{fields}, _seal: string>>, misfit string", _STRICT)
 
+    def middle_entry(parsed: Column) -> Column:
+        entries = parsed["values"]
+        is_sealed = (F.get(entries, 0)["_seal"] == digest) & (F.get(entries, 2)["_seal"] == digest)
+        return F.when(parsed["misfit"].isNull() & is_sealed, entries[1].dropFields("_seal"))
 
-def _only_entry(values: Column) -> Column:
-    """The entry of a list of one, else null. The lambda keeps ``values`` from being computed twice."""
-    return F.transform(F.array(values), lambda entries: F.when(F.size(entries) == 1, entries[0]))[0]
+    # The lambda keeps the text from being parsed once per use.
+    return F.transform(F.array(parsed), middle_entry)[0]
 
 
-def typed_object(text: Column | str, fields: str) -> Column:
-    """The text as ``struct<fields>`` if it is one complete JSON object that fits them, else null."""
-    parsed = F.from_json(_envelope(text), f"values array<struct<{fields}>>, misfit string", _STRICT)
-    fitting = F.filter(F.array(parsed), lambda envelope: envelope["misfit"].isNull())
-    return _only_entry(F.get(fitting, 0)["values"])
+def is_object(text: Column | str) -> Column:
+    """Whether the text is one complete JSON object of any shape."""
+    return typed_object(text, "anything: string").isNotNull()
 
 
-def any_object(text: Column | str) -> Column:
-    """The text as a map of variants if it is one complete JSON object of any shape, else null."""
-    parsed = F.try_parse_json(_envelope(text))
-    return _only_entry(F.try_variant_get(parsed, "$.values", "array<map<string, variant>>"))
+def loose_object(text: Column | str, names: Iterable[str]) -> Column:
+    """``typed_object`` for fields that may be of any type, to be read with ``field``."""
+    return typed_object(text, ", ".join(f"`{name}`: variant" for name in dict.fromkeys(names)) or "anything: string")
 
 
 def field(json_object: Column, name: str, data_type: str = "string") -> Column:
-    """A field of ``any_object`` as ``data_type``, else null. Only a JSON string counts as a string."""
+    """A field of a ``loose_object`` as ``data_type``, else null. Only a JSON string counts as a string."""
     value = json_object[name]
     if data_type == "string":
         value = F.when(F.schema_of_variant(value) == "STRING", value)

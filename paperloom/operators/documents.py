@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions import json_text
 from paperloom.operators.joins import with_opaque_column
 
 TEXT_TYPE = "text"
-ELEMENTS = "array<struct<id: string, type: string, content: string>>"
+ELEMENT_FIELDS = "id: string, type: string, content: string"
+ELEMENTS = f"array<struct<{ELEMENT_FIELDS}>>"
 
 # Why a document gives no chunk. The first two mean that the parser's output itself is broken.
 MISSING, MALFORMED, NO_ELEMENTS, NO_TEXT = "missing", "malformed", "no_elements", "no_text"
@@ -18,27 +19,33 @@ MISSING, MALFORMED, NO_ELEMENTS, NO_TEXT = "missing", "malformed", "no_elements"
 def decode_documents(documents: DataFrame) -> DataFrame:
     """Add each document's ``elements``, and the ``reason`` why it gives no chunk (null if it gives any).
 
-    Nearly all documents fit the declared schema and are parsed once. Only the others are read again as
-    variants, which tells broken JSON from JSON of another shape and saves the good elements of a mixed list.
+    Nearly all documents fit the declared schema and are parsed once. Only the others are read again, which tells
+    broken JSON from JSON of another shape and saves the good elements of a mixed list.
     """
     tree = json_text.typed_object("parsed_content", f"document: struct<elements: {ELEMENTS}>")
-    typed, loose, elements = F.col("_typed"), F.col("_loose"), F.col("elements")
+    typed, elements = F.col("_typed"), F.col("elements")
     reason = (
         F.when(F.col("parsed_content").isNull(), MISSING)
-        .when(typed.isNull() & loose.isNull(), MALFORMED)
+        .when(typed.isNull() & ~json_text.is_object("parsed_content"), MALFORMED)
         .when(elements.isNull() | (F.size(elements) == 0), NO_ELEMENTS)
         .when(~F.array_contains(elements["type"], TEXT_TYPE).eqNullSafe(True), NO_TEXT)
     )
-    salvaged = F.try_variant_get(loose["document"], "$.elements", ELEMENTS)
     return (
         documents.transform(with_opaque_column, "_typed", tree)
-        .transform(with_opaque_column, "_loose", F.when(typed.isNull(), json_text.any_object("parsed_content")))
-        .withColumn("elements", F.coalesce(typed["document"]["elements"], salvaged))
+        .transform(with_opaque_column, "_salvaged", F.when(typed.isNull(), _salvaged_elements("parsed_content")))
+        .withColumn("elements", F.coalesce(typed["document"]["elements"], "_salvaged"))
         .withColumn("reason", reason)
-        .drop("_typed", "_loose")
+        .drop("_typed", "_salvaged")
     )
 
 
+def _salvaged_elements(text: str) -> Column:
+    """The elements of a list that holds other things too. Variants refuse a repeated key; raw texts do not."""
+    as_variants = F.try_variant_get(json_text.loose_object(text, ["document"])["document"], "$.elements", ELEMENTS)
+    raw = json_text.typed_object(text, "document: struct<elements: array<string>>")["document"]["elements"]
+    return F.coalesce(as_variants, F.transform(raw, lambda element: json_text.typed_object(element, ELEMENT_FIELDS)))
+
+
 def rejected_documents(documents: DataFrame) -> DataFrame:
     """The documents that give no chunk, each with its ``reason``."""
     return decode_documents(documents).where(F.col("reason").isNotNull()).drop("elements")

@@ -50,7 +50,7 @@ def with_main_argument(calls: DataFrame) -> DataFrame:
         F.when(F.col("tool_name") == tool, json_text.field(F.col("_object"), argument))
         for tool, argument in MAIN_ARGUMENTS.items()
     ]
-    with_object = with_opaque_column(calls, "_object", json_text.any_object("arguments"))
+    with_object = with_opaque_column(calls, "_object", json_text.loose_object("arguments", MAIN_ARGUMENTS.values()))
     return with_object.withColumn("argument", F.coalesce(*decoded)).drop("_object")
 
 
@@ -63,8 +63,9 @@ def dispatch(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
         return calls.withColumns({"status": F.lit(UNKNOWN_TOOL), "result": F.lit(None).cast("array<string>")})
     slots = {f"_arguments_{place}": tool for place, tool in enumerate(tools)}
     is_valid = F.greatest(F.lit(False), *[F.col(slot).isNotNull() for slot in slots])
+    given = json_text.loose_object("arguments", [name for tool in tools for name in tool.arguments])
     decoded = materialize(
-        with_opaque_column(calls, "_object", json_text.any_object("arguments"))
+        with_opaque_column(calls, "_object", given)
         .withColumns({slot: _checked_arguments(tool) for slot, tool in slots.items()})
         .withColumn("call_key", F.when(is_valid, F.hex(fingerprint(*slots))))
         .drop("_object")

@@ -42,6 +42,8 @@ BROKEN_DOCUMENTS = [
     '{"document": {"elements": [7, "x", [1], {"id": 1, "type": "text", "content": "kept"}]}}',
     '{"document": {"elements": [{"id": 1, "type": "text", "content": "cut"}]}, "metadata": {"a"',
     '{"document": {"elements": [{"id": 1, "type": "text", "content": "tail"}]}} tail',
+    '{"document": {"elements": [{"id": 1, "type": "text", "content": "closed twice"}]}}]}',
+    '{"document": {"elements": [7, {"id": 1, "type": "text", "content": "repeated key", "k": 1, "k": 2}]}}',
     '[{"document": {"elements": [{"id": 1, "type": "text", "content": "list"}]}}]',
 ]
 TOOL_ARGUMENTS = [
@@ -51,6 +53,8 @@ TOOL_ARGUMENTS = [
     '{"query": 5, "paper_id": null}',
     '{"query": "cut',
     '{"query": "spark"} tail',
+    '{"query": "spark"}]}',
+    '{"query": "spark", "paper_id": "a", "k": 1, "k": 2}',
     '{"query": "", "paper_id": ""}',
     '{"query": "Spark chunk", "paper_id": "a"}',
     '{ "paper_id" : "2603.00001v1", "query" : "\\u6c34 the" }',

@@ -1,11 +1,12 @@
 """Column expressions on hand-picked and generated values. The broken texts are made up for these tests."""
 
 import itertools
+import json
 import re
 from datetime import UTC, datetime, timedelta
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -135,7 +136,45 @@ def test_only_a_json_string_is_a_string_field(spark):
     cases = dict.fromkeys(
         ['{"q": 1}', '{"q": ["a"]}', '{"Q": "a"}', '{"q": "a"} x', '{"q": "a"},{}', '[{"q": "a"}]', ""]
     )
-    check(spark, lambda raw: json_text.field(json_text.any_object(raw), "q"), cases | {' {"q": "\\u00e9"}\n': "é"})
+    cases |= {'{"q": "a"}]}': None, ' {"q": "\\u00e9"}\n': "é", '{"q": 1, "q": "b", "k": {"n": 1, "n": 2}}': "b"}
+    check(spark, lambda raw: json_text.field(json_text.loose_object(raw, ["q"]), "q"), cases)
+
+
+def json_objects(values):
+    """Texts of objects whose keys often repeat, and are often those of the reader's own envelope."""
+    members = st.tuples(st.sampled_from(['"q"', '"values"', '"_seal"', '"misfit"']), values).map(":".join)
+    return st.lists(members, max_size=4).map(lambda own: "{" + ",".join(own) + "}")
+
+
+JSON_VALUES = st.recursive(
+    st.sampled_from(["1", "-2.5e3", "null", "true", '"a"', '"]}"', '"\\""']),
+    lambda inner: json_objects(inner) | st.lists(inner, max_size=3).map(lambda own: "[" + ",".join(own) + "]"),
+    max_leaves=5,
+)
+JSON_TAILS = ["", "", " \n", "]}", "]} junk", '],"z":[1', '],"values":[{},{}', ",{}", ",{}]}", "}", ",", "x"]
+DAMAGED_JSON = st.builds(
+    lambda head, whole, cut, tail: head + whole[:cut] + tail,
+    st.sampled_from(["", "", "", " ", "[", "{},"]),
+    json_objects(JSON_VALUES),
+    st.none() | st.integers(0, 30),
+    st.sampled_from(JSON_TAILS),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(DAMAGED_JSON, min_size=100, max_size=100))
+def test_json_is_read_as_python_reads_it(spark, texts):
+    def by_python(raw):
+        try:
+            value = json.loads(raw)
+        except ValueError:
+            return False, None
+        return (True, value["q"] if isinstance(value.get("q"), str) else None) if type(value) is dict else (False, None)
+
+    def by_spark(raw):
+        return F.struct(json_text.is_object(raw), json_text.field(json_text.loose_object(raw, ["q"]), "q"))
+
+    check(spark, by_spark, {raw: by_python(raw) for raw in texts})
 
 
 def test_a_very_long_json_string_is_read_whole(spark):
