@@ -37,18 +37,18 @@ def backfill(env: Environment, batch: int | None) -> None:
     """Rebuild the chunk table, or one batch of it, from the stored parser output."""
     if batch is None:
         chunking.backfill_chunks(env.lake)
-        chunking.quarantine_documents(env.lake)
     else:
         chunking.chunk_batch(env.lake, batch)
 
 
-@argument("--compare", action="store_true", help="also compare all parser output with the index, as after a backfill")
+@argument("--compare", action="store_true", help="also make each paper's chunks those of its latest parse alone")
 def sync_index(env: Environment, compare: bool) -> None:
-    """Add the chunk table's new batches to the search index, or build the index if it is absent."""
+    """Carry the chunk table's changes into the search index, or build the index if it is absent."""
     index = env.index()
-    index.sync(chunking.chunk_inserts(env.lake, index.synced_version))
+    index.sync(chunking.chunk_changes(env.lake, index.synced_version))
     if compare:
-        index.sync(chunking.publish_changes(env.lake, index.chunks, version=(index.synced_version or 0) + 1))
+        version = chunking.next_version(env.lake, above=index.synced_version)
+        index.sync(chunking.publish_changes(env.lake, index.chunks, version))
         index.refresh_metadata(env.papers())
     indexing.update_cells(index)
 

@@ -27,7 +27,7 @@ _MONITORS = {
 def stream(env: Environment, job: str, source: str, file_format: str, files_per_batch: int | None) -> DataFrame:
     """Bring a live table up to date with the files that have landed in a folder.
 
-    The jobs documents and index also update the search index.
+    The jobs files, documents and index also update the search index.
     """
 
     def landed(table: str) -> DataFrame:
@@ -35,7 +35,9 @@ def stream(env: Environment, job: str, source: str, file_format: str, files_per_
 
     match job:
         case "files":
-            return ingest.chunk_landed_files(env.lake, source, env.feed(), env.parser, files_per_batch)
+            chunks = ingest.chunk_landed_files(env.lake, source, env.feed(), env.parser, files_per_batch, env.index())
+            update_cells(env.index())
+            return chunks
         case "feed":
             return ingest.papers_to_download(env.lake, landed("feed_entries"), env.papers(), env.settings.category)
         case "documents":

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,20 @@ from paperloom.jobs.tables import (
     QUARANTINED_DOCS,
     UNREADABLE_FILES,
 )
-from paperloom.operators.changes import appended_as_changes, snapshot_changes
-from paperloom.operators.chunks import enriched_chunks, papers_of, text_chunks
-from paperloom.operators.documents import rejected_documents
-from paperloom.operators.joins import broadcast_if_small
+from paperloom.operators.changes import DELETE, appended_as_changes, snapshot_changes
+from paperloom.operators.chunks import enriched_chunks, latest_chunks, papers_of, text_chunks
+from paperloom.operators.documents import decoded_once, rejected_documents
+from paperloom.operators.joins import broadcast_if_small, narrowed_to, union_all
 from paperloom.operators.lengths import chunk_lengths
 from paperloom.operators.papers import paper_metadata
 from paperloom.operators.parsing import EMPTY_FILE, Parser, parse_plain_text
 from paperloom.session import materialize
 from paperloom.sources.files import empty_files, many_files, read_binary_files, read_document_files
 from paperloom.sources.lake import Lake
+from paperloom.sources.layers import LayeredStore, LayeredTable
+
+# The chunk ids that each write of the chunk table replaced. The property ``batches`` has each batch's last version.
+_WRITE_LOG = {"replaced": LayeredTable("id string, commit_version bigint")}
 
 
 def parse_folder(lake: Lake, folder: str, batch: int, parser: Parser = parse_plain_text) -> None:
@@ -45,6 +51,11 @@ def parse_folder(lake: Lake, folder: str, batch: int, parser: Parser = parse_pla
     documents.append(parsed.where(F.col("error").isNull()).withColumn("processed", F.lit(batch)))
 
 
+def batches_of(rows: DataFrame) -> list[int]:
+    """The batches that occur, oldest first. There is at most one per run."""
+    return sorted(row["processed"] for row in rows.select("processed").distinct().collect())
+
+
 def latest_batch(lake: Lake) -> int | None:
     """The newest batch of parsed documents, if there is any."""
     return lake.table(PARSED_DOCS).read().agg(F.max("processed")).first()[0]
@@ -73,15 +84,19 @@ def documents_with_ids(lake: Lake, batch: int | None = None) -> DataFrame:
 
 def store_chunks(lake: Lake, batch: int, documents: DataFrame, metadata: DataFrame) -> None:
     """Write a batch's chunks, in place of any it had, and quarantine the documents that give none."""
+    documents = decoded_once(documents)
     lake.table(QUARANTINED_DOCS).replace_partition(rejected_documents(documents), batch)
+    next_version(lake, [batch])
     lake.table(CHUNKS).replace_partition(enriched_chunks(documents, metadata), batch)
 
 
 def backfill_chunks(lake: Lake) -> None:
     """``chunk_batch`` for every stored batch, in one pass. Batches whose parser output is gone keep their chunks."""
-    documents = documents_with_ids(lake)
+    stored, documents = lake.table(PARSED_DOCS).read(), decoded_once(documents_with_ids(lake))
+    lake.table(QUARANTINED_DOCS).replace_partitions(rejected_documents(documents), covering=stored)
+    next_version(lake, batches_of(stored))
     rebuilt = enriched_chunks(documents, paper_metadata(lake.table(PAPERS).read()))
-    lake.table(CHUNKS).replace_partitions(rebuilt, covering=documents)
+    lake.table(CHUNKS).replace_partitions(rebuilt, covering=stored)
 
 
 def quarantine_documents(lake: Lake) -> None:
@@ -90,12 +105,46 @@ def quarantine_documents(lake: Lake) -> None:
     lake.table(QUARANTINED_DOCS).replace_partitions(rejected_documents(documents), covering=documents)
 
 
-def chunk_inserts(lake: Lake, after: int | None = None, also: tuple[int, ...] = ()) -> DataFrame:
-    """The chunk table as a change feed: the batches newer than ``after``, and those listed in ``also``."""
-    chunks = lake.table(CHUNKS).read()
-    if after is not None:
-        chunks = chunks.where((F.col("processed") > after) | F.col("processed").isin(*also))
-    return appended_as_changes(chunks)
+def next_version(lake: Lake, batches: Sequence[int] = (), above: int | None = None) -> int:
+    """Take a version that is greater than all before, for a coming write of these batches of the chunk table."""
+    log = _write_log(lake)
+    written = log.properties.get("batches", {})
+    version = max(log.properties.get("version", 0) + 1, (above or 0) + 1, *batches)
+    layers, state = {}, {"version": version, "batches": written | dict.fromkeys(map(str, batches), version)}
+    if redone := [batch for batch in batches if str(batch) in written]:
+        replaced = lake.table(CHUNKS).read().where(F.col("processed").isin(redone))
+        layers["replaced"], state["replaced_in"] = replaced.withColumn("commit_version", F.lit(version)), version
+    log.commit(layers, **state)
+    return version
+
+
+def chunk_changes(lake: Lake, after: int | None = None) -> DataFrame:
+    """The feed that takes an index from version ``after`` of the chunk table to its present state.
+
+    Batches may be written, and written again, in any order: an id ends up with its chunk of the latest batch that has
+    one, or is deleted. Other batches are read only if that can matter, which after a daily run it cannot.
+    """
+    log, chunks = _write_log(lake), lake.table(CHUNKS).read()
+    version = log.properties.get("version", 0)
+    if after is None:
+        return appended_as_changes(latest_chunks(chunks), version)
+    written = {int(batch): last for batch, last in log.properties.get("batches", {}).items()}
+    fresh = {batch for batch, last in written.items() if last > after}
+    is_fresh = F.col("processed").isin(*fresh)
+    are_newest = max(written.keys() - fresh, default=0) < min(fresh, default=version + 1)
+    if are_newest and log.properties.get("replaced_in", after) <= after:
+        return appended_as_changes(latest_chunks(chunks.where(is_fresh)), version)
+
+    replaced = log.read("replaced").where(F.col("commit_version") > after)
+    touched = chunks.where(is_fresh).select("id").union(replaced.select("id"))
+    rivals = narrowed_to(chunks, touched, ["id"]).join(touched, "id", "left_semi")
+    # An id that still has a chunk gets an insert too, which outranks its delete.
+    deletes = replaced.withColumn("change_type", F.lit(DELETE))
+    return union_all([appended_as_changes(latest_chunks(rivals), version), deletes])
+
+
+def _write_log(lake: Lake) -> LayeredStore:
+    return LayeredStore(lake.spark, lake.path("chunk_writes"), _WRITE_LOG)
 
 
 def publish_changes(lake: Lake, indexed: DataFrame, version: int) -> DataFrame:

@@ -45,11 +45,6 @@ def range_start(papers: DataFrame, minute: int) -> int:
     return fallback if mark is None else mark
 
 
-def _batches_of(rows: DataFrame) -> list[int]:
-    """The batches that occur, oldest first. There is at most one per run."""
-    return sorted(row["processed"] for row in rows.select("processed").distinct().collect())
-
-
 @dataclass(frozen=True)
 class Ingest:
     """The ingest of one lake.
@@ -80,14 +75,14 @@ class Ingest:
         for table in (PAPERS, PARSED_DOCS, CHUNKS):
             self.lake.table(table)
         self.download_new(minute)
-        self._finish(*_batches_of(self._unfinished()))
+        self._finish(*chunking.batches_of(self._unfinished()))
 
     def catch_up(self, attempts: int = CATCH_UP_ATTEMPTS) -> DataFrame:
         """Ingest papers that earlier runs missed, and return the outcome of each download.
 
         They form a batch of their own, under the last free minute before the mark, so the mark stays put.
         """
-        batches = _batches_of(self.lake.table(PAPERS).read())
+        batches = chunking.batches_of(self.lake.table(PAPERS).read())
         if not batches:
             return self.lake.table(DOWNLOAD_LOG).read().limit(0)
         batch = mark = max(batches)
@@ -153,7 +148,7 @@ class Ingest:
             documents = documents.where(F.col("path").startswith(self.files))
             chunking.store_chunks(self.lake, batch, documents, paper_metadata(downloaded))
         index = self.index()
-        index.sync(chunking.chunk_inserts(self.lake, index.synced_version, also=batches))
+        index.sync(chunking.chunk_changes(self.lake, index.synced_version))
         update_cells(index)
         if batches:
             self.store_papers(*batches)

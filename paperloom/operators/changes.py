@@ -33,9 +33,10 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest_by(effective.select("id", "commit_version", live.alias("live"), *columns), ["id"], _PRECEDENCE)
 
 
-def appended_as_changes(chunks: DataFrame) -> DataFrame:
-    """Rows of the chunk table as inserts. The batch that wrote a row is its version."""
-    return chunks.select(*CHUNK_COLUMNS, F.lit(INSERT).alias("change_type"), F.col("processed").alias("commit_version"))
+def appended_as_changes(chunks: DataFrame, version: int | None = None) -> DataFrame:
+    """Chunks as inserts of one version. Without it, the batch that wrote a row is its version."""
+    commit_version = F.col("processed") if version is None else F.lit(version).cast("bigint")
+    return chunks.select(*CHUNK_COLUMNS, F.lit(INSERT).alias("change_type"), commit_version.alias("commit_version"))
 
 
 def snapshot_changes(chunks: DataFrame, indexed: DataFrame, version: int) -> DataFrame:

@@ -43,9 +43,14 @@ def enriched_chunks(documents: DataFrame, metadata: DataFrame) -> DataFrame:
     return lookup(text_chunks(documents), metadata, ["paper_id"])
 
 
+def latest_chunks(chunks: DataFrame) -> DataFrame:
+    """Of the chunks with one id, that of the latest batch."""
+    return latest_by(chunks, ["id"], ["processed", "text", "paper_id"])
+
+
 def unique_chunks(documents: DataFrame, papers: DataFrame) -> DataFrame:
     """One chunk per id, as an index needs: that of the latest batch, with current paper metadata."""
-    return latest_by(enriched_chunks(documents, current_metadata(papers)), ["id"], ["processed", "text", "paper_id"])
+    return lookup(latest_chunks(text_chunks(documents)), current_metadata(papers), ["paper_id"])
 
 
 def key_conflicts(documents: DataFrame) -> DataFrame:

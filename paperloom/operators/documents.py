@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paperloom.functions import json_text
 from paperloom.operators.joins import with_opaque_column
+from paperloom.session import materialize
 
 TEXT_TYPE = "text"
 ELEMENT_FIELDS = "id: string, type: string, content: string"
@@ -22,6 +23,8 @@ def decode_documents(documents: DataFrame) -> DataFrame:
     Nearly all documents fit the declared schema and are parsed once. Only the others are read again, which tells
     broken JSON from JSON of another shape and saves the good elements of a mixed list.
     """
+    if "elements" in documents.columns:
+        return documents
     tree = json_text.typed_object("parsed_content", f"document: struct<elements: {ELEMENTS}>")
     typed, elements = F.col("_typed"), F.col("elements")
     reason = (
@@ -39,6 +42,13 @@ def decode_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def decoded_once(documents: DataFrame) -> DataFrame:
+    """Parse now, for a job that takes both ``text_elements`` and ``rejected_documents``. Only those are kept."""
+    texts = F.filter("elements", lambda element: element["type"] == TEXT_TYPE)
+    rejected_content = F.when(F.col("reason").isNotNull(), F.col("parsed_content"))
+    return materialize(decode_documents(documents).withColumns({"elements": texts, "parsed_content": rejected_content}))
+
+
 def _salvaged_elements(text: str) -> Column:
     """The elements of a list that holds other things too. Variants refuse a repeated key; raw texts do not."""
     as_variants = F.try_variant_get(json_text.loose_object(text, ["document"])["document"], "$.elements", ELEMENTS)

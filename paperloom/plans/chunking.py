@@ -21,12 +21,12 @@ def _lake_over(data: Dataset, *tables: TableSpec) -> Lake:
 
 
 def chunk_batch(spark: SparkSession, folder: str, batch: int | None = None) -> DataFrame:
-    """Store the enriched chunks of a batch, by default the newest, and return them as the index gets them."""
+    """Store the enriched chunks of a batch, by default the newest, and return them as they are stored."""
     lake = _lake_over(Dataset(spark, folder), PARSED_DOCS, PAPERS)
     batch = chunking.latest_batch(lake) if batch is None else batch
     if batch is not None:
         chunking.chunk_batch(lake, batch)
-    return chunking.chunk_inserts(lake).select(*CHUNK_COLUMNS)
+    return lake.table(CHUNKS).read().select(*CHUNK_COLUMNS)
 
 
 def chunk_backfill(spark: SparkSession, folder: str) -> DataFrame:

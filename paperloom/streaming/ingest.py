@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom import schemas
-from paperloom.functions.identifiers import document_name
+from paperloom.functions.identifiers import chunk_key, document_name
 from paperloom.functions.text import clean_text
-from paperloom.functions.times import utc_clock
+from paperloom.functions.times import current_minute
 from paperloom.operators.changes import appended_as_changes
 from paperloom.operators.chunks import enriched_chunks, papers_of
-from paperloom.operators.documents import rejected_documents, text_elements
+from paperloom.operators.documents import decoded_once, rejected_documents, text_elements
 from paperloom.operators.feed import DEFAULT_CATEGORY, LISTING_ORDER, in_category, listings
 from paperloom.operators.groups import latest_by
 from paperloom.operators.joins import lookup, narrowed_to
-from paperloom.operators.papers import current_metadata
+from paperloom.operators.papers import current_metadata, paper_metadata
 from paperloom.operators.parsing import EMPTY_FILE, Parser, parse_plain_text
 from paperloom.search.index import SearchIndex
 from paperloom.session import materialize
@@ -25,11 +25,7 @@ from paperloom.sources.storage import Location
 from paperloom.streaming.runner import keep_current, process_available, without_copies
 
 # Each micro-batch owns one partition, so a batch that comes again replaces its own rows.
-FILE_CHUNKS = TableSpec(
-    "file_chunks",
-    "pdf_url string, chunk_id string, text string, title string, year int, micro_batch bigint",
-    "micro_batch",
-)
+FILE_CHUNKS = TableSpec("file_chunks", f"pdf_url string, {schemas.CHUNKS}, micro_batch bigint", "micro_batch")
 STREAMED_CHUNKS = TableSpec("streamed_chunks", f"{schemas.CHUNKS}, processed bigint, micro_batch bigint", "micro_batch")
 STREAMED_QUARANTINE = TableSpec(
     "streamed_quarantine", f"{schemas.PARSED_DOCS}, reason string, micro_batch bigint", "micro_batch"
@@ -38,15 +34,21 @@ UNREADABLE_LANDED_FILES = TableSpec("unreadable_landed_files", "path string, err
 
 
 def chunk_landed_files(
-    lake: Lake, folder: str, feed: DataFrame, parser: Parser = parse_plain_text, files_per_batch: int | None = None
+    lake: Lake,
+    folder: str,
+    feed: DataFrame,
+    parser: Parser = parse_plain_text,
+    files_per_batch: int | None = None,
+    index: SearchIndex | None = None,
 ) -> DataFrame:
     """Parse and chunk the files that are new in a folder, and return the chunks of all runs so far.
 
-    Files are named after their URL by ``document_path``. The feed's latest entry for the URL gives title and year.
+    Files are named after their URL by ``document_path``. The feed's latest entry for the URL gives the paper's id
+    and metadata; without one, the URL stands for the id. Given an ``index``, the chunks go into it as well.
     """
     folder = str(Location(lake.spark, folder))
     chunks, unreadable = lake.table(FILE_CHUNKS), lake.table(UNREADABLE_LANDED_FILES)
-    entries = feed.select("pdf_url", "title", F.year(utc_clock("published")).alias("year"), *LISTING_ORDER)
+    entries = paper_metadata(listings(feed), "pdf_url", *LISTING_ORDER)
 
     def handle(files: DataFrame, micro_batch: int) -> None:
         documents = materialize(parser(files).hint("rebalance", "path"))
@@ -54,7 +56,11 @@ def chunk_landed_files(
         named = documents.select(document_name(folder, "path").alias("pdf_url"), "parsed_content")
         cleaned = text_elements(named).withColumns({"chunk_id": F.col("element_id"), "text": clean_text("content")})
         metadata = latest_by(narrowed_to(entries, named, ["pdf_url"]), ["pdf_url"], LISTING_ORDER)
-        chunks.replace_partition(lookup(cleaned, metadata, ["pdf_url"]), micro_batch)
+        enriched = lookup(cleaned, metadata, ["pdf_url"]).withColumn("paper_id", F.coalesce("paper_id", "pdf_url"))
+        chunks.replace_partition(enriched.withColumn("id", chunk_key("paper_id", "chunk_id")), micro_batch)
+        if index:
+            version = max(current_minute(), (index.synced_version or 0) + 1)
+            index.sync(appended_as_changes(chunks.read_partition(micro_batch), version))
 
     with many_files(lake.spark):
         process_available(stream_binary_files(lake.spark, folder, files_per_batch), lake, FILE_CHUNKS.name, handle)
@@ -71,6 +77,7 @@ def chunk_documents(lake: Lake, documents: DataFrame, papers: DataFrame, index:
     chunks, quarantine = lake.table(STREAMED_CHUNKS), lake.table(STREAMED_QUARANTINE)
 
     def handle(batch: DataFrame, micro_batch: int) -> None:
+        batch = decoded_once(batch)
         quarantine.replace_partition(rejected_documents(batch), micro_batch)
         chunks.replace_partition(enriched_chunks(batch, current_metadata(papers_of(batch, papers))), micro_batch)
         if index:

@@ -113,10 +113,11 @@ def test_corrected_parser_output_reaches_the_index(ingested):
     corrected = F.lit(document({"id": 1, "type": "text", "content": "corrected"}))
     documents.replace_partition(materialize(documents.read().withColumn("parsed_content", corrected)), int(FIRST_RUN))
     ingested.run("backfill")
-    ingested.run("sync-index", "--compare")
 
     chunks = values(ingested.env.lake.table(tables.CHUNKS).read(), "id", "text", "title")
-    assert values(ingested.env.index().chunks, "id", "text", "title") == chunks
+    for options in ([], ["--compare"]):
+        ingested.run("sync-index", *options)
+        assert values(ingested.env.index().chunks, "id", "text", "title") == chunks
     assert {text for _, text, _ in chunks} == {"corrected"}
 
 
@@ -140,6 +141,14 @@ def test_streamed_documents_become_searchable(fresh):
     assert values(fresh.result("search", fresh.questions("streamed")), "id") == ["p_1"]
 
 
+def test_streamed_files_reach_the_index(fresh):
+    landing = fresh.folder / "landing"
+    landing.mkdir()
+    (landing / "unlisted.pdf").write_text("streamed text")
+    fresh.run("stream", "files", landing)
+    assert values(fresh.env.index().chunks, "id", "text") == [("unlisted_0", "streamed text")]
+
+
 def test_judging_again_adds_no_verdicts(fresh):
     fresh.run("judge")
     verdicts = values(fresh.env.assessments(), "assessment_id")

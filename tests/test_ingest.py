@@ -9,12 +9,15 @@ from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.sql import functions as F
 
 from paperloom.jobs import chunking, tables
+from paperloom.jobs.indexing import open_index
 from paperloom.jobs.ingest import Ingest, high_water_mark
 from paperloom.models.embedders import HashingEmbedder
 from paperloom.operators.chunks import reconcile_batches
 from paperloom.operators.documents import document_elements
+from paperloom.operators.papers import paper_metadata
 from paperloom.operators.parsing import Block, layout_parser
 from paperloom.operators.tasks import CallLimits
 from paperloom.sources.fetch import Fetcher, HttpFetcher, Response
@@ -158,8 +161,32 @@ def test_chunking_a_batch_again_replaces_only_that_batch(spark, lake):
         chunking.chunk_batch(lake, 2)
     assert values(lake.table(tables.CHUNKS).read(), "id") == ["p1_1", "p2_1"]
     assert values(lake.table(tables.QUARANTINED_DOCS).read(), "parsed_content", "reason") == [("{cut", "malformed")]
-    inserts = chunking.chunk_inserts(lake, after=1)
-    assert values(inserts, "id", "change_type", "commit_version") == [("p2_1", "insert", 2)]
+    inserts = chunking.chunk_changes(lake, after=2).where("change_type = 'insert'")
+    assert values(inserts, "id", "commit_version") == [("p2_1", 4)]
+
+
+def test_batches_chunked_or_redone_in_any_order_reach_the_index(spark, lake):
+    def indexed_after_chunking(batch, **texts):
+        tree = document(*[{"id": name, "type": "text", "content": text} for name, text in texts.items()])
+        parsed = frame(spark, "parsed_docs", [{"path": "/p.pdf", "parsed_content": tree}])
+        lake.table(tables.PARSED_DOCS).replace_partition(parsed, batch)
+        chunking.chunk_batch(lake, batch)
+        index = open_index(lake, HashingEmbedder())
+        index.sync(chunking.chunk_changes(lake, index.synced_version))
+        return dict(values(index.chunks, "chunk_id", "text"))
+
+    assert indexed_after_chunking(TUESDAY, a="new", b="new") == {"a": "new", "b": "new"}
+    assert indexed_after_chunking(MONDAY, a="old", c="old") == {"a": "new", "b": "new", "c": "old"}
+    assert indexed_after_chunking(TUESDAY, c="mended") == {"a": "old", "c": "mended"}
+
+
+def test_storing_chunks_reads_each_document_once(spark, lake):
+    reads, tree = spark.sparkContext.accumulator(0), document({"id": 1, "type": "text", "content": "x"})
+    counted = F.udf(lambda content: reads.add(1) or content)
+    parsed = frame(spark, "parsed_docs", [{"path": "/p.pdf", "parsed_content": content} for content in (tree, "{cut")])
+    metadata = paper_metadata(frame(spark, "papers", []))
+    chunking.store_chunks(lake, 1, parsed.withColumn("parsed_content", counted("parsed_content")), metadata)
+    assert reads.value == 2
 
 
 def test_a_callers_layout_parser_yields_reading_order(spark, lake, tmp_path):
