@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import fingerprint
@@ -32,6 +32,11 @@ class ModelClient:
     model: ChatModel
     limits: CallLimits = PATIENT_CALLS
 
+    @classmethod
+    def for_trial(cls, spark: SparkSession, model: ChatModel) -> ModelClient:
+        """A client with a new lake, for a model whose replies cost nothing and need not be stored as they come."""
+        return cls(Lake.scratch(spark), model, replace(PATIENT_CALLS, calls_per_commit=None))
+
     def chat(self, rows: DataFrame, messages: Column) -> DataFrame:
         """Add the model's ``reply`` to each row's ``messages``, or the ``error`` that kept it from replying.
 

@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paperloom.session import materialize, ship_package
+from paperloom.session import materialize, scratch_folder, ship_package
+from paperloom.sources.storage import Location
 
 Batches = Iterator[pa.RecordBatch]
 Record = dict[str, Any]
@@ -63,21 +64,24 @@ class CallLimits:
         per_second: calls started per second by all tasks together; by default unlimited.
         attempts: tries for one row before it counts as failed.
         first_wait: seconds to wait after a first failed try. Each further wait is twice as long.
-        waves: parts into which the rows are cut. Each is stored before the next starts, so a job that
-            stops loses the calls of one part at most.
+        calls_per_commit: about how many rows a task handles before their results are stored, which is the most
+            that it repeats if the job stops. None stores all at once, for calls that cost nothing.
     """
 
     concurrency: int | None = None
     per_second: float | None = None
     attempts: int = 1
     first_wait: float = 1.0
-    waves: int = 1
+    calls_per_commit: int | None = 256
 
     def __post_init__(self) -> None:
-        for name in ("concurrency", "per_second", "attempts", "waves"):
+        for name in ("concurrency", "per_second", "attempts", "calls_per_commit"):
             if getattr(self, name) is not None and getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
 
+    def tasks(self, spark: SparkSession) -> int:
+        return self.concurrency or spark.sparkContext.defaultParallelism
+
 
 class Pacer:
     """Spaces the calls of one task so that ``tasks`` such tasks stay within the limits together."""
@@ -106,7 +110,7 @@ def call_per_row(
     ``key`` spreads the rows and should differ from row to row. The result is lazy, and every action on it
     calls again, so write it once and read it back.
     """
-    tasks = limits.concurrency or rows.sparkSession.sparkContext.defaultParallelism
+    tasks = limits.tasks(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_schema(result_type)
 
@@ -119,10 +123,19 @@ def call_per_row(
 
 
 def in_waves(rows: DataFrame, key: str, limits: CallLimits) -> Iterator[DataFrame]:
-    """All rows, cut into ``limits.waves`` parts of about equal size."""
-    if limits.waves == 1:
+    """All rows, in parts to be stored one after the other. The first are small, so that short jobs keep work too."""
+    if limits.calls_per_commit is None:
+        yield rows
+        return
+    spark, rows = rows.sparkSession, materialize(rows)
+    total, full_wave = rows.count(), limits.tasks(spark) * limits.calls_per_commit
+    if total <= full_wave / 16:
         yield rows
         return
-    rows = materialize(rows)
-    for wave in range(limits.waves):
-        yield rows.where(F.pmod(F.xxhash64(key), F.lit(limits.waves)) == wave)
+    lot = F.pmod(F.xxhash64(key), F.lit(total)) / full_wave
+    wave = F.when(lot < 1 / 16, 0).when(lot < 1 / 4, 1).otherwise(2 + F.floor(lot))
+    folder = scratch_folder(spark, "waves")
+    rows.withColumn("wave", wave).hint("rebalance", "wave").write.partitionBy("wave").parquet(folder)
+    for number in range(3 + total // full_wave):
+        if Location(spark, f"{folder}/wave={number}").exists():
+            yield spark.read.schema(rows.schema).parquet(f"{folder}/wave={number}")

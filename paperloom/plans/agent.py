@@ -73,7 +73,7 @@ def agent_tool_loop(spark: SparkSession, folder: str, max_steps: int = MAX_STEPS
 
 def agent_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Let the agent answer every non-blank question with both its tools: the chunk search and the paper table."""
-    data, writer = Dataset(spark, folder), ModelClient(Lake.scratch(spark), offline.WRITER)
+    data, writer = Dataset(spark, folder), ModelClient.for_trial(spark, offline.WRITER)
     search = assistant.keyword_search_tool(ChunkTable(data.read_spread("indexed_chunks")))
     agent = ChatAgent(writer, [search, assistant.table_tool(data.read("papers"), writer)])
     questions = data.read("questions").select("query_id", F.col("query_text").alias("question"))

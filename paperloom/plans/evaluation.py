@@ -22,7 +22,7 @@ def _traces_and_assessments(spark: SparkSession, folder: str) -> tuple[DataFrame
 
 
 def _fallible_judge(spark: SparkSession) -> ModelClient:
-    return ModelClient(Lake.scratch(spark), offline.Unreliable(offline.JUDGE, garbles=8))
+    return ModelClient.for_trial(spark, offline.Unreliable(offline.JUDGE, garbles=8))
 
 
 def word_count_check(spark: SparkSession, folder: str) -> DataFrame:

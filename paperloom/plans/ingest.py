@@ -37,7 +37,7 @@ def _trial_ingest(data: Dataset, *copied: TableSpec, environment: str = "dev") -
         feed=data.path("feed_entries"),
         feed_format="parquet",
         recorded_downloads=data.path("downloads"),
-        download_limits={"concurrency": None, "per_second": 100_000, "first_wait": 0},
+        download_limits={"concurrency": None, "per_second": 100_000, "first_wait": 0, "calls_per_commit": None},
     )
     for table in copied:
         lake.table(table).append(data.read(table.name))

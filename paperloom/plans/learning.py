@@ -68,5 +68,5 @@ def learned_tone_scorer(
 def judge_prompt_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Improve the 1-to-5 judge's instructions step by step, and return how each candidate fared."""
     data = Dataset(spark, folder)
-    judge = ModelClient(Lake.scratch(spark), offline.JUDGE)
+    judge = ModelClient.for_trial(spark, offline.JUDGE)
     return tune_rubric(data.read("traces"), data.read("assessments"), judge, generations=2)

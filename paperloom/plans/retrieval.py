@@ -16,7 +16,6 @@ from paperloom.search.nearest import as_queries, vector_hits
 from paperloom.search.ranking import YEAR_FILTER
 from paperloom.session import materialize
 from paperloom.sources.dataset import Dataset
-from paperloom.sources.lake import Lake
 
 HITS = 5
 
@@ -82,7 +81,7 @@ def latest_paper_on_topic(spark: SparkSession, folder: str) -> DataFrame:
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each question from its hits, citing their papers."""
     data = Dataset(spark, folder)
-    writer = ModelClient(Lake.scratch(spark), offline.WRITER)
+    writer = ModelClient.for_trial(spark, offline.WRITER)
     return generation.answer_questions(data.read("questions"), _hybrid(data), writer)
 
 

@@ -1,6 +1,7 @@
 """Model calls, question answering, tools and the agent's loop. All chat turns are made up for these tests."""
 
 import json
+import os
 import re
 import time
 from dataclasses import dataclass
@@ -63,11 +64,37 @@ def test_failures_mark_their_row_and_a_restart_sends_only_those(spark, lake, tmp
     assert [status for _, status in values(ailing, "request_id", "status")] == ["ok", "ok", "ok", "failed", "failed"]
     assert Echo(tmp_path / "first").calls() == ["broken", *["busy"] * 3, "hi", *["swamped"] * 3]
 
-    recovered = generation.generate_replies(asked, ModelClient(lake, Echo(tmp_path / "second"), CallLimits(waves=3)))
+    recovered = generation.generate_replies(asked, ModelClient(lake, Echo(tmp_path / "second")))
     assert values(recovered, "reply") == ["BROKEN", "BUSY", "HI", "HI", "SWAMPED"]
     assert Echo(tmp_path / "second").calls() == ["broken", "swamped"]
 
 
+class FatalEcho(Echo):
+    """Takes down every process that calls it once 190 calls are made, which ends the job."""
+
+    def __call__(self, messages):
+        if self.log.exists() and len(self.calls()) >= 190:
+            os._exit(1)
+        return super().__call__(messages)
+
+
+def test_a_killed_job_keeps_the_replies_of_its_finished_waves(spark, lake, tmp_path):
+    asked = requests(spark, *map(str, range(260)))
+    with pytest.raises(Exception, match="crashed"):
+        generation.generate_replies(asked, ModelClient(lake, FatalEcho(tmp_path / "first")))
+    stored = values(lake.table(tables.MODEL_REPLIES).read(), "reply")
+    assert len(stored) >= 30
+
+    assert generation.generate_replies(asked, ModelClient(lake, Echo(tmp_path / "second"))).dropna().count() == 260
+    assert sorted(stored + Echo(tmp_path / "second").calls()) == sorted(map(str, range(260)))
+
+
+def test_waves_hold_every_row_once_and_stay_near_their_size(spark):
+    limits = CallLimits(concurrency=2, calls_per_commit=100)
+    waves = [values(wave, "id") for wave in tasks.in_waves(spark.range(700), "id", limits)]
+    assert sorted(sum(waves, [])) == list(range(700)) and max(map(len, waves)) < 250
+
+
 def test_waits_double_and_calls_keep_their_distance(monkeypatch):
     waits = []
     monkeypatch.setattr(time, "sleep", waits.append)
