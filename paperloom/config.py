@@ -28,6 +28,7 @@ class Settings:
         namespace, root: the catalog namespace and the folder of the environment's own tables, files and indexes.
         feed, feed_format: where polls of the paper feed land.
         logs: the folder in which the served agent keeps its requests, events, traces, spans and assessments.
+        earlier_papers: a Parquet paper table from before this environment began. It is read where it lies.
         index: the name of the search index. Another embedder needs another name.
         rubric: what the 1-to-5 judge is asked until it is tuned, with the placeholders ``inputs`` and ``outputs``.
         fetcher, parser, embedder, writer, judge: Python objects as 'module:attribute'. A class is called without
@@ -43,6 +44,7 @@ class Settings:
     feed: str
     feed_format: str = "json"
     logs: str | None = None
+    earlier_papers: str | None = None
     index: str = DEFAULT_INDEX
     category: str = DEFAULT_CATEGORY
     system_prompt: str = SYSTEM_PROMPT

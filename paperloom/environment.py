@@ -9,14 +9,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperloom import schemas
 from paperloom.config import Settings
 from paperloom.jobs.agent import ChatAgent
 from paperloom.jobs.alignment import tuned_rubric
 from paperloom.jobs.assistant import hybrid_search_tool, table_tool
 from paperloom.jobs.indexing import open_index, open_search
-from paperloom.jobs.ingest import POLITE_DOWNLOADS, Ingest, high_water_mark
+from paperloom.jobs.ingest import POLITE_DOWNLOADS, Ingest, high_water_mark, stored_papers
 from paperloom.jobs.model_client import PATIENT_CALLS, ModelClient
-from paperloom.jobs.tables import ASSESSMENTS, PAPERS
+from paperloom.jobs.tables import ASSESSMENTS
 from paperloom.models.embedders import Embedder
 from paperloom.models.latent import LatentEmbedder
 from paperloom.models.learned import LearnedReranker
@@ -65,7 +66,7 @@ class Environment:
         return read_feed(self.spark, self.settings.feed, self.settings.feed_format)
 
     def papers(self) -> DataFrame:
-        return self.lake.table(PAPERS).read()
+        return stored_papers(self.lake, self._earlier_papers())
 
     def log(self, table: str) -> DataFrame:
         """One of the tables that the served agent writes."""
@@ -114,7 +115,12 @@ class Environment:
             settings.category,
             replace(POLITE_DOWNLOADS, **settings.download_limits),
             settings.index,
+            self._earlier_papers(),
         )
 
+    def _earlier_papers(self) -> DataFrame | None:
+        path = self.settings.earlier_papers
+        return self.spark.read.schema(schemas.PAPERS).parquet(path) if path else None
+
     def _client(self, model: str) -> ModelClient:
         return ModelClient(self.lake, _resolve(model), replace(PATIENT_CALLS, **self.settings.model_limits))

@@ -50,6 +50,11 @@ def pack_minute(instant: Column | str) -> Column:
     return packed
 
 
+def start_of_minute(packed: int) -> Column:
+    """The instant at which a packed minute begins, as a constant; null if the number is no minute."""
+    return F.try_to_timestamp(F.lit(f"{packed}Z"), F.lit("yyyyMMddHHmmX"))
+
+
 def unpack_date(packed: Column) -> list[Column]:
     """The ``year``, ``month`` and ``day`` columns of a packed minute."""
     date = (packed / 10_000).cast("bigint")

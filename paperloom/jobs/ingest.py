@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -17,12 +18,14 @@ from paperloom.jobs.tables import CHUNKS, DOWNLOAD_LOG, FAILED_DOWNLOADS, PAPERS
 from paperloom.models.embedders import Embedder
 from paperloom.operators.feed import DEFAULT_CATEGORY, submitted_before, submitted_between
 from paperloom.operators.groups import latest_by
+from paperloom.operators.joins import narrowed_to
 from paperloom.operators.papers import paper_metadata
 from paperloom.operators.parsing import Parser, parse_plain_text
 from paperloom.operators.tasks import CallLimits, in_waves
 from paperloom.search.index import SearchIndex
 from paperloom.sources.fetch import Fetcher, download
 from paperloom.sources.lake import Lake
+from paperloom.sources.layers import LayeredStore
 from paperloom.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -33,6 +36,12 @@ POLITE_DOWNLOADS = CallLimits(concurrency=1, per_second=1 / 3)
 CATCH_UP_ATTEMPTS = 3
 
 
+def stored_papers(lake: Lake, earlier: DataFrame | None = None) -> DataFrame:
+    """The lake's paper table, together with the papers that were stored elsewhere before the lake began."""
+    own = lake.table(PAPERS).read()
+    return own if earlier is None else earlier.unionByName(own)
+
+
 def high_water_mark(papers: DataFrame) -> int | None:
     """The last run that stored papers. Everything submitted before it has had its turn."""
     return papers.agg(F.max("processed")).first()[0]
@@ -51,6 +60,7 @@ class Ingest:
 
     The paper table is written last, because it carries the high-water mark. A download that is in the
     download log but not in the paper table is therefore unfinished work, and the next run of any minute finishes it.
+    A batch is noted as open from its first download on, so that only open ones need to be looked at.
     """
 
     lake: Lake
@@ -61,6 +71,7 @@ class Ingest:
     category: str = DEFAULT_CATEGORY
     limits: CallLimits = POLITE_DOWNLOADS
     index_name: str = DEFAULT_INDEX
+    earlier_papers: DataFrame | None = None
 
     @property
     def files(self) -> str:
@@ -75,14 +86,15 @@ class Ingest:
         for table in (PAPERS, PARSED_DOCS, CHUNKS):
             self.lake.table(table)
         self.download_new(minute)
-        self._finish(*chunking.batches_of(self._unfinished()))
+        self._finish(*chunking.batches_of(self._unfinished(self._state().properties["open_batches"])))
+        self._state().commit({}, open_batches=[])
 
     def catch_up(self, attempts: int = CATCH_UP_ATTEMPTS) -> DataFrame:
         """Ingest papers that earlier runs missed, and return the outcome of each download.
 
         They form a batch of their own, under the last free minute before the mark, so the mark stays put.
         """
-        batches = chunking.batches_of(self.lake.table(PAPERS).read())
+        batches = chunking.batches_of(self._papers())
         if not batches:
             return self.lake.table(DOWNLOAD_LOG).read().limit(0)
         batch = mark = max(batches)
@@ -95,7 +107,7 @@ class Ingest:
 
     def download_new(self, minute: int) -> None:
         """Download the papers of the run's range that are not stored yet, and log every outcome."""
-        start = range_start(self.lake.table(PAPERS).read(), minute)
+        start = range_start(self._papers(), minute)
         log.info("looking for %s papers published from %d to %d", self.category, start, minute)
         self._download(submitted_between(self.feed, start, minute, self.category), minute, self.limits)
 
@@ -121,24 +133,32 @@ class Ingest:
 
     def store_papers(self, *batches: int) -> None:
         """Append the downloaded papers of these batches to the paper table, which completes them."""
-        downloaded = self._unfinished().where(F.col("processed").isin(*batches))
-        self.lake.table(PAPERS).append(downloaded.withColumn("ingest_ts", F.current_timestamp()))
+        self.lake.table(PAPERS).append(self._unfinished(batches).withColumn("ingest_ts", F.current_timestamp()))
+
+    def _papers(self) -> DataFrame:
+        return stored_papers(self.lake, self.earlier_papers)
+
+    def _state(self) -> LayeredStore:
+        return LayeredStore(self.lake.spark, self.lake.path("ingest_state"), {})
 
     def _download(self, wanted: DataFrame, batch: int, limits: CallLimits, retry_failed: bool = False) -> None:
         attempted, folder = self.lake.table(DOWNLOAD_LOG), f"{self.files}/{batch}"
         Location(self.lake.spark, folder).make_folder()
+        state = self._state()
+        state.commit({}, open_batches=sorted({batch, *state.properties.get("open_batches", [])}))
         is_settled = F.col("stored") if retry_failed else F.col("stored") | (F.col("processed") == batch)
         settled = attempted.read().where(is_settled).select("paper_id")
-        requests = wanted.join(
-            self.lake.table(PAPERS).read().select("paper_id").union(settled).distinct(), "paper_id", "left_anti"
-        ).withColumns({"processed": F.lit(batch), "volume_path": document_path(folder, "paper_id")})
+        known = narrowed_to(self._papers().select("paper_id").union(settled), wanted, ["paper_id"]).distinct()
+        places = {"processed": F.lit(batch), "volume_path": document_path(folder, "paper_id")}
+        requests = wanted.join(known, "paper_id", "left_anti").withColumns(places)
         for wave in in_waves(requests, "paper_id", limits):
             attempted.append(download(wave, self.fetcher, limits).withColumn("tried_at", F.current_timestamp()))
         self.lake.table(FAILED_DOWNLOADS).replace_partition(self.outcomes(batch).where(~F.col("stored")), batch)
 
-    def _unfinished(self) -> DataFrame:
-        downloaded = self.lake.table(DOWNLOAD_LOG).read().where("stored")
-        return downloaded.join(self.lake.table(PAPERS).read().select("paper_id").distinct(), "paper_id", "left_anti")
+    def _unfinished(self, batches: Sequence[int]) -> DataFrame:
+        among = F.col("processed").isin(*batches)
+        downloaded = self.lake.table(DOWNLOAD_LOG).read().where(among & F.col("stored"))
+        return downloaded.join(self.lake.table(PAPERS).read().where(among), "paper_id", "left_anti")
 
     def _finish(self, *batches: int) -> None:
         for batch in batches:

@@ -4,7 +4,7 @@ from paperloom import schemas
 from paperloom.sources.fetch import OUTCOME
 from paperloom.sources.lake import TableSpec
 
-PAPERS = TableSpec("papers", schemas.PAPERS)
+PAPERS = TableSpec("papers", schemas.PAPERS, "processed")
 PARSED_DOCS = TableSpec("parsed_docs", schemas.PARSED_DOCS, "processed")
 CHUNKS = TableSpec("chunks", f"{schemas.CHUNKS}, processed bigint", "processed")
 CHUNK_CHANGES = TableSpec("chunk_changes", schemas.CHUNK_CHANGES, "commit_version")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.identifiers import short_paper_id
-from paperloom.functions.times import pack_minute
+from paperloom.functions.times import pack_minute, start_of_minute
 from paperloom.operators.groups import latest_by
+from paperloom.operators.joins import narrowed_to
 
 # The feed's category for artificial intelligence.
 DEFAULT_CATEGORY = "cs.AI"
@@ -33,19 +34,27 @@ def in_category(category: str) -> Column:
     return F.array_contains("categories", category).eqNullSafe(True)
 
 
-def listed_papers(feed: DataFrame, condition: Column) -> DataFrame:
+def listed_papers(listed: DataFrame, condition: Column) -> DataFrame:
     """The papers whose latest listing meets a condition. Of listings that do not, only the keys are shuffled."""
     details = F.when(condition, F.struct("title", "authors", "summary", "pdf_url", "published")).alias("details")
-    latest = latest_by(listings(feed).select("paper_id", *LISTING_ORDER, details), ["paper_id"], LISTING_ORDER)
+    latest = latest_by(listed.select("paper_id", *LISTING_ORDER, details), ["paper_id"], LISTING_ORDER)
     return latest.where(F.col("details").isNotNull()).select("paper_id", "details.*")
 
 
 def submitted_between(feed: DataFrame, start: int, end: int, category: str = DEFAULT_CATEGORY) -> DataFrame:
-    """The category's papers published from one packed minute to another, as the feed knew them at the second."""
-    known = feed.where(pack_minute("listed_at") <= end)
-    return listed_papers(known, in_category(category) & F.col("published").between(start, end))
+    """The category's papers published from one packed minute to another, as the feed knew them at the second.
+
+    Only papers with a listing in that range are resolved, and only from that listing on. Both bounds reach the scan,
+    so the older polls of a columnar feed are not read.
+    """
+    known, first_instant = feed.where(pack_minute("listed_at") <= end), start_of_minute(start)
+    in_range = in_category(category) & F.col("published").between(start, end)
+    candidates = listings(known.where(first_instant.isNull() | (F.col("published") >= first_instant))).where(in_range)
+    first_listed = candidates.agg(F.unix_micros(F.min("listed_at"))).first()[0]
+    recent = known.where(F.col("listed_at") >= F.timestamp_micros(F.lit(first_listed).cast("bigint")))
+    return listed_papers(narrowed_to(listings(recent), candidates, ["paper_id"]), in_range)
 
 
 def submitted_before(feed: DataFrame, end: int, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """The category's papers published before a packed minute, however late they were listed."""
-    return listed_papers(feed, in_category(category) & (F.col("published") < end))
+    return listed_papers(listings(feed), in_category(category) & (F.col("published") < end))

@@ -1,4 +1,4 @@
-"""The ingest, tried out on a copy of a dataset. Its recorded downloads stand in for the file host."""
+"""The ingest, tried out beside a dataset. Its recorded downloads stand in for the file host."""
 
 from __future__ import annotations
 
@@ -27,8 +27,8 @@ class _Stopped(Exception):
     """Ends a run in the middle, as a crash would."""
 
 
-def _trial_ingest(data: Dataset, *copied: TableSpec, environment: str = "dev") -> Ingest:
-    """The ingest of a new lake that starts with copies of some of the dataset's tables."""
+def _trial_ingest(data: Dataset, knows_papers: bool = True, environment: str = "dev") -> Ingest:
+    """The ingest of a new lake, which by default carries on from the dataset's paper table."""
     lake = Lake.scratch(data.spark, environment)
     settings = Settings(
         environment,
@@ -36,18 +36,17 @@ def _trial_ingest(data: Dataset, *copied: TableSpec, environment: str = "dev") -
         lake.root,
         feed=data.path("feed_entries"),
         feed_format="parquet",
+        earlier_papers=data.path("papers") if knows_papers else None,
         recorded_downloads=data.path("downloads"),
         download_limits={"concurrency": None, "per_second": 100_000, "first_wait": 0, "calls_per_commit": None},
     )
-    for table in copied:
-        lake.table(table).append(data.read(table.name))
     return Environment(data.spark, settings).ingest()
 
 
 def daily_ingest(spark: SparkSession, folder: str, minute: int = RUN_MINUTE, environment: str = "dev") -> DataFrame:
     """Run the daily job from feed to index, and return the chunks that it wrote."""
     data = Dataset(spark, folder)
-    ingest = _trial_ingest(data, PAPERS, PARSED_DOCS, environment=environment)
+    ingest = _trial_ingest(data, environment=environment)
     ingest.index().adopt(data.path("indexed_chunks"))
     ingest.run(minute)
     return ingest.lake.table(CHUNKS).read_partition(minute).select(*CHUNK_COLUMNS)
@@ -55,24 +54,24 @@ def daily_ingest(spark: SparkSession, folder: str, minute: int = RUN_MINUTE, env
 
 def fetch_documents(spark: SparkSession, folder: str, minute: int = RUN_MINUTE) -> DataFrame:
     """Download a run's new papers, and return how each download ended, the failed ones included."""
-    ingest = _trial_ingest(Dataset(spark, folder), PAPERS)
+    ingest = _trial_ingest(Dataset(spark, folder))
     ingest.download_new(minute)
     return ingest.outcomes(minute).select("paper_id", "pdf_url", "stored", "last_status")
 
 
 def store_new_papers(spark: SparkSession, folder: str, minute: int = RUN_MINUTE) -> DataFrame:
     """Download the papers submitted since the last run, and return the rows added to the paper table."""
-    ingest = _trial_ingest(Dataset(spark, folder), PAPERS)
+    ingest = _trial_ingest(Dataset(spark, folder))
     ingest.download_new(minute)
     ingest.store_papers(minute)
-    added = ingest.lake.table(PAPERS).read().where(F.col("volume_path").startswith(ingest.files))
+    added = ingest.lake.table(PAPERS).read()
     file_path = F.concat(document_name(ingest.files, "volume_path"), F.lit(FILE_SUFFIX))
     return added.withColumn("file_path", file_path).drop("volume_path", "ingest_ts")
 
 
 def ingest_first_run(spark: SparkSession, folder: str, minute: int = RUN_MINUTE) -> DataFrame:
     """Start the ingest in an empty lake, and return how far each of its papers got."""
-    ingest = _trial_ingest(Dataset(spark, folder))
+    ingest = _trial_ingest(Dataset(spark, folder), knows_papers=False)
     ingest.run(minute)
     return ingest.progress()
 
@@ -86,8 +85,12 @@ def ingest_restart(
         if table == stop_after:
             raise _Stopped
 
-    ingest = _trial_ingest(Dataset(spark, folder), PAPERS, PARSED_DOCS)
+    data = Dataset(spark, folder)
+    ingest = _trial_ingest(data, knows_papers=False)
     lake = ingest.lake
+    # The drill must show that earlier batches come to no harm, so the lake gets copies of them.
+    for table in (PAPERS, PARSED_DOCS):
+        lake.table(table).append(data.read(table.name))
     with suppress(_Stopped):
         replace(ingest, lake=Lake(spark, lake.namespace, lake.root, on_write=stop)).run(minute)
     ingest.run(minute)  # finishes the work, from the stored tables alone
@@ -101,7 +104,7 @@ def ingest_restart(
 
 def ingest_missed_papers(spark: SparkSession, folder: str) -> DataFrame:
     """Catch up on papers that were listed late or failed to download, and return how each attempt ended."""
-    outcomes = _trial_ingest(Dataset(spark, folder), PAPERS).catch_up()
+    outcomes = _trial_ingest(Dataset(spark, folder)).catch_up()
     return outcomes.select("paper_id", "published", "stored", "attempts", "last_status")
 
 

@@ -39,6 +39,19 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def metric_total(frame: DataFrame, step: str, metric: str) -> int:
+    """The sum of a metric over the steps whose name starts so, in a frame that has been run."""
+
+    def total(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return total(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        own = node.metrics().apply(metric).value() if name.startswith(step) else 0
+        return own + sum(total(node.children().apply(place)) for place in range(node.children().size()))
+
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     """The same rows with the same columns, in any order of rows. Floats may differ in their last digits."""
 

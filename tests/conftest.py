@@ -14,6 +14,12 @@ from paperloom.sources.lake import Lake
 from tests.datasets import AwkwardTables, read_rows, write_dataset
 
 
+def given_dataset(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the datasets sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
@@ -23,6 +29,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Lets Python tasks import the fetchers and models that tests define.
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny queries, for which quick compilation beats thorough compilation.
@@ -51,7 +58,7 @@ def either_plan(request, monkeypatch) -> None:
 @pytest.fixture(scope="session")
 def sample(spark, tmp_path_factory) -> str:
     """Realistic rows with awkward ones mixed in."""
-    realistic = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    realistic = given_dataset("sf0.01")
     tables = {name: read_rows(realistic, name) + odd_rows for name, odd_rows in AwkwardTables(seed=1).all().items()}
     return write_dataset(tmp_path_factory.mktemp("sample"), **tables)
 
@@ -59,7 +66,7 @@ def sample(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def large_sample() -> str:
     """Enough rows to measure the quality of approximations and learned models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(given_dataset("sf0.1"))
 
 
 @pytest.fixture(scope="session")

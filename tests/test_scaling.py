@@ -2,21 +2,25 @@
 
 import itertools
 import random
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from paperloom import session
 from paperloom.operators import groups, joins, sequences
-from paperloom.operators.chunks import enriched_chunks
+from paperloom.operators.chunks import enriched_chunks, unique_chunks
 from paperloom.operators.documents import rejected_documents
+from paperloom.operators.feed import submitted_between
 from paperloom.operators.papers import paper_metadata
 from paperloom.plans import agent, ingest, retrieval, statistics, tracing
 from paperloom.sources.dataset import Dataset
-from tests.comparing import assert_same_rows, executed_plan, rows, values
-from tests.datasets import frame
+from tests.comparing import assert_same_rows, executed_plan, metric_total, rows, values
+from tests.datasets import NOON, frame
+from tests.datasets import table as arrow_table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -108,6 +112,30 @@ def test_chunking_parses_once_and_stays_in_the_jvm(spark, sample):
         assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_a_days_range_reads_and_shuffles_no_more_when_the_feed_has_a_long_history(spark, tmp_path, monkeypatch):
+    def poll(days_ago):
+        seen = NOON - timedelta(days=days_ago)
+        common = {"published": seen, "listed_at": seen, "categories": ["cs.AI"]}
+        return arrow_table("feed_entries", [common | {"entry_id": f"/abs/{days_ago}.{n}"} for n in range(20)])
+
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
+    work = []
+    for days in (3, 30):
+        for day in range(days):
+            pq.write_table(poll(day), tmp_path / f"{day}.parquet")
+        wanted = submitted_between(spark.read.parquet(str(tmp_path)), 202603010500, 202603020500)
+        assert "GreaterThanOrEqual(listed_at" in executed_plan(wanted)
+        work.append((metric_total(wanted, "Scan", "numOutputRows"), metric_total(wanted, "Exchange", "recordsRead")))
+    assert work[0] == work[1] == (40, 40)
+
+
+def test_repeated_chunk_ids_are_dropped_before_metadata_is_attached(spark, sample):
+    data = Dataset(spark, sample)
+    plan = executed_plan(unique_chunks(data.read("parsed_docs"), data.read("papers")))
+    by_id = [step for step in plan.splitlines() if "Aggregate(key=[id#" in step]
+    assert by_id and not any("summary" in step for step in by_id)
+
+
 def test_vector_search_shuffles_only_the_best_hits(spark, sample):
     plan = executed_plan(retrieval.vector_search(spark, sample))
     assert plan.count("Exchange") == 1
