@@ -13,20 +13,22 @@ from paperloom.jobs.assistant import ask_agent
 from paperloom.jobs.evaluation import evaluate_agent, log_setup, metrics_table
 from paperloom.jobs.generation import answer_table_questions
 from paperloom.search.hybrid import HybridSearch
+from paperloom.search.ranking import SearchFilter
 from paperloom.sources.files import read_questions
 
 with_questions = argument("questions", help="text file, or folder of them, with one question per line")
 
 
 @with_questions
-@argument("--year", type=int, help="search only the papers of this year")
+@argument("--where", nargs="+", default=[], metavar="COLUMN=VALUE", help="search only the chunks with these values")
 @argument("--hits", type=int, default=HybridSearch.hits, help="chunks per question (default: %(default)s)")
 @with_output
-def search(env: Environment, questions: str, year: int | None, hits: int) -> DataFrame:
+def search(env: Environment, questions: str, where: list[str], hits: int) -> DataFrame:
     """Find each question's best chunks."""
     asked = read_questions(env.spark, questions).distinct()
-    queries = asked.withColumns({"query_id": asked.question, "query_text": asked.question, "filter_year": F.lit(year)})
-    wide_enough = replace(env.search(), hits=hits, candidates=max(hits, HybridSearch.candidates))
+    queries = asked.withColumns({"query_id": asked.question, "query_text": asked.question})
+    wanted = SearchFilter({column: F.lit(value) for column, value in (condition.split("=", 1) for condition in where)})
+    wide_enough = replace(env.search(wanted), hits=hits, candidates=max(hits, HybridSearch.candidates))
     return wide_enough.reranked(queries, ("id", "title", "text")).withColumnRenamed("query_id", "question")
 
 

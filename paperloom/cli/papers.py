@@ -55,7 +55,7 @@ def sync_index(env: Environment, compare: bool) -> None:
 
 def cluster_index(env: Environment) -> None:
     """Divide the index's vectors into cells, so that searches need not read all of them."""
-    indexing.cluster_index(env.index())
+    indexing.cluster_index(env.index(), env.settings.filter_columns)
 
 
 @with_output

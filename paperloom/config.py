@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -30,6 +30,7 @@ class Settings:
         logs: the folder in which the served agent keeps its requests, events, traces, spans and assessments.
         earlier_papers: a Parquet paper table from before this environment began. It is read where it lies.
         index: the name of the search index. Another embedder needs another name.
+        filter_columns: the chunk columns by which the agent can filter, and for which the cells are made.
         rubric: what the 1-to-5 judge is asked until it is tuned, with the placeholders ``inputs`` and ``outputs``.
         fetcher, parser, embedder, writer, judge: Python objects as 'module:attribute'. A class is called without
             arguments.
@@ -46,6 +47,7 @@ class Settings:
     logs: str | None = None
     earlier_papers: str | None = None
     index: str = DEFAULT_INDEX
+    filter_columns: Sequence[str] = ("year",)
     category: str = DEFAULT_CATEGORY
     system_prompt: str = SYSTEM_PROMPT
     rubric: str = RUBRIC_TEMPLATE

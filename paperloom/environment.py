@@ -24,6 +24,7 @@ from paperloom.models.learned import LearnedReranker
 from paperloom.operators.parsing import Parser
 from paperloom.search.hybrid import HybridSearch
 from paperloom.search.index import SearchIndex
+from paperloom.search.ranking import SearchFilter
 from paperloom.sources.dataset import Dataset, read_feed
 from paperloom.sources.fetch import RecordedHost
 from paperloom.sources.lake import Lake
@@ -84,9 +85,10 @@ class Environment:
     def index(self) -> SearchIndex:
         return open_index(self.lake, self.embedder, self.settings.index)
 
-    def search(self) -> HybridSearch:
+    def search(self, search_filter: SearchFilter | None = None) -> HybridSearch:
         saved = self.settings.learned_reranker
-        return replace(open_search(self.index()), reranker=LearnedReranker.load(self.spark, saved) if saved else None)
+        search = open_search(self.index(), search_filter or SearchFilter.on(*self.settings.filter_columns))
+        return replace(search, reranker=LearnedReranker.load(self.spark, saved) if saved else None)
 
     def agent(self) -> ChatAgent:
         return ChatAgent(self.writer, [hybrid_search_tool(self.search()), table_tool(self.papers(), self.writer)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from paperloom.search.approximate import TUNING_QUERIES, CellIndex, sample_queri
 from paperloom.search.hybrid import HybridSearch
 from paperloom.search.index import SearchIndex
 from paperloom.search.nearest import as_members, as_queries
-from paperloom.search.ranking import YEAR_FILTER
+from paperloom.search.ranking import YEAR_FILTER, SearchFilter
 from paperloom.session import materialize
 from paperloom.sources.lake import Lake
 
@@ -34,16 +35,20 @@ def open_cells(index: SearchIndex) -> CellIndex:
     return CellIndex(index.store.spark, f"{index.store.root}/cells")
 
 
-def cluster_index(index: SearchIndex) -> None:
+def cluster_index(
+    index: SearchIndex, filter_columns: Sequence[str] = tuple(YEAR_FILTER.values), tuning_titles: int = TUNING_QUERIES
+) -> None:
     """Divide all vectors into cells anew. It is worth doing again whenever the index has about doubled.
 
-    How many cells a search must visit is measured with some of the papers' titles in place of questions.
+    The cells serve searches that filter by any of ``filter_columns``. How many of them a search must visit is
+    measured with ``tuning_titles`` of the papers' titles in place of questions.
     """
     cells, chunks, embedder = open_cells(index), index.chunks, index.embedder
-    cells.build(as_members(chunks, YEAR_FILTER, embedder.dimensions), index.revision)
-    titles = chunks.select(F.col("id").alias("query_id"), "title", F.col("year").alias("filter_year")).dropna()
-    asked = sample_queries(titles, TUNING_QUERIES).withColumn("query_vector", embedder.embed(F.col("title")))
-    cells.tune(as_queries(materialize(asked), YEAR_FILTER, embedder.dimensions), HybridSearch.candidates)
+    own_values = SearchFilter({column: column for column in filter_columns})
+    cells.build(as_members(chunks, own_values, embedder.dimensions), index.revision, filter_columns)
+    titled = chunks.select(F.col("id").alias("query_id"), *{"title", *filter_columns}).dropna(subset=["title"])
+    asked = sample_queries(titled, tuning_titles).withColumn("query_vector", embedder.embed(F.col("title")))
+    cells.tune(as_queries(materialize(asked), own_values, embedder.dimensions), HybridSearch.candidates)
 
 
 def update_cells(index: SearchIndex) -> None:
@@ -52,19 +57,21 @@ def update_cells(index: SearchIndex) -> None:
     if cells.revision not in (None, index.revision):
         changed = index.changed_since(cells.revision)
         gone = changed.where(~is_usable("embedding", dimensions))
-        cells.update(as_members(changed, YEAR_FILTER, dimensions), gone, index.revision)
+        cells.update(as_members(changed, SearchFilter.on(*cells.filter_columns), dimensions), gone, index.revision)
 
 
-def open_search(index: SearchIndex) -> HybridSearch:
-    """The search of an index for questions with a ``query_text`` and a ``filter_year``, which may be null.
+def open_search(index: SearchIndex, search_filter: SearchFilter = YEAR_FILTER) -> HybridSearch:
+    """The search of an index under a filter on any of its columns.
 
-    Cells that lag behind would return deleted chunks, so then, as without cells, vectors are searched exactly.
+    Vectors are searched exactly if there are no cells, or if these lack a column or lag behind the index.
     """
     cells = open_cells(index)
-    if cells.revision not in (None, index.revision):
-        log.warning("the cells of %s are out of date and are not used", index.store.root)
-    current = cells if cells.revision == index.revision else None
-    return HybridSearch(index, YEAR_FILTER, embedder=index.embedder, cells=current)
+    if cells.revision == index.revision and search_filter.values.keys() <= set(cells.filter_columns):
+        as_stored = SearchFilter(dict.fromkeys(cells.filter_columns, F.lit(None)) | dict(search_filter.values))
+        return HybridSearch(index, as_stored, embedder=index.embedder, cells=cells)
+    if cells.revision is not None:
+        log.warning("the cells of %s are out of date or lack a filter column, and are not used", index.store.root)
+    return HybridSearch(index, search_filter, embedder=index.embedder)
 
 
 def store_embeddings(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:

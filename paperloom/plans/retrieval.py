@@ -19,9 +19,6 @@ from paperloom.sources.dataset import Dataset
 
 HITS = 5
 
-# How many questions are also searched exactly, to check an approximate search.
-AUDIT_QUESTIONS = 16
-
 
 def _hybrid(data: Dataset) -> HybridSearch:
     return HybridSearch(ChunkTable(data.read_spread("indexed_chunks")), YEAR_FILTER, HITS)
@@ -85,13 +82,18 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     return generation.answer_questions(data.read("questions"), _hybrid(data), writer)
 
 
-def approx_vector_search(spark: SparkSession, folder: str, probes: int | None = None) -> DataFrame:
-    """Build a cell index and search it. Without ``probes``, their number is tuned on a sample of the questions."""
+def approx_vector_search(
+    spark: SparkSession, folder: str, probes: int | None = None, tuning_questions: int = 32
+) -> DataFrame:
+    """Build a cell index, search it, and store its recall over all questions.
+
+    Without ``probes``, their number is tuned on ``tuning_questions`` of the questions.
+    """
     data = Dataset(spark, folder)
     index, queries = built_cell_index(data), as_queries(data.read("questions"), YEAR_FILTER)
-    probes = probes or index.tune(approximate.sample_queries(queries, approximate.TUNING_QUERIES), HITS)
+    probes = probes or index.tune(approximate.sample_queries(queries, tuning_questions), HITS)
     hits = materialize(index.search(queries, HITS, probes))
-    index.report_recall(approximate.sample_queries(queries, AUDIT_QUESTIONS, seed=1), hits, HITS)
+    index.report_recall(queries, hits, HITS)
     return hits
 
 

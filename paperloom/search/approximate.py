@@ -1,13 +1,14 @@
 """Approximate vector search: a query visits only the cells nearest to it (an inverted file).
 
-How many cells it must visit depends on the data, so that number is measured on a fixed-size sample of
-the queries instead of being guessed.
+How many cells it must visit depends on the data, so that number is measured with queries that the caller
+chooses instead of being guessed.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +31,17 @@ from paperloom.sources.layers import LayeredStore, LayeredTable, newest_wins
 log = logging.getLogger(__name__)
 
 TARGET_RECALL = 0.98
-TUNING_QUERIES = 32
+TUNING_QUERIES = 200
 
 # An id that has left the index has a row without a cell.
 _TABLES = {
     "centres": LayeredTable("cell int, centre array<double>"),
     "members": LayeredTable(
-        "id string, scope string, features array<float>, cell int, distance double", newest_wins("id", nullable=False)
+        "id string, scope array<string>, features array<float>, cell int, distance double",
+        newest_wins("id", nullable=False),
+        sort_by=("cell", "id"),
     ),
 }
-_TUNING_PAPERS = 200
 _MEAN_BITS = 36
 
 
@@ -54,13 +56,18 @@ class CellIndex:
         """The state of their source that the members reflect, if ``build`` or ``update`` was told."""
         return self.store.properties.get("revision")
 
-    def build(self, members: DataFrame, revision: int | None = None) -> None:
+    @property
+    def filter_columns(self) -> list[str]:
+        """The columns that make up the members' ``scope``, if ``build`` was told."""
+        return self.store.properties.get("filter_columns", [])
+
+    def build(self, members: DataFrame, revision: int | None = None, filter_columns: Sequence[str] = ()) -> None:
         """Cluster the members and replace the stored index."""
         members = materialize(members)
         cells = fit_cells(members)
         centres = pa.table({"cell": np.arange(len(cells.centres)), "centre": to_lists(cells.centres)})
-        layers = {"centres": self.store.spark.createDataFrame(centres), "members": _sorted_by_cell(members, cells)}
-        self.store.commit(layers, replace=True, revision=revision, probes=None)
+        layers = {"centres": self.store.spark.createDataFrame(centres), "members": with_cells(members, cells)}
+        self.store.commit(layers, replace=True, revision=revision, probes=None, filter_columns=list(filter_columns))
 
     def update(self, members: DataFrame, gone: DataFrame, revision: int | None = None) -> None:
         """Put new and changed members into the nearest of the present cells, and take out each ``id`` in ``gone``."""
@@ -68,7 +75,7 @@ class CellIndex:
         if len(centres) == 0:
             self.build(members, revision)
         else:
-            placed = _sorted_by_cell(members, Cells(centres, centres))
+            placed = with_cells(members, Cells(centres, centres))
             self.store.commit({"members": union_all([placed, gone.select("id")])}, revision=revision)
 
     def members(self) -> DataFrame:
@@ -97,9 +104,9 @@ class CellIndex:
         self.store.commit({}, probes=probes)
         return probes
 
-    def report_recall(self, sample: DataFrame, hits: DataFrame, k: int) -> float | None:
-        """Measure, log and store the share of the sample's hits that exact search would not improve on."""
-        exact = nearest(sample, self.members().select("id", "scope", "features"), k)
+    def report_recall(self, queries: DataFrame, hits: DataFrame, k: int) -> float | None:
+        """Measure, log and store the share of the queries' hits that exact search would not improve on."""
+        exact = nearest(queries, self.members().select("id", "scope", "features"), k)
         bars = exact.groupBy("query_id").agg((F.min("score") - 1 / SCORE_STEPS).alias("bar"))
         recall = hits.join(bars, "query_id").agg(F.avg((F.col("score") >= F.col("bar")).cast("int"))).first()[0]
         log.info("recall at %d against exact search: %s", k, recall)
@@ -113,17 +120,26 @@ def sample_queries(queries: DataFrame, size: int, seed: int = 0) -> DataFrame:
 
 
 def related_papers(
-    chunks: DataFrame, k: int, recall: float = TARGET_RECALL, dimensions: int = EMBEDDING_DIMENSIONS
+    chunks: DataFrame,
+    k: int,
+    recall: float = TARGET_RECALL,
+    tuning_papers: int = TUNING_QUERIES,
+    dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
-    """Each paper's ``k`` closest other papers: ``paper_id``, ``rank``, ``related_id`` and ``score``."""
+    """Each paper's ``k`` closest other papers: ``paper_id``, ``rank``, ``related_id`` and ``score``.
+
+    ``tuning_papers`` are also searched exactly, to learn how many cells all must visit to reach ``recall``.
+    """
     papers = materialize(paper_vectors(chunks, dimensions))
     queries = papers.select(F.col("id").alias("query_id"), NO_FILTER.wanted(), "features")
     # A paper finds itself too. Of many papers with one vector, only the first few by id can be anyone's hits.
     found = k + 1
     members = materialize(top_k(papers, ["features"], ["id"], found).select("id", NO_FILTER.scope(), "features"))
     cells = fit_cells(members)
-    members = materialize(_sorted_by_cell(members, cells).drop("distance"))
-    probes = _probes_for_recall(sample_queries(queries, _TUNING_PAPERS), members, cells.centres, found, recall)
+    # Rebalancing keeps a cell's members together, but splits a cell that is too large for one task.
+    placed = with_cells(members, cells).drop("distance").hint("rebalance", "cell")
+    members = materialize(placed.sortWithinPartitions("cell"))
+    probes = _probes_for_recall(sample_queries(queries, tuning_papers), members, cells.centres, found, recall)
     # The last digits of a matrix product are noise, which must not decide between papers with equal vectors.
     others = (
         _search_cells(queries, members, cells.centres, found, probes)
@@ -154,11 +170,6 @@ def paper_vectors(chunks: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) ->
     )
 
 
-def _sorted_by_cell(members: DataFrame, cells: Cells) -> DataFrame:
-    """Rebalancing keeps a cell's members together, but splits a cell that is too large for one task."""
-    return with_cells(members, cells).hint("rebalance", "cell").sortWithinPartitions("cell")
-
-
 def _search_cells(queries: DataFrame, members: DataFrame, centres: np.ndarray, k: int, probes: int) -> DataFrame:
     """Search the nearest cells. Queries that find fewer than ``k`` members there are answered exactly."""
     hits = materialize(nearest(with_nearest_cells(queries, centres, probes), members, k))

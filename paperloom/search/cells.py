@@ -19,14 +19,10 @@ from pyspark.sql import functions as F
 from paperloom.functions.vectors import vector_sum
 from paperloom.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
 from paperloom.operators.tasks import Batches, fold_batches, map_batches, with_fields
-from paperloom.search.tiles import MAX_CELLS
 
-# The cells are good enough once no more than this share of the vectors lies nearer to another centre. It is
-# measured on a draw, with a standard error of 0.003, which spares a pass and half the work of all others.
-UNSETTLED_SHARE = 0.035
-MAX_PASSES = 50
+# The cells have settled once no more than this share of all vectors lies nearer to another centre.
+UNSETTLED_SHARE = 0.045
 
-_AUDITED_VECTORS = 5000
 _CANDIDATES_PER_SEED = 4
 _SEED_BATCHES, _SEED_GREED = 64, 4
 _COMPARE_BITS, _SUM_BITS = 22, 30
@@ -41,22 +37,24 @@ class Cells:
     centres: np.ndarray
 
 
-def fit_cells(members: DataFrame) -> Cells:
+def fit_cells(members: DataFrame, patience: int = 200) -> Cells:
     """Divide the ``features`` of n rows, each with its own ``id``, into at most ceil(sqrt(n)) cells.
 
-    The members are read many times.
+    The members are read many times. Cells that have not settled after ``patience`` passes raise an error.
     """
     total = members.count()
     if total == 0:
         return Cells(np.empty((0, 0)), np.empty((0, 0)))
-    count = min(math.isqrt(total - 1) + 1, MAX_CELLS)
-    drawn = _draw(members, (count * _CANDIDATES_PER_SEED + _AUDITED_VECTORS) / total)
-    centres, audited = _far_apart(drawn[: count * _CANDIDATES_PER_SEED], count), drawn[-_AUDITED_VECTORS:]
-    for _ in range(MAX_PASSES):
-        anchors, centres = centres, _cell_means(members, centres)
-        if np.mean(_nearest_cell(audited, anchors) != _nearest_cell(audited, centres)) <= UNSETTLED_SHARE:
-            break
-    return Cells(anchors, centres)
+    count = math.isqrt(total - 1) + 1
+    candidates = count * _CANDIDATES_PER_SEED
+    anchors = _far_apart(_draw(members, 2 * candidates / total)[:candidates], count)
+    centres, _ = _cell_means(members, anchors)
+    for _ in range(patience):
+        following, moved = _cell_means(members, centres, before=anchors)
+        if moved <= UNSETTLED_SHARE * total:
+            return Cells(anchors, centres)
+        anchors, centres = centres, following
+    raise RuntimeError(f"the {count} cells of {total} vectors have not settled after {patience} passes")
 
 
 def with_cells(members: DataFrame, cells: Cells) -> DataFrame:
@@ -128,27 +126,35 @@ def _far_apart(candidates: np.ndarray, count: int) -> np.ndarray:
     return candidates[chosen]
 
 
-def _cell_means(members: DataFrame, anchors: np.ndarray) -> np.ndarray:
-    """One pass: the mean of each anchor's vectors. An anchor without any stays where it is."""
-    shared = members.sparkSession.sparkContext.broadcast(anchors)
+def _cell_means(members: DataFrame, anchors: np.ndarray, before: np.ndarray | None = None) -> tuple[np.ndarray, int]:
+    """One pass: the mean of each anchor's vectors, and how many vectors had another cell with the anchors ``before``.
+
+    An anchor without any vector stays where it is.
+    """
+    shared = members.sparkSession.sparkContext.broadcast((anchors, before))
 
     def partial_sums(batches: Batches) -> Batches:
-        sums, sizes = np.zeros_like(shared.value), np.zeros(len(shared.value), np.int64)
+        present, earlier = shared.value
+        sums, (sizes, moved) = np.zeros_like(present), np.zeros((2, len(present)), np.int64)
         for batch in batches:
             units = unit_rows(to_matrix(batch["features"]))
-            found, batch_sums, batch_sizes = sum_by(_nearest_cell(units, shared.value), on_grid(units, _SUM_BITS))
+            cell = _nearest_cell(units, present)
+            found, batch_sums, batch_sizes = sum_by(cell, on_grid(units, _SUM_BITS))
             sums[found] += batch_sums
             sizes[found] += batch_sizes
+            if earlier is not None:
+                np.add.at(moved, cell[cell != _nearest_cell(units, earlier)], 1)
         used = np.flatnonzero(sizes)
-        yield pa.record_batch({"cell": used, "total": to_lists(sums[used]), "size": sizes[used]})
+        yield pa.record_batch({"cell": used, "total": to_lists(sums[used]), "size": sizes[used], "moved": moved[used]})
 
+    partial_schema = "cell bigint, total array<double>, size bigint, moved bigint"
     totals = (
-        fold_batches(members.select("features"), partial_sums, "cell bigint, total array<double>, size bigint")
+        fold_batches(members.select("features"), partial_sums, partial_schema)
         .groupBy("cell")
-        .agg(vector_sum("total", anchors.shape[1]), F.sum("size").alias("size"))
+        .agg(vector_sum("total", anchors.shape[1]), F.sum("size").alias("size"), F.sum("moved").alias("moved"))
         .toArrow()
     )
     shared.unpersist()
     means = anchors.copy()
     means[totals["cell"].to_numpy()] = to_matrix(totals["total"]) / totals["size"].to_numpy()[:, None]
-    return means
+    return means, int(totals["moved"].to_numpy().sum())

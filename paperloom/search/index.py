@@ -32,7 +32,9 @@ _TABLES = {
         bucket_by="id",
     ),
     "postings": LayeredTable(
-        "term string, id string, frequency int, length int, sign bigint", counts_add_up("sign", partition_by="id")
+        "term string, id string, frequency int, length int, sign bigint",
+        counts_add_up("sign", partition_by="id"),
+        sort_by=("term", "id"),
     ),
     "term_counts": LayeredTable("term string, frequency int, chunks bigint", counts_add_up("chunks")),
 }
@@ -87,7 +89,7 @@ class SearchIndex:
         found = self.store.read("postings").where(condition).where(F.col("term") != WHOLE_CHUNK)
         with_repeats = F.flatten(F.collect_list(F.array_repeat("term", "frequency")))
         texts = found.groupBy("id").agg(F.max("length").alias("length"), with_repeats.alias("terms"))
-        if search_filter.of_chunk is None:
+        if not search_filter.values:
             texts = texts.select("*", search_filter.scope())
         else:
             texts = texts.join(self.chunks.select("id", search_filter.scope()), "id")

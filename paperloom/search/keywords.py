@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -17,7 +17,7 @@ from paperloom.functions.text import distinct_terms, terms
 from paperloom.operators.joins import lookup, with_opaque_column
 from paperloom.search.postings import idf, invert
 from paperloom.search.ranking import NO_FILTER, SearchFilter
-from paperloom.search.tiles import best_matches
+from paperloom.search.tiles import TIE_MARGIN, Allowed, best_matches
 from paperloom.session import materialize
 
 # BM25's saturation of term frequency, and its weight of chunk length.
@@ -53,13 +53,16 @@ class ChunkTable:
     chunks: DataFrame
 
     def term_view(self, condition: str, search_filter: SearchFilter) -> TermView:
-        kept = F.expr(f"filter(terms, term -> {condition})").alias("terms")
-        split = with_opaque_column(self.chunks, "terms", terms("text"))
-        texts = materialize(split.select("id", search_filter.scope(), F.size("terms").alias("length"), kept))
+        split = with_opaque_column(self.chunks, "terms", terms("text")).withColumn("length", F.size("terms"))
+        split = with_opaque_column(split, "terms", F.expr(f"filter(terms, term -> {condition})"))
+        # Of a chunk without any of the terms, only the length is needed.
+        matches = F.size("terms") > 0
+        details = F.when(matches, F.col("id")).alias("id"), F.when(matches, search_filter.scope()).alias("scope")
+        texts = materialize(split.select(*details, "length", "terms"))
         held = texts.select(F.explode(F.array_distinct("terms")).alias("term"))
         holders = held.groupBy("term").agg(F.count("*").alias("chunks"))
         chunk_count, term_count = texts.agg(F.count("*"), F.sum("length")).first()
-        return TermView(texts.where(F.size("terms") > 0), holders, chunk_count, term_count or 0)
+        return TermView(texts.where(matches), holders, chunk_count, term_count or 0)
 
 
 def keyword_hits(questions: DataFrame, corpus: Corpus, k: int, search_filter: SearchFilter = NO_FILTER) -> DataFrame:
@@ -69,8 +72,9 @@ def keyword_hits(questions: DataFrame, corpus: Corpus, k: int, search_filter: Se
     """
     asked = questions.select("query_id", search_filter.wanted(), F.explode(distinct_terms("query_text")).alias("term"))
     view = corpus.term_view(_among_asked_terms(asked), search_filter)
-    weights = F.sort_array(F.collect_list(F.struct("term", idf(view.chunk_count).alias("idf")))).alias("features")
-    queries = lookup(asked, view.holders, ["term"], "inner").groupBy("query_id", "wanted").agg(weights)
+    rarest_first = F.sort_array(F.collect_list(F.struct(idf(view.chunk_count).alias("idf"), "term")), asc=False)
+    known = lookup(asked, view.holders, ["term"], "inner")
+    queries = known.groupBy("query_id", "wanted").agg(rarest_first.alias("features"))
     relative_length = F.col("length") / (view.term_count / view.chunk_count if view.term_count else 1)
     features = F.struct("terms", ((relative_length * B + (1 - B)) * K1).alias("damping"))
     return best_matches(queries, view.texts.select("id", "scope", features.alias("features")), _bm25_scores, k)
@@ -84,22 +88,38 @@ def _among_asked_terms(asked: DataFrame) -> str:
     return "term IN ({})".format(", ".join(f"'{row['term']}'" for row in listed))
 
 
-def _bm25_scores(questions: pa.Array, chunks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Invert one shard of chunks, then add up each question's postings. Chunks without its terms cost nothing."""
+def _bm25_scores(
+    questions: pa.Array, chunks: pa.Array, allowed: Allowed, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Invert one shard of chunks, then add up each question's postings, rarest term first.
+
+    Once the remaining terms together cannot lift a chunk to the best ``k``, their postings are no longer read but
+    only searched for the chunks still in the running (MaxScore; Turtle and Flood 1995). No hit is lost.
+    """
     vocabulary, term, chunk, frequency = invert(chunks.field("terms"))
     strength = frequency * (K1 + 1) / (frequency + chunks.field("damping").to_numpy()[chunk])
+    bounds = np.searchsorted(term, np.arange(len(vocabulary) + 1))
+    strongest = np.maximum.reduceat(strength, bounds[:-1])
 
     asked = questions.flatten()
     asked_term = pc.index_in(asked.field("term"), vocabulary).fill_null(-1).to_numpy()
-    starts, ends = np.searchsorted(term, asked_term), np.searchsorted(term, asked_term, "right")
-    lists = zip(starts, ends, asked.field("idf").to_numpy())
+    asker = np.repeat(np.arange(len(questions)), questions.value_lengths())[asked_term >= 0]
+    weights, asked_term = asked.field("idf").to_numpy()[asked_term >= 0], asked_term[asked_term >= 0]
+    most = weights * strongest[asked_term]
     scores = np.zeros(len(chunks))
-    for term_count in questions.value_lengths().to_numpy():
-        newcomers = [chunk[:0]]
-        for start, end, weight in islice(lists, term_count):
-            holders, so_far = chunk[start:end], scores[chunk[start:end]]
-            newcomers.append(holders.compress(so_far == 0))
-            scores[holders] = so_far + weight * strength[start:end]
-        matched = np.concatenate(newcomers)
-        yield matched, scores[matched]
-        scores[matched] = 0
+    for question, (first, end) in enumerate(pairwise(np.searchsorted(asker, np.arange(len(questions) + 1)))):
+        running, touched = chunk[:0], [chunk[:0]]
+        for own, remaining in zip(range(first, end), most[first:end][::-1].cumsum()[::-1]):
+            postings = slice(bounds[asked_term[own]], bounds[asked_term[own] + 1])
+            holders, gains, so_far = chunk[postings], strength[postings], scores[running]
+            bar = np.partition(so_far, -k)[-k] - TIE_MARGIN if len(running) >= k else 0
+            if remaining >= bar:
+                touched.append(holders[scores[holders] == 0])
+                running = np.append(running, allowed(question, touched[-1]))
+                scores[holders] += weights[own] * gains
+            else:
+                running = running[so_far + remaining >= bar]
+                place = np.searchsorted(holders, running) % len(holders)
+                scores[running] += weights[own] * gains[place] * (holders[place] == running)
+        yield running, scores[running]
+        scores[np.concatenate(touched)] = 0

@@ -13,7 +13,7 @@ from paperloom.functions.vectors import is_usable
 from paperloom.matrices import to_matrix, unit_rows
 from paperloom.schemas import EMBEDDING_DIMENSIONS
 from paperloom.search.ranking import NO_FILTER, SearchFilter
-from paperloom.search.tiles import best_matches
+from paperloom.search.tiles import Allowed, best_matches
 
 _QUERIES_AT_ONCE = 64
 
@@ -46,8 +46,9 @@ def nearest(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
     return best_matches(queries, members, _cosines, k)
 
 
-def _cosines(query_vectors: pa.Array, member_vectors: pa.Array) -> Iterator[tuple[None, np.ndarray]]:
-    asked, targets = unit_rows(to_matrix(query_vectors)), unit_rows(to_matrix(member_vectors))
+def _cosines(queries: pa.Array, members: pa.Array, allowed: Allowed, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    asked, targets, everyone = unit_rows(to_matrix(queries)), unit_rows(to_matrix(members)), np.arange(len(members))
     for start in range(0, len(asked), _QUERIES_AT_ONCE):
-        for scores in asked[start : start + _QUERIES_AT_ONCE] @ targets.T:
-            yield None, scores
+        for query, scores in enumerate(asked[start : start + _QUERIES_AT_ONCE] @ targets.T, start):
+            places = allowed(query, everyone)
+            yield places, scores if places is everyone else scores[places]

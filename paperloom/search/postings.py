@@ -45,7 +45,7 @@ def invert(term_lists: pa.Array) -> Inverted:
 def postings(chunks: DataFrame) -> DataFrame:
     """One row per chunk and ``term`` of its ``text``, with ``frequency``, ``length`` and the chunk's other columns.
 
-    This takes no shuffle. Rows come in long runs sorted by term, so a search can skip the pages of other terms.
+    This takes no shuffle. Rows come in long runs sorted by term, which compress well.
     """
 
     def post(batches: Batches) -> Batches:

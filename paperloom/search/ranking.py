@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,28 +16,33 @@ SCORE_STEPS = 1_000_000
 
 @dataclass(frozen=True)
 class SearchFilter:
-    """Limits each question to the chunks where an expression over chunks equals one over questions.
+    """Limits each question to the chunks whose columns all equal the question's values for them.
 
-    Both are compared as text. A question whose value is null is not limited, and a chunk whose value
-    is null matches only such questions. A literal on the question side is one filter for all.
+    ``values`` gives for a column of the chunks an expression over questions; a literal is one value for all. Both are
+    compared as text. A null value does not limit its question, and a null in a chunk matches only such a value.
     """
 
-    of_chunk: Column | str | None = None
-    of_question: Column | str | None = None
+    values: Mapping[str, Column | str]
+
+    @classmethod
+    def on(cls, *columns: str) -> SearchFilter:
+        """The filter for questions that have their value for each of these columns in ``filter_<column>``."""
+        return cls({column: f"filter_{column}" for column in columns})
 
     def scope(self) -> Column:
-        return _as_text(self.of_chunk).alias("scope")
+        return _as_texts(self.values.keys()).alias("scope")
 
     def wanted(self) -> Column:
-        return _as_text(self.of_question).alias("wanted")
+        return _as_texts(self.values.values()).alias("wanted")
 
 
-NO_FILTER = SearchFilter()
-YEAR_FILTER = SearchFilter("year", "filter_year")
+NO_FILTER = SearchFilter.on()
+YEAR_FILTER = SearchFilter.on("year")
 
 
-def _as_text(value: Column | str | None) -> Column:
-    return (F.col(value) if isinstance(value, str) else F.lit(value)).cast("string")
+def _as_texts(values: Iterable[Column | str]) -> Column:
+    columns = [F.col(value) if isinstance(value, str) else value for value in values]
+    return F.array(*[column.cast("string") for column in columns]).cast("array<string>")
 
 
 def comparable(score: str) -> Column:

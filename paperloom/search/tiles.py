@@ -21,19 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paperloom.operators.joins import fits_broadcast, with_opaque_column
+from paperloom.operators.joins import broadcast_if_small, fits_broadcast, with_opaque_column
 from paperloom.operators.tasks import Batches, gathered, map_batches
 from paperloom.search.ranking import SCORE_STEPS, best_hits
 from paperloom.session import materialize, ship_package
 
-# Given the features of queries and of members, yields for each query in turn the positions of its candidates
-# (None if all members are) and their scores.
-Kernel = Callable[[pa.Array, pa.Array], Iterator[tuple[np.ndarray | None, np.ndarray]]]
+# Given the number of a query and the positions of members, returns those that pass the query's filter.
+Allowed = Callable[[int, np.ndarray], np.ndarray]
+
+# Given the features of queries and of members, yields for each query in turn the positions and scores of allowed
+# members. These must include the best k, and all that come within ``TIE_MARGIN`` of them.
+Kernel = Callable[[pa.Array, pa.Array, Allowed, int], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 TILE_ROWS = 50_000
-MAX_CELLS = 1 << 18
+TIE_MARGIN = 2 / SCORE_STEPS
 
-# Up to this many filter values or cells are pushed into the scan of the members as a list.
+# Up to this many values of a filter column are pushed into the scan of the members as a list.
 _LISTED_VALUES = 2000
 _NOT_RETURNED = ("scope", "features", "cell", "block", "shard")
 
@@ -52,9 +55,11 @@ def best_matches(queries: DataFrame, members: DataFrame, kernel: Kernel, k: int)
 
 def _meet_in_place(queries: DataFrame, members: DataFrame, kernel: Kernel, k: int) -> DataFrame:
     few = queries.toArrow()
-    for column, asked in {"scope": pc.unique(few["wanted"]), "cell": pc.unique(few["cell"])}.items():
-        if asked.null_count == 0 and len(asked) <= _LISTED_VALUES:
-            members = members.where(F.col(column).isin(asked.to_pylist()))
+    for column, asked in enumerate(map(set, zip(*few["wanted"].to_pylist()))):
+        if None not in asked and len(asked) <= _LISTED_VALUES:
+            members = members.where(F.col("scope")[column].isin(*asked))
+    # However many cells are asked for, the others stay in the JVM, and their files unread.
+    members = members.where(f"cell IN ({', '.join(map(str, pc.unique(few['cell']).to_pylist())) or 'NULL'})")
     shared, tile_rows = queries.sparkSession.sparkContext.broadcast(few), TILE_ROWS
 
     def scan(batches: Batches) -> Batches:
@@ -76,8 +81,7 @@ def _meet_in_tiles(queries: DataFrame, members: DataFrame, kernel: Kernel, k: in
     def pieces(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{name}s"))
 
-    # One short row per cell, and there are at most MAX_CELLS.
-    grid = F.broadcast(materialize(pieces(queries, "block").join(pieces(members, "shard"), "cell")))
+    grid = broadcast_if_small(materialize(pieces(queries, "block").join(pieces(members, "shard"), "cell")))
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         return (
@@ -115,19 +119,10 @@ def _best_of_tile(queries: pa.Table, members: pa.Table, kernel: Kernel, k: int)
     """Each query's ``k`` best members under its filter."""
     if not queries.num_rows or not members.num_rows:
         return
-    scopes = pc.unique(members["scope"])
-    scope = pc.index_in(members["scope"], scopes).to_numpy()
-    wanted = pc.index_in(queries["wanted"], scopes).fill_null(-1).to_numpy()
-    is_filtered = queries["wanted"].is_valid().to_numpy()
-    everyone, id_rank = np.arange(members.num_rows), pc.rank(members["id"]).to_numpy()
-
+    allowed, id_rank = _filter_of(queries["wanted"], members["scope"]), pc.rank(members["id"]).to_numpy()
     found, found_scores = [], []
-    scored = kernel(queries["features"].combine_chunks(), members["features"].combine_chunks())
-    for query, (places, scores) in enumerate(scored):
-        places = everyone if places is None else places
-        if is_filtered[query]:
-            allowed = np.flatnonzero(scope[places] == wanted[query])
-            places, scores = places[allowed], scores[allowed]
+    features = queries["features"].combine_chunks(), members["features"].combine_chunks()
+    for places, scores in kernel(*features, allowed, k):
         best = _first_places(scores, places, id_rank, k)
         found.append(places[best])
         found_scores.append(scores[best])
@@ -138,11 +133,26 @@ def _best_of_tile(queries: pa.Table, members: pa.Table, kernel: Kernel, k: int)
     yield from hits.append_column("score", pa.array(np.concatenate(found_scores))).to_batches()
 
 
+def _filter_of(wanted: pa.ChunkedArray, scope: pa.ChunkedArray) -> Allowed:
+    asked, held = pc.list_flatten(wanted), pc.list_flatten(scope)
+    values, columns = pc.unique(asked).drop_null(), len(asked) // len(wanted)
+    asked = pc.index_in(asked, values).fill_null(-1).to_numpy().reshape(len(wanted), columns)
+    held = pc.index_in(held, values).fill_null(-1).to_numpy().reshape(len(scope), columns)
+
+    def allowed(query: int, places: np.ndarray) -> np.ndarray:
+        for column, value in enumerate(asked[query]):
+            if value >= 0:
+                places = places[held[places, column] == value]
+        return places
+
+    return allowed
+
+
 def _first_places(scores: np.ndarray, members: np.ndarray, id_rank: np.ndarray, k: int) -> np.ndarray | slice:
     """Where in ``scores`` the ``k`` best are, by the order of ``best_hits``."""
     if len(scores) <= k:
         return slice(None)
-    (close,) = (scores >= np.partition(scores, -k)[-k] - 2 / SCORE_STEPS).nonzero()
+    (close,) = (scores >= np.partition(scores, -k)[-k] - TIE_MARGIN).nonzero()
     if len(close) == k:
         return close
     return close[np.lexsort((id_rank[members[close]], -np.floor(scores[close] * SCORE_STEPS + 0.5)))[:k]]

@@ -60,11 +60,13 @@ class LayeredTable:
 
     Without ``merge``, layers only add rows and are never rewritten.
     With ``bucket_by``, the first layer is bucketed, so joins on that column shuffle only their other side.
+    With ``sort_by``, each file of a layer holds one range of these columns, so a filter on the first skips the rest.
     """
 
     schema: str
     merge: Merge | None = None
     bucket_by: str | None = None
+    sort_by: Sequence[str] = ()
 
 
 class LayeredStore:
@@ -105,8 +107,9 @@ class LayeredStore:
         Say if they come from ``parquet.in_buckets``, and the layer is bucketed.
         """
         casts = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema(table)]
-        bucket_by = self._tables[table].bucket_by if in_buckets else None
-        return parquet.write(rows.selectExpr(casts), f"{self.root}/{table}/{uuid.uuid4().hex}", bucket_by)
+        spec, rows = self._tables[table], rows.selectExpr(casts)
+        rows = rows.orderBy(*spec.sort_by) if spec.sort_by else rows
+        return parquet.write(rows, f"{self.root}/{table}/{uuid.uuid4().hex}", spec.bucket_by if in_buckets else None)
 
     def commit(self, new_layers: Mapping[str, DataFrame | str], replace: bool = False, **properties: Any) -> None:
         """Add a layer to each named table and set properties, all at once.

@@ -105,7 +105,8 @@ def test_the_next_ingest_keeps_the_cells_current(ingested):
     assert ingested.env.search().cells is not None
     new = longest_chunk(ingested.env.lake.table(tables.CHUNKS).read_partition(int(SECOND_RUN)))
     question = ingested.questions(new["text"])
-    assert values(ingested.result("search", question, "--hits", 1, "--year", new["year"]), "id") == [new["id"]]
+    found = ingested.result("search", question, "--hits", 1, "--where", f"year={new['year']}")
+    assert values(found, "id") == [new["id"]]
 
 
 def test_corrected_parser_output_reaches_the_index(ingested):

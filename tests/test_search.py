@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,16 +12,19 @@ from paperloom.jobs.indexing import cluster_index, open_search, update_cells
 from paperloom.models.embedders import HashingEmbedder
 from paperloom.operators import joins
 from paperloom.plans import equivalent_sql, indexing, retrieval
-from paperloom.search import approximate, tiles
+from paperloom.search import approximate, keywords, tiles
 from paperloom.search.cells import fit_cells, with_cells
 from paperloom.search.hybrid import HybridSearch, coverage_reranker
 from paperloom.search.keywords import ChunkTable
 from paperloom.search.nearest import as_members, as_queries, nearest
 from paperloom.search.ranking import NO_FILTER, YEAR_FILTER, SearchFilter
+from paperloom.session import session_settings
 from paperloom.sources.dataset import Dataset
-from tests.comparing import assert_same_rows, executed_plan, rows, sql_rows, values
+from tests.comparing import assert_same_rows, executed_plan, metric_total, rows, sql_rows, values
 from tests.datasets import frame, read_rows, write_dataset
 
+MANY_FILES = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def unit_vectors(folder):
     """The usable embeddings by chunk id, scaled to length 1."""
@@ -41,7 +45,7 @@ def example(spark):
     ]
     corpus = ChunkTable(frame(spark, "indexed_chunks", [dict(zip(names, chunk)) for chunk in chunks]))
     questions = frame(spark, "questions", [{"query_id": 1, "query_text": "Chunk?", "query_vector": [0.6, 0.8]}])
-    return HybridSearch(corpus, SearchFilter("year", F.lit(2026)), dimensions=2), questions
+    return HybridSearch(corpus, SearchFilter({"year": F.lit(2026)}), dimensions=2), questions
 
 
 def test_fusion_of_a_worked_example(example):
@@ -60,6 +64,51 @@ def test_reranker_and_columns_are_the_callers(example):
     assert values(hits, "rank", "id", "year", "score") == [(1, "c", 2026, 1), (2, "b", 2026, 0), (3, "a", 2026, 0)]
 
 
+def test_a_stored_index_filters_on_any_columns_with_and_without_cells(spark):
+    dates = [(2025, 1), (2026, 1), (2026, 2), (None, 2)]
+    chunks = [dict(id=f"{year}-{month}", text="x", title="x", year=year, month=month, day=1) for year, month in dates]
+    index = indexing.new_index(spark)
+    index.build(frame(spark, "indexed_chunks", chunks))
+    cluster_index(index, ["month", "year", "title"])
+    asked = [(0, "x", 2026, 2, 1), (1, "x", None, 2, None), (2, "x", 2025, 2, None)]
+    questions = spark.createDataFrame(asked, ["query_id", "query_text", "filter_year", "filter_month", "filter_day"])
+    for columns in (["year", "month"], ["year", "month", "day"]):
+        search = open_search(index, SearchFilter.on(*columns))
+        assert (search.cells is None) == ("day" in columns)
+        hits = search.fused(questions)
+        assert values(hits, "query_id", "id") == [(0, "2026-2"), (1, "2026-2"), (1, "None-2")]
+
+
+def test_holders_of_a_common_word_alone_are_not_scored():
+    chunks = pa.array([{"terms": ["the", "rare"][: 1 + (number < 3)], "damping": 1.2} for number in range(1000)])
+    question = pa.array([[{"idf": 5.0, "term": "rare"}, {"idf": 0.01, "term": "the"}]])
+    [(places, scores)] = keywords._bm25_scores(question, chunks, lambda _, places: places, k=3)
+    assert places.tolist() == [0, 1, 2] and scores == pytest.approx(5.01)
+
+
+def test_a_search_skips_the_files_of_other_terms(spark, sample):
+    with session_settings(spark, MANY_FILES):
+        index = indexing.adopted_index(Dataset(spark, sample), with_keywords=True)
+    texts = index.term_view("term IN ('spark')", NO_FILTER).texts
+    assert texts.collect()
+    assert metric_total(texts, "Scan", "numOutputRows") < index.store.read("postings").count() / 4
+
+
+def test_a_search_of_thousands_of_cells_skips_the_files_of_the_others(spark, tmp_path):
+    index, vector = approximate.CellIndex(spark, str(tmp_path)), "array(float(1)) AS features"
+    members = spark.range(12_000).selectExpr("id", "array() AS scope", vector, "id AS cell", "0 AS distance")
+    with session_settings(spark, MANY_FILES):
+        index.store.commit({"members": members})
+    queries = spark.range(2500).selectExpr("id AS query_id", vector, "int(id) AS cell").select("*", NO_FILTER.wanted())
+    hits = nearest(queries, index.members(), 1)
+    assert len(hits.collect()) == 2500 and metric_total(hits, "Scan", "numOutputRows") < 4000
+
+
+def test_cells_that_do_not_settle_raise(spark, sample):
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_cells(as_members(Dataset(spark, sample).read("indexed_chunks"), NO_FILTER), patience=1)
+
+
 def test_questions_too_many_to_broadcast_get_the_same_hits(spark, sample, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(tiles, "TILE_ROWS", 70)
