@@ -1,7 +1,7 @@
 """Building and updating search indexes.
 
 The hashing embedder takes the place of the model that made the dataset's vectors. Where a plan starts from
-those vectors, its index mixes the two kinds and serves to check the bookkeeping, not to be searched.
+those vectors, its index holds both kinds, each under its model's name, and is not searched by vector.
 """
 
 from __future__ import annotations
@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.functions.vectors import is_usable
 from paperloom.jobs.indexing import store_embeddings
 from paperloom.models.embedders import HashingEmbedder
 from paperloom.operators.chunks import unique_chunks
-from paperloom.schemas import METADATA_COLUMNS
+from paperloom.schemas import HOSTED_MODEL, METADATA_COLUMNS
 from paperloom.search import postings
 from paperloom.search.approximate import CellIndex
 from paperloom.search.index import SearchIndex
@@ -32,7 +31,7 @@ def new_index(spark: SparkSession) -> SearchIndex:
 def adopted_index(data: Dataset, with_keywords: bool = False) -> SearchIndex:
     """A new index that starts out as the dataset's indexed chunks."""
     index = new_index(data.spark)
-    index.adopt(data.path("indexed_chunks"), with_keywords)
+    index.adopt(data.path("indexed_chunks"), HOSTED_MODEL, with_keywords)
     return index
 
 
@@ -65,13 +64,6 @@ def chunk_metadata_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return adopted_index(data).refresh_metadata(data.read("papers")).select("id", "paper_id", *METADATA_COLUMNS)
 
 
-def index_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Embed again the indexed chunks whose vector is missing or broken, and return them with their new state."""
-    index = adopted_index(Dataset(spark, folder))
-    searchable = is_usable("embedding", index.embedder.dimensions).alias("searchable")
-    return index.repair_vectors().select("id", "paper_id", searchable)
-
-
 def embed_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Embed every chunk anew, as a change of model demands, and return the stored vectors."""
     chunks = Dataset(spark, folder).read_spread("indexed_chunks")

@@ -16,7 +16,7 @@ from paperloom.jobs.tables import CHUNKS, PAPERS, PARSED_DOCS
 from paperloom.operators.chunks import reconcile_batches
 from paperloom.operators.feed import submitted_between
 from paperloom.operators.joins import union_all
-from paperloom.schemas import CHUNK_COLUMNS
+from paperloom.schemas import CHUNK_COLUMNS, HOSTED_MODEL
 from paperloom.sources.dataset import Dataset
 from paperloom.sources.lake import Lake, TableSpec
 
@@ -47,7 +47,7 @@ def daily_ingest(spark: SparkSession, folder: str, minute: int = RUN_MINUTE, env
     """Run the daily job from feed to index, and return the chunks that it wrote."""
     data = Dataset(spark, folder)
     ingest = _trial_ingest(data, environment=environment)
-    ingest.index().adopt(data.path("indexed_chunks"))
+    ingest.index().adopt(data.path("indexed_chunks"), HOSTED_MODEL)
     ingest.run(minute)
     return ingest.lake.table(CHUNKS).read_partition(minute).select(*CHUNK_COLUMNS)
 

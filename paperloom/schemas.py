@@ -68,4 +68,6 @@ BY_TABLE = {
     "assessments": ASSESSMENTS,
 }
 
+# The model that made the vectors in these tables.
+HOSTED_MODEL = "hosted"
 EMBEDDING_DIMENSIONS = 64

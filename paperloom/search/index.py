@@ -21,13 +21,13 @@ from paperloom.sources import parquet
 from paperloom.sources.layers import LayeredStore, LayeredTable, counts_add_up, newest_wins
 from paperloom.sources.storage import Location
 
-# ``commit_version`` is the change that an entry reflects, ``embedded_version`` the one that made its vector, and
-# ``revision`` that of the index which wrote it; each may be null for the first contents. A deleted id stays as an
-# entry that is not ``live``, so that an older change that arrives late cannot bring it back.
+# ``commit_version`` is the change that an entry reflects, ``embedded_version`` the one at which ``model`` made its
+# vector, and ``revision`` that of the index which wrote it; each may be null for the first contents. A deleted id stays
+# as an entry that is not ``live``, so that an older change that arrives late cannot bring it back.
 # A posting's ``sign`` is -1 where it is taken back.
 _TABLES = {
     "entries": LayeredTable(
-        f"{INDEXED_CHUNKS}, commit_version bigint, embedded_version bigint, revision int, live boolean",
+        f"{INDEXED_CHUNKS}, commit_version bigint, embedded_version bigint, model string, revision int, live boolean",
         newest_wins("id", nullable=False),
         bucket_by="id",
     ),
@@ -103,13 +103,14 @@ class SearchIndex:
         self._create(chunks.select(*CHUNK_COLUMNS).withColumns({"commit_version": F.lit(None), "live": F.lit(True)}))
         return True
 
-    def adopt(self, path: str, with_keywords: bool = False) -> None:
-        """Start from Parquet chunks that the index's model has embedded already. They are read where they lie.
+    def adopt(self, path: str, model: str, with_keywords: bool = False) -> None:
+        """Start from Parquet chunks that the named model has embedded. They are read where they lie.
 
+        If that is not the index's own model, its questions find these vectors only after ``repair_vectors``.
         Without keyword tables, syncs have less to do and every keyword search reads all texts.
         """
         if not self.exists:
-            self._start_from(str(Location(self.store.spark, path)), with_keywords)
+            self._start_from(str(Location(self.store.spark, path)), with_keywords, first_model=model)
 
     def sync(self, changes: DataFrame) -> None:
         """Apply a change feed, creating the index if need be. Only new or changed text is embedded.
@@ -134,9 +135,12 @@ class SearchIndex:
         return self._rewrite(with_corrected_metadata(self.chunks, papers))
 
     def repair_vectors(self) -> DataFrame:
-        """Embed again, and return, the chunks that have terms but no vector that a search could find."""
-        broken = self.chunks.where(~is_usable("embedding", self.embedder.dimensions) & has_terms("text"))
-        return self._rewrite(broken.withColumn("embedding", self.embedder.embed(F.col("text"))))
+        """Embed again, and return, the chunks whose vector is missing, broken or of another model than the index's."""
+        is_broken = ~is_usable("embedding", self.embedder.dimensions) & has_terms("text")
+        return self._rewrite(self._embedded(self.chunks.where(is_broken | (F.col("model") != self.embedder.name))))
+
+    def _embedded(self, chunks: DataFrame) -> DataFrame:
+        return chunks.withColumns({"embedding": self.embedder.embed(F.col("text")), "model": F.lit(self.embedder.name)})
 
     def _rewrite(self, chunks: DataFrame) -> DataFrame:
         layer = self.store.write_layer("entries", self._as_next_revision(chunks).withColumn("live", F.lit(True)))
@@ -144,7 +148,8 @@ class SearchIndex:
         return self.store.read_layer("entries", layer).drop("live")
 
     def _entries(self, keep: Callable[[DataFrame], DataFrame] = lambda layer: layer) -> DataFrame:
-        return self.store.read("entries", keep).fillna(True, subset=["live"])
+        first_model = self.store.properties.get("first_model", self.embedder.name)
+        return self.store.read("entries", keep).fillna({"live": True, "model": first_model})
 
     def _create(self, states: DataFrame, synced_version: int | None = None) -> None:
         # Dealing the rows into their buckets first keeps the vectors out of the shuffle.
@@ -152,20 +157,21 @@ class SearchIndex:
             {
                 "embedding": F.when(F.col("live"), self.embedder.embed(F.col("text"))),
                 "embedded_version": F.col("commit_version"),
+                "model": F.lit(self.embedder.name),
                 "revision": F.lit(None),
             }
         )
         layer = self.store.write_layer("entries", entries, in_buckets=True)
         self._start_from(layer, with_keywords=True, synced_version=synced_version)
 
-    def _start_from(self, layer: str, with_keywords: bool, synced_version: int | None = None) -> None:
+    def _start_from(self, layer: str, with_keywords: bool, **properties: object) -> None:
         entries = self.store.read_layer("entries", layer)
         clash = entries.groupBy("id").count().where(F.col("id").isNull() | (F.col("count") > 1)).first()
         if clash:
             raise ValueError(f"chunk ids must be unique and not null, but {clash['count']} chunks have {clash['id']!r}")
         texts = parquet.spread(entries, layer).where(~F.col("live").eqNullSafe(False)).select("id", "text")
         layers = self._keyword_layers(texts.withColumn("sign", F.lit(1))) if with_keywords else {}
-        self.store.commit({"entries": layer, **layers}, model=self.embedder.name, synced_version=synced_version)
+        self.store.commit({"entries": layer, **layers}, model=self.embedder.name, **properties)
 
     def _effective_updates(self, winners: DataFrame) -> DataFrame:
         """The winners that outrank their stored entry, with its text (``old_text``) and, if still valid, its vector."""
@@ -174,16 +180,14 @@ class SearchIndex:
         return materialize(
             winners.join(stored.select("id", F.struct("*").alias("old")), "id", "left")
             .where(F.col("old.commit_version").isNull() | (precedence() > precedence("old")))
-            .withColumns({name: reusable[name] for name in ("embedding", "embedded_version")})
+            .withColumns({name: reusable[name] for name in ("embedding", "embedded_version", "model")})
             .withColumn("old_text", F.col("old.text"))
             .drop("old")
         )
 
     def _with_vectors(self, updates: DataFrame) -> DataFrame:
         lacks_vector = F.col("live") & _is_rewritten()
-        embedded = updates.where(lacks_vector).withColumns(
-            {"embedding": self.embedder.embed(F.col("text")), "embedded_version": F.col("commit_version")}
-        )
+        embedded = self._embedded(updates.where(lacks_vector)).withColumn("embedded_version", F.col("commit_version"))
         return embedded.unionByName(updates.where(~lacks_vector))
 
     def _as_next_revision(self, entries: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paperloom.jobs import chunking, tables
-from paperloom.jobs.indexing import cluster_index, open_cells, update_cells
+from paperloom.jobs.indexing import cluster_index, open_cells, open_search, update_cells
 from paperloom.models.embedders import HashingEmbedder, ModelEmbedder
 from paperloom.operators import joins
 from paperloom.plans import equivalent_sql, indexing
@@ -18,7 +18,7 @@ from paperloom.session import session_settings
 from paperloom.sources import layers
 from paperloom.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, executed_plan, rows, sql_rows, values
-from tests.datasets import NOON, frame, read_rows
+from tests.datasets import NOON, frame, read_rows, write_dataset
 
 
 def marking_embedder(mark):
@@ -104,6 +104,18 @@ def test_repair_replaces_only_unusable_vectors_and_settles(spark, reopen):
     assert values(reopen(4).chunks, "text", "embedding") == [("new a", [1]), ("old b", [2])]
 
 
+def test_a_search_finds_repaired_chunks_and_no_vector_of_another_model_stays(spark, tmp_path):
+    chunks = [{"id": "broken", "text": "spark jobs"}, {"id": "sound", "text": "vector cells", "embedding": [1.0] * 64}]
+    index = indexing.adopted_index(Dataset(spark, write_dataset(tmp_path, indexed_chunks=chunks)))
+    index.sync(changes(spark, ("new", 1, "insert", "other words")))
+    assert values(index.chunks, "model") == ["hosted", "hosted", HashingEmbedder.name]
+    assert values(index.repair_vectors(), "id") == ["broken", "sound"]
+
+    questions = spark.createDataFrame([(chunk["id"], chunk["text"]) for chunk in chunks], ["query_id", "query_text"])
+    nearest = open_search(index, NO_FILTER).fused(questions).where("vector_rank = 1")
+    assert values(nearest, "query_id", "id") == [("broken", "broken"), ("sound", "sound")]
+
+
 def test_repeated_ids_are_refused(spark, tmp_path):
     index = SearchIndex(spark, str(tmp_path), HashingEmbedder())
     with pytest.raises(ValueError, match="unique"):
