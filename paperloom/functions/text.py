@@ -62,6 +62,11 @@ def distinct_terms(text: Column | str) -> Column:
     return F.array_distinct(terms(text))
 
 
+def term_buckets(text: Column | str, width: int) -> Column:
+    """The different numbers below ``width`` that the text's terms hash to. They bound a model without losing a term."""
+    return F.array_distinct(F.transform(terms(text), lambda term: F.pmod(F.hash(term), F.lit(width))))
+
+
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than white space."""
     return F.regexp_count(text, F.lit(f"{NON_SPACE}+"))

@@ -25,8 +25,9 @@ Proposer = Callable[[str, DataFrame], Sequence[str]]
 
 _HINTS_PER_GENERATION = 3
 _HINT_Z_SCORE = 3.0
+_HELD_OUT_ONE_IN = 4
 _TRIALS = """generation int, candidate int, instructions string, examples bigint, scored bigint,
-    agreement double, rmse double, chosen boolean"""
+    agreement double, rmse double, held_out_rmse double, chosen boolean"""
 
 
 def score_mapping_table(lake: Lake, name: str = SCALED_ASSESSMENT) -> KeyedTable:
@@ -61,7 +62,8 @@ def propose_hints(template: str, results: DataFrame) -> list[str]:
     gap = (F.col("human_score") - F.col("score")).alias("target")
     gaps = results.where(F.col("score").isNotNull()).select(distinct_terms("answer").alias("terms"), gap)
     hints = [prompts.KINDER_HINT if (gaps.agg(F.avg("target")).first()[0] or 0) > 0 else prompts.STRICTER_HINT]
-    for term, z_score in telling_terms(gaps, _HINTS_PER_GENERATION, _HINT_Z_SCORE).items():
+    clearest = telling_terms(gaps, _HINT_Z_SCORE).orderBy(F.abs("z_score").desc(), "term").select("term", "z_score")
+    for term, z_score in clearest.head(_HINTS_PER_GENERATION):
         hints.append((prompts.RAISE_HINT if z_score > 0 else prompts.LOWER_HINT).format(term))
     return [f"{template} {hint}" for hint in hints]
 
@@ -78,20 +80,23 @@ def tune_rubric(
     """Climb from ``template`` to better ones, and store and return a row for every template tried.
 
     The judge scores all traces that a person rated with every candidate. The candidate with the least error
-    starts the next generation, until none improves on it; the last such is ``chosen``.
+    starts the next generation, until none improves on it; the last such is ``chosen``. A quarter of the traces has no
+    say in hints, ``rmse`` or choice, so that ``held_out_rmse`` shows what tuning gains on new answers.
     """
     rated = scale_ratings(assessments, name).select("trace_id", "human_score").dropna()
+    rated = rated.withColumn("held_out", F.xxhash64("trace_id") % _HELD_OUT_ONE_IN == 0)
     examples = materialize(answered_examples(traces).join(rated, "trace_id"))
     trials, candidates, best = [], [template], None
     for generation in range(generations + 1):
         results = _score_candidates(examples, candidates, judge)
         trials.append(materialize(_summarise(results, candidates).withColumn("generation", F.lit(generation))))
-        leader = trials[-1].orderBy("rmse", "candidate").first()
+        leader = trials[-1].dropna(subset=["rmse"]).orderBy("rmse", "candidate").first()
         if leader is None or (best and leader["rmse"] >= best["rmse"]):
             break
         best = leader
         if generation < generations:
-            candidates = list(propose(best["instructions"], results.where(F.col("candidate") == best["candidate"])))
+            seen = results.where((F.col("candidate") == best["candidate"]) & ~F.col("held_out"))
+            candidates = list(propose(best["instructions"], seen))
         if not candidates:
             break
     is_best = (F.col("generation") == best["generation"]) & (F.col("candidate") == best["candidate"]) if best else False
@@ -102,9 +107,10 @@ def tune_rubric(
 
 def _score_candidates(examples: DataFrame, templates: Sequence[str], judge: ModelClient) -> DataFrame:
     filled = [fill_template(template, inputs=F.col("inputs"), outputs=F.col("answer")) for template in templates]
-    asked = examples.select("answer", "human_score", F.posexplode(F.array(*filled)).alias("candidate", "prompt"))
+    kept = "answer", "human_score", "held_out"
+    asked = examples.select(*kept, F.posexplode(F.array(*filled)).alias("candidate", "prompt"))
     scored = judge.complete(asked).withColumn("score", read_score("reply"))
-    return materialize(scored.select("candidate", "answer", "human_score", "score"))
+    return materialize(scored.select("candidate", *kept, "score"))
 
 
 def _summarise(results: DataFrame, templates: Sequence[str]) -> DataFrame:
@@ -115,5 +121,6 @@ def _summarise(results: DataFrame, templates: Sequence[str]) -> DataFrame:
         F.count("*").alias("examples"),
         F.count("score").alias("scored"),
         F.avg((miss == 0).cast("int")).alias("agreement"),
-        F.sqrt(F.avg(miss * miss)).alias("rmse"),
+        F.sqrt(F.avg(F.when(~F.col("held_out"), miss * miss))).alias("rmse"),
+        F.sqrt(F.avg(F.when(F.col("held_out"), miss * miss))).alias("held_out_rmse"),
     )

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.functions.text import distinct_terms
+from paperloom.functions.text import term_buckets
 from paperloom.functions.vectors import vector_sum
 from paperloom.matrices import on_grid, to_lists, to_matrix, unit_rows
 from paperloom.models.embedders import vector_column
@@ -26,23 +26,23 @@ from paperloom.operators.tasks import Batches, fold_batches
 from paperloom.schemas import EMBEDDING_DIMENSIONS
 from paperloom.session import materialize
 
-# The model holds a vector for the most frequent terms only, which bounds it to 34 MB.
-MAX_VOCABULARY = 1 << 16
+# Terms that hash to one bucket share a vector, which bounds the model to 67 MB.
+TERM_BUCKETS = 1 << 17
 
-_MIN_CHUNKS_PER_TERM = 2
 _PASSES = 3
 _SPARE_DIMENSIONS = 8
 _VECTOR_BITS = 36
 _TEXTS_AT_ONCE = 32
-_SAVED = "place bigint, term string, vector array<double>"
+_SAVED = "bucket int, vector array<double>"
 
 
 @dataclass(frozen=True, eq=False)
 class LatentEmbedder:
-    """A vector per known term. A text's vector is the direction of the sum over its different terms."""
+    """A vector for each bucket that a term of the corpus hashes to. A text's is the direction of the sum of its own."""
 
     terms: pa.Array
     vectors: np.ndarray
+    width: int
 
     @property
     def name(self) -> str:
@@ -54,18 +54,10 @@ class LatentEmbedder:
         return self.vectors.shape[1]
 
     @classmethod
-    def fit(cls, chunks: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) -> Self:
-        """Learn from the ``text`` of all chunks."""
-        texts = materialize(chunks.select(distinct_terms("text").alias("terms")))
-        vocabulary = (
-            texts.select(F.explode("terms").alias("term"))
-            .groupBy("term")
-            .count()
-            .where(F.col("count") >= _MIN_CHUNKS_PER_TERM)
-            .orderBy(F.desc("count"), "term")
-            .limit(MAX_VOCABULARY)
-            .toArrow()
-        )
+    def fit(cls, chunks: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS, width: int = TERM_BUCKETS) -> Self:
+        """Learn from all terms in the ``text`` of all chunks, hashed into ``width`` buckets."""
+        texts = materialize(chunks.select(term_buckets("text", width).alias("terms")))
+        vocabulary = texts.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow().sort_by("term")
         terms, vectors = vocabulary["term"].combine_chunks(), np.zeros((vocabulary.num_rows, dimensions))
         if len(terms):
             rarity = np.log((texts.count() + 1) / vocabulary["count"].to_numpy())
@@ -75,23 +67,23 @@ class LatentEmbedder:
                 product = _gram_product(texts, terms, rarity, basis)
             leading = np.linalg.svd(product, full_matrices=False).U[:, :dimensions]
             vectors[:, : leading.shape[1]] = leading * rarity[:, None]
-        return cls(terms, on_grid(vectors, _VECTOR_BITS))
+        return cls(terms, on_grid(vectors, _VECTOR_BITS), width)
 
     def embed(self, text: Column) -> Column:
-        return vector_column(lambda: self._encode, distinct_terms(text))
+        return vector_column(lambda: self._encode, term_buckets(text, self.width))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a new Parquet table of ``term`` and ``vector``."""
-        # The row of the empty term, which no text holds, records the dimensions of a model that knows no term.
-        terms = pa.concat_arrays([pa.array([""]), self.terms])
-        vectors = np.vstack([np.zeros(self.dimensions), self.vectors])
-        model = pa.table({"place": np.arange(len(terms)), "term": terms, "vector": to_lists(vectors)})
+        """Write the model as a new Parquet table of ``bucket`` and ``vector``."""
+        # A row just past the last bucket records the width, and the dimensions of a model that knows no term.
+        buckets = pa.concat_arrays([self.terms, pa.array([self.width], pa.int32())])
+        model = pa.table({"bucket": buckets, "vector": to_lists(np.vstack([self.vectors, np.zeros(self.dimensions)]))})
         spark.createDataFrame(model).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        model = spark.read.schema(_SAVED).parquet(path).toArrow().sort_by("place")
-        return cls(model["term"].combine_chunks()[1:], to_matrix(model["vector"])[1:])
+        model = spark.read.schema(_SAVED).parquet(path).toArrow().sort_by("bucket")
+        buckets = model["bucket"].combine_chunks()
+        return cls(buckets[:-1], to_matrix(model["vector"])[:-1], buckets[-1].as_py())
 
     def _encode(self, term_lists: pa.Array) -> np.ndarray:
         return unit_rows(np.vstack([holds @ self.vectors[known] for holds, known in _blocks(term_lists, self.terms)]))

@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import distinct_terms
-from paperloom.models.linear import MAX_TERMS, LinearModel, fit_linear
+from paperloom.models.linear import LinearModel, fit_linear, hashed_terms
 from paperloom.operators.feedback import SCALE
 from paperloom.session import materialize
 from paperloom.sources.storage import Location
 
 RERANK_COLUMNS = ("text", "title", "summary")
 
-# A term in more than this share of the rated chunks says nothing about relevance.
+# A term in more than this share of the rated chunks says nothing about relevance. However many chunks there are,
+# such terms are at most about three times as many as one chunk has.
 _COMMON_SHARE = 0.3
 
 
@@ -53,10 +54,8 @@ class LearnedReranker(_Saved):
             .groupBy("term")
             .count()
             .where(F.col("count") > max(examples.count() * _COMMON_SHARE, 1))
-            .orderBy(F.desc("count"), "term")
-            .limit(MAX_TERMS)
         )
-        common_terms = [row["term"] for row in common.collect()]
+        common_terms = sorted(row["term"] for row in common.collect())
         features = _coverages(F.col("query_text"), common_terms)
         table = materialize(examples.withColumns(features).select(*features, F.col("label").alias("target")))
         return cls(fit_linear(table, list(features), logistic=True) or LinearModel(), common_terms)
@@ -81,12 +80,12 @@ class JudgeCorrection(_Saved):
     def fit(cls, examples: DataFrame) -> Self:
         """Learn from rows of ``judge_score``, ``answer`` and ``human_score``. Without any, the judge stands."""
         table = examples.select(
-            "judge_score", distinct_terms("answer").alias("terms"), F.col("human_score").alias("target")
+            "judge_score", hashed_terms("answer").alias("terms"), F.col("human_score").alias("target")
         )
         return cls(fit_linear(materialize(table), ["judge_score"]) or LinearModel(weights={"judge_score": 1.0}))
 
     def __call__(self, judge_score: Column, answer: Column) -> Column:
-        estimate = self.model.predict({"judge_score": judge_score}, distinct_terms(answer))
+        estimate = self.model.predict({"judge_score": judge_score}, hashed_terms(answer))
         return F.least(F.greatest(estimate, F.lit(float(min(SCALE)))), F.lit(float(max(SCALE))))
 
 
@@ -96,11 +95,11 @@ class ToneScorer(_Saved):
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         """Learn from rows of ``answer`` and a ``label`` of 0 or 1."""
-        table = examples.select(distinct_terms("answer").alias("terms"), F.col("label").alias("target"))
+        table = examples.select(hashed_terms("answer").alias("terms"), F.col("label").alias("target"))
         return cls(fit_linear(materialize(table), logistic=True) or LinearModel())
 
     def __call__(self, answer: Column) -> Column:
-        return self.model.probability({}, distinct_terms(answer))
+        return self.model.probability({}, hashed_terms(answer))
 
     def passes(self, answer: Column) -> Column:
         """A verdict in place of the judge's, for ``jobs.evaluation.rule_scorer``."""

@@ -13,7 +13,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_TERMS = 256
+from paperloom.functions.text import term_buckets
+
+# Terms that hash to one bucket share a weight, which bounds a model however many terms tell something.
+TERM_BUCKETS = 1 << 18
 
 # A term tells something if it occurs this often and shifts the mean target by this many standard errors.
 _MIN_EXAMPLES, _MIN_Z_SCORE = 5, 3.5
@@ -23,9 +26,14 @@ _PRIOR_EXAMPLES = 1.0
 _MAX_ITERATIONS, _TOLERANCE = 30, 1e-4
 
 
+def hashed_terms(text: Column | str) -> Column:
+    """What a model takes as the ``terms`` of a text."""
+    return term_buckets(text, TERM_BUCKETS).cast("array<string>")
+
+
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a weight per named feature, and a weight per term that a text may hold."""
+    """An intercept, a weight per named feature, and a weight per hashed term that a text may hold."""
 
     intercept: float = 0.0
     weights: Mapping[str, float] = field(default_factory=dict)
@@ -35,46 +43,46 @@ class LinearModel:
         total = sum((features[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept))
         if not self.term_weights:
             return total
-        weight_of = F.from_json(F.lit(json.dumps(self.term_weights)), "map<string, double>")
-        known = F.array_intersect(F.map_keys(weight_of), terms)
-        return F.aggregate(known, total, lambda so_far, term: so_far + weight_of[term])
+        # Spark searches a map from one end, so the weights are dealt over many small ones.
+        shelves = [{} for _ in self.term_weights]
+        for term, weight in self.term_weights.items():
+            shelves[int(term) % len(shelves)][term] = weight
+        table = F.from_json(F.lit(json.dumps(shelves)), "array<map<string, double>>")
+        weights = F.transform(F.sort_array(terms), lambda term: table[term.cast("int") % len(shelves)][term])
+        return F.aggregate(F.array_compact(weights), total, lambda so_far, weight: so_far + weight)
 
     def probability(self, features: Mapping[str, Column], terms: Column | None = None) -> Column:
         """The prediction of a logistic model."""
         return 1 / (F.exp(-self.predict(features, terms)) + 1)
 
 
-def telling_terms(examples: DataFrame, limit: int = MAX_TERMS, min_z_score: float = _MIN_Z_SCORE) -> dict[str, float]:
-    """The ``terms`` whose presence most clearly goes with a higher or lower ``target``, with signed z-scores.
+def telling_terms(examples: DataFrame, min_z_score: float = _MIN_Z_SCORE) -> DataFrame:
+    """Each ``term`` whose presence clearly goes with a higher or lower ``target``, and its signed ``z_score``.
 
-    Texts hold far more words than there are ratings. Keeping only those that stand out from chance stops a
-    model from learning noise, and bounds its size.
+    Texts hold far more words than there are ratings. Keeping only those that stand out from chance, however many
+    these are, stops a model from learning noise.
     """
     total, mean, spread = examples.agg(F.count("*"), F.avg("target"), F.stddev_pop("target")).first()
-    if not spread:
-        return {}
     holders = F.count("*")
-    z_score = F.try_divide(F.sum("target") - holders * mean, F.sqrt(holders * (1 - holders / total)) * spread)
-    strongest = (
+    z_score = F.try_divide(F.sum("target") - holders * mean, F.sqrt(holders * (1 - holders / max(total, 1))) * spread)
+    return (
         examples.select(F.explode("terms").alias("term"), "target")
         .groupBy("term")
         .agg(holders.alias("holders"), F.round(z_score, 6).alias("z_score"))
         .where((F.col("holders") >= _MIN_EXAMPLES) & (F.abs("z_score") >= min_z_score))
-        .orderBy(F.abs("z_score").desc(), "term")
-        .limit(limit)
     )
-    return {row["term"]: row["z_score"] for row in strongest.collect()}
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str] = (), logistic: bool = False) -> LinearModel | None:
-    """Fit ``target`` to the feature columns and, if there is a ``terms`` column, to its telling terms.
+    """Fit ``target`` to the feature columns and, if the column ``terms`` has ``hashed_terms``, to the telling ones.
 
     The examples are read several times. Without any, there is no model.
     """
     total, mean, lowest, highest = examples.agg(F.count("*"), F.avg("target"), F.min("target"), F.max("target")).first()
     if total == 0:
         return None
-    vocabulary = sorted(telling_terms(examples)) if "terms" in examples.columns else []
+    telling = telling_terms(examples).collect() if "terms" in examples.columns else []
+    vocabulary = sorted(row["term"] for row in telling)
     if lowest == highest or not (features or vocabulary):
         return LinearModel(math.log((mean * total + 1) / ((1 - mean) * total + 1)) if logistic else mean)
 

@@ -121,6 +121,19 @@ def test_a_saved_embedder_of_a_tiny_corpus_embeds_new_texts(spark, tmp_path, cor
     np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), lengths, atol=1e-5)
 
 
+def test_no_chunk_of_a_large_vocabulary_gets_a_zero_vector(spark):
+    text = "concat_ws(' ', transform(sequence(0, 9), n -> concat('w', id % 7000 * 10 + n))) AS text"
+    chunks = spark.range(14_000).selectExpr(text).union(spark.sql("SELECT 'unique'"))
+    vectors = chunks.select(LatentEmbedder.fit(chunks).embed(F.col("text")).alias("vector"))
+    assert vectors.where("forall(vector, x -> x = 0)").isEmpty()
+
+
+def test_hundreds_of_telling_terms_all_affect_the_score(spark):
+    examples = spark.range(600 * 20).selectExpr("concat('word', id % 600) AS answer", "int(id % 2) AS label")
+    scored = examples.distinct().withColumn("score", ToneScorer.fit(examples)(F.col("answer")))
+    assert scored.where("abs(score - label) < 0.3").count() >= 596  # two pairs of words may share a bucket
+
+
 def test_semantic_search_finds_the_topic_that_the_hosted_model_sees(spark, large_sample):
     """The hosted vectors, which the learned model never sees, tell whether a hit is on the question's topic."""
     hosted = {chunk["id"]: chunk["embedding"] or [] for chunk in read_rows(large_sample, "indexed_chunks")}
@@ -142,3 +155,4 @@ def test_tuning_scores_every_candidate_on_all_rated_traces_and_keeps_the_best(sp
     [chosen] = [trial for trial in trials if trial["chosen"]]
     assert {trial["examples"] for trial in trials} == {len(rated)}
     assert chosen["rmse"] == min(trial["rmse"] for trial in trials) < trials[0]["rmse"]
+    assert chosen["held_out_rmse"] < trials[0]["held_out_rmse"]
