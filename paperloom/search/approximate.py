@@ -73,7 +73,7 @@ class CellIndex:
         """Put new and changed members into the nearest of the present cells, and take out each ``id`` in ``gone``."""
         centres = self.centres()
         if len(centres) == 0:
-            self.build(members, revision)
+            self.build(members, revision, self.filter_columns)
         else:
             placed = with_cells(members, Cells(centres, centres))
             self.store.commit({"members": union_all([placed, gone.select("id")])}, revision=revision)
