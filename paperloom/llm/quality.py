@@ -77,7 +77,7 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
 
     The measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier one) and ``n_repeat_words``; ``base_failed`` tells whether they alone reject the document. Cleaning gives
-    ``clean_text``, ``failed_lines`` (each line's number from 0 and its rule) and ``lost_share``. ``kept`` is the verdict.
+    ``clean_text``, ``failed_lines`` (their numbers from 0 and rules) and ``lost_share``. ``kept`` is the verdict.
     """
     text, words, lines = F.coalesce("row.text", F.lit("")), F.col("words"), F.col("lines")
 
@@ -108,7 +108,7 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
 
 
 def _words_in_repeats(words: Column) -> Column:
-    """How many words lie in a three-word window that the text has twice or more. Sorting brings such windows together."""
+    """How many words lie in a three-word window that the text has twice or more. Sorting brings these together."""
     count = F.size(words) - 2
     columns = [F.slice(words, offset + 1, count).alias(f"word{offset}") for offset in range(3)]
     windows = F.sort_array(F.arrays_zip(*columns, F.sequence(F.lit(0), count - 1).alias("place")))
@@ -116,8 +116,8 @@ def _words_in_repeats(words: Column) -> Column:
     def equal(one: Column, other: Column) -> Column:
         return (one["word2"] == other["word2"]) & (one["word1"] == other["word1"]) & (one["word0"] == other["word0"])
 
-    def repeated(windows: Column) -> Column:
-        return F.filter(windows, lambda own, at: equal(own, F.get(windows, at - 1)) | equal(own, F.get(windows, at + 1)))
+    def repeated(ranked: Column) -> Column:
+        return F.filter(ranked, lambda own, at: equal(own, F.get(ranked, at - 1)) | equal(own, F.get(ranked, at + 1)))
 
     covered = F.transform(let(windows, repeated)["place"], lambda place: F.array(place, place + 1, place + 2))
     return F.when(count > 0, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)

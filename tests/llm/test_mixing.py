@@ -7,7 +7,7 @@ from paperloom.llm.mixing import in_training_order, plan_mix
 from paperloom.llm.plans import source_mix
 from paperloom.session import session_settings
 from tests.comparing import rows
-from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_kept, by_id, with_clashing_columns, words, write_documents
+from tests.llm.corpus import assert_clashing_columns_kept, by_id, with_clashing_columns, words, write_documents
 
 SIZES = "doc_id long, source string, size long"
 SCHEDULES = "source string, schedule array<double>"
@@ -26,8 +26,9 @@ def shared_out(sizes: Counter) -> dict:
 
 
 def test_the_report_meets_the_targets_with_whole_documents(spark, texts, tmp_path):
-    sources = random.Random(1).choices(["hot", "B", "a", "", "\uffff", "😀", None], [12, 6, 1, 3, 5, 4, 4], k=len(texts))
-    sources[-len(ODD_TEXTS)] = "without words"
+    shares = {"hot": 12, "B": 6, "a": 1, "": 3, "\uffff": 5, "😀": 4, None: 4}
+    sources = random.Random(1).choices(list(shares), shares.values(), k=len(texts))
+    sources[texts.index(None)] = "without words"
     folder = write_documents(tmp_path, texts, sources)
     report = by_id(source_mix(spark, folder))
     sizes, taken = Counter(), Counter()

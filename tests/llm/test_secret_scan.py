@@ -32,7 +32,8 @@ def brute_force(text: str | None) -> list[str]:
 
 def tricky_texts() -> list[str]:
     draw = random.Random(1)
-    parts = ["token", "Api_Key", "paſſword", "=", ":", " ", '"', "AKIA", "ABCD1234", HEX, HEX[:12], "🙂", "\n", "\ufeff"]
+    parts = ["token", "Api_Key", "paſſword", "=", ":", " ", '"', "AKIA", "ABCD1234"]
+    parts += [HEX, HEX[:12], "🙂", "\n", "\ufeff"]
     mixed = ["".join(draw.choices(parts, k=30)) for _ in range(300)]
     return [*mixed, "token:token:abcdefg", HEX[:23], f"é {HEX} " * 3_000]
 

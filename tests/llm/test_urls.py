@@ -17,7 +17,8 @@ def made_up_urls(seed: int, count: int) -> list[tuple[str, bool]]:
     draw, made = random.Random(seed), []
     for _ in range(count):
         name, page = prose(draw, 1), prose(draw, draw.randint(1, 3)).replace(" ", "/")
-        made += [(f"https://{name}.example/{page}?p={draw.randrange(99)}", False), (f"http://{name}.test/{page}", False)]
+        made.append((f"https://{name}.example/{page}?p={draw.randrange(99)}", False))
+        made.append((f"http://{name}.test/{page}", False))
         unwanted = [
             f"https://{draw.getrandbits(64):x}.example/{page}",
             f"https://{name}.invalid/{page}",
