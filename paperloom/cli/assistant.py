@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from paperloom.cli.arguments import argument, with_output
 from paperloom.environment import Environment
+from paperloom.jobs import evaluation
 from paperloom.jobs.assistant import ask_agent
-from paperloom.jobs.evaluation import evaluate_agent, log_setup, metrics_table
 from paperloom.jobs.generation import answer_table_questions
 from paperloom.search.hybrid import HybridSearch
 from paperloom.search.ranking import SearchFilter
 from paperloom.sources.files import read_questions
 
 with_questions = argument("questions", help="text file, or folder of them, with one question per line")
+with_git_sha = argument("--git-sha", default="local", help="the commit under test (default: %(default)s)")
+with_run_id = argument("--run-id", default="local", help="the name to log the run under (default: %(default)s)")
 
 
 @with_questions
@@ -37,25 +39,40 @@ def search(env: Environment, questions: str, where: list[str], hits: int) -> Dat
 def ask_table(env: Environment, questions: str) -> DataFrame:
     """Answer questions about the paper table with rows of papers, authors or counts."""
     asked = read_questions(env.spark, questions).distinct().withColumnRenamed("question", "query_text")
-    return answer_table_questions(asked, env.papers(), env.writer).withColumnRenamed("query_text", "question")
+    answers = answer_table_questions(asked, env.papers(), env.writer, env.dictionary())
+    return answers.withColumnRenamed("query_text", "question")
 
 
 @with_questions
+@with_run_id
 @with_output
-def ask(env: Environment, questions: str) -> DataFrame:
-    """Let the agent answer the questions, with the search and the paper table as its tools."""
-    return ask_agent(read_questions(env.spark, questions), env.agent(), env.settings.system_prompt)
+def ask(env: Environment, questions: str, run_id: str) -> DataFrame:
+    """Let the agent answer the questions with its tools. A run that was stopped goes on where it was."""
+    return ask_agent(read_questions(env.spark, questions), env.agent(), env.settings.system_prompt, run_id)
 
 
 @with_questions
-@argument("--git-sha", default="local", help="the commit under test (default: %(default)s)")
-@argument("--run-id", default="local", help="the name to log the run under (default: %(default)s)")
+@with_git_sha
+@with_run_id
 @with_output
 def evaluate(env: Environment, questions: str, git_sha: str, run_id: str) -> DataFrame:
     """Let the agent answer the questions, score the answers and log the run's metrics."""
-    log_setup(env.lake, run_id, git_sha, env.setup())
-    evaluate_agent(questions, env.agent(), env.judge, env.settings.system_prompt, run_id, git_sha)
-    return metrics_table(env.lake).read().where((F.col("run_id") == run_id) & (F.col("git_sha") == git_sha))
+    evaluation.log_setup(env.lake, run_id, git_sha, env.setup())
+    evaluation.evaluate_agent(questions, env.agent(), env.judge, env.settings.system_prompt, run_id, git_sha)
+    return evaluation.metrics_table(env.lake).read().where(F.col("run_id") == run_id)
 
 
-COMMANDS = (search, ask_table, ask, evaluate)
+@argument("examples", help="Parquet table of question, and optionally example_id and given_output")
+@with_git_sha
+@with_run_id
+@with_output
+def evaluate_examples(env: Environment, examples: str, git_sha: str, run_id: str) -> DataFrame:
+    """Score examples that bring their own outputs, let the agent answer the others, and log the run's metrics."""
+    evaluation.log_setup(env.lake, run_id, git_sha, env.setup())
+    predict = evaluation.agent_predictor(env.agent(), env.settings.system_prompt, f"{run_id}-{git_sha}")
+    scorers = evaluation.example_scorers(env.judge, env.rubric())
+    evaluation.evaluate(env.lake, env.spark.read.parquet(examples), predict, scorers, run_id, git_sha)
+    return evaluation.metrics_table(env.lake).read().where(F.col("run_id") == run_id)
+
+
+COMMANDS = (search, ask_table, ask, evaluate, evaluate_examples)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paperloom.cli.arguments import argument, with_output
 from paperloom.environment import Environment
@@ -17,6 +18,11 @@ from paperloom.operators.traces import JUDGE_EXPERIMENT, in_experiment
 _HELD_OUT_BY_DEFAULT = timedelta(days=14)
 
 with_experiment = argument("--experiment", default=JUDGE_EXPERIMENT, help="whose traces get scores from 1 to 5")
+with_since = argument("--since", type=date.fromisoformat, help="take only what was logged from this UTC date on")
+
+
+def _from_day(rows: DataFrame, instant: str, day: date | None) -> DataFrame:
+    return rows.where(F.col(instant) >= datetime.combine(day, time(), UTC)) if day else rows
 
 
 @argument("--prefix", default="agent", help="the table is <prefix>_payload (default: %(default)s)")
@@ -25,16 +31,18 @@ def log_requests(env: Environment, prefix: str) -> None:
     monitoring.log_requests(env.lake, prefix, env.log("agent_requests"), env.log("response_events"))
 
 
+@with_since
 @with_output
-def store_traces(env: Environment) -> DataFrame:
+def store_traces(env: Environment, since: date | None) -> DataFrame:
     """Store each trace's spans in order, and summarise the traces."""
-    return monitoring.store_traces(env.lake, env.log("spans"), env.log("traces"))
+    return monitoring.store_traces(env.lake, _from_day(env.log("spans"), "start_ts", since), env.log("traces"))
 
 
+@with_since
 @with_output
-def log_runs(env: Environment) -> DataFrame:
+def log_runs(env: Environment, since: date | None) -> DataFrame:
     """Score the recorded answers of past evaluation runs and log their metrics."""
-    return log_recorded_runs(env.lake, env.log("traces"), env.assessments())
+    return log_recorded_runs(env.lake, _from_day(env.log("traces"), "request_time", since), env.assessments())
 
 
 @with_experiment

@@ -13,10 +13,11 @@ from paperloom import schemas
 from paperloom.config import Settings
 from paperloom.jobs.agent import ChatAgent
 from paperloom.jobs.alignment import tuned_rubric
-from paperloom.jobs.assistant import hybrid_search_tool, table_tool
+from paperloom.jobs.assistant import hybrid_search_tool, latest_paper_tools, table_tool
 from paperloom.jobs.indexing import open_index, open_search
 from paperloom.jobs.ingest import POLITE_DOWNLOADS, Ingest, high_water_mark, stored_papers
 from paperloom.jobs.model_client import PATIENT_CALLS, ModelClient
+from paperloom.jobs.monitoring import value_dictionary_table
 from paperloom.jobs.tables import ASSESSMENTS
 from paperloom.models.embedders import Embedder
 from paperloom.models.latent import LatentEmbedder
@@ -90,8 +91,14 @@ class Environment:
         search = open_search(self.index(), search_filter or SearchFilter.on(*self.settings.filter_columns))
         return replace(search, reranker=LearnedReranker.load(self.spark, saved) if saved else None)
 
+    def dictionary(self) -> DataFrame | None:
+        table = value_dictionary_table(self.lake)
+        return table.read() if table.store.version else None
+
     def agent(self) -> ChatAgent:
-        return ChatAgent(self.writer, [hybrid_search_tool(self.search()), table_tool(self.papers(), self.writer)])
+        search, papers = self.search(), self.papers()
+        toolbox = [hybrid_search_tool(search), table_tool(papers, self.writer, self.dictionary())]
+        return ChatAgent(self.writer, toolbox + latest_paper_tools(search, papers))
 
     def setup(self) -> dict[str, object]:
         """What the agent's answers and their scores depend on at present."""

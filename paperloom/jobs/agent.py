@@ -76,8 +76,13 @@ class AgentLoop:
                 self._record(step, _as_model_entries(agent.think(step, waiting, self.history())))
             else:
                 self._record(step, _as_tool_entries(agent.act(step, newest.where(F.col("type") == FUNCTION_CALL))))
+        self._store.commit({}, has_ended=True)
         return self.outcomes()
 
+    @property
+    def has_ended(self) -> bool:
+        return self._store.properties.get("has_ended", False)
+
     def history(self) -> DataFrame:
         """Every entry of every request; they are in order by ``step`` and ``position``."""
         return self._store.read("history")
@@ -130,7 +135,7 @@ class ChatAgent:
 
     def think(self, step: int, waiting: DataFrame, history: DataFrame) -> DataFrame:
         # A conversation is one input row and a bounded number of steps, so it fits one row.
-        turns = collect_in_order(self._as_message(), "step", "position")
+        turns = collect_in_order(self._as_message().withField("call_id", F.col("call_id")), "step", "position")
         conversations = history.join(waiting, "request_id").groupBy("request_id").agg(turns.alias("turns"))
         wishes = json_text.typed_object("reply", "tool_calls: array<struct<name: string, arguments: string>>")
         is_call = F.col("position").isNotNull()
@@ -155,7 +160,7 @@ class ChatAgent:
 
     def _as_message(self) -> Column:
         """An entry of the history as the model gets to see it."""
-        offer = "\n".join([TOOLS_HEADING, *(tool.signature for tool in self.tools)])
+        offer = "\n".join([TOOLS_HEADING, *(tool.spec for tool in self.tools)])
         is_system_prompt = (F.col("step") == 0) & (F.col("position") == 0)
         calls = F.array(F.struct("name", F.try_parse_json("arguments").alias("arguments"))).alias("tool_calls")
         return (

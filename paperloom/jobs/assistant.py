@@ -1,34 +1,34 @@
-"""The research assistant: an agent that searches the papers' text and asks questions of the paper table."""
+"""The research assistant: an agent that searches and reads the papers and asks questions of the paper table."""
 
 from __future__ import annotations
 
+import hashlib
+import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.aggregates import collect_in_order
-from paperloom.jobs.agent import MAX_STEPS, Agent, AgentLoop
-from paperloom.jobs.generation import answer_table_questions, passage
+from paperloom.jobs.agent import MAX_STEPS, AgentLoop, ChatAgent
+from paperloom.jobs.generation import answer_table_questions, paper_line, passage, whole_papers
 from paperloom.jobs.model_client import ModelClient
-from paperloom.models.prompts import MORE_ROWS_NOTICE, SYSTEM_PROMPT
+from paperloom.models.prompts import FIND_LATEST_PAPER, READ_PAPER, SYSTEM_PROMPT
 from paperloom.operators.conversations import message
 from paperloom.operators.groups import top_k
 from paperloom.operators.joins import lookup
-from paperloom.operators.tools import Tool, search_tool
+from paperloom.operators.tools import Tool, as_questions, search_tool
 from paperloom.search.hybrid import HybridSearch, with_chunk_columns
 from paperloom.search.keywords import Corpus, keyword_hits
-from paperloom.search.ranking import NO_FILTER
-from paperloom.session import scratch_folder
-
-# How many rows of a result the model gets to see.
-SHOWN_ROWS = 10
+from paperloom.search.ranking import SearchFilter
+from paperloom.session import materialize
+from paperloom.sources.storage import Location
 
 
 def hybrid_search_tool(search: HybridSearch) -> Tool:
-    """Finds passages with a search that can embed the model's queries."""
-    unfiltered = replace(search, search_filter=NO_FILTER)
-    return search_tool(lambda asked: unfiltered.reranked(asked, ("paper_id", "text")), passage())
+    """Finds passages with a search that can embed the model's queries. A call may filter by the search's columns."""
+    search, filters = _filtered_by_calls(search)
+    return search_tool(lambda asked: search.reranked(asked, ("paper_id", "text")), passage(), filters)
 
 
 def keyword_search_tool(corpus: Corpus, hits: int = HybridSearch.hits) -> Tool:
@@ -36,30 +36,79 @@ def keyword_search_tool(corpus: Corpus, hits: int = HybridSearch.hits) -> Tool:
     return search_tool(lambda asked: with_chunk_columns(keyword_hits(asked, corpus, hits), corpus.chunks), passage())
 
 
-def table_tool(papers: DataFrame, reader: ModelClient, shown_rows: int = SHOWN_ROWS) -> Tool:
-    """Answers a question about the paper table with rows of JSON: newest papers or busiest authors first."""
+def latest_paper_tools(search: HybridSearch, papers: DataFrame) -> list[Tool]:
+    """Tools to find the newest paper on a topic and to read a paper. Without an embedder, keywords alone decide."""
+    search, filters = _filtered_by_calls(search)
+
+    def find(calls: DataFrame) -> DataFrame:
+        questions = as_questions(calls, "topic", filters).withColumn("query_vector", F.lit(None).cast("array<float>"))
+        latest = search.latest_papers(questions, papers)
+        return latest.select(F.col("query_id").alias("call_key"), F.array(paper_line()).alias("result"))
+
+    def read(calls: DataFrame) -> DataFrame:
+        found = calls.join(whole_papers(search.corpus.chunks, calls), "paper_id")
+        return found.select("call_key", F.col("hits.passage").alias("result"))
+
+    finding = "gives the id, title and date of the newest paper on a topic"
+    return [
+        Tool(FIND_LATEST_PAPER, finding, {"topic": "string"} | filters, find, optional=list(filters)),
+        Tool(READ_PAPER, "gives all passages of a paper in reading order", {"paper_id": "string"}, read),
+    ]
+
+
+def table_tool(papers: DataFrame, reader: ModelClient, dictionary: DataFrame | None = None) -> Tool:
+    """Answers a question about the paper table with lines of JSON: newest papers or busiest authors first.
+
+    A call says how many ``rows`` it wants and from which ``offset``. The first line tells how many there are in all.
+    """
 
     def run(calls: DataFrame) -> DataFrame:
-        results = answer_table_questions(calls.withColumnRenamed("question", "query_text"), papers, reader)
+        skipped = F.greatest("offset", F.lit(0))
+        end = F.coalesce(F.try_add(skipped, "rows"), F.lit(2**31 - 1))
+        asked = calls.withColumns({"offset": skipped, "end": end}).withColumnRenamed("question", "query_text")
+        results = materialize(answer_table_questions(asked, papers, reader, dictionary))
         order = [F.desc("published"), F.desc("papers"), "paper_id", "author"]
-        line = (
-            F.when(F.col("status") != "answered", F.col("status"))
-            .when(F.col("rank") > shown_rows, MORE_ROWS_NOTICE)
-            .otherwise(F.to_json(F.struct("paper_id", "title", "published", "author", "papers")))
+        ranked = top_k(results, ["call_key"], order, asked.agg(F.max("end")).first()[0] or 0)
+        line = F.to_json(F.struct("paper_id", "title", "published", "author", "papers"))
+        pages = ranked.where((F.col("rank") > F.col("offset")) & (F.col("rank") <= F.col("end"))).groupBy("call_key")
+        totals = results.groupBy("call_key", "status").agg(F.count("*").alias("total_rows"))
+        lines = F.concat(F.array(F.to_json(F.struct("total_rows"))), F.coalesce("page", F.array()))
+        return totals.join(pages.agg(collect_in_order(line, "rank").alias("page")), "call_key", "left").select(
+            "call_key", F.when(F.col("status") == "answered", lines).otherwise(F.array("status")).alias("result")
         )
-        first = top_k(results, ["call_key"], order, shown_rows + 1)
-        return first.groupBy("call_key").agg(collect_in_order(line, "rank").alias("result"))
 
-    description = "lists or counts papers, or names their authors, by topic, author, year or recency"
-    return Tool("ask_paper_table", description, {"question": "string"}, run)
+    description = "lists or counts papers, or names their authors, by topic, author, date or recency"
+    arguments = {"question": "string", "rows": "int", "offset": "int"}
+    return Tool("ask_paper_table", description, arguments, run, optional=["offset"])
 
 
 def ask_agent(
-    questions: DataFrame, agent: Agent, system_prompt: str = SYSTEM_PROMPT, max_steps: int = MAX_STEPS
+    questions: DataFrame,
+    agent: ChatAgent,
+    system_prompt: str = SYSTEM_PROMPT,
+    run_id: str = "local",
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
-    """Add to each row's ``question`` the columns of ``AgentLoop.outcomes``. Equal questions are put once."""
+    """Add to each row's ``question`` the columns of ``AgentLoop.outcomes``. Equal questions are put once.
+
+    The histories stay in the lake, under ``agent_runs``. A run that was stopped goes on after its last step if it is
+    started again with the same id, questions, prompt, model and tools. One that has ended is run anew.
+    """
     spark, turns = questions.sparkSession, F.array(message("user", F.col("question")))
     asked = questions.withColumn("request_id", F.sha2("question", 256))
-    loop = AgentLoop(spark, scratch_folder(spark, "agent"))
+    all_questions = asked.select("request_id").distinct().agg(F.bit_xor(F.xxhash64("request_id"))).first()[0]
+    setup = repr([run_id, all_questions, system_prompt, agent.client.model.name, [tool.spec for tool in agent.tools]])
+    name = "-".join(["run", *re.findall(r"\w+", run_id), hashlib.sha256(setup.encode()).hexdigest()[:16]])
+    folder = agent.client.lake.path("agent_runs", name)
+    attempts = max(len(Location(spark, folder).names()), 1)
+    loop = AgentLoop(spark, f"{folder}/{attempts}")
+    if loop.has_ended:
+        loop = AgentLoop(spark, f"{folder}/{attempts + 1}")
     outcomes = loop.run(asked.withColumn("messages", turns), agent, system_prompt, max_steps)
     return lookup(asked, outcomes, ["request_id"]).drop("request_id")
+
+
+def _filtered_by_calls(search: HybridSearch) -> tuple[HybridSearch, dict[str, str]]:
+    """The search with its filter values left to the calls, and the type of each filter column."""
+    filters = dict(search.corpus.chunks.select(*search.search_filter.values).dtypes)
+    return replace(search, search_filter=SearchFilter.on(*filters)), filters

@@ -1,4 +1,4 @@
-"""Evaluation runs: let the agent answer a list of questions, score the answers and log the metrics."""
+"""Evaluation runs: answer the examples that bring no output, score all answers and log the metrics."""
 
 from __future__ import annotations
 
@@ -7,15 +7,25 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.functions.scoring import read_verdict, under_word_limit
-from paperloom.jobs.agent import Agent
+from paperloom.functions.scoring import fill_template, read_score, read_verdict, under_word_limit
+from paperloom.functions.text import fingerprint
+from paperloom.jobs.agent import ChatAgent
 from paperloom.jobs.assistant import ask_agent
 from paperloom.jobs.judging import guideline_prompts
 from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.tables import EVALUATION_ANSWERS, EVALUATION_SCORES, EVALUATION_SETUPS
-from paperloom.models.prompts import HOOK_IN_POST, POLITE_TONE, SYSTEM_PROMPT, Guideline
+from paperloom.models.prompts import (
+    ESCALATION_HANDLING,
+    HOOK_IN_POST,
+    POLITE_TONE,
+    RUBRIC_TEMPLATE,
+    SYSTEM_PROMPT,
+    Guideline,
+)
+from paperloom.operators.feedback import SCALED_ASSESSMENT
 from paperloom.operators.joins import lookup, union_all
 from paperloom.operators.runs import WORD_COUNT_SCORER, recorded_scores, run_metrics
+from paperloom.session import materialize
 from paperloom.sources.files import read_questions
 from paperloom.sources.lake import Lake
 from paperloom.sources.layers import KeyedTable
@@ -23,36 +33,62 @@ from paperloom.sources.layers import KeyedTable
 # Adds an ``answer`` to each different ``question``.
 Predictor = Callable[[DataFrame], DataFrame]
 
-# Turns rows of ``question`` and ``answer`` into rows of ``question``, ``scorer`` and ``passed``.
+# Turns rows of ``answer_key``, ``question`` and ``answer`` into rows of ``answer_key``, ``scorer``, ``reply`` and an
+# integer ``score``, which is null where a judge failed or its reply is unusable.
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def rule_scorer(name: str, passes: Callable[[Column], Column]) -> Scorer:
-    """Score by a test on the answer column."""
-    verdict = passes(F.col("answer")).alias("passed")
-    return lambda answers: answers.select("question", F.lit(name).alias("scorer"), verdict)
+def _scores(rows: DataFrame, scorer: Column, score: Column) -> DataFrame:
+    return rows.select("answer_key", scorer.alias("scorer"), "reply", score.cast("int").alias("score"))
+
+
+def rule_scorer(name: str, rule: Callable[[Column], Column]) -> Scorer:
+    """Score by an expression on the answer column. True counts as 1."""
+    no_reply = F.lit(None).cast("string")
+    return lambda answers: _scores(answers.withColumn("reply", no_reply), F.lit(name), rule(F.col("answer")))
 
 
 def guideline_scorer(guidelines: Sequence[Guideline], judge: ModelClient) -> Scorer:
-    """Score by a judge's verdict on each guideline. A failed call or an unusable reply gives null."""
+    """Score 1 or 0 by a judge's verdict on each guideline."""
 
     def score(answers: DataFrame) -> DataFrame:
         prompts = guideline_prompts(answers.withColumn("inputs", F.col("question")), guidelines)
-        replies = judge.complete(prompts.select("question", "guideline", "prompt"))
-        return replies.select("question", F.col("guideline").alias("scorer"), read_verdict("reply").alias("passed"))
+        replies = judge.complete(prompts.select("answer_key", "guideline", "prompt"))
+        return _scores(replies, F.col("guideline"), read_verdict("reply"))
+
+    return score
+
+
+def rubric_scorer(judge: ModelClient, template: str = RUBRIC_TEMPLATE, name: str = SCALED_ASSESSMENT) -> Scorer:
+    """Score from 1 to 5 by a judge's reply to a template with the placeholders ``inputs`` and ``outputs``."""
+
+    def score(answers: DataFrame) -> DataFrame:
+        prompt = fill_template(template, inputs=F.col("question"), outputs=F.col("answer")).alias("prompt")
+        return _scores(judge.complete(answers.select("answer_key", prompt)), F.lit(name), read_score("reply"))
 
     return score
 
 
+def example_scorers(judge: ModelClient, rubric: str = RUBRIC_TEMPLATE) -> list[Scorer]:
+    """What replies to a user in trouble are checked for: length, and whether and how well they escalate."""
+    by_length = rule_scorer(WORD_COUNT_SCORER, under_word_limit)
+    return [by_length, guideline_scorer([ESCALATION_HANDLING], judge), rubric_scorer(judge, rubric)]
+
+
+def agent_predictor(agent: ChatAgent, system_prompt: str = SYSTEM_PROMPT, run_id: str = "local") -> Predictor:
+    """Let the agent answer. Where its model fails, the answer is ''."""
+    return lambda questions: ask_agent(questions, agent, system_prompt, run_id).fillna("", subset=["answer"])
+
+
 def standard_scorers(judge: ModelClient) -> list[Scorer]:
     """What every release is checked for: length, tone and an opening hook."""
     return [rule_scorer(WORD_COUNT_SCORER, under_word_limit), guideline_scorer([POLITE_TONE, HOOK_IN_POST], judge)]
 
 
 def metrics_table(lake: Lake) -> KeyedTable:
-    """The metrics of all runs. Logging a run again replaces its rows."""
+    """The metrics of all runs. Logging a run again replaces all its rows, whatever their commit."""
     schema = "run_id string, git_sha string, scorer string, examples bigint, scored bigint, mean_score double"
-    return KeyedTable(lake.spark, lake.path("run_metrics"), schema, ["run_id", "git_sha", "scorer"])
+    return KeyedTable(lake.spark, lake.path("run_metrics"), schema, ["run_id"])
 
 
 def trace_scores_table(lake: Lake) -> KeyedTable:
@@ -63,42 +99,50 @@ def trace_scores_table(lake: Lake) -> KeyedTable:
 
 def evaluate(
     lake: Lake,
-    questions_path: str,
+    examples: DataFrame,
     predict: Predictor,
     scorers: Sequence[Scorer],
     run_id: str = "local",
     git_sha: str = "local",
 ) -> DataFrame:
-    """Run an evaluation and return its stored scores, one row per line of the question file and scorer.
+    """Run an evaluation and return its stored scores, one row per example and scorer.
 
-    A repeated question is answered and scored once, but counts as often as it is listed.
+    Examples have a ``question``, and may have an ``example_id`` and a ``given_output``. Only those without an output
+    get a ``prediction``, which is stored before it is scored. Equal examples are answered and scored once, but each
+    counts.
     """
-    examples = read_questions(lake.spark, questions_path)
+    absent = {name: F.lit(None).cast("string") for name in {"example_id", "given_output"} - set(examples.columns)}
+    examples, is_given = examples.withColumns(absent).fillna("", ["question"]), F.col("given_output").isNotNull()
     stored_answers, stored_scores = lake.table(EVALUATION_ANSWERS), lake.table(EVALUATION_SCORES)
-    stored_answers.replace_partition(predict(examples.distinct()), run_id)
-    answers = stored_answers.read_partition(run_id).drop("run_id")
-    verdicts = union_all(score(answers) for score in scorers).join(answers, "question")
-    stored_scores.replace_partition(lookup(examples, verdicts, ["question"], "inner"), run_id)
+    stored_answers.replace_partition(predict(examples.where(~is_given).select("question").distinct()), run_id)
+    predictions = stored_answers.read_partition(run_id).select("question", F.col("answer").alias("prediction"))
+    answered = materialize(
+        union_all([examples.where(is_given), lookup(examples.where(~is_given), predictions, ["question"])])
+        .withColumn("answer", F.coalesce("given_output", "prediction"))
+        .withColumn("answer_key", fingerprint("question", "answer"))
+    )
+    different = answered.select("answer_key", "question", "answer").distinct()
+    verdicts = union_all(score(different) for score in scorers)
+    stored_scores.replace_partition(lookup(answered, verdicts, ["answer_key"], "inner"), run_id)
     scores = stored_scores.read_partition(run_id)
-    numeric = scores.withColumns({"git_sha": F.lit(git_sha), "score": F.col("passed").cast("int")})
-    metrics_table(lake).upsert(run_metrics(numeric))
+    metrics_table(lake).upsert(run_metrics(scores.withColumn("git_sha", F.lit(git_sha))))
     return scores.drop("run_id")
 
 
 def evaluate_agent(
     questions_path: str,
-    agent: Agent,
+    agent: ChatAgent,
     judge: ModelClient,
     system_prompt: str = SYSTEM_PROMPT,
     run_id: str = "local",
     git_sha: str = "local",
 ) -> DataFrame:
-    """The release check: ``evaluate`` with the standard scorers. Where the agent's model fails, the answer is ''."""
-
-    def predict(questions: DataFrame) -> DataFrame:
-        return ask_agent(questions, agent, system_prompt).fillna("", subset=["answer"])
-
-    return evaluate(judge.lake, questions_path, predict, standard_scorers(judge), run_id, git_sha)
+    """The release check: whether the agent's answer to each line of a question file ``passed`` each standard scorer."""
+    examples = read_questions(judge.lake.spark, questions_path)
+    predict = agent_predictor(agent, system_prompt, f"{run_id}-{git_sha}")
+    scores = evaluate(judge.lake, examples, predict, standard_scorers(judge), run_id, git_sha)
+    passed = F.col("score").cast("boolean").alias("passed")
+    return scores.select("question", "scorer", F.col("prediction").alias("answer"), passed)
 
 
 def log_setup(lake: Lake, run_id: str, git_sha: str, setup: Mapping[str, object]) -> None:
@@ -112,5 +156,5 @@ def log_recorded_runs(lake: Lake, traces: DataFrame, assessments: DataFrame) ->
     """Score the stored answers of past evaluation runs, log their metrics and return the metrics table."""
     scores, metrics = trace_scores_table(lake), metrics_table(lake)
     scores.upsert(recorded_scores(traces, assessments))
-    metrics.upsert(run_metrics(scores.read()))
+    metrics.upsert(run_metrics(scores.read_touched("run_id")))
     return metrics.read()

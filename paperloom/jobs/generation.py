@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.aggregates import collect_in_order
 from paperloom.functions.json_text import typed_object
-from paperloom.functions.text import has_content
+from paperloom.functions.text import fingerprint, has_content
 from paperloom.jobs.model_client import ModelClient
-from paperloom.jobs.tables import ANSWERS
+from paperloom.jobs.tables import ANSWERS, LATEST_PAPER_ANSWERS
 from paperloom.models.prompts import PASSAGES_HEADING, SYSTEM_PROMPT, TABLE_REQUEST_PROMPT
 from paperloom.operators.conversations import message, with_system_prompt
-from paperloom.operators.joins import lookup, with_opaque_column
-from paperloom.operators.paper_requests import REQUEST_FIELDS, SHOWN, answer_requests
+from paperloom.operators.joins import lookup, narrowed_to, with_opaque_column
+from paperloom.operators.paper_requests import with_answers
+from paperloom.operators.profiles import mentioned_values
+from paperloom.schemas import REQUEST_FIELDS
 from paperloom.search.hybrid import HybridSearch
 from paperloom.session import materialize
+from paperloom.sources.lake import TableSpec
 
 
 def generate_replies(requests: DataFrame, client: ModelClient, system_prompt: str = SYSTEM_PROMPT) -> DataFrame:
@@ -34,63 +39,101 @@ def passage() -> Column:
     return F.to_json(F.struct("paper_id", "text"))
 
 
+def paper_line() -> Column:
+    """A paper as a model gets to see it."""
+    return F.to_json(F.struct("paper_id", "title", "published"))
+
+
+def whole_papers(chunks: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each ``paper_id`` in ``wanted``, all its chunks in reading order as ``hits``: ``id`` and ``passage``."""
+    own = narrowed_to(chunks, wanted, ["paper_id"]).join(wanted, "paper_id", "left_semi")
+    in_order = collect_in_order(F.struct("id", passage().alias("passage")), "digits", "chunk_id", "id")
+    return own.withColumn("digits", F.length("chunk_id")).groupBy("paper_id").agg(in_order.alias("hits"))
+
+
 def answer_questions(
     questions: DataFrame, search: HybridSearch, client: ModelClient, system_prompt: str = SYSTEM_PROMPT
 ) -> DataFrame:
     """Answer every non-blank question from its reranked hits, store the answers and return them.
 
     ``status`` is 'answered', 'no_context' or 'failed'. Failed questions are returned but not stored, so the
-    next run, which searches only for questions without a stored answer, takes them up again.
+    next run, which searches only for questions without a stored answer, takes them up again. A stored answer holds
+    only for the same question, system prompt and model.
     """
-    answers = client.lake.table(ANSWERS)
-    asked = questions.where(has_content("query_text"))
-    pending = materialize(asked.join(answers.read(), "query_id", "left_anti"))
-    hits = search.reranked(pending, columns=("id", "paper_id", "text"))
-    hit = F.struct("id", "paper_id", passage().alias("passage"))
-    contexts = hits.groupBy("query_id").agg(collect_in_order(hit, "rank").alias("hits"))
+
+    def contexts(pending: DataFrame) -> DataFrame:
+        hit = F.struct("id", "paper_id", passage().alias("passage"))
+        hits = search.reranked(pending, columns=("id", "paper_id", "text"))
+        listed = hits.groupBy("query_id").agg(collect_in_order(hit, "rank").alias("hits"))
+        paper_ids = F.coalesce(F.array_distinct("hits.paper_id"), F.array())
+        return pending.join(listed, "query_id", "left").withColumn("paper_ids", paper_ids)
+
+    return _answer_once(ANSWERS, questions, contexts, F.col("hits.passage"), "no_context", client, system_prompt)
+
+
+def answer_from_latest_papers(
+    questions: DataFrame,
+    search: HybridSearch,
+    papers: DataFrame,
+    client: ModelClient,
+    system_prompt: str = SYSTEM_PROMPT,
+) -> DataFrame:
+    """``answer_questions`` from all chunks of the newest paper on each one's topic; without one it is 'no_paper'."""
+
+    def contexts(pending: DataFrame) -> DataFrame:
+        latest = materialize(search.latest_papers(pending, papers).drop("hits"))
+        read = lookup(latest, whole_papers(search.corpus.chunks, latest), ["paper_id"])
+        return pending.join(read, "query_id", "left")
+
+    lines = F.array_prepend("hits.passage", paper_line())
+    return _answer_once(LATEST_PAPER_ANSWERS, questions, contexts, lines, "no_paper", client, system_prompt)
+
+
+def _answer_once(
+    spec: TableSpec,
+    questions: DataFrame,
+    with_hits: Callable[[DataFrame], DataFrame],
+    lines: Column,
+    without_hits: str,
+    client: ModelClient,
+    system_prompt: str,
+) -> DataFrame:
+    """Let the model answer, from these lines about their ``hits``, the questions that the table has no answer to."""
+    answers, key = client.lake.table(spec), fingerprint(F.struct("*"), F.lit(system_prompt), F.lit(client.model.name))
+    asked = questions.where(has_content("query_text")).withColumn("key", key)
+    prepared = with_hits(materialize(asked.join(answers.read(), "key", "left_anti")))
     conversation = F.array(
         message("system", system_prompt),
         message("user", F.col("query_text")),
-        message("user", F.concat_ws("\n", F.lit(PASSAGES_HEADING), "hits.passage")),
-    )
-    prepared = pending.select("query_id", "query_text").join(contexts, "query_id", "left")
-    status = F.when(F.col("hits").isNull(), "no_context").when(F.col("reply").isNull(), "failed").otherwise("answered")
-    results = client.chat(prepared, F.when(F.col("hits").isNotNull(), conversation)).select(
-        "query_id",
-        F.coalesce("hits.id", F.array()).alias("context_ids"),
-        F.coalesce(F.array_distinct("hits.paper_id"), F.array()).alias("paper_ids"),
-        status.alias("status"),
-        F.col("reply").alias("answer"),
+        message("user", F.concat_ws("\n", F.lit(PASSAGES_HEADING), lines)),
     )
+    status = F.when(F.col("hits").isNull(), without_hits).when(F.col("reply").isNull(), "failed").otherwise("answered")
+    outcome = {"context_ids": F.coalesce("hits.id", F.array()), "status": status, "answer": F.col("reply")}
+    replies = client.chat(prepared, F.when(F.col("hits").isNotNull(), conversation))
+    results = replies.withColumns(outcome).select(answers.read().columns)
     answers.append(results.where(F.col("status") != "failed"))
-    return answers.read().join(asked, "query_id", "left_semi").unionByName(results.where(F.col("status") == "failed"))
+    stored = answers.read().join(asked, "key", "left_semi")
+    return results.where(F.col("status") == "failed").unionByName(stored).drop("key")
 
 
-def answer_table_questions(questions: DataFrame, papers: DataFrame, client: ModelClient) -> DataFrame:
-    """Answer free-form questions about the paper table with result rows.
+def answer_table_questions(
+    questions: DataFrame, papers: DataFrame, client: ModelClient, dictionary: DataFrame | None = None
+) -> DataFrame:
+    """Answer free-form questions about the paper table with result rows, as ``paper_requests.with_answers`` does.
 
-    Questions have a ``query_text`` and, if they follow up on others, those texts in the list ``earlier``. The
-    model only fills in a request form (see ``operators.paper_requests``); nothing that it writes is run as code.
-    Every question keeps its other columns and gets at least one row, with ``status`` 'answered', 'no_rows' or
-    'not_understood'.
+    Questions have a ``query_text`` and, if they follow up on others, those texts in the list ``earlier``. The model
+    only fills in a request form; nothing that it writes is run as code. Given the value ``dictionary``, it is told
+    which stored values the question names.
     """
+    kept, instructions = questions.drop("earlier").columns, F.lit(TABLE_REQUEST_PROMPT)
+    if dictionary is not None:
+        mentioned = mentioned_values(questions.select("query_text").distinct(), "query_text", dictionary)
+        named = collect_in_order(F.to_json(F.struct("column_name", "value")), "column_name").alias("_named")
+        questions = lookup(questions, mentioned.groupBy("query_text").agg(named), ["query_text"])
+        instructions = F.concat_ws("\n", instructions, "_named")
     earlier = F.coalesce(F.array_compact("earlier"), F.array()) if "earlier" in questions.columns else F.array()
-    asked = F.concat(earlier, F.array("query_text"))
-    conversation = with_system_prompt(TABLE_REQUEST_PROMPT, F.transform(asked, lambda text: message("user", text)))
+    turns = F.transform(F.concat(earlier, F.array("query_text")), lambda text: message("user", text))
+    conversation = F.array_prepend(turns, message("system", instructions))
     replies = client.chat(questions, F.when(has_content("query_text"), conversation))
-    form = F.col("form")
-    is_sound = form["show"].isin(*SHOWN) & (F.coalesce(form["newest"], F.lit(1)) > 0)
-    understood = materialize(
-        with_opaque_column(replies, "form", typed_object("reply", REQUEST_FIELDS)).select(
-            *questions.drop("earlier").columns, F.when(is_sound, form).alias("request")
-        )
-    )
-    results = answer_requests(understood.where(F.col("request").isNotNull()), papers)
-    is_empty = F.col("paper_id").isNull() & F.col("papers").isNull()
-    status = F.when(F.col("request").isNull(), "not_understood").when(is_empty, "no_rows").otherwise("answered")
-    return lookup(understood, results, ["request"]).select(
-        *understood.drop("request").columns,
-        F.to_json("request").alias("request"),
-        status.alias("status"),
-        *results.drop("request").columns,
-    )
+    forms = with_opaque_column(replies, "request", typed_object("reply", REQUEST_FIELDS))
+    return with_answers(forms.select(*kept, "request"), papers)

@@ -11,7 +11,14 @@ from paperloom.functions.scoring import fill_template, read_choice, read_score,
 from paperloom.functions.text import first_text
 from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.tables import ASSESSMENTS, UNUSABLE_REPLIES
-from paperloom.models.prompts import EFFICIENCY_TEMPLATE, GUIDELINE_TEMPLATE, RUBRIC_TEMPLATE, Guideline
+from paperloom.models.prompts import (
+    EFFICIENCY_TEMPLATE,
+    GUIDELINE_TEMPLATE,
+    OVERALL_EFFICIENCY_TEMPLATE,
+    RUBRIC_TEMPLATE,
+    Guideline,
+)
+from paperloom.operators.conversations import message
 from paperloom.operators.feedback import SCALED_ASSESSMENT, as_judge_assessments, usable_verdicts
 from paperloom.operators.spans import RATINGS
 from paperloom.operators.trace_pages import PAGE_CHARACTERS, trace_pages
@@ -65,10 +72,14 @@ def _record(verdicts: DataFrame, judge: ModelClient) -> None:
 
 
 def judge_efficiency(spans: DataFrame, judge: ModelClient, page_characters: int = PAGE_CHARACTERS) -> DataFrame:
-    """Rate each whole trace for waste and missed caching. A trace gets the worst rating of any of its pages."""
+    """Rate each whole trace for waste and missed caching.
+
+    The judge rates a long trace page by page, and then as a whole from its own findings. A trace with a page that
+    could not be rated has no rating.
+    """
     pages = trace_pages(spans, page_characters)
     prompts = pages.withColumn("prompt", fill_template(EFFICIENCY_TEMPLATE, spans=F.col("text"))).drop("text")
-    return (
+    findings = (
         judge.complete(prompts)
         .withColumn("severity", read_choice("reply", RATINGS))
         .groupBy("trace_id")
@@ -77,6 +88,13 @@ def judge_efficiency(spans: DataFrame, judge: ModelClient, page_characters: int
             F.sum("repeated_calls").alias("repeated_calls"),
             F.count("*").alias("pages"),
             F.count("severity").alias("rated_pages"),
-            F.lit(list(RATINGS))[F.max("severity")].alias("rating"),
+            F.max("severity").alias("worst"),
+            *[F.count_if(F.col("severity") == severity).alias(rating) for severity, rating in enumerate(RATINGS)],
         )
     )
+    counts = F.to_json(F.struct(*RATINGS, "spans", "repeated_calls"))
+    summary = fill_template(OVERALL_EFFICIENCY_TEMPLATE, findings=counts)
+    is_long, is_read = F.col("pages") > 1, F.col("rated_pages") == F.col("pages")
+    overall = judge.chat(findings, F.when(is_long & is_read, F.array(message("user", summary))))
+    rating = F.get(F.lit(list(RATINGS)), F.when(is_long, read_choice("reply", RATINGS)).otherwise(F.col("worst")))
+    return overall.select("trace_id", "spans", "repeated_calls", "pages", "rated_pages", rating.alias("rating"))

@@ -34,15 +34,20 @@ def ordered_spans_table(lake: Lake) -> KeyedTable:
 
 
 def store_traces(lake: Lake, spans: DataFrame, traces: DataFrame) -> DataFrame:
-    """Store the spans in order and return one summary row per stored trace."""
+    """Store the spans in order, and return a summary row for each of their traces, from all its stored spans."""
     table = ordered_spans_table(lake)
     table.upsert(spans_in_order(spans))
-    return assembled_traces(table.read(), traces)
+    return assembled_traces(table.read_touched("trace_id"), traces)
+
+
+def value_dictionary_table(lake: Lake) -> KeyedTable:
+    """The values of the paper table's text columns. It is empty until it is first built."""
+    schema = "column_name string, value string, row_count bigint, papers bigint"
+    return KeyedTable(lake.spark, lake.path("value_dictionary"), schema, ["column_name", "value"])
 
 
 def store_value_dictionary(lake: Lake, papers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rebuild and return the dictionary of the values in some columns of the paper table."""
-    schema = "column_name string, value string, row_count bigint, papers bigint"
-    table = KeyedTable(lake.spark, lake.path("value_dictionary"), schema, ["column_name", "value"])
+    table = value_dictionary_table(lake)
     table.replace(value_dictionary(papers, columns))
     return table.read()

@@ -32,8 +32,15 @@ QUARANTINED_DOCS = TableSpec(
 MODEL_REPLIES = TableSpec(
     "model_replies", "prompt_key binary, reply string, error string, attempts int, model string", "model"
 )
+# An answer's key is a digest of its question, the system prompt and the model's name.
 ANSWERS = TableSpec(
-    "answers", "query_id bigint, context_ids array<string>, paper_ids array<string>, status string, answer string"
+    "answers",
+    "query_id bigint, context_ids array<string>, paper_ids array<string>, status string, answer string, key binary",
+)
+LATEST_PAPER_ANSWERS = TableSpec(
+    "latest_paper_answers",
+    """query_id bigint, status string, paper_id string, title string, published bigint, context_ids array<string>,
+    answer string, key binary""",
 )
 
 ASSESSMENTS = TableSpec("assessments", schemas.ASSESSMENTS)
@@ -45,5 +52,8 @@ EVALUATION_SETUPS = TableSpec(
 )
 EVALUATION_ANSWERS = TableSpec("evaluation_answers", "question string, answer string, run_id string", "run_id")
 EVALUATION_SCORES = TableSpec(
-    "evaluation_scores", "question string, scorer string, answer string, passed boolean, run_id string", "run_id"
+    "evaluation_scores",
+    """example_id string, question string, scorer string, given_output string, prediction string, reply string,
+    score int, run_id string""",
+    "run_id",
 )

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol, TypedDict
+from typing import NotRequired, Protocol, TypedDict
 
 
 class Message(TypedDict):
+    """A turn of a conversation. A tool call and its result have the same ``call_id``."""
+
     role: str | None
     content: str
+    call_id: NotRequired[str | None]
 
 
 class RateLimited(Exception):

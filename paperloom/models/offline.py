@@ -18,6 +18,9 @@ _RUDE_WORDS = {"nonsense", "obviously", "pointless", "whatever", "stupid"}
 _ESCALATING_WORDS = {"escalate", "specialist", "alternative", "instead"}
 _SUBJECT_WORDS = 12
 _LARGE_PAYLOAD = 1000
+_RATINGS = ("optimal", "acceptable", "needs_improvement")
+_ROWS_IF_UNSAID = 10
+_NEWEST = re.compile(r"(?i)\b(?:last|latest|newest) ([0-9]{1,4})\b")
 
 
 def _words(text: str) -> list[str]:
@@ -30,20 +33,38 @@ def _response_in(prompt: str, closing: str) -> str:
 
 def _write(messages: list[Message]) -> str:
     instructions, last = messages[0]["content"], messages[-1]
-    if instructions == prompts.TABLE_REQUEST_PROMPT:
+    if instructions.startswith(prompts.TABLE_REQUEST_PROMPT):
         return _read_table_question(messages)
     question = next((turn["content"] for turn in messages if turn["role"] == "user"), "")
-    if prompts.TOOLS_HEADING in instructions and last["role"] != "tool":
-        takers = re.findall(r"^(\w+)\((query|question): string\)", instructions, re.MULTILINE)
-        return json.dumps({"tool_calls": [{"name": tool, "arguments": {field: question}} for tool, field in takers]})
     sources = [turn["content"] for turn in messages if turn["role"] == "tool"]
+    if calls := _next_calls(question, _json_lines([instructions], "name"), sources):
+        return json.dumps({"tool_calls": [{"name": name, "arguments": given} for name, given in calls.items()]})
     if last["content"].startswith(prompts.PASSAGES_HEADING):
         sources.append(last["content"])
-    papers = [json.loads(line) for text in sources for line in text.split("\n") if line.startswith('{"paper_id"')]
+    papers = _json_lines(sources, "paper_id")
     findings = [f"[{p['paper_id']}] is about {_subjects(p.get('text', p.get('title', '')))}." for p in papers]
     return " ".join([f"Curious about {_subjects(question)}?", *findings, "Thanks for reading. #research #papers"])
 
 
+def _json_lines(texts: list[str], first_key: str) -> list[dict]:
+    return [json.loads(line) for text in texts for line in text.split("\n") if line.startswith(f'{{"{first_key}"')]
+
+
+def _next_calls(question: str, specs: list[dict], results: list[str]) -> dict[str, dict]:
+    """Asked about the last paper on a topic, find it and then read it. Otherwise try each tool that takes a text."""
+    required = {spec["name"]: spec["parameters"]["required"] for spec in specs}
+    topic = re.search(r"(?i)\b(?:last|latest|newest) paper (?:on|about) ([^?.]+)", question)
+    if topic and prompts.FIND_LATEST_PAPER in required:
+        if not results:
+            return {prompts.FIND_LATEST_PAPER: {"topic": topic[1]}}
+        found = _json_lines(results, "paper_id") if len(results) == 1 else []
+        return {prompts.READ_PAPER: {"paper_id": paper["paper_id"]} for paper in found}
+    newest = _NEWEST.search(question)
+    known = {"query": question, "question": question, "rows": int(newest[1]) if newest else _ROWS_IF_UNSAID}
+    usable = {tool: names for tool, names in required.items() if set(names) <= known.keys() and not results}
+    return {tool: {name: known[name] for name in names} for tool, names in usable.items()}
+
+
 def _subjects(text: str) -> str:
     """The longest words of a text. They hold no digits, so they cannot pass for a citation."""
     return ", ".join(sorted(set(_words(text)), key=lambda word: (-len(word), word))[:_SUBJECT_WORDS]) or "this"
@@ -55,6 +76,9 @@ def _judge(messages: list[Message]) -> str:
         return _judge_guideline(prompt)
     if prompt.startswith(prompts.EFFICIENCY_TEMPLATE.partition("{{")[0]):
         return _judge_efficiency(prompt)
+    if prompt.startswith(prompts.OVERALL_EFFICIENCY_TEMPLATE.partition("{{")[0]):
+        [pages] = _json_lines([prompt], _RATINGS[0])
+        return next(rating for rating in reversed(_RATINGS) if pages[rating])
     return _judge_rubric(prompt)
 
 
@@ -82,21 +106,24 @@ def _judge_efficiency(prompt: str) -> str:
     spans = [json.loads(line) for line in prompt.split("\n") if line.startswith("{")]
     misses_cache = any(span["repeat"] for span in spans)
     moves_much = any(len(span.get("inputs", "")) + len(span.get("outputs", "")) > _LARGE_PAYLOAD for span in spans)
-    return ("optimal", "acceptable", "needs_improvement")[misses_cache + moves_much]
+    return _RATINGS[misses_cache + moves_much]
 
 
 def _read_table_question(messages: list[Message]) -> str:
     first, last = messages[1]["content"].lower(), messages[-1]["content"].lower()
-    request = {"show": "papers"}
+    request = {"kind": "papers"}
     if "how many" in last:
-        request["show"] = "count"
+        request["kind"] = "count"
     elif re.search(r"\b(who|authors)\b", last):
-        request["show"] = "authors"
-    if newest := re.search(r"\b(?:last|latest|newest) ([0-9]{1,4})\b", first):
+        request["kind"] = "authors"
+    if newest := _NEWEST.search(first):
         request["newest"] = int(newest[1])
     if year := re.search(r"\bin ((?:19|20)[0-9]{2})\b", first):
-        request["year"] = int(year[1])
-    if topic := re.search(r"\b(?:about|on|for|covers|treat|overview of|progress in) ([^?.]+)", first):
+        request |= {"published_from": int(f"{year[1]}01010000"), "published_to": int(f"{year[1]}12312359")}
+    named = {value["column_name"]: value["value"] for value in _json_lines([messages[0]["content"]], "column_name")}
+    if address := named.get("pdf_url") or named.get("volume_path"):
+        request["paper_id"] = address
+    elif topic := re.search(r"\b(?:about|on|for|covers|treat|overview of|progress in) ([^?.]+)", first):
         request["topic"] = topic[1]
     elif "papers" not in first:
         request["topic"] = first

@@ -7,13 +7,14 @@ from typing import NamedTuple
 SYSTEM_PROMPT = "You write posts about research."
 
 # Retrieved chunks reach a model as lines of JSON, each with the fields paper_id and text.
-PASSAGES_HEADING = "Answer from these passages, best first, and cite their paper ids in square brackets:"
+PASSAGES_HEADING = "Answer from these passages, and cite their paper ids in square brackets:"
 
 TOOLS_HEADING = (
     'To use tools, reply with nothing but {"tool_calls": [{"name": ..., "arguments": {...}}]}. These are available:'
 )
 
-MORE_ROWS_NOTICE = "There are more rows. Ask a narrower question, or for their number."
+# The tools with which a model answers a question about the last paper on a topic.
+FIND_LATEST_PAPER, READ_PAPER = "find_latest_paper", "read_paper"
 
 # The answer of a request that has used up its steps.
 STEP_LIMIT_NOTICE = "Max iterations reached. Stopping."
@@ -53,8 +54,16 @@ EFFICIENCY_TEMPLATE = (
     "Reply with one word: optimal, acceptable or needs_improvement."
 )
 
+OVERALL_EFFICIENCY_TEMPLATE = (
+    "A long trace was rated page by page for waste and missed caching. This is how many pages got each rating, "
+    "with the trace's totals:\n{{ findings }}\n"
+    "Rate the whole trace with one word: optimal, acceptable or needs_improvement."
+)
+
 TABLE_REQUEST_PROMPT = (
     "Turn the user's last question about a table of papers into one JSON object. Earlier questions are its context. "
-    "'show' is papers, authors or count. The other fields are optional: 'topic' (words that title and summary "
-    "must hold), 'author' (an exact name), 'year', and 'newest' (how many of the latest papers to take)."
+    "'kind' is papers, authors or count. The other fields are optional: 'paper_id' (or a paper's URL or path), 'topic' "
+    "(words that title and summary must hold), 'author', 'published_from' and 'published_to' (numbers of the form "
+    "yyyyMMddHHmm), and 'newest' (how many of the latest papers to take). Any further lines are stored values that "
+    "the question names."
 )

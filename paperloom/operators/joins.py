@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StructField
 
+from paperloom.session import materialize
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A table of this size is shuffled in less time than it takes to find out whether that can be avoided.
@@ -89,3 +91,23 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str], unique
     if fits_broadcast(few):
         return table.join(F.broadcast(few), list(keys), "left_semi")
     return table.join(few, list(keys), "left_semi") if unique else table
+
+
+def sharing_rarest_item(
+    holders: DataFrame, holder_key: str, held: str, seekers: DataFrame, seeker_key: str, sought: str
+) -> DataFrame:
+    """Joined rows, among them every holder whose array ``held`` has all items of a seeker's array ``sought``.
+
+    A seeker meets only the holders of its rarest item, so the caller has few pairs to check. One that seeks nothing
+    meets none. Keys must be unique, and the two frames must have no column name in common.
+    """
+
+    def items(rows: DataFrame, key: str, array: str) -> DataFrame:
+        return rows.select(key, F.explode(array).alias("item")).withColumn("item", F.xxhash64("item"))
+
+    asked = materialize(items(seekers, seeker_key, sought))
+    offered = materialize(narrowed_to(items(holders, holder_key, held), asked, ["item"]))
+    counted = lookup(asked, offered.groupBy("item").count(), ["item"])
+    rarest = counted.groupBy(seeker_key).agg(F.min(F.struct("count", "item"))["item"].alias("item"))
+    pairs = offered.join(rarest, "item").drop("item")
+    return lookup(lookup(pairs, seekers, [seeker_key], "inner"), holders, [holder_key], "inner")

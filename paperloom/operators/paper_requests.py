@@ -1,67 +1,137 @@
-"""Answering many structured requests about the paper table with one join."""
+"""Answering many structured requests about the paper table at once.
+
+What a request asks of a paper apart from its date is its *subject*. The papers of each different subject are found
+once and numbered from the newest on. A request is then a stretch of those numbers, so no row is made for a pair of
+request and paper unless that paper is in the request's result.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.functions.text import distinct_terms
-from paperloom.functions.times import unpack_date
-from paperloom.operators.groups import top_k
-from paperloom.operators.joins import broadcast_if_small, union_all, with_opaque_column
+from paperloom.functions.text import distinct_terms, fingerprint, strip, terms
+from paperloom.operators.joins import lookup, sharing_rarest_item, union_all
 from paperloom.operators.papers import authorships, current_papers
+from paperloom.operators.sequences import sequence_slices, with_preceding_max, with_preceding_sum
 from paperloom.session import materialize
 
-# What a request can ask to be shown, and its fields. All but ``show`` may be null.
-SHOWN = ("papers", "authors", "count")
-REQUEST_FIELDS = "show: string, topic: string, author: string, year: int, newest: int"
+# What a request can ask to be shown.
+KINDS = ("papers", "authors", "count")
+
+# A paper's age is the complement of its publication minute. One without a date is older than all others.
+_YOUNGEST, _UNDATED = -(2**63), 2**63 - 1
+_OPENING, _PAPER, _CLOSING = range(3)
+_BLOCK_BITS = 6
+
+
+def with_whole_requests(questions: DataFrame) -> DataFrame:
+    """Fill in what a ``request`` leaves unsaid from the earlier ones of its conversation. An empty one stays so."""
+    request, names = F.col("request"), questions.schema["request"].dataType.names
+    said = {
+        f"_{name}": F.when(request[name].isNotNull(), F.struct("question_id", request[name].alias("value")))
+        for name in names
+    }
+    slices = sequence_slices("question_id")
+    earlier = with_preceding_max(questions, ["conversation_id"], slices, ["question_id"], **said)
+    whole = F.struct(*[F.coalesce(request[name], f"_{name}.value").alias(name) for name in names])
+    return earlier.withColumn("request", F.when(F.to_json(request) != "{}", whole)).drop(*said)
+
+
+def with_answers(questions: DataFrame, papers: DataFrame) -> DataFrame:
+    """Each question with the result rows of its ``request``, which becomes JSON text.
+
+    A question gets at least one row. ``status`` is 'answered', 'no_rows', or 'not_understood' if the request is
+    null, is of an unknown kind or asks for fewer than one paper.
+    """
+    request = F.col("request").withField("kind", F.lower("request.kind"))
+    is_sound = request["kind"].isin(*KINDS) & (F.coalesce(request["newest"], F.lit(1)) > 0)
+    asked = materialize(questions.withColumn("request", F.when(is_sound, request)))
+    results = answer_requests(asked.where(F.col("request").isNotNull()), papers)
+    is_empty = F.col("paper_id").isNull() & F.col("papers").isNull()
+    status = F.when(F.col("request").isNull(), "not_understood").when(is_empty, "no_rows").otherwise("answered")
+    return lookup(asked, results, ["request"]).select(
+        *asked.drop("request").columns,
+        F.to_json("request").alias("request"),
+        status.alias("status"),
+        *results.drop("request").columns,
+    )
 
 
 def answer_requests(requests: DataFrame, papers: DataFrame) -> DataFrame:
-    """The result rows of each different ``request``, a struct of ``REQUEST_FIELDS``.
+    """The result rows of each different ``request``, a struct of ``schemas.REQUEST_FIELDS``.
 
-    A request selects the papers that have its author and year and hold all words of its topic in their title or
-    summary, or only the ``newest`` of these. It gets a row per paper (``paper_id``, ``title``, ``published``), a row
+    A request selects the papers that have its ``paper_id`` as their id, URL or path, hold all words of its topic in
+    their title or summary, and were published within its bounds, or only the ``newest`` of these. Its author may be a
+    whole name or one word of it, in any case. It gets a row per paper (``paper_id``, ``title``, ``published``), a row
     per ``author`` with their number of ``papers``, or one row with the number of ``papers``.
     """
-    requests = materialize(requests.select("request").distinct())
-    matches = materialize(_matching_papers(requests, papers))
-    newest, show = F.col("request.newest"), F.col("request.show")
-    most = requests.agg(F.max(newest)).first()[0] or 1
-    latest = top_k(matches.where(newest.isNotNull()), ["request"], [F.desc("published"), "paper_id"], most)
-    selected = union_all([matches.where(newest.isNull()), latest.where(F.col("rank") <= newest)])
-    named = authorships(selected.where(show == "authors"))
-    counted = union_all([selected, requests]).where(show == "count")
+    request, kind = F.col("request"), F.col("request.kind")
+    needed = _facts(request["topic"], F.array(_spelling(request["author"])), F.array(strip(request["paper_id"])))
+    different = requests.select("request").distinct().withColumn("needed", F.sort_array(needed))
+    requests = materialize(different.withColumn("subject", fingerprint("needed")))
+    current = materialize(current_papers(papers, "title", "summary", "authors", "published", "pdf_url", "volume_path"))
+    numbered = materialize(_numbered(requests, materialize(_papers_of_subjects(requests, current))))
+
+    first, end = F.min("place"), F.least(F.max("place"), F.min("place") + F.first(request["newest"]))
+    stretches = numbered.dropna(subset=["request"]).groupBy("request", "subject")
+    stretches = stretches.agg(first.alias("first"), (end - 1).alias("last"), (end - first).alias("papers"))
+    listed = _within(stretches.where((kind != "count") & (F.col("papers") > 0)), numbered.dropna(subset=["paper_id"]))
+    listed = lookup(listed, current, ["paper_id"])
     return union_all(
         [
-            selected.where(show == "papers").select("request", "paper_id", "title", "published"),
-            named.groupBy("request", "author").agg(F.count("*").alias("papers")),
-            counted.groupBy("request").agg(F.count("paper_id").alias("papers")),
+            listed.where(kind == "papers").select("request", "paper_id", "title", "published"),
+            authorships(listed.where(kind == "authors")).groupBy("request", "author").agg(F.count("*").alias("papers")),
+            stretches.where(kind == "count").select("request", "papers"),
         ]
     )
 
 
-def _matching_papers(requests: DataFrame, papers: DataFrame) -> DataFrame:
-    """Both sides become *facts*, such as 'year:2026'. A paper matches if it has every fact of the request."""
+def _spelling(name: Column) -> Column:
+    return F.nullif(F.array_join(terms(name), " "), F.lit(""))
 
-    def facts(terms: Column, authors: Column, year: Column) -> Column:
-        by_author = F.transform(F.coalesce(authors, F.array()), lambda name: F.concat(F.lit("author:"), name))
-        return F.array_distinct(F.array_compact(F.concat(terms, by_author, F.array(F.concat(F.lit("year:"), year)))))
 
-    request, any_paper = F.col("request"), F.lit("any:")
-    stated = facts(distinct_terms(request["topic"]), F.array(request["author"]), request["year"])
-    needed = with_opaque_column(requests, "facts", stated).select(
-        "request", F.greatest(F.size("facts"), F.lit(1)).alias("needed"), F.explode_outer("facts").alias("fact")
-    )
-    current = materialize(current_papers(papers, "title", "summary", "authors", "published"))
-    year, _, _ = unpack_date(F.col("published"))
-    true = facts(distinct_terms(F.concat_ws(" ", "title", "summary")), F.col("authors"), year)
-    return (
-        current.select("paper_id", F.explode(F.array_append(true, any_paper)).alias("fact"))
-        .join(broadcast_if_small(needed.withColumn("fact", F.coalesce("fact", any_paper))), "fact")
-        .groupBy("request", "needed", "paper_id")
-        .count()
-        .where(F.col("count") == F.col("needed"))
-        .join(current, "paper_id")
-        .select("request", "paper_id", "title", "authors", "published")
-    )
+def _facts(text: Column, names: Column, addresses: Column) -> Column:
+    """What can be true of a paper, as strings such as 'vector', 'by:ann lee' and 'is:2603.00001v1'."""
+
+    def marked(values: Column, mark: str) -> Column:
+        return F.transform(F.coalesce(F.array_compact(values), F.array()), lambda value: F.concat(F.lit(mark), value))
+
+    return F.array_distinct(F.concat(distinct_terms(text), marked(names, "by:"), marked(addresses, "is:")))
+
+
+def _papers_of_subjects(requests: DataFrame, current: DataFrame) -> DataFrame:
+    subjects = requests.select("subject", "needed").distinct()
+    names = F.concat(F.transform("authors", _spelling), terms(F.concat_ws(" ", "authors")))
+    facts = _facts(F.concat_ws(" ", "title", "summary"), names, F.array("paper_id", "pdf_url", "volume_path"))
+    described = current.select("paper_id", "published", facts.alias("facts"))
+    candidates = sharing_rarest_item(described, "paper_id", "facts", subjects, "subject", "needed")
+    has_all = F.size(F.array_except("needed", "facts")) == 0
+    matches = candidates.where(has_all).select("subject", "paper_id", "published")
+    if unlimited := subjects.where(F.size("needed") == 0).first():
+        return matches.union(current.select(F.lit(unlimited["subject"]), "paper_id", "published"))
+    return matches
+
+
+def _numbered(requests: DataFrame, matches: DataFrame) -> DataFrame:
+    """The papers of each subject and the two bounds of each request, with the ``place`` of the next paper."""
+    since, until = F.col("request.published_from"), F.col("request.published_to")
+    opening = F.coalesce(F.bitwise_not(until), F.lit(_YOUNGEST))
+    closing = F.coalesce(F.bitwise_not(since), F.when(until.isNull(), _UNDATED).otherwise(_UNDATED - 1))
+
+    def bound(age: Column, side: int) -> Column:
+        return F.struct(age.alias("age"), F.lit(side).alias("side"))
+
+    bounds = F.array(bound(opening, _OPENING), F.greatest(bound(opening, _OPENING), bound(closing, _CLOSING)))
+    aged = matches.withColumns({"age": F.coalesce(F.bitwise_not("published"), F.lit(_UNDATED)), "side": F.lit(_PAPER)})
+    merged = union_all([aged.drop("published"), requests.select("subject", "request", F.inline(bounds))])
+    is_paper = (F.col("side") == _PAPER).cast("int")
+    return with_preceding_sum(merged, ["subject"], sequence_slices("age"), ["age", "side", "paper_id"], place=is_paper)
+
+
+def _within(stretches: DataFrame, papers: DataFrame) -> DataFrame:
+    """The ``paper_id`` at each place of each request's stretch, by a join on blocks of places."""
+    blocks = F.sequence(F.shiftright("first", _BLOCK_BITS), F.shiftright("last", _BLOCK_BITS))
+    placed = papers.select("subject", "paper_id", "place", F.shiftright("place", _BLOCK_BITS).alias("block"))
+    joined = stretches.withColumn("block", F.explode(blocks)).join(placed, ["subject", "block"])
+    return joined.where(F.col("place").between(F.col("first"), F.col("last"))).select("request", "paper_id")

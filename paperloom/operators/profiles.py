@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
+from paperloom.functions.text import fingerprint, terms
 from paperloom.functions.times import utc_text
 from paperloom.operators.groups import top_k
+from paperloom.operators.joins import lookup, sharing_rarest_item, with_opaque_column
 
 # The paper columns of which a model is shown examples, and those whose values it can look up.
 EXAMPLE_COLUMNS = ("paper_id", "title", "summary", "pdf_url", "published", "processed", "volume_path", "ingest_ts")
@@ -55,6 +57,26 @@ def value_dictionary(papers: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def mentioned_values(questions: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:
+    """Each question with each row of a ``value_dictionary`` whose value's terms occur unbroken among its own."""
+
+    def phrased(rows: DataFrame, column: str, side: str) -> DataFrame:
+        """The terms as one string, and as items each two adjacent ones and the terms that can be a value alone."""
+        own, count = F.col("terms"), F.size("terms")
+        pairs = F.zip_with(F.slice(own, 1, count - 1), F.slice(own, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+        items = F.when((count == 1) | F.lit(side == "asked"), F.concat(own, pairs)).otherwise(pairs)
+        phrase = F.concat_ws(" ", F.lit(""), own, F.lit(""))
+        split = with_opaque_column(rows, "terms", terms(column)).where(count > 0)
+        return split.withColumns({f"{side}_phrase": phrase, f"{side}_items": F.array_distinct(items)}).drop("terms")
+
+    keyed = questions.withColumn("asked_key", fingerprint(text))
+    asked = phrased(keyed.select("asked_key", text).distinct(), text, "asked").drop(text)
+    stored = phrased(dictionary.withColumn("stored_key", fingerprint("column_name", "value")), "value", "stored")
+    candidates = sharing_rarest_item(asked, "asked_key", "asked_items", stored, "stored_key", "stored_items")
+    mentioned = candidates.where(F.contains("asked_phrase", "stored_phrase")).select("asked_key", *dictionary.columns)
+    return lookup(keyed, mentioned, ["asked_key"], "inner").drop("asked_key")
+
+
 def approximate_profile(table: DataFrame) -> DataFrame:
     """Per column: exact counts of filled and null values and an estimate of the different ones.
 

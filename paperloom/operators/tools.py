@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,27 +22,33 @@ OK, UNKNOWN_TOOL, BAD_ARGUMENTS = "ok", "unknown_tool", "bad_arguments"
 SEARCH_CHUNKS, LOOKUP_PAPER = "search_chunks", "lookup_paper"
 MAIN_ARGUMENTS = {SEARCH_CHUNKS: "query", LOOKUP_PAPER: "paper_id"}
 
+_JSON_TYPES = {"int": "integer", "bigint": "integer", "double": "number", "boolean": "boolean"}
+
 
 @dataclass(frozen=True)
 class Tool:
     """A tool that calls can name.
 
     Attributes:
-        arguments: name and Spark type of each argument. All are required.
+        arguments: name and Spark type of each argument.
         run: takes one row per different call, with ``call_key`` and a column per argument, and returns
             ``call_key`` and ``result``, a list of strings. It may leave out calls that find nothing.
+        optional: the arguments that a call may leave out, which are then null.
     """
 
     name: str
     description: str
     arguments: Mapping[str, str]
     run: Callable[[DataFrame], DataFrame]
+    optional: Sequence[str] = ()
 
     @property
-    def signature(self) -> str:
-        """The tool as it is offered to a model."""
-        arguments = ", ".join(f"{name}: {data_type}" for name, data_type in self.arguments.items())
-        return f"{self.name}({arguments}): {self.description}"
+    def spec(self) -> str:
+        """The tool as it is offered to a model: one line of JSON, with a JSON Schema of its arguments."""
+        properties = {name: {"type": _JSON_TYPES.get(kind, "string")} for name, kind in self.arguments.items()}
+        required = [name for name in self.arguments if name not in self.optional]
+        parameters = {"type": "object", "properties": properties, "required": required}
+        return json.dumps({"name": self.name, "description": self.description, "parameters": parameters})
 
 
 def with_main_argument(calls: DataFrame) -> DataFrame:
@@ -83,22 +90,34 @@ def dispatch(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
 
 
 def _checked_arguments(tool: Tool) -> Column:
-    """A struct of the tool's arguments for calls to it that have them all; otherwise null."""
-    values = [json_text.field(F.col("_object"), name, kind).alias(name) for name, kind in tool.arguments.items()]
+    """A struct of the tool's arguments for calls to it in which none is wrong or lacking; otherwise null."""
+    given = F.col("_object")
+    values = {name: json_text.field(given, name, kind).alias(name) for name, kind in tool.arguments.items()}
     is_complete = F.col("tool_name") == tool.name
-    for value in values:
-        is_complete &= value.isNotNull()
-    return F.when(is_complete, F.struct(*values))
+    for name, value in values.items():
+        is_left_out = given[name].isNull() | F.is_variant_null(given[name])
+        is_complete &= value.isNotNull() | (is_left_out & F.lit(name in tool.optional))
+    return F.when(is_complete, F.struct(*values.values()))
+
+
+def as_questions(calls: DataFrame, text: str, filters: Iterable[str] = ()) -> DataFrame:
+    """Calls as the questions of a search under ``SearchFilter.on(*filters)``."""
+    wanted = [F.col(column).alias(f"filter_{column}") for column in filters]
+    return calls.select(F.col("call_key").alias("query_id"), F.col(text).alias("query_text"), *wanted)
 
 
-def search_tool(search: Callable[[DataFrame], DataFrame], shown: Column | str = "id") -> Tool:
-    """The chunk search. ``search`` turns ``query_id`` and ``query_text`` into a few ranked hits per query."""
+def search_tool(
+    search: Callable[[DataFrame], DataFrame], shown: Column | str = "id", filters: Mapping[str, str] | None = None
+) -> Tool:
+    """The chunk search. ``search`` turns questions into a few ranked hits each; ``filters`` are optional arguments."""
+    filters = dict(filters or {})
 
     def run(calls: DataFrame) -> DataFrame:
-        hits = search(calls.select(F.col("call_key").alias("query_id"), F.col("query").alias("query_text")))
+        hits = search(as_questions(calls, "query", filters))
         return hits.groupBy(F.col("query_id").alias("call_key")).agg(collect_in_order(shown, "rank").alias("result"))
 
-    return Tool(SEARCH_CHUNKS, "finds the passages of papers that best match a query", {"query": "string"}, run)
+    description = "finds the passages of papers that best match a query"
+    return Tool(SEARCH_CHUNKS, description, {"query": "string"} | filters, run, optional=list(filters))
 
 
 def paper_tool(papers: DataFrame) -> Tool:

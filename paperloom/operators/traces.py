@@ -64,6 +64,12 @@ def with_assessments(traces: DataFrame, assessments: DataFrame) -> DataFrame:
     )
 
 
+def as_examples(traces: DataFrame) -> DataFrame:
+    """Traces as the examples of an evaluation. The first part of a trace's answer, if any, is the given output."""
+    given_output = first_text(F.col("outputs")).alias("given_output")
+    return traces.select(F.col("trace_id").alias("example_id"), F.col("inputs").alias("question"), given_output)
+
+
 def spans_in_order(spans: DataFrame) -> DataFrame:
     """Every span once, with those of a trace together and in order. A crowded trace fills several partitions."""
 

@@ -15,7 +15,9 @@ from paperloom.models import offline
 from paperloom.models.prompts import SYSTEM_PROMPT
 from paperloom.operators import conversations, tools
 from paperloom.operators.tasks import CallLimits
+from paperloom.plans.indexing import adopted_index
 from paperloom.plans.retrieval import HITS
+from paperloom.search.hybrid import HybridSearch
 from paperloom.search.keywords import ChunkTable, keyword_hits
 from paperloom.session import scratch_folder
 from paperloom.sources.dataset import Dataset
@@ -72,10 +74,11 @@ def agent_tool_loop(spark: SparkSession, folder: str, max_steps: int = MAX_STEPS
 
 
 def agent_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """Let the agent answer every non-blank question with both its tools: the chunk search and the paper table."""
+    """Let the agent answer every non-blank question by searching and reading papers and by asking the paper table."""
     data, writer = Dataset(spark, folder), ModelClient.for_trial(spark, offline.WRITER)
-    search = assistant.keyword_search_tool(ChunkTable(data.read_spread("indexed_chunks")))
-    agent = ChatAgent(writer, [search, assistant.table_tool(data.read("papers"), writer)])
+    corpus, papers = adopted_index(data, with_keywords=True), data.read("papers")
+    toolbox = [assistant.keyword_search_tool(corpus), assistant.table_tool(papers, writer)]
+    agent = ChatAgent(writer, toolbox + assistant.latest_paper_tools(HybridSearch(corpus), papers))
     questions = data.read("questions").select("query_id", F.col("query_text").alias("question"))
     return assistant.ask_agent(questions.where(has_content("question")), agent).drop("question")
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paperloom.jobs import judging
+from paperloom.jobs import evaluation, judging
+from paperloom.jobs.agent import ChatAgent
 from paperloom.jobs.alignment import align_judge
-from paperloom.jobs.evaluation import log_recorded_runs
 from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline
 from paperloom.models.prompts import GUIDELINES
 from paperloom.operators import feedback, runs
-from paperloom.operators.traces import JUDGE_EXPERIMENT, answer_lengths, in_experiment, post_compliance
+from paperloom.operators.traces import JUDGE_EXPERIMENT, answer_lengths, as_examples, in_experiment, post_compliance
 from paperloom.sources.dataset import Dataset
 from paperloom.sources.lake import Lake
 
@@ -37,7 +37,19 @@ def post_format_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_recorded_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Score the stored answers of every evaluation run, and return the logged metrics."""
-    return log_recorded_runs(Lake.scratch(spark), *_traces_and_assessments(spark, folder))
+    return evaluation.log_recorded_runs(Lake.scratch(spark), *_traces_and_assessments(spark, folder))
+
+
+def evaluate_examples(spark: SparkSession, folder: str, run_id: str = "local", git_sha: str = "local") -> DataFrame:
+    """Score each trace's own answer, or else the agent's, by a rule, a guideline and a 1-to-5 judge."""
+    examples, judge = as_examples(Dataset(spark, folder).read_spread("traces")), _fallible_judge(spark)
+    predict = evaluation.agent_predictor(ChatAgent(ModelClient(judge.lake, offline.WRITER), tools=[]), run_id=run_id)
+    scores = evaluation.evaluate(judge.lake, examples, predict, evaluation.example_scorers(judge), run_id, git_sha)
+    return (
+        scores.join(evaluation.metrics_table(judge.lake).read(), "scorer")
+        .withColumnRenamed("example_id", "trace_id")
+        .select("trace_id", "scorer", "given_output", "prediction", "reply", "score", "mean_score")
+    )
 
 
 def evaluation_regressions(spark: SparkSession, folder: str) -> DataFrame:

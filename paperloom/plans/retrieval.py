@@ -82,6 +82,12 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     return generation.answer_questions(data.read("questions"), _hybrid(data), writer)
 
 
+def latest_paper_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer each question from all chunks of the newest paper on its topic, citing that paper."""
+    data, writer = Dataset(spark, folder), ModelClient.for_trial(spark, offline.WRITER)
+    return generation.answer_from_latest_papers(data.read("questions"), _hybrid(data), data.read("papers"), writer)
+
+
 def approx_vector_search(
     spark: SparkSession, folder: str, probes: int | None = None, tuning_questions: int = 32
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.jobs.monitoring import store_value_dictionary
-from paperloom.operators import lengths, papers, profiles
+from paperloom.operators import lengths, paper_requests, papers, profiles
 from paperloom.operators.joins import union_all
 from paperloom.sources.dataset import Dataset
 from paperloom.sources.lake import Lake
@@ -51,6 +51,20 @@ def value_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return store_value_dictionary(Lake.scratch(spark), table, profiles.DICTIONARY_COLUMNS)
 
 
+def match_question_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored values that each question about the paper table names, whatever its case and punctuation."""
+    questions = Dataset(spark, folder).read("table_questions").select("question_id", "question")
+    mentioned = profiles.mentioned_values(questions, "question", value_dictionary(spark, folder))
+    return mentioned.select("question_id", "column_name", "value", "papers")
+
+
+def table_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that answer each recorded request about the paper table, with follow-ups read in their context."""
+    data = Dataset(spark, folder)
+    questions = paper_requests.with_whole_requests(data.read("table_questions").drop("question"))
+    return paper_requests.with_answers(questions, data.read("papers"))
+
+
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different values each paper column has, which tells whether a dictionary is worth keeping."""
     return profiles.approximate_profile(Dataset(spark, folder).read("papers"))

@@ -29,6 +29,13 @@ CHUNK_CHANGES = f"{CHUNKS}, change_type string, commit_ts timestamp, commit_vers
 
 QUESTIONS = "query_id bigint, query_text string, filter_year string, query_vector array<float>"
 
+# A question about the paper table as a form. The two bounds are packed minutes, and whatever is unsaid is null.
+REQUEST_FIELDS = """
+    kind: string, paper_id: string, topic: string, author: string,
+    published_from: bigint, published_to: bigint, newest: int"""
+
+TABLE_QUESTIONS = f"question_id bigint, conversation_id bigint, question string, request struct<{REQUEST_FIELDS}>"
+
 AGENT_REQUESTS = """
     request_id string, received_at timestamp, messages array<struct<role: string, content: string>>,
     custom_inputs struct<session_id: string, request_id: string>,
@@ -61,6 +68,7 @@ BY_TABLE = {
     "indexed_chunks": INDEXED_CHUNKS,
     "chunk_changes": CHUNK_CHANGES,
     "questions": QUESTIONS,
+    "table_questions": TABLE_QUESTIONS,
     "agent_requests": AGENT_REQUESTS,
     "response_events": RESPONSE_EVENTS,
     "traces": TRACES,

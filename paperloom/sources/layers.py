@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paperloom.operators.joins import union_all, without_keys
+from paperloom.operators.joins import narrowed_to, union_all, without_keys
 from paperloom.sources import parquet
 from paperloom.sources.storage import Location
 
@@ -166,7 +166,7 @@ class LayeredStore:
 
 
 class KeyedTable:
-    """A single stored table with one row per key."""
+    """A single stored table whose rows are replaced by key."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]) -> None:
         self.store = LayeredStore(spark, root, {"rows": LayeredTable(schema, newest_wins(*keys))})
@@ -174,8 +174,16 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.store.read("rows")
 
+    def read_touched(self, column: str) -> DataFrame:
+        """The rows that share their value of a column with a row of the last upsert."""
+        *earlier, newest = self.store.layers("rows")
+        if not earlier:
+            return self.read()
+        touched = self.store.read_layer("rows", newest)
+        return narrowed_to(self.read(), touched, [column]).join(touched.select(column).distinct(), column, "left_semi")
+
     def upsert(self, rows: DataFrame) -> None:
-        """Add or replace one row per key. Doing it twice is the same as doing it once."""
+        """Put the rows in place of all stored ones with their keys. Doing it twice is the same as doing it once."""
         self.store.commit({"rows": rows})
 
     def replace(self, rows: DataFrame) -> None:

@@ -241,6 +241,10 @@ class AwkwardTables:
 
         return self.rows(45, question, "query_id", copies=False)
 
+    def table_questions(self) -> list[dict]:
+        texts = [None, "", "?!", "Is HTTP://host/1 stored?", "a b /store/a.pdf", " ".join(WORDS), *AWKWARD_TEXTS * 2]
+        return [{"question_id": -n, "conversation_id": -1, "question": text} for n, text in enumerate(texts, 1)]
+
     def agent_requests(self) -> list[dict]:
         def label() -> str | None:
             return self.pick(None, "", " ", "x")

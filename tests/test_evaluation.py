@@ -1,5 +1,7 @@
 """Judges and evaluation runs. Questions, answers and judge replies are made up for these tests."""
 
+from statistics import mean
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from paperloom.jobs.model_client import ModelClient
 from paperloom.models import prompts
 from paperloom.models.chat import FunctionModel
 from paperloom.operators.feedback import apply_score_mapping, judge_agreement
-from paperloom.plans.evaluation import guideline_judge, rubric_judge
+from paperloom.plans.evaluation import evaluate_examples, guideline_judge, rubric_judge
 from paperloom.sources.dataset import Dataset
+from paperloom.sources.files import read_questions
 from tests.comparing import assert_same_rows, rows, sql_rows, values
 from tests.datasets import NOON, frame
 
@@ -73,9 +76,10 @@ def test_an_evaluation_survives_a_failing_judge_and_can_be_repeated(spark, lake,
         evaluation.rule_scorer("short", lambda answer: F.length(answer) < 5),
         evaluation.guideline_scorer([prompts.POLITE_TONE], ModelClient(lake, FunctionModel("judge", judge))),
     ]
-    for _ in range(2):
+    examples = read_questions(spark, str(tmp_path))
+    for commit in ("earlier", "local"):
         scores = evaluation.evaluate(
-            lake, str(tmp_path), lambda asked: asked.withColumn("answer", F.col("question")), scorers
+            lake, examples, lambda asked: asked.withColumn("answer", F.col("question")), scorers, git_sha=commit
         )
     assert scores.count() == 8 and lake.table(tables.EVALUATION_ANSWERS).read().count() == 3
     assert values(
@@ -86,6 +90,35 @@ def test_an_evaluation_survives_a_failing_judge_and_can_be_repeated(spark, lake,
     ]
 
 
+def test_examples_with_and_without_outputs_are_scored_three_ways(spark, sample):
+    given = dict(row.values() for row in sql_rows("SELECT trace_id, outputs[1].text FROM traces", sample))
+    scores = rows(evaluate_examples(spark, sample))
+    readers = {
+        "word_count_check": lambda row: int(len((row["prediction"] or row["given_output"]).split()) < 350),
+        "escalation_handling": lambda row: {'{"result": "yes"}': 1, '{"result": "no"}': 0}.get(row["reply"]),
+        "escalation_quality": lambda row: int(row["reply"]) if row["reply"].isdigit() else None,
+    }
+    assert len(scores) == 3 * len(given)
+    for scorer, read in readers.items():
+        own = [row for row in scores if row["scorer"] == scorer]
+        assert {row["trace_id"]: row["given_output"] for row in own} == given
+        assert all((row["prediction"] is None) != (row["given_output"] is None) for row in own)
+        assert all(row["score"] == read(row) for row in own)
+        assert {row["reply"] is None for row in own} == {scorer == "word_count_check"}
+        usable = [row["score"] for row in own if row["score"] is not None]
+        assert len(set(usable)) > 1 and own[0]["mean_score"] == pytest.approx(mean(usable))
+
+
+def test_logging_a_later_part_of_a_run_counts_the_earlier_and_leaves_other_runs(spark, lake):
+    def log(*traces):
+        given = [{"trace_id": trace_id, "metadata": [("run_id", trace_id[0])]} for trace_id in traces]
+        return evaluation.log_recorded_runs(lake, frame(spark, "traces", given), ratings(spark))
+
+    log("a1", "b1")
+    assert set(values(log("b2"), "run_id", "examples")) == {("a", 1), ("b", 2)}
+    assert set(values(evaluation.metrics_table(lake).read_touched("run_id"), "run_id")) == {"b"}
+
+
 def test_logging_recorded_runs_again_doubles_nothing(spark, sample, lake):
     data = Dataset(spark, sample)
     first, second = (

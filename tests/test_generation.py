@@ -16,10 +16,12 @@ from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline, prompts
 from paperloom.models.chat import FunctionModel, RateLimited
 from paperloom.operators import tasks, tools
+from paperloom.operators.profiles import DICTIONARY_COLUMNS
 from paperloom.operators.tasks import CallLimits
 from paperloom.plans import agent, equivalent_sql, retrieval
 from paperloom.search.hybrid import HybridSearch
 from paperloom.search.keywords import ChunkTable
+from paperloom.search.ranking import SearchFilter
 from paperloom.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, rows, sql_rows, values
 from tests.datasets import NOON, frame, read_rows, write_dataset
@@ -130,6 +132,13 @@ def test_answers_cite_only_their_context(spark, sample):
     assert_same_rows(answers, sql_rows(equivalent_sql("question_contexts"), sample))
 
 
+def test_answers_about_the_last_paper_get_all_of_it_and_cite_no_other(spark, sample):
+    answers = rows(retrieval.latest_paper_answers(spark, sample))
+    for row in answers:
+        assert set(re.findall(r"\[(.*?)\]", row.pop("answer") or "")) == {row["paper_id"]} - {None}
+    assert_same_rows(answers, sql_rows(equivalent_sql("latest_paper_contexts"), sample))
+
+
 def test_answering_again_asks_only_for_missing_answers(spark, lake, tmp_path):
     search = HybridSearch(
         ChunkTable(frame(spark, "indexed_chunks", [{"id": "c", "paper_id": "p", "text": "hi broken"}]))
@@ -143,6 +152,10 @@ def test_answering_again_asks_only_for_missing_answers(spark, lake, tmp_path):
     assert values(second, "answer") == values(lake.table(tables.ANSWERS).read(), "answer") == ["BROKEN", "HI"]
     assert Echo(tmp_path / "second").calls() == ["broken"]
 
+    reworded = questions.replace("hi", "hi again")
+    third = generation.answer_questions(reworded, search, ModelClient(lake, Echo(tmp_path / "third")))
+    assert values(third, "answer") == ["BROKEN", "HI AGAIN"]
+
 
 def test_dispatch_checks_arguments_against_the_tools_schema(spark):
     given = [("double", '{"n": 2}'), ("double", '{ "n":2 }'), ("double", '{"n": "x"}'), ("double", None), (None, "{}")]
@@ -157,7 +170,9 @@ def test_dispatch_checks_arguments_against_the_tools_schema(spark):
 def scripted(messages):
     """Calls two tools at once and reports their results, unless told to fail or to go on for ever."""
     task, results = messages[1]["content"], [turn["content"] for turn in messages if turn["role"] == "tool"]
-    assert task != "fail" and DOUBLER.signature in messages[0]["content"]
+    assert task != "fail" and DOUBLER.spec in messages[0]["content"]
+    called = [turn["call_id"] for turn in messages if turn["role"] == "assistant"]
+    assert all(called) and called == [turn["call_id"] for turn in messages if turn["role"] == "tool"]
     if results and task != "endless":
         return " & ".join(results)
     return json.dumps({"tool_calls": [{"name": "double", "arguments": {"n": 21}}, {"name": "halve", "arguments": {}}]})
@@ -193,18 +208,67 @@ def papers():
     ]
 
 
-def test_the_table_tool_says_when_it_has_more_rows_or_none(spark, lake, papers):
-    tool = assistant.table_tool(frame(spark, "papers", papers), ModelClient(lake, offline.WRITER), shown_rows=1)
-    asked = ["Anything on cooking?", "How many papers?", "Papers on vector search?"]
-    calls = [{"tool_name": tool.name, "arguments": json.dumps({"question": question})} for question in asked]
-    results = tools.dispatch(frame(spark, "tool_name string, arguments string", calls), [tool])
-    assert [result for _, result in values(results, "arguments", "result")] == [
-        ["no_rows"],
-        ['{"papers":3}'],
-        ['{"paper_id":"mid","title":"Search by vector","published":202601010000}', prompts.MORE_ROWS_NOTICE],
+def results_of(spark, tool, *arguments):
+    calls = [{"n": n, "tool_name": tool.name, "arguments": json.dumps(given)} for n, given in enumerate(arguments)]
+    results = tools.dispatch(frame(spark, "n int, tool_name string, arguments string", calls), [tool])
+    return [result for _, result in values(results, "n", "result")]
+
+
+def test_the_table_tool_gives_the_total_and_any_page_of_its_rows(spark, lake, papers):
+    many = [papers[0] | {"paper_id": f"p{n}", "title": None, "published": n} for n in range(40)]
+    tool = assistant.table_tool(frame(spark, "papers", many), ModelClient(lake, offline.WRITER))
+    last = {"question": "Show the last 25 papers"}
+    pages = [last | {"rows": 25}, last | {"rows": 2**31 - 1, "offset": 20}, last | {"rows": 0, "offset": None}]
+    others = [{"question": "Anything on cooking?", "rows": 5}, last | {"rows": 5, "offset": "far"}]
+    total, lines = '{"total_rows":25}', [f'{{"paper_id":"p{n}","published":{n}}}' for n in range(39, 14, -1)]
+    expected = [[total, *lines], [total, *lines[20:]], [total], ["no_rows"], None]
+    assert results_of(spark, tool, *pages, *others) == expected
+
+
+@pytest.fixture
+def chunks():
+    texts = {"old_1": "vector vector search", "mid_1": "a vector among others", "mid_10": "ending", "mid_2": "inner"}
+    return [
+        dict(id=key, paper_id=key[:3], chunk_id=key[4:], text=text, year=2025 + key.startswith("mid"), month=1)
+        for key, text in texts.items()
     ]
 
 
+def test_the_agent_reads_the_newest_paper_on_a_topic_though_an_older_matches_best(spark, papers, chunks, tmp_path):
+    questions = [{"query_id": 1, "query_text": "Summarise the last paper on vector search."}]
+    folder = write_dataset(tmp_path, papers=papers, indexed_chunks=chunks, questions=questions)
+    [(steps, answer)] = values(agent.agent_answers(spark, folder), "tool_steps", "answer")
+    assert steps == 2 and set(re.findall(r"\[(.*?)\]", answer)) == {"mid"}
+    assert answer.index("among") < answer.index("inner") < answer.index("ending")
+
+
+def test_a_tool_call_can_filter_on_several_columns(spark, papers, chunks):
+    search = HybridSearch(ChunkTable(frame(spark, "indexed_chunks", chunks)), SearchFilter.on("year", "month"))
+    find, _ = assistant.latest_paper_tools(search, frame(spark, "papers", papers))
+    filters = [{}, {"year": 2025, "month": 1}, {"year": 2025, "month": 2}]
+    found = results_of(spark, find, *[{"topic": "vector"} | wanted for wanted in filters])
+    assert [[json.loads(line)["paper_id"] for line in result] for result in found] == [["mid"], ["old"], []]
+
+
+def test_a_stopped_run_of_the_agent_goes_on_and_an_ended_one_starts_anew(spark, lake):
+    steps = []
+
+    class Stopping(ChatAgent):
+        def think(self, step, waiting, history):
+            steps.append(step)
+            if steps == [1, 3]:
+                raise InterruptedError
+            return super().think(step, waiting, history)
+
+    chat = Stopping(ModelClient(lake, FunctionModel("scripted", scripted)), [DOUBLER])
+    questions = frame(spark, "question string", [{"question": "once"}])
+    with pytest.raises(InterruptedError):
+        assistant.ask_agent(questions, chat)
+    for _ in range(2):
+        assert values(assistant.ask_agent(questions, chat), "status") == ["answered"]
+    assert steps == [1, 3, 3, 1, 3]
+
+
 def test_the_agent_answers_from_both_of_its_tools(spark, papers, tmp_path):
     asked = ["Papers on vector?", "Papers on vector?", "Cooking?", " ", None]
     chunks = [{"id": "c", "paper_id": "indexed", "text": "a vector"}, {"id": "d", "paper_id": "", "text": ""}]
@@ -225,12 +289,15 @@ def test_questions_and_follow_ups_about_the_paper_table(spark, lake, papers):
         ["How many papers are about cooking?"],
         ["Anything on cooking?"],
         [" "],
+        ["Who wrote HTTP://host/new.pdf?"],
     ]
     asked = [{"n": n, "query_text": turns[-1], "earlier": turns[:-1]} for n, turns in enumerate(conversations)]
+    stored = frame(spark, "papers", [paper | {"pdf_url": f"http://host/{paper['paper_id']}.pdf"} for paper in papers])
     answers = generation.answer_table_questions(
         frame(spark, "n int, query_text string, earlier array<string>", asked),
-        frame(spark, "papers", papers * 2),
+        stored.union(stored),
         ModelClient(lake, offline.WRITER),
+        monitoring.store_value_dictionary(lake, stored, DICTIONARY_COLUMNS),
     )
     assert values(answers, "n", "status", "paper_id", "author", "papers") == [
         (0, "answered", "mid", None, None),
@@ -242,6 +309,7 @@ def test_questions_and_follow_ups_about_the_paper_table(spark, lake, papers):
         (4, "answered", None, None, 0),
         (5, "no_rows", None, None, None),
         (6, "not_understood", None, None, None),
+        (7, "answered", None, "Bo", 1),
     ]
 
 

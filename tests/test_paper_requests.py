@@ -6,47 +6,91 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from paperloom.operators.paper_requests import REQUEST_FIELDS, SHOWN, answer_requests
-from tests.comparing import assert_same_rows, rows
+from paperloom.operators import paper_requests
+from paperloom.operators.paper_requests import KINDS, answer_requests
+from paperloom.plans.statistics import table_conversations
+from paperloom.schemas import REQUEST_FIELDS
+from paperloom.session import materialize
+from tests.comparing import assert_same_rows, metric_total, rows
 from tests.datasets import frame, read_rows
 
 NO_VALUES = dict.fromkeys(["paper_id", "title", "published", "author", "papers"])
 
 
 def words(*texts):
-    return set(re.findall(r"[^\W_]+", " ".join(text or "" for text in texts).lower()))
+    return re.findall(r"[^\W_]+", " ".join(text or "" for text in texts).lower())
+
+
+def current_papers(sample):
+    stored = sorted(read_rows(sample, "papers"), key=lambda paper: (paper["processed"], paper["ingest_ts"]))
+    return list({paper["paper_id"]: paper for paper in stored}.values())
+
+
+def fits(request, paper):
+    names = [words(name) for name in paper["authors"] or []]
+    since, until = request["published_from"], request["published_to"]
+    return (
+        set(words(request["topic"])) <= set(words(paper["title"], paper["summary"]))
+        and words(request["author"]) in [[], *names, *([word] for name in names for word in name)]
+        and request["paper_id"] in (None, paper["paper_id"], paper["pdf_url"], paper["volume_path"])
+        and (since is until is None or (since or 0) <= (paper["published"] or -1) <= (until or 10**12))
+    )
 
 
 def answered_by_hand(request, papers):
-    matching = [
-        paper
-        for paper in papers
-        if words(request["topic"]) <= words(paper["title"], paper["summary"])
-        and request["author"] in [None, *(paper["authors"] or [])]
-        and request["year"] in (None, paper["published"] and paper["published"] // 10**8)
-    ]
+    matching = [paper for paper in papers if fits(request, paper)]
     selected = sorted(matching, key=lambda paper: (-(paper["published"] or 0), paper["paper_id"]))[: request["newest"]]
-    if request["show"] == "count":
+    if request["kind"] == "count":
         return [{"papers": len(selected)}]
-    if request["show"] == "papers":
+    if request["kind"] == "papers":
         return [{name: paper[name] for name in ("paper_id", "title", "published")} for paper in selected]
     written = Counter(name for paper in selected for name in set(paper["authors"] or []) - {None})
     return [{"author": name, "papers": count} for name, count in written.items()]
 
 
+def as_requests(spark, requests):
+    return frame(spark, REQUEST_FIELDS, requests).select(F.struct("*").alias("request"))
+
+
 def test_every_combination_of_fields_selects_the_right_papers(spark, sample):
-    stored = sorted(read_rows(sample, "papers"), key=lambda paper: (paper["processed"], paper["ingest_ts"]))
-    current = list({paper["paper_id"]: paper for paper in stored}.values())
+    current = current_papers(sample)
     [(busiest, _)] = Counter(name for paper in current for name in paper["authors"] or [] if name).most_common(1)
     choices = {
-        "show": SHOWN,
+        "kind": KINDS,
+        "paper_id": [None, "http://host/1"],
         "topic": [None, "?", "THE of the", "unheard"],
-        "author": [None, busiest],
-        "year": [None, 2026],
+        "author": [None, f" {busiest.upper()}", busiest.split()[-1]],
+        "published_from": [None, 202601010000],
+        "published_to": [None, 202512312359, 202601010000],
         "newest": [None, 1, 3],
     }
     requests = [dict(zip(choices, chosen)) for chosen in itertools.product(*choices.values())]
 
-    asked = frame(spark, REQUEST_FIELDS, requests * 2).select(F.struct("*").alias("request"))
+    answers = answer_requests(as_requests(spark, requests * 2), frame(spark, "papers", read_rows(sample, "papers")))
     expected = [{"request": each} | NO_VALUES | row for each in requests for row in answered_by_hand(each, current)]
-    assert_same_rows(rows(answer_requests(asked, frame(spark, "papers", stored))), expected)
+    assert_same_rows(rows(answers), expected)
+
+
+def test_requests_without_a_topic_are_not_paired_with_all_papers(spark, sample, monkeypatch):
+    kept, papers = [], current_papers(sample)
+    monkeypatch.setattr(paper_requests, "materialize", lambda rows: kept.append(materialize(rows)) or kept[-1])
+    requests = [{"kind": "papers", "newest": 2, "published_to": 202603010000 + n} for n in range(50)]
+    requests += [{"kind": "count", "published_from": n} for n in range(50)]
+    answers = answer_requests(as_requests(spark, requests), frame(spark, "papers", papers))
+    assert len(answers.collect()) == 150
+    assert max(rows.count() for rows in kept) == len(papers) + 2 * len(requests)
+    assert metric_total(answers, "Exchange", "recordsRead") < 10 * len(papers)
+
+
+def test_follow_ups_inherit_what_they_leave_unsaid(spark, sample):
+    papers, said, expected = current_papers(sample), {}, []
+    for question in sorted(read_rows(sample, "table_questions"), key=lambda question: question["question_id"]):
+        stated = {name: value for name, value in (question["request"] or {}).items() if value is not None}
+        said[question["conversation_id"]] = whole = said.get(question["conversation_id"], {}) | stated
+        request = dict.fromkeys(question["request"] or {}) | whole | {"kind": whole.get("kind", "").lower()}
+        results = [{"status": "not_understood"}]
+        if stated and request["kind"] in KINDS and whole.get("newest", 1) > 0:
+            results = answered_by_hand(request, papers) or [{"status": "no_rows"}]
+        defaults = {"question_id": question["question_id"], "status": "answered"} | NO_VALUES
+        expected += [defaults | row for row in results]
+    assert_same_rows(rows(table_conversations(spark, sample).drop("conversation_id", "request")), expected)

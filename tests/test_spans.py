@@ -7,6 +7,9 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from paperloom.jobs.judging import judge_efficiency
+from paperloom.jobs.model_client import ModelClient
+from paperloom.models.chat import FunctionModel
 from paperloom.jobs.monitoring import ordered_spans_table, store_traces
 from paperloom.operators.span_tree import span_ancestry
 from paperloom.operators.spans import own_times
@@ -80,3 +83,15 @@ def test_the_efficiency_judge_reads_every_span(spark, sample, either_plan):
     assert sum(row["spans"] for row in rated) == len(sql_rows("SELECT DISTINCT trace_id, span_id FROM spans", sample))
     assert all(row["rated_pages"] == row["pages"] for row in rated)
     assert "optimal" not in {row["rating"] for row in rated if row["repeated_calls"]}
+
+
+def test_only_a_wholly_read_trace_is_rated_and_the_judge_combines_its_pages(spark, lake):
+    def reply(messages):
+        prompt = messages[0]["content"]
+        return "?" if "garbled" in prompt else "acceptable" if '"optimal":3' in prompt else "optimal"
+
+    outputs = {"short": ["fine"], "long": ["fine"] * 3, "partly": ["fine", "garbled", "fine"]}
+    spans = [span(n, None, outputs=text) | {"trace_id": key} for key in outputs for n, text in enumerate(outputs[key])]
+    rated = judge_efficiency(frame(spark, "spans", spans), ModelClient(lake, FunctionModel("judge", reply)), 100)
+    ratings = {row["trace_id"]: row["rating"] for row in rows(rated)}
+    assert ratings == {"short": "optimal", "long": "acceptable", "partly": None}
