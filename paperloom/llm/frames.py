@@ -27,6 +27,14 @@ def unpacked(frame: DataFrame, *added: str) -> DataFrame:
     return frame.select(*[F.col("row")[name].alias(name) for name in own], *added)
 
 
+def thinned(frame: DataFrame, draw: Column, rows: int) -> DataFrame:
+    """About so many rows, or all if there are fewer: those with the smallest values of the 64-bit hash ``draw``.
+
+    A sort with a limit would bring that many rows of every partition into one task. This counts the frame instead.
+    """
+    return frame.where(draw / 2.0**64 + 0.5 <= rows / max(frame.count(), 1))
+
+
 def hash_slice(spark: SparkSession, digest: str) -> Column:
     """The leading bits of a 64-bit hash: enough of them for each task to get several slices."""
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
