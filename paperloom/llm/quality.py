@@ -85,8 +85,10 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
         return F.struct(number.alias("line"), rules.failure(line).alias("rule"), line.alias("text"))
 
     split = with_opaque_column(packed(documents), "words", words_of(text))
+    # Apart from any lambda the sort is compiled, which makes it twice as fast.
+    split = with_opaque_column(split, "windows", _sorted_windows(words))
+    split = with_opaque_column(split, "n_repeat_words", _words_in_repeats(F.col("windows")))
     split = with_opaque_column(split, "lines", F.transform(F.split(text, "\n"), judged))
-    split = with_opaque_column(split, "n_repeat_words", _words_in_repeats(words).cast("long"))
 
     worded = F.filter(lines["text"], lambda line: line.rlike(WORD))
     failed = F.filter(lines, lambda line: line["rule"].isNotNull())
@@ -107,20 +109,23 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     return unpacked(split.withColumns(added), *added)
 
 
-def _words_in_repeats(words: Column) -> Column:
-    """How many words lie in a three-word window that the text has twice or more. Sorting brings these together."""
+def _sorted_windows(words: Column) -> Column:
+    """Each three consecutive words with their ``place``, equal ones next to each other. Null if there are none."""
     count = F.size(words) - 2
     columns = [F.slice(words, offset + 1, count).alias(f"word{offset}") for offset in range(3)]
-    windows = F.sort_array(F.arrays_zip(*columns, F.sequence(F.lit(0), count - 1).alias("place")))
+    return F.when(count > 0, F.sort_array(F.arrays_zip(*columns, F.sequence(F.lit(0), count - 1).alias("place"))))
 
+
+def _words_in_repeats(windows: Column) -> Column:
     def equal(one: Column, other: Column) -> Column:
         return (one["word2"] == other["word2"]) & (one["word1"] == other["word1"]) & (one["word0"] == other["word0"])
 
-    def repeated(ranked: Column) -> Column:
-        return F.filter(ranked, lambda own, at: equal(own, F.get(ranked, at - 1)) | equal(own, F.get(ranked, at + 1)))
+    def places_of_both(own: Column, at: Column) -> Column:
+        before = F.get(windows, at - 1)
+        return F.when(equal(own, before), F.array([one["place"] + word for one in (own, before) for word in range(3)]))
 
-    covered = F.transform(let(windows, repeated)["place"], lambda place: F.array(place, place + 1, place + 2))
-    return F.when(count > 0, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+    covered = F.array_distinct(F.flatten(F.array_compact(F.transform(windows, places_of_both))))
+    return F.coalesce(F.array_size(covered), F.lit(0))
 
 
 def _any_of(phrases: tuple[str, ...]) -> str:
