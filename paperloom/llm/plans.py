@@ -154,3 +154,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = apply_quality_rules(read_table(spark, folder, "documents").select("doc_id", "text"))
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *measures, "base_failed", "kept", "lost_share", "failed_lines")
+
+
+REPORTS = (
+    exact_top_k,
+    url_verdicts,
+    secret_findings,
+    near_duplicates,
+    toxicity_scores,
+    token_digests,
+    source_mix,
+    balanced_shards,
+    repeated_passages,
+    quality_verdicts,
+)

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+from paperloom.llm.__main__ import main
 from paperloom.llm.plans import quality_verdicts
 from paperloom.llm.quality import apply_quality_rules
 from tests.comparing import executed_plan, rows
@@ -73,5 +74,10 @@ def test_verdicts_agree_with_the_labels(spark, large_sample):
     assert outcomes[0, True] < 0.1 * outcomes[0, False]
 
 
+def test_the_command_line_writes_the_report(spark, tmp_path):
+    main(["quality_verdicts", write_documents(tmp_path, ["too short"]), str(tmp_path / "report.parquet")])
+    assert read_column(tmp_path, "report", "kept") == [False]
+
+
 def test_no_documents(spark, no_documents):
     assert quality_verdicts(spark, no_documents).isEmpty()
