@@ -9,10 +9,10 @@ from typing import Literal, NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.llm.frames import let, packed, unpacked
+from paperloom.llm.frames import let, packed, thinned, unpacked
 from paperloom.session import materialize
 
 # Words that mark a host as one of gambling, adult content, pill selling, spam or advertising.
@@ -33,7 +33,7 @@ _SUFFIXES = {
 }
 _FOLDS = 5
 _PRIOR_URLS = 2.0
-_URLS_PER_TASK = 25_000
+_URLS_PER_TASK = 10_000
 
 
 class Rule(NamedTuple):
@@ -76,16 +76,16 @@ class UrlModel:
         Rows with a null are ignored, and a URL with both labels is blocked. If only one label occurs, every URL
         gets that one; if none does, every URL is allowed.
         """
-        different = labelled.select("url", "blocked").dropna().groupBy("url")
-        examples = different.agg(F.max("blocked").cast("double").alias("label"))
-        examples = materialize(_with_parts(examples.orderBy(F.xxhash64("url"), "url").limit(max_examples)))
+        draw, fold = F.xxhash64("url"), F.pmod(F.hash("url"), F.lit(_FOLDS))
+        different = thinned(labelled.select("url", "blocked").dropna(), draw, 2 * max_examples).groupBy("url")
+        examples = different.agg(F.max("blocked").cast("double").alias("label"), fold.alias("fold"))
+        examples = materialize(_with_parts(examples.orderBy(draw, "url").limit(max_examples)))
         count, block_rate = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-        by_suffix = examples.unpivot("label", list(_SUFFIXES), "kind", "suffix").groupBy("kind", "suffix")
-        suffix_counts = materialize(by_suffix.agg(F.count("*").alias("seen"), F.sum("label").alias("blocked")))
+        suffix_counts = materialize(_suffix_counts(examples))
         if block_rate in (0.0, 1.0):
             return cls(None, suffix_counts, block_rate)
-        training = _with_counts_of_other_folds(examples).select("url", "label", _features(block_rate))
-        training = materialize(training.repartition(count // _URLS_PER_TASK + 1).sortWithinPartitions("url"))
+        spread = examples.repartition(count // _URLS_PER_TASK + 1).sortWithinPartitions("url")
+        training = materialize(_with_features(spread, suffix_counts, block_rate).select("label", "features"))
         return cls(GBTClassifier(maxIter=trees, maxDepth=depth, seed=0).fit(training), suffix_counts, block_rate)
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
@@ -103,11 +103,8 @@ class UrlModel:
     def _scored(self, urls: DataFrame) -> DataFrame:
         if self.trees is None:
             return urls.withColumn("block_score", F.lit(self.block_rate))
-        for kind in _SUFFIXES:
-            counts = self.suffix_counts.where(F.col("kind") == kind).drop("kind")
-            # There is at most one suffix of a kind for each of the bounded examples.
-            urls = urls.join(F.broadcast(counts.toDF(kind, f"{kind}_seen", f"{kind}_blocked")), kind, "left")
-        scored = self.trees.transform(urls.select("*", _features(self.block_rate)))
+        in_no_fold = urls.withColumn("fold", F.lit(_FOLDS))
+        scored = self.trees.transform(_with_features(in_no_fold, self.suffix_counts, self.block_rate))
         return scored.withColumn("block_score", vector_to_array(F.col("probability"))[1])
 
 
@@ -127,15 +124,20 @@ def _with_parts(urls: DataFrame) -> DataFrame:
     return split.withColumns({kind: F.xxhash64(suffix) for kind, suffix in suffixes.items()})
 
 
-def _with_counts_of_other_folds(examples: DataFrame) -> DataFrame:
-    """Suffix statistics that leave an example's own fold out, so that they do not give its label away."""
-    fold = F.pmod(F.hash("url"), F.lit(_FOLDS))
-    counts = {
-        f"{kind}_{name}": total.over(Window.partitionBy(kind)) - total.over(Window.partitionBy(kind, fold))
-        for kind in _SUFFIXES
-        for name, total in (("seen", F.count("*")), ("blocked", F.sum("label")))
-    }
-    return examples.withColumns(counts)
+def _suffix_counts(examples: DataFrame) -> DataFrame:
+    """For each suffix and ``fold``, the examples of all other folds, so that no feature gives a label away."""
+    by_fold = examples.unpivot(["label", "fold"], list(_SUFFIXES), "kind", "suffix").withColumnRenamed("fold", "own")
+    others = by_fold.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(_FOLDS + 1))), F.col("own"))))
+    return others.groupBy("kind", "suffix", "fold").agg(F.count("*").alias("seen"), F.sum("label").alias("blocked"))
+
+
+def _with_features(urls: DataFrame, suffix_counts: DataFrame, block_rate: float) -> DataFrame:
+    for kind in _SUFFIXES:
+        counts = suffix_counts.where(F.col("kind") == kind).drop("kind")
+        # Each of the bounded examples has one suffix of a kind.
+        counts = F.broadcast(counts.toDF(kind, "fold", f"{kind}_seen", f"{kind}_blocked"))
+        urls = urls.join(counts, [kind, "fold"], "left")
+    return urls.select("*", _features(block_rate))
 
 
 def _features(block_rate: float) -> Column:
