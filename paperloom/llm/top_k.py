@@ -8,7 +8,7 @@ value, a last round lets through what reaches it. No score is sorted or shuffled
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,6 +23,7 @@ from paperloom.session import materialize, ship_package
 _BIN_BITS = 10
 _BINS = 1 << _BIN_BITS
 _SCORE_BITS = 62
+_SCORES_AT_ONCE = 1 << 20
 _NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -33,25 +34,37 @@ def quantized(vector: Column, scale: int = 256) -> Column:
     return F.when(is_finite, F.transform(doubles, lambda x: F.floor(x * scale)))
 
 
-def highest_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, query_block: int = 512, candidate_block: int = 4096
-) -> DataFrame:
+def highest_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block: int = 8192) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id, rank, vec_id, score``.
 
     Both frames have ``vec_id`` and an integer array ``vector``. A query never finds its own id, and ties go to the
     smaller id. Rows with a null id, vector or component take no part, and of rows with one id the greatest vector
     counts. A shorter vector is filled up with zeros. A pair whose score is beyond 2^62 either way is left out.
+
+    Up to one ``block`` of queries is sent to the candidates where they lie. More meet them in a grid of such blocks.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_package(queries.sparkSession)
     queries, query_count, query_norm = _measured(queries)
     candidates, candidate_count, candidate_norm = _measured(candidates)
-    blocks = {"row": query_count // query_block + 1, "column": candidate_count // candidate_block + 1}
+    blocks = {"row": query_count // block + 1, "column": candidate_count // block + 1}
 
     def in_tiles(asking: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        tiles = _dealt(asking, "row", "column", blocks).cogroup(_dealt(candidates, "column", "row", blocks))
-        return tiles.applyInArrow(lambda left, right: kernel(left, right), schema)
+        def tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            step = _SCORES_AT_ONCE // (len(offered) + _BINS) + 1
+            return pa.concat_tables(kernel(asked.slice(at, step), offered) for at in range(0, len(asked) or 1, step))
+
+        if query_count > block:
+            grid = _dealt(asking, "row", "column", blocks).cogroup(_dealt(candidates, "column", "row", blocks))
+            return grid.applyInArrow(tile, schema)
+        shared = asking.sparkSession.sparkContext.broadcast(asking.toArrow())
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from tile(shared.value, pa.table(batch)).combine_chunks().to_batches()
+
+        return candidates.mapInArrow(scan, schema)
 
     # By Cauchy-Schwarz every score lies within 2^bits of zero. A query's k-th score lies in [floor, floor + 2^shift).
     bits = min(math.ceil(query_norm * candidate_norm * (1 + 1e-9)).bit_length(), _SCORE_BITS)

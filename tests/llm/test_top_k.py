@@ -29,7 +29,7 @@ def search(spark, queries: list[tuple], candidates: list[tuple], k: int, **block
 def test_many_tiles_give_what_sorting_all_scores_gives(spark, largest):
     draw = random.Random(largest)
     vectors = [(number - 9, [draw.randint(-largest, largest) for _ in range(6)]) for number in range(300)]
-    found = search(spark, vectors[::10], vectors, k=7, query_block=16, candidate_block=80)
+    found = search(spark, vectors[::10], vectors, k=7, block=16)
     assert found == brute_force(vectors[::10], vectors, 7)
 
 
