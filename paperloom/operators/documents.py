@@ -10,8 +10,8 @@ from paperloom.operators.joins import with_opaque_column
 from paperloom.session import materialize
 
 TEXT_TYPE = "text"
-ELEMENT_FIELDS = "id: string, type: string, content: string"
-ELEMENTS = f"array<struct<{ELEMENT_FIELDS}>>"
+ELEMENT = "struct<id: string, type: string, content: string>"
+ELEMENTS = f"array<{ELEMENT}>"
 
 # Why a document gives no chunk. The first two mean that the parser's output itself is broken.
 MISSING, MALFORMED, NO_ELEMENTS, NO_TEXT = "missing", "malformed", "no_elements", "no_text"
@@ -26,17 +26,18 @@ def decode_documents(documents: DataFrame) -> DataFrame:
     if "elements" in documents.columns:
         return documents
     tree = json_text.typed_object("parsed_content", f"document: struct<elements: {ELEMENTS}>")
-    typed, elements = F.col("_typed"), F.col("elements")
+    typed, salvaged, elements = F.col("_typed"), F.col("_salvaged"), F.col("elements")
+    has_other_shape = typed.isNull() & json_text.is_object("parsed_content")
     reason = (
         F.when(F.col("parsed_content").isNull(), MISSING)
-        .when(typed.isNull() & ~json_text.is_object("parsed_content"), MALFORMED)
+        .when(typed.isNull() & salvaged.isNull(), MALFORMED)
         .when(elements.isNull() | (F.size(elements) == 0), NO_ELEMENTS)
         .when(~F.array_contains(elements["type"], TEXT_TYPE).eqNullSafe(True), NO_TEXT)
     )
     return (
         documents.transform(with_opaque_column, "_typed", tree)
-        .transform(with_opaque_column, "_salvaged", F.when(typed.isNull(), _salvaged_elements("parsed_content")))
-        .withColumn("elements", F.coalesce(typed["document"]["elements"], "_salvaged"))
+        .transform(with_opaque_column, "_salvaged", F.when(has_other_shape, _salvaged_elements("parsed_content")))
+        .withColumn("elements", F.coalesce(typed["document"]["elements"], salvaged))
         .withColumn("reason", reason)
         .drop("_typed", "_salvaged")
     )
@@ -50,10 +51,10 @@ def decoded_once(documents: DataFrame) -> DataFrame:
 
 
 def _salvaged_elements(text: str) -> Column:
-    """The elements of a list that holds other things too. Variants refuse a repeated key; raw texts do not."""
-    as_variants = F.try_variant_get(json_text.loose_object(text, ["document"])["document"], "$.elements", ELEMENTS)
-    raw = json_text.typed_object(text, "document: struct<elements: array<string>>")["document"]["elements"]
-    return F.coalesce(as_variants, F.transform(raw, lambda element: json_text.typed_object(element, ELEMENT_FIELDS)))
+    """The elements in sound JSON whose list holds other things too. Variants refuse a repeated key; texts do not."""
+    as_variants = F.try_variant_get(F.try_parse_json(text), "$.document.elements", ELEMENTS)
+    as_texts = F.from_json(text, "document struct<elements: array<string>>")["document"]["elements"]
+    return F.coalesce(as_variants, F.transform(as_texts, lambda element: F.from_json(element, ELEMENT)), F.array())
 
 
 def rejected_documents(documents: DataFrame) -> DataFrame:
