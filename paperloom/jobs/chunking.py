@@ -24,7 +24,7 @@ from paperloom.operators.joins import broadcast_if_small, narrowed_to, union_all
 from paperloom.operators.lengths import chunk_lengths
 from paperloom.operators.papers import paper_metadata
 from paperloom.operators.parsing import EMPTY_FILE, Parser, parse_plain_text
-from paperloom.session import materialize
+from paperloom.session import materialize, side_by_side
 from paperloom.sources.files import empty_files, many_files, read_binary_files, read_document_files
 from paperloom.sources.lake import Lake
 from paperloom.sources.layers import LayeredStore, LayeredTable
@@ -47,8 +47,11 @@ def parse_folder(lake: Lake, folder: str, batch: int, parser: Parser = parse_pla
         parsed = materialize(parser(files).hint("rebalance", "path"))
     empty = empty_files(lake.spark, folder).withColumn("error", F.lit(EMPTY_FILE))
     unreadable = parsed.select("path", "error").dropna().unionByName(empty)
-    lake.table(UNREADABLE_FILES).replace_partition(unreadable, batch)
-    documents.append(parsed.where(F.col("error").isNull()).withColumn("processed", F.lit(batch)))
+    side_by_side(
+        lake.spark,
+        lambda: lake.table(UNREADABLE_FILES).replace_partition(unreadable, batch),
+        lambda: documents.append(parsed.where(F.col("error").isNull()).withColumn("processed", F.lit(batch))),
+    )
 
 
 def batches_of(rows: DataFrame) -> list[int]:
@@ -85,9 +88,12 @@ def documents_with_ids(lake: Lake, batch: int | None = None) -> DataFrame:
 def store_chunks(lake: Lake, batch: int, documents: DataFrame, metadata: DataFrame) -> None:
     """Write a batch's chunks, in place of any it had, and quarantine the documents that give none."""
     documents = decoded_once(documents)
-    lake.table(QUARANTINED_DOCS).replace_partition(rejected_documents(documents), batch)
     next_version(lake, [batch])
-    lake.table(CHUNKS).replace_partition(enriched_chunks(documents, metadata), batch)
+    side_by_side(
+        lake.spark,
+        lambda: lake.table(QUARANTINED_DOCS).replace_partition(rejected_documents(documents), batch),
+        lambda: lake.table(CHUNKS).replace_partition(enriched_chunks(documents, metadata), batch),
+    )
 
 
 def backfill_chunks(lake: Lake) -> None:

@@ -21,7 +21,7 @@ from paperloom.search.approximate import CellIndex
 from paperloom.search.keywords import Corpus, keyword_hits
 from paperloom.search.nearest import as_queries, vector_hits
 from paperloom.search.ranking import NO_FILTER, SearchFilter, best_hits, comparable
-from paperloom.session import materialize
+from paperloom.session import materialize, side_by_side
 
 # Scores a candidate from its ``query_text`` and any columns of its chunk; higher is better.
 Reranker = Callable[[Column], Column]
@@ -99,8 +99,12 @@ class HybridSearch:
         return latest.select("query_id", "paper_id", "title", "published", "best_rank", "hits")
 
     def _candidates(self, questions: DataFrame) -> DataFrame:
-        by_keyword = keyword_hits(questions, self.corpus, self.candidates, self.search_filter)
-        lists = {"vector_rank": self._by_vector(questions), "keyword_rank": by_keyword}
+        by_vector, by_keyword = side_by_side(
+            questions.sparkSession,
+            lambda: self._by_vector(questions),
+            lambda: keyword_hits(questions, self.corpus, self.candidates, self.search_filter),
+        )
+        lists = {"vector_rank": by_vector, "keyword_rank": by_keyword}
         score = sum(F.coalesce(1.0 / (F.col(rank) + FUSION_OFFSET), F.lit(0.0)) for rank in lists)
         return (
             union_all(hits.select("query_id", "id", F.col("rank").alias(rank)) for rank, hits in lists.items())

@@ -16,7 +16,7 @@ from paperloom.schemas import CHUNK_COLUMNS, INDEXED_CHUNKS
 from paperloom.search.keywords import ChunkTable, TermView
 from paperloom.search.postings import WHOLE_CHUNK, corpus_size, postings, term_counts, term_statistics
 from paperloom.search.ranking import SearchFilter
-from paperloom.session import materialize
+from paperloom.session import materialize, side_by_side
 from paperloom.sources import parquet
 from paperloom.sources.layers import LayeredStore, LayeredTable, counts_add_up, newest_wins
 from paperloom.sources.storage import Location
@@ -166,11 +166,14 @@ class SearchIndex:
 
     def _start_from(self, layer: str, with_keywords: bool, **properties: object) -> None:
         entries = self.store.read_layer("entries", layer)
-        clash = entries.groupBy("id").count().where(F.col("id").isNull() | (F.col("count") > 1)).first()
+        clashes = entries.groupBy("id").count().where(F.col("id").isNull() | (F.col("count") > 1))
+        texts = parquet.spread(entries, layer).where(~F.col("live").eqNullSafe(False))
+        signed = texts.select("id", "text", F.lit(1).alias("sign"))
+        clash, layers = side_by_side(
+            self.store.spark, clashes.first, lambda: self._keyword_layers(signed) if with_keywords else {}
+        )
         if clash:
             raise ValueError(f"chunk ids must be unique and not null, but {clash['count']} chunks have {clash['id']!r}")
-        texts = parquet.spread(entries, layer).where(~F.col("live").eqNullSafe(False)).select("id", "text")
-        layers = self._keyword_layers(texts.withColumn("sign", F.lit(1))) if with_keywords else {}
         self.store.commit({"entries": layer, **layers}, model=self.embedder.name, **properties)
 
     def _effective_updates(self, winners: DataFrame) -> DataFrame:

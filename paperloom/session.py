@@ -7,10 +7,12 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.sources.storage import Location
@@ -82,6 +84,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of steps that do not depend on each other. Their jobs share the cluster instead of taking turns."""
+    ship_package(spark)
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, also where executors do not have it installed."""
     context = spark.sparkContext
