@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from pathlib import Path
@@ -22,7 +23,7 @@ from paperloom.operators.parsing import Block, layout_parser
 from paperloom.operators.tasks import CallLimits
 from paperloom.sources.fetch import Fetcher, HttpFetcher, Response
 from paperloom.sources.lake import Lake
-from tests.comparing import values
+from tests.comparing import executed_plan, values
 from tests.datasets import document, frame
 
 MONDAY, TUESDAY = 202603020500, 202603030500
@@ -131,6 +132,14 @@ def test_the_next_days_run_finishes_a_crashed_one(ingest):
     assert_monday_is_complete(ingest)
 
 
+def test_unfinished_work_is_sought_in_the_partitions_of_open_batches_only(ingest):
+    ingest.run(MONDAY)
+    ingest.download_new(TUESDAY)
+    assert ingest._state().properties["open_batches"] == [TUESDAY]
+    scans = [step for step in executed_plan(ingest._unfinished([MONDAY])).splitlines() if "FileScan" in step]
+    assert len(scans) == 2 and all(re.search(rf"PartitionFilters: \[[^]]*= {MONDAY}", step) for step in scans)
+
+
 def test_backfill_and_reconciliation_know_ids_that_hold_a_slash(ingest):
     ingest.run(MONDAY)
     chunking.backfill_chunks(ingest.lake)
