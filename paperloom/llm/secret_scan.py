@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.llm.frames import let
+from paperloom.llm.frames import let, thinned
+from paperloom.session import materialize
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
@@ -92,23 +93,21 @@ class SecretScanner:
 
     def redact(self, documents: DataFrame, marker: str = "[SECRET]") -> DataFrame:
         """Put the marker in place of each stretch of ``text`` that secrets cover. Other texts, and nulls, stay."""
-        text = F.col("text")
+        text = F.make_valid_utf8("text")
         redacted = let(self.spans(text), lambda spans: F.when(F.size(spans) > 0, _cut_out(text, spans, marker)))
-        return documents.withColumn("text", F.coalesce(redacted, text))
+        return documents.withColumn("text", F.coalesce(redacted, "text"))
 
 
-def samples_from_corpus(documents: DataFrame, max_documents: int = 2_000, max_phrases: int = 20_000) -> DataFrame:
+def samples_from_corpus(documents: DataFrame, texts: int = 2_000, phrases: int = 5_000) -> DataFrame:
     """Labelled samples for ``SecretScanner.fit`` in the corpus's own languages, where no reviewed ones exist.
 
-    Up to ``max_phrases`` phrases of three words are drawn from up to ``max_documents`` documents. Each is written as
+    About so many ``phrases`` of three words are drawn by hash from about so many ``texts``. Each is written as
     identifiers, paths and ruled lines are, and its digest as keys are.
     """
-    drawn = documents.select(F.xxhash64("text").alias("draw")).distinct().orderBy("draw").limit(max_documents)
-    last_draw = drawn.agg(F.max("draw")).first()[0]
-    texts = documents.where(F.xxhash64("text") <= F.lit(last_draw))
     three_words = F.lit(r"(?<!\S)[A-Za-z]{1,20} [A-Za-z]{1,20} [A-Za-z]{1,20}(?!\S)")
-    phrases = texts.select(F.explode(F.regexp_extract_all("text", three_words, 0)).alias("phrase")).distinct()
-    phrases = phrases.orderBy(F.xxhash64("phrase"), "phrase").limit(max_phrases)
+    drawn = thinned(documents, F.xxhash64("text"), texts)
+    found = drawn.select(F.explode(F.regexp_extract_all("text", three_words, 0)).alias("phrase")).distinct()
+    found = materialize(found.repartition(documents.sparkSession.sparkContext.defaultParallelism))
 
     phrase, number = F.col("phrase"), F.crc32("phrase").cast("string")
     digest = F.sha2(phrase, 256)
@@ -128,7 +127,7 @@ def samples_from_corpus(documents: DataFrame, max_documents: int = 2_000, max_ph
         for is_random, tokens in ((False, ordinary), (True, random))
         for token in tokens
     ]
-    return phrases.select(F.inline(F.array(*labelled)))
+    return thinned(found, F.xxhash64(phrase), phrases).select(F.inline(F.array(*labelled)))
 
 
 def _steps(token: Column) -> Column:
