@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paperloom.llm.arrays import bounds_of, by_bytes, owners, text_portions
 from paperloom.llm.block_max import BlockMaxIndex, Entries
-from paperloom.llm.frames import packed, unpacked
+from paperloom.llm.frames import packed, thinned, unpacked
 from paperloom.llm.minhash import Similarity, sketch_of
 from paperloom.llm.words import Words, span_hashes
 from paperloom.matrices import to_lists, to_matrix
@@ -90,7 +90,7 @@ class ToxicityModel:
         example, toxic if at least half of their labels say so. Without examples every score is 0.
         """
         ship_package(documents.sparkSession)
-        texts = documents.select(F.col("doc_id").cast("long"), "text")
+        texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         examples = _without_near_copies(materialize(_examples(texts, labels, max_examples)))
         base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
         terms, toxic, holders = _telling_terms(examples, term_test, base_rate)
@@ -122,7 +122,7 @@ class ToxicityModel:
         def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return map(shared.value._judge, text_portions(batches, _COUNTED_AT_ONCE))
 
-        return judge("text")
+        return judge(F.make_valid_utf8("text"))
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         nearest = self.index.nearest(self.vocabulary.vectors(texts), self.neighbours)
@@ -177,7 +177,8 @@ def _term_counts(texts: pa.Array, only: np.ndarray | None = None) -> Entries:
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     hashed = texts.withColumn("draw", F.xxhash64("text"))
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
-    different = hashed.drop("text").join(known, "doc_id").groupBy("draw")
+    labelled = materialize(hashed.drop("text").join(known, "doc_id"))
+    different = thinned(labelled, F.col("draw"), 2 * max_examples).groupBy("draw")
     drawn = different.agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic"))
     drawn = materialize(drawn.orderBy("draw").limit(max_examples))
     return hashed.join(F.broadcast(drawn), ["doc_id", "draw"]).distinct()
