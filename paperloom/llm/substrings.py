@@ -171,8 +171,10 @@ def _frequent_sequences(drawn: DataFrame, width: int) -> np.ndarray:
             yield pa.record_batch({"sequence": minimiser_candidates(Words(texts), width)})
 
     counted = drawn.mapInArrow(sequences, "sequence long").groupBy("sequence").count()
-    frequent = counted.where(F.col("count") >= _SIGHTINGS_OF_FREQUENT).orderBy(F.desc("count")).limit(_MAX_FREQUENT)
-    return frequent.toArrow()["sequence"].to_numpy()
+    counted = materialize(counted.where(F.col("count") >= _SIGHTINGS_OF_FREQUENT))
+    # No more than so many sequences can each have that share of the sightings.
+    sightings = counted.agg(F.sum("count")).first()[0] or 0
+    return counted.where(F.col("count") >= sightings / _MAX_FREQUENT).toArrow()["sequence"].to_numpy()
 
 
 def _phrasebook(drawn: DataFrame) -> bytes:
@@ -190,12 +192,12 @@ def _replaced(batch: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.Rec
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
-    words, kept, removed = Words(texts), texts.to_pylist(), np.zeros(len(texts), np.int64)
+    words, kept, removed = Words(texts), texts.cast(pa.binary()).to_pylist(), np.zeros(len(texts), np.int64)
     for row in np.flatnonzero(spans.is_valid()):
         edges = spans[row].values.to_numpy()
         start, end = words.text_bounds[row : row + 2]
         places = [start, *np.append(words.starts[words.bounds[row] : words.bounds[row + 1]], end)[edges], end]
-        kept[row] = b"".join(words.data[a:b] for a, b in zip(places[::2], places[1::2])).decode()
+        kept[row] = b"".join(words.data[a:b] for a, b in zip(places[::2], places[1::2]))
         removed[row] = edges[1::2].sum() - edges[::2].sum()
-    columns = [pa.array(kept, pa.string()), words.counts, removed]
+    columns = [pa.array(kept, pa.binary()).view(pa.string()), words.counts, removed]
     return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"])
