@@ -7,7 +7,9 @@ search over the sorted pair keys, merges in every word the pairs of its lowest r
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,14 +31,9 @@ _NEWER_CHARACTERS = """
     1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
     1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
-_NEWER = "".join(regex.sub(r"\w+", lambda code: chr(int(code[0], 16)), _NEWER_CHARACTERS).split())
-_LETTER, _DIGIT = rf"[\p{{L}}--[{_NEWER}]]", rf"[\p{{N}}--[{_NEWER}]]"
-# How byte-level tokenizers split a text into the words within which symbols merge.
-_WORDS = regex.compile(
-    rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTER}+| ?{_DIGIT}+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+"
-)
-# The bytes that white space can begin with in UTF-8, and the control characters.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_OTHER, _LETTER, _DIGIT, _SPACE = range(4)
+# The endings that form a word with the apostrophe before them.
+_CONTRACTION = regex.compile("'(?:s|t|re|ve|m|ll|d)")
 
 _NO_MERGE = np.iinfo(np.int32).max
 _BYTES_AT_ONCE = 1 << 21
@@ -55,6 +52,9 @@ class ByteBpe:
         _check_supported(description)
         ids, merges = description["model"]["vocab"], description["model"]["merges"]
         self._special_ids = {token["content"]: token["id"] for token in description["added_tokens"]}
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._special_token = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        self._classes = _classes_of_characters()
 
         characters = _characters_of_bytes()
         self._byte_ids = np.array([ids[character] for character in characters], np.int32)
@@ -71,7 +71,8 @@ class ByteBpe:
 
     def encode(self, documents: DataFrame) -> DataFrame:
         """Add ``token_ids``, the ids of each row's whole ``text``. A null text has none. Nothing is shuffled."""
-        return documents.withColumn("token_ids", self._udf(documents, ByteBpe._encoded, "array<int>")("text"))
+        encoded = self._udf(documents, ByteBpe._encoded, "array<int>")
+        return documents.withColumn("token_ids", encoded(F.make_valid_utf8("text")))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the text of each row's ``token_ids``.
@@ -82,7 +83,8 @@ class ByteBpe:
 
     def round_trip(self, documents: DataFrame) -> DataFrame:
         """``decode(encode(documents))`` in one visit to Python."""
-        both = self._udf(documents, ByteBpe._round_trips, "token_ids array<int>, decoded string")("text")
+        coded = self._udf(documents, ByteBpe._round_trips, "token_ids array<int>, decoded string")
+        both = coded(F.make_valid_utf8("text"))
         return unpacked(packed(documents, both=both).select("row", "both.*"), "token_ids", "decoded")
 
     def _udf(self, rows: DataFrame, method: Callable, result_type: str) -> Callable[[str], Column]:
@@ -108,28 +110,36 @@ class ByteBpe:
 
     def ids_of(self, texts: pa.Array) -> pa.ListArray:
         """Encode a batch of texts inside a task."""
-        # A blank before a visible character always begins a word. Cutting there leaves few different pieces.
         data, text_bounds = joined_bytes(texts)
-        data = np.frombuffer(data, np.uint8)
-        blanks = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks[~_MAY_BEGIN_SPACE[data[blanks + 1]]]] = is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = cut_bytes(data, cuts).dictionary_encode()
-
-        split = [self._split(piece) for piece in pieces.dictionary.cast(pa.large_string()).to_pylist()]
-        split = pa.array(split, pa.list_(pa.large_string()))
-        words = split.values.dictionary_encode()
-        by_piece = _joined_lists(self._word_ids(words.dictionary).take(words.indices), split.offsets)
-        return _joined_lists(by_piece.take(pieces.indices), np.searchsorted(cuts, text_bounds))
-
-    def _split(self, text: str) -> list[str]:
-        """The words of a text. A special token is one word."""
-        spelt_out = [token for token in self._special_ids if token in text]
-        if not spelt_out:
-            return _WORDS.findall(text)
-        parts = regex.split(f"({'|'.join(map(regex.escape, sorted(spelt_out, key=len, reverse=True)))})", text)
-        return [word for part in parts for word in ([part] if part in spelt_out else _WORDS.findall(part))]
+        character_bounds = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 != 0b10), len(data))
+        cuts = character_bounds[self._word_bounds(data.decode(), np.searchsorted(character_bounds, text_bounds))]
+        words = cut_bytes(data, cuts).dictionary_encode()
+        ids = self._word_ids(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_bounds)), ids.values)
+
+    def _word_bounds(self, joined: str, text_bounds: np.ndarray) -> np.ndarray:
+        """Whether a word, within which symbols merge, begins or ends before each character and after the last.
+
+        A word is a special token, a contraction or a run of one class. The last of some white space goes apart if
+        more text follows, and if it is a blank it begins that next word.
+        """
+        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        classes, is_border = self._classes[codes], np.zeros(len(codes) + 1, bool)
+        texts = pairwise(text_bounds.tolist())
+        special = [found.span() for start, end in texts for found in self._special_token.finditer(joined, start, end)]
+        is_border[text_bounds] = is_border[np.array(special, int)] = True
+
+        is_bound = is_border.copy()
+        is_bound[1:-1] |= classes[1:] != classes[:-1]
+        last_space = np.flatnonzero((classes[:-1] == _SPACE) & (classes[1:] != _SPACE) & ~is_border[1:-1])
+        is_bound[last_space] = True
+        is_bound[last_space[codes[last_space] == ord(" ")] + 1] = False
+        for start, end in map(regex.Match.span, _CONTRACTION.finditer(joined)):
+            if is_bound[start] and not is_border[start + 1 : end].any():
+                is_bound[start + 1], is_bound[end] = False, True
+        for start, end in special:
+            is_bound[start + 1 : end] = False
+        return is_bound
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         data, bounds = joined_bytes(words)
@@ -181,9 +191,15 @@ class ByteBpe:
         return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
 
 
-def _joined_lists(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
-    """One list for all the lists between each two bounds."""
-    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+def _classes_of_characters() -> np.ndarray:
+    every_character = "".join(map(chr, range(sys.maxunicode + 1)))
+    classes = np.full(len(every_character), _OTHER, np.uint8)
+    for own_class, pattern in ((_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+"), (_SPACE, r"\s+")):
+        for found in regex.finditer(pattern, every_character):
+            classes[slice(*found.span())] = own_class
+    for codes in (entry.split("-") for entry in _NEWER_CHARACTERS.split()):
+        classes[int(codes[0], 16) : int(codes[-1], 16) + 1] = _OTHER
+    return classes
 
 
 def _characters_of_bytes() -> list[str]:
