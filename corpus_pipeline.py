@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to token ids, each with its turn in training.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <dataset folder> <new output folder>
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paperloom.llm import plans
 from paperloom.llm.frames import packed, unpacked
-from paperloom.llm.mixing import in_training_order, plan_mix, ramps_in_turn
+from paperloom.llm.mixing import in_training_order, plan_mix, ramps_in_turn, with_turns
 from paperloom.llm.near_duplicates import drop_near_duplicates
 from paperloom.llm.secret_scan import SecretScanner, samples_from_corpus
 from paperloom.llm.words import word_count
@@ -48,8 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and their number ``n_tokens``. A null text has none."""
-    return plans.load_tokenizer().encode(docs).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Put ``token_ids`` and ``n_tokens`` in place of each text, and add its ``turn``. A null text has no tokens."""
+    encoded = plans.load_tokenizer().encode(with_turns(docs))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
@@ -71,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Turn raw documents into token ids in training order.")
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids, each with its turn in training.")
     parser.add_argument("dataset", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="a folder that does not exist yet")
     arguments = parser.parse_args()

@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.llm.frames import hash_slice, let, packed, unpacked, with_preceding_total, with_rank
@@ -70,6 +71,23 @@ def in_training_order(plan: DataFrame) -> DataFrame:
     return plan.withColumn("position", F.explode("positions")).drop("positions").orderBy("position", "doc_id")
 
 
+def with_turns(written: DataFrame) -> DataFrame:
+    """Add ``turn``, which numbers from 0 the rows of ``in_training_order`` as they are read back from Parquet.
+
+    Spark reads files in any order, so the order is taken from their names and needs no shuffle. Rows that do not
+    come straight from files get null.
+    """
+    try:
+        origin = written.metadataColumn("_metadata")
+    except AnalysisException:
+        return written.withColumn("turn", F.lit(None).cast("long"))
+    rows = packed(written, file=origin["file_name"], turn=origin["row_index"])
+    earlier = F.sum("count").over(Window.orderBy(F.length("file"), "file")) - F.col("count")
+    files = materialize(rows.groupBy("file").count().select("file", earlier.alias("earlier")))
+    numbered = rows.join(broadcast_if_small(files), "file").withColumn("turn", F.col("earlier") + F.col("turn"))
+    return unpacked(numbered, "turn")
+
+
 def _segments(weights: Column) -> Column:
     """The straight pieces of a schedule: the weight at either end, and the integral before and up to the end of it."""
     count = F.greatest(F.size(weights) - 1, F.lit(1))

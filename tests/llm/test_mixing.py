@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from paperloom.llm.mixing import in_training_order, plan_mix
+from paperloom.llm.mixing import in_training_order, plan_mix, with_turns
 from paperloom.llm.plans import source_mix
 from paperloom.session import session_settings
 from tests.comparing import rows
@@ -56,6 +56,13 @@ def test_the_order_follows_the_schedules(spark):
         assert all(abs(read[source] - 1000 * share) <= 1 for source, share in demand.items())
 
 
+def test_the_order_survives_being_written_to_files_of_any_sizes(spark, tmp_path):
+    parts = [spark.range(start, end, numPartitions=1) for start, end in ((0, 3), (3, 900), (900, 950))]
+    parts[0].union(parts[1]).union(parts[2]).write.parquet(str(tmp_path / "ordered"))
+    numbered = rows(with_turns(spark.read.parquet(str(tmp_path / "ordered"))))
+    assert len(numbered) == 950 and all(row["turn"] == row["id"] for row in numbered)
+
+
 def test_odd_rows_and_schedules(spark):
     sizes = [(1, "a", 4), (1, "a", 4), (None, None, 4), (2, "a", None), (3, "a", -1), (4, "unknown", 9), (5, "z", 9)]
     schedules = [("a", [1.0, None]), ("a", [1.0, None]), (None, [1.0]), ("z", []), ("absent", [5.0])]

@@ -2,15 +2,19 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from paperloom.llm.plans import load_tokenizer, read_table
 from tests.comparing import rows
 from tests.llm.corpus import (
+    DOCUMENTS,
     ODD_TEXTS,
     assert_clashing_columns_kept,
     edited,
     prose,
+    read_column,
     with_clashing_columns,
     words,
     write_documents,
@@ -31,8 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     docs, after = documents.union(documents.where("doc_id = 70")), {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == documents.dtypes
-        stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        stage(spark, docs, folder).write.parquet(f"{folder}/{name}.parquet")
+        docs = spark.read.parquet(f"{folder}/{name}.parquet")
         after[name] = sorted(rows(docs), key=lambda row: row["doc_id"])
     ids = {name: [row["doc_id"] for row in kept] for name, kept in after.items()}
 
@@ -44,11 +48,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(Counter(ids["mixing"]).values()) == {1, 2}
     sizes = {name: sum(len(words(texts[number])) for number in ids[name]) for name in ("secrets", "mixing")}
     assert 1.4 < sizes["mixing"] / sizes["secrets"] < 1.6
-    assert ids["bpe"] == ids["mixing"]
+    in_turn = sorted((row["turn"], row["doc_id"]) for row in after["bpe"])
+    assert in_turn == list(enumerate(read_column(folder, "mixing", "doc_id")))
     assert all(row["decoded"] == texts[row["doc_id"]] for row in rows(load_tokenizer().decode(docs)))
     assert_clashing_columns_kept(after["bpe"])
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_survives_nulls_and_text_that_is_no_valid_utf8(spark, tmp_path, name):
+    # The broken bytes are made up for the test.
+    odd = [(1, b"caf\xe9 \xff au lait", "fr", "web", 14), (None, b"no id", None, None, None), (2, None, "", "", None)]
+    docs = spark.createDataFrame(odd, DOCUMENTS.names).withColumn("text", F.col("text").cast("string"))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    kept = stage(spark, docs, write_table(tmp_path, "labels", [(1, 0), (2, None)], LABELS)).collect()
+    assert {row["doc_id"] for row in kept} == ({1, None} if name == "mixing" else {1, None, 2})
+
+
 def test_no_documents(spark, tmp_path):
     write_table(tmp_path, "labels", [], LABELS)
     tokens = corpus_pipeline.run(spark, write_documents(tmp_path, []))
