@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.llm.arrays import bounds_of, cut_bytes, joined_bytes, owners, portions, runs, text_portions
-from paperloom.llm.frames import packed, unpacked
-from paperloom.session import ship_package
+from paperloom.llm.frames import packed, prepare_text_tasks, unpacked
 
 # The letters and digits that came after Unicode 16. The tokenizers library splits them off as it does symbols.
 _NEWER_CHARACTERS = """
@@ -36,8 +35,7 @@ _OTHER, _LETTER, _DIGIT, _SPACE = range(4)
 _CONTRACTION = regex.compile("'(?:s|t|re|ve|m|ll|d)")
 
 _NO_MERGE = np.iinfo(np.int32).max
-_BYTES_AT_ONCE = 1 << 21
-_IDS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 18
 
 
 class ByteBpe:
@@ -88,7 +86,7 @@ class ByteBpe:
         return unpacked(packed(documents, both=both).select("row", "both.*"), "token_ids", "decoded")
 
     def _udf(self, rows: DataFrame, method: Callable, result_type: str) -> Callable[[str], Column]:
-        ship_package(rows.sparkSession)
+        prepare_text_tasks(rows.sparkSession)
         shared = rows.sparkSession.sparkContext.broadcast(self)
 
         def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -97,7 +95,7 @@ class ByteBpe:
         return F.arrow_udf(apply, result_type)
 
     def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(self.ids_of, text_portions(batches, _BYTES_AT_ONCE))
+        return map(self.ids_of, text_portions(batches))
 
     def _decoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:

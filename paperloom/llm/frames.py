@@ -8,7 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paperloom.operators.joins import lookup
-from paperloom.session import materialize
+from paperloom.session import materialize, ship_package
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ready a session for Python tasks on whole texts. Unless it says otherwise, they get these 4 MB at a time.
+
+    Every batch is held several times outside the heap, which at Spark's default size can exhaust a small executor.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 1 << 22)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.llm.arrays import by_bytes, text_portions
-from paperloom.llm.frames import packed, unpacked
+from paperloom.llm.frames import packed, prepare_text_tasks, unpacked
 from paperloom.llm.super_kmers import contested, cut_super_kmers, minimiser_candidates, repeated_windows
 from paperloom.llm.words import Words
 from paperloom.operators.joins import broadcast_if_small
-from paperloom.session import materialize, ship_package
+from paperloom.session import materialize
 
 # A draw of the documents tunes the balance of buckets and the compression. Results do not depend on it.
 _DRAWN_SHARE = 0.01
@@ -48,7 +48,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame
     """
     if width < 1:
         raise ValueError("a window has at least one word")
-    ship_package(documents.sparkSession)
+    prepare_text_tasks(documents.sparkSession)
     # The version tells apart different texts that were given the same id.
     rows = packed(documents, doc_id=F.col("doc_id").cast("long"), version=F.hash("text"))
     repeats = materialize(_repeats(rows.select("doc_id", "version", "row.text").dropna(), width))

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from paperloom.llm.arrays import bounds_of, by_bytes, owners, text_portions
 from paperloom.llm.block_max import BlockMaxIndex, Entries
-from paperloom.llm.frames import packed, thinned, unpacked
+from paperloom.llm.frames import packed, prepare_text_tasks, thinned, unpacked
 from paperloom.llm.minhash import Similarity, sketch_of
 from paperloom.llm.words import Words, span_hashes
 from paperloom.matrices import to_lists, to_matrix
-from paperloom.session import materialize, ship_package
+from paperloom.session import materialize
 
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
@@ -89,7 +89,7 @@ class ToxicityModel:
         ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null are ignored. Copies of a text are one
         example, toxic if at least half of their labels say so. Without examples every score is 0.
         """
-        ship_package(documents.sparkSession)
+        prepare_text_tasks(documents.sparkSession)
         texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         examples = _without_near_copies(materialize(_examples(texts, labels, max_examples)))
         base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
@@ -115,7 +115,7 @@ class ToxicityModel:
         return documents.where(self._judgement(documents.sparkSession)["score"] < threshold)
 
     def _judgement(self, spark: SparkSession) -> Column:
-        ship_package(spark)
+        prepare_text_tasks(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf(f"score double, evidence {_EVIDENCE}")
