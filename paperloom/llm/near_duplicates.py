@@ -4,7 +4,8 @@ No pair of candidates ever becomes a row. Equal sets are reduced to one document
 gathered in a neighbourhood, whose texts meet in a task that returns only a spanning forest of their links.
 
 A neighbourhood that is too large for a task is dealt over overlapping tiles, which connects a crowd of near copies
-in linear time. Only the members that this leaves outside the crowd then meet all others, so no link is lost.
+in linear time. The strays that this leaves outside the crowd then meet all other members, so no link is lost. Where
+strays are many, as when different documents quote one passage, an exact prefix filter first regroups them.
 """
 
 from __future__ import annotations
@@ -16,14 +17,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.llm.components import smallest_reachable
-from paperloom.llm.frames import packed, unpacked
+from paperloom.llm.frames import packed, prepare_text_tasks, unpacked
 from paperloom.llm.minhash import ShingleSets, Similarity, merge_similar, shingles_of, sketch_of
 from paperloom.operators.joins import broadcast_if_small, lookup, narrowed_to
-from paperloom.session import materialize, ship_package
+from paperloom.session import materialize
 
 TILE_BYTES = 3 * 1024 * 1024
 
+# Each member of a tile may be held against every other, so even a short text takes up this much of it.
 _BYTES_PER_MEMBER = 1024
+# A text travels once per row of a grid. Up to this many rows, that costs less than the prefix filter.
+_CHEAP_GRID_ROWS = 4
 
 
 def near_duplicate_groups(
@@ -35,9 +39,10 @@ def near_duplicate_groups(
     links of all its texts. A row without an id is kept and has no component. ``tile_bytes`` is about the text that
     meets in a task, and does not affect the result.
     """
-    ship_package(documents.sparkSession)
+    prepare_text_tasks(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    weight = F.octet_length("text").cast("long") + _BYTES_PER_MEMBER
+    # However long its texts are, a tile has room for several.
+    weight = F.least(F.octet_length("text").cast("long") + _BYTES_PER_MEMBER, F.lit(tile_bytes // 8))
     sketches = texts.select("doc_id", weight.alias("weight"), sketch_of(F.col("text"), similarity).alias("sketch"))
     sketches = materialize(sketches.select("doc_id", "weight", "sketch.*"))
 
@@ -47,14 +52,18 @@ def near_duplicate_groups(
     with_original = lookup(linkable, originals.select("digest", F.col("doc_id").alias("root")), ["digest"], "inner")
     copies = with_original.where(F.col("doc_id") != F.col("root")).select(F.col("doc_id").alias("node"), "root")
 
-    members = materialize(_neighbourhoods(originals, tile_bytes))
+    banded = originals.select("doc_id", F.explode("buckets").alias("bucket"))
+    members = _neighbourhoods(banded, originals.drop("digest"))
+    # Where one tile is not enough, each member visits two.
+    tiles = F.when(F.sum("weight") <= tile_bytes, 1).otherwise(F.ceil(2 * F.sum("weight") / tile_bytes))
+    members = materialize(lookup(members, members.groupBy("hub").agg(tiles.alias("tiles")), ["hub"]))
     two_tiles = F.array_distinct(F.array(*[_part(F.col("tiles"), seed) for seed in (0, 1)]))
     dealt = members.withColumns({"component_id": F.col("doc_id"), "visited": two_tiles})
     roots = smallest_reachable(_links(dealt, texts, similarity).union(copies))
 
     crowds = members.where(F.col("tiles") > 1)
     if not crowds.isEmpty():
-        dealt = materialize(_strays_against_all(_with_component(crowds, roots), texts, similarity, tile_bytes))
+        dealt = _strays_against_all(_with_component(crowds.drop("tiles"), roots), texts, similarity, tile_bytes)
         roots = smallest_reachable(_links(dealt, texts, similarity).union(roots))
 
     grouped = _with_component(sketches.select("doc_id", "n_shingles"), roots)
@@ -74,57 +83,61 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return unpacked(kept)
 
 
-def _neighbourhoods(originals: DataFrame, tile_bytes: int) -> DataFrame:
-    """The members of each ``hub``, and the number of ``tiles`` that they need.
+def _neighbourhoods(entries: DataFrame, details: DataFrame) -> DataFrame:
+    """From rows of ``doc_id`` and ``bucket``, the members of each ``hub`` with their details.
 
     A bucket goes whole to the smallest id that any of its documents shares a bucket with. So a text travels about
-    once, and not once per band.
+    once, and not once per bucket.
     """
-    entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     by_bucket = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = lookup(entries, by_bucket.where(F.col("first") < F.col("last")), ["bucket"], "inner")
     nearest = F.min("first").over(Window.partitionBy("doc_id"))
     shared = materialize(shared.select("bucket", "doc_id", nearest.alias("nearest")))
     hubs = shared.groupBy("bucket").agg(F.min("nearest").alias("hub"))
-    members = lookup(shared, hubs, ["bucket"]).select("hub", "doc_id").distinct()
-    members = materialize(members.join(originals.drop("digest"), "doc_id"))
-    # Where one tile is not enough, each member will visit two.
-    tiles = F.when(F.sum("weight") <= tile_bytes, 1).otherwise(_parts_needed(2 * F.col("weight"), tile_bytes))
-    return lookup(members, members.groupBy("hub").agg(tiles.alias("tiles")), ["hub"])
+    by_document = lookup(shared, hubs, ["bucket"]).groupBy("doc_id").agg(F.collect_set("hub").alias("hub"))
+    return materialize(by_document.join(details, "doc_id").withColumn("hub", F.explode("hub")))
 
 
-def _strays_against_all(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
-    """Deal a grid of tiles per hub, in which each member outside the largest component meets every other member."""
-    members = materialize(members)
-    divided = members.groupBy("hub").agg((F.min("component_id") < F.max("component_id")).alias("is_divided"))
-    members = materialize(lookup(members, divided.where("is_divided").select("hub"), ["hub"], "inner"))
-    members = materialize(members.join(_loners(members, texts, similarity), "doc_id", "left_anti"))
+def _rarest_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """As ``bucket``, so many of each member's rarest shingles that any two similar members must have one in common.
 
+    If a shingle is the rarest that two sets share, they share at most it and the commoner ones. It is left out where
+    that would be too few even with the smallest set that holds it (Xiao et al. 2008).
+    """
+    own = narrowed_to(texts, members, ["doc_id"]).join(members, "doc_id", "left_semi").distinct()
+    sets = own.withColumns({"version": F.xxhash64("text"), "set": shingles_of(F.col("text"), similarity)}).drop("text")
+    shingles = materialize(sets.withColumn("size", F.size("set")).withColumn("shingle", F.explode("set")).drop("set"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
+    commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "shingle")
+    shared = lookup(shingles, holders.where(F.col("holders") > 1), ["shingle"], "inner")
+    ranked, most = shared.withColumn("most", F.row_number().over(commonest_first).cast("long")), F.col("most")
+    least_union = F.col("size") + F.greatest(F.col("smallest") - most, F.lit(0))
+    return ranked.where(similarity.reached(most, least_union)).select("doc_id", F.col("shingle").alias("bucket"))
+
+
+def _with_grid(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """The members of divided hubs, with the hub's largest component as ``crowd`` and the size of its grid."""
     components = members.groupBy("hub", "component_id").agg(F.sum("weight").alias("weight"))
     grids = components.groupBy("hub").agg(
         F.max(F.struct("weight", "component_id"))["component_id"].alias("crowd"),
-        F.ceil((F.sum("weight") - F.max("weight")) * 2 / tile_bytes).alias("rows"),
-        _parts_needed(2 * F.col("weight"), tile_bytes).alias("columns"),
+        F.ceil(2 * (F.sum("weight") - F.max("weight")) / tile_bytes).alias("rows"),
+        F.ceil(2 * F.sum("weight") / tile_bytes).alias("columns"),
     )
+    return materialize(lookup(members, grids.where(F.col("rows") > 0), ["hub"], "inner"))
+
+
+def _strays_against_all(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
+    """Deal each member to one column of its hub's grid of tiles, and each stray to one row as well."""
     rows, columns = F.col("rows"), F.col("columns")
+    members = _with_grid(members, tile_bytes)
+    scattered = members.where(rows > _CHEAP_GRID_ROWS).drop("hub", "crowd", "rows", "columns")
+    if not scattered.isEmpty():
+        regrouped = _neighbourhoods(_rarest_shingles(scattered, texts, similarity), scattered.distinct())
+        members = members.where(rows <= _CHEAP_GRID_ROWS).unionByName(_with_grid(regrouped, tile_bytes))
     own_column = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: row * columns + _part(columns, 0))
     own_row = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: _part(rows, 1) * columns + column)
     visited = F.when(F.col("component_id") == F.col("crowd"), own_column).otherwise(F.array_union(own_column, own_row))
-    return lookup(members, grids.where(rows > 0), ["hub"], "inner").withColumn("visited", visited)
-
-
-def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share too few shingles with all others together to be similar to any one of them.
-
-    These are what fills the buckets of a passage that many different documents quote.
-    """
-    own = narrowed_to(texts, members, ["doc_id"]).join(members, "doc_id", "left_semi").distinct()
-    version = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("version")
-    shingles = own.select(version, F.explode(shingles_of(F.col("text"), similarity)).alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
-    counted = lookup(shingles, holders.where(F.col("holders") > 1), ["shingle"])
-    versions = counted.groupBy("version").agg(similarity.reached(F.count("holders"), F.count("*")).alias("may_link"))
-    return versions.groupBy("version.doc_id").agg(F.bool_or("may_link").alias("may_link")).where(~F.col("may_link"))
+    return members.withColumn("visited", visited)
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -148,9 +161,5 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _parts_needed(weight: Column, tile_bytes: int) -> Column:
-    return F.ceil(F.sum(weight) / tile_bytes)
-
-
 def _part(parts: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(seed)), parts)

@@ -5,10 +5,11 @@ from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from paperloom.llm.components import smallest_reachable
 from paperloom.llm.minhash import ShingleSets, Similarity
-from paperloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from paperloom.llm.near_duplicates import _rarest_shingles, drop_near_duplicates, near_duplicate_groups
 from paperloom.llm.plans import near_duplicates
 from tests.comparing import rows, values
 from tests.llm.corpus import assert_clashing_columns_kept, by_id, edited, frame, prose, with_clashing_columns, words
@@ -46,7 +47,7 @@ def test_the_report_equals_brute_force(spark, texts, corpus):
     assert sum(not row["kept"] for row in expected) > 50
 
 
-@pytest.mark.parametrize("tile_bytes", [30_000, 10**8], ids=["split over tiles", "whole"])
+@pytest.mark.parametrize("tile_bytes", [30_000, 200_000, 10**8], ids=["regrouped", "split over tiles", "whole"])
 def test_crowds_strays_chains_and_common_passages(spark, tile_bytes):
     draw = random.Random(1)
     original, passage, chain = prose(draw, 200), prose(draw, 80), [prose(draw, 200)]
@@ -60,6 +61,15 @@ def test_crowds_strays_chains_and_common_passages(spark, tile_bytes):
     assert 50 < sum(row["kept"] for row in expected) < 300
 
 
+def test_the_prefix_filter_keeps_a_pair_at_the_threshold_and_sets_apart_what_is_edited_too_much(spark):
+    common, other = [f"a{number}" for number in range(104)], [f"b{number}" for number in range(104)]
+    strays = [common[:90] + [f"own{stray}-{number}" for number in range(14)] for stray in range(20)]
+    texts = frame(spark, [" ".join(sequence) for sequence in (common, other, other[:84], *strays)])
+    entries = _rarest_shingles(texts.select("doc_id"), texts, Similarity(0.8))
+    shared = entries.groupBy("bucket").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).select("ids").distinct()
+    assert values(shared.where("size(ids) > 1"), "ids") == [[1, 2]]
+
+
 def test_the_threshold_itself_links(spark):
     first, second = [f"a{number}" for number in range(104)], [f"b{number}" for number in range(104)]
     texts = [" ".join(sequence) for sequence in (first, first[:89], second, second[:88])]
