@@ -9,7 +9,7 @@ from paperloom.functions.identifiers import chunk_key, paper_id_from_path
 from paperloom.functions.text import clean_text, fingerprint
 from paperloom.operators.documents import text_elements
 from paperloom.operators.groups import latest_by
-from paperloom.operators.joins import lookup, narrowed_to, union_all
+from paperloom.operators.joins import counted_lookup, narrowed_to, union_all
 from paperloom.operators.papers import current_metadata
 
 
@@ -40,7 +40,7 @@ def text_chunks(documents: DataFrame) -> DataFrame:
 
 def enriched_chunks(documents: DataFrame, metadata: DataFrame) -> DataFrame:
     """Chunks with their paper's metadata: once per matching row, or once with nulls if there is none."""
-    return lookup(text_chunks(documents), metadata, ["paper_id"])
+    return _with_metadata(text_chunks(documents), documents, metadata)
 
 
 def latest_chunks(chunks: DataFrame) -> DataFrame:
@@ -50,7 +50,12 @@ def latest_chunks(chunks: DataFrame) -> DataFrame:
 
 def unique_chunks(documents: DataFrame, papers: DataFrame) -> DataFrame:
     """One chunk per id, as an index needs: that of the latest batch, with current paper metadata."""
-    return lookup(latest_chunks(text_chunks(documents)), current_metadata(papers), ["paper_id"])
+    return _with_metadata(latest_chunks(text_chunks(documents)), documents, current_metadata(papers))
+
+
+def _with_metadata(chunks: DataFrame, documents: DataFrame, metadata: DataFrame) -> DataFrame:
+    """A paper with a large share of the documents is told by their paths, without parsing any of them."""
+    return counted_lookup(chunks, metadata, with_paper_ids(documents).select("paper_id"), F.xxhash64("id", "text"))
 
 
 def key_conflicts(documents: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 NEGLIGIBLE_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_HASHED_ROW = 64
+# Parts are dealt to tasks by hash, so they must be smaller than a task's share for the tasks to come out level.
+_PARTS_PER_SHARE = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,6 +44,38 @@ def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return rows.join(with_opaque_column(details, keys[0], F.col(keys[0])), list(keys), how)
 
 
+def salted_lookup(
+    rows: DataFrame, details: DataFrame, counts: DataFrame, spread: Column, how: str = "left"
+) -> DataFrame:
+    """``lookup`` that splits hot keys itself. ``counts`` has the key columns and each key's ``count``, once.
+
+    A key with more than a task's share of the rows is cut into parts by the hash ``spread``, and its details go to
+    each part. There are fewer such keys than tasks, which bounds their broadcast. ``counts`` is computed twice.
+    """
+    keys, tasks = counts.drop("count").columns, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = counts.select(*keys, (F.col("count") / counts.agg(F.sum("count") / tasks).scalar()).alias("_shares"))
+    hot = F.broadcast(shares.where(F.col("_shares") > 1))
+    parts = F.coalesce(F.ceil(F.col("_shares") * _PARTS_PER_SHARE), F.lit(1))
+
+    def in_parts(frame: DataFrame, part: Column) -> DataFrame:
+        return frame.join(hot, keys, "left").withColumn("_part", part).drop("_shares")
+
+    repeated = in_parts(details, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return in_parts(rows, F.pmod(spread, parts)).join(repeated, [*keys, "_part"], how).drop("_part")
+
+
+def counted_lookup(
+    rows: DataFrame, details: DataFrame, keys: DataFrame, spread: Column, how: str = "left"
+) -> DataFrame:
+    """``salted_lookup`` after counting ``keys``, a cheap frame in which keys have about the same shares as in the rows.
+
+    Rows of negligible size are joined without the count.
+    """
+    if _is_negligible(rows):
+        return lookup(rows, details, keys.columns, how)
+    return salted_lookup(rows, details, keys.groupBy(*keys.columns).count(), spread, how)
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], nullable: bool = True) -> DataFrame:
     """The rows whose key does not occur in ``others``.
 

@@ -12,6 +12,7 @@ from paperloom.functions.scoring import WORD_LIMIT, post_rules
 from paperloom.functions.text import first_text, has_text, joined_text, word_count
 from paperloom.functions.times import epoch_minute
 from paperloom.operators.groups import by_crowding
+from paperloom.operators.joins import counted_lookup
 from paperloom.operators.sequences import ordered_list, with_preceding_max
 from paperloom.operators.spans import SPAN_ORDER, distinct_spans, end_micros, whole_traces
 from paperloom.session import materialize
@@ -49,8 +50,10 @@ def tagged(traces: DataFrame, name: str, value: str) -> DataFrame:
 
 def with_assessments(traces: DataFrame, assessments: DataFrame) -> DataFrame:
     """Each trace's question and answer, with all its assessments in order as three parallel lists."""
-    # The join leaves all rows of a trace together, so they are dealt out again before they are listed.
-    relevant = assessments.join(traces, "trace_id", "left_semi").hint("rebalance", "assessment_id")
+    assessed, spread = assessments.select("trace_id"), F.xxhash64("assessment_id")
+    relevant = counted_lookup(assessments, traces.select("trace_id"), assessed, spread, "left_semi")
+    # A plain join leaves all rows of a trace together, so they are dealt out again before they are listed.
+    relevant = relevant.hint("rebalance", "assessment_id")
     entry, order = F.struct("assessment_id", "name", "source_type"), ["created_at", "assessment_id"]
     feedback = ordered_list(relevant, ["trace_id"], epoch_minute("created_at"), order, entry, "feedback")
     return traces.join(feedback, "trace_id", "left").select(

@@ -24,8 +24,16 @@ SPECIAL_WHEN_EMPTY = [
     "span_tree",
 ]
 
-# Plans that narrow a table to the keys they need, once that table is large.
-SPECIAL_WHEN_LARGE = ["chunk_batch", "chunk_metadata_refresh", "index_sync", "latest_paper_on_topic", "tool_dispatch"]
+# Plans that narrow a table to the keys they need, or split its hot keys, once that table is large.
+SPECIAL_WHEN_LARGE = [
+    "chunk_batch",
+    "chunk_change_feed",
+    "chunk_metadata_refresh",
+    "experiment_traces",
+    "index_sync",
+    "latest_paper_on_topic",
+    "tool_dispatch",
+]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

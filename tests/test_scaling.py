@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -77,6 +78,37 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         assert "skew=true" in executed_plan(joins.lookup(facts, details, ["key"]))
 
 
+def largest_share_of_a_task(spark, joined) -> float:
+    """Of the rows that ``joined()`` gives in thirty tasks, without any help from adaptive execution."""
+    unaided = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "30"}
+    with session.session_settings(spark, unaided):
+        tasks = Counter(row["task"] for row in rows(joined().withColumn("task", F.spark_partition_id())))
+    return max(tasks.values()) / tasks.total()
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_salting_splits_a_hot_key_and_changes_no_row(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 10, F.col("id"))
+    facts = spark.range(6_000).withColumn("key", key)
+    details = spark.range(5_000).union(spark.range(20)).selectExpr("id AS key", "-id AS detail")
+
+    def salted():
+        return joins.salted_lookup(facts, details, facts.groupBy("key").count(), F.xxhash64("id"), how)
+
+    assert_same_rows(rows(salted()), rows(facts.join(details, "key", how)))
+    assert largest_share_of_a_task(spark, salted) < 0.1
+
+
+def test_the_chunks_of_a_paper_with_a_third_of_the_documents_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
+    content = '{"document": {"elements": [{"id": 1, "type": "text", "content": "text %d"}]}}'
+    path = F.format_string("file:/papers/%d.pdf", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    documents = spark.range(3_000).select(path.alias("path"), F.format_string(content, "id").alias("parsed_content"))
+    metadata = spark.range(3_000).selectExpr("string(id) AS paper_id", "'A title' AS title")
+    assert largest_share_of_a_task(spark, lambda: enriched_chunks(documents, metadata)) < 0.1
+    assert enriched_chunks(documents, metadata).where(F.col("title").isNotNull()).count() == 3_000
+
+
 def test_broadcast_depends_on_measured_size(spark, monkeypatch):
     side = spark.range(100).withColumn("payload", F.repeat(F.lit("x"), 1000))
     with session.session_settings(spark, NO_BROADCASTS):
