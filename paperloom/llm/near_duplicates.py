@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paperloom.llm.components import smallest_reachable
 from paperloom.llm.frames import packed, prepare_text_tasks, unpacked
 from paperloom.llm.minhash import ShingleSets, Similarity, merge_similar, shingles_of, sketch_of
-from paperloom.operators.joins import broadcast_if_small, lookup, narrowed_to
+from paperloom.operators.joins import broadcast_if_small, lookup, narrowed_to, salted_lookup
 from paperloom.session import materialize
 
 TILE_BYTES = 3 * 1024 * 1024
@@ -47,13 +47,10 @@ def near_duplicate_groups(
     sketches = materialize(sketches.select("doc_id", "weight", "sketch.*"))
 
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    equal_sets = linkable.groupBy("digest", "buckets")
-    originals = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.max("weight").alias("weight")))
-    with_original = lookup(linkable, originals.select("digest", F.col("doc_id").alias("root")), ["digest"], "inner")
-    copies = with_original.where(F.col("doc_id") != F.col("root")).select(F.col("doc_id").alias("node"), "root")
+    originals, copies = _equal_sets(linkable)
 
     banded = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    members = _neighbourhoods(banded, originals.drop("digest"))
+    members = _neighbourhoods(banded, originals)
     # Where one tile is not enough, each member visits two.
     tiles = F.when(F.sum("weight") <= tile_bytes, 1).otherwise(F.ceil(2 * F.sum("weight") / tile_bytes))
     members = materialize(lookup(members, members.groupBy("hub").agg(tiles.alias("tiles")), ["hub"]))
@@ -83,6 +80,16 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return unpacked(kept)
 
 
+def _equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The smallest id of each set of shingles with its buckets and weight, and a link to it from each of its copies."""
+    first, weight, count = F.min("doc_id").alias("doc_id"), F.max("weight").alias("weight"), F.count("*").alias("count")
+    sets = materialize(sketches.groupBy("digest", "buckets").agg(first, weight, count))
+    nodes = sketches.select("digest", F.col("doc_id").alias("node"))
+    roots = sets.where(F.col("count") > 1).select("digest", F.col("doc_id").alias("root"))
+    links = salted_lookup(nodes, roots, sets.select("digest", "count"), F.xxhash64("node"), "inner")
+    return sets.drop("digest", "count"), links.where(F.col("node") != F.col("root")).select("node", "root")
+
+
 def _neighbourhoods(entries: DataFrame, details: DataFrame) -> DataFrame:
     """From rows of ``doc_id`` and ``bucket``, the members of each ``hub`` with their details.
 
