@@ -7,6 +7,7 @@ Pedersen 1997). Inverse document frequencies come from the whole corpus.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -83,17 +84,21 @@ class ToxicityModel:
         max_examples: int = 50_000,
         neighbours: int = 15,
         term_test: TermTest = TermTest(),
+        max_postings: int = 2_000_000,
     ) -> ToxicityModel:
         """Learn from at most ``max_examples`` different labelled texts, drawn by their hash.
 
         ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null are ignored. Copies of a text are one
         example, toxic if at least half of their labels say so. Without examples every score is 0.
+
+        Fewer examples are drawn if their index would exceed ``max_postings``. No example loses a term, and however
+        long they are, the model that goes to each executor stays under a hundred bytes for each of these postings.
         """
         prepare_text_tasks(documents.sparkSession)
         texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         examples = _without_near_copies(materialize(_examples(texts, labels, max_examples)))
-        base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-        terms, toxic, holders = _telling_terms(examples, term_test, base_rate)
+        examples, base_rate, telling = _within_postings(examples, term_test, max_postings)
+        terms, toxic, holders = (column.to_numpy() for column in telling.toArrow().sort_by("term"))
         vocabulary = Vocabulary(terms, _inverse_frequencies(texts, terms))
         model = cls(vocabulary, *_indexed(examples, vocabulary), neighbours, np.array([-np.inf, 0, 0]))
         # An example is judged as a new text would be: without its own vote, or the terms that pass thanks to it.
@@ -200,7 +205,20 @@ def _example_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.nd
             yield some["doc_id"].to_numpy(), some["text"], some["toxic"].to_numpy(zero_copy_only=False)
 
 
-def _telling_terms(examples: DataFrame, test: TermTest, base_rate: float) -> list[np.ndarray]:
+def _within_postings(examples: DataFrame, test: TermTest, max_postings: int) -> tuple[DataFrame, float, DataFrame]:
+    """All examples, or a draw whose index has at most so many postings; their toxic share; their telling terms."""
+    one_in = 1
+    while True:
+        drawn = examples.where(F.pmod("draw", F.lit(one_in)) == 0)
+        base_rate = drawn.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+        telling = materialize(_telling_terms(drawn, test, base_rate))
+        postings = telling.agg(F.sum("holders")).first()[0] or 0
+        if postings <= max_postings:
+            return drawn, base_rate, telling
+        one_in *= math.ceil(postings / max_postings)
+
+
+def _telling_terms(examples: DataFrame, test: TermTest, base_rate: float) -> DataFrame:
     """The terms that pass the test, and for each the number of toxic examples and of all examples that hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +234,7 @@ def _telling_terms(examples: DataFrame, test: TermTest, base_rate: float) -> lis
 
     partial = examples.mapInArrow(count, "term long, toxic long, holders long")
     totals = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("holders").alias("holders"))
-    return [column.to_numpy() for column in totals.where(passes("toxic", "holders")).toArrow().sort_by("term")]
+    return totals.where(passes("toxic", "holders"))
 
 
 def _inverse_frequencies(texts: DataFrame, terms: np.ndarray) -> np.ndarray:

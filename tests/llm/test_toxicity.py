@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from paperloom.llm.block_max import BlockMaxIndex, Entries
@@ -85,6 +86,17 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert quoting["evidence"] == []
 
 
+def test_long_examples_are_thinned_until_the_index_is_within_its_bound(spark):
+    draw = random.Random(4)
+    texts = [prose(draw, 200, vocabulary=10**5) for _ in range(100)]
+    labels = spark.createDataFrame([(number, number % 2) for number in range(100)], LABELS)
+    model = ToxicityModel.fit(frame(spark, texts), labels, term_test=TermTest(0, 0), max_postings=8_000)
+    kept = model.example_ids.tolist()
+    assert 5 < len(kept) < 30 and len(model.vocabulary.vectors(pa.array(texts).take(kept)).row) <= 8_000
+    nearest = [row["evidence"][0] for row in by_id(model.score(frame(spark, [texts[number] for number in kept])))]
+    assert [(vote["doc_id"], vote["similarity"]) for vote in nearest] == [(own, pytest.approx(1)) for own in kept]
+
+
 def test_odd_texts_and_labels(spark):
     draw = random.Random(2)
     # "grak" stands in for an insult.
