@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paperloom.llm.frames import hash_slice, let, packed, unpacked, with_preceding_total, with_rank
 from paperloom.operators.groups import latest_by
-from paperloom.operators.joins import broadcast_if_small
+from paperloom.operators.joins import broadcast_if_small, fits_broadcast, salted_lookup
 from paperloom.session import materialize
 
 
@@ -50,14 +50,18 @@ def plan_mix(
 
     weights = F.transform(F.col("schedule").cast("array<double>"), lambda weight: F.greatest(weight, F.lit(0.0)))
     schedules = latest_by(schedules.select(source.alias("source"), weights.alias("weights")), ["source"], ["weights"])
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size")).join(schedules, "source", "left")
-    sources = sources.select("source", "source_size", _segments(F.col("weights")).alias("segments"))
+    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("count"))
+    sources = sources.join(schedules, "source", "left")
+    sources = sources.select("source", "source_size", "count", _segments(F.col("weights")).alias("segments"))
     sources = materialize(sources.withColumn("weight", F.coalesce(F.array_max("segments.until"), F.lit(0.0))))
     sources = sources.withColumn("target", _target(sources, budget, max_epochs))
 
     sliced = rows.withColumn("slice", hash_slice(documents.sparkSession, "draw"))
     placed = with_preceding_total(sliced, ["source"], ["draw"], F.col("size"))
-    placed = placed.join(broadcast_if_small(sources), "source")
+    if fits_broadcast(sources):
+        placed = placed.join(F.broadcast(sources), "source")
+    else:
+        placed = salted_lookup(placed, sources, sources.select("source", "count"), F.col("draw"), "inner")
 
     epochs = F.sequence(F.lit(0), F.lit(max(math.ceil(max_epochs) - 1, 0)))
     middles = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + F.col("preceding") + F.col("size") / 2)

@@ -3,8 +3,9 @@ from collections import Counter
 
 import pytest
 
-from paperloom.llm.mixing import in_training_order, plan_mix, with_turns
+from paperloom.llm.mixing import in_training_order, plan_mix, ramps_in_turn, with_turns
 from paperloom.llm.plans import source_mix
+from paperloom.operators import joins
 from paperloom.session import session_settings
 from tests.comparing import rows
 from tests.llm.corpus import assert_clashing_columns_kept, by_id, with_clashing_columns, words, write_documents
@@ -56,6 +57,16 @@ def test_the_order_follows_the_schedules(spark):
         assert all(abs(read[source] - 1000 * share) <= 1 for source, share in demand.items())
 
 
+def test_sources_that_are_too_many_to_broadcast_get_the_same_plan(spark, monkeypatch):
+    sizes = [(number, str(number % 40 if number % 3 else "hot"), 1 + number % 7) for number in range(900)]
+    documents = spark.createDataFrame(sizes + [(900, None, 5)], SIZES)
+    schedules = ramps_in_turn(documents, (3, 1))
+    expected = by_id(plan_mix(documents, schedules, budget=1.5, max_epochs=2))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        assert by_id(plan_mix(documents, schedules, budget=1.5, max_epochs=2)) == expected
+
+
 def test_the_order_survives_being_written_to_files_of_any_sizes(spark, tmp_path):
     parts = [spark.range(start, end, numPartitions=1) for start, end in ((0, 3), (3, 900), (900, 950))]
     parts[0].union(parts[1]).union(parts[2]).write.parquet(str(tmp_path / "ordered"))
