@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.llm.frames import hash_slice, packed, unpacked, with_preceding_total, with_rank
-from paperloom.operators.joins import union_all
+from paperloom.operators.joins import salted_lookup, union_all
 from paperloom.session import materialize, ship_package
 
 BATCH_GROUPS = 20_000
@@ -37,8 +37,9 @@ def assign_shards(
     ship_package(documents.sparkSession)
     size, group = F.greatest(size.cast("long"), F.lit(0)), F.struct(group.alias("key"))
     rows = packed(documents, group=group, size=size, draw=F.xxhash64("doc_id", group))
-    groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("size")))
-    placed = rows.join(_shards_of_groups(groups, shards, batch_groups), "group")
+    groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("count")))
+    chosen = _shards_of_groups(groups.drop("count"), shards, batch_groups)
+    placed = salted_lookup(rows, chosen, groups.drop("size"), F.col("draw"), "inner")
     sliced = placed.withColumn("slice", hash_slice(documents.sparkSession, "draw"))
     slotted = with_preceding_total(sliced, ["shard"], ["draw"], F.lit(1)).withColumnRenamed("preceding", "slot")
     return unpacked(slotted, "shard", "slot")
