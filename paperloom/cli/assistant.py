@@ -39,7 +39,7 @@ def search(env: Environment, questions: str, where: list[str], hits: int) -> Dat
 def ask_table(env: Environment, questions: str) -> DataFrame:
     """Answer questions about the paper table with rows of papers, authors or counts."""
     asked = read_questions(env.spark, questions).distinct().withColumnRenamed("question", "query_text")
-    answers = answer_table_questions(asked, env.papers(), env.writer, env.dictionary())
+    answers = answer_table_questions(asked, env.papers(), env.writer, env.paper_profile())
     return answers.withColumnRenamed("query_text", "question")
 
 

@@ -8,9 +8,9 @@ from paperloom.cli.arguments import argument, with_output
 from paperloom.environment import Environment
 from paperloom.functions.times import current_minute
 from paperloom.jobs import chunking, indexing
-from paperloom.jobs.monitoring import store_value_dictionary
+from paperloom.jobs.monitoring import store_paper_profile
 from paperloom.operators.chunks import reconcile_batches
-from paperloom.operators.profiles import DICTIONARY_COLUMNS, approximate_profile
+from paperloom.operators.profiles import approximate_profile
 from paperloom.schemas import METADATA_COLUMNS
 
 
@@ -78,8 +78,8 @@ def repair_vectors(env: Environment) -> DataFrame:
 
 @with_output
 def profile_papers(env: Environment) -> DataFrame:
-    """Rebuild the dictionary of the paper table's values, and estimate how many each column has."""
-    store_value_dictionary(env.lake, env.papers(), DICTIONARY_COLUMNS)
+    """Rebuild the examples and the dictionary of the paper table's values, and estimate how many each column has."""
+    store_paper_profile(env.lake, env.papers())
     return approximate_profile(env.papers())
 
 

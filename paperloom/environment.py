@@ -17,12 +17,13 @@ from paperloom.jobs.assistant import hybrid_search_tool, latest_paper_tools, tab
 from paperloom.jobs.indexing import open_index, open_search
 from paperloom.jobs.ingest import POLITE_DOWNLOADS, Ingest, high_water_mark, stored_papers
 from paperloom.jobs.model_client import PATIENT_CALLS, ModelClient
-from paperloom.jobs.monitoring import value_dictionary_table
+from paperloom.jobs.monitoring import stored_paper_profile
 from paperloom.jobs.tables import ASSESSMENTS
 from paperloom.models.embedders import Embedder
 from paperloom.models.latent import LatentEmbedder
 from paperloom.models.learned import LearnedReranker
 from paperloom.operators.parsing import Parser
+from paperloom.operators.profiles import TableProfile
 from paperloom.search.hybrid import HybridSearch
 from paperloom.search.index import SearchIndex
 from paperloom.search.ranking import SearchFilter
@@ -91,13 +92,12 @@ class Environment:
         search = open_search(self.index(), search_filter or SearchFilter.on(*self.settings.filter_columns))
         return replace(search, reranker=LearnedReranker.load(self.spark, saved) if saved else None)
 
-    def dictionary(self) -> DataFrame | None:
-        table = value_dictionary_table(self.lake)
-        return table.read() if table.store.version else None
+    def paper_profile(self) -> TableProfile | None:
+        return stored_paper_profile(self.lake)
 
     def agent(self) -> ChatAgent:
         search, papers = self.search(), self.papers()
-        toolbox = [hybrid_search_tool(search), table_tool(papers, self.writer, self.dictionary())]
+        toolbox = [hybrid_search_tool(search), table_tool(papers, self.writer, self.paper_profile())]
         return ChatAgent(self.writer, toolbox + latest_paper_tools(search, papers))
 
     def setup(self) -> dict[str, object]:

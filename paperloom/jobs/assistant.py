@@ -17,6 +17,7 @@ from paperloom.models.prompts import FIND_LATEST_PAPER, READ_PAPER, SYSTEM_PROMP
 from paperloom.operators.conversations import message
 from paperloom.operators.groups import top_k
 from paperloom.operators.joins import lookup
+from paperloom.operators.profiles import TableProfile
 from paperloom.operators.tools import Tool, as_questions, search_tool
 from paperloom.search.hybrid import HybridSearch, with_chunk_columns
 from paperloom.search.keywords import Corpus, keyword_hits
@@ -56,7 +57,7 @@ def latest_paper_tools(search: HybridSearch, papers: DataFrame) -> list[Tool]:
     ]
 
 
-def table_tool(papers: DataFrame, reader: ModelClient, dictionary: DataFrame | None = None) -> Tool:
+def table_tool(papers: DataFrame, reader: ModelClient, profile: TableProfile | None = None) -> Tool:
     """Answers a question about the paper table with lines of JSON: newest papers or busiest authors first.
 
     A call says how many ``rows`` it wants and from which ``offset``. The first line tells how many there are in all.
@@ -66,7 +67,7 @@ def table_tool(papers: DataFrame, reader: ModelClient, dictionary: DataFrame | N
         skipped = F.greatest("offset", F.lit(0))
         end = F.coalesce(F.try_add(skipped, "rows"), F.lit(2**31 - 1))
         asked = calls.withColumns({"offset": skipped, "end": end}).withColumnRenamed("question", "query_text")
-        results = materialize(answer_table_questions(asked, papers, reader, dictionary))
+        results = materialize(answer_table_questions(asked, papers, reader, profile))
         order = [F.desc("published"), F.desc("papers"), "paper_id", "author"]
         ranked = top_k(results, ["call_key"], order, asked.agg(F.max("end")).first()[0] or 0)
         line = F.to_json(F.struct("paper_id", "title", "published", "author", "papers"))

@@ -16,7 +16,7 @@ from paperloom.models.prompts import PASSAGES_HEADING, SYSTEM_PROMPT, TABLE_REQU
 from paperloom.operators.conversations import message, with_system_prompt
 from paperloom.operators.joins import lookup, narrowed_to, with_opaque_column
 from paperloom.operators.paper_requests import with_answers
-from paperloom.operators.profiles import mentioned_values
+from paperloom.operators.profiles import TableProfile, mentioned_values
 from paperloom.schemas import REQUEST_FIELDS
 from paperloom.search.hybrid import HybridSearch
 from paperloom.session import materialize
@@ -117,23 +117,30 @@ def _answer_once(
 
 
 def answer_table_questions(
-    questions: DataFrame, papers: DataFrame, client: ModelClient, dictionary: DataFrame | None = None
+    questions: DataFrame, papers: DataFrame, client: ModelClient, profile: TableProfile | None = None
 ) -> DataFrame:
     """Answer free-form questions about the paper table with result rows, as ``paper_requests.with_answers`` does.
 
     Questions have a ``query_text`` and, if they follow up on others, those texts in the list ``earlier``. The model
-    only fills in a request form; nothing that it writes is run as code. Given the value ``dictionary``, it is told
-    which stored values the question names.
+    only fills in a request form; nothing that it writes is run as code. Given the table's ``profile``, it is shown
+    examples of each column and told which stored values the question names.
     """
     kept, instructions = questions.drop("earlier").columns, F.lit(TABLE_REQUEST_PROMPT)
-    if dictionary is not None:
-        mentioned = mentioned_values(questions.select("query_text").distinct(), "query_text", dictionary)
+    if profile is not None:
+        mentioned = mentioned_values(questions.select("query_text").distinct(), "query_text", profile.dictionary)
         named = collect_in_order(F.to_json(F.struct("column_name", "value")), "column_name").alias("_named")
         questions = lookup(questions, mentioned.groupBy("query_text").agg(named), ["query_text"])
-        instructions = F.concat_ws("\n", instructions, "_named")
+        instructions = F.concat_ws("\n", instructions, F.lit(_example_lines(profile.examples)), "_named")
     earlier = F.coalesce(F.array_compact("earlier"), F.array()) if "earlier" in questions.columns else F.array()
     turns = F.transform(F.concat(earlier, F.array("query_text")), lambda text: message("user", text))
     conversation = F.array_prepend(turns, message("system", instructions))
     replies = client.chat(questions, F.when(has_content("query_text"), conversation))
     forms = with_opaque_column(replies, "request", typed_object("reply", REQUEST_FIELDS))
     return with_answers(forms.select(*kept, "request"), papers)
+
+
+def _example_lines(examples: DataFrame) -> str:
+    """One line of JSON for each column, with its few examples."""
+    by_column = examples.groupBy(F.col("column_name").alias("examples_of"))
+    lines = by_column.agg(collect_in_order(F.col("value"), "position").alias("values")).select(F.to_json(F.struct("*")))
+    return "\n".join(sorted(line for [line] in lines.collect()))

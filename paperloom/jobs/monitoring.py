@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from paperloom import schemas
 from paperloom.functions.times import utc_date
+from paperloom.operators import profiles
 from paperloom.operators.conversations import inference_records
-from paperloom.operators.profiles import value_dictionary
 from paperloom.operators.traces import assembled_traces, spans_in_order
 from paperloom.sources.lake import Lake, Table, TableSpec
 from paperloom.sources.layers import KeyedTable
@@ -49,5 +49,24 @@ def value_dictionary_table(lake: Lake) -> KeyedTable:
 def store_value_dictionary(lake: Lake, papers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rebuild and return the dictionary of the values in some columns of the paper table."""
     table = value_dictionary_table(lake)
-    table.replace(value_dictionary(papers, columns))
+    table.replace(profiles.value_dictionary(papers, columns))
     return table.read()
+
+
+def column_examples_table(lake: Lake) -> KeyedTable:
+    """A few values of each of the paper table's columns. It is empty until it is first built."""
+    schema = "column_name string, position int, value string"
+    return KeyedTable(lake.spark, lake.path("column_examples"), schema, ["column_name", "position"])
+
+
+def store_paper_profile(lake: Lake, papers: DataFrame) -> profiles.TableProfile:
+    """Rebuild and return the examples and the dictionary of the paper table."""
+    examples = column_examples_table(lake)
+    examples.replace(profiles.column_examples(papers, profiles.EXAMPLE_COLUMNS))
+    return profiles.TableProfile(examples.read(), store_value_dictionary(lake, papers, profiles.DICTIONARY_COLUMNS))
+
+
+def stored_paper_profile(lake: Lake) -> profiles.TableProfile | None:
+    """What ``store_paper_profile`` last stored, or None if it has never run."""
+    examples, dictionary = column_examples_table(lake), value_dictionary_table(lake)
+    return profiles.TableProfile(examples.read(), dictionary.read()) if dictionary.store.version else None

@@ -64,6 +64,6 @@ TABLE_REQUEST_PROMPT = (
     "Turn the user's last question about a table of papers into one JSON object. Earlier questions are its context. "
     "'kind' is papers, authors or count. The other fields are optional: 'paper_id' (or a paper's URL or path), 'topic' "
     "(words that title and summary must hold), 'author', 'published_from' and 'published_to' (numbers of the form "
-    "yyyyMMddHHmm), and 'newest' (how many of the latest papers to take). Any further lines are stored values that "
-    "the question names."
+    "yyyyMMddHHmm), and 'newest' (how many of the latest papers to take). Any further lines are examples of a "
+    "column's values, or stored values that the question names."
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ _LOTS_PER_EXAMPLE = 8
 _SKETCH_BITS = 15
 
 
+class TableProfile(NamedTuple):
+    """What a model is told about a table: its ``column_examples``, and its ``value_dictionary`` to look things up."""
+
+    examples: DataFrame
+    dictionary: DataFrame
+
+
 def _cells(table: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """One row per non-null cell: ``column_name`` and the ``value`` as text."""
 

@@ -94,6 +94,7 @@ def test_ingest_then_evaluate(ingested, sample, capsys):
     assert "word_count_check" in capsys.readouterr().out
     setup = ingested.env.lake.table(tables.EVALUATION_SETUPS).read_partition("local").first()["setup"]
     assert (setup["writer"], setup["papers_version"], setup["reranker"]) == ("offline-writer", FIRST_RUN, None)
+    assert "title" in values(ingested.result("profile-papers"), "column_name")
     counted = ingested.result("ask-table", ingested.questions("How many papers are there?"))
     assert values(counted, "papers") == [len(stored)]
 

@@ -16,7 +16,6 @@ from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline, prompts
 from paperloom.models.chat import FunctionModel, RateLimited
 from paperloom.operators import tasks, tools
-from paperloom.operators.profiles import DICTIONARY_COLUMNS
 from paperloom.operators.tasks import CallLimits
 from paperloom.plans import agent, equivalent_sql, retrieval
 from paperloom.search.hybrid import HybridSearch
@@ -280,6 +279,21 @@ def test_the_agent_answers_from_both_of_its_tools(spark, papers, tmp_path):
     assert set(values(answers, "model_steps", "tool_steps", "status")) == {(2, 1, "answered")}
 
 
+def ask_for_the_first_example_id(messages):
+    shown = [json.loads(line) for line in messages[0]["content"].split("\n")[1:]]
+    [ids] = [line["values"] for line in shown if line["examples_of"] == "paper_id"]
+    return json.dumps({"kind": "papers", "paper_id": ids[0]})
+
+
+def test_the_model_is_shown_the_stored_examples_of_each_column(spark, lake, papers):
+    stored, question = frame(spark, "papers", papers), frame(spark, "query_text string", [{"query_text": "Any one?"}])
+    assert monitoring.stored_paper_profile(lake) is None
+    monitoring.store_paper_profile(lake, stored)
+    reader = ModelClient(lake, FunctionModel("first-example", ask_for_the_first_example_id))
+    answers = generation.answer_table_questions(question, stored, reader, monitoring.stored_paper_profile(lake))
+    assert values(answers, "status", "paper_id") == [("answered", min(paper["paper_id"] for paper in papers))]
+
+
 def test_questions_and_follow_ups_about_the_paper_table(spark, lake, papers):
     conversations = [
         ["Show the last 2 papers"],
@@ -297,7 +311,7 @@ def test_questions_and_follow_ups_about_the_paper_table(spark, lake, papers):
         frame(spark, "n int, query_text string, earlier array<string>", asked),
         stored.union(stored),
         ModelClient(lake, offline.WRITER),
-        monitoring.store_value_dictionary(lake, stored, DICTIONARY_COLUMNS),
+        monitoring.store_paper_profile(lake, stored),
     )
     assert values(answers, "n", "status", "paper_id", "author", "papers") == [
         (0, "answered", "mid", None, None),
