@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.operators.joins import lookup
+from paperloom.llm.frames import totals_for_each_salt, with_salt
 from paperloom.session import materialize
 
 
@@ -17,15 +17,21 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     while not _are_stars(links):
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
-        known = lookup(lookup(links, parents, ["node"]), parents.toDF("root", "beyond"), ["root"])
-        near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
-        far = F.coalesce("beyond", "root")
-        moved = known.where(near != far).select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
-        links = materialize(moved.distinct())
+        links = materialize(_shortened(links))
     return links
 
 
+def _shortened(links: DataFrame) -> DataFrame:
+    salted = with_salt(links, "node", "root")
+    ends = salted.select(F.explode(F.array("node", "root")).alias("node"), "root", "salt")
+    # A node without a smaller neighbour is its own parent.
+    parents = totals_for_each_salt(ends, "node", F.min("root").alias("parent"))
+    known = salted.join(parents, ["node", "salt"]).join(parents.toDF("root", "beyond", "salt"), ["root", "salt"])
+    near, far = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent")), F.col("beyond")
+    moved = known.where(near != far).select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
+    return moved.distinct()
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node that has a root is in any other link."""
     ends = links.select(F.posexplode(F.array("node", "root")).alias("is_root", "end"))

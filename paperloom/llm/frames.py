@@ -11,6 +11,7 @@ from paperloom.operators.joins import lookup
 from paperloom.session import materialize, ship_package
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SALTS = 1024
 
 
 def prepare_text_tasks(spark: SparkSession) -> None:
@@ -47,6 +48,27 @@ def thinned(frame: DataFrame, draw: Column, rows: int) -> DataFrame:
     return frame.where(draw / 2.0**64 + 0.5 <= rows / max(frame.count(), 1))
 
 
+def with_salt(frame: DataFrame, *spread: str) -> DataFrame:
+    """Add ``salt``, a hash of these columns that cuts even the largest group into parts."""
+    return frame.withColumn("salt", F.pmod(F.xxhash64(*spread), F.lit(_SALTS)).cast("short"))
+
+
+def totals_for_each_salt(salted: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """The totals of each key's whole group, once for every ``salt`` in it.
+
+    Rows that join these on key and salt are spread however hot their key is. Nothing has to find the hot keys first,
+    and no group gets more copies than it has rows.
+    """
+    grouped = salted.groupBy(key).agg(*totals, F.collect_set("salt").alias("salt"))
+    return grouped.withColumn("salt", F.explode("salt"))
+
+
+def with_totals(members: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add to each row the totals of its key, as a window would, but with each key's rows spread by ``doc_id``."""
+    salted = with_salt(members, "doc_id")
+    return salted.join(totals_for_each_salt(salted, key, *totals), [key, "salt"]).drop("salt")
+
+
 def hash_slice(spark: SparkSession, digest: str) -> Column:
     """The leading bits of a 64-bit hash: enough of them for each task to get several slices."""
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,8 @@ gathered in a neighbourhood, whose texts meet in a task that returns only a span
 A neighbourhood that is too large for a task is dealt over overlapping tiles, which connects a crowd of near copies
 in linear time. The strays that this leaves outside the crowd then meet all other members, so no link is lost. Where
 strays are many, as when different documents quote one passage, an exact prefix filter first regroups them.
+
+Any set, bucket, shingle, neighbourhood or component may hold much of the corpus, so every join on one is salted.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.llm.components import smallest_reachable
-from paperloom.llm.frames import packed, prepare_text_tasks, unpacked
+from paperloom.llm.frames import packed, prepare_text_tasks, totals_for_each_salt, unpacked, with_salt, with_totals
 from paperloom.llm.minhash import ShingleSets, Similarity, merge_similar, shingles_of, sketch_of
-from paperloom.operators.joins import broadcast_if_small, lookup, narrowed_to, salted_lookup
+from paperloom.operators.joins import broadcast_if_small, narrowed_to, salted_lookup
 from paperloom.session import materialize
 
 TILE_BYTES = 3 * 1024 * 1024
@@ -53,7 +55,7 @@ def near_duplicate_groups(
     members = _neighbourhoods(banded, originals)
     # Where one tile is not enough, each member visits two.
     tiles = F.when(F.sum("weight") <= tile_bytes, 1).otherwise(F.ceil(2 * F.sum("weight") / tile_bytes))
-    members = materialize(lookup(members, members.groupBy("hub").agg(tiles.alias("tiles")), ["hub"]))
+    members = materialize(with_totals(members, "hub", tiles.alias("tiles")))
     two_tiles = F.array_distinct(F.array(*[_part(F.col("tiles"), seed) for seed in (0, 1)]))
     dealt = members.withColumns({"component_id": F.col("doc_id"), "visited": two_tiles})
     roots = smallest_reachable(_links(dealt, texts, similarity).union(copies))
@@ -96,15 +98,22 @@ def _neighbourhoods(entries: DataFrame, details: DataFrame) -> DataFrame:
     A bucket goes whole to the smallest id that any of its documents shares a bucket with. So a text travels about
     once, and not once per bucket.
     """
-    by_bucket = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = lookup(entries, by_bucket.where(F.col("first") < F.col("last")), ["bucket"], "inner")
+    shared = _with_company(entries, "bucket", F.min("doc_id").alias("first"))
     nearest = F.min("first").over(Window.partitionBy("doc_id"))
     shared = materialize(shared.select("bucket", "doc_id", nearest.alias("nearest")))
-    hubs = shared.groupBy("bucket").agg(F.min("nearest").alias("hub"))
-    by_document = lookup(shared, hubs, ["bucket"]).groupBy("doc_id").agg(F.collect_set("hub").alias("hub"))
+    with_hubs = with_totals(shared, "bucket", F.min("nearest").alias("hub"))
+    by_document = with_hubs.groupBy("doc_id").agg(F.collect_set("hub").alias("hub"))
     return materialize(by_document.join(details, "doc_id").withColumn("hub", F.explode("hub")))
 
 
+def _with_company(entries: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """The entries whose key another document has too, with that key's totals. Most keys are one document's alone."""
+    is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
+    grouped = entries.groupBy(key).agg(*totals, F.count("*").alias("count"), is_shared)
+    shared = materialize(grouped.where("is_shared").drop("is_shared"))
+    return salted_lookup(entries, shared.drop("count"), shared.select(key, "count"), F.xxhash64("doc_id"), "inner")
+
+
 def _rarest_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """As ``bucket``, so many of each member's rarest shingles that any two similar members must have one in common.
 
@@ -114,9 +123,8 @@ def _rarest_shingles(members: DataFrame, texts: DataFrame, similarity: Similarit
     own = narrowed_to(texts, members, ["doc_id"]).join(members, "doc_id", "left_semi").distinct()
     sets = own.withColumns({"version": F.xxhash64("text"), "set": shingles_of(F.col("text"), similarity)}).drop("text")
     shingles = materialize(sets.withColumn("size", F.size("set")).withColumn("shingle", F.explode("set")).drop("set"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
+    shared = _with_company(shingles, "shingle", F.count("*").alias("holders"), F.min("size").alias("smallest"))
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "shingle")
-    shared = lookup(shingles, holders.where(F.col("holders") > 1), ["shingle"], "inner")
     ranked, most = shared.withColumn("most", F.row_number().over(commonest_first).cast("long")), F.col("most")
     least_union = F.col("size") + F.greatest(F.col("smallest") - most, F.lit(0))
     return ranked.where(similarity.reached(most, least_union)).select("doc_id", F.col("shingle").alias("bucket"))
@@ -130,7 +138,9 @@ def _with_grid(members: DataFrame, tile_bytes: int) -> DataFrame:
         F.ceil(2 * (F.sum("weight") - F.max("weight")) / tile_bytes).alias("rows"),
         F.ceil(2 * F.sum("weight") / tile_bytes).alias("columns"),
     )
-    return materialize(lookup(members, grids.where(F.col("rows") > 0), ["hub"], "inner"))
+    salted = with_salt(members, "doc_id")
+    divided = grids.where(F.col("rows") > 0).join(totals_for_each_salt(salted, "hub"), "hub")
+    return materialize(salted.join(divided, ["hub", "salt"]).drop("salt"))
 
 
 def _strays_against_all(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:

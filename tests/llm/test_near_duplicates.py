@@ -1,6 +1,6 @@
 import random
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from paperloom.llm.components import smallest_reachable
+from paperloom.llm.frames import with_totals
 from paperloom.llm.minhash import ShingleSets, Similarity
-from paperloom.llm.near_duplicates import _rarest_shingles, drop_near_duplicates, near_duplicate_groups
+from paperloom.llm.near_duplicates import _rarest_shingles, _with_company, drop_near_duplicates, near_duplicate_groups
 from paperloom.llm.plans import near_duplicates
+from paperloom.session import session_settings
 from tests.comparing import rows, values
 from tests.llm.corpus import assert_clashing_columns_kept, by_id, edited, frame, prose, with_clashing_columns, words
 
@@ -70,6 +72,22 @@ def test_the_prefix_filter_keeps_a_pair_at_the_threshold_and_sets_apart_what_is_
     assert values(shared.where("size(ids) > 1"), "ids") == [[1, 2]]
 
 
+@pytest.mark.parametrize("joined", [with_totals, _with_company])
+def test_a_bucket_with_a_third_of_the_rows_is_spread_without_adaptive_execution(spark, joined):
+    unaided = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "30",
+    }
+    entries = spark.range(6_000).selectExpr("id AS doc_id", "if(id < 2000, 0, id - id % 2) AS bucket")
+    with session_settings(spark, unaided):
+        with_first = joined(entries, "bucket", F.min("doc_id").alias("first"))
+        found = rows(with_first.withColumn("task", F.spark_partition_id()))
+    assert sorted(row["doc_id"] for row in found) == list(range(6_000))
+    assert all(row["first"] == row["bucket"] for row in found)
+    assert max(Counter(row["task"] for row in found).values()) < 600
+
+
 def test_the_threshold_itself_links(spark):
     first, second = [f"a{number}" for number in range(104)], [f"b{number}" for number in range(104)]
     texts = [" ".join(sequence) for sequence in (first, first[:89], second, second[:88])]
