@@ -95,7 +95,14 @@ def with_preceding_total(
     return joined.withColumn("preceding", F.col("preceding") + F.col("carried")).drop("slice", "carried")
 
 
-def with_rank(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def materialize_summary(summary: DataFrame) -> DataFrame:
+    """``materialize`` for a frame with a row per group: a file for each core, not one for each shuffle partition."""
+    return materialize(summary.coalesce(summary.sparkSession.sparkContext.defaultParallelism))
+
+
+def with_rank(
+    frame: DataFrame, order: Sequence[Column | str], store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Add ``rank``, which numbers all rows from 0 in the given order, without bringing them into one task."""
-    sliced = materialize(frame.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    sliced = store(frame.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
     return with_preceding_total(sliced, [], order, F.lit(1)).withColumnRenamed("preceding", "rank")

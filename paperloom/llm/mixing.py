@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperloom.llm.frames import hash_slice, let, packed, unpacked, with_preceding_total, with_rank
+from paperloom.llm.frames import hash_slice, let, materialize_summary, packed, unpacked, with_preceding_total, with_rank
 from paperloom.operators.groups import latest_by
 from paperloom.operators.joins import broadcast_if_small, fits_broadcast, salted_lookup
 from paperloom.session import materialize
@@ -25,7 +25,8 @@ def ramps_in_turn(documents: DataFrame, weights: Sequence[float]) -> DataFrame:
 
     The weights go to the sources in turn, by code point and with a null source last.
     """
-    ranked = with_rank(materialize(documents.select("source").distinct()), [F.asc_nulls_last("source")])
+    sources = materialize_summary(documents.select("source").distinct())
+    ranked = with_rank(sources, [F.asc_nulls_last("source")], materialize_summary)
     start = float(min(weights))
     ramps = F.lit([[start, 2.0 * weight - start] for weight in weights])
     return ranked.select("source", ramps[(F.col("rank") % len(weights)).cast("int")].alias("schedule"))
@@ -53,7 +54,7 @@ def plan_mix(
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("count"))
     sources = sources.join(schedules, "source", "left")
     sources = sources.select("source", "source_size", "count", _segments(F.col("weights")).alias("segments"))
-    sources = materialize(sources.withColumn("weight", F.coalesce(F.array_max("segments.until"), F.lit(0.0))))
+    sources = materialize_summary(sources.withColumn("weight", F.coalesce(F.array_max("segments.until"), F.lit(0.0))))
     sources = sources.withColumn("target", _target(sources, budget, max_epochs))
 
     sliced = rows.withColumn("slice", hash_slice(documents.sparkSession, "draw"))
