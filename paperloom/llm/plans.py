@@ -7,15 +7,22 @@ systems, can compare.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.llm.bpe import ByteBpe
+from paperloom.llm.conversation_digests import repair_digests, trie_digests
+from paperloom.llm.conversation_repair import repair_conversations
 from paperloom.llm.minhash import Similarity
 from paperloom.llm.mixing import plan_mix, ramps_in_turn
 from paperloom.llm.near_duplicates import near_duplicate_groups
+from paperloom.llm.pii import PiiModel
+from paperloom.llm.pii_examples import invented_examples
+from paperloom.llm.pii_patterns import CERTAIN_KINDS
+from paperloom.llm.prefix_trie import prefix_trie
 from paperloom.llm.quality import apply_quality_rules
 from paperloom.llm.secret_scan import PATTERN_KINDS, SecretScanner, samples_from_corpus
 from paperloom.llm.sharding import assign_shards
@@ -78,19 +85,32 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of secrets of each known form, a digest of their places, and the places of all."""
     documents = read_table(spark, folder, "documents")
     scanner = SecretScanner.fit(samples_from_corpus(documents))
-    scanned = with_opaque_column(scanner.scan(documents).select("doc_id", "secrets"), "secrets", F.col("secrets"))
+    return _span_report(documents, scanner.spans(F.col("text")), PATTERN_KINDS)
 
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of personal data of each certain form, a digest of their places, and the places of all."""
+    model = PiiModel.fit(invented_examples(spark))
+    return _span_report(read_table(spark, folder, "documents"), model.spans(F.col("text")), CERTAIN_KINDS)
+
+
+def _span_report(documents: DataFrame, spans: Column, kinds: Sequence[str]) -> DataFrame:
+    """Count and digest the spans of these kinds that a pattern found, which are those without a ``chance``."""
+    scanned = with_opaque_column(documents.select("doc_id", "text"), "spans", spans)
+    has_chances = "chance" in scanned.schema["spans"].dataType.elementType.names
+    certain = F.filter("spans", lambda span: span["chance"].isNull()) if has_chances else F.col("spans")
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter(certain, lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])))
 
     return scanned.select(
         "doc_id",
-        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
-        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
     )
 
 
@@ -156,6 +176,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "lost_share", "failed_lines")
 
 
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that repair it, and a digest of the result."""
+    return repair_digests(repair_conversations(read_table(spark, folder, "conversations")))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sequence of first turns, with the conversations that share it and the words that this can save."""
+    return trie_digests(prefix_trie(read_table(spark, folder, "conversations")))
+
+
 REPORTS = (
     exact_top_k,
     url_verdicts,
@@ -167,4 +197,7 @@ REPORTS = (
     balanced_shards,
     repeated_passages,
     quality_verdicts,
+    personal_data_findings,
+    conversation_repairs,
+    conversation_prefixes,
 )

@@ -10,13 +10,13 @@ import json
 import math
 import string
 from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.llm.frames import let, thinned
+from paperloom.llm.spans import matches, redacted, without_covered
 from paperloom.session import materialize
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -31,7 +31,6 @@ KINDS = (*PATTERN_KINDS, "random")
 _CLASSES = ("^", string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 _ALPHABET = "".join(_CLASSES)
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
-_SUMMED_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -76,14 +75,15 @@ class SecretScanner:
         """
 
         def with_random(text: Column, known: Column) -> Column:
-            tokens = _matches(text, f"{_TOKEN_CHARACTER}{{{self.min_length},}}")
+            tokens = matches(text, f"{_TOKEN_CHARACTER}{{{self.min_length},}}")
             random = F.filter(tokens, lambda token: self.randomness(token["text"]) >= self.threshold)
-            return F.concat(known, _outside(_as_spans(random, "random"), known))
+            both = F.concat(known, _as_spans(random, "random"))
+            return without_covered(both, lambda span: span["kind"] == KINDS.index("random"))
 
         found = let(F.coalesce(text, F.lit("")), lambda text: let(_known(text), lambda known: with_random(text, known)))
         kinds = F.lit(list(KINDS))
         return F.transform(
-            F.sort_array(found),
+            found,
             lambda span: F.struct(kinds[span["kind"]].alias("kind"), *[span[at].alias(at) for at in ("start", "end")]),
         )
 
@@ -93,9 +93,7 @@ class SecretScanner:
 
     def redact(self, documents: DataFrame, marker: str = "[SECRET]") -> DataFrame:
         """Put the marker in place of each stretch of ``text`` that secrets cover. Other texts, and nulls, stay."""
-        text = F.make_valid_utf8("text")
-        redacted = let(self.spans(text), lambda spans: F.when(F.size(spans) > 0, _cut_out(text, spans, marker)))
-        return documents.withColumn("text", F.coalesce(redacted, "text"))
+        return documents.withColumn("text", redacted(F.col("text"), self.spans, marker))
 
 
 def samples_from_corpus(documents: DataFrame, texts: int = 2_000, phrases: int = 5_000) -> DataFrame:
@@ -166,77 +164,13 @@ def _known(text: Column) -> Column:
     def has_long_value(match: Column) -> Column:
         return F.length(F.regexp_extract(match["text"], ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH
 
-    found = F.filter(_matches(text, ASSIGNMENT), has_long_value), _matches(text, ACCESS_KEY), _matches(text, HEX_STRING)
+    found = F.filter(matches(text, ASSIGNMENT), has_long_value), matches(text, ACCESS_KEY), matches(text, HEX_STRING)
     return F.concat(*map(_as_spans, found, PATTERN_KINDS))
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """The ``text`` and ``end`` of each match. Spark reports no places, so they are summed from matches and gaps."""
-
-    def placed(found: Column) -> Column:
-        gaps = F.when(F.size(found) > 0, F.slice(F.split(text, pattern), 1, F.size(found))).otherwise(found)
-        ends = let(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), _running_totals)
-        return F.zip_with(found, ends, lambda match, end: F.struct(match.alias("text"), end.alias("end")))
-
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
-
-
-def _as_spans(matches: Column, kind: str) -> Column:
+def _as_spans(found: Column, kind: str) -> Column:
     def span(match: Column) -> Column:
-        start = match["end"] - F.length(match["text"])
-        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), match["end"].alias("end"))
-
-    return F.transform(matches, span)
-
-
-def _running_totals(numbers: Column) -> Column:
-    return _running(numbers, lambda total, number: total + number)
-
-
-def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each non-negative number combined with all before it. Working in blocks keeps this fast on long arrays."""
-
-    def combined(values: Column, skipped: Column, count: Column | int, first: Column) -> Column:
-        return F.aggregate(F.slice(values, skipped + 1, count), first, combine)
-
-    def within_blocks(carried: Column) -> Column:
-        def up_to(_: Column, at: Column) -> Column:
-            offset = at % _SUMMED_AT_ONCE
-            return combined(numbers, at - offset, offset + 1, carried[(at / _SUMMED_AT_ONCE).cast("int")])
-
-        return F.transform(numbers, up_to)
-
-    zero = F.lit(0)
-    block_starts = F.sequence(zero, F.size(numbers), F.lit(_SUMMED_AT_ONCE))
-    blocks = F.transform(block_starts, lambda start: combined(numbers, start, _SUMMED_AT_ONCE, zero))
-    carried = let(blocks, lambda blocks: F.transform(blocks, lambda _, at: combined(blocks, zero, at, zero)))
-    return let(carried, within_blocks)
-
-
-def _outside(random: Column, known: Column) -> Column:
-    """The random spans that no known span contains: those that end later than all which start no later."""
-
-    def reaching_further(spans: Column) -> Column:
-        def is_new(span: Column, reached: Column) -> Column:
-            return (span["kind"] == KINDS.index("random")) & (span["end"] > F.coalesce(reached, F.lit(0)))
-
-        reach = let(spans["end"], lambda ends: _running(ends, lambda most, end: F.greatest(most, end)))
-        return let(reach, lambda reach: F.filter(spans, lambda span, at: is_new(span, F.get(reach, at - 1))))
-
-    return let(F.sort_array(F.concat(known, random)), reaching_further)
-
-
-def _cut_out(text: Column, spans: Column, marker: str) -> Column:
-    """With starts and ends sorted apart, text is uncovered just where an end comes before the next start."""
-    froms = F.array_prepend(F.sort_array(spans["end"]), 0)
-    tos = F.array_append(F.sort_array(spans["start"]), F.length(text))
-    gaps = F.zip_with(froms, tos, lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")))
-    gaps = F.filter(gaps, lambda gap, at: (gap["length"] > 0) | (at == 0) | (at == F.size(spans)))
-
-    # In UTF-32 a code point is found at once, where UTF-8 would be walked from the start for each gap.
-    def marked(wide: Column, gap: Column) -> Column:
-        piece = F.substring(wide, gap["start"] * 4 + 1, gap["length"] * 4)
-        return F.decode(F.concat(F.lit(f"\ufeff{marker}".encode("utf-32-be")), piece), "UTF-32")
+        start, end = (match[at].alias(at) for at in ("start", "end"))
+        return F.struct(start, F.lit(KINDS.index(kind)).alias("kind"), end)
 
-    pieces = let(F.encode(text, "UTF-32"), lambda wide: F.transform(gaps, lambda gap: marked(wide, gap)))
-    return F.substr(F.array_join(pieces, ""), F.lit(len(marker) + 1))
+    return F.transform(found, span)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from paperloom.llm.arrays import bounds_of, cut_bytes, joined_bytes, ranges, scramble
 
-SPACE = r"[\x20\x09-\x0D]"
+SPACES = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SPACE_BYTES = b" \t\n\v\f\r"
+_SPACE_BYTES = SPACES.encode()
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
