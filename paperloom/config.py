@@ -52,7 +52,7 @@ class Settings:
     system_prompt: str = SYSTEM_PROMPT
     rubric: str = RUBRIC_TEMPLATE
     fetcher: str = "paperloom.sources.fetch:HttpFetcher"
-    parser: str = "paperloom.operators.parsing:parse_plain_text"
+    parser: str = "paperloom.operators.parsing:parse_html_or_text"
     embedder: str = "paperloom.models.embedders:HashingEmbedder"
     writer: str = "paperloom.models.offline:WRITER"
     judge: str = "paperloom.models.offline:JUDGE"

@@ -29,9 +29,14 @@ def dehyphenate(text: Column | str) -> Column:
     return F.regexp_replace(text, _BROKEN_WORD, "$1")
 
 
+def collapse_space(text: Column | str) -> Column:
+    """Turn each run of white space into a single space, and trim."""
+    return F.trim(F.regexp_replace(text, _IRREGULAR_SPACE, " "))
+
+
 def clean_text(text: Column | str) -> Column:
     """Undo page layout: rejoin broken words, collapse white space to single spaces and trim."""
-    return F.trim(F.regexp_replace(dehyphenate(text), _IRREGULAR_SPACE, " "))
+    return collapse_space(dehyphenate(text))
 
 
 def strip(text: Column | str) -> Column:

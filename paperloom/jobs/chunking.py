@@ -23,12 +23,14 @@ from paperloom.operators.documents import decoded_once, rejected_documents
 from paperloom.operators.joins import broadcast_if_small, narrowed_to, union_all
 from paperloom.operators.lengths import chunk_lengths
 from paperloom.operators.papers import paper_metadata
-from paperloom.operators.parsing import EMPTY_FILE, Parser, parse_plain_text
+from paperloom.operators.parsing import EMPTY_FILE, Parser, parse_html, parse_plain_text
 from paperloom.session import materialize, side_by_side
 from paperloom.sources.files import empty_files, many_files, read_binary_files, read_document_files
 from paperloom.sources.lake import Lake
 from paperloom.sources.layers import LayeredStore, LayeredTable
 
+PAGE_FOLDER = "pages/"
+
 # The chunk ids that each write of the chunk table replaced. The property ``batches`` has each batch's last version.
 _WRITE_LOG = {"replaced": LayeredTable("id string, commit_version bigint")}
 
@@ -54,6 +56,20 @@ def parse_folder(lake: Lake, folder: str, batch: int, parser: Parser = parse_pla
     )
 
 
+def parse_pages(lake: Lake, pages: DataFrame, batch: int) -> None:
+    """Make a table of ``page_id`` and ``html`` one batch of parsed documents, in place of any that it held.
+
+    A page's id ends its path, so it becomes the ``paper_id`` of its chunks. Pages without an element are quarantined.
+    """
+    files = pages.select(F.concat(F.lit(PAGE_FOLDER), "page_id").alias("path"), F.col("html").alias("content"))
+    parsed = materialize(parse_html(files))
+    side_by_side(
+        lake.spark,
+        lambda: lake.table(UNREADABLE_FILES).replace_partition(parsed.where(F.col("error").isNotNull()), batch),
+        lambda: lake.table(PARSED_DOCS).replace_partition(parsed.where(F.col("error").isNull()), batch),
+    )
+
+
 def batches_of(rows: DataFrame) -> list[int]:
     """The batches that occur, oldest first. There is at most one per run."""
     return sorted(row["processed"] for row in rows.select("processed").distinct().collect())

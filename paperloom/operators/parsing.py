@@ -14,14 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from paperloom.operators.documents import TEXT_TYPE
+from paperloom.operators.html import html_elements, looks_like_html
+from paperloom.operators.joins import with_opaque_column
 from paperloom.operators.tasks import Batches, map_batches
 
 Parser = Callable[[DataFrame], DataFrame]
 
-EMPTY_FILE = "empty file"
+EMPTY_FILE, NOT_UTF8, ONLY_MARKUP = "empty file", "not valid UTF-8", "no text outside the markup"
 
 
 def _element_tree(elements: Column) -> Column:
@@ -32,18 +34,43 @@ def _element_tree(elements: Column) -> Column:
 
 def parse_plain_text(files: DataFrame) -> DataFrame:
     """Parse UTF-8 text: blocks between blank lines, with '#' before a title and '|' before a table."""
+    text = F.col("content").cast("string")
+    return _parsed(files, _text_blocks(text), F.when(~F.is_valid_utf8(text), NOT_UTF8))
+
+
+def parse_html(files: DataFrame) -> DataFrame:
+    """Parse web pages with ``html_elements``. Bytes that are not UTF-8 are replaced, as a browser would do."""
+    split = with_opaque_column(files, "elements", html_elements(_page_text(files)))
+    return _parsed(split, F.col("elements"), F.when(F.size("elements") == 0, ONLY_MARKUP)).drop("elements")
+
+
+def parse_html_or_text(files: DataFrame) -> DataFrame:
+    """Parse the files that open as web pages do like ``parse_html``, and all others like ``parse_plain_text``."""
+    text, is_page = F.col("content").cast("string"), F.col("is_page")
+    elements = F.when(is_page, html_elements(_page_text(files))).otherwise(_text_blocks(text))
+    split = with_opaque_column(files.withColumn("is_page", looks_like_html(text)), "elements", elements)
+    error = F.when(is_page, F.when(F.size("elements") == 0, ONLY_MARKUP)).when(~F.is_valid_utf8(text), NOT_UTF8)
+    return _parsed(split, F.col("elements"), error).drop("is_page", "elements")
+
 
+def _page_text(files: DataFrame) -> Column:
+    """The ``content`` as text. A byte order mark belongs to the encoding of bytes, and goes with it."""
+    text = F.col("content").cast("string")
+    return F.ltrim(text, F.lit("\ufeff")) if isinstance(files.schema["content"].dataType, BinaryType) else text
+
+
+def _text_blocks(text: Column) -> Column:
     def element(block: Column) -> Column:
         kind = F.when(block.startswith("#"), "title").when(block.startswith("|"), "table").otherwise(TEXT_TYPE)
         return F.struct(kind.alias("type"), block.alias("content"))
 
-    text = F.col("content").cast("string")
-    error = F.when(F.length("content") == 0, EMPTY_FILE).when(~F.is_valid_utf8(text), "not valid UTF-8")
-    blocks = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), r"\n{2,}"), "")
-    tree = _element_tree(F.transform(blocks, element))
+    return F.transform(F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), r"\n{2,}"), ""), element)
+
+
+def _parsed(files: DataFrame, elements: Column, error: Column) -> DataFrame:
     return (
-        files.withColumn("error", error)
-        .withColumn("parsed_content", F.when(F.col("error").isNull(), tree))
+        files.withColumn("error", F.when(F.length("content") == 0, EMPTY_FILE).otherwise(error))
+        .withColumn("parsed_content", F.when(F.col("error").isNull(), _element_tree(elements)))
         .drop("content")
     )
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paperloom.functions.times import current_minute
 from paperloom.jobs import chunking
 from paperloom.jobs.tables import CHUNKS, PAPERS, PARSED_DOCS, QUARANTINED_DOCS
 from paperloom.operators.changes import text_differences
 from paperloom.operators.chunks import batch_summary, key_conflicts
+from paperloom.operators.documents import document_elements
 from paperloom.schemas import CHUNK_COLUMNS
 from paperloom.sources.dataset import Dataset
 from paperloom.sources.lake import Lake, TableSpec
@@ -54,3 +57,12 @@ def chunk_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake_over(data, PARSED_DOCS)
     changes = chunking.publish_changes(lake, data.read("indexed_chunks"), chunking.latest_batch(lake) or 0)
     return text_differences(changes)
+
+
+def parse_html_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every web page into the parsed-document table, and return the stored elements in reading order."""
+    lake = Lake.scratch(spark)
+    chunking.parse_pages(lake, Dataset(spark, folder).read_spread("pages"), current_minute())
+    page_id = F.substring_index("path", "/", -1).cast("bigint").alias("page_id")
+    elements = document_elements(lake.table(PARSED_DOCS).read())
+    return elements.select(page_id, F.col("element_id").cast("int"), "type", "content")

@@ -16,6 +16,8 @@ PAPERS = """
 
 PARSED_DOCS = "path string, parsed_content string, processed bigint"
 
+PAGES = "page_id bigint, url string, html string"
+
 METADATA_COLUMNS = ("title", "summary", "authors", "year", "month", "day")
 CHUNK_COLUMNS = ("paper_id", "chunk_id", "text", "id", *METADATA_COLUMNS)
 
@@ -27,6 +29,8 @@ INDEXED_CHUNKS = f"{CHUNKS}, embedding array<float>"
 
 CHUNK_CHANGES = f"{CHUNKS}, change_type string, commit_ts timestamp, commit_version bigint"
 
+HOSTED_VECTORS = "id string, text string, embedding array<float>"
+
 QUESTIONS = "query_id bigint, query_text string, filter_year string, query_vector array<float>"
 
 # A question about the paper table as a form. The two bounds are packed minutes, and whatever is unsaid is null.
@@ -74,6 +78,8 @@ BY_TABLE = {
     "traces": TRACES,
     "spans": SPANS,
     "assessments": ASSESSMENTS,
+    "hosted_vectors": HOSTED_VECTORS,
+    "pages": PAGES,
 }
 
 # The model that made the vectors in these tables.

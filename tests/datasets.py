@@ -46,6 +46,13 @@ BROKEN_DOCUMENTS = [
     '{"document": {"elements": [7, {"id": 1, "type": "text", "content": "repeated key", "k": 1, "k": 2}]}}',
     '[{"document": {"elements": [{"id": 1, "type": "text", "content": "list"}]}}]',
 ]
+MARKUP = [
+    *(f"<{slash}{tag}>" for slash in ("", "/") for tag in "p DIV nav Header footer table h1 H2 b A span br hr".split()),
+    *("<br/>", "<nav />", "<a href='x>y' title=\"<p>\">", "<h1\nclass=a>", "<navy>", "<!DOCTYPE html>", "<?php 1 ?>"),
+    *("<!-- <p>hidden</p> -->", "<script>if (a<b) x = '</p>';</script>", "<STYLE media=all>p > b {}</style >"),
+    *("&amp;lt; ", "&eacute;", "&notit; ", "&copy 2026", "&#x1F642;", "&#150;", "&#0;", "&nbsp;", "R&D ", "1 < 2 > 0"),
+    *("word", "É𝑥", " ", "\n\t", "\x1c", "a\x1db", "$1\\"),
+]
 TOOL_ARGUMENTS = [
     None,
     "{}",
@@ -345,3 +352,13 @@ class AwkwardTables:
             }
 
         return self.rows(1200, assessment, "assessment_id", copies=False)
+
+    def hosted_vectors(self) -> list[dict]:
+        def answer() -> dict:
+            return {"id": self.chunk()["id"], "text": self.pick("", "the"), "embedding": self.vector()}
+
+        return self.rows(200, answer, "id", "text", copies=False)
+
+    def pages(self) -> list[dict]:
+        soups = [None, "", *("".join(self.random.choices(MARKUP, k=self.pick(3, 12, 40))) for _ in range(400))]
+        return [{"page_id": -number, "html": html} for number, html in enumerate(soups, 1)]
