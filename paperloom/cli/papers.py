@@ -11,7 +11,7 @@ from paperloom.jobs import chunking, indexing
 from paperloom.jobs.monitoring import store_paper_profile
 from paperloom.operators.chunks import reconcile_batches
 from paperloom.operators.profiles import approximate_profile
-from paperloom.schemas import METADATA_COLUMNS
+from paperloom.schemas import METADATA_COLUMNS, PAGES
 
 
 @argument("--minute", type=int, help="the run as yyyyMMddHHmm in UTC (default: now)")
@@ -32,6 +32,14 @@ def reconcile(env: Environment) -> DataFrame:
     return reconcile_batches(env.papers(), chunking.documents_with_ids(env.lake))
 
 
+@argument("pages", help="Parquet table with the columns page_id and html")
+@argument("--batch", type=int, required=True, help="a batch of their own, as yyyyMMddHHmm; it is replaced if it exists")
+def add_pages(env: Environment, pages: str, batch: int) -> None:
+    """Parse and chunk crawled web pages. The next sync carries their chunks into the index."""
+    chunking.parse_pages(env.lake, env.spark.read.schema(PAGES).parquet(pages), batch)
+    chunking.chunk_batch(env.lake, batch)
+
+
 @argument("--batch", type=int, help="one batch, as yyyyMMddHHmm")
 def backfill(env: Environment, batch: int | None) -> None:
     """Rebuild the chunk table, or one batch of it, from the stored parser output."""
@@ -58,6 +66,19 @@ def cluster_index(env: Environment) -> None:
     indexing.cluster_index(env.index(), env.settings.filter_columns)
 
 
+def pack_keywords(env: Environment) -> None:
+    """Write the keyword index anew, once many syncs have left it with small segments and retired chunks."""
+    index = env.index()
+    index.pack_keywords()
+    indexing.update_cells(index)
+
+
+@with_output
+def pending_vectors(env: Environment) -> DataFrame:
+    """List the chunks for which the embedding model has failed so far. Every sync asks for them again."""
+    return indexing.pending_report(env.index())
+
+
 @with_output
 def refresh_metadata(env: Environment) -> DataFrame:
     """Give indexed chunks their paper's current metadata."""
@@ -87,9 +108,12 @@ COMMANDS = (
     ingest,
     catch_up,
     reconcile,
+    add_pages,
     backfill,
     sync_index,
     cluster_index,
+    pack_keywords,
+    pending_vectors,
     refresh_metadata,
     repair_vectors,
     profile_papers,

@@ -12,11 +12,13 @@ from paperloom.functions.text import has_terms
 from paperloom.functions.vectors import is_usable
 from paperloom.jobs.tables import CHUNK_VECTORS
 from paperloom.models.embedders import Embedder
+from paperloom.models.hosted import Service
 from paperloom.search.approximate import TUNING_QUERIES, CellIndex, sample_queries
 from paperloom.search.hybrid import HybridSearch
 from paperloom.search.index import SearchIndex
 from paperloom.search.nearest import as_members, as_queries
 from paperloom.search.ranking import YEAR_FILTER, SearchFilter
+from paperloom.search.vector_store import VectorStore, ready_to_embed, with_embeddings, with_query_vectors
 from paperloom.session import materialize
 from paperloom.sources.lake import Lake
 
@@ -24,10 +26,12 @@ log = logging.getLogger(__name__)
 
 DEFAULT_INDEX = "index"
 
+_PAID_VECTORS = "hosted_vectors"
 
-def open_index(lake: Lake, embedder: Embedder, name: str = DEFAULT_INDEX) -> SearchIndex:
-    """One of the lake's search indexes, as it stands now."""
-    return SearchIndex(lake.spark, lake.path(name), embedder)
+
+def open_index(lake: Lake, embedder: Embedder | Service, name: str = DEFAULT_INDEX) -> SearchIndex:
+    """One of the lake's search indexes, as it stands now. All of them share what a hosted model has answered."""
+    return SearchIndex(lake.spark, lake.path(name), ready_to_embed(lake.spark, lake.path(_PAID_VECTORS), embedder))
 
 
 def open_cells(index: SearchIndex) -> CellIndex:
@@ -36,19 +40,26 @@ def open_cells(index: SearchIndex) -> CellIndex:
 
 
 def cluster_index(
-    index: SearchIndex, filter_columns: Sequence[str] = tuple(YEAR_FILTER.values), tuning_titles: int = TUNING_QUERIES
+    index: SearchIndex,
+    filter_columns: Sequence[str] = tuple(YEAR_FILTER.values),
+    tuning_queries: int = TUNING_QUERIES,
+    questions: DataFrame | None = None,
 ) -> None:
-    """Divide all vectors into cells anew. It is worth doing again whenever the index has about doubled.
+    """Divide the vectors of the index's model into cells anew. It is worth doing whenever the index has about doubled.
 
-    The cells serve searches that filter by any of ``filter_columns``. How many of them a search must visit is
-    measured with ``tuning_titles`` of the papers' titles in place of questions.
+    The cells serve searches that filter by any of ``filter_columns``. The effort of a search is measured with
+    ``tuning_queries`` of the ``questions``, which bring their vectors and filter values, or else of the papers' titles.
     """
-    cells, chunks, embedder = open_cells(index), index.chunks, index.embedder
-    own_values = SearchFilter({column: column for column in filter_columns})
-    cells.build(as_members(chunks, own_values, embedder.dimensions), index.revision, filter_columns)
-    titled = chunks.select(F.col("id").alias("query_id"), *{"title", *filter_columns}).dropna(subset=["title"])
-    asked = sample_queries(titled, tuning_titles).withColumn("query_vector", embedder.embed(F.col("title")))
-    cells.tune(as_queries(materialize(asked), own_values, embedder.dimensions), HybridSearch.candidates)
+    cells, chunks, dimensions = open_cells(index), index.embedded_chunks, index.embedder.dimensions
+    search_filter = SearchFilter.on(*filter_columns)
+    cells.build(as_members(chunks, search_filter, dimensions), index.revision, filter_columns)
+    if questions is None:
+        own_values = [F.col(column).alias(asked) for column, asked in search_filter.values.items()]
+        titles = chunks.select(F.col("id").alias("query_id"), F.col("title").alias("query_text"), *own_values)
+        drawn = sample_queries(titles.dropna(subset=["query_text"]), tuning_queries)
+        questions = materialize(with_query_vectors(drawn, index.embedder))
+    sample = sample_queries(as_queries(questions, search_filter, dimensions), tuning_queries)
+    cells.tune(sample, HybridSearch.candidates)
 
 
 def update_cells(index: SearchIndex) -> None:
@@ -56,27 +67,37 @@ def update_cells(index: SearchIndex) -> None:
     cells, dimensions = open_cells(index), index.embedder.dimensions
     if cells.revision not in (None, index.revision):
         changed = index.changed_since(cells.revision)
-        gone = changed.where(~is_usable("embedding", dimensions))
-        cells.update(as_members(changed, SearchFilter.on(*cells.filter_columns), dimensions), gone, index.revision)
+        is_member = is_usable("embedding", dimensions) & index.is_of_own_model()
+        members = as_members(changed.where(is_member), SearchFilter.on(*cells.filter_columns), dimensions)
+        cells.update(members, changed.where(~is_member), index.revision)
 
 
-def open_search(index: SearchIndex, search_filter: SearchFilter = YEAR_FILTER) -> HybridSearch:
+def open_search(
+    index: SearchIndex, search_filter: SearchFilter = YEAR_FILTER, embeds_questions: bool = True
+) -> HybridSearch:
     """The search of an index under a filter on any of its columns.
 
-    Vectors are searched exactly if there are no cells, or if these lack a column or lag behind the index.
+    Vectors are searched exactly if there are no cells, or if these lack a column or lag behind the index. Unless it
+    ``embeds_questions``, they must bring a ``query_vector`` from the index's model.
     """
-    cells = open_cells(index)
+    cells, dimensions = open_cells(index), index.embedder.dimensions
+    embedder = index.embedder if embeds_questions else None
     if cells.revision == index.revision and search_filter.values.keys() <= set(cells.filter_columns):
         as_stored = SearchFilter(dict.fromkeys(cells.filter_columns, F.lit(None)) | dict(search_filter.values))
-        return HybridSearch(index, as_stored, embedder=index.embedder, cells=cells)
+        return HybridSearch(index, as_stored, dimensions=dimensions, embedder=embedder, cells=cells)
     if cells.revision is not None:
         log.warning("the cells of %s are out of date or lack a filter column, and are not used", index.store.root)
-    return HybridSearch(index, search_filter, embedder=index.embedder)
+    return HybridSearch(index, search_filter, dimensions=dimensions, embedder=embedder)
+
+
+def pending_report(index: SearchIndex) -> DataFrame:
+    """The chunks that still lack their vector, with the ``attempts`` and an ``error`` if a hosted model owes it."""
+    pending = index.pending_chunks.select("id", "paper_id", "text")
+    return (index.embedder.with_errors(pending) if isinstance(index.embedder, VectorStore) else pending).drop("text")
 
 
-def store_embeddings(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
+def store_embeddings(lake: Lake, chunks: DataFrame, embedder: Embedder | Service) -> DataFrame:
     """Store a vector for every chunk under the embedder's name, and return ``id``, ``has_terms`` and ``embedding``."""
-    table, text = lake.table(CHUNK_VECTORS), F.col("text")
-    vectors = chunks.withColumns({"has_terms": has_terms(text), "embedding": embedder.embed(text)})
-    table.replace_partition(vectors, embedder.name)
+    table, ready = lake.table(CHUNK_VECTORS), ready_to_embed(lake.spark, lake.path(_PAID_VECTORS), embedder)
+    table.replace_partition(with_embeddings(chunks, ready).withColumn("has_terms", has_terms("text")), embedder.name)
     return table.read_partition(embedder.name).drop("model")

@@ -17,7 +17,10 @@ BEFORE_UPDATE, AFTER_UPDATE = "update_preimage", "update_postimage"
 
 # Of two changes to one id, the greater in this order wins. The columns after the title only make
 # the choice repeatable.
-_PRECEDENCE = ("commit_version", "live", "text", *METADATA_COLUMNS, "paper_id", "chunk_id")
+_PRECEDENCE = (
+    *("commit_version", "live", "text", "title"),
+    *("year", "summary", "paper_id", "chunk_id", "authors", "month", "day"),
+)
 
 
 def precedence(row: str | None = None) -> Column:

@@ -64,7 +64,7 @@ class CallLimits:
         per_second: calls started per second by all tasks together; by default unlimited.
         attempts: tries for one row before it counts as failed.
         first_wait: seconds to wait after a first failed try. Each further wait is twice as long.
-        calls_per_commit: about how many rows a task handles before their results are stored, which is the most
+        calls_per_commit: about how many calls a task makes before their results are stored, which is the most
             that it repeats if the job stops. None stores all at once, for calls that cost nothing.
     """
 
@@ -122,15 +122,15 @@ def call_per_row(
     return map_batches(rows.repartition(tasks, key), run, result_type)
 
 
-def in_waves(rows: DataFrame, key: str, limits: CallLimits) -> Iterator[DataFrame]:
+def in_waves(rows: DataFrame, key: str, limits: CallLimits, rows_per_call: int = 1) -> Iterator[DataFrame]:
     """All rows, in parts to be stored one after the other. The first are small, so that short jobs keep work too."""
     if limits.calls_per_commit is None:
         yield rows
         return
     spark, rows = rows.sparkSession, materialize(rows)
-    total, full_wave = rows.count(), limits.tasks(spark) * limits.calls_per_commit
+    total, full_wave = rows.count(), limits.tasks(spark) * limits.calls_per_commit * rows_per_call
     if total <= full_wave / 16:
-        yield rows
+        yield from [rows] if total else []
         return
     lot = F.pmod(F.xxhash64(key), F.lit(total)) / full_wave
     wave = F.when(lot < 1 / 16, 0).when(lot < 1 / 4, 1).otherwise(2 + F.floor(lot))

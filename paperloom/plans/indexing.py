@@ -1,7 +1,7 @@
 """Building and updating search indexes.
 
-The hashing embedder takes the place of the model that made the dataset's vectors. Where a plan starts from
-those vectors, its index holds both kinds, each under its model's name, and is not searched by vector.
+The model that made the dataset's vectors is replayed from its recorded answers, which cover the texts of the chunk
+changes. Plans that embed other texts use the hashing embedder, and a search compares only the vectors of that one.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.jobs.indexing import store_embeddings
-from paperloom.models.embedders import HashingEmbedder
+from paperloom.models.embedders import Embedder, HashingEmbedder
+from paperloom.models.hosted import RecordedModel, Service
 from paperloom.operators.chunks import unique_chunks
-from paperloom.schemas import HOSTED_MODEL, METADATA_COLUMNS
+from paperloom.schemas import EMBEDDING_DIMENSIONS, HOSTED_MODEL, METADATA_COLUMNS
 from paperloom.search import postings
 from paperloom.search.approximate import CellIndex
 from paperloom.search.index import SearchIndex
@@ -23,18 +24,26 @@ from paperloom.sources.dataset import Dataset
 from paperloom.sources.lake import Lake
 
 
-def new_index(spark: SparkSession) -> SearchIndex:
+def new_index(spark: SparkSession, embedder: Embedder | Service = HashingEmbedder()) -> SearchIndex:
     """An empty index under the shared folder."""
-    return SearchIndex(spark, scratch_folder(spark, "index"), HashingEmbedder())
+    return SearchIndex(spark, scratch_folder(spark, "index"), embedder)
 
 
-def adopted_index(data: Dataset, with_keywords: bool = False) -> SearchIndex:
+def adopted_index(
+    data: Dataset, with_keywords: bool = False, embedder: Embedder | Service = HashingEmbedder()
+) -> SearchIndex:
     """A new index that starts out as the dataset's indexed chunks."""
-    index = new_index(data.spark)
+    index = new_index(data.spark, embedder)
     index.adopt(data.path("indexed_chunks"), HOSTED_MODEL, with_keywords)
     return index
 
 
+def hosted_index(data: Dataset, with_keywords: bool = False) -> SearchIndex:
+    """``adopted_index`` that goes on with the model that made its vectors."""
+    model = RecordedModel(HOSTED_MODEL, EMBEDDING_DIMENSIONS, data.read("hosted_vectors"))
+    return adopted_index(data, with_keywords, model)
+
+
 def built_cell_index(data: Dataset) -> CellIndex:
     """A new cell index of the dataset's vectors that can filter by year."""
     index = CellIndex(data.spark, scratch_folder(data.spark, "cells"))
@@ -50,12 +59,15 @@ def index_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the chunk changes into the index and return its entries, with whether each had to be embedded."""
+    """Merge the chunk changes into the index, embedding new text with the index's own model, and return its entries.
+
+    Each says whether it had to be ``embedded``, and whether it is ``pending`` because the model gave no vector.
+    """
     data = Dataset(spark, folder)
-    index = adopted_index(data)
+    index = hosted_index(data)
     index.sync(data.read("chunk_changes"))
     embedded = F.col("embedded_version").isNotNull().alias("embedded")
-    return index.chunks.select("id", "text", "title", "commit_version", embedded)
+    return index.chunks.select("id", "text", "title", "commit_version", embedded, "embedding", "pending")
 
 
 def chunk_metadata_refresh(spark: SparkSession, folder: str) -> DataFrame:

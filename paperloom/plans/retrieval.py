@@ -8,7 +8,7 @@ from paperloom.jobs import generation
 from paperloom.jobs.indexing import cluster_index, open_search, update_cells
 from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline
-from paperloom.plans.indexing import adopted_index, built_cell_index, new_index
+from paperloom.plans.indexing import adopted_index, built_cell_index, hosted_index, new_index
 from paperloom.search import approximate
 from paperloom.search.hybrid import HybridSearch
 from paperloom.search.keywords import ChunkTable, keyword_hits
@@ -56,6 +56,14 @@ def search_reranked(spark: SparkSession, folder: str) -> DataFrame:
     return _hybrid(data).reranked(data.read("questions"))
 
 
+def search_hosted_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Hybrid search by the questions' own vectors, after a sync that embedded new text with the same hosted model."""
+    data = Dataset(spark, folder)
+    index = hosted_index(data, with_keywords=True)
+    index.sync(data.read("chunk_changes"))
+    return open_search(index, embeds_questions=False).fused(data.read("questions"))
+
+
 def search_live_index(spark: SparkSession, folder: str) -> DataFrame:
     """The whole search as production runs it, on stored postings and cells that have followed the chunk changes.
 
@@ -89,11 +97,11 @@ def latest_paper_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_vector_search(
-    spark: SparkSession, folder: str, probes: int | None = None, tuning_questions: int = 32
+    spark: SparkSession, folder: str, probes: int | approximate.Effort | None = None, tuning_questions: int = 32
 ) -> DataFrame:
     """Build a cell index, search it, and store its recall over all questions.
 
-    Without ``probes``, their number is tuned on ``tuning_questions`` of the questions.
+    Without ``probes``, the effort is tuned on ``tuning_questions`` of the questions.
     """
     data = Dataset(spark, folder)
     index, queries = built_cell_index(data), as_queries(data.read("questions"), YEAR_FILTER)

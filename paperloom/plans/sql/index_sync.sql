@@ -1,5 +1,2 @@
-WITH winners AS (${winning_changes})
-SELECT id, winners.text, winners.title, commit_version, winners.text IS DISTINCT FROM held.text AS embedded
-FROM winners LEFT JOIN indexed_chunks held USING (id) WHERE change_type <> 'delete'
-UNION ALL
-SELECT id, text, title, NULL, false FROM indexed_chunks ANTI JOIN winners USING (id)
+SELECT id, text, title, commit_version, embedded, embedding, embedded AND embedding IS NULL AS pending
+FROM (${synced_chunks})

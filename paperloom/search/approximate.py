@@ -1,14 +1,17 @@
-"""Approximate vector search: a query visits only the cells nearest to it (an inverted file).
+"""Approximate vector search, through two levels of centres and short codes.
 
-How many cells it must visit depends on the data, so that number is measured with queries that the caller
-chooses instead of being guessed.
+A query picks its nearest cells, and among their leaves again the nearest. It ranks the members of those leaves by
+their codes, which are a fourteenth of the vectors' size, and only a shortlist is scored by its true vectors.
+
+How much of each a search needs depends on the data, so it is measured with queries that the caller chooses.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,37 +22,57 @@ from pyspark.sql import functions as F
 from paperloom.functions.vectors import is_usable, vector_sum
 from paperloom.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
 from paperloom.operators.groups import top_k
-from paperloom.operators.joins import union_all
+from paperloom.operators.joins import broadcast_if_small, union_all
 from paperloom.operators.tasks import Batches, map_batches
 from paperloom.schemas import EMBEDDING_DIMENSIONS
-from paperloom.search.cells import Cells, closeness, fit_cells, with_cells, with_nearest_cells
+from paperloom.search.cells import Cells, closeness, draw, fit_cells, with_cells, with_nearest_cells
+from paperloom.search.leaves import MAX_LEAVES, fit_leaves, with_leaves
 from paperloom.search.nearest import nearest
+from paperloom.search.quantizer import PART_DIMENSIONS, WORDS, Quantizer
 from paperloom.search.ranking import NO_FILTER, SCORE_STEPS
-from paperloom.session import materialize
+from paperloom.session import materialize, scratch_folder, side_by_side
 from paperloom.sources.layers import LayeredStore, LayeredTable, newest_wins
 
 log = logging.getLogger(__name__)
 
 TARGET_RECALL = 0.98
 TUNING_QUERIES = 200
+CODE_TRAINING_VECTORS = 4096
 
-# An id that has left the index has a row without a cell.
+# An id that has left the index has a member's row without a cell.
 _TABLES = {
     "centres": LayeredTable("cell int, centre array<double>"),
+    "words": LayeredTable("part int, words array<double>"),
+    "leaves": LayeredTable("cell int, leaf int, features array<float>"),
     "members": LayeredTable(
-        "id string, scope array<string>, features array<float>, cell int, distance double",
+        "id string, scope array<string>, features array<float>, cell int, distance double, leaf int, code binary",
         newest_wins("id", nullable=False),
-        sort_by=("cell", "id"),
+        sort_by=("leaf", "id"),
     ),
 }
 _MEAN_BITS = 36
+# A small sample may be lucky, so a search goes this many times as deep as the sample needed.
+_MARGIN = 2
+_FIRST_DEPTH = 256
+
+
+class Effort(NamedTuple):
+    """How many cells and leaves a query visits, and how many members it scores exactly; None for all that it meets."""
+
+    cells: int
+    leaves: int
+    shortlist: int | None
 
 
 class CellIndex:
-    """Stored centres, and the vectors sorted by cell. Queries and members are those of ``search.nearest``."""
+    """Stored centres, and the vectors and codes sorted by leaf. Queries and members are those of ``search.nearest``.
+
+    However many members there are, the driver holds only the first level of centres and a few thousand vectors.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = LayeredStore(spark, root, _TABLES)
+        self._quantizer: Quantizer | None = None
 
     @property
     def revision(self) -> int | None:
@@ -61,48 +84,89 @@ class CellIndex:
         """The columns that make up the members' ``scope``, if ``build`` was told."""
         return self.store.properties.get("filter_columns", [])
 
+    @property
+    def effort(self) -> Effort | None:
+        """What ``tune`` has found since the last build."""
+        tuned = self.store.properties.get("effort")
+        return tuned and Effort(*tuned)
+
     def build(self, members: DataFrame, revision: int | None = None, filter_columns: Sequence[str] = ()) -> None:
-        """Cluster the members and replace the stored index."""
-        members = materialize(members)
-        cells = fit_cells(members)
-        centres = pa.table({"cell": np.arange(len(cells.centres)), "centre": to_lists(cells.centres)})
-        layers = {"centres": self.store.spark.createDataFrame(centres), "members": with_cells(members, cells)}
-        self.store.commit(layers, replace=True, revision=revision, probes=None, filter_columns=list(filter_columns))
+        """Cluster and encode the members, and replace the stored index."""
+        members, spark, layers = materialize(members), self.store.spark, dict.fromkeys(_TABLES)
+        cells, self._quantizer = fit_cells(members), None
+        if len(cells.centres):
+            centres = _as_rows(spark, cells.centres, "cell", "centre")
+            placed = materialize(with_cells(members, cells))
+            layers["centres"], layers["leaves"], self._quantizer = side_by_side(
+                spark,
+                lambda: self.store.write_layer("centres", centres),
+                lambda: self.store.write_layer("leaves", fit_leaves(placed, centres)),
+                lambda: Quantizer.fit(draw(members, CODE_TRAINING_VECTORS, members.count()), cells.centres),
+            )
+            layers["words"] = _as_rows(spark, self._quantizer.words, "part", "words")
+            layers["members"] = with_leaves(placed, self.store.read_layer("leaves", layers["leaves"]), self._quantizer)
+        self.store.commit(layers, replace=True, revision=revision, effort=None, filter_columns=list(filter_columns))
 
     def update(self, members: DataFrame, gone: DataFrame, revision: int | None = None) -> None:
-        """Put new and changed members into the nearest of the present cells, and take out each ``id`` in ``gone``."""
-        centres = self.centres()
-        if len(centres) == 0:
+        """Put new and changed members into the nearest of the present leaves, and take out each ``id`` in ``gone``."""
+        if not self.store.layers("leaves"):
             self.build(members, revision, self.filter_columns)
-        else:
-            placed = with_cells(members, Cells(centres, centres))
-            self.store.commit({"members": union_all([placed, gone.select("id")])}, revision=revision)
+            return
+        quantizer = self.quantizer()
+        placed = materialize(with_cells(members, Cells(quantizer.centres, quantizer.centres)))
+        added = with_leaves(placed, self.store.read("leaves"), quantizer)
+        self.store.commit({"members": union_all([added, gone.select("id")])}, revision=revision)
 
     def members(self) -> DataFrame:
         return self.store.read("members").where(F.col("cell").isNotNull())
 
-    def centres(self) -> np.ndarray:
-        return to_matrix(self.store.read("centres").toArrow().sort_by("cell")["centre"])
+    def quantizer(self) -> Quantizer:
+        """The first level of centres and the words of the codes. There is none without members."""
+        if self._quantizer is None:
+            centres = to_matrix(self.store.read("centres").toArrow().sort_by("cell")["centre"])
+            words = to_matrix(self.store.read("words").toArrow().sort_by("part")["words"])
+            self._quantizer = Quantizer(centres, words.reshape(-1, WORDS, PART_DIMENSIONS))
+        return self._quantizer
 
-    def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
-        """The ``k`` best members in each query's ``probes`` nearest cells. Visiting all cells is exact search.
+    def search(self, queries: DataFrame, k: int, probes: int | Effort | None = None) -> DataFrame:
+        """The ``k`` best members that each query finds, with their true scores.
 
-        By default it visits as many as ``tune`` has stored, or all if the index is not tuned.
+        ``probes`` trades work for recall. A number means all vectors of so many cells, so enough of them make the
+        search exact. By default it is what ``tune`` has stored, or exact search if the index is not tuned. A query
+        that finds fewer than ``k`` members under its filter is answered exactly.
         """
-        centres = self.centres()
-        probes = probes or self.store.properties.get("probes") or len(centres)
-        return _search_cells(queries, self.members().drop("distance"), centres, k, probes)
-
-    def tune(self, sample: DataFrame, k: int, recall: float = TARGET_RECALL) -> int:
-        """Store and return the number of probes that finds this share of the sample's true neighbours.
-
-        A small sample may be lucky, so it is never below the square root of the number of cells.
+        effort, whole = probes or self.effort, self.members().select("id", "scope", "features")
+        if effort is None or not self.store.layers("leaves"):
+            return nearest(queries, whole, k)
+        if isinstance(effort, Effort):
+            hits = self._search_leaves(materialize(queries), k, effort)
+        else:
+            visits = with_nearest_cells(queries, self.quantizer().centres, effort)
+            hits = nearest(visits, self.members().select(*whole.columns, "cell"), k)
+        hits = materialize(hits)
+        satisfied = hits.where(F.col("rank") == k).select("query_id")
+        short = queries.join(satisfied, "query_id", "left_anti")
+        return hits.join(satisfied, "query_id", "left_semi").unionByName(nearest(short, whole, k))
+
+    def tune(self, sample: DataFrame, k: int, recall: float = TARGET_RECALL, by_codes: bool = True) -> Effort | None:
+        """Store and return the effort that finds this share of a small sample's true neighbours, if it has any.
+
+        The sample is searched exactly, to see how far down a query's cells, leaves and codes its true hits lie.
+        Codes spare nothing if the queries are so many that they shortlist every member; say so with ``by_codes``.
         """
-        centres = self.centres()
-        measured = _probes_for_recall(sample, self.members().drop("distance"), centres, k, recall)
-        probes = max(measured, math.ceil(math.sqrt(len(centres))))
-        self.store.commit({}, probes=probes)
-        return probes
+        exact = nearest(sample, self.members().select("id", "scope", "features", "leaf"), k)
+        truth = materialize(exact.select("query_id", "id", "leaf"))
+        if truth.isEmpty():
+            return None
+        cells = _cells_for_recall(sample, truth, self.quantizer().centres, recall)
+        leaves = _depth_for_recall(truth, "leaf", lambda depth: self._near_leaves(sample, cells, depth), recall)
+        effort = Effort(cells, leaves, None)
+        if by_codes:
+            visits = materialize(_visiting(sample, self._near_leaves(sample, cells, leaves)))
+            shortlist = _depth_for_recall(truth, "id", lambda depth: self._shortlist(visits, depth), recall)
+            effort = effort._replace(shortlist=shortlist)
+        self.store.commit({}, effort=effort)
+        return effort
 
     def report_recall(self, queries: DataFrame, hits: DataFrame, k: int) -> float | None:
         """Measure, log and store the share of the queries' hits that exact search would not improve on."""
@@ -113,6 +177,27 @@ class CellIndex:
         self.store.commit({}, measured_recall=recall)
         return recall
 
+    def _search_leaves(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+        chosen, members = self._near_leaves(queries, effort.cells, effort.leaves), self.members()
+        if effort.shortlist:
+            chosen = materialize(self._shortlist(_visiting(queries, chosen), max(effort.shortlist, _MARGIN * k)))
+            members = members.join(broadcast_if_small(chosen.select("id").distinct()), "id", "left_semi")
+        by_leaf = members.select("id", "scope", "features", F.col("leaf").alias("cell"))
+        return nearest(_visiting(queries, chosen), by_leaf, k)
+
+    def _near_leaves(self, queries: DataFrame, cells: int, count: int) -> DataFrame:
+        """The ``rank`` of each query's nearest leaves within its nearest cells."""
+        unfiltered = queries.select("query_id", NO_FILTER.wanted(), "features")
+        leaves = self.store.read("leaves").select(F.col("leaf").alias("id"), NO_FILTER.scope(), "features", "cell")
+        found = nearest(with_nearest_cells(unfiltered, self.quantizer().centres, cells), leaves, count)
+        return found.withColumnRenamed("id", "leaf")
+
+    def _shortlist(self, visits: DataFrame, count: int) -> DataFrame:
+        """The ``rank`` of each query's best members by their codes. The vectors' column is not read."""
+        shared = self.store.spark.sparkContext.broadcast(self.quantizer())
+        coded = self.members().selectExpr("id", "scope", "code AS features", "leaf AS cell", "leaf")
+        return nearest(visits, coded, count, lambda codes: shared.value.decode(codes))
+
 
 def sample_queries(queries: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """A repeatable draw of at most ``size`` queries."""
@@ -128,21 +213,18 @@ def related_papers(
 ) -> DataFrame:
     """Each paper's ``k`` closest other papers: ``paper_id``, ``rank``, ``related_id`` and ``score``.
 
-    ``tuning_papers`` are also searched exactly, to learn how many cells all must visit to reach ``recall``.
+    ``tuning_papers`` are also searched exactly, to learn how many leaves all must visit to reach ``recall``.
     """
     papers = materialize(paper_vectors(chunks, dimensions))
     queries = papers.select(F.col("id").alias("query_id"), NO_FILTER.wanted(), "features")
     # A paper finds itself too. Of many papers with one vector, only the first few by id can be anyone's hits.
     found = k + 1
-    members = materialize(top_k(papers, ["features"], ["id"], found).select("id", NO_FILTER.scope(), "features"))
-    cells = fit_cells(members)
-    # Rebalancing keeps a cell's members together, but splits a cell that is too large for one task.
-    placed = with_cells(members, cells).drop("distance").hint("rebalance", "cell")
-    members = materialize(placed.sortWithinPartitions("cell"))
-    probes = _probes_for_recall(sample_queries(queries, tuning_papers), members, cells.centres, found, recall)
+    index = CellIndex(chunks.sparkSession, scratch_folder(chunks.sparkSession, "papers"))
+    index.build(top_k(papers, ["features"], ["id"], found).select("id", NO_FILTER.scope(), "features"))
+    index.tune(sample_queries(queries, tuning_papers), found, recall, by_codes=False)
     # The last digits of a matrix product are noise, which must not decide between papers with equal vectors.
     others = (
-        _search_cells(queries, members, cells.centres, found, probes)
+        index.search(queries, found)
         .where(F.col("query_id") != F.col("id"))
         .withColumnsRenamed({"query_id": "paper_id", "id": "related_id"})
         .withColumn("score", F.round("score", 12))
@@ -170,20 +252,31 @@ def paper_vectors(chunks: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) ->
     )
 
 
-def _search_cells(queries: DataFrame, members: DataFrame, centres: np.ndarray, k: int, probes: int) -> DataFrame:
-    """Search the nearest cells. Queries that find fewer than ``k`` members there are answered exactly."""
-    hits = materialize(nearest(with_nearest_cells(queries, centres, probes), members, k))
-    satisfied = hits.where(F.col("rank") == k).select("query_id")
-    short = queries.join(satisfied, "query_id", "left_anti")
-    return hits.join(satisfied, "query_id", "left_semi").unionByName(nearest(short, members, k))
+def _as_rows(spark: SparkSession, values: np.ndarray, number: str, name: str) -> DataFrame:
+    rows = pa.table({number: np.arange(len(values), dtype=np.int32), name: to_lists(values.reshape(len(values), -1))})
+    return spark.createDataFrame(rows).coalesce(1)
+
+
+def _visiting(queries: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each query once for every ``leaf`` chosen for it, which becomes its ``cell`` for ``search.tiles``."""
+    return queries.join(chosen.select("query_id", F.col("leaf").alias("cell")).distinct(), "query_id")
+
+
+def _cells_for_recall(sample: DataFrame, truth: DataFrame, centres: np.ndarray, recall: float) -> int:
+    """How many of a query's nearest cells hold this share of the true hits; at least the root of their number."""
+    homes = F.collect_list(F.floor(F.col("leaf") / MAX_LEAVES)).alias("homes")
+    asked = truth.groupBy("query_id").agg(homes).join(sample, "query_id").toArrow()
+    nearness = np.vstack([part for _, part in closeness(unit_rows(to_matrix(asked["features"])), centres)])
+    needed = [np.sum(row >= row[home]) for row, homes in zip(nearness, asked["homes"].to_pylist()) for home in homes]
+    return max(int(np.quantile(needed, recall, method="higher")), math.ceil(math.sqrt(len(centres))))
 
 
-def _probes_for_recall(sample: DataFrame, members: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """Search a small sample exactly, and see how far down each query's list of cells its true hits lie."""
-    exact = nearest(sample, members.withColumnRenamed("cell", "home"), k)
-    truth = exact.groupBy("query_id").agg(F.collect_list("home").alias("homes")).join(sample, "query_id").toArrow()
-    if truth.num_rows == 0:
-        return len(centres)
-    nearness = np.vstack([part for _, part in closeness(unit_rows(to_matrix(truth["features"])), centres)])
-    needed = [np.sum(row >= row[home]) for row, homes in zip(nearness, truth["homes"].to_pylist()) for home in homes]
-    return int(np.quantile(needed, recall, method="higher"))
+def _depth_for_recall(truth: DataFrame, key: str, ranking: Callable[[int], DataFrame], recall: float) -> int:
+    """How much of a ranking holds this share of the true hits that it has at all, with a margin."""
+    depth, wanted = _FIRST_DEPTH, recall * truth.count()
+    while True:
+        ranked = materialize(ranking(depth).select("query_id", key, "rank"))
+        ranks = [rank for [rank] in truth.join(ranked, ["query_id", key]).select("rank").collect()]
+        if len(ranks) >= recall * wanted or ranked.where(F.col("rank") == depth).isEmpty():
+            return _MARGIN * int(np.quantile(ranks or [depth], recall, method="higher"))
+        depth *= 8

@@ -1,6 +1,6 @@
 """Cells of near neighbours, found by k-means on vectors scaled to length 1.
 
-Spark runs every pass over all vectors. Only the centres, about the square root of their number, and a draw of
+Spark runs every pass over all vectors. Only the centres, of which there are at most ``MAX_CELLS``, and a draw of
 a few times as many vectors leave the executors. All arithmetic is exact on a fixed grid, so the cells depend
 on the members alone and not on their order or partitioning, which MLlib's k-means cannot promise.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.vectors import vector_sum
@@ -23,6 +23,9 @@ from paperloom.operators.tasks import Batches, fold_batches, map_batches, with_f
 # The cells have settled once no more than this share of all vectors lies nearer to another centre.
 UNSETTLED_SHARE = 0.045
 
+# From a million vectors on, cells grow instead of multiplying, and ``search.leaves`` divides them.
+MAX_CELLS = 1024
+
 _CANDIDATES_PER_SEED = 4
 _SEED_BATCHES, _SEED_GREED = 64, 4
 _COMPARE_BITS, _SUM_BITS = 22, 30
@@ -38,16 +41,15 @@ class Cells:
 
 
 def fit_cells(members: DataFrame, patience: int = 200) -> Cells:
-    """Divide the ``features`` of n rows, each with its own ``id``, into at most ceil(sqrt(n)) cells.
+    """Divide the ``features`` of n rows, each with its own ``id``, into at most ceil(sqrt(n)) cells, or ``MAX_CELLS``.
 
     The members are read many times. Cells that have not settled after ``patience`` passes raise an error.
     """
     total = members.count()
     if total == 0:
         return Cells(np.empty((0, 0)), np.empty((0, 0)))
-    count = math.isqrt(total - 1) + 1
-    candidates = count * _CANDIDATES_PER_SEED
-    anchors = _far_apart(_draw(members, 2 * candidates / total)[:candidates], count)
+    count = min(math.isqrt(total - 1) + 1, MAX_CELLS)
+    anchors = far_apart(draw(members, count * _CANDIDATES_PER_SEED, total), count)
     centres, _ = _cell_means(members, anchors)
     for _ in range(patience):
         following, moved = _cell_means(members, centres, before=anchors)
@@ -64,7 +66,7 @@ def with_cells(members: DataFrame, cells: Cells) -> DataFrame:
     def assign(batches: Batches) -> Batches:
         for batch in batches:
             units = unit_rows(to_matrix(batch["features"]))
-            cell = _nearest_cell(units, shared.value.anchors)
+            cell = nearest_cell(units, shared.value.anchors)
             distance = np.square(units - shared.value.centres[cell]).sum(axis=1)
             yield batch.append_column("cell", pa.array(cell, pa.int32())).append_column("distance", pa.array(distance))
 
@@ -101,18 +103,22 @@ def _row_slices(rows: int, cells: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, rows, step)]
 
 
-def _nearest_cell(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def nearest_cell(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([nearness.argmax(axis=1) for _, nearness in closeness(units, centres)])
 
 
-def _draw(members: DataFrame, share: float) -> np.ndarray:
-    """About this share of the vectors, chosen and ordered by a hash of their ids."""
-    lots = members.select(F.xxhash64("id").alias("lot"), "id", "features")
-    drawn = lots.where(F.col("lot") / 2.0**64 + 0.5 <= share).toArrow()
-    return unit_rows(to_matrix(drawn.sort_by([("lot", "ascending"), ("id", "ascending")])["features"]))
+def lot() -> Column:
+    """A number between 0 and 1 that is drawn from a member's ``id``."""
+    return F.xxhash64("id") / 2.0**64 + 0.5
+
+
+def draw(members: DataFrame, count: int, total: int) -> np.ndarray:
+    """Up to ``count`` of a ``total`` of vectors, scaled to length 1, chosen and ordered by their ``lot``."""
+    drawn = members.select(lot().alias("lot"), "id", "features").where(F.col("lot") <= 2 * count / total).toArrow()
+    return unit_rows(to_matrix(drawn.sort_by([("lot", "ascending"), ("id", "ascending")])["features"][:count]))
 
 
-def _far_apart(candidates: np.ndarray, count: int) -> np.ndarray:
+def far_apart(candidates: np.ndarray, count: int) -> np.ndarray:
     """Pick up to ``count`` candidates as k-means++ does, favouring those far from the ones picked so far."""
     random, batch = np.random.default_rng(0), math.ceil(count / _SEED_BATCHES)
     gaps, chosen = np.full(len(candidates), 2.0), []
@@ -138,12 +144,12 @@ def _cell_means(members: DataFrame, anchors: np.ndarray, before: np.ndarray | No
         sums, (sizes, moved) = np.zeros_like(present), np.zeros((2, len(present)), np.int64)
         for batch in batches:
             units = unit_rows(to_matrix(batch["features"]))
-            cell = _nearest_cell(units, present)
+            cell = nearest_cell(units, present)
             found, batch_sums, batch_sizes = sum_by(cell, on_grid(units, _SUM_BITS))
             sums[found] += batch_sums
             sizes[found] += batch_sizes
             if earlier is not None:
-                np.add.at(moved, cell[cell != _nearest_cell(units, earlier)], 1)
+                np.add.at(moved, cell[cell != nearest_cell(units, earlier)], 1)
         used = np.flatnonzero(sizes)
         yield pa.record_batch({"cell": used, "total": to_lists(sums[used]), "size": sizes[used], "moved": moved[used]})
 

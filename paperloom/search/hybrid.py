@@ -21,6 +21,7 @@ from paperloom.search.approximate import CellIndex
 from paperloom.search.keywords import Corpus, keyword_hits
 from paperloom.search.nearest import as_queries, vector_hits
 from paperloom.search.ranking import NO_FILTER, SearchFilter, best_hits, comparable
+from paperloom.search.vector_store import VectorStore, with_query_vectors
 from paperloom.session import materialize, side_by_side
 
 # Scores a candidate from its ``query_text`` and any columns of its chunk; higher is better.
@@ -67,7 +68,7 @@ class HybridSearch:
     hits: int = 5
     candidates: int = 50
     dimensions: int = EMBEDDING_DIMENSIONS
-    embedder: Embedder | None = None
+    embedder: Embedder | VectorStore | None = None
     cells: CellIndex | None = None
     reranker: Reranker | None = None
 
@@ -116,7 +117,7 @@ class HybridSearch:
     def _by_vector(self, questions: DataFrame) -> DataFrame:
         dimensions = self.embedder.dimensions if self.embedder else self.dimensions
         if self.embedder:
-            questions = materialize(questions.withColumn("query_vector", self.embedder.embed(F.col("query_text"))))
+            questions = materialize(with_query_vectors(questions, self.embedder))
         if self.cells:
             return self.cells.search(as_queries(questions, self.search_filter, dimensions), self.candidates)
-        return vector_hits(questions, self.corpus.chunks, self.candidates, self.search_filter, dimensions)
+        return vector_hits(questions, self.corpus.embedded_chunks, self.candidates, self.search_filter, dimensions)

@@ -10,48 +10,47 @@ from pyspark.sql import functions as F
 from paperloom.functions.text import has_terms
 from paperloom.functions.vectors import is_usable
 from paperloom.models.embedders import Embedder
+from paperloom.models.hosted import Service
 from paperloom.operators.changes import precedence, winning_changes, with_corrected_metadata
 from paperloom.operators.joins import narrowed_to
 from paperloom.schemas import CHUNK_COLUMNS, INDEXED_CHUNKS
+from paperloom.search.keyword_index import KEYWORD_TABLES, KeywordIndex, Layers
 from paperloom.search.keywords import ChunkTable, TermView
-from paperloom.search.postings import WHOLE_CHUNK, corpus_size, postings, term_counts, term_statistics
+from paperloom.search.postings import ROSTER_COLUMNS
 from paperloom.search.ranking import SearchFilter
+from paperloom.search.vector_store import VectorStore, ready_to_embed, with_embeddings
 from paperloom.session import materialize, side_by_side
 from paperloom.sources import parquet
-from paperloom.sources.layers import LayeredStore, LayeredTable, counts_add_up, newest_wins
+from paperloom.sources.layers import LayeredStore, LayeredTable, newest_wins
 from paperloom.sources.storage import Location
 
-# ``commit_version`` is the change that an entry reflects, ``embedded_version`` the one at which ``model`` made its
-# vector, and ``revision`` that of the index which wrote it; each may be null for the first contents. A deleted id stays
-# as an entry that is not ``live``, so that an older change that arrives late cannot bring it back.
-# A posting's ``sign`` is -1 where it is taken back.
-_TABLES = {
-    "entries": LayeredTable(
-        f"{INDEXED_CHUNKS}, commit_version bigint, embedded_version bigint, model string, revision int, live boolean",
-        newest_wins("id", nullable=False),
-        bucket_by="id",
-    ),
-    "postings": LayeredTable(
-        "term string, id string, frequency int, length int, sign bigint",
-        counts_add_up("sign", partition_by="id"),
-        sort_by=("term", "id"),
-    ),
-    "term_counts": LayeredTable("term string, frequency int, chunks bigint", counts_add_up("chunks")),
-}
+# ``commit_version`` is the change that an entry reflects, ``embedded_version`` the one at which ``model`` was asked for
+# its vector, and ``revision`` that of the index which wrote it; each may be null for the first contents. An entry is
+# ``pending`` while the model owes that vector. A deleted id stays as an entry that is not ``live``, so that an older
+# change that arrives late cannot bring it back.
+_ENTRIES = LayeredTable(
+    f"""{INDEXED_CHUNKS}, commit_version bigint, embedded_version bigint, model string, revision int,
+    pending boolean, live boolean""",
+    newest_wins("id", nullable=False),
+    bucket_by="id",
+)
+_POSTED_COLUMNS = ("id", "text", *ROSTER_COLUMNS)
 
 
 class SearchIndex:
     """An index keyed by chunk id. Every update becomes visible at once, in all of its tables, or not at all.
 
-    Vectors of different models cannot be compared, so an index refuses any embedder but its own.
+    Vectors of different models cannot be compared, so an index refuses any embedder but its own. The answers of a
+    hosted one are kept beside the index, unless it comes with a store of its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str, embedder: Embedder) -> None:
-        self.store = LayeredStore(spark, root, _TABLES)
-        self.embedder = embedder
+    def __init__(self, spark: SparkSession, root: str, embedder: Embedder | Service | VectorStore) -> None:
+        self.store = LayeredStore(spark, root, {"entries": _ENTRIES, **KEYWORD_TABLES})
+        self.keywords = KeywordIndex(self.store)
         model = self.store.properties.get("model", embedder.name)
         if model != embedder.name:
             raise ValueError(f"the index at {root} was embedded with {model!r}, not with {embedder.name!r}")
+        self.embedder = ready_to_embed(spark, f"{root}/vectors", embedder)
 
     @property
     def revision(self) -> int:
@@ -67,34 +66,34 @@ class SearchIndex:
         """The greatest version of the chunk table that the index has seen."""
         return self.store.properties.get("synced_version")
 
-    @property
-    def has_keywords(self) -> bool:
-        return bool(self.store.layers("postings"))
-
     @property
     def chunks(self) -> DataFrame:
         return self._entries().where("live").drop("live")
 
+    @property
+    def embedded_chunks(self) -> DataFrame:
+        """The chunks whose vectors can be compared with those that the index's model gives to questions."""
+        return self.chunks.where(self.is_of_own_model())
+
+    @property
+    def pending_chunks(self) -> DataFrame:
+        """The chunks for which the model has failed so far. Keyword search finds them, and every sync asks again."""
+        return self._entries(keep_merged=lambda entries: entries.where("pending")).drop("live")
+
+    def is_of_own_model(self) -> Column:
+        return F.col("model") == self.embedder.name
+
     def changed_since(self, revision: int) -> DataFrame:
         """The entries written after a revision. Those of deleted chunks are not ``live`` and have no vector."""
         return self._entries(lambda layer: layer.where(F.col("revision") > revision))
 
     def term_counts(self) -> DataFrame:
-        return self.store.read("term_counts")
+        return self.keywords.term_counts()
 
     def term_view(self, condition: str, search_filter: SearchFilter) -> TermView:
-        """Read only the postings of the terms in question, and no text."""
-        if not self.has_keywords:
-            return ChunkTable(self.chunks).term_view(condition, search_filter)
-        found = self.store.read("postings").where(condition).where(F.col("term") != WHOLE_CHUNK)
-        with_repeats = F.flatten(F.collect_list(F.array_repeat("term", "frequency")))
-        texts = found.groupBy("id").agg(F.max("length").alias("length"), with_repeats.alias("terms"))
-        if not search_filter.values:
-            texts = texts.select("*", search_filter.scope())
-        else:
-            texts = texts.join(self.chunks.select("id", search_filter.scope()), "id")
-        counts = self.term_counts()
-        return TermView(texts, term_statistics(counts.where(condition)), *corpus_size(counts))
+        """Read only the blocks of the terms in question. A filter on a column that they lack reads the texts."""
+        is_indexed = self.keywords.exists and self.keywords.can_filter(search_filter)
+        return (self.keywords if is_indexed else ChunkTable(self.chunks)).term_view(condition, search_filter)
 
     def build(self, chunks: DataFrame) -> bool:
         """Embed and index the chunks, unless the index exists already. Returns whether it was built."""
@@ -113,100 +112,125 @@ class SearchIndex:
             self._start_from(str(Location(self.store.spark, path)), with_keywords, first_model=model)
 
     def sync(self, changes: DataFrame) -> None:
-        """Apply a change feed, creating the index if need be. Only new or changed text is embedded.
+        """Apply a change feed, creating the index if need be. Only new, changed and pending text is embedded.
 
         A change counts only if it is newer than the entry it meets, so feeds may overlap, repeat and come out of order.
         """
-        newest = changes.agg(F.greatest(F.max("commit_version"), F.lit(self.synced_version))).first()[0]
+        greatest = changes.agg(F.greatest(F.max("commit_version"), F.lit(self.synced_version)))
         if not self.exists:
-            self._create(winning_changes(changes), newest)
+            self._create(winning_changes(changes), greatest.first()[0])
             return
-        updates = self._effective_updates(materialize(winning_changes(changes)))
-        layers: dict[str, DataFrame | str] = {}
+        [newest], updates = side_by_side(self.store.spark, greatest.first, lambda: self._effective_updates(changes))
+        entries, layers = self._answered_at_last(updates), {}
         if not updates.isEmpty():
-            layers["entries"] = self._as_next_revision(self._with_vectors(updates))
-            if self.has_keywords:
-                layers |= self._keyword_layers(_signed_texts(updates))
+            changed = self._with_vectors(updates)
+            entries = changed if entries is None else changed.unionByName(entries, allowMissingColumns=True)
+            layers = self._keyword_layers(updates)
+        if entries is not None:
+            layers["entries"] = self._as_next_revision(entries)
         if layers or newest != self.synced_version:
-            self.store.commit(layers, model=self.embedder.name, synced_version=newest)
+            self._commit(layers, synced_version=newest)
 
     def refresh_metadata(self, papers: DataFrame) -> DataFrame:
         """Give chunks their paper's current metadata, keeping texts and vectors. Returns the corrected chunks."""
-        return self._rewrite(with_corrected_metadata(self.chunks, papers))
+        layer, corrected = self._rewritten(with_corrected_metadata(self.chunks, papers))
+        reposted = self.keywords.changed_layers(corrected, corrected) if self.keywords.exists else {}
+        self._commit({"entries": layer, **reposted})
+        return corrected
 
     def repair_vectors(self) -> DataFrame:
         """Embed again, and return, the chunks whose vector is missing, broken or of another model than the index's."""
         is_broken = ~is_usable("embedding", self.embedder.dimensions) & has_terms("text")
-        return self._rewrite(self._embedded(self.chunks.where(is_broken | (F.col("model") != self.embedder.name))))
+        layer, repaired = self._rewritten(self._embedded(self.chunks.where(is_broken | ~self.is_of_own_model())))
+        self._commit({"entries": layer})
+        return repaired
+
+    def pack_keywords(self) -> None:
+        """Write the keyword tables anew, in full segments without retired chunks. Searches find the same as before."""
+        self.store.commit(self.keywords.whole_layers(self.chunks), replace=True, model=self.embedder.name)
+
+    def _commit(self, layers: Layers, **properties: object) -> None:
+        may_be_owed = isinstance(self.embedder, VectorStore)
+        self.store.commit(layers, model=self.embedder.name, may_have_pending=may_be_owed, **properties)
 
     def _embedded(self, chunks: DataFrame) -> DataFrame:
-        return chunks.withColumns({"embedding": self.embedder.embed(F.col("text")), "model": F.lit(self.embedder.name)})
+        described = {"model": F.lit(self.embedder.name), "pending": F.isnull("embedding") & F.isnotnull("text")}
+        return with_embeddings(chunks, self.embedder).withColumns(described)
 
-    def _rewrite(self, chunks: DataFrame) -> DataFrame:
+    def _rewritten(self, chunks: DataFrame) -> tuple[str, DataFrame]:
         layer = self.store.write_layer("entries", self._as_next_revision(chunks).withColumn("live", F.lit(True)))
-        self.store.commit({"entries": layer}, model=self.embedder.name)
-        return self.store.read_layer("entries", layer).drop("live")
+        return layer, self.store.read_layer("entries", layer).drop("live")
 
-    def _entries(self, keep: Callable[[DataFrame], DataFrame] = lambda layer: layer) -> DataFrame:
+    def _entries(
+        self,
+        keep: Callable[[DataFrame], DataFrame] = lambda layer: layer,
+        keep_merged: Callable[[DataFrame], DataFrame] = lambda entries: entries,
+    ) -> DataFrame:
         first_model = self.store.properties.get("first_model", self.embedder.name)
-        return self.store.read("entries", keep).fillna({"live": True, "model": first_model})
+        defaults = {"live": True, "pending": False, "model": first_model}
+        return keep_merged(self.store.read("entries", keep)).fillna(defaults)
 
     def _create(self, states: DataFrame, synced_version: int | None = None) -> None:
-        # Dealing the rows into their buckets first keeps the vectors out of the shuffle.
-        entries = parquet.in_buckets(states, "id").withColumns(
+        is_hosted = isinstance(self.embedder, VectorStore)
+        if is_hosted:
+            entries = parquet.in_buckets(self._embedded(materialize(states)), "id")
+        else:
+            # Dealing the rows into their buckets first keeps the vectors out of the shuffle.
+            entries = self._embedded(parquet.in_buckets(states, "id"))
+        entries = entries.withColumns(
             {
-                "embedding": F.when(F.col("live"), self.embedder.embed(F.col("text"))),
+                "embedding": F.when(F.col("live"), F.col("embedding")),
                 "embedded_version": F.col("commit_version"),
-                "model": F.lit(self.embedder.name),
                 "revision": F.lit(None),
             }
         )
         layer = self.store.write_layer("entries", entries, in_buckets=True)
-        self._start_from(layer, with_keywords=True, synced_version=synced_version)
+        self._start_from(layer, with_keywords=True, synced_version=synced_version, may_have_pending=is_hosted)
 
     def _start_from(self, layer: str, with_keywords: bool, **properties: object) -> None:
         entries = self.store.read_layer("entries", layer)
         clashes = entries.groupBy("id").count().where(F.col("id").isNull() | (F.col("count") > 1))
         texts = parquet.spread(entries, layer).where(~F.col("live").eqNullSafe(False))
-        signed = texts.select("id", "text", F.lit(1).alias("sign"))
         clash, layers = side_by_side(
-            self.store.spark, clashes.first, lambda: self._keyword_layers(signed) if with_keywords else {}
+            self.store.spark, clashes.first, lambda: self.keywords.whole_layers(texts) if with_keywords else {}
         )
         if clash:
             raise ValueError(f"chunk ids must be unique and not null, but {clash['count']} chunks have {clash['id']!r}")
         self.store.commit({"entries": layer, **layers}, model=self.embedder.name, **properties)
 
-    def _effective_updates(self, winners: DataFrame) -> DataFrame:
-        """The winners that outrank their stored entry, with its text (``old_text``) and, if still valid, its vector."""
+    def _effective_updates(self, changes: DataFrame) -> DataFrame:
+        """The winners that outrank their stored entry, with its vector if that still holds and what it ``posted``."""
+        winners = materialize(winning_changes(changes))
         stored = narrowed_to(self._entries(), winners, ["id"], unique=True)
         reusable = F.when(F.col("text") == F.col("old.text"), F.col("old"))
         return materialize(
             winners.join(stored.select("id", F.struct("*").alias("old")), "id", "left")
             .where(F.col("old.commit_version").isNull() | (precedence() > precedence("old")))
-            .withColumns({name: reusable[name] for name in ("embedding", "embedded_version", "model")})
-            .withColumn("old_text", F.col("old.text"))
+            .withColumns({name: reusable[name] for name in ("embedding", "embedded_version", "model", "pending")})
+            .withColumn("posted", F.when(F.col("old.live"), F.struct(*[f"old.{name}" for name in _POSTED_COLUMNS])))
             .drop("old")
         )
 
     def _with_vectors(self, updates: DataFrame) -> DataFrame:
-        lacks_vector = F.col("live") & _is_rewritten()
+        lacks_vector = F.col("live") & ~F.col("pending").eqNullSafe(False)
         embedded = self._embedded(updates.where(lacks_vector)).withColumn("embedded_version", F.col("commit_version"))
         return embedded.unionByName(updates.where(~lacks_vector))
 
+    def _answered_at_last(self, updates: DataFrame) -> DataFrame | None:
+        """The pending entries without an update for which the model now gives a vector, if there are any."""
+        if not self.store.properties.get("may_have_pending"):
+            return None
+        waiting = materialize(self.pending_chunks.join(updates, "id", "left_anti"))
+        if waiting.isEmpty():
+            return None
+        answered = self._embedded(waiting).where(~F.col("pending")).withColumn("live", F.lit(True))
+        return None if answered.isEmpty() else answered
+
     def _as_next_revision(self, entries: DataFrame) -> DataFrame:
         return entries.withColumn("revision", F.lit(self.revision + 1))
 
-    def _keyword_layers(self, signed_texts: DataFrame) -> dict[str, DataFrame | str]:
-        layer = self.store.write_layer("postings", postings(signed_texts))
-        counts = term_counts(self.store.read_layer("postings", layer), F.col("sign"))
-        return {"postings": layer, "term_counts": counts}
-
-
-def _is_rewritten() -> Column:
-    return ~F.col("text").eqNullSafe(F.col("old_text"))
-
-
-def _signed_texts(updates: DataFrame) -> DataFrame:
-    """The texts that updates add, with the ``sign`` 1, and those that they take away, with -1."""
-    both = F.stack(F.lit(2), "text", F.lit(1), "old_text", F.lit(-1)).alias("text", "sign")
-    return updates.where(_is_rewritten()).select("id", both).dropna()
+    def _keyword_layers(self, updates: DataFrame) -> Layers:
+        if not self.keywords.exists:
+            return {}
+        moved = updates.where(~F.col("posted").eqNullSafe(F.when(F.col("live"), F.struct(*_POSTED_COLUMNS))))
+        return self.keywords.changed_layers(moved.where("live"), moved.dropna(subset=["posted"]).select("posted.*"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple, Protocol
 
@@ -15,14 +16,11 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.text import distinct_terms, terms
 from paperloom.operators.joins import lookup, with_opaque_column
-from paperloom.search.postings import idf, invert
+from paperloom.search.postings import B, K1, idf, invert
 from paperloom.search.ranking import NO_FILTER, SearchFilter
 from paperloom.search.tiles import TIE_MARGIN, Allowed, best_matches
 from paperloom.session import materialize
 
-# BM25's saturation of term frequency, and its weight of chunk length.
-K1, B = 1.2, 0.75
-
 # Up to this many question terms are pushed into the scan as a list. More cover so much that all terms are kept.
 LISTED_TERMS = 20_000
 
@@ -30,10 +28,10 @@ LISTED_TERMS = 20_000
 class TermView(NamedTuple):
     """What a search needs of a corpus, reduced to the terms in question."""
 
-    texts: DataFrame  # id, scope, length, and terms with their repeats
     holders: DataFrame  # term, and the number of chunks that hold it
     chunk_count: int
     term_count: int
+    best: Callable[[DataFrame, float, int], DataFrame]  # from queries, the mean length of a chunk and k to hits
 
 
 class Corpus(Protocol):
@@ -42,6 +40,10 @@ class Corpus(Protocol):
     @property
     def chunks(self) -> DataFrame: ...
 
+    @property
+    def embedded_chunks(self) -> DataFrame:
+        """The chunks whose vectors can be compared with those of questions."""
+
     def term_view(self, condition: str, search_filter: SearchFilter) -> TermView:
         """The corpus with only the terms for which an SQL condition on ``term`` holds."""
 
@@ -52,6 +54,10 @@ class ChunkTable:
 
     chunks: DataFrame
 
+    @property
+    def embedded_chunks(self) -> DataFrame:
+        return self.chunks
+
     def term_view(self, condition: str, search_filter: SearchFilter) -> TermView:
         split = with_opaque_column(self.chunks, "terms", terms("text")).withColumn("length", F.size("terms"))
         split = with_opaque_column(split, "terms", F.expr(f"filter(terms, term -> {condition})"))
@@ -62,7 +68,7 @@ class ChunkTable:
         held = texts.select(F.explode(F.array_distinct("terms")).alias("term"))
         holders = held.groupBy("term").agg(F.count("*").alias("chunks"))
         chunk_count, term_count = texts.agg(F.count("*"), F.sum("length")).first()
-        return TermView(texts.where(matches), holders, chunk_count, term_count or 0)
+        return TermView(holders, chunk_count, term_count or 0, partial(_best_of_texts, texts.where(matches)))
 
 
 def keyword_hits(questions: DataFrame, corpus: Corpus, k: int, search_filter: SearchFilter = NO_FILTER) -> DataFrame:
@@ -75,9 +81,12 @@ def keyword_hits(questions: DataFrame, corpus: Corpus, k: int, search_filter: Se
     rarest_first = F.sort_array(F.collect_list(F.struct(idf(view.chunk_count).alias("idf"), "term")), asc=False)
     known = lookup(asked, view.holders, ["term"], "inner")
     queries = known.groupBy("query_id", "wanted").agg(rarest_first.alias("features"))
-    relative_length = F.col("length") / (view.term_count / view.chunk_count if view.term_count else 1)
-    features = F.struct("terms", ((relative_length * B + (1 - B)) * K1).alias("damping"))
-    return best_matches(queries, view.texts.select("id", "scope", features.alias("features")), _bm25_scores, k)
+    return view.best(queries, view.term_count / view.chunk_count if view.term_count else 1.0, k)
+
+
+def _best_of_texts(texts: DataFrame, queries: DataFrame, mean_length: float, k: int) -> DataFrame:
+    features = F.struct("terms", ((F.col("length") / mean_length * B + (1 - B)) * K1).alias("damping"))
+    return best_matches(queries, texts.select("id", "scope", features.alias("features")), _bm25_scores, k)
 
 
 def _among_asked_terms(asked: DataFrame) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from paperloom.schemas import EMBEDDING_DIMENSIONS
 from paperloom.search.ranking import NO_FILTER, SearchFilter
 from paperloom.search.tiles import Allowed, best_matches
 
+Decoder = Callable[[pa.Array], np.ndarray]
+
 _QUERIES_AT_ONCE = 64
 
 
@@ -41,13 +44,15 @@ def vector_hits(
     return nearest(as_queries(questions, search_filter, dimensions), as_members(chunks, search_filter, dimensions), k)
 
 
-def nearest(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """``search.tiles.best_matches`` by cosine."""
-    return best_matches(queries, members, _cosines, k)
+def nearest(queries: DataFrame, members: DataFrame, k: int, decode: Decoder = to_matrix) -> DataFrame:
+    """``search.tiles.best_matches`` by cosine. ``decode`` gives the vectors of members whose features are codes."""
+    return best_matches(queries, members, partial(_cosines, decode), k)
 
 
-def _cosines(queries: pa.Array, members: pa.Array, allowed: Allowed, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    asked, targets, everyone = unit_rows(to_matrix(queries)), unit_rows(to_matrix(members)), np.arange(len(members))
+def _cosines(
+    decode: Decoder, queries: pa.Array, members: pa.Array, allowed: Allowed, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    asked, targets, everyone = unit_rows(to_matrix(queries)), unit_rows(decode(members)), np.arange(len(members))
     for start in range(0, len(asked), _QUERIES_AT_ONCE):
         for query, scores in enumerate(asked[start : start + _QUERIES_AT_ONCE] @ targets.T, start):
             places = allowed(query, everyone)

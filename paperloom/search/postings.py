@@ -1,12 +1,21 @@
 """The tables of a keyword index.
 
-*Postings* say how often each chunk holds each term. *Term counts* say how many chunks hold each term that
-often; unlike a maximum, they can be subtracted from when chunks go. Every chunk also has a posting for the
-empty term, with its length as the frequency, so the statistics of the corpus are those of that term.
+*Postings* say how often each chunk holds each term. They are packed into *segments* of some thousand chunks, each of
+which is a run of rows in the order of their terms:
+
+- The *roster* comes first, under the empty term. It lists the chunks' ids, the columns that searches filter by, and
+  their lengths as its frequencies, so the statistics of the corpus are those of that term.
+- A *block* has up to ``BLOCK_POSTINGS`` postings of one term: the chunks' ``places`` in the roster and their
+  ``frequencies``. Its ``last`` place, ``max_frequency`` and ``min_length`` tell a search whether it need read them.
+- A last row marks the end, so that a task can tell whether it has seen the whole segment.
+
+*Term counts* say how many chunks hold each term that often; unlike a maximum, they can be subtracted from.
 """
 
 from __future__ import annotations
 
+import hashlib
+import sys
 from typing import NamedTuple
 
 import numpy as np
@@ -14,13 +23,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from paperloom.functions.text import terms
-from paperloom.operators.tasks import Batches, gathered, map_batches, with_fields
+from paperloom.operators.tasks import Batches, gathered, map_batches
+
+# BM25's saturation of term frequency, and its weight of chunk length.
+K1, B = 1.2, 0.75
 
-WHOLE_CHUNK = ""
+WHOLE_CHUNK, END_OF_SEGMENT = "", chr(sys.maxunicode)
+ROSTER_COLUMNS = ("paper_id", "year", "month", "day")
+PLACE = np.dtype("<u2")
+SEGMENT_CHUNKS, BLOCK_POSTINGS = 30_000, 128
 
-_CHUNKS_PER_RUN = 20_000
+SEGMENTS = f"""
+    segment bigint, term string, places binary, frequencies array<int>, last int, max_frequency int, min_length int,
+    ids array<string>, {", ".join(f"{name} array<string>" for name in ROSTER_COLUMNS)}"""
 
 
 class Inverted(NamedTuple):
@@ -42,29 +61,28 @@ def invert(term_lists: pa.Array) -> Inverted:
     return Inverted(held.dictionary.take(alphabetical), *np.divmod(pairs, chunks), frequency.astype(np.int32))
 
 
-def postings(chunks: DataFrame) -> DataFrame:
-    """One row per chunk and ``term`` of its ``text``, with ``frequency``, ``length`` and the chunk's other columns.
+def strength(frequency: np.ndarray, relative_length: np.ndarray) -> np.ndarray:
+    """What a posting adds to a BM25 score, per unit of its term's weight."""
+    return frequency * (K1 + 1) / (frequency + (relative_length * B + (1 - B)) * K1)
 
-    This takes no shuffle. Rows come in long runs sorted by term, which compress well.
-    """
 
-    def post(batches: Batches) -> Batches:
-        for run in gathered(batches, _CHUNKS_PER_RUN):
-            lengths, found = run["terms"].value_lengths(), invert(run["terms"])
-            holders = run.drop_columns(["terms"]).append_column("length", lengths)
-            for rows, term, frequency in [
-                (holders, pa.repeat(WHOLE_CHUNK, len(run)), lengths),
-                (holders.take(found.chunk), found.vocabulary.take(found.term), pa.array(found.frequency)),
-            ]:
-                yield rows.append_column("term", term).append_column("frequency", frequency)
+def segments(chunks: DataFrame, revision: int) -> DataFrame:
+    """The rows of ``SEGMENTS`` for chunks with different ids. This takes no shuffle and no sort."""
+    schema, size = to_arrow_schema(StructType.fromDDL(SEGMENTS)), SEGMENT_CHUNKS
 
-    split = chunks.withColumn("terms", terms("text")).drop("text")
-    return map_batches(split, post, with_fields(split.drop("terms"), "length int, term string, frequency int"))
+    def pack(batches: Batches) -> Batches:
+        for run in gathered(batches, size):
+            for first in range(0, len(run), 2 * size):
+                yield from _segment(run.slice(first, 2 * size), revision, schema)
 
+    listed = [F.col(name).cast("string") for name in ROSTER_COLUMNS]
+    return map_batches(chunks.select(F.col("id").alias("ids"), *listed, terms("text").alias("terms")), pack, SEGMENTS)
 
-def term_counts(chunk_postings: DataFrame, weight: Column) -> DataFrame:
+
+def term_counts(segment_rows: DataFrame, weight: Column) -> DataFrame:
     """How many ``chunks`` hold each ``term`` with each ``frequency``. A posting counts ``weight`` times."""
-    return chunk_postings.groupBy("term", "frequency").agg(F.sum(weight).alias("chunks")).where(F.col("chunks") != 0)
+    postings = segment_rows.select("term", weight.alias("weight"), F.explode("frequencies").alias("frequency"))
+    return postings.groupBy("term", "frequency").agg(F.sum("weight").alias("chunks")).where(F.col("chunks") != 0)
 
 
 def corpus_size(counts: DataFrame) -> tuple[int, int]:
@@ -101,3 +119,32 @@ def _totals(counts: DataFrame) -> DataFrame:
         F.sum(F.col("chunks") * F.col("frequency")).alias("occurrences"),
         F.max("frequency").cast("bigint").alias("max_frequency"),
     )
+
+
+def _segment(chunks: pa.RecordBatch, revision: int, schema: pa.Schema) -> Batches:
+    name = hashlib.blake2b(f"{revision}:{chunks['ids'][0]}".encode(), digest_size=8).digest()
+
+    def rows(term: pa.Array | list[str], **columns: object) -> pa.RecordBatch:
+        columns |= {"segment": np.full(len(term), int.from_bytes(name, signed=True)), "term": term}
+        return pa.record_batch([columns.get(field.name, pa.nulls(len(term), field.type)) for field in schema], schema)
+
+    def as_one_list(values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays([0, len(values)], values)
+
+    lengths, found = chunks["terms"].value_lengths(), invert(chunks["terms"])
+    roster = {column: as_one_list(chunks[column]) for column in ("ids", *ROSTER_COLUMNS)}
+    yield rows([WHOLE_CHUNK], frequencies=as_one_list(lengths), **roster)
+
+    within_term = np.arange(len(found.term)) - np.searchsorted(found.term, found.term)
+    starts = np.flatnonzero(within_term % BLOCK_POSTINGS == 0)
+    bounds = np.append(starts, len(found.term)).astype(np.int32)
+    packed = [None, pa.py_buffer(bounds * PLACE.itemsize), pa.py_buffer(found.chunk.astype(PLACE))]
+    yield rows(
+        found.vocabulary.take(found.term[starts]),
+        places=pa.Array.from_buffers(pa.binary(), len(starts), packed),
+        frequencies=pa.ListArray.from_arrays(bounds, found.frequency),
+        last=found.chunk[bounds[1:] - 1],
+        max_frequency=np.maximum.reduceat(found.frequency, starts),
+        min_length=np.minimum.reduceat(lengths.to_numpy()[found.chunk], starts),
+    )
+    yield rows([END_OF_SEGMENT])

@@ -67,7 +67,7 @@ def _meet_in_place(queries: DataFrame, members: DataFrame, kernel: Kernel, k: in
         for shard in gathered(batches, tile_rows):
             for cell, residents in _by_cell(pa.table(shard)):
                 if cell in visitors:
-                    yield from _best_of_tile(visitors[cell], residents, kernel, k)
+                    yield from best_of_tile(visitors[cell], residents, kernel, k)
 
     return map_batches(members, scan, _hit_schema(queries, members))
 
@@ -96,7 +96,7 @@ def _meet_in_tiles(queries: DataFrame, members: DataFrame, kernel: Kernel, k: in
     arrow_schema = to_arrow_schema(schema)
 
     def match(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(_best_of_tile(block, shard, kernel, k)), arrow_schema)
+        return pa.Table.from_batches(list(best_of_tile(block, shard, kernel, k)), arrow_schema)
 
     ship_package(queries.sparkSession)
     blocks, shards = tiled(queries, "query_id", "block", "shard"), tiled(members, "id", "shard", "block")
@@ -115,7 +115,7 @@ def _by_cell(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
         yield int(cell), rows.slice(start, count)
 
 
-def _best_of_tile(queries: pa.Table, members: pa.Table, kernel: Kernel, k: int) -> Batches:
+def best_of_tile(queries: pa.Table, members: pa.Table, kernel: Kernel, k: int) -> Batches:
     """Each query's ``k`` best members under its filter."""
     if not queries.num_rows or not members.num_rows:
         return

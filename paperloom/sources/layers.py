@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperloom.operators.joins import narrowed_to, union_all, without_keys
+from paperloom.session import materialize
 from paperloom.sources import parquet
 from paperloom.sources.storage import Location
 
@@ -61,12 +62,14 @@ class LayeredTable:
     Without ``merge``, layers only add rows and are never rewritten.
     With ``bucket_by``, the first layer is bucketed, so joins on that column shuffle only their other side.
     With ``sort_by``, each file of a layer holds one range of these columns, so a filter on the first skips the rest.
+    With ``page_rows``, Parquet pages are that short, so a filter on a column that comes in order skips more of them.
     """
 
     schema: str
     merge: Merge | None = None
     bucket_by: str | None = None
     sort_by: Sequence[str] = ()
+    page_rows: int | None = None
 
 
 class LayeredStore:
@@ -108,19 +111,23 @@ class LayeredStore:
         """
         casts = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema(table)]
         spec, rows = self._tables[table], rows.selectExpr(casts)
-        rows = rows.orderBy(*spec.sort_by) if spec.sort_by else rows
-        return parquet.write(rows, f"{self.root}/{table}/{uuid.uuid4().hex}", spec.bucket_by if in_buckets else None)
-
-    def commit(self, new_layers: Mapping[str, DataFrame | str], replace: bool = False, **properties: Any) -> None:
+        # A sort samples its input for the bounds of the ranges, which would compute the rows twice.
+        rows = materialize(rows).orderBy(*spec.sort_by) if spec.sort_by else rows
+        folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        return parquet.write(rows, folder, spec.bucket_by if in_buckets else None, spec.page_rows)
+
+    def commit(
+        self, new_layers: Mapping[str, DataFrame | str | None], replace: bool = False, **properties: Any
+    ) -> None:
         """Add a layer to each named table and set properties, all at once.
 
-        A layer is rows to write or the folder of a written one. With ``replace``, it is the table's only layer.
+        A layer is rows to write, the folder of a written one, or None. With ``replace``, it is the table's only layer.
         """
         layers = dict(self._manifest["layers"])
         for table, layer in new_layers.items():
             kept = [] if replace else self.layers(table)
-            written = layer if isinstance(layer, str) else self._write_after(kept, table, layer)
-            layers[table] = self._compacted(table, [*kept, written])
+            written = self._write_after(kept, table, layer) if isinstance(layer, DataFrame) else layer
+            layers[table] = self._compacted(table, [*kept, written]) if written else kept
         manifest = {"version": self.version + 1, "layers": layers, "properties": self.properties | properties}
         target = Location(self.spark, f"{self.root}/manifests/{manifest['version']:010d}.json")
         target.create(json.dumps(manifest, indent=1).encode())
@@ -176,15 +183,17 @@ class KeyedTable:
 
     def read_touched(self, column: str) -> DataFrame:
         """The rows that share their value of a column with a row of the last upsert."""
-        *earlier, newest = self.store.layers("rows")
-        if not earlier:
+        newest = self.store.properties["last_upsert"]
+        if self.store.layers("rows") == [newest]:
             return self.read()
         touched = self.store.read_layer("rows", newest)
         return narrowed_to(self.read(), touched, [column]).join(touched.select(column).distinct(), column, "left_semi")
 
     def upsert(self, rows: DataFrame) -> None:
         """Put the rows in place of all stored ones with their keys. Doing it twice is the same as doing it once."""
-        self.store.commit({"rows": rows})
+        # The layer is named apart, since the commit may merge it with earlier ones.
+        layer = self.store.write_layer("rows", rows)
+        self.store.commit({"rows": layer}, last_upsert=layer)
 
     def replace(self, rows: DataFrame) -> None:
         """Swap in new contents. Readers see the old rows until the new ones are complete."""

@@ -45,9 +45,11 @@ def in_buckets(rows: DataFrame, bucket_by: str) -> DataFrame:
     return rows.repartition(_bucket_count(rows.sparkSession), bucket_by)
 
 
-def write(rows: DataFrame, folder: str, bucket_by: str | None = None) -> str:
+def write(rows: DataFrame, folder: str, bucket_by: str | None = None, page_rows: int | None = None) -> str:
     """Write a new folder and return its path. That of a bucketed one ends in the number of buckets."""
     options, spark = writer_options(rows.schema), rows.sparkSession
+    if page_rows:
+        options["parquet.page.row.count.limit"] = str(page_rows)
     if bucket_by is None:
         rows.write.options(**options).parquet(folder)
         return folder

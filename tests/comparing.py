@@ -10,6 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from paperloom import schemas
+from paperloom.search.index import SearchIndex
 
 
 def sql_rows(statement: str, folder: Path | str) -> list[dict]:
@@ -33,6 +34,19 @@ def values(frame: DataFrame, *columns: str) -> list:
     return sorted((row[0] if len(columns) == 1 else row for row in picked), key=repr)
 
 
+def live_postings(index: SearchIndex) -> list[tuple]:
+    """The id, term, frequency, length and year of every posting whose chunk is not retired."""
+    stored, retired = rows(index.store.read("segments")), set(values(index.store.read("retired"), "segment", "place"))
+    rosters = {row["segment"]: list(zip(row["ids"], row["frequencies"], row["year"])) for row in stored if row["ids"]}
+    return sorted(
+        (chunk, block["term"], frequency, *details)
+        for block in stored
+        for place, frequency in zip(memoryview(block["places"] or b"").cast("H"), block["frequencies"] or [])
+        for chunk, *details in [rosters[block["segment"]][place]]
+        if (block["segment"], place) not in retired
+    )
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that it ended up with."""
     frame.collect()

@@ -17,7 +17,7 @@ from paperloom.search.ranking import NO_FILTER, YEAR_FILTER
 from paperloom.session import session_settings
 from paperloom.sources import layers
 from paperloom.sources.dataset import Dataset
-from tests.comparing import assert_same_rows, executed_plan, rows, sql_rows, values
+from tests.comparing import assert_same_rows, executed_plan, live_postings, rows, sql_rows, values
 from tests.datasets import NOON, frame, read_rows, write_dataset
 
 
@@ -136,8 +136,8 @@ def test_a_synced_index_equals_a_rebuilt_one(spark, sample, tmp_path, monkeypatc
 
     expected = sql_rows(f"SELECT id, text, title FROM ({equivalent_sql('index_sync')})", sample)
     assert_same_rows(rows(synced.chunks.select("id", "text", "title")), expected)
-    for table in ("postings", "term_counts"):
-        assert_same_rows(rows(synced.store.read(table)), rows(rebuilt.store.read(table)))
+    assert live_postings(synced) == live_postings(rebuilt)
+    assert_same_rows(rows(synced.term_counts()), rows(rebuilt.term_counts()))
     for search_filter in (NO_FILTER, YEAR_FILTER):
         by_postings = keyword_hits(data.read("questions"), synced, 5, search_filter)
         by_scan = keyword_hits(data.read("questions"), ChunkTable(rebuilt.chunks), 5, search_filter)
@@ -161,8 +161,8 @@ def test_merging_layers_keeps_entries_postings_and_cells_right(spark, reopen, mo
     assert index.store.unused_layers() and open_cells(index).store.unused_layers()
     assert values(index.chunks, "id", "text") == [("b", "b"), ("c", "old c"), ("d", "old d")]
     assert values(open_cells(index).members(), "id") == ["b", "c", "d"]
-    postings = index.store.read("postings").where("term != ''")
-    assert values(postings, "id", "term") == [("b", "b"), ("c", "c"), ("c", "old"), ("d", "d"), ("d", "old")]
+    postings = [posting[:2] for posting in live_postings(index)]
+    assert postings == [("b", "b"), ("c", "c"), ("c", "old"), ("d", "d"), ("d", "old")]
     assert values(term_statistics(index.term_counts()), "term", "chunks") == [("b", 1), ("c", 1), ("d", 1), ("old", 2)]
 
 

@@ -86,17 +86,17 @@ def test_holders_of_a_common_word_alone_are_not_scored():
     assert places.tolist() == [0, 1, 2] and scores == pytest.approx(5.01)
 
 
-def test_a_search_skips_the_files_of_other_terms(spark, sample):
-    with session_settings(spark, MANY_FILES):
-        index = indexing.adopted_index(Dataset(spark, sample), with_keywords=True)
-    texts = index.term_view("term IN ('spark')", NO_FILTER).texts
-    assert texts.collect()
-    assert metric_total(texts, "Scan", "numOutputRows") < index.store.read("postings").count() / 4
+def test_a_search_skips_the_pages_of_other_terms(spark, large_sample):
+    index = indexing.adopted_index(Dataset(spark, large_sample), with_keywords=True)
+    blocks = index.keywords.blocks("term IN ('the')", NO_FILTER)
+    assert "the" in {block["term"] for block in blocks.collect()}
+    assert metric_total(blocks, "Scan", "numOutputRows") < index.store.read("segments").count() / 4
 
 
 def test_a_search_of_thousands_of_cells_skips_the_files_of_the_others(spark, tmp_path):
     index, vector = approximate.CellIndex(spark, str(tmp_path)), "array(float(1)) AS features"
     members = spark.range(12_000).selectExpr("id", "array() AS scope", vector, "id AS cell", "0 AS distance")
+    members = members.selectExpr("*", "cell AS leaf", "NULL AS code")
     with session_settings(spark, MANY_FILES):
         index.store.commit({"members": members})
     queries = spark.range(2500).selectExpr("id AS query_id", vector, "int(id) AS cell").select("*", NO_FILTER.wanted())
@@ -175,8 +175,8 @@ def test_probing_every_cell_of_a_stored_index_is_exact(spark, sample):
 
 def test_cells_follow_the_changes_of_their_index(spark, sample):
     data = Dataset(spark, sample)
-    index, feed = indexing.adopted_index(data), data.read("chunk_changes")
-    cluster_index(index)
+    index, feed = indexing.hosted_index(data), data.read("chunk_changes")
+    cluster_index(index, questions=data.read("questions"))
     for changes in (feed.where(F.col("change_type") == "delete"), feed):
         index.sync(changes)
         assert open_search(index).cells is None
