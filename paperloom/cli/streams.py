@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from paperloom.cli.arguments import argument, with_output
@@ -9,6 +11,7 @@ from paperloom.environment import Environment
 from paperloom.jobs.indexing import update_cells
 from paperloom.sources.dataset import read_stream
 from paperloom.streaming import ingest, monitoring
+from paperloom.streaming.traces import IDLE_AFTER, TraceAssembler
 
 # The live tables that need nothing but their stream: the job, and the table whose rows it follows.
 _MONITORS = {
@@ -19,12 +22,20 @@ _MONITORS = {
 }
 
 
-@argument("job", choices=["files", "feed", "documents", "index", *_MONITORS])
+@argument("job", choices=["files", "feed", "documents", "index", "traces", *_MONITORS])
 @argument("source", help="folder in which files land")
 @argument("--format", dest="file_format", default="parquet", choices=["parquet", "json"])
 @argument("--files-per-batch", type=int)
+@argument(
+    "--quiet-minutes",
+    dest="quiet",
+    type=lambda minutes: timedelta(minutes=float(minutes)),
+    help="after so long without news, a trace is published, or a folder in an object store is no longer listed",
+)
 @with_output
-def stream(env: Environment, job: str, source: str, file_format: str, files_per_batch: int | None) -> DataFrame:
+def stream(
+    env: Environment, job: str, source: str, file_format: str, files_per_batch: int | None, quiet: timedelta | None
+) -> DataFrame:
     """Bring a live table up to date with the files that have landed in a folder.
 
     The jobs files, documents and index also update the search index.
@@ -35,7 +46,8 @@ def stream(env: Environment, job: str, source: str, file_format: str, files_per_
 
     match job:
         case "files":
-            chunks = ingest.chunk_landed_files(env.lake, source, env.feed(), env.parser, files_per_batch, env.index())
+            feed, index = env.feed(), env.index()
+            chunks = ingest.chunk_landed_files(env.lake, source, feed, env.parser, files_per_batch, index, quiet)
             update_cells(env.index())
             return chunks
         case "feed":
@@ -48,6 +60,8 @@ def stream(env: Environment, job: str, source: str, file_format: str, files_per_
             ingest.sync_index(env.lake, landed("chunk_changes"), env.index())
             update_cells(env.index())
             return env.index().chunks.drop("embedding")
+        case "traces":
+            return TraceAssembler(env.lake, env.log("traces")).follow(landed("spans"), quiet or IDLE_AFTER)
         case _:
             follow, table = _MONITORS[job]
             return follow(env.lake, landed(table))

@@ -47,14 +47,6 @@ def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(folder).select("path", "content")
 
 
-def stream_binary_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_binary_files`` as a stream. No file is passed over for being old."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(folder).select("path", "content")
-
-
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of JSON files, one document each, in the shape of the parsed-document table.
 
@@ -90,16 +82,26 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _empty_files_and_folders(address: str, recursive: bool) -> list[dict]:
-    system, folder = _resolve(address)
+    system, folder = resolve(address)
     entries = system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
     found = {entry.path.removeprefix(folder): not entry.is_file for entry in entries if not entry.size}
     # Like Spark, pass over markers and drafts.
     return [{"path": address + name, "is_folder": found[name]} for name in found if not re.search("/[._]", name)]
 
 
+def read_file(address: str) -> bytes | None:
+    """The bytes of one file, from inside a task; None if it does not exist."""
+    system, path = resolve(address)
+    try:
+        with system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        return None
+
+
 def write_file(address: str, content: bytes) -> None:
     """Store one file from inside a task. A task that dies or runs twice leaves no partial file behind."""
-    system, path = _resolve(address)
+    system, path = resolve(address)
     folder = posixpath.dirname(path)
     system.create_dir(folder)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
@@ -108,7 +110,7 @@ def write_file(address: str, content: bytes) -> None:
     system.move(draft, path)
 
 
-def _resolve(address: str) -> tuple[fs.FileSystem, str]:
+def resolve(address: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for an address as Hadoop spells it, which is not URL-encoded."""
     parts = _ADDRESS.fullmatch(address)
     if parts is None:

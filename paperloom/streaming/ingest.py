@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,19 @@ from paperloom.operators.feed import DEFAULT_CATEGORY, LISTING_ORDER, in_categor
 from paperloom.operators.groups import latest_by
 from paperloom.operators.joins import lookup, narrowed_to
 from paperloom.operators.papers import current_metadata, paper_metadata
-from paperloom.operators.parsing import EMPTY_FILE, Parser, parse_plain_text
+from paperloom.operators.parsing import Parser, parse_plain_text
 from paperloom.search.index import SearchIndex
 from paperloom.session import materialize
-from paperloom.sources.files import empty_files, many_files, stream_binary_files
 from paperloom.sources.lake import Lake, TableSpec
+from paperloom.sources.landing import stream_landed_files
 from paperloom.sources.storage import Location
-from paperloom.streaming.runner import keep_current, process_available, without_copies
+from paperloom.streaming.runner import (
+    checkpoint_folder,
+    keep_current,
+    process_available,
+    process_until_idle,
+    without_copies,
+)
 
 # Each micro-batch owns one partition, so a batch that comes again replaces its own rows.
 FILE_CHUNKS = TableSpec("file_chunks", f"pdf_url string, {schemas.CHUNKS}, micro_batch bigint", "micro_batch")
@@ -40,18 +48,20 @@ def chunk_landed_files(
     parser: Parser = parse_plain_text,
     files_per_batch: int | None = None,
     index: SearchIndex | None = None,
+    closed_after: timedelta | None = None,
 ) -> DataFrame:
     """Parse and chunk the files that are new in a folder, and return the chunks of all runs so far.
 
     Files are named after their URL by ``document_path``. The feed's latest entry for the URL gives the paper's id
     and metadata; without one, the URL stands for the id. Given an ``index``, the chunks go into it as well.
+    Only folders that have changed are listed; see ``sources.landing``, also for ``closed_after``.
     """
     folder = str(Location(lake.spark, folder))
     chunks, unreadable = lake.table(FILE_CHUNKS), lake.table(UNREADABLE_LANDED_FILES)
     entries = paper_metadata(listings(feed), "pdf_url", *LISTING_ORDER)
 
     def handle(files: DataFrame, micro_batch: int) -> None:
-        documents = materialize(parser(files).hint("rebalance", "path"))
+        documents = materialize(parser(files))
         unreadable.append_new(documents.where(F.col("error").isNotNull()), ["path"])
         named = documents.select(document_name(folder, "path").alias("pdf_url"), "parsed_content")
         cleaned = text_elements(named).withColumns({"chunk_id": F.col("element_id"), "text": clean_text("content")})
@@ -62,9 +72,9 @@ def chunk_landed_files(
             version = max(current_minute(), (index.synced_version or 0) + 1)
             index.sync(appended_as_changes(chunks.read_partition(micro_batch), version))
 
-    with many_files(lake.spark):
-        process_available(stream_binary_files(lake.spark, folder, files_per_batch), lake, FILE_CHUNKS.name, handle)
-    unreadable.append_new(empty_files(lake.spark, folder).withColumn("error", F.lit(EMPTY_FILE)), ["path"])
+    log = f"{checkpoint_folder(lake, FILE_CHUNKS.name)}/landed"
+    files = stream_landed_files(lake.spark, folder, log, files_per_batch, closed_after)
+    process_until_idle(files, lake, FILE_CHUNKS.name, handle)
     return chunks.read().drop("micro_batch")
 
 

@@ -29,6 +29,11 @@ def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     Spark drops a stream's copies only after the shuffle, where a flood of them would land in one task.
     Each task therefore thins out its own rows first.
     """
+    return thinned_out(stream, keys).dropDuplicates(keys)
+
+
+def thinned_out(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key within each of a task's batches."""
 
     def thin_out(batches: Batches) -> Batches:
         for batch in batches:
@@ -36,7 +41,7 @@ def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
             yield batch.take(firsts["place_min"].combine_chunks())
 
-    return map_batches(stream, thin_out, stream.schema).dropDuplicates(keys)
+    return map_batches(stream, thin_out, stream.schema)
 
 
 def process_available(
@@ -48,10 +53,23 @@ def process_available(
     """
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(availableNow=True)
     with session_settings(stream.sparkSession, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=lake.path("checkpoints", name))
+        query = writer.start(checkpointLocation=checkpoint_folder(lake, name))
     query.awaitTermination()
 
 
+def process_until_idle(stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """``process_available`` for a source that cuts its batches itself, and offers no more once it has caught up."""
+    query = stream.writeStream.foreachBatch(handle).start(checkpointLocation=checkpoint_folder(lake, name))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def checkpoint_folder(lake: Lake, name: str) -> str:
+    return lake.path("checkpoints", name)
+
+
 def keep_current(aggregate: DataFrame, lake: Lake, name: str, keys: Sequence[str]) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into the table ``name``, and return that table."""
     table = KeyedTable(lake.spark, lake.path(name), aggregate.schema.toNullable().toDDL(), keys)

@@ -109,3 +109,11 @@ def test_unusable_feed_records_are_skipped(spark, tmp_path):
     whole = {"entry_id": "e", "published": "2026-03-01T00:00:00Z", "listed_at": "2026-03-01T00:00:00Z", "extra": 1}
     (tmp_path / "poll.json").write_text("\n".join([json.dumps(whole), '{"entry_id": "undated"}', "{cut"]))
     assert values(read_feed(spark, str(tmp_path)), "entry_id") == ["e"]
+
+
+def test_the_rows_that_an_upsert_touched_are_told_apart_also_when_layers_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "MAX_LAYERS", 2)
+    table = KeyedTable(spark, str(tmp_path), NOTES.schema, ["key"])
+    for batch in range(4):
+        table.upsert(notes(spark, (f"key{batch}", batch)))
+        assert values(table.read_touched("batch"), "key") == [f"key{batch}"]

@@ -14,7 +14,8 @@ from paperloom.sources.dataset import read_stream
 from paperloom.sources.lake import Lake
 from paperloom.sources.layers import LayeredStore
 from paperloom.streaming import ingest, monitoring
-from paperloom.streaming.runner import without_copies
+from paperloom.streaming.runner import checkpoint_folder, without_copies
+from paperloom.streaming.traces import TraceAssembler
 from tests.comparing import values
 from tests.datasets import NOON, document, frame, table
 
@@ -153,3 +154,31 @@ def test_a_late_change_cannot_undo_a_delete(spark, lake, land):
         index = SearchIndex(spark, lake.path("index"), HashingEmbedder())
         ingest.sync_index(lake, land("chunk_changes", *wave), index)
     assert values(index.chunks, "id", "text") == [("b", "v2")]
+
+
+def test_an_idle_trace_is_published_and_forgotten_and_a_late_span_reopens_it(spark, lake, land, monkeypatch):
+    def span(trace, span_id):
+        return {"trace_id": trace, "span_id": span_id, "name": "step", "start_ts": NOON - timedelta(days=span_id)}
+
+    def restarted():
+        return TraceAssembler(lake, frame(spark, "traces", [{"trace_id": "brief", "tags": {"git_sha": "abc"}}]))
+
+    def held_in_state():
+        return values(spark.read.format("statestore").load(checkpoint_folder(lake, "assembled_traces")), "key")
+
+    at_once, never = timedelta(0), timedelta(days=1)
+    assert restarted().follow(land("spans", span("brief", 1)), at_once).isEmpty()
+    published = restarted().follow(land("spans", span("lasting", 1)), never)
+    assert values(published, "trace_id", "span_ids", "git_sha") == [("brief", [1], "abc")]
+    assert held_in_state() == [{"trace_id": "lasting"}]
+
+    stream = land("spans", span("brief", 1), span("brief", 400))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        handle = TraceAssembler._handle
+        patched.setattr(TraceAssembler, "_handle", lambda *batch: handle(*batch) or 1 / 0)
+        restarted().follow(stream, at_once)
+    assert values(restarted().open_traces(), "trace_id") == ["brief", "lasting"]
+    for _ in range(2):
+        restarted().follow(stream, at_once)
+    assert values(restarted().published(), "span_ids") == [[400, 1]] and held_in_state() == [{"trace_id": "lasting"}]
+    assert values(restarted().publish_open(), "trace_id", "span_count") == [("brief", 2), ("lasting", 1)]
