@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from paperloom.cli.arguments import argument, with_output
 from paperloom.environment import Environment
 from paperloom.jobs import alignment, judging, monitoring, training
-from paperloom.jobs.evaluation import log_recorded_runs
+from paperloom.jobs.consensus import store_consensus
+from paperloom.jobs.evaluation import log_recorded_runs, log_run_intervals
 from paperloom.models.prompts import GUIDELINES
+from paperloom.operators.consensus import ROUNDS, Consensus
 from paperloom.operators.feedback import SCALED_ASSESSMENT, judge_agreement, scale_ratings
+from paperloom.operators.intervals import CONFIDENCE
 from paperloom.operators.traces import JUDGE_EXPERIMENT, in_experiment
 
 _HELD_OUT_BY_DEFAULT = timedelta(days=14)
@@ -97,4 +100,22 @@ def train(env: Environment, model: str, path: str, holdout_from: date | None, ex
     return training.correction_quality(training.train_judge_correction(judged, assessments, cut, path))
 
 
-COMMANDS = (log_requests, store_traces, log_runs, judge, judge_efficiency, align_judge, tune_judge, train)
+@argument("--confidence", type=float, default=CONFIDENCE, help="the level of the intervals (default: %(default)s)")
+@with_output
+def compare_runs(env: Environment, confidence: float) -> DataFrame:
+    """Store an interval for each evaluation run's metrics and for their change from the run before."""
+    return log_run_intervals(env.lake, env.log("traces"), env.assessments(), confidence)
+
+
+@argument("--rounds", type=int, default=ROUNDS, help="how often the estimates are refined (default: %(default)s)")
+@argument("--table", choices=Consensus._fields, default="verdicts", help="which of the stored tables to return")
+@with_output
+def consensus(env: Environment, rounds: int, table: str) -> DataFrame:
+    """Combine all ratings into one verdict for each item, and estimate each rater's errors."""
+    return getattr(store_consensus(env.lake, env.assessments(), rounds), table)
+
+
+COMMANDS = (
+    *(log_requests, store_traces, log_runs, compare_runs),
+    *(judge, judge_efficiency, align_judge, tune_judge, consensus, train),
+)

@@ -23,8 +23,9 @@ from paperloom.models.prompts import (
     Guideline,
 )
 from paperloom.operators.feedback import SCALED_ASSESSMENT
+from paperloom.operators.intervals import CONFIDENCE
 from paperloom.operators.joins import lookup, union_all
-from paperloom.operators.runs import WORD_COUNT_SCORER, recorded_scores, run_metrics
+from paperloom.operators.runs import WORD_COUNT_SCORER, recorded_scores, run_intervals, run_metrics
 from paperloom.session import materialize
 from paperloom.sources.files import read_questions
 from paperloom.sources.lake import Lake
@@ -158,3 +159,13 @@ def log_recorded_runs(lake: Lake, traces: DataFrame, assessments: DataFrame) ->
     scores.upsert(recorded_scores(traces, assessments))
     metrics.upsert(run_metrics(scores.read_touched("run_id")))
     return metrics.read()
+
+
+def log_run_intervals(
+    lake: Lake, traces: DataFrame, assessments: DataFrame, confidence: float = CONFIDENCE
+) -> DataFrame:
+    """Store the ``run_intervals`` of past evaluation runs, in place of any that they had, and return their table."""
+    intervals = run_intervals(traces, assessments, confidence)
+    table = KeyedTable(lake.spark, lake.path("run_intervals"), intervals.schema.toNullable().toDDL(), ["run_id"])
+    table.upsert(intervals)
+    return table.read()

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.scoring import under_word_limit
-from paperloom.functions.text import first_text
+from paperloom.functions.text import fingerprint, first_text
 from paperloom.functions.times import epoch_minute
 from paperloom.operators.feedback import judge_verdicts
-from paperloom.operators.joins import lookup
+from paperloom.operators.intervals import CONFIDENCE, mean_intervals
+from paperloom.operators.joins import broadcast_if_small, lookup
 from paperloom.operators.sequences import with_preceding_max
 from paperloom.operators.traces import run_id, tag
+from paperloom.session import materialize
 
 WORD_COUNT_SCORER = "word_count_check"
 JUDGED_SCORERS = ("polite_tone", "hook_in_post")
@@ -41,6 +43,41 @@ def run_metrics(scores: DataFrame) -> DataFrame:
     )
 
 
+def run_intervals(traces: DataFrame, assessments: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
+    """Per run and scorer, intervals for its mean score and for its change from the run that started just before.
+
+    The change is paired: each question that was scored in both runs gives one difference of its mean scores. One whose
+    interval holds 0 may be noise.
+    """
+    examples, keys = _run_traces(traces), ["run_id", "scorer"]
+    starts = examples.groupBy("run_id").agg(F.min("request_time").alias("started"))
+    order = "started", "run_id"
+    runs = with_preceding_max(starts, [], epoch_minute("started"), order, previous=F.struct(*order))
+    runs = broadcast_if_small(materialize(runs.select("run_id", F.col("previous.run_id").alias("previous_run_id"))))
+
+    question = F.when(F.col("inputs").isNotNull(), fingerprint("inputs")).alias("question")
+    scores = recorded_scores(traces, assessments).join(examples.select("trace_id", question), "trace_id")
+    scores = materialize(scores.select(*keys, "question", "score"))
+    means = scores.dropna().groupBy(*keys, "question").agg(F.avg("score").alias("now"))
+    earlier = means.withColumnsRenamed({"run_id": "previous_run_id", "now": "before"})
+    pairs = means.join(runs, "run_id").join(earlier, ["previous_run_id", "scorer", "question"])
+    pairs = pairs.withColumn("change", F.col("now") - F.col("before"))
+
+    def intervals(rows: DataFrame, value: str, count: str) -> DataFrame:
+        names = count, f"mean_{value}", f"{value}_low", f"{value}_high"
+        return mean_intervals(rows, keys, value, confidence).toDF(*keys, *names)
+
+    return (
+        scores.select(keys)
+        .distinct()
+        .join(intervals(scores, "score", "scored"), keys, "left")
+        .join(runs, "run_id")
+        .join(intervals(pairs, "change", "paired"), keys, "left")
+        .fillna(0, ["scored", "paired"])
+        .withColumn("mean_change", F.round("mean_change", 9))
+    )
+
+
 def regressions(traces: DataFrame, assessments: DataFrame, judged: Sequence[str] = JUDGED_SCORERS) -> DataFrame:
     """The questions that pass a scorer less often than in the last earlier run that scored them."""
     examples = _run_traces(traces).withColumnRenamed("inputs", "question")

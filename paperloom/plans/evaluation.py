@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from paperloom.jobs import evaluation, judging
 from paperloom.jobs.agent import ChatAgent
 from paperloom.jobs.alignment import align_judge
+from paperloom.jobs.consensus import store_consensus
 from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline
 from paperloom.models.prompts import GUIDELINES
 from paperloom.operators import feedback, runs
+from paperloom.operators.consensus import ROUNDS
+from paperloom.operators.intervals import CONFIDENCE
 from paperloom.operators.traces import JUDGE_EXPERIMENT, answer_lengths, as_examples, in_experiment, post_compliance
 from paperloom.sources.dataset import Dataset
 from paperloom.sources.lake import Lake
@@ -57,6 +60,16 @@ def evaluation_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return runs.regressions(*_traces_and_assessments(spark, folder))
 
 
+def run_metric_intervals(spark: SparkSession, folder: str, confidence: float = CONFIDENCE) -> DataFrame:
+    """An interval for each run's metric and for its paired change from the run before, to tell change from noise."""
+    return evaluation.log_run_intervals(Lake.scratch(spark), *_traces_and_assessments(spark, folder), confidence)
+
+
+def rater_consensus(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
+    """One verdict for each rated item from all people and judges, each weighed by their estimated errors."""
+    return store_consensus(Lake.scratch(spark), Dataset(spark, folder).read("assessments"), rounds).verdicts
+
+
 def guideline_judge(spark: SparkSession, folder: str) -> DataFrame:
     """Have a judge check recorded answers against three guidelines, wherever no verdict exists yet."""
     data, judge = Dataset(spark, folder), _fallible_judge(spark)
