@@ -11,9 +11,9 @@ from paperloom.cli.arguments import argument, with_output
 from paperloom.environment import Environment
 from paperloom.jobs import evaluation
 from paperloom.jobs.assistant import ask_agent
-from paperloom.jobs.generation import answer_table_questions
+from paperloom.jobs.generation import answer_from_latest_papers, answer_table_questions
 from paperloom.search.hybrid import HybridSearch
-from paperloom.search.ranking import SearchFilter
+from paperloom.search.ranking import NO_FILTER, SearchFilter
 from paperloom.sources.files import read_questions
 
 with_questions = argument("questions", help="text file, or folder of them, with one question per line")
@@ -34,6 +34,17 @@ def search(env: Environment, questions: str, where: list[str], hits: int) -> Dat
     return wide_enough.reranked(queries, ("id", "title", "text")).withColumnRenamed("query_id", "question")
 
 
+@with_questions
+@with_output
+def refresh_answers(env: Environment, questions: str) -> DataFrame:
+    """Keep an answer from the newest paper on each question's topic. Only those whose paper changed are asked again."""
+    asked = read_questions(env.spark, questions).distinct().withColumnRenamed("question", "query_text")
+    asked = asked.withColumn("query_id", F.xxhash64("query_text"))
+    search, prompt = env.search(NO_FILTER), env.settings.system_prompt
+    answers = answer_from_latest_papers(asked, search, env.papers(), env.writer, prompt).join(asked, "query_id")
+    return answers.select(F.col("query_text").alias("question"), "action", "status", "paper_id", "answer")
+
+
 @with_questions
 @with_output
 def ask_table(env: Environment, questions: str) -> DataFrame:
@@ -75,4 +86,4 @@ def evaluate_examples(env: Environment, examples: str, git_sha: str, run_id: str
     return evaluation.metrics_table(env.lake).read().where(F.col("run_id") == run_id)
 
 
-COMMANDS = (search, ask_table, ask, evaluate, evaluate_examples)
+COMMANDS = (search, refresh_answers, ask_table, ask, evaluate, evaluate_examples)

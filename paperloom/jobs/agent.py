@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -33,7 +34,7 @@ WAITING, ANSWERED, FAILED, STEP_LIMIT = "waiting", "answered", "failed", "step_l
 # leaves the request. A model step that fails leaves an entry without a type.
 _HISTORY = LayeredTable(
     """request_id string, step int, position int, type string, role string, content string,
-    call_id string, name string, arguments string, state string"""
+    call_id string, name string, arguments string, state string, is_error boolean, duration_ms bigint"""
 )
 
 
@@ -45,10 +46,11 @@ class Agent(Protocol):
 
         Each gets one message, one or more function calls, or, if the model fails, one entry with a null type.
         Columns: ``request_id``, ``position`` from 0, ``type``, ``content``, ``call_id``, ``name`` and ``arguments``.
+        Here and in ``act``, an agent that times each call may add its ``duration_ms``.
         """
 
     def act(self, step: int, calls: DataFrame) -> DataFrame:
-        """The given function-call entries, each with the text of its result or error as ``output``."""
+        """The given function-call entries, each with the text of its ``output`` and whether that ``is_error``."""
 
 
 class AgentLoop:
@@ -65,17 +67,20 @@ class AgentLoop:
     ) -> DataFrame:
         """Advance the requests (``request_id``, ``messages``) until each has ended or used up its steps."""
         if self._store.version == 0:
-            self._record(0, _opening(requests, system_prompt))
+            self._record(0, _now(), _opening(requests, system_prompt))
         # Input messages cannot be function calls, so odd steps are the model's and even ones the tools'.
         for step in range(self._last_step + 1, max_steps + 1):
             newest = self._store.read_layer("history", self._store.layers("history")[-1])
             waiting = newest.where(F.col("state") == WAITING).select("request_id")
             if waiting.isEmpty():
                 break
+            started = _now()
             if step % 2:
-                self._record(step, _as_model_entries(agent.think(step, waiting, self.history())))
+                entries = _as_model_entries(agent.think(step, waiting, self.history()))
             else:
-                self._record(step, _as_tool_entries(agent.act(step, newest.where(F.col("type") == FUNCTION_CALL))))
+                calls = newest.where(F.col("type") == FUNCTION_CALL)
+                entries = _as_tool_entries(agent.act(step, calls.drop("is_error", "duration_ms")))
+            self._record(step, started, entries)
         self._store.commit({}, has_ended=True)
         return self.outcomes()
 
@@ -83,6 +88,11 @@ class AgentLoop:
     def has_ended(self) -> bool:
         return self._store.properties.get("has_ended", False)
 
+    @property
+    def step_times(self) -> list[tuple[int, int]]:
+        """When each finished step began and ended, in milliseconds since 1970."""
+        return self._store.properties.get("step_times", [])
+
     def history(self) -> DataFrame:
         """Every entry of every request; they are in order by ``step`` and ``position``."""
         return self._store.read("history")
@@ -104,8 +114,14 @@ class AgentLoop:
     def _last_step(self) -> int:
         return self._store.properties.get("step", 0)
 
-    def _record(self, step: int, entries: DataFrame) -> None:
-        self._store.commit({"history": entries.withColumn("step", F.lit(step))}, step=step)
+    def _record(self, step: int, started: int, entries: DataFrame) -> None:
+        unsaid = {name: F.lit(None) for name in ("is_error", "duration_ms") if name not in entries.columns}
+        layer = self._store.write_layer("history", entries.withColumns({"step": F.lit(step), **unsaid}))
+        self._store.commit({"history": layer}, step=step, step_times=[*self.step_times, (started, _now())])
+
+
+def _now() -> int:
+    return time.time_ns() // 1_000_000
 
 
 def _opening(requests: DataFrame, system_prompt: str) -> DataFrame:
@@ -140,8 +156,8 @@ class ChatAgent:
         wishes = json_text.typed_object("reply", "tool_calls: array<struct<name: string, arguments: string>>")
         is_call = F.col("position").isNotNull()
         return (
-            self.client.chat(conversations, F.col("turns"))
-            .select("request_id", "reply", F.posexplode_outer(wishes["tool_calls"]).alias("position", "call"))
+            self.client.chat(conversations, F.col("turns"), timed=True)
+            .select("*", F.posexplode_outer(wishes["tool_calls"]).alias("position", "call"))
             .select(
                 "request_id",
                 F.coalesce("position", F.lit(0)).alias("position"),
@@ -150,13 +166,15 @@ class ChatAgent:
                 F.when(is_call, F.concat(F.lit(f"call_{step}_"), "position")).alias("call_id"),
                 "call.name",
                 "call.arguments",
+                "duration_ms",
             )
         )
 
     def act(self, step: int, calls: DataFrame) -> DataFrame:
         error = F.concat(F.lit("error: "), "status")
         output = F.when(F.col("status") == OK, F.array_join("result", "\n")).otherwise(error)
-        return dispatch(calls.withColumn("tool_name", F.col("name")), self.tools).withColumn("output", output)
+        results = dispatch(calls.withColumn("tool_name", F.col("name")), self.tools)
+        return results.withColumns({"output": output, "is_error": F.col("status") != OK})
 
     def _as_message(self) -> Column:
         """An entry of the history as the model gets to see it."""
@@ -186,7 +204,8 @@ class RecordedAgent:
 
     def act(self, step: int, calls: DataFrame) -> DataFrame:
         answered = calls.join(self._of_step(step - 1).select("request_id", "result"), "request_id", "left")
-        return answered.withColumn("output", F.coalesce("result", F.lit("error: no result was recorded")))
+        output = F.coalesce("result", F.lit("error: no result was recorded"))
+        return answered.withColumns({"output": output, "is_error": F.col("result").isNull()})
 
     def _of_step(self, step: int) -> DataFrame:
         return self._turns.where(F.col("step") == step)

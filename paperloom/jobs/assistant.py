@@ -13,6 +13,7 @@ from paperloom.functions.aggregates import collect_in_order
 from paperloom.jobs.agent import MAX_STEPS, AgentLoop, ChatAgent
 from paperloom.jobs.generation import answer_table_questions, paper_line, passage, whole_papers
 from paperloom.jobs.model_client import ModelClient
+from paperloom.jobs.run_traces import store_run_traces
 from paperloom.models.prompts import FIND_LATEST_PAPER, READ_PAPER, SYSTEM_PROMPT
 from paperloom.operators.conversations import message
 from paperloom.operators.groups import top_k
@@ -92,8 +93,9 @@ def ask_agent(
 ) -> DataFrame:
     """Add to each row's ``question`` the columns of ``AgentLoop.outcomes``. Equal questions are put once.
 
-    The histories stay in the lake, under ``agent_runs``. A run that was stopped goes on after its last step if it is
-    started again with the same id, questions, prompt, model and tools. One that has ended is run anew.
+    The histories stay in the lake, under ``agent_runs``, and the run is traced in ``run_traces`` and ``run_spans``.
+    A run that was stopped goes on after its last step if it is started again with the same id, questions, prompt,
+    model and tools. One that has ended is run anew.
     """
     spark, turns = questions.sparkSession, F.array(message("user", F.col("question")))
     asked = questions.withColumn("request_id", F.sha2("question", 256))
@@ -104,8 +106,10 @@ def ask_agent(
     attempts = max(len(Location(spark, folder).names()), 1)
     loop = AgentLoop(spark, f"{folder}/{attempts}")
     if loop.has_ended:
-        loop = AgentLoop(spark, f"{folder}/{attempts + 1}")
+        attempts += 1
+        loop = AgentLoop(spark, f"{folder}/{attempts}")
     outcomes = loop.run(asked.withColumn("messages", turns), agent, system_prompt, max_steps)
+    store_run_traces(agent.client.lake, loop, f"{name}-{attempts}")
     return lookup(asked, outcomes, ["request_id"]).drop("request_id")
 
 

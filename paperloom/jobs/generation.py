@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.aggregates import collect_in_order
 from paperloom.functions.json_text import typed_object
-from paperloom.functions.text import fingerprint, has_content
+from paperloom.functions.text import has_content
+from paperloom.jobs.answers import ANSWERS, LATEST_PAPER_ANSWERS, keyed_questions
 from paperloom.jobs.model_client import ModelClient
-from paperloom.jobs.tables import ANSWERS, LATEST_PAPER_ANSWERS
-from paperloom.models.prompts import PASSAGES_HEADING, SYSTEM_PROMPT, TABLE_REQUEST_PROMPT
+from paperloom.models.prompts import SAID_REQUEST_PROMPT, SYSTEM_PROMPT, TABLE_REQUEST_PROMPT
 from paperloom.operators.conversations import message, with_system_prompt
 from paperloom.operators.joins import lookup, narrowed_to, with_opaque_column
-from paperloom.operators.paper_requests import with_answers
+from paperloom.operators.paper_requests import with_answers, with_whole_requests
 from paperloom.operators.profiles import TableProfile, mentioned_values
 from paperloom.schemas import REQUEST_FIELDS
 from paperloom.search.hybrid import HybridSearch
 from paperloom.session import materialize
-from paperloom.sources.lake import TableSpec
 
 
 def generate_replies(requests: DataFrame, client: ModelClient, system_prompt: str = SYSTEM_PROMPT) -> DataFrame:
@@ -56,19 +55,16 @@ def answer_questions(
 ) -> DataFrame:
     """Answer every non-blank question from its reranked hits, store the answers and return them.
 
-    ``status`` is 'answered', 'no_context' or 'failed'. Failed questions are returned but not stored, so the
-    next run, which searches only for questions without a stored answer, takes them up again. A stored answer holds
-    only for the same question, system prompt and model.
+    ``status`` is 'answered', 'no_context' or 'failed'. A stored answer holds for the same question, system prompt,
+    model and hits, so a later run calls the model only where one of these has changed or the call has failed.
     """
-
-    def contexts(pending: DataFrame) -> DataFrame:
-        hit = F.struct("id", "paper_id", passage().alias("passage"))
-        hits = search.reranked(pending, columns=("id", "paper_id", "text"))
-        listed = hits.groupBy("query_id").agg(collect_in_order(hit, "rank").alias("hits"))
-        paper_ids = F.coalesce(F.array_distinct("hits.paper_id"), F.array())
-        return pending.join(listed, "query_id", "left").withColumn("paper_ids", paper_ids)
-
-    return _answer_once(ANSWERS, questions, contexts, F.col("hits.passage"), "no_context", client, system_prompt)
+    asked = keyed_questions(questions, client, system_prompt)
+    hit = F.struct("id", "paper_id", passage().alias("passage"))
+    hits = search.reranked(asked, columns=("id", "paper_id", "text"))
+    listed = hits.groupBy("query_id").agg(collect_in_order(hit, "rank").alias("hits"))
+    paper_ids = F.coalesce(F.array_distinct("hits.paper_id"), F.array())
+    found = asked.join(listed, "query_id", "left").withColumn("paper_ids", paper_ids)
+    return ANSWERS.refresh(found, F.col("hits.passage"), client, system_prompt).drop("action", "old")
 
 
 def answer_from_latest_papers(
@@ -78,42 +74,30 @@ def answer_from_latest_papers(
     client: ModelClient,
     system_prompt: str = SYSTEM_PROMPT,
 ) -> DataFrame:
-    """``answer_questions`` from all chunks of the newest paper on each one's topic; without one it is 'no_paper'."""
-
-    def contexts(pending: DataFrame) -> DataFrame:
-        latest = materialize(search.latest_papers(pending, papers).drop("hits"))
-        read = lookup(latest, whole_papers(search.corpus.chunks, latest), ["paper_id"])
-        return pending.join(read, "query_id", "left")
+    """``answer_questions`` from all chunks of the newest paper on each one's topic; without one it is 'no_paper'.
 
+    Run after a sync, it asks again exactly where the paper, or the ids or texts of its chunks, have changed. Each row
+    has the ``action`` that was taken and the ``old`` row, as in ``AnswerTable.refresh``.
+    """
+    asked = keyed_questions(questions, client, system_prompt)
+    latest = materialize(search.latest_papers(asked, papers).drop("hits"))
+    found = asked.join(lookup(latest, whole_papers(search.corpus.chunks, latest), ["paper_id"]), "query_id", "left")
     lines = F.array_prepend("hits.passage", paper_line())
-    return _answer_once(LATEST_PAPER_ANSWERS, questions, contexts, lines, "no_paper", client, system_prompt)
+    return LATEST_PAPER_ANSWERS.refresh(found, lines, client, system_prompt)
 
 
-def _answer_once(
-    spec: TableSpec,
-    questions: DataFrame,
-    with_hits: Callable[[DataFrame], DataFrame],
-    lines: Column,
-    without_hits: str,
-    client: ModelClient,
-    system_prompt: str,
-) -> DataFrame:
-    """Let the model answer, from these lines about their ``hits``, the questions that the table has no answer to."""
-    answers, key = client.lake.table(spec), fingerprint(F.struct("*"), F.lit(system_prompt), F.lit(client.model.name))
-    asked = questions.where(has_content("query_text")).withColumn("key", key)
-    prepared = with_hits(materialize(asked.join(answers.read(), "key", "left_anti")))
-    conversation = F.array(
-        message("system", system_prompt),
-        message("user", F.col("query_text")),
-        message("user", F.concat_ws("\n", F.lit(PASSAGES_HEADING), lines)),
-    )
-    status = F.when(F.col("hits").isNull(), without_hits).when(F.col("reply").isNull(), "failed").otherwise("answered")
-    outcome = {"context_ids": F.coalesce("hits.id", F.array()), "status": status, "answer": F.col("reply")}
-    replies = client.chat(prepared, F.when(F.col("hits").isNotNull(), conversation))
-    results = replies.withColumns(outcome).select(answers.read().columns)
-    answers.append(results.where(F.col("status") != "failed"))
-    stored = answers.read().join(asked, "key", "left_semi")
-    return results.where(F.col("status") == "failed").unionByName(stored).drop("key")
+def read_requests(questions: DataFrame, client: ModelClient, last_run: int | None = None) -> DataFrame:
+    """Add the whole ``request`` that each ``question`` makes, given the earlier ones of its ``conversation_id``.
+
+    The model reads each different wording once, and says only what it states. What a follow-up leaves unsaid is then
+    inherited in order of ``question_id``, so a conversation of any length costs as much as its questions. The request
+    is null for a blank question, and for one that asks nothing or whose reading fails or is unusable.
+    """
+    instructions = "\n".join([SAID_REQUEST_PROMPT, json.dumps({"last_run": last_run})])
+    conversation = F.array(message("system", instructions), message("user", F.col("question")))
+    replies = client.chat(questions, F.when(has_content("question"), conversation))
+    said = with_opaque_column(replies, "request", typed_object("reply", REQUEST_FIELDS))
+    return with_whole_requests(materialize(said.select(*questions.drop("request").columns, "request")))
 
 
 def answer_table_questions(

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.functions.aggregates import collect_in_order
 from paperloom.functions.scoring import fill_template, read_choice, read_score, read_verdict
-from paperloom.functions.text import first_text
+from paperloom.functions.text import first_text, strip
 from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.tables import ASSESSMENTS, UNUSABLE_REPLIES
 from paperloom.models.prompts import (
@@ -71,30 +72,33 @@ def _record(verdicts: DataFrame, judge: ModelClient) -> None:
     judge.lake.table(UNUSABLE_REPLIES).append_new(unusable, keys)
 
 
-def judge_efficiency(spans: DataFrame, judge: ModelClient, page_characters: int = PAGE_CHARACTERS) -> DataFrame:
-    """Rate each whole trace for waste and missed caching.
+def judge_efficiency(
+    spans: DataFrame, judge: ModelClient, page_characters: int = PAGE_CHARACTERS, findings_at_once: int = 100
+) -> DataFrame:
+    """Rate each whole trace for waste and missed caching, with the judge's ``findings``.
 
-    The judge rates a long trace page by page, and then as a whole from its own findings. A trace with a page that
-    could not be rated has no rating.
+    The judge reads a long trace page by page. It then reads its own findings, so many at once, and the findings on
+    those, until one verdict is left. A trace with a part that could not be rated has no rating.
     """
+    if findings_at_once < 2:
+        raise ValueError("at least two findings must be read at once")
     pages = trace_pages(spans, page_characters)
     prompts = pages.withColumn("prompt", fill_template(EFFICIENCY_TEMPLATE, spans=F.col("text"))).drop("text")
-    findings = (
-        judge.complete(prompts)
-        .withColumn("severity", read_choice("reply", RATINGS))
-        .groupBy("trace_id")
-        .agg(
-            F.sum("spans").alias("spans"),
-            F.sum("repeated_calls").alias("repeated_calls"),
-            F.count("*").alias("pages"),
-            F.count("severity").alias("rated_pages"),
-            F.max("severity").alias("worst"),
-            *[F.count_if(F.col("severity") == severity).alias(rating) for severity, rating in enumerate(RATINGS)],
-        )
-    )
-    counts = F.to_json(F.struct(*RATINGS, "spans", "repeated_calls"))
-    summary = fill_template(OVERALL_EFFICIENCY_TEMPLATE, findings=counts)
-    is_long, is_read = F.col("pages") > 1, F.col("rated_pages") == F.col("pages")
-    overall = judge.chat(findings, F.when(is_long & is_read, F.array(message("user", summary))))
-    rating = F.get(F.lit(list(RATINGS)), F.when(is_long, read_choice("reply", RATINGS)).otherwise(F.col("worst")))
-    return overall.select("trace_id", "spans", "repeated_calls", "pages", "rated_pages", rating.alias("rating"))
+    said = F.split(strip("reply"), "\n", 2)
+    rating = F.get(F.lit(list(RATINGS)), read_choice(said[0], RATINGS)).alias("rating")
+    findings = F.get(said, 1).alias("findings")
+    counted = {"pages": F.lit(1).cast("bigint"), "rated_pages": rating.isNotNull().cast("bigint")}
+    totals = "spans", "repeated_calls", *counted
+    parts = materialize(judge.complete(prompts).withColumns(counted).select("trace_id", "page", *totals, "reply"))
+
+    lines = F.array_join(collect_in_order(F.to_json(F.struct(rating, findings, *totals[:2])), "page"), "\n")
+    are_read = (F.count("*") > 1) & (F.count(rating) == F.count("*"))
+    summary = F.when(are_read, F.array(message("user", fill_template(OVERALL_EFFICIENCY_TEMPLATE, findings=lines))))
+    alone, sums = F.when(F.count("*") == 1, F.max("reply")), [F.sum(name).alias(name) for name in totals]
+    last_page = parts.agg(F.max("page")).first()[0]
+    while last_page:
+        together = parts.groupBy("trace_id", F.floor(F.col("page") / findings_at_once).alias("page"))
+        replies = judge.chat(together.agg(*sums, summary.alias("ask"), alone.alias("alone")), F.col("ask"))
+        parts = replies.select("trace_id", "page", *totals, F.coalesce("alone", "reply").alias("reply"))
+        last_page //= findings_at_once
+    return parts.select("trace_id", *totals, rating, findings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,10 +38,11 @@ class ModelClient:
         """A client with a new lake, for a model whose replies cost nothing and need not be stored as they come."""
         return cls(Lake.scratch(spark), model, replace(PATIENT_CALLS, calls_per_commit=None))
 
-    def chat(self, rows: DataFrame, messages: Column) -> DataFrame:
+    def chat(self, rows: DataFrame, messages: Column, timed: bool = False) -> DataFrame:
         """Add the model's ``reply`` to each row's ``messages``, or the ``error`` that kept it from replying.
 
-        Rows whose ``messages`` are null are not sent and get neither.
+        Rows whose ``messages`` are null are not sent and get neither. If ``timed``, they also get the
+        ``duration_ms`` of the call that was made for them, now or earlier.
         """
         keyed = materialize(rows.withColumn("prompt_key", F.when(messages.isNotNull(), fingerprint(messages))))
         answered = self._stored(keyed).where(F.col("reply").isNotNull())
@@ -49,7 +51,7 @@ class ModelClient:
         for wave in in_waves(pending, "prompt_key", self.limits):
             self.lake.table(MODEL_REPLIES).append(_replies(wave, self.model, self.limits))
         outcomes = latest_by(self._stored(keyed), ["prompt_key"], ["reply", "error"])
-        return lookup(keyed, outcomes, ["prompt_key"]).drop("prompt_key")
+        return lookup(keyed, outcomes if timed else outcomes.drop("duration_ms"), ["prompt_key"]).drop("prompt_key")
 
     def complete(self, rows: DataFrame, prompt: str = "prompt") -> DataFrame:
         """``chat`` for conversations of one user turn, held by the column ``prompt``."""
@@ -57,20 +59,22 @@ class ModelClient:
 
     def _stored(self, keyed: DataFrame) -> DataFrame:
         stored = self.lake.table(MODEL_REPLIES).read_partition(self.model.name)
-        return narrowed_to(stored.select("prompt_key", "reply", "error"), keyed, ["prompt_key"])
+        return narrowed_to(stored.select("prompt_key", "reply", "error", "duration_ms"), keyed, ["prompt_key"])
 
 
 def _replies(conversations: DataFrame, model: ChatModel, limits: CallLimits) -> DataFrame:
     def ask(row: Record, pacer: Pacer) -> Record:
-        outcome = {"prompt_key": row["prompt_key"], "model": model.name}
-        for attempt in pacer.attempts():
-            outcome["attempts"] = attempt
+        outcome = {"error": "rate limited"}
+        for attempts in pacer.attempts():
+            started = time.monotonic()
             try:
-                return outcome | {"reply": model(row["messages"]).encode(errors="replace")}
+                outcome = {"reply": model(row["messages"]).encode(errors="replace")}
             except RateLimited:
                 continue
             except Exception as failure:
-                return outcome | {"error": repr(failure)}
-        return outcome | {"error": "rate limited"}
+                outcome = {"error": repr(failure)}
+            break
+        effort = {"attempts": attempts, "duration_ms": round(1000 * (time.monotonic() - started))}
+        return {"prompt_key": row["prompt_key"], "model": model.name, **effort, **outcome}
 
     return call_per_row(conversations, "prompt_key", ask, MODEL_REPLIES.schema, limits)

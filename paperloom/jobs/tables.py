@@ -30,17 +30,14 @@ QUARANTINED_DOCS = TableSpec(
 )
 
 MODEL_REPLIES = TableSpec(
-    "model_replies", "prompt_key binary, reply string, error string, attempts int, model string", "model"
-)
-# An answer's key is a digest of its question, the system prompt and the model's name.
-ANSWERS = TableSpec(
-    "answers",
-    "query_id bigint, context_ids array<string>, paper_ids array<string>, status string, answer string, key binary",
-)
-LATEST_PAPER_ANSWERS = TableSpec(
-    "latest_paper_answers",
-    """query_id bigint, status string, paper_id string, title string, published bigint, context_ids array<string>,
-    answer string, key binary""",
+    "model_replies",
+    "prompt_key binary, reply string, error string, attempts int, duration_ms bigint, model string",
+    "model",
+)
+# The agent's own runs, with the columns of a served agent's logs and a few more.
+RUN_TRACES = TableSpec("run_traces", f"{schemas.TRACES}, request_id string, run string", "run")
+RUN_SPANS = TableSpec(
+    "run_spans", f"{schemas.SPANS}, request_id string, step int, messages_sent int, tool_name string, run string", "run"
 )
 
 ASSESSMENTS = TableSpec("assessments", schemas.ASSESSMENTS)

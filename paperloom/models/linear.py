@@ -23,7 +23,7 @@ _MIN_EXAMPLES, _MIN_Z_SCORE = 5, 3.5
 
 # The pull of the weights towards zero, worth this many examples.
 _PRIOR_EXAMPLES = 1.0
-_MAX_ITERATIONS, _TOLERANCE = 30, 1e-4
+_MAX_ITERATIONS, _TOLERANCE = 500, 1e-4
 
 
 def hashed_terms(text: Column | str) -> Column:
@@ -76,7 +76,7 @@ def telling_terms(examples: DataFrame, min_z_score: float = _MIN_Z_SCORE) -> Dat
 def fit_linear(examples: DataFrame, features: Sequence[str] = (), logistic: bool = False) -> LinearModel | None:
     """Fit ``target`` to the feature columns and, if the column ``terms`` has ``hashed_terms``, to the telling ones.
 
-    The examples are read several times. Without any, there is no model.
+    The examples are read several times. Without any, there is no model. A fit that does not settle raises an error.
     """
     total, mean, lowest, highest = examples.agg(F.count("*"), F.avg("target"), F.min("target"), F.max("target")).first()
     if total == 0:
@@ -93,5 +93,7 @@ def fit_linear(examples: DataFrame, features: Sequence[str] = (), logistic: bool
     estimator = LogisticRegression(maxIter=_MAX_ITERATIONS, tol=_TOLERANCE) if logistic else LinearRegression()
     estimator.setRegParam(_PRIOR_EXAMPLES / total).setStandardization(False)
     fitted = estimator.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(table))
+    if logistic and fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the fit has not settled after {_MAX_ITERATIONS} iterations")
     weights = fitted.coefficients.toArray().tolist()
     return LinearModel(fitted.intercept, dict(zip(features, weights)), dict(zip(vocabulary, weights[len(features) :])))

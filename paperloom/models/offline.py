@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from paperloom.models import prompts
 from paperloom.models.chat import ChatModel, FunctionModel, Message, RateLimited
+from paperloom.models.question_reader import said_in
 
 _COURTEOUS_WORDS = {"please", "thanks", "thank", "sorry", "glad", "appreciate", "understand"}
 _RUDE_WORDS = {"nonsense", "obviously", "pointless", "whatever", "stupid"}
@@ -19,6 +20,7 @@ _ESCALATING_WORDS = {"escalate", "specialist", "alternative", "instead"}
 _SUBJECT_WORDS = 12
 _LARGE_PAYLOAD = 1000
 _RATINGS = ("optimal", "acceptable", "needs_improvement")
+_FINDINGS = ("A cache would spare repeated calls.", "Large payloads are passed around.")
 _ROWS_IF_UNSAID = 10
 _NEWEST = re.compile(r"(?i)\b(?:last|latest|newest) ([0-9]{1,4})\b")
 
@@ -35,6 +37,8 @@ def _write(messages: list[Message]) -> str:
     instructions, last = messages[0]["content"], messages[-1]
     if instructions.startswith(prompts.TABLE_REQUEST_PROMPT):
         return _read_table_question(messages)
+    if instructions.startswith(prompts.SAID_REQUEST_PROMPT):
+        return json.dumps(said_in(last["content"], **_json_lines([instructions], "last_run")[0]))
     question = next((turn["content"] for turn in messages if turn["role"] == "user"), "")
     sources = [turn["content"] for turn in messages if turn["role"] == "tool"]
     if calls := _next_calls(question, _json_lines([instructions], "name"), sources):
@@ -77,8 +81,7 @@ def _judge(messages: list[Message]) -> str:
     if prompt.startswith(prompts.EFFICIENCY_TEMPLATE.partition("{{")[0]):
         return _judge_efficiency(prompt)
     if prompt.startswith(prompts.OVERALL_EFFICIENCY_TEMPLATE.partition("{{")[0]):
-        [pages] = _json_lines([prompt], _RATINGS[0])
-        return next(rating for rating in reversed(_RATINGS) if pages[rating])
+        return _rated([finding for finding in _FINDINGS if finding in prompt])
     return _judge_rubric(prompt)
 
 
@@ -106,7 +109,11 @@ def _judge_efficiency(prompt: str) -> str:
     spans = [json.loads(line) for line in prompt.split("\n") if line.startswith("{")]
     misses_cache = any(span["repeat"] for span in spans)
     moves_much = any(len(span.get("inputs", "")) + len(span.get("outputs", "")) > _LARGE_PAYLOAD for span in spans)
-    return _RATINGS[misses_cache + moves_much]
+    return _rated([finding for finding, holds in zip(_FINDINGS, (misses_cache, moves_much)) if holds])
+
+
+def _rated(findings: list[str]) -> str:
+    return f"{_RATINGS[len(findings)]}\n{' '.join(findings)}"
 
 
 def _read_table_question(messages: list[Message]) -> str:

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-SYSTEM_PROMPT = "You write posts about research."
+# It asks for all that the format rules and the guidelines below measure.
+SYSTEM_PROMPT = (
+    "You turn research papers into short posts for practitioners. Open with a hook, then say in plain words what was "
+    "found and why it matters. Use 150 to 250 words, stay polite, and end with two or three hashtags. "
+    "Rely only on the papers that you are shown or can look up, and cite at least one by its id in square brackets."
+)
+
+# The prompt under which the logged requests were served.
+SERVED_PROMPT = "You write posts about research."
 
 # Retrieved chunks reach a model as lines of JSON, each with the fields paper_id and text.
 PASSAGES_HEADING = "Answer from these passages, and cite their paper ids in square brackets:"
@@ -51,19 +59,25 @@ EFFICIENCY_TEMPLATE = (
     "'repeat' marks a call that the trace has made before.\n"
     "{{ spans }}\n"
     "Look for data that is moved needlessly and for calls that a cache would spare. "
-    "Reply with one word: optimal, acceptable or needs_improvement."
+    "Reply with optimal, acceptable or needs_improvement, and on a second line say briefly what you found."
 )
 
 OVERALL_EFFICIENCY_TEMPLATE = (
-    "A long trace was rated page by page for waste and missed caching. This is how many pages got each rating, "
-    "with the trace's totals:\n{{ findings }}\n"
-    "Rate the whole trace with one word: optimal, acceptable or needs_improvement."
+    "A long trace was read in parts for waste and missed caching. These are the findings on consecutive parts, one per "
+    "line:\n{{ findings }}\n"
+    "Rate them together: reply with optimal, acceptable or needs_improvement, and on a second line sum them up briefly."
 )
 
-TABLE_REQUEST_PROMPT = (
-    "Turn the user's last question about a table of papers into one JSON object. Earlier questions are its context. "
+_REQUEST_FORM = (
     "'kind' is papers, authors or count. The other fields are optional: 'paper_id' (or a paper's URL or path), 'topic' "
     "(words that title and summary must hold), 'author', 'published_from' and 'published_to' (numbers of the form "
-    "yyyyMMddHHmm), and 'newest' (how many of the latest papers to take). Any further lines are examples of a "
-    "column's values, or stored values that the question names."
+    "yyyyMMddHHmm), and 'newest' (how many of the latest papers to take)."
+)
+TABLE_REQUEST_PROMPT = (
+    "Turn the user's last question about a table of papers into one JSON object. Earlier questions are its context. "
+    f"{_REQUEST_FORM} Any further lines are examples of a column's values, or stored values that the question names."
+)
+SAID_REQUEST_PROMPT = (
+    f"Turn the user's words about a table of papers into one JSON object. {_REQUEST_FORM} They may follow up on other "
+    "questions, so leave out whatever they do not state, even the kind. The next line has the time of the last ingest."
 )

@@ -11,8 +11,10 @@ from paperloom.jobs.agent import MAX_STEPS, AgentLoop, ChatAgent, RecordedAgent
 from paperloom.jobs.generation import generate_replies
 from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.monitoring import log_requests
+from paperloom.jobs.run_traces import store_run_traces
+from paperloom.jobs.tables import RUN_SPANS
 from paperloom.models import offline
-from paperloom.models.prompts import SYSTEM_PROMPT
+from paperloom.models.prompts import SERVED_PROMPT
 from paperloom.operators import conversations, tools
 from paperloom.operators.tasks import CallLimits
 from paperloom.plans.indexing import adopted_index
@@ -31,7 +33,7 @@ def _requests_and_events(spark: SparkSession, folder: str) -> tuple[DataFrame, D
 
 def assemble_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each request's full message history, one row per entry."""
-    return conversations.message_histories(*_requests_and_events(spark, folder), SYSTEM_PROMPT)
+    return conversations.message_histories(*_requests_and_events(spark, folder), SERVED_PROMPT)
 
 
 def next_action(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +75,17 @@ def agent_tool_loop(spark: SparkSession, folder: str, max_steps: int = MAX_STEPS
     return loop.run(requests, RecordedAgent(events, max_steps), max_steps=max_steps)
 
 
+def agent_run_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the agent's loop, store a trace of each request, and return the spans of its loop and calls."""
+    (requests, events), lake = _requests_and_events(spark, folder), Lake.scratch(spark)
+    loop = AgentLoop(spark, lake.path("replay"))
+    loop.run(requests, RecordedAgent(events), SERVED_PROMPT)
+    store_run_traces(lake, loop, "replay", requests)
+    spans = lake.table(RUN_SPANS).read().withColumn("parent_step", F.when(F.col("parent_id").isNotNull(), 0))
+    details = "name", "span_type", "status", "messages_sent", "tool_name"
+    return spans.select("request_id", "step", "parent_step", *details)
+
+
 def agent_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Let the agent answer every non-blank question by searching and reading papers and by asking the paper table."""
     data, writer = Dataset(spark, folder), ModelClient.for_trial(spark, offline.WRITER)

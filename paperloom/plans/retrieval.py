@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paperloom.jobs import generation
 from paperloom.jobs.indexing import cluster_index, open_search, update_cells
@@ -93,7 +94,20 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
 def latest_paper_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each question from all chunks of the newest paper on its topic, citing that paper."""
     data, writer = Dataset(spark, folder), ModelClient.for_trial(spark, offline.WRITER)
-    return generation.answer_from_latest_papers(data.read("questions"), _hybrid(data), data.read("papers"), writer)
+    answers = generation.answer_from_latest_papers(data.read("questions"), _hybrid(data), data.read("papers"), writer)
+    return answers.drop("action", "old")
+
+
+def refresh_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store those answers, sync the chunk changes, and ask again exactly the questions whose context has changed."""
+    data, writer = Dataset(spark, folder), ModelClient.for_trial(spark, offline.WRITER)
+    index, questions, papers = hosted_index(data, with_keywords=True), data.read("questions"), data.read("papers")
+    search = open_search(index, embeds_questions=False)
+    generation.answer_from_latest_papers(questions, search, papers, writer)
+    index.sync(data.read("chunk_changes"))
+    old_paper, old_answer = (F.col("old")[name].alias(f"old_{name}") for name in ("paper_id", "answer"))
+    refreshed = generation.answer_from_latest_papers(questions, search, papers, writer)
+    return refreshed.select("query_id", "action", old_paper, "paper_id", "context_ids", old_answer, "answer")
 
 
 def approx_vector_search(

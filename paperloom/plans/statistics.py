@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paperloom.jobs.generation import read_requests
+from paperloom.jobs.model_client import ModelClient
 from paperloom.jobs.monitoring import store_value_dictionary
+from paperloom.models import offline
 from paperloom.operators import lengths, paper_requests, papers, profiles
 from paperloom.operators.joins import union_all
+from paperloom.operators.misspellings import MAX_DISTANCE, near_mentions
 from paperloom.sources.dataset import Dataset
 from paperloom.sources.lake import Lake
 
@@ -58,6 +63,27 @@ def match_question_values(spark: SparkSession, folder: str) -> DataFrame:
     return mentioned.select("question_id", "column_name", "value", "papers")
 
 
+def match_misspelt_values(spark: SparkSession, folder: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The stored values that each question about the paper table may mean, although it misspells them."""
+    questions = Dataset(spark, folder).read("table_questions").select("question_id", "question")
+    near = near_mentions(questions, "question", value_dictionary(spark, folder), max_distance)
+    return near.select("question_id", "column_name", "value", "distance", "papers")
+
+
+def paper_table_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that answer each free-form question and follow-up, with the model's ``reading`` of it.
+
+    A question that is not understood has one row, of the ``kind`` 'unsupported'.
+    """
+    data, reader = Dataset(spark, folder), ModelClient.for_trial(spark, offline.WRITER)
+    table, questions = data.read("papers"), data.read("table_questions").drop("request")
+    asked = read_requests(questions, reader, table.agg(F.max("processed")).first()[0])
+    read = asked.select("question_id", "request", F.to_json("request").alias("reading"), "request.kind")
+    kind = F.when(F.col("status") == "not_understood", "unsupported").otherwise(F.lower("kind")).alias("kind")
+    results = "paper_id", "title", "published", "author", "papers"
+    return paper_requests.with_answers(read, table).select("question_id", "reading", kind, *results)
+
+
 def table_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that answer each recorded request about the paper table, with follow-ups read in their context."""
     data = Dataset(spark, folder)

@@ -191,3 +191,20 @@ def test_unknown_and_undefined_environments_are_refused(fresh):
 def test_the_example_settings_load(environment):
     settings = Settings.load(Path(__file__).parent.parent / "paperloom.example.toml", environment)
     assert settings.namespace.endswith(environment)
+
+
+def test_pages_are_indexed_and_stored_answers_outlast_packing(ingested, sample):
+    ingested.run("add-pages", f"{sample}/pages.parquet", "--batch", 202603020600)
+    ingested.run("sync-index")
+    assert not ingested.env.index().chunks.where("paper_id = '0'").isEmpty()
+    assert ingested.result("pending-vectors").isEmpty()
+
+    question = ingested.questions(longest_chunk(ingested.env.index().chunks.dropna(subset=["year"]))["text"])
+    assert values(ingested.result("refresh-answers", question), "action", "status") == [("asked", "answered")]
+    ingested.run("pack-keywords")
+    assert values(ingested.result("refresh-answers", question), "action", "status") == [("kept", "answered")]
+
+
+def test_runs_and_raters_are_compared(fresh):
+    assert not fresh.result("compare-runs", "--confidence", 0.9).where("score_low < score_high").isEmpty()
+    assert "polite_tone" in values(fresh.result("consensus", "--rounds", 1, "--table", "priors"), "name")

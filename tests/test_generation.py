@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paperloom.jobs import assistant, generation, monitoring, tables
 from paperloom.jobs.agent import AgentLoop, ChatAgent
+from paperloom.jobs.answers import ANSWERS
 from paperloom.jobs.model_client import ModelClient
 from paperloom.models import offline, prompts
 from paperloom.models.chat import FunctionModel, RateLimited
@@ -148,7 +149,7 @@ def test_answering_again_asks_only_for_missing_answers(spark, lake, tmp_path):
     first = generation.answer_questions(questions, search, ModelClient(lake, Echo(tmp_path / "first", healthy=False)))
     assert values(first, "query_id", "status") == [(0, "answered"), (1, "failed")]
     second = generation.answer_questions(questions, search, ModelClient(lake, Echo(tmp_path / "second")))
-    assert values(second, "answer") == values(lake.table(tables.ANSWERS).read(), "answer") == ["BROKEN", "HI"]
+    assert values(second, "answer") == values(ANSWERS.stored(lake).read(), "answer") == ["BROKEN", "HI"]
     assert Echo(tmp_path / "second").calls() == ["broken"]
 
     reworded = questions.replace("hi", "hi again")

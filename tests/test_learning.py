@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paperloom.jobs import training
+from paperloom.models import linear
 from paperloom.models.latent import LatentEmbedder
 from paperloom.models.learned import JudgeCorrection, LearnedReranker, ToneScorer
 from paperloom.plans import equivalent_sql, learning
@@ -156,3 +157,10 @@ def test_tuning_scores_every_candidate_on_all_rated_traces_and_keeps_the_best(sp
     assert {trial["examples"] for trial in trials} == {len(rated)}
     assert chosen["rmse"] == min(trial["rmse"] for trial in trials) < trials[0]["rmse"]
     assert chosen["held_out_rmse"] < trials[0]["held_out_rmse"]
+
+
+def test_a_fit_that_does_not_settle_raises(spark, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_ITERATIONS", 2)
+    examples = spark.range(100).selectExpr("double(id) AS size", "int(id + id % 7 * 9 > 70) AS target")
+    with pytest.raises(RuntimeError, match="not settled"):
+        linear.fit_linear(examples, ["size"], logistic=True)

@@ -2,13 +2,13 @@
 
 import itertools
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from paperloom.operators import paper_requests
 from paperloom.operators.paper_requests import KINDS, answer_requests
-from paperloom.plans.statistics import table_conversations
+from paperloom.plans.statistics import paper_table_questions, table_conversations
 from paperloom.schemas import REQUEST_FIELDS
 from paperloom.session import materialize
 from tests.comparing import assert_same_rows, metric_total, rows
@@ -94,3 +94,18 @@ def test_follow_ups_inherit_what_they_leave_unsaid(spark, sample):
         defaults = {"question_id": question["question_id"], "status": "answered"} | NO_VALUES
         expected += [defaults | row for row in results]
     assert_same_rows(rows(table_conversations(spark, sample).drop("conversation_id", "request")), expected)
+
+
+def test_questions_in_words_get_the_rows_of_their_recorded_requests(spark, large_sample):
+    def by_question(result):
+        answers = defaultdict(Counter)
+        for row in rows(result.select("question_id", "paper_id", "title", "published", "author", "papers")):
+            answers[row["question_id"]][tuple(row.values())] += 1
+        return answers
+
+    read = materialize(paper_table_questions(spark, large_sample))
+    from_words, recorded = by_question(read), by_question(table_conversations(spark, large_sample))
+    assert from_words.keys() == recorded.keys()
+    assert sum(from_words[key] == recorded[key] for key in recorded) > 0.95 * len(recorded)
+    assert {row["kind"] for row in rows(read.where("reading IS NULL"))} == {"unsupported"}
+    assert {row["kind"] for row in rows(read)} == {*KINDS, "unsupported"}

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -88,10 +89,19 @@ def test_the_efficiency_judge_reads_every_span(spark, sample, either_plan):
 def test_only_a_wholly_read_trace_is_rated_and_the_judge_combines_its_pages(spark, lake):
     def reply(messages):
         prompt = messages[0]["content"]
-        return "?" if "garbled" in prompt else "acceptable" if '"optimal":3' in prompt else "optimal"
+        return "?" if "garbled" in prompt else "acceptable" if prompt.count('"optimal"') == 3 else "optimal"
 
     outputs = {"short": ["fine"], "long": ["fine"] * 3, "partly": ["fine", "garbled", "fine"]}
     spans = [span(n, None, outputs=text) | {"trace_id": key} for key in outputs for n, text in enumerate(outputs[key])]
     rated = judge_efficiency(frame(spark, "spans", spans), ModelClient(lake, FunctionModel("judge", reply)), 100)
     ratings = {row["trace_id"]: row["rating"] for row in rows(rated)}
     assert ratings == {"short": "optimal", "long": "acceptable", "partly": None}
+
+
+def test_the_findings_on_every_page_reach_the_last_judge(spark, lake):
+    def reply(messages):
+        return "acceptable\n" + " ".join(re.findall(r"clue\d+", messages[0]["content"]))
+
+    spans = frame(spark, "spans", [span(n, None, outputs=f"clue{n}") for n in range(11)])
+    [rated] = rows(judge_efficiency(spans, ModelClient(lake, FunctionModel("judge", reply)), 100, findings_at_once=4))
+    assert (rated["pages"], rated["findings"].split()) == (11, [f"clue{n}" for n in range(11)])
