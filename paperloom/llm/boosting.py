@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paperloom.llm.frames import let
+from paperloom.functions.arrays import constant, let
 from paperloom.llm.logistic import sigmoid
 
 # Features are counts and codes. All from this value on are alike to the trees.
@@ -51,8 +50,8 @@ class BoostedTrees:
 
     def log_odds(self, features: Column) -> Column:
         """``predict`` for an array column. The trees are one literal, so the plan does not grow with them."""
-        written = F.lit(json.dumps([tree._asdict() for tree in self.trees]))
-        trees = F.from_json(written, "array<struct<feature: array<int>, cut: array<int>, leaf: array<double>>>")
+        schema = "array<struct<feature: array<int>, cut: array<int>, leaf: array<double>>>"
+        trees = constant([tree._asdict() for tree in self.trees], schema)
 
         def summed(features: Column) -> Column:
             def leaf_value(tree: Column) -> Column:

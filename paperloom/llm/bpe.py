@@ -2,6 +2,7 @@
 
 The different words of a batch lie in one flat array of symbols. Each round finds the rank of adjacent pairs by binary
 search over the sorted pair keys, merges in every word the pairs of its lowest rank, and sets finished words aside.
+Each row is handled by itself, so repeated rows come out alike and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -24,11 +24,6 @@ def prepare_text_tasks(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 1 << 22)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, where Spark would compute it again in each turn of a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def packed(frame: DataFrame, **columns: Column) -> DataFrame:
     """The given columns, and the caller's own in the struct ``row``, where no working column can clash with them."""
     return frame.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in columns.items()])

@@ -14,7 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperloom.llm.frames import hash_slice, let, materialize_summary, packed, unpacked, with_preceding_total, with_rank
+from paperloom.functions.arrays import let
+from paperloom.llm.frames import hash_slice, materialize_summary, packed, unpacked, with_preceding_total, with_rank
 from paperloom.operators.groups import latest_by
 from paperloom.operators.joins import broadcast_if_small, fits_broadcast, salted_lookup
 from paperloom.session import materialize
@@ -43,7 +44,8 @@ def plan_mix(
     is taken whole if its middle comes before the target. So a source misses its target by half a document at most.
 
     A null source is a source like any other, and one without a schedule gets nothing. A null or negative size or
-    weight counts as 0, and a document of size 0 is never read. Repeated rows are separate documents.
+    weight counts as 0, and a document of size 0 is never read. Repeated rows are separate documents. An empty table
+    gives no rows.
     """
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
     source = F.struct(F.col("source").cast("string").alias("name"))
@@ -79,14 +81,15 @@ def in_training_order(plan: DataFrame) -> DataFrame:
 def with_turns(written: DataFrame) -> DataFrame:
     """Add ``turn``, which numbers from 0 the rows of ``in_training_order`` as they are read back from Parquet.
 
-    Spark reads files in any order, so the order is taken from their names and needs no shuffle. Rows that do not
-    come straight from files get null.
+    Spark reads files in any order, so the order is taken from their names and needs no shuffle. Rows that do not come
+    straight from files are stored as they come, and numbered in that order.
     """
     try:
         origin = written.metadataColumn("_metadata")
+        rows = packed(written, file=origin["file_name"], turn=origin["row_index"])
     except AnalysisException:
-        return written.withColumn("turn", F.lit(None).cast("long"))
-    rows = packed(written, file=origin["file_name"], turn=origin["row_index"])
+        within_partition = F.monotonically_increasing_id() % 2**33
+        rows = materialize(packed(written, file=F.spark_partition_id().cast("string"), turn=within_partition))
     earlier = F.sum("count").over(Window.orderBy(F.length("file"), "file")) - F.col("count")
     files = materialize(rows.groupBy("file").count().select("file", earlier.alias("earlier")))
     numbered = rows.join(broadcast_if_small(files), "file").withColumn("turn", F.col("earlier") + F.col("turn"))

@@ -39,7 +39,7 @@ def near_duplicate_groups(
 
     A text that is null or has no words is linked with nothing. Rows with one id are one document, which has the
     links of all its texts. A row without an id is kept and has no component. ``tile_bytes`` is about the text that
-    meets in a task, and does not affect the result.
+    meets in a task, and does not affect the result. An empty table gives no rows.
     """
     prepare_text_tasks(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")

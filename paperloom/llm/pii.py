@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperloom.functions.arrays import let
 from paperloom.llm.boosting import BoostedTrees
-from paperloom.llm.frames import let, thinned
+from paperloom.llm.frames import thinned
 from paperloom.llm.logistic import logistic_fit, sigmoid
 from paperloom.llm.pii_patterns import CERTAIN_FORMS, KINDS, PROPOSED_FORMS, Form, features_of
 from paperloom.llm.spans import matches, redacted, without_covered

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.llm.frames import let
+from paperloom.functions.arrays import constant, let
 from paperloom.llm.pii_patterns import CUES, HARMLESS_CUES, UNITS, iban_remainder, luhn_remainder
 
 # In a layout, each of these characters stands for one drawn from its alphabet. A final "!" is a card's check digit,
@@ -65,7 +64,7 @@ _CARD_DETAILS = (" 0&/2#", " 1#/3# ###")
 
 def invented_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFrame:
     """So many rows of ``text`` and its true ``spans``, the same for the same seed. About half have none."""
-    alphabets = _literal({mark: list(letters) for mark, letters in _ALPHABETS.items()}, "map<string, array<string>>")
+    alphabets = constant({mark: list(letters) for mark, letters in _ALPHABETS.items()}, "map<string, array<string>>")
 
     def drawn(options: Column, *salt: Column) -> Column:
         return options[F.pmod(F.xxhash64("id", F.lit(seed), *salt), F.size(options)).cast("int")]
@@ -76,7 +75,7 @@ def invented_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) -
         return F.array_join(written, "")
 
     parts = ", ".join(f"{part}: array<string>" for part in ("opening", "cue", "value", "closing"))
-    cases = spark.range(count).withColumn("case", drawn(_literal(_cases(), f"array<struct<kind: string, {parts}>>")))
+    cases = spark.range(count).withColumn("case", drawn(constant(_cases(), f"array<struct<kind: string, {parts}>>")))
     pieces = cases.select(
         "case.kind",
         F.concat(filled("opening"), filled("cue")).alias("before"),
@@ -109,7 +108,3 @@ def _with_check_digits(value: Column) -> Column:
     zeroed = F.translate(value, "!?", "00")
     of_card, of_account = (10 - luhn_remainder(zeroed)) % 10, F.format_string("%02d", 98 - iban_remainder(zeroed))
     return F.replace(F.replace(value, F.lit("!"), of_card.cast("string")), F.lit("??"), of_account)
-
-
-def _literal(value: object, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), schema)

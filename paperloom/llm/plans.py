@@ -29,7 +29,7 @@ from paperloom.llm.sharding import assign_shards
 from paperloom.llm.substrings import remove_repeated_passages
 from paperloom.llm.top_k import highest_inner_products, quantized
 from paperloom.llm.toxicity import ToxicityModel
-from paperloom.llm.urls import Rule, UrlModel, labelled_by_host_words
+from paperloom.llm.urls import Rule, UrlModel, invented_urls, labelled_by_host_words
 from paperloom.llm.words import word_count, words_of
 from paperloom.operators.joins import with_opaque_column
 from paperloom.session import materialize
@@ -78,7 +78,7 @@ def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed. The dataset has no reviewed URLs, so the hosts' words give the labels."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    return UrlModel.fit(labelled_by_host_words(pages)).judge(pages, URL_RULES).drop("url")
+    return UrlModel.fit(labelled_by_host_words(pages), always=invented_urls(spark)).judge(pages, URL_RULES).drop("url")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

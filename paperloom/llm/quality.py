@@ -1,6 +1,7 @@
 """Quality rules that clean a document line by line before they judge it, with Spark's own functions only.
 
-Each row is handled by itself, so nothing is shuffled and repeated rows come out alike. A null text counts as empty.
+Lines that the corpus repeats are counted by their hashes. Everything else is judged row by row, and repeated rows come
+out alike. A null text counts as empty, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.llm.frames import let, packed, unpacked
+from paperloom.functions.arrays import let
+from paperloom.llm.frames import materialize_summary, packed, unpacked
 from paperloom.llm.words import WORD, word_count, words_of
-from paperloom.operators.joins import with_opaque_column
+from paperloom.operators.joins import fits_broadcast, salted_lookup, with_opaque_column
+from paperloom.session import materialize
 
 SYMBOL = "[#*$%&|<>]"
 
@@ -38,7 +41,8 @@ class QualityRules:
     """The limits of the rules. A line fails as
 
     - ``navigation`` if it is a menu's link, or three or more items of on average ``max_menu_item_words`` or fewer;
-    - ``boilerplate`` if it has such a phrase and at most ``max_notice_length`` characters;
+    - ``boilerplate`` if it has such a phrase and at most ``max_notice_length`` characters, or if ``min_repeats``
+      different texts have it. A text that such lines alone would fail is a copy, and keeps them;
     - ``punctuation`` if no sentence ends in it, or if its marks beyond the first few exceed ``max_mark_share``.
 
     A document fails if it has under ``min_words``, or more than ``max_repeat_percent`` of them in three-word windows
@@ -52,10 +56,11 @@ class QualityRules:
     free_marks: int = 6
     max_menu_item_words: int = 3
     max_notice_length: int = 200
+    min_repeats: int = 20
     navigation_phrases: tuple[str, ...] = NAVIGATION_PHRASES
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
 
-    def failure(self, line: Column) -> Column:
+    def failure(self, line: Column, is_repeated: Column) -> Column:
         """The first rule that a line fails, or null. A line without a word fails none."""
         separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
         item_words = word_count(F.regexp_replace(line, _MENU_SEPARATOR, " "))
@@ -67,7 +72,7 @@ class QualityRules:
         return (
             F.when(~line.rlike(WORD), None)
             .when(is_menu | is_link, "navigation")
-            .when(is_notice, "boilerplate")
+            .when(is_repeated | is_notice, "boilerplate")
             .when(~line.rlike(_SENTENCE_END) | is_cluttered, "punctuation")
         )
 
@@ -82,9 +87,15 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     text, words, lines = F.coalesce("row.text", F.lit("")), F.col("words"), F.col("lines")
 
     def judged(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("line"), rules.failure(line).alias("rule"), line.alias("text"))
-
-    split = with_opaque_column(packed(documents), "words", words_of(text))
+        rule = rules.failure(line, F.array_contains("repeated", F.xxhash64(line)))
+        return F.struct(number.alias("line"), rule.alias("rule"), line.alias("text"))
+
+    keyed, repeats = packed(documents, text_key=F.xxhash64("text")), _repeated_lines(documents, rules)
+    if fits_broadcast(repeats):
+        keyed = keyed.join(F.broadcast(repeats), "text_key", "left")
+    else:
+        keyed = salted_lookup(keyed, repeats, keyed.groupBy("text_key").count(), F.xxhash64("row.doc_id"))
+    split = with_opaque_column(keyed, "words", words_of(text))
     # Apart from any lambda the sort is compiled, which makes it twice as fast.
     split = with_opaque_column(split, "windows", _sorted_windows(words))
     split = with_opaque_column(split, "n_repeat_words", _words_in_repeats(F.col("windows")))
@@ -109,6 +120,24 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     return unpacked(split.withColumns(added), *added)
 
 
+def _repeated_lines(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each ``text_key``, the hashes of its ``repeated`` lines, unless they are more than the text may lose."""
+    lines = documents.select(
+        F.xxhash64("text").alias("text_key"), F.length("text").alias("whole"), F.split("text", "\n").alias("lines")
+    )
+    lines = lines.select("text_key", "whole", F.explode("lines").alias("line")).where(F.col("line").rlike(WORD))
+    held = lines.select("text_key", "whole", F.xxhash64("line").alias("line"), F.length("line").alias("length"))
+    held = materialize(held.distinct())
+    frequent = materialize_summary(held.groupBy("line").count().where(F.col("count") >= rules.min_repeats))
+    if fits_broadcast(frequent):
+        held = held.join(F.broadcast(frequent), "line", "left_semi")
+    else:
+        held = salted_lookup(held, frequent.select("line"), frequent, F.col("text_key"), "left_semi")
+    share = (F.sum("length") / F.max("whole")).alias("share")
+    listed = held.groupBy("text_key").agg(F.collect_list("line").alias("repeated"), share)
+    return materialize_summary(listed.where(F.col("share") <= rules.max_lost_share).drop("share"))
+
+
 def _sorted_windows(words: Column) -> Column:
     """Each three consecutive words with their ``place``, equal ones next to each other. Null if there are none."""
     count = F.size(words) - 2

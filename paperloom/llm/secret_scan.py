@@ -1,12 +1,12 @@
 """Finding and redacting credentials, with Spark's own functions only.
 
 Patterns find secrets of a known form. Any other long token is held against two character Markov models, one of
-random strings and one of ordinary identifiers, and is a secret if the first explains it much better.
+random strings and one of ordinary identifiers, and is a secret if the first explains it much better. An empty table
+gives an empty one.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import string
 from collections import Counter
@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.llm.frames import let, thinned
+from paperloom.functions.arrays import constant, let
+from paperloom.llm.frames import thinned
 from paperloom.llm.spans import matches, redacted, without_covered
 from paperloom.session import materialize
 
@@ -32,6 +33,17 @@ _CLASSES = ("^", string.ascii_lowercase, string.ascii_uppercase, string.digits,
 _ALPHABET = "".join(_CLASSES)
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 
+# Words that names in code and paths are often made of.
+_COMMON_WORDS = """
+    account add application archive batch buffer build cache change check class client column config connection count
+    create current data default delete download element error event export factory file filter find format get group
+    handler header image index input item job key length library limit list load local manager maximum message model
+    name network number object open option order output page parse path project public query queue read record report
+    request resource result save search service session set size source start state string system table test text
+    time type update user value version view window with write
+""".split()
+_STOCK_PHRASES = 1_000
+
 
 @dataclass(frozen=True)
 class SecretScanner:
@@ -49,7 +61,7 @@ class SecretScanner:
     def fit(cls, samples: DataFrame, min_length: int = 20, threshold: float = 0.5) -> SecretScanner:
         """Count the steps in all rows of ``token`` and the boolean ``is_random``. Rows with a null are ignored.
 
-        A label without samples gets a model that favours no class of characters.
+        If either label has no sample, this raises a ValueError.
         """
         steps = samples.dropna(subset=["token", "is_random"]).select(
             "is_random", F.explode(_steps(F.col("token"))).alias("step")
@@ -57,12 +69,14 @@ class SecretScanner:
         counts = {True: Counter(), False: Counter()}
         for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
             counts[is_random][divmod(step, len(_ALPHABET))] = count
+        if not all(counts.values()):
+            raise ValueError("there must be samples of both random strings and ordinary identifiers")
         chances = zip(_step_chances(counts[True]), _step_chances(counts[False]))
         return cls(tuple(math.log(random / ordinary) for random, ordinary in chances), min_length, threshold)
 
     def randomness(self, token: Column) -> Column:
         """The log-likelihood ratio of a token per character: positive if it looks random. Null if it is empty."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        table = constant(self.log_ratios, "array<double>")
         log_ratio = F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
         return F.try_divide(log_ratio, F.length(token))
 
@@ -100,7 +114,8 @@ def samples_from_corpus(documents: DataFrame, texts: int = 2_000, phrases: int =
     """Labelled samples for ``SecretScanner.fit`` in the corpus's own languages, where no reviewed ones exist.
 
     About so many ``phrases`` of three words are drawn by hash from about so many ``texts``. Each is written as
-    identifiers, paths and ruled lines are, and its digest as keys are.
+    identifiers, paths and ruled lines are, and its digest as keys are. A stock of phrases from common words is added,
+    so that a corpus in another script, or an empty one, gives samples too.
     """
     three_words = F.lit(r"(?<!\S)[A-Za-z]{1,20} [A-Za-z]{1,20} [A-Za-z]{1,20}(?!\S)")
     drawn = thinned(documents, F.xxhash64("text"), texts)
@@ -125,7 +140,10 @@ def samples_from_corpus(documents: DataFrame, texts: int = 2_000, phrases: int =
         for is_random, tokens in ((False, ordinary), (True, random))
         for token in tokens
     ]
-    return thinned(found, F.xxhash64(phrase), phrases).select(F.inline(F.array(*labelled)))
+    stock = constant(_COMMON_WORDS, "array<string>")
+    picked = [stock[F.pmod(F.hash("id", F.lit(place)), F.size(stock))] for place in range(3)]
+    made_up = documents.sparkSession.range(_STOCK_PHRASES).select(F.concat_ws(" ", *picked))
+    return thinned(found, F.xxhash64(phrase), phrases).union(made_up).select(F.inline(F.array(*labelled)))
 
 
 def _steps(token: Column) -> Column:

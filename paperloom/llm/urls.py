@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.llm.frames import let, packed, thinned, unpacked
+from paperloom.functions.arrays import constant, let
+from paperloom.llm.frames import packed, thinned, unpacked
 from paperloom.session import materialize
 
 # Words that mark a host as one of gambling, adult content, pill selling, spam or advertising.
@@ -24,6 +25,13 @@ UNWANTED_HOST_WORDS = (
     *("ads", "adserver", "tracker"),
 )
 
+# What the harmless among invented hosts and paths are made of.
+_ORDINARY_WORDS = """
+    news books shop city garden travel music school health forum recipes cloud photo sport club daily my the best free
+    online world open local green home art tech bank museum library weather movie food design win cheap track farm
+""".split()
+_SYLLABLES = "ba be con da el fi go in ka lu ma ne or po ri su th tion ver zy".split()
+
 # The endings whose share of blocked URLs is a feature: the host's last one, two and three labels, and the file type.
 _SUFFIXES = {
     "top_level": ("host", r"[^.]*\z"),
@@ -33,6 +41,8 @@ _SUFFIXES = {
 }
 _FOLDS = 5
 _PRIOR_URLS = 2.0
+# A word is suspect if this share of the hosts that have it is blocked, counting one more that is not.
+_SUSPECT_SHARE = 0.8
 _URLS_PER_TASK = 10_000
 
 
@@ -57,42 +67,85 @@ def path_of(url: Column) -> Column:
 
 def labelled_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
     """Labels to start from where nobody has reviewed URLs yet: ``url``, and ``blocked`` if its host has such a word."""
-    host_words = F.split(host_of(F.col("url")), "[^a-z]+")
+    host_words = _host_words(host_of(F.col("url")))
     return pages.select("url", F.arrays_overlap(host_words, F.lit(list(words))).alias("blocked"))
 
 
+def invented_urls(spark: SparkSession, count: int = 6_000, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
+    """Labelled URLs on as many different hosts, to add to a crawl whose few blocked hosts would teach only their looks.
+
+    A quarter have an unwanted word in their host, and one in twenty a name that a machine made. In hyphens, length,
+    subdomains, endings and paths, they are like the harmless ones.
+    """
+
+    def drawn(options: Sequence[str], purpose: str) -> Column:
+        return constant(list(options), "array<string>")[F.pmod(F.hash("id", F.lit(purpose)), F.lit(len(options)))]
+
+    def ordinary(purpose: str) -> Column:
+        pieces = enumerate([_SYLLABLES, _SYLLABLES, ["", "x", "24"]])
+        coined = F.concat(*[drawn(options, f"{purpose}{place}") for place, options in pieces])
+        return F.when(F.hash("id", F.lit(purpose)) > 0, drawn(_ORDINARY_WORDS, f"{purpose} word")).otherwise(coined)
+
+    is_unwanted, is_generated = F.col("id") % 4 == 0, F.col("id") % 20 == 1
+    main, other = F.when(is_unwanted, drawn(words, "main")).otherwise(ordinary("main")), ordinary("other")
+    name = F.printf(drawn(["%1$s", "%1$s", "%1$s-%2$s", "%2$s-%1$s", "%1$s.%2$s"], "name"), main, other)
+    name = F.when(is_generated, F.lower(F.conv(F.hex(F.xxhash64("id")), 16, 36))).otherwise(name)
+    url = F.concat(
+        drawn(["http://", "https://"], "scheme"),
+        drawn(["", "", "www.", "m.", "blog."], "subdomain"),
+        name,
+        drawn([".com", ".org", ".net", ".de", ".co.uk", ".example.com", ".example.org", ".example.net"], "ending"),
+        F.printf(drawn(["", "/", "/%s", "/%s/%d", "/en/%2$d.html", "/%s/?page=%d"], "path"), ordinary("page"), "id"),
+    )
+    return spark.range(count).select(url.alias("url"), (is_unwanted | is_generated).alias("blocked"))
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees, and the suffix statistics that they read. Without trees every URL gets ``block_rate``."""
+    """Boosted trees, and the statistics of suffixes and words that they read.
+
+    Without trees every URL gets ``block_rate``. ``suspect_words`` has a list for each fold, and a last one for scoring.
+    """
 
     trees: GBTClassificationModel | None
     suffix_counts: DataFrame
+    suspect_words: list[list[str]]
     block_rate: float
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_examples: int = 100_000, trees: int = 20, depth: int = 4) -> UrlModel:
+    def fit(
+        cls,
+        labelled: DataFrame,
+        max_examples: int = 100_000,
+        trees: int = 20,
+        depth: int = 4,
+        always: DataFrame | None = None,
+    ) -> UrlModel:
         """Learn from ``url`` and the boolean ``blocked``, on at most ``max_examples`` different URLs drawn by hash.
 
         Rows with a null are ignored, and a URL with both labels is blocked. If only one label occurs, every URL
-        gets that one; if none does, every URL is allowed.
+        gets that one; if none does, every URL is allowed. A small table of the same kind is ``always`` learned from,
+        where the draw from a large crawl would drown it.
         """
-        draw, fold = F.xxhash64("url"), F.pmod(F.hash("url"), F.lit(_FOLDS))
+        draw, fold = F.xxhash64("url"), F.pmod(F.hash("host"), F.lit(_FOLDS))
         different = thinned(labelled.select("url", "blocked").dropna(), draw, 2 * max_examples).groupBy("url")
-        examples = different.agg(F.max("blocked").cast("double").alias("label"), fold.alias("fold"))
-        examples = materialize(_with_parts(examples.orderBy(draw, "url").limit(max_examples)))
+        drawn = different.agg(F.max("blocked").alias("blocked")).orderBy(draw, "url").limit(max_examples)
+        drawn = drawn if always is None else drawn.union(always.select("url", "blocked").dropna())
+        examples = materialize(_with_parts(drawn).withColumns({"label": F.col("blocked").cast("double"), "fold": fold}))
         count, block_rate = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-        suffix_counts = materialize(_suffix_counts(examples))
+        model = cls(None, materialize(_suffix_counts(examples)), _suspect_words(examples), block_rate)
         if block_rate in (0.0, 1.0):
-            return cls(None, suffix_counts, block_rate)
+            return model
         spread = examples.repartition(count // _URLS_PER_TASK + 1).sortWithinPartitions("url")
-        training = materialize(_with_features(spread, suffix_counts, block_rate).select("label", "features"))
-        return cls(GBTClassifier(maxIter=trees, maxDepth=depth, seed=0).fit(training), suffix_counts, block_rate)
+        training = materialize(model._with_features(spread).select("label", "features"))
+        return replace(model, trees=GBTClassifier(maxIter=trees, maxDepth=depth, seed=0).fit(training))
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
         """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` to each row with a ``url``.
 
         The longest rule that fits decides. Otherwise ``rule`` is null, and the URL is blocked if the trees' score
-        reaches the threshold. A null URL is judged as an empty one, and repeated rows alike. Nothing is shuffled.
+        reaches the threshold. A null URL is judged as an empty one, and repeated rows alike. Nothing is shuffled,
+        and an empty table gives no rows.
         """
         urls = self._scored(_with_parts(packed(pages, url=F.coalesce("url", F.lit("")))))
         rule = _longest_rule(rules, F.col("host"), F.col("path"))
@@ -104,9 +157,18 @@ class UrlModel:
         if self.trees is None:
             return urls.withColumn("block_score", F.lit(self.block_rate))
         in_no_fold = urls.withColumn("fold", F.lit(_FOLDS))
-        scored = self.trees.transform(_with_features(in_no_fold, self.suffix_counts, self.block_rate))
+        scored = self.trees.transform(self._with_features(in_no_fold))
         return scored.withColumn("block_score", vector_to_array(F.col("probability"))[1])
 
+    def _with_features(self, urls: DataFrame) -> DataFrame:
+        for kind in _SUFFIXES:
+            counts = self.suffix_counts.where(F.col("kind") == kind).drop("kind")
+            # Each of the bounded examples has one suffix of a kind.
+            counts = F.broadcast(counts.toDF(kind, "fold", f"{kind}_seen", f"{kind}_blocked"))
+            urls = urls.join(counts, [kind, "fold"], "left")
+        suspects = constant(self.suspect_words, "array<array<string>>")[F.col("fold")]
+        return urls.select("*", _features(self.block_rate, suspects))
+
 
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     def if_fitting(rule: Rule) -> Column:
@@ -127,20 +189,28 @@ def _with_parts(urls: DataFrame) -> DataFrame:
 def _suffix_counts(examples: DataFrame) -> DataFrame:
     """For each suffix and ``fold``, the examples of all other folds, so that no feature gives a label away."""
     by_fold = examples.unpivot(["label", "fold"], list(_SUFFIXES), "kind", "suffix").withColumnRenamed("fold", "own")
-    others = by_fold.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(_FOLDS + 1))), F.col("own"))))
-    return others.groupBy("kind", "suffix", "fold").agg(F.count("*").alias("seen"), F.sum("label").alias("blocked"))
+    others = _for_other_folds(by_fold).groupBy("kind", "suffix", "fold")
+    return others.agg(F.count("*").alias("seen"), F.sum("label").alias("blocked"))
+
+
+def _suspect_words(examples: DataFrame) -> list[list[str]]:
+    """For each fold, the words that go with blocked hosts in all other folds. A host counts once, whatever its URLs."""
+    hosts = examples.groupBy("host", F.col("fold").alias("own")).agg(F.avg("label").alias("label"))
+    worded = _for_other_folds(hosts).withColumn("word", F.explode(_host_words(F.col("host"))))
+    shares = worded.groupBy("fold", "word").agg((F.sum("label") / (F.count("*") + 1)).alias("share"))
+    suspects = shares.where(F.col("share") >= _SUSPECT_SHARE).collect()
+    return [sorted(row["word"] for row in suspects if row["fold"] == fold) for fold in range(_FOLDS + 1)]
+
+
+def _for_other_folds(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(_FOLDS + 1))), F.col("own"))))
 
 
-def _with_features(urls: DataFrame, suffix_counts: DataFrame, block_rate: float) -> DataFrame:
-    for kind in _SUFFIXES:
-        counts = suffix_counts.where(F.col("kind") == kind).drop("kind")
-        # Each of the bounded examples has one suffix of a kind.
-        counts = F.broadcast(counts.toDF(kind, "fold", f"{kind}_seen", f"{kind}_blocked"))
-        urls = urls.join(counts, [kind, "fold"], "left")
-    return urls.select("*", _features(block_rate))
+def _host_words(host: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(host, F.lit("[a-z]+"), 0))
 
 
-def _features(block_rate: float) -> Column:
+def _features(block_rate: float, suspect_words: Column) -> Column:
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     query = F.regexp_extract(url, r"\A[^?#]*\?([^#]*)", 1)
 
@@ -157,7 +227,8 @@ def _features(block_rate: float) -> Column:
         (F.coalesce(f"{kind}_blocked", F.lit(0)) + _PRIOR_URLS * block_rate) / (seen + _PRIOR_URLS)
         for kind, seen in zip(_SUFFIXES, suffixes_seen)
     ]
-    features = F.array(*lengths, *depths, *digit_ratios, *entropies, *counts, *suffix_rates)
+    is_suspect = F.arrays_overlap(_host_words(host), suspect_words).cast("int")
+    features = F.array(*lengths, *depths, *digit_ratios, *entropies, *counts, *suffix_rates, is_suspect)
     return array_to_vector(features.cast("array<double>")).alias("features")
 
 

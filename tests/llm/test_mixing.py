@@ -72,6 +72,7 @@ def test_the_order_survives_being_written_to_files_of_any_sizes(spark, tmp_path)
     parts[0].union(parts[1]).union(parts[2]).write.parquet(str(tmp_path / "ordered"))
     numbered = rows(with_turns(spark.read.parquet(str(tmp_path / "ordered"))))
     assert len(numbered) == 950 and all(row["turn"] == row["id"] for row in numbered)
+    assert all(row["turn"] == row["id"] for row in rows(with_turns(spark.range(500, numPartitions=12))))
 
 
 def test_odd_rows_and_schedules(spark):

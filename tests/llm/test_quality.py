@@ -2,9 +2,12 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from paperloom.llm.__main__ import main
 from paperloom.llm.plans import quality_verdicts
-from paperloom.llm.quality import apply_quality_rules
+from paperloom.llm.quality import QualityRules, apply_quality_rules
+from paperloom.operators import joins
 from tests.comparing import executed_plan, rows
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
@@ -66,6 +69,24 @@ def test_failed_lines_go_and_too_great_a_loss_rejects(spark):
     assert_clashing_columns_kept(cleaned)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_lines_that_many_different_texts_have_are_boilerplate(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    draw = random.Random(3)
+    notices = [prose(draw, 8) + "." for _ in range(30)]
+    texts = ["\n".join([prose(draw, draw.choice([5, 60])) + ".", "", *draw.sample(notices, 2)]) for _ in range(150)]
+    texts += [texts[0]] * 75
+    holders = Counter(line for text in set(texts) for line in set(text.split("\n")) if line)
+
+    def cleaned(text: str) -> str:
+        repeated = [line for line in text.split("\n") if holders[line] >= 10]
+        is_copy = sum(map(len, repeated)) > 0.4 * len(text)
+        return "\n".join(line for line in text.split("\n") if is_copy or line not in repeated)
+
+    judged = by_id(apply_quality_rules(frame(spark, texts), QualityRules(min_repeats=10)))
+    assert [row["clean_text"] for row in judged] == list(map(cleaned, texts)) != texts
+
+
 def test_verdicts_agree_with_the_labels(spark, large_sample):
     labels = dict(zip(*(read_column(large_sample, "labels", name) for name in ("doc_id", "quality"))))
     judged = rows(quality_verdicts(spark, large_sample).select("doc_id", "base_failed", "kept"))

@@ -4,8 +4,11 @@ import base64
 import hashlib
 import random
 import re
+import string
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from paperloom.llm.plans import secret_findings
 from paperloom.llm.secret_scan import SecretScanner, samples_from_corpus
@@ -87,3 +90,19 @@ def test_redaction_replaces_exactly_what_spans_cover(spark, scanner):
 
 def test_no_documents(spark, no_documents):
     assert secret_findings(spark, no_documents).isEmpty()
+
+
+def test_keys_are_found_in_a_corpus_without_any_ascii_word(spark, tmp_path):
+    draw = random.Random(3)
+    texts = [f"ключ доступа {base64.b64encode(draw.randbytes(30)).decode()} здесь" for _ in range(200)]
+    report = by_id(secret_findings(spark, write_documents(tmp_path, [*texts, "см. getElementsByClassName"])))
+    assert sum("random" in row["spans"] for row in report) >= 190 and report[-1]["spans"] == ""
+
+
+def test_the_ratio_is_the_mean_over_a_tokens_steps_and_needs_both_labels(spark, scanner):
+    alphabet, tokens = "^" + string.ascii_letters + string.digits + "+/_-", ["aZ9+/_-x", "readFile", "q"]
+    steps = [[alphabet.index(a) * len(alphabet) + alphabet.index(b) for a, b in pairwise("^" + own)] for own in tokens]
+    found = frame(spark, tokens).select(scanner.randomness(F.col("text"))).collect()
+    assert [row[0] for row in found] == pytest.approx([sum(scanner.log_ratios[n] for n in s) / len(s) for s in steps])
+    with pytest.raises(ValueError, match="both"):
+        SecretScanner.fit(spark.createDataFrame([("name", False)], "token string, is_random boolean"))

@@ -1,10 +1,22 @@
+import math
 import random
+from collections import Counter
+from urllib.parse import parse_qsl, urlsplit
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from paperloom.llm.plans import url_verdicts
-from paperloom.llm.urls import Rule, UrlModel
+from paperloom.llm.urls import (
+    UNWANTED_HOST_WORDS,
+    Rule,
+    UrlModel,
+    _with_parts,
+    host_of,
+    invented_urls,
+    labelled_by_host_words,
+)
 from tests.comparing import executed_plan, rows
 from tests.llm.corpus import assert_clashing_columns_kept, by_id, prose, with_clashing_columns, write_table
 
@@ -73,5 +85,35 @@ def test_the_report_blocks_unwanted_hosts_that_no_rule_covers(spark, large_sampl
     assert sum(row["verdict"] == "block" for row in open_cases) < 0.1 * len(open_cases)
 
 
+def test_hosts_that_were_never_seen_are_judged_by_their_words_and_not_by_hyphens(spark, large_sample):
+    crawl = labelled_by_host_words(spark.read.parquet(f"{large_sample}/pages.parquet"))
+    invented, is_held_out = invented_urls(spark), F.crc32(host_of(F.col("url"))) % 4 == 0
+    fitted = UrlModel.fit(crawl, always=invented.where(~is_held_out))
+    outcomes = Counter((row["blocked"], row["verdict"]) for row in rows(fitted.judge(invented.where(is_held_out))))
+    assert max(outcomes[True, "allow"], outcomes[False, "block"]) < 0.03 * outcomes[True, "block"]
+
+    harmless = "my-books town-hall red-cross bike-repair st-marys wikipedia essex alphabet".split()
+    urls = [(f"https://{name}.example.com/en/1", name not in harmless) for name in (*harmless, *UNWANTED_HOST_WORDS)]
+    judged = rows(fitted.judge(spark.createDataFrame(urls, LABELLED)))
+    assert [row["url"] for row in judged if (row["verdict"] == "block") != row["blocked"]] == []
+
+
+def test_lexical_features_equal_brute_force(spark, model):
+    def plain(url: str) -> list[float]:
+        _, host, path, query, _ = urlsplit(url)
+        return [
+            *map(len, (url, host, path, query)),
+            *(len(list(filter(None, parts))) for parts in (host.split("."), path.split("/"))),
+            *(sum(map(str.isdigit, part)) / max(len(part), 1) for part in (url, host, path)),
+            *(-sum(n / len(part) * math.log2(n / len(part)) for n in Counter(part).values()) for part in (url, host)),
+            *(len(parse_qsl(query)), host.count("-"), url.count("%") + url.count("@")),
+        ]
+
+    urls = [url for url, _ in made_up_urls(3, 20)] + ["http://a-b.c9.org//x/1%20y?q=1&r=2#top", "https://me@host"]
+    parts = _with_parts(spark.createDataFrame([(url, 0) for url in urls], "url string, fold int"))
+    for row in model._with_features(parts).collect():
+        assert row["features"].toArray()[:14] == pytest.approx(plain(row["url"]))
+
+
 def test_no_pages(spark, tmp_path):
     assert url_verdicts(spark, write_table(tmp_path, "pages", [], PAGES)).isEmpty()
