@@ -2,13 +2,15 @@
 
 A few words make a text toxic, so over all terms its nearest examples merely share its language and topic. The
 vectors therefore span the terms that go significantly with the toxic label, however many these are (Yang and
-Pedersen 1997). Inverse document frequencies come from the whole corpus.
+Pedersen 1997). How strict that test is depends on the noise in the labels, so it is chosen by leaving out each
+training example in turn. Inverse document frequencies come from the whole corpus.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,11 +22,18 @@ from pyspark.sql import functions as F
 from paperloom.llm.arrays import bounds_of, by_bytes, owners, text_portions
 from paperloom.llm.block_max import BlockMaxIndex, Entries
 from paperloom.llm.frames import packed, prepare_text_tasks, thinned, unpacked
-from paperloom.llm.minhash import Similarity, sketch_of
+from paperloom.llm.logistic import logistic_fit, sigmoid
+from paperloom.llm.minhash import Similarity, shingles_of, sketch_of
 from paperloom.llm.words import Words, span_hashes
 from paperloom.matrices import to_lists, to_matrix
+from paperloom.operators.joins import salted_lookup
 from paperloom.session import materialize
 
+log = logging.getLogger(__name__)
+
+# With so many examples of each label, learning nothing means that the labels do not belong to the texts.
+ENOUGH_EXAMPLES = 100
+
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 _STEM_BYTES = 5
@@ -40,8 +49,8 @@ class TermTest:
     Chance would do so with a probability under exp(-``min_surprise``). With both at 0, every term passes.
     """
 
-    min_odds_ratio: float = 30.0
-    min_surprise: float = 8.0
+    min_odds_ratio: float
+    min_surprise: float
 
     def passes(self, toxic: np.ndarray, holders: np.ndarray, base_rate: float) -> np.ndarray:
         surprise = np.zeros(len(holders))
@@ -50,6 +59,14 @@ class TermTest:
         raises_odds = toxic * (1 - base_rate) >= self.min_odds_ratio * base_rate * (holders - toxic)
         return raises_odds & (np.maximum(surprise, 0) >= self.min_surprise)
 
+    def passes_without(self, toxic: np.ndarray, holders: np.ndarray, base_rate: float) -> np.ndarray:
+        """``passes`` if one holder is left out: a row for a clean one, and a row for a toxic one."""
+        return np.stack([self.passes(toxic - own, holders - 1, base_rate) for own in (0, 1)])
+
+
+# The tests to choose from, strictest first.
+TERM_TESTS = tuple(TermTest(2.0**power, surprise) for power in range(7, 0, -1) for surprise in (16.0, 12.0, 8.0, 5.0))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -74,6 +91,7 @@ class ToxicityModel:
     example_ids: np.ndarray
     is_toxic: np.ndarray
     neighbours: int
+    term_test: TermTest
     calibration: np.ndarray
 
     @classmethod
@@ -83,13 +101,17 @@ class ToxicityModel:
         labels: DataFrame,
         max_examples: int = 50_000,
         neighbours: int = 15,
-        term_test: TermTest = TermTest(),
+        term_test: TermTest | None = None,
         max_postings: int = 2_000_000,
     ) -> ToxicityModel:
         """Learn from at most ``max_examples`` different labelled texts, drawn by their hash.
 
         ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null are ignored. Copies of a text are one
-        example, toxic if at least half of their labels say so. Without examples every score is 0.
+        example, toxic if at least half of their labels say so. Of near copies with one label, at a verified Jaccard
+        similarity of 0.7, one stands for the others. Without examples, as from empty tables, every score is 0.
+
+        Unless a ``term_test`` is given, the best of ``TERM_TESTS`` on these examples is taken. If none tells toxic
+        texts from clean ones, all score alike; with ``ENOUGH_EXAMPLES`` of both labels that raises a ValueError.
 
         Fewer examples are drawn if their index would exceed ``max_postings``. No example loses a term, and however
         long they are, the model that goes to each executor stays under a hundred bytes for each of these postings.
@@ -97,27 +119,30 @@ class ToxicityModel:
         prepare_text_tasks(documents.sparkSession)
         texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         examples = _without_near_copies(materialize(_examples(texts, labels, max_examples)))
-        examples, base_rate, telling = _within_postings(examples, term_test, max_postings)
-        terms, toxic, holders = (column.to_numpy() for column in telling.toArrow().sort_by("term"))
+        tests = [term_test] if term_test else TERM_TESTS
+        examples, base_rate, term_test, (terms, toxic, holders) = _within_postings(examples, tests, max_postings)
         vocabulary = Vocabulary(terms, _inverse_frequencies(texts, terms))
-        model = cls(vocabulary, *_indexed(examples, vocabulary), neighbours, np.array([-np.inf, 0, 0]))
+        model = cls(vocabulary, *_indexed(examples, vocabulary), neighbours, term_test, np.array([-np.inf, 0, 0]))
         # An example is judged as a new text would be: without its own vote, or the terms that pass thanks to it.
-        passes_without = np.stack([term_test.passes(toxic - own, holders - 1, base_rate) for own in (0, 1)])
-        votes, is_toxic = model._votes_of_the_others(examples, passes_without)
-        return replace(model, calibration=_logistic_fit(votes, is_toxic)) if len(votes) else model
+        votes, is_toxic = model._votes_of_the_others(examples, term_test.passes_without(toxic, holders, base_rate))
+        return replace(model, calibration=logistic_fit(votes, is_toxic)) if len(votes) else model
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the chance that ``text`` is toxic, and as ``evidence`` the examples that voted, nearest first.
 
         The score depends on the text alone. One without a telling term, also a null or empty one, has no evidence
-        and scores the share of toxic texts among such examples. Nothing is shuffled.
+        and scores the share of toxic texts among such examples. Nothing is shuffled, and no rows give no rows.
         """
         judged = packed(documents, judged=self._judgement(documents.sparkSession))
         return unpacked(judged.select("row", "judged.*"), "score", "evidence")
 
     def keep_below(self, documents: DataFrame, threshold: float) -> DataFrame:
-        """The rows, unchanged, whose ``score`` would be under the threshold."""
-        return documents.where(self._judgement(documents.sparkSession)["score"] < threshold)
+        """The rows, unchanged, whose ``score`` would be under the threshold or that no toxic example speaks against."""
+
+        def stays(judged: Column) -> Column:
+            return (judged["score"] < threshold) | ~F.array_contains(judged["evidence"]["toxic"], True)
+
+        return documents.where(stays(self._judgement(documents.sparkSession)))
 
     def _judgement(self, spark: SparkSession) -> Column:
         prepare_text_tasks(spark)
@@ -131,7 +156,7 @@ class ToxicityModel:
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         nearest = self.index.nearest(self.vocabulary.vectors(texts), self.neighbours)
-        scores = _sigmoid((self._votes(nearest, len(texts)) * self.calibration).sum(axis=1))
+        scores = sigmoid((self._votes(nearest, len(texts)) * self.calibration).sum(axis=1))
         voters = pa.StructArray.from_arrays(
             [self.example_ids[nearest.column], nearest.value, self.is_toxic[nearest.column]],
             ["doc_id", "similarity", "toxic"],
@@ -190,12 +215,24 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """Thin out examples that resemble another with the same label, or every rare word of theirs would seem to tell."""
+    """Drop the near copies of an earlier example with the same label, or every rare word of theirs would seem to tell.
+
+    Shared bands only name the likeliest original. The two are then compared on all their shingles.
+    """
     buckets = sketch_of(F.col("text"), _NEAR_COPIES)["buckets"]
     entries = examples.select("draw", "toxic", F.explode(buckets).alias("bucket"))
     first = F.min("draw").over(Window.partitionBy("bucket", "toxic"))
-    followers = entries.withColumn("first", first).where(F.col("first") < F.col("draw")).select("draw").distinct()
-    return examples.join(F.broadcast(materialize(followers)), "draw", "left_anti")
+    bands = entries.withColumn("first", first).where(F.col("first") < F.col("draw")).groupBy("draw", "first").count()
+    # There is at most one of these rows for each of the bounded examples.
+    pairs = materialize(bands.groupBy("draw").agg(F.max_by("first", F.struct("count", "first")).alias("first")))
+    originals = examples.select(F.col("draw").alias("first"), F.col("text").alias("original"))
+    originals = originals.join(F.broadcast(pairs.select("first")), "first", "left_semi")
+    suspects = examples.join(F.broadcast(pairs), "draw")
+    both = salted_lookup(suspects, originals, pairs.groupBy("first").count(), F.col("draw"), "inner")
+    own, other = (shingles_of(F.col(text), _NEAR_COPIES) for text in ("text", "original"))
+    is_copy = F.size(F.array_intersect(own, other)) >= _NEAR_COPIES.threshold * F.size(F.array_union(own, other))
+    copies = materialize(both.select("draw", is_copy.alias("is_copy"))).where("is_copy").select("draw")
+    return examples.join(F.broadcast(copies), "draw", "left_anti")
 
 
 def _example_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
@@ -205,21 +242,60 @@ def _example_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.nd
             yield some["doc_id"].to_numpy(), some["text"], some["toxic"].to_numpy(zero_copy_only=False)
 
 
-def _within_postings(examples: DataFrame, test: TermTest, max_postings: int) -> tuple[DataFrame, float, DataFrame]:
-    """All examples, or a draw whose index has at most so many postings; their toxic share; their telling terms."""
+def _within_postings(
+    examples: DataFrame, tests: Sequence[TermTest], max_postings: int
+) -> tuple[DataFrame, float, TermTest, np.ndarray]:
+    """All examples, or a draw whose index has at most so many postings; their toxic share; the best test; its terms."""
     one_in = 1
     while True:
         drawn = examples.where(F.pmod("draw", F.lit(one_in)) == 0)
-        base_rate = drawn.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-        telling = materialize(_telling_terms(drawn, test, base_rate))
-        postings = telling.agg(F.sum("holders")).first()[0] or 0
-        if postings <= max_postings:
-            return drawn, base_rate, telling
+        labelled = np.array(drawn.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
+        base_rate = labelled[1] / max(labelled.sum(), 1)
+        candidates = materialize(_telling_terms(drawn, tests, base_rate))
+        if (postings := candidates.count()) <= max_postings:
+            counts = np.stack([column.to_numpy() for column in candidates.toArrow().sort_by("term")])
+            test = tests[0] if len(tests) == 1 or 0 in labelled else _best_test(drawn, tests, counts, labelled)
+            counts = counts[:, test.passes(*counts[1:], base_rate)]
+            if (postings := counts[2].sum()) <= max_postings:
+                return drawn, base_rate, test, counts
         one_in *= math.ceil(postings / max_postings)
 
 
-def _telling_terms(examples: DataFrame, test: TermTest, base_rate: float) -> DataFrame:
-    """The terms that pass the test, and for each the number of toxic examples and of all examples that hold it."""
+def _best_test(examples: DataFrame, tests: Sequence[TermTest], counts: np.ndarray, labelled: np.ndarray) -> TermTest:
+    """The test under which holding a term that the other examples make telling says most about an example's label."""
+    terms, base_rate, bits = counts[0], labelled[1] / labelled.sum(), 1 << np.arange(len(tests))
+    passed = sum(test.passes_without(*counts[1:], base_rate) * bit for test, bit in zip(tests, bits))
+    shared = examples.sparkSession.sparkContext.broadcast((terms, passed))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, passed = shared.value
+        for _, texts, is_toxic in _example_portions(batches):
+            (row, term, _), flags = _term_counts(texts, terms), np.zeros(len(texts), np.int64)
+            np.bitwise_or.at(flags, row, passed[is_toxic[row].astype(int), np.searchsorted(terms, term)])
+            yield pa.record_batch({"toxic": is_toxic, "flags": flags})
+
+    flagged, marked = np.zeros((len(tests), 2)), examples.mapInArrow(mark, "toxic boolean, flags long")
+    for is_toxic, flags, count in marked.groupBy("toxic", "flags").count().collect():
+        flagged[flags & bits > 0, int(is_toxic)] += count
+    gains = _log_likelihood(flagged) + _log_likelihood(labelled - flagged) - _log_likelihood(labelled)
+    gains[flagged[:, 1] <= base_rate * flagged.sum(axis=1)] = 0
+    # The best of so many tests gains about the logarithm of their number by chance.
+    if gains.max() < 2 * math.log(len(tests)):
+        problem = f"no term tells the {labelled[1]} toxic examples from the {labelled[0]} clean ones"
+        if labelled.min() >= ENOUGH_EXAMPLES:
+            raise ValueError(problem)
+        log.warning(problem)
+    return tests[gains.argmax()]
+
+
+def _log_likelihood(labelled: np.ndarray) -> np.ndarray:
+    """Of so many clean and toxic labels, at their own rate."""
+    return np.sum(labelled * np.log(np.maximum(labelled, 1) / np.maximum(labelled.sum(-1, keepdims=True), 1)), axis=-1)
+
+
+def _telling_terms(examples: DataFrame, tests: Sequence[TermTest], base_rate: float) -> DataFrame:
+    """The terms that may pass a test, and for each the number of toxic examples and of all examples that hold it."""
+    loosest = TermTest(min(test.min_odds_ratio for test in tests), min(test.min_surprise for test in tests))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts, is_toxic in _example_portions(batches):
@@ -230,7 +306,9 @@ def _telling_terms(examples: DataFrame, test: TermTest, base_rate: float) -> Dat
 
     @F.arrow_udf("boolean")
     def passes(toxic: pa.Array, holders: pa.Array) -> pa.Array:
-        return pa.array(test.passes(toxic.to_numpy(), holders.to_numpy(), base_rate))
+        # A term that passes only if a clean holder is left out counts against a test, so it must be known too.
+        toxic, holders = toxic.to_numpy(), holders.to_numpy()
+        return pa.array(loosest.passes(toxic, np.maximum(holders - 1, toxic), base_rate))
 
     partial = examples.mapInArrow(count, "term long, toxic long, holders long")
     totals = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("holders").alias("holders"))
@@ -267,19 +345,3 @@ def _indexed(examples: DataFrame, vocabulary: Vocabulary) -> tuple[BlockMaxIndex
     rows = owners(pc.list_value_length(found["terms"]).to_numpy())
     entries = Entries(rows, *[pc.list_flatten(found[name]).to_numpy() for name in ("terms", "weights")])
     return BlockMaxIndex(entries, len(vocabulary.terms)), found["doc_id"].to_numpy(), found["toxic"].to_numpy()
-
-
-def _logistic_fit(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Platt scaling by Newton's method. The ridge keeps the curve finite where votes part the labels perfectly."""
-    weights = np.zeros(features.shape[1])
-    while True:
-        chances = _sigmoid(features @ weights)
-        curvature = (features.T * chances * (1 - chances)) @ features + ridge * np.eye(len(weights))
-        step = np.linalg.solve(curvature, features.T @ (labels - chances) - ridge * weights)
-        weights += step / max(np.abs(features @ step).max(), 1)
-        if np.abs(step).max() < 1e-6:
-            return weights
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))

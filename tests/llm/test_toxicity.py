@@ -122,3 +122,49 @@ def test_with_one_label_or_none_all_texts_score_alike(spark, labelled, is_toxic)
 def test_no_documents(spark):
     nothing = frame(spark, [])
     assert ToxicityModel.fit(nothing, spark.createDataFrame([(1, 1)], LABELS)).score(nothing).isEmpty()
+
+
+def test_balanced_labels_with_noise_are_learned_and_random_ones_are_refused(spark):
+    draw = random.Random(5)
+    # "grak" stands in for an insult.
+    marked = [draw.random() < 0.45 for _ in range(2_000)]
+    documents = frame(spark, [prose(draw, 40) + " grak" * is_marked for is_marked in marked])
+    noisy = [(number, int(is_marked ^ (draw.random() < 0.05))) for number, is_marked in enumerate(marked)]
+    model = ToxicityModel.fit(documents, spark.createDataFrame(noisy[:1_500], LABELS))
+    kept = {row["doc_id"] for row in rows(model.keep_below(documents, 0.3))}
+    assert np.mean([(number not in kept) == toxic for number, toxic in noisy[1_500:]]) > 0.9
+    with pytest.raises(ValueError, match="no term tells"):
+        ToxicityModel.fit(documents, spark.createDataFrame([(n, draw.randrange(2)) for n in range(1_500)], LABELS))
+
+
+def test_texts_that_only_share_a_footer_all_stay_examples(spark):
+    draw = random.Random(6)
+    footer = prose(draw, 30)
+    documents = frame(spark, [f"{prose(draw, 30)} {footer}" for _ in range(500)])
+    labels = spark.createDataFrame([(number, 0) for number in range(500)], LABELS)
+    assert len(ToxicityModel.fit(documents, labels, term_test=TermTest(0, 0)).example_ids) == 500
+
+
+def test_a_text_that_no_example_speaks_against_is_never_dropped(spark):
+    documents = frame(spark, ["a b", "c", "", None])
+    model = ToxicityModel.fit(documents, spark.createDataFrame([(0, 1), (1, 0)], LABELS))
+    assert model.keep_below(documents, 0.3).count() == 4
+
+
+def test_the_scores_of_the_chosen_test_equal_brute_force(spark):
+    draw, insults = random.Random(7), ["grak", "zorp", "vex", "blug"]
+    texts = [" ".join([prose(draw, 20, 90), *draw.choices(insults, k=draw.choice([0, 0, 2, 9]))]) for _ in range(400)]
+    toxic = np.array([(len(text.split()) > 20) ^ (draw.random() < 0.05) for text in texts[:300]])
+    model = ToxicityModel.fit(frame(spark, texts), spark.createDataFrame(enumerate(map(int, toxic)), LABELS))
+
+    counts = np.array([[text.split().count(term) for term in set(" ".join(texts).split())] for text in texts])
+    held = counts[:300] > 0
+    counts = counts[:, model.term_test.passes(held[toxic].sum(axis=0), held.sum(axis=0), toxic.mean())]
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * (1 + np.log(401 / (1 + (counts > 0).sum(axis=0))))
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    assert counts.shape[1] == len(insults)
+    for row, cosines in zip(by_id(model.score(frame(spark, texts))), vectors @ vectors[:300].T, strict=True):
+        voters = [vote["doc_id"] for vote in row["evidence"]]
+        assert cosines[voters] == pytest.approx(sorted(cosines[cosines > 0], reverse=True)[:15])
+        votes = [np.sum(cosines[voters][toxic[voters] == side] ** 2) for side in (True, False)]
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-model.calibration @ [1, *np.log1p(votes)])))
