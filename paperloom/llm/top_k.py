@@ -22,9 +22,8 @@ from paperloom.session import materialize, ship_package
 
 _BIN_BITS = 10
 _BINS = 1 << _BIN_BITS
-_SCORE_BITS = 62
+_SCORE_BITS = 63
 _SCORES_AT_ONCE = 1 << 20
-_NO_SCORE = np.iinfo(np.int64).min
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
@@ -39,7 +38,8 @@ def highest_inner_products(queries: DataFrame, candidates: DataFrame, k: int, bl
 
     Both frames have ``vec_id`` and an integer array ``vector``. A query never finds its own id, and ties go to the
     smaller id. Rows with a null id, vector or component take no part, and of rows with one id the greatest vector
-    counts. A shorter vector is filled up with zeros. A pair whose score is beyond 2^62 either way is left out.
+    counts. A shorter vector is filled up with zeros. A score that does not fit a long raises an error. If either
+    frame is empty, so is the result.
 
     Up to one ``block`` of queries is sent to the candidates where they lie. More meet them in a grid of such blocks.
     """
@@ -106,8 +106,9 @@ def _histograms(queries: pa.Table, candidates: pa.Table, k: int, shift: int) ->
     A bin with ``k`` scores above it in this tile alone cannot hold the k-th of all, and is not reported.
     """
     scores, floors = _scores(queries, candidates), queries["floor"].to_numpy()
-    row, column = np.nonzero(scores >= floors[:, None])
-    bins = np.minimum((scores[row, column] - floors[row]) >> shift, _BINS - 1)
+    row, column = np.nonzero((scores >= floors[:, None]) & _are_different(queries, candidates))
+    # The difference of two longs may need all 64 bits.
+    bins = np.minimum((scores[row, column] - floors[row]).view(np.uint64) >> shift, _BINS - 1).view(np.int64)
     counts = np.bincount(row * _BINS + bins, minlength=len(floors) * _BINS).reshape(-1, _BINS)
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
     row, bins = np.nonzero((counts > 0) & (above < k))
@@ -119,8 +120,8 @@ def _hits(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """The candidates above each query's k-th score, and of those that equal it the ``k`` with the smallest ids."""
     candidates = candidates.sort_by("vec_id")
     scores, kth = _scores(queries, candidates), queries["floor"].to_numpy()[:, None]
-    tied = scores == kth
-    row, column = np.nonzero((scores > kth) | (tied & (tied.cumsum(axis=1) <= k)))
+    above, tied = (test & _are_different(queries, candidates) for test in (scores > kth, scores == kth))
+    row, column = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= k)))
     asked, found = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     return pa.table({"query_id": asked[row], "vec_id": found[column], "score": scores[row, column]})
 
@@ -129,13 +130,20 @@ def _scores(queries: pa.Table, candidates: pa.Table) -> np.ndarray:
     left, right = _matrix(queries["vector"]), _matrix(candidates["vector"])
     width = min(left.shape[1], right.shape[1])
     left, right = left[:, :width], right[:, :width].T
-    in_doubles = left.astype(float) @ right.astype(float)
-    if np.linalg.norm(left, axis=1).max(initial=0) * np.linalg.norm(right, axis=0).max(initial=0) < 2.0**52:
-        scores = in_doubles.astype(np.int64)
-    else:
-        scores = np.where(np.abs(in_doubles) < 2.0**_SCORE_BITS, left @ right, _NO_SCORE)
-    scores[queries["vec_id"].to_numpy()[:, None] == candidates["vec_id"].to_numpy()] = _NO_SCORE
-    return scores
+    lengths = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=0)
+    if lengths[0].max(initial=0) * lengths[1].max(initial=0) < 2.0**52:
+        return (left.astype(float) @ right.astype(float)).astype(np.int64)
+    # Sums of longs wrap around, and so come out right whenever the true score fits.
+    may_overflow = (np.outer(*lengths) >= 2.0 ** (_SCORE_BITS - 1)) & _are_different(queries, candidates)
+    for row, column in zip(*np.nonzero(may_overflow)):
+        if not -(2**_SCORE_BITS) <= left[row].astype(object) @ right[:, column].astype(object) < 2**_SCORE_BITS:
+            pair = f"{queries['vec_id'][row]} and {candidates['vec_id'][column]}"
+            raise OverflowError(f"the score of the vectors {pair} does not fit a long")
+    return left @ right
+
+
+def _are_different(queries: pa.Table, candidates: pa.Table) -> np.ndarray:
+    return queries["vec_id"].to_numpy()[:, None] != candidates["vec_id"].to_numpy()
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -50,9 +50,12 @@ def test_odd_rows_and_fewer_candidates_than_k(spark):
     assert search(spark, rows, rows, k=5) == brute_force(usable, usable, 5)
 
 
-def test_a_score_beyond_the_range_is_left_out(spark):
-    rows = [(1, [2**40]), (2, [2**40]), (3, [-3])]
-    assert search(spark, rows[:1], rows, k=5) == [(1, 1, 3, -3 * 2**40)]
+def test_scores_span_the_whole_range_of_a_long_and_raise_beyond_it(spark):
+    rows = [(1, [2**31, 1]), (2, [2**31]), (3, [1]), (4, [-(2**32)]), (5, [2**32, -1])]
+    assert search(spark, rows[:1], rows, k=5) == brute_force(rows[:1], rows, 5)
+    assert search(spark, rows[:1], rows, k=2) == [(1, 1, 5, 2**63 - 1), (1, 2, 2, 2**62)]
+    with pytest.raises(Exception, match="does not fit a long"):
+        search(spark, rows[:1], [(6, [2**32])], k=5)
 
 
 def test_nothing_to_search(spark, tmp_path):
