@@ -1,14 +1,15 @@
 """Shards of nearly equal size from groups that must stay together, by Karmarkar-Karp differencing.
 
-Groups are ranked by size and cut into batches that fit a task. The heaviest batch is partitioned first. All middle
-batches then run at once, each starting from its share of the imbalance so far, and the lightest batch evens out what
-they leave. Only the shards' totals ever leave the cluster.
+The heaviest groups, as many as fit a task, make the widest partial partition. All others are dealt into batches, and
+each batch is differenced against its share of that one. A batch then returns only the totals of its subsets, a partial
+partition again, and these are combined by the same differencing, level by level, until one is left.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections import defaultdict
 from itertools import zip_longest
 
 import numpy as np
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.llm.frames import hash_slice, packed, unpacked, with_preceding_total, with_rank
-from paperloom.operators.joins import salted_lookup, union_all
+from paperloom.llm.frames import hash_slice, materialize_summary, packed, unpacked, with_preceding_total, with_rank
+from paperloom.operators.joins import broadcast_if_small, salted_lookup
 from paperloom.session import materialize, ship_package
 
 BATCH_GROUPS = 20_000
@@ -30,7 +31,7 @@ def assign_shards(
 
     Rows with the same ``group`` share a shard; it should be a short key, such as a digest. A null group is a group
     like any other, and a null or negative ``size`` counts as 0. Repeated rows get slots of their own. A group that is
-    larger than a fair share fills one shard, and the others come out level.
+    larger than a fair share fills one shard, and the others come out level. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -51,11 +52,12 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     in_order.write.partitionBy("shard").parquet(folder)
 
 
-def differencing(sizes: list[int], loads: list[float]) -> np.ndarray:
+def differencing(sizes: list[int], loads: list[float], partials: list[int] | None = None) -> np.ndarray:
     """The shard of each item, given the shards' ``loads`` before.
 
-    The loads are one partial partition, and each item is another. The two with the largest spread are combined,
-    the heaviest subset of one with the lightest of the other, until one is left.
+    The loads are one partial partition, and each item is another, or a subset of the one that ``partials`` names. The
+    two with the largest spread are combined, the heaviest subset of one with the lightest of the other, until one is
+    left.
     """
     shards = len(loads)
     # A subset is its total and its least member. The shards are the members below all items, so they end up leading.
@@ -71,7 +73,10 @@ def differencing(sizes: list[int], loads: list[float]) -> np.ndarray:
         leader[max(one[1], other[1])] = least = min(one[1], other[1])
         return one[0] + other[0], least
 
-    heap = [entry([(size, shards + item)]) for item, size in enumerate(sizes)]
+    given = defaultdict(list)
+    for item, size in enumerate(sizes):
+        given[partials[item] if partials else item].append((size, shards + item))
+    heap = [entry(subsets) for subsets in given.values()]
     heap.append(entry([(load, shard) for shard, load in enumerate(loads)]))
     heapq.heapify(heap)
     while len(heap) > 1:
@@ -84,27 +89,35 @@ def differencing(sizes: list[int], loads: list[float]) -> np.ndarray:
 
 
 def _shards_of_groups(groups: DataFrame, shards: int, batch_groups: int) -> DataFrame:
-    count, unplaced = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    batches = max(math.ceil(count / batch_groups), 1)
-    batch = F.floor(F.col("rank") / max(math.ceil(count / batches), 1))
-    ranked = materialize(with_rank(groups, [F.desc("size"), "group"]).withColumn("batch", batch))
-
-    loads, placed = np.zeros(shards, np.int64), []
-    for first, last in [(0, 0), (1, batches - 2), (max(batches - 1, 1), batches - 1)]:
-        if first <= last:
-            placed.append(_partitioned(ranked.where(F.col("batch").between(first, last)), loads.copy(), unplaced))
-            for shard, load in placed[-1].groupBy("shard").sum("size").collect():
-                loads[shard] += load
-                unplaced -= load
-    return union_all(placed).select("group", "shard")
-
-
-def _partitioned(groups: DataFrame, loads: np.ndarray, unplaced: int) -> DataFrame:
+    ranked = materialize(with_rank(groups, [F.desc("size"), "group"]).withColumnRenamed("rank", "partial"))
+    is_heavy, loads = F.col("partial") < batch_groups, np.zeros(shards, np.int64)
+    heaviest = _differenced(ranked.where(is_heavy), 1, loads.copy(), 1)
+    for shard, load in heaviest.groupBy("shard").sum("size").collect():
+        loads[shard] = load
+    others = _combined(ranked.where(~is_heavy), loads, max(batch_groups, 4 * shards))
+    return heaviest.select("group", "shard").union(others)
+
+
+def _combined(subsets: DataFrame, loads: np.ndarray, batch_rows: int) -> DataFrame:
+    """The ``shard`` of each ``group``, for rows that are the subsets of partial partitions."""
+    count, total = subsets.agg(F.count("*"), F.sum("size")).first()
+    batches = max(math.ceil(count / batch_rows), 1)
+    placed = _differenced(subsets, batches, loads, total or 1)
+    if batches == 1:
+        return placed.select("group", "shard")
+    placed = placed.withColumn("subset", F.col("batch") * len(loads) + F.col("shard")).drop("shard")
+    totals = placed.groupBy(F.col("subset").alias("group"), F.col("batch").alias("partial"))
+    chosen = _combined(materialize_summary(totals.agg(F.sum("size").alias("size"))), loads, batch_rows)
+    return placed.join(broadcast_if_small(chosen.toDF("subset", "shard")), "subset").select("group", "shard")
+
+
+def _differenced(subsets: DataFrame, batches: int, loads: np.ndarray, total: int) -> DataFrame:
     def partition(batch: pa.Table) -> pa.Table:
-        batch = batch.sort_by("rank")
+        batch = batch.sort_by([("partial", "ascending"), ("lot", "ascending")])
         sizes = batch["size"].to_pylist()
-        own_share = loads * (sum(sizes) / max(unplaced, 1))
-        return batch.append_column("shard", pa.array(differencing(sizes, own_share.tolist())))
+        own_share = (loads * (sum(sizes) / total)).tolist()
+        return batch.append_column("shard", pa.array(differencing(sizes, own_share, batch["partial"].to_pylist())))
 
-    schema = groups.withColumn("shard", F.lit(None).cast("int")).schema
-    return materialize(groups.groupBy("batch").applyInArrow(partition, schema))
+    dealt = subsets.withColumns({"batch": F.col("partial") % batches, "lot": F.hash("group")})
+    schema = dealt.withColumn("shard", F.lit(None).cast("int")).schema
+    return materialize(dealt.groupBy("batch").applyInArrow(partition, schema))

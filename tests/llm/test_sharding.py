@@ -27,6 +27,22 @@ def test_differencing_gives_the_textbook_results():
     assert differencing([5, 2], [7, 2, 5]).tolist() == [1, 2]
 
 
+def test_differencing_equals_a_plain_version_on_totals():
+    sizes = random.Random(3).sample(range(10**9), 200)
+    partials = [[size, 0, 0, 0, 0] for size in sizes]
+    while len(partials) > 1:
+        *partials, second, widest = sorted(partials, key=np.ptp)
+        partials.append([one + other for one, other in zip(sorted(widest), sorted(second, reverse=True))])
+    assert sorted(np.bincount(differencing(sizes, [0] * 5), sizes)) == sorted(partials[0])
+
+
+def test_several_levels_of_batches_come_out_as_level_as_one_differencing(spark):
+    draw = random.Random(2)
+    frame = spark.createDataFrame([(n, 100 + int(draw.lognormvariate(4, 1)), n) for n in range(40_000)], GROUPED)
+    assigned = rows(assign_shards(frame, 8, F.col("bytes"), F.col("key"), batch_groups=500))
+    assert len(assigned) == 40_000 and np.ptp(loads_of(assigned, "bytes")) <= 1
+
+
 def test_the_report_is_level_and_keeps_equal_texts_together(spark, texts, corpus):
     report = by_id(balanced_shards(spark, corpus))
     encoded = [(text or "").encode() for text in texts]
