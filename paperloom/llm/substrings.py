@@ -3,7 +3,7 @@
 Consecutive windows that share a minimiser travel to its bucket as one compressed string, which costs about three
 words per window instead of fifty. There all windows are sorted on their words, and each learns the first document
 that has it. The same is done within each batch before the shuffle, so of a passage that a third of the corpus
-quotes, one copy per batch travels.
+quotes, one copy per batch travels. Those copies are spread over many buckets, and only each one's first meet again.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paperloom.llm.arrays import by_bytes, text_portions
 from paperloom.llm.frames import packed, prepare_text_tasks, unpacked
-from paperloom.llm.super_kmers import contested, cut_super_kmers, minimiser_candidates, repeated_windows
+from paperloom.llm.super_kmers import contested, cut_super_kmers, is_common, minimiser_candidates, repeated_windows
 from paperloom.llm.words import Words
 from paperloom.operators.joins import broadcast_if_small
 from paperloom.session import materialize
@@ -35,6 +35,7 @@ _PHRASEBOOK_TEXTS = 2_000
 _PHRASEBOOK_TEXT_BYTES = 8_192
 _PHRASEBOOK_BYTES = 1 << 17
 
+_PARTS_OF_COMMON = 1024
 _BYTES_AT_ONCE = 1 << 20
 _PIECES = "doc_id long, version int, first int, windows int, minimiser long, packed binary"
 
@@ -45,6 +46,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame
     Adds ``n_words``, counted before, and ``n_removed``. Windows are judged on the input, and case matters while the
     kind of white space does not. A removed word takes the white space after it along. Repeats within one document
     stay, as do those between rows with the same id. A null text stays null, and a row without an id takes no part.
+    An empty table gives no rows.
     """
     if width < 1:
         raise ValueError("a window has at least one word")
@@ -87,7 +89,10 @@ class _Partitioner:
                 yield _replaced(others, packed=pa.array(map(pack, others["packed"].to_pylist()), pa.binary()))
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Work through pieces sorted by minimiser and id. Of an unfinished bucket only what is new in it is kept."""
+        """Work through pieces sorted by minimiser and id. Of an unfinished bucket only what is new in it is kept.
+
+        What is new in the bucket of a common passage is passed on, since that bucket may be one part of many.
+        """
         unpack = zstandard.ZstdDecompressor(dict_data=self._dictionary()).decompress
         waiting, carried_bytes = [], 0
         for batch in batches:
@@ -97,11 +102,13 @@ class _Partitioner:
                 waiting.append(travelled[part])
                 if sum(pieces.nbytes for pieces in waiting) >= 2 * carried_bytes:
                     repeats, others = self._settle(pa.concat_batches(waiting), unpack)
-                    yield repeats
-                    waiting = [others.filter(pc.equal(others["minimiser"], waiting[-1]["minimiser"][-1]))]
+                    is_unfinished = pc.equal(others["minimiser"], waiting[-1]["minimiser"][-1])
+                    yield from (repeats, _of_common_passages(others.filter(pc.invert(is_unfinished))))
+                    waiting = [others.filter(is_unfinished)]
                     carried_bytes = waiting[0].nbytes
-        if len(waiting) > 1:
-            yield self._settle(pa.concat_batches(waiting), unpack)[0]
+        if sum(map(len, waiting)):
+            repeats, others = self._settle(pa.concat_batches(waiting), unpack)
+            yield from (repeats, _of_common_passages(others))
 
     def _super_kmers(self, texts: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(texts["text"])
@@ -148,8 +155,12 @@ def _repeats(texts: DataFrame, width: int) -> DataFrame:
     partitioner = _Partitioner(width, _frequent_sequences(drawn, width), _phrasebook(drawn))
     shared = texts.sparkSession.sparkContext.broadcast(partitioner)
     pieces = texts.mapInArrow(lambda batches: shared.value.cut(batches), _PIECES)
-    buckets = pieces.repartition(F.coalesce("minimiser", "doc_id")).sortWithinPartitions("minimiser", "doc_id")
-    repeats = buckets.mapInArrow(lambda batches: shared.value.count(batches), _PIECES)
+    salt = F.when(is_common(F.col("minimiser")), F.pmod(F.hash("doc_id"), F.lit(_PARTS_OF_COMMON)))
+    for spread in ([salt], []):
+        buckets = pieces.repartition(F.coalesce("minimiser", "doc_id"), *spread)
+        in_order = buckets.sortWithinPartitions("minimiser", "doc_id")
+        pieces = in_order.mapInArrow(lambda batches: shared.value.count(batches), _PIECES)
+    repeats = pieces.where(F.col("packed").isNull())
 
     ends = F.col("first") + F.col("windows") + width - 1
     by_document = repeats.groupBy("doc_id", "version").agg(
@@ -158,6 +169,10 @@ def _repeats(texts: DataFrame, width: int) -> DataFrame:
     return by_document.select("doc_id", "version", _merged(F.col("starts"), F.col("ends")).alias("spans"))
 
 
+def _of_common_passages(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    return pieces.filter(is_common(pieces["minimiser"].to_numpy()))
+
+
 def _merged(starts: Column, ends: Column) -> Column:
     """With starts and ends sorted apart, the union of spans breaks just where an end comes before the next start."""
     opening = F.filter(starts, lambda start, at: F.coalesce(F.get(ends, at - 1) < start, F.lit(True)))

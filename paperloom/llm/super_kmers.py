@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
 
 from paperloom.llm.arrays import bounds_of, owners, ranges, runs
 from paperloom.llm.words import Words, gram_hashes
@@ -52,6 +53,11 @@ def cut_super_kmers(words: Words, width: int, frequent: pd.Index) -> tuple[Stret
     return Stretches(text, places - words.bounds[text], windows), least[places]
 
 
+def is_common(minimiser: np.ndarray | Column) -> np.ndarray | Column:
+    """Whether a minimiser is itself a frequent sequence, as it is only within a passage that many documents have."""
+    return minimiser >= int(_CHOSEN_LAST)
+
+
 def contested(minimisers: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The numbers of the super-k-mers whose minimiser another document has too. No other can hold a repeat."""
     order = np.lexsort((ids, minimisers))
