@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.arrays import let
-from paperloom.llm.frames import materialize_summary, packed, unpacked
+from paperloom.llm.frames import materialize_summary, packed
 from paperloom.llm.words import WORD, word_count, words_of
 from paperloom.operators.joins import fits_broadcast, salted_lookup, with_opaque_column
 from paperloom.session import materialize
@@ -84,17 +84,21 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     earlier one) and ``n_repeat_words``; ``base_failed`` tells whether they alone reject the document. Cleaning gives
     ``clean_text``, ``failed_lines`` (their numbers from 0 and rules) and ``lost_share``. ``kept`` is the verdict.
     """
-    text, words, lines = F.coalesce("row.text", F.lit("")), F.col("words"), F.col("lines")
+    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
 
     def judged(line: Column, number: Column) -> Column:
         rule = rules.failure(line, F.array_contains("repeated", F.xxhash64(line)))
         return F.struct(number.alias("line"), rule.alias("rule"), line.alias("text"))
 
-    keyed, repeats = packed(documents, text_key=F.xxhash64("text")), _repeated_lines(documents, rules)
+    # The caller's columns travel under numbers. Spark fails to prune the fields of a struct through several explodes.
+    own = {f"own{number}": name for number, name in enumerate(documents.columns)}
+    keyed = packed(documents, text=F.coalesce("text", F.lit("")), text_key=F.xxhash64("text"), doc_id=F.col("doc_id"))
+    keyed = keyed.withColumns({alias: F.col("row")[name] for alias, name in own.items()}).drop("row")
+    repeats = _repeated_lines(documents, rules)
     if fits_broadcast(repeats):
         keyed = keyed.join(F.broadcast(repeats), "text_key", "left")
     else:
-        keyed = salted_lookup(keyed, repeats, keyed.groupBy("text_key").count(), F.xxhash64("row.doc_id"))
+        keyed = salted_lookup(keyed, repeats, keyed.groupBy("text_key").count(), F.xxhash64("doc_id"))
     split = with_opaque_column(keyed, "words", words_of(text))
     # Apart from any lambda the sort is compiled, which makes it twice as fast.
     split = with_opaque_column(split, "windows", _sorted_windows(words))
@@ -117,7 +121,8 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     added["failed_lines"] = F.transform(failed, lambda line: line.dropFields("text"))
     added["lost_share"] = F.length(F.concat_ws("", failed["text"])) / F.greatest(F.length(text), F.lit(1))
     added["kept"] = ~added["base_failed"] & (added["lost_share"] <= rules.max_lost_share)
-    return unpacked(split.withColumns(added), *added)
+    passed_on = [F.col(alias).alias(name) for alias, name in own.items() if name.lower() not in added]
+    return split.withColumns(added).select(*passed_on, *added)
 
 
 def _repeated_lines(documents: DataFrame, rules: QualityRules) -> DataFrame:
