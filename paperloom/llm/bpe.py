@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.llm.arrays import bounds_of, cut_bytes, joined_bytes, owners, portions, runs, text_portions
+from paperloom.llm.arrays import bounds_of, cut_bytes, joined_bytes, portions, runs, text_portions
 from paperloom.llm.frames import packed, prepare_text_tasks, unpacked
 
 # The letters and digits that came after Unicode 16. The tokenizers library splits them off as it does symbols.
@@ -67,6 +67,9 @@ class ByteBpe:
         keys = np.array([ids[left] << 32 | ids[right] for left, right in pairs], np.int64)
         self._pair_keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
         self._pair_ranks = np.append(np.argsort(keys), _NO_MERGE).astype(np.int32)
+        self._may_join = np.zeros((256, 256), bool)
+        for left, right in pairs:
+            self._may_join[byte_of[left[-1]], byte_of[right[0]]] = True
 
     def encode(self, documents: DataFrame) -> DataFrame:
         """Add ``token_ids``, the ids of each row's whole ``text``. A null text has none. Nothing is shuffled."""
@@ -142,8 +145,14 @@ class ByteBpe:
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         data, bounds = joined_bytes(words)
-        symbols, word = self._merge(self._byte_ids[np.frombuffer(data, np.uint8)], owners(np.diff(bounds)))
-        merged = pa.ListArray.from_arrays(np.searchsorted(word, np.arange(len(bounds))).astype(np.int32), symbols)
+        letters = np.frombuffer(data, np.uint8)
+        # A word is cut between any two bytes that no merge joins, so a very long one falls into short pieces.
+        opens_piece = np.ones(len(letters) + 1, bool)
+        opens_piece[1:-1] = ~self._may_join[letters[:-1], letters[1:]]
+        opens_piece[bounds] = True
+        pieces = np.cumsum(opens_piece)
+        symbols, piece = self._merge(self._byte_ids[letters], pieces[:-1])
+        merged = pa.ListArray.from_arrays(np.searchsorted(piece, pieces[bounds]).astype(np.int32), symbols)
         special = pa.array([[number] for number in self._special_ids.values()], merged.type)
         return pc.coalesce(special.take(pc.index_in(words, pa.array(list(self._special_ids), words.type))), merged)
 

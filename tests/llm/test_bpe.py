@@ -1,7 +1,10 @@
 import hashlib
 import os
+import random
+import string
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -77,3 +80,10 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_no_documents(spark, no_documents):
     assert token_digests(spark, no_documents).isEmpty()
+
+
+def test_a_huge_word_is_merged_in_short_pieces(ours, library, monkeypatch):
+    word, longest, merge = "".join(random.Random(1).choices(string.ascii_lowercase, k=300_000)), [], ours._merge
+    monkeypatch.setattr(ours, "_merge", lambda *given: longest.append(np.bincount(given[1]).max()) or merge(*given))
+    assert ours.ids_of(pa.array([word])).to_pylist() == [library.encode(word, add_special_tokens=False).ids]
+    assert max(longest) < 200
