@@ -20,6 +20,7 @@ from paperloom.jobs.model_client import PATIENT_CALLS, ModelClient
 from paperloom.jobs.monitoring import stored_paper_profile
 from paperloom.jobs.tables import ASSESSMENTS
 from paperloom.models.embedders import Embedder
+from paperloom.models.hosted import HostedModel
 from paperloom.models.latent import LatentEmbedder
 from paperloom.models.learned import LearnedReranker
 from paperloom.operators.parsing import Parser
@@ -53,7 +54,7 @@ class Environment:
         return _resolve(self.settings.parser)
 
     @cached_property
-    def embedder(self) -> Embedder:
+    def embedder(self) -> Embedder | HostedModel:
         saved = self.settings.learned_embedder
         return LatentEmbedder.load(self.spark, saved) if saved else _resolve(self.settings.embedder)
 

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.arrays import constant, let
 
+C1_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
+C1_IN_WINDOWS = "".join(control.encode("latin-1").decode("cp1252", "ignore") or control for control in C1_CONTROLS)
+
 # Spark searches a map from its start, so the two thousand names are hashed into many small ones.
 _BUCKETS = 512
 
@@ -44,7 +47,6 @@ def decode_references(text: Column) -> Column:
 
 def _numbered(reference: Column) -> Column:
     """The numbers of the C1 controls mean what they do in Windows-1252, and impossible ones the replacement mark."""
-    as_windows = [bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(0x80, 0xA0)]
     # Eight significant digits are enough to tell that a number is too large.
     digits = F.concat(F.lit("0"), F.regexp_extract(reference, "#[xX]?0*+([0-9a-fA-F]{0,8})", 1))
     number = F.when(reference.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("long")
@@ -52,7 +54,7 @@ def _numbered(reference: Column) -> Column:
     def character(code: Column) -> Column:
         return (
             F.when((code == 0) | (code > sys.maxunicode) | code.between(0xD800, 0xDFFF), _REPLACEMENT)
-            .when(code.between(0x80, 0x9F), F.substring(F.lit("".join(as_windows)), (code - 0x7F).cast("int"), 1))
+            .when(code.between(0x80, 0x9F), F.substring(F.lit(C1_IN_WINDOWS), (code - 0x7F).cast("int"), 1))
             .otherwise(F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32"))
         )
 

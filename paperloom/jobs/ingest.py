@@ -16,6 +16,7 @@ from paperloom.jobs import chunking
 from paperloom.jobs.indexing import DEFAULT_INDEX, open_index, update_cells
 from paperloom.jobs.tables import CHUNKS, DOWNLOAD_LOG, FAILED_DOWNLOADS, PAPERS, PARSED_DOCS
 from paperloom.models.embedders import Embedder
+from paperloom.models.hosted import HostedModel
 from paperloom.operators.feed import DEFAULT_CATEGORY, submitted_before, submitted_between
 from paperloom.operators.groups import latest_by
 from paperloom.operators.joins import narrowed_to
@@ -66,7 +67,7 @@ class Ingest:
     lake: Lake
     feed: DataFrame
     fetcher: Fetcher
-    embedder: Embedder
+    embedder: Embedder | HostedModel
     parser: Parser = parse_plain_text
     category: str = DEFAULT_CATEGORY
     limits: CallLimits = POLITE_DOWNLOADS

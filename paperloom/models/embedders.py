@@ -41,7 +41,10 @@ def vector_column(start: Callable[[], Callable[[pa.Array], np.ndarray]], inputs:
 
 @dataclass(frozen=True)
 class ModelEmbedder:
-    """The caller's own model. ``load`` runs once per task and returns a function from texts to a matrix."""
+    """The caller's own model. ``load`` runs once per task and returns a function from texts to a matrix.
+
+    It runs in the tasks, and again whenever they do. For a service that is paid by the call there is ``HostedModel``.
+    """
 
     name: str
     dimensions: int

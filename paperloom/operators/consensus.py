@@ -25,7 +25,7 @@ TRUST = 10
 
 _ITEM, _RATER = ("name", "trace_id", "chunk_key"), ("name", "source_type", "source_id")
 _CLASSES = range(len(SCALE))
-_ROUNDS_PER_CHECKPOINT = 4
+_ROUNDS_PER_CHECKPOINT = 2
 
 
 class Consensus(NamedTuple):

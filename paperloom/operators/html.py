@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paperloom.functions.arrays import constant, let, running
-from paperloom.functions.references import decode_references
+from paperloom.functions.references import C1_CONTROLS, C1_IN_WINDOWS, decode_references
 from paperloom.functions.text import collapse_space
 from paperloom.operators.documents import TEXT_TYPE
 
@@ -44,6 +44,9 @@ _MARKUP = "(?is)<(?:{})".format(
     )
 )
 _OPENING = rf"(?i)\A\ufeff?[{_BLANK}]*+<(?:!--|\?xml|!doctype[{_BLANK}]++html|(?:html|head|body)[{_BLANK}>])"
+# HTML5 looks for the declaration of an encoding in a page's first kilobyte.
+_DECLARED_WITHIN = 1024
+_WESTERN_CHARSET = r"""(?i)charset\s*=\s*["']?(?:windows-1252|iso-8859-1|latin1|us-ascii)\b"""
 
 # These enclose the names of tags. They are white space, so a page's own can give way to a third without any loss.
 _OPEN, _CLOSE, _SPARE = "\x1c", "\x1d", "\x1e"
@@ -54,6 +57,17 @@ def looks_like_html(text: Column) -> Column:
     return text.rlike(_OPENING)
 
 
+def decode_page(content: Column) -> Column:
+    """A page's bytes as text. They are Windows-1252 if they are not UTF-8 and the page declares a Western encoding.
+
+    Other bytes that are not UTF-8 are replaced, as a browser would do.
+    """
+    as_utf8, as_latin = content.cast("string"), F.decode(content, "ISO-8859-1")
+    is_western = ~F.is_valid_utf8(as_utf8) & F.left(as_latin, F.lit(_DECLARED_WITHIN)).rlike(_WESTERN_CHARSET)
+    as_windows = F.translate(as_latin, C1_CONTROLS, C1_IN_WINDOWS)
+    return F.when(is_western, as_windows).otherwise(F.ltrim(F.make_valid_utf8(as_utf8), F.lit("\ufeff")))
+
+
 def html_elements(html: Column) -> Column:
     """The ``type`` and ``content`` of each piece of text that is not empty. A null page has none.
 

@@ -8,7 +8,8 @@ row order nor partitioning changes a bound.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from paperloom.session import ship_package
 CONFIDENCE = 0.95
 REPLICATES = 2000
 
+_VALUES_AT_ONCE = 256
+
 
 def mean_intervals(
     rows: DataFrame, keys: Sequence[str], value: str, confidence: float = CONFIDENCE, replicates: int = REPLICATES
@@ -34,11 +37,12 @@ def mean_intervals(
     ship_package(rows.sparkSession)
 
     @F.arrow_udf("array<bigint>")
-    def weights(counts: pa.Array, seeds: pa.Array) -> pa.Array:
+    def weights(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         """The true count, and then one for each replicate."""
-        pairs = zip(counts.to_numpy(), seeds.to_numpy().view(np.uint64))
-        drawn = [np.append(count, np.random.default_rng(seed).poisson(count, replicates)) for count, seed in pairs]
-        return to_lists(np.array(drawn, np.int64).reshape(len(counts), replicates + 1))
+        for counts, seeds in batches:
+            pairs = zip(counts.to_numpy(), map(np.random.default_rng, seeds.to_numpy().view(np.uint64)))
+            while some := list(islice(pairs, _VALUES_AT_ONCE)):
+                yield to_lists(np.array([np.append(count, draw.poisson(count, replicates)) for count, draw in some]))
 
     exact = F.col(value).cast("decimal(18, 12)").alias("_value")
     counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, exact).count()

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
 from paperloom.operators.documents import TEXT_TYPE
-from paperloom.operators.html import html_elements, looks_like_html
+from paperloom.operators.html import decode_page, html_elements, looks_like_html
 from paperloom.operators.joins import with_opaque_column
 from paperloom.operators.tasks import Batches, map_batches
 
@@ -39,7 +39,7 @@ def parse_plain_text(files: DataFrame) -> DataFrame:
 
 
 def parse_html(files: DataFrame) -> DataFrame:
-    """Parse web pages with ``html_elements``. Bytes that are not UTF-8 are replaced, as a browser would do."""
+    """Parse web pages with ``html_elements``. Their ``content`` is text, or bytes for ``decode_page``."""
     split = with_opaque_column(files, "elements", html_elements(_page_text(files)))
     return _parsed(split, F.col("elements"), F.when(F.size("elements") == 0, ONLY_MARKUP)).drop("elements")
 
@@ -54,9 +54,8 @@ def parse_html_or_text(files: DataFrame) -> DataFrame:
 
 
 def _page_text(files: DataFrame) -> Column:
-    """The ``content`` as text. A byte order mark belongs to the encoding of bytes, and goes with it."""
-    text = F.col("content").cast("string")
-    return F.ltrim(text, F.lit("\ufeff")) if isinstance(files.schema["content"].dataType, BinaryType) else text
+    is_binary = isinstance(files.schema["content"].dataType, BinaryType)
+    return decode_page(F.col("content")) if is_binary else F.col("content")
 
 
 def _text_blocks(text: Column) -> Column:

@@ -163,7 +163,8 @@ class CellIndex:
         effort = Effort(cells, leaves, None)
         if by_codes:
             visits = materialize(_visiting(sample, self._near_leaves(sample, cells, leaves)))
-            shortlist = _depth_for_recall(truth, "id", lambda depth: self._shortlist(visits, depth), recall)
+            reached = truth.join(visits.withColumnRenamed("cell", "leaf"), ["query_id", "leaf"], "left_semi")
+            shortlist = _depth_for_recall(reached, "id", lambda depth: self._shortlist(visits, depth), recall)
             effort = effort._replace(shortlist=shortlist)
         self.store.commit({}, effort=effort)
         return effort
@@ -273,10 +274,11 @@ def _cells_for_recall(sample: DataFrame, truth: DataFrame, centres: np.ndarray,
 
 def _depth_for_recall(truth: DataFrame, key: str, ranking: Callable[[int], DataFrame], recall: float) -> int:
     """How much of a ranking holds this share of the true hits that it has at all, with a margin."""
-    depth, wanted = _FIRST_DEPTH, recall * truth.count()
+    # The step before may have lost its own share of the hits.
+    depth, wanted = _FIRST_DEPTH, recall**2 * truth.count()
     while True:
         ranked = materialize(ranking(depth).select("query_id", key, "rank"))
         ranks = [rank for [rank] in truth.join(ranked, ["query_id", key]).select("rank").collect()]
-        if len(ranks) >= recall * wanted or ranked.where(F.col("rank") == depth).isEmpty():
+        if len(ranks) >= wanted or ranked.where(F.col("rank") == depth).isEmpty():
             return _MARGIN * int(np.quantile(ranks or [depth], recall, method="higher"))
         depth *= 8

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import tempfile
 import uuid
 import weakref
@@ -14,6 +15,7 @@ from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 
 from paperloom.sources.storage import Location
 
@@ -108,3 +110,15 @@ def ship_package(spark: SparkSession) -> None:
         target.create(content.getvalue())
         context.addPyFile(str(target))
     _contexts_with_package.add(context)
+
+
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Register a data source of this package. Spark plans it in a process beside the driver, which gets no py-files."""
+    ship_package(spark)
+    context, before = spark.sparkContext, spark.sparkContext.environment
+    paths = filter(None, [before.get("PYTHONPATH"), str(Path(__file__).absolute().parent.parent)])
+    context.environment = before | {"PYTHONPATH": os.pathsep.join(paths)}
+    try:
+        spark.dataSource.register(source)
+    finally:
+        context.environment = before

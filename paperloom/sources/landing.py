@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from paperloom.session import ship_package
+from paperloom.session import register_source
 from paperloom.sources.files import read_file, resolve, write_file
 from paperloom.sources.storage import Location
 
@@ -44,8 +44,7 @@ def stream_landed_files(
     ``log`` is a folder that belongs to the stream's checkpoint. Object stores give folders no time, so there all are
     listed, unless ``closed_after`` promises that nothing more lands in an innermost folder that was quiet for so long.
     """
-    ship_package(spark)
-    spark.dataSource.register(LandingSource)
+    register_source(spark, LandingSource)
     settings = {
         "root": str(Location(spark, folder)),
         "log": str(Location(spark, log)),

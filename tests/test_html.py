@@ -106,10 +106,12 @@ def test_pages_become_chunks_and_those_without_text_are_quarantined(spark, lake)
 
 def test_a_folder_may_mix_pages_and_plain_text(spark):
     contents = [b"\xef\xbb\xbf<!doctype HTML><h1>caf\xe9</h1>", b"# 1 <b> 2", b"\xff", b"<html></html>", b""]
+    contents.append(b"<html><meta charset='ISO-8859-1'>caf\xe9 \x80")
     files = frame(spark, "path int, content binary", [{"path": n, "content": c} for n, c in enumerate(contents)])
     parsed = parse_html_or_text(files)
     assert values(document_elements(parsed), "path", "type", "content") == [
         (0, "section_header", "caf\N{REPLACEMENT CHARACTER}"),
         (1, "title", "# 1 <b> 2"),
+        (5, "text", "café €"),
     ]
     assert values(parsed.where("error IS NOT NULL"), "path") == [2, 3, 4]
