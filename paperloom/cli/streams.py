@@ -46,7 +46,7 @@ def stream(
 
     match job:
         case "files":
-            feed, index = env.feed(), env.index()
+            feed, index = env.feed_updates(), env.index()
             chunks = ingest.chunk_landed_files(env.lake, source, feed, env.parser, files_per_batch, index, quiet)
             update_cells(env.index())
             return chunks

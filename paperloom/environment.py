@@ -31,6 +31,7 @@ from paperloom.search.ranking import SearchFilter
 from paperloom.sources.dataset import Dataset, read_feed
 from paperloom.sources.fetch import RecordedHost
 from paperloom.sources.lake import Lake
+from paperloom.sources.storage import Location
 
 
 def _resolve(name: str) -> Any:
@@ -69,6 +70,11 @@ class Environment:
     def feed(self) -> DataFrame:
         return read_feed(self.spark, self.settings.feed, self.settings.feed_format)
 
+    def feed_updates(self) -> DataFrame:
+        """The feed as a stream, unless it is a single file."""
+        is_folder = not Location(self.spark, self.settings.feed).is_file()
+        return read_feed(self.spark, self.settings.feed, self.settings.feed_format, as_stream=is_folder)
+
     def papers(self) -> DataFrame:
         return stored_papers(self.lake, self._earlier_papers())
 

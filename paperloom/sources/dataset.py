@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from paperloom import schemas
 from paperloom.sources import parquet
 
+_NEVER_TOO_OLD = "36500d"
+
 
 class Dataset:
     """A folder that holds each of the service's tables as ``<name>.parquet``."""
@@ -26,9 +28,10 @@ class Dataset:
         return parquet.spread(self.read(name), self.path(name))
 
 
-def read_feed(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
+def read_feed(spark: SparkSession, path: str, file_format: str = "json", as_stream: bool = False) -> DataFrame:
     """The records that polls of the paper feed have landed. Records without an id or times are unusable."""
-    records = spark.read.schema(schemas.FEED_ENTRIES).format(file_format).load(path)
+    reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD) if as_stream else spark.read
+    records = reader.schema(schemas.FEED_ENTRIES).format(file_format).load(path)
     return records.dropna(subset=["entry_id", "published", "listed_at"])
 
 
@@ -43,4 +46,4 @@ def read_stream(
     reader = spark.readStream.schema(schemas.BY_TABLE[table]).format(file_format)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", "36500d").load(folder)
+    return reader.option("maxFileAge", _NEVER_TOO_OLD).load(folder)

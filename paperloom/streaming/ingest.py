@@ -16,13 +16,14 @@ from paperloom.operators.chunks import enriched_chunks, papers_of
 from paperloom.operators.documents import decoded_once, rejected_documents, text_elements
 from paperloom.operators.feed import DEFAULT_CATEGORY, LISTING_ORDER, in_category, listings
 from paperloom.operators.groups import latest_by
-from paperloom.operators.joins import lookup, narrowed_to
+from paperloom.operators.joins import lookup, narrowed_to, union_all
 from paperloom.operators.papers import current_metadata, paper_metadata
 from paperloom.operators.parsing import Parser, parse_plain_text
 from paperloom.search.index import SearchIndex
 from paperloom.session import materialize
 from paperloom.sources.lake import Lake, TableSpec
 from paperloom.sources.landing import stream_landed_files
+from paperloom.sources.layers import LayeredStore, LayeredTable
 from paperloom.sources.storage import Location
 from paperloom.streaming.runner import (
     checkpoint_folder,
@@ -54,18 +55,21 @@ def chunk_landed_files(
 
     Files are named after their URL by ``document_path``. The feed's latest entry for the URL gives the paper's id
     and metadata; without one, the URL stands for the id. Given an ``index``, the chunks go into it as well.
-    Only folders that have changed are listed; see ``sources.landing``, also for ``closed_after``.
+    Only folders that have changed are listed; see ``sources.landing``, also for ``closed_after``. A ``feed`` that is a
+    stream is read only once too, where a table is scanned for every batch.
     """
     folder = str(Location(lake.spark, folder))
     chunks, unreadable = lake.table(FILE_CHUNKS), lake.table(UNREADABLE_LANDED_FILES)
     entries = paper_metadata(listings(feed), "pdf_url", *LISTING_ORDER)
+    entries = _kept_by_url(lake, entries) if entries.isStreaming else entries
 
     def handle(files: DataFrame, micro_batch: int) -> None:
         documents = materialize(parser(files))
         unreadable.append_new(documents.where(F.col("error").isNotNull()), ["path"])
         named = documents.select(document_name(folder, "path").alias("pdf_url"), "parsed_content")
         cleaned = text_elements(named).withColumns({"chunk_id": F.col("element_id"), "text": clean_text("content")})
-        metadata = latest_by(narrowed_to(entries, named, ["pdf_url"]), ["pdf_url"], LISTING_ORDER)
+        nearby = entries.where(F.col("pdf_url").between(*named.agg(F.min("pdf_url"), F.max("pdf_url")).first()))
+        metadata = latest_by(narrowed_to(nearby, named, ["pdf_url"]), ["pdf_url"], LISTING_ORDER)
         enriched = lookup(cleaned, metadata, ["pdf_url"]).withColumn("paper_id", F.coalesce("paper_id", "pdf_url"))
         chunks.replace_partition(enriched.withColumn("id", chunk_key("paper_id", "chunk_id")), micro_batch)
         if index:
@@ -78,6 +82,14 @@ def chunk_landed_files(
     return chunks.read().drop("micro_batch")
 
 
+def _kept_by_url(lake: Lake, entries: DataFrame) -> DataFrame:
+    """All entries so far, in ranges of URLs. New papers have neighbouring URLs, so their batch skips other files."""
+    spec = LayeredTable(entries.schema.toNullable().toDDL(), union_all, sort_by=["pdf_url"])
+    store = LayeredStore(lake.spark, lake.path("listings_by_url"), {"entries": spec})
+    process_available(entries, lake, "listings_by_url", lambda polled, _: store.commit({"entries": polled}))
+    return store.read("entries")
+
+
 def chunk_documents(lake: Lake, documents: DataFrame, papers: DataFrame, index: SearchIndex | None = None) -> DataFrame:
     """Chunk a stream of parsed documents, and return the chunks of all runs so far.
 

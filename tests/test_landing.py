@@ -1,6 +1,7 @@
 """The streaming source of landed files. All files are made up."""
 
 import os
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from paperloom.operators.parsing import parse_plain_text
 from paperloom.sources import landing
+from paperloom.sources.dataset import read_feed
 from paperloom.sources.landing import LandingReader
 from paperloom.streaming import ingest
 from tests.comparing import values
-from tests.datasets import frame
+from tests.datasets import NOON, frame
 
 
 class Runs:
@@ -88,3 +90,15 @@ def test_a_stream_that_dies_between_batches_loses_and_doubles_nothing(spark, lak
     chunks = ingest.chunk_landed_files(lake, str(tmp_path), feed, dying, files_per_batch=3)
     assert values(chunks, "text") == ["four", "one", "three"] and batches == [3, 1, 1]
     assert values(lake.table(ingest.UNREADABLE_LANDED_FILES).read(), "error") == ["empty file"]
+
+
+def test_a_streamed_feed_is_read_once_and_its_latest_entry_counts(spark, lake, tmp_path):
+    polls, files = tmp_path / "polls", tmp_path / "files"
+    files.mkdir()
+    for title, hours in (("corrected", 1), ("landed late", 0)):
+        entry = {"entry_id": "/abs/p", "pdf_url": "a", "title": title, "published": NOON}
+        poll = frame(spark, "feed_entries", [entry | {"listed_at": NOON + timedelta(hours=hours)}])
+        poll.write.parquet(str(polls), "overwrite")
+        chunks = ingest.chunk_landed_files(lake, str(files), read_feed(spark, str(polls), "parquet", as_stream=True))
+        (files / "a.pdf").write_text("text")
+    assert values(chunks, "id", "title") == [("p_0", "corrected")]
