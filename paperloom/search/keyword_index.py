@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +10,11 @@ from paperloom.search import postings
 from paperloom.search.keywords import TermView
 from paperloom.search.postings import END_OF_SEGMENT, ROSTER_COLUMNS, WHOLE_CHUNK
 from paperloom.search.ranking import SearchFilter
-from paperloom.search.segments import best_in_segments
 from paperloom.sources.layers import LayeredStore, LayeredTable, counts_add_up
 
 KEYWORD_TABLES = {
     # Terms rise within a segment, so with small pages a scan for a few terms skips nearly all others.
-    "segments": LayeredTable(postings.SEGMENTS, page_rows=256),
+    "segments": LayeredTable(postings.segment_schema(), page_rows=256),
     "retired": LayeredTable("segment bigint, place int", union_all),
     "term_counts": LayeredTable("term string, frequency int, chunks bigint", counts_add_up("chunks")),
 }
@@ -44,15 +41,14 @@ class KeywordIndex:
     def term_view(self, condition: str, search_filter: SearchFilter) -> TermView:
         counts, blocks = self.term_counts(), self.blocks(condition, search_filter)
         holders = postings.term_statistics(counts.where(condition))
-        return TermView(holders, *postings.corpus_size(counts), partial(best_in_segments, blocks))
+        return TermView(blocks, holders, *postings.corpus_size(counts), is_stored=True)
 
     def blocks(self, condition: str, search_filter: SearchFilter) -> DataFrame:
         """The segments with only the terms for which an SQL condition holds, as ``best_in_segments`` takes them."""
         rows = self._store.read("segments").where(F.expr(condition) | F.col("term").isin(WHOLE_CHUNK, END_OF_SEGMENT))
-        scope = F.transform("ids", lambda _, at: F.array(*[F.col(name)[at] for name in search_filter.values]))
-        rows = rows.withColumn("scope", scope.cast("array<array<string>>")).drop(*ROSTER_COLUMNS)
+        rows = postings.with_scope(rows, search_filter)
         if not self._store.layers("retired"):
-            return rows.withColumn("retired", F.lit(None).cast("array<int>"))
+            return rows
         retired = self._store.read("retired").groupBy("segment").agg(F.collect_set("place").alias("retired"))
         if fits_broadcast(retired):
             rows = rows.join(F.broadcast(retired), "segment", "left")
@@ -74,7 +70,7 @@ class KeywordIndex:
         layer = self._store.write_layer("segments", postings.segments(added, self._store.version))
         signed = [
             self._store.read_layer("segments", layer).withColumn("sign", F.lit(1)),
-            postings.segments(removed, self._store.version).withColumn("sign", F.lit(-1)),
+            postings.segments(removed).withColumn("sign", F.lit(-1)),
         ]
         rosters = self._store.read("segments").where(F.col("term") == WHOLE_CHUNK)
         places = rosters.select("segment", F.posexplode("ids").alias("place", "id"))

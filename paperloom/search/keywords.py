@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 from typing import NamedTuple, Protocol
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.functions.text import distinct_terms, terms
-from paperloom.operators.joins import lookup, with_opaque_column
-from paperloom.search.postings import B, K1, idf, invert
+from paperloom.functions.text import distinct_terms
+from paperloom.operators.joins import lookup
+from paperloom.search.postings import WHOLE_CHUNK, idf, segments, with_scope
 from paperloom.search.ranking import NO_FILTER, SearchFilter
-from paperloom.search.tiles import TIE_MARGIN, Allowed, best_matches
+from paperloom.search.segments import best_in_segments
 from paperloom.session import materialize
 
 # Up to this many question terms are pushed into the scan as a list. More cover so much that all terms are kept.
@@ -28,10 +22,11 @@ LISTED_TERMS = 20_000
 class TermView(NamedTuple):
     """What a search needs of a corpus, reduced to the terms in question."""
 
+    blocks: DataFrame  # segments with their scope
     holders: DataFrame  # term, and the number of chunks that hold it
     chunk_count: int
     term_count: int
-    best: Callable[[DataFrame, float, int], DataFrame]  # from queries, the mean length of a chunk and k to hits
+    is_stored: bool  # whether the blocks come from files, which a scan may split
 
 
 class Corpus(Protocol):
@@ -50,7 +45,7 @@ class Corpus(Protocol):
 
 @dataclass(frozen=True)
 class ChunkTable:
-    """A corpus without a keyword index. A search reads its texts once and does not shuffle them."""
+    """A corpus without a keyword index. A search reads its texts once, and packs the postings that it needs."""
 
     chunks: DataFrame
 
@@ -59,16 +54,11 @@ class ChunkTable:
         return self.chunks
 
     def term_view(self, condition: str, search_filter: SearchFilter) -> TermView:
-        split = with_opaque_column(self.chunks, "terms", terms("text")).withColumn("length", F.size("terms"))
-        split = with_opaque_column(split, "terms", F.expr(f"filter(terms, term -> {condition})"))
-        # Of a chunk without any of the terms, only the length is needed.
-        matches = F.size("terms") > 0
-        details = F.when(matches, F.col("id")).alias("id"), F.when(matches, search_filter.scope()).alias("scope")
-        texts = materialize(split.select(*details, "length", "terms"))
-        held = texts.select(F.explode(F.array_distinct("terms")).alias("term"))
-        holders = held.groupBy("term").agg(F.count("*").alias("chunks"))
-        chunk_count, term_count = texts.agg(F.count("*"), F.sum("length")).first()
-        return TermView(holders, chunk_count, term_count or 0, partial(_best_of_texts, texts.where(matches)))
+        packed = segments(self.chunks, columns=list(search_filter.values), condition=condition)
+        blocks, chunks = materialize(with_scope(packed, search_filter)), F.sum(F.size("frequencies")).alias("chunks")
+        lengths = F.aggregate("frequencies", F.lit(0).cast("bigint"), lambda total, length: total + length)
+        chunk_count, term_count = blocks.where(F.col("term") == WHOLE_CHUNK).agg(chunks, F.sum(lengths)).first()
+        return TermView(blocks, blocks.groupBy("term").agg(chunks), chunk_count or 0, term_count or 0, is_stored=False)
 
 
 def keyword_hits(questions: DataFrame, corpus: Corpus, k: int, search_filter: SearchFilter = NO_FILTER) -> DataFrame:
@@ -81,12 +71,8 @@ def keyword_hits(questions: DataFrame, corpus: Corpus, k: int, search_filter: Se
     rarest_first = F.sort_array(F.collect_list(F.struct(idf(view.chunk_count).alias("idf"), "term")), asc=False)
     known = lookup(asked, view.holders, ["term"], "inner")
     queries = known.groupBy("query_id", "wanted").agg(rarest_first.alias("features"))
-    return view.best(queries, view.term_count / view.chunk_count if view.term_count else 1.0, k)
-
-
-def _best_of_texts(texts: DataFrame, queries: DataFrame, mean_length: float, k: int) -> DataFrame:
-    features = F.struct("terms", ((F.col("length") / mean_length * B + (1 - B)) * K1).alias("damping"))
-    return best_matches(queries, texts.select("id", "scope", features.alias("features")), _bm25_scores, k)
+    mean_length = view.term_count / view.chunk_count if view.term_count else 1.0
+    return best_in_segments(view.blocks, queries, mean_length, k, may_be_cut=view.is_stored)
 
 
 def _among_asked_terms(asked: DataFrame) -> str:
@@ -95,40 +81,3 @@ def _among_asked_terms(asked: DataFrame) -> str:
         return "true" if listed else "false"
     # Terms consist of letters and numbers, so they need no escaping.
     return "term IN ({})".format(", ".join(f"'{row['term']}'" for row in listed))
-
-
-def _bm25_scores(
-    questions: pa.Array, chunks: pa.Array, allowed: Allowed, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Invert one shard of chunks, then add up each question's postings, rarest term first.
-
-    Once the remaining terms together cannot lift a chunk to the best ``k``, their postings are no longer read but
-    only searched for the chunks still in the running (MaxScore; Turtle and Flood 1995). No hit is lost.
-    """
-    vocabulary, term, chunk, frequency = invert(chunks.field("terms"))
-    strength = frequency * (K1 + 1) / (frequency + chunks.field("damping").to_numpy()[chunk])
-    bounds = np.searchsorted(term, np.arange(len(vocabulary) + 1))
-    strongest = np.maximum.reduceat(strength, bounds[:-1])
-
-    asked = questions.flatten()
-    asked_term = pc.index_in(asked.field("term"), vocabulary).fill_null(-1).to_numpy()
-    asker = np.repeat(np.arange(len(questions)), questions.value_lengths())[asked_term >= 0]
-    weights, asked_term = asked.field("idf").to_numpy()[asked_term >= 0], asked_term[asked_term >= 0]
-    most = weights * strongest[asked_term]
-    scores = np.zeros(len(chunks))
-    for question, (first, end) in enumerate(pairwise(np.searchsorted(asker, np.arange(len(questions) + 1)))):
-        running, touched = chunk[:0], [chunk[:0]]
-        for own, remaining in zip(range(first, end), most[first:end][::-1].cumsum()[::-1]):
-            postings = slice(bounds[asked_term[own]], bounds[asked_term[own] + 1])
-            holders, gains, so_far = chunk[postings], strength[postings], scores[running]
-            bar = np.partition(so_far, -k)[-k] - TIE_MARGIN if len(running) >= k else 0
-            if remaining >= bar:
-                touched.append(holders[scores[holders] == 0])
-                running = np.append(running, allowed(question, touched[-1]))
-                scores[holders] += weights[own] * gains
-            else:
-                running = running[so_far + remaining >= bar]
-                place = np.searchsorted(holders, running) % len(holders)
-                scores[running] += weights[own] * gains[place] * (holders[place] == running)
-        yield running, scores[running]
-        scores[np.concatenate(touched)] = 0

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paperloom.functions.text import terms
+from paperloom.operators.joins import with_opaque_column
 from paperloom.operators.tasks import Batches, gathered, map_batches
+from paperloom.search.ranking import SearchFilter
 
 # BM25's saturation of term frequency, and its weight of chunk length.
 K1, B = 1.2, 0.75
@@ -37,9 +40,8 @@ ROSTER_COLUMNS = ("paper_id", "year", "month", "day")
 PLACE = np.dtype("<u2")
 SEGMENT_CHUNKS, BLOCK_POSTINGS = 30_000, 128
 
-SEGMENTS = f"""
-    segment bigint, term string, places binary, frequencies array<int>, last int, max_frequency int, min_length int,
-    ids array<string>, {", ".join(f"{name} array<string>" for name in ROSTER_COLUMNS)}"""
+_BLOCK_COLUMNS = """
+    segment bigint, term string, places binary, frequencies array<int>, last int, max_frequency int, min_length int"""
 
 
 class Inverted(NamedTuple):
@@ -66,17 +68,36 @@ def strength(frequency: np.ndarray, relative_length: np.ndarray) -> np.ndarray:
     return frequency * (K1 + 1) / (frequency + (relative_length * B + (1 - B)) * K1)
 
 
-def segments(chunks: DataFrame, revision: int) -> DataFrame:
-    """The rows of ``SEGMENTS`` for chunks with different ids. This takes no shuffle and no sort."""
-    schema, size = to_arrow_schema(StructType.fromDDL(SEGMENTS)), SEGMENT_CHUNKS
+def segment_schema(columns: Sequence[str] = ROSTER_COLUMNS) -> str:
+    """The columns of segments whose rosters list these columns of the chunks."""
+    return ", ".join([_BLOCK_COLUMNS, *(f"{name} array<string>" for name in ("ids", *columns))])
+
+
+def segments(
+    chunks: DataFrame, revision: int = 0, columns: Sequence[str] = ROSTER_COLUMNS, condition: str | None = None
+) -> DataFrame:
+    """Chunks with different ids as segments. This takes no shuffle and no sort.
+
+    Given an SQL ``condition`` on ``term``, other terms count towards a chunk's length but get no postings.
+    """
+    schema, size = to_arrow_schema(StructType.fromDDL(segment_schema(columns))), SEGMENT_CHUNKS
 
     def pack(batches: Batches) -> Batches:
         for run in gathered(batches, size):
             for first in range(0, len(run), 2 * size):
                 yield from _segment(run.slice(first, 2 * size), revision, schema)
 
-    listed = [F.col(name).cast("string") for name in ROSTER_COLUMNS]
-    return map_batches(chunks.select(F.col("id").alias("ids"), *listed, terms("text").alias("terms")), pack, SEGMENTS)
+    posted = F.expr(f"filter(terms, term -> {condition})" if condition else "terms").alias("terms")
+    listed = [F.col("id").alias("ids"), *(F.col(name).cast("string") for name in columns)]
+    split = with_opaque_column(chunks, "terms", terms("text")).select(*listed, F.size("terms").alias("length"), posted)
+    return map_batches(split, pack, segment_schema(columns))
+
+
+def with_scope(segment_rows: DataFrame, search_filter: SearchFilter) -> DataFrame:
+    """Give each roster its chunks' ``scope`` in place of their columns, so that the unused ones are not read."""
+    scope = F.transform("ids", lambda _, at: F.array(*[F.col(name)[at] for name in search_filter.values]))
+    own = StructType.fromDDL(segment_schema([])).names
+    return segment_rows.select(*own, scope.cast("array<array<string>>").alias("scope"))
 
 
 def term_counts(segment_rows: DataFrame, weight: Column) -> DataFrame:
@@ -131,8 +152,8 @@ def _segment(chunks: pa.RecordBatch, revision: int, schema: pa.Schema) -> Batche
     def as_one_list(values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays([0, len(values)], values)
 
-    lengths, found = chunks["terms"].value_lengths(), invert(chunks["terms"])
-    roster = {column: as_one_list(chunks[column]) for column in ("ids", *ROSTER_COLUMNS)}
+    lengths, found = chunks["length"], invert(chunks["terms"])
+    roster = {column: as_one_list(chunks[column]) for column in chunks.schema.names if column in schema.names}
     yield rows([WHOLE_CHUNK], frequencies=as_one_list(lengths), **roster)
 
     within_term = np.arange(len(found.term)) - np.searchsorted(found.term, found.term)

@@ -1,4 +1,4 @@
-"""BM25 search of stored posting blocks, in the tasks that scan them.
+"""BM25 search of posting blocks, in the tasks that scan them.
 
 A segment has all that is needed to score, filter and name its chunks, so postings are neither shuffled nor joined
 with the chunks. Only if a scan happens to cut a segment in two, or the questions are too many to send to every task,
@@ -27,19 +27,20 @@ from paperloom.search.tiles import TIE_MARGIN, Allowed
 from paperloom.session import materialize, ship_package
 
 
-def best_in_segments(blocks: DataFrame, queries: DataFrame, mean_length: float, k: int) -> DataFrame:
+def best_in_segments(blocks: DataFrame, queries: DataFrame, mean_length: float, k: int, may_be_cut: bool) -> DataFrame:
     """Each query's ``k`` best chunks, exactly: ``query_id``, ``rank``, ``id`` and ``score``.
 
     The ``features`` of a query list its ``term`` and ``idf``, rarest first. ``blocks`` are rows of
-    ``postings.segments`` in their stored order. Their rosters have each chunk's ``scope``, and the ``retired`` places.
+    ``postings.segments`` in their order. Their rosters have each chunk's ``scope``, and may list ``retired`` places.
     """
     queries = materialize(queries)
     schema = with_fields(queries.select("query_id"), "id string, score double, segment bigint").toNullable()
     if not fits_broadcast(queries):
         return best_hits(_meet_by_segment(queries, blocks, mean_length, k, schema).drop("segment"), k)
-    hits = materialize(_meet_in_place(queries, blocks, mean_length, k, schema))
+    hits = _meet_in_place(queries, blocks, mean_length, k, schema)
+    hits = materialize(hits) if may_be_cut else hits
     cut = hits.where(F.col("id").isNull()).select("segment")
-    if not cut.isEmpty():
+    if may_be_cut and not cut.isEmpty():
         cut = broadcast_if_small(cut)
         mended = _meet_by_segment(queries, blocks.join(cut, "segment", "left_semi"), mean_length, k, schema)
         hits = mended.unionByName(hits.join(cut, "segment", "left_anti"))
@@ -54,7 +55,8 @@ class Segment:
         self._roster, self._blocks = rows.slice(0, 1), rows.slice(1, len(rows) - 2)
         self._relative_lengths = pc.list_flatten(self._roster["frequencies"]).to_numpy() / mean_length
         self._is_live = np.ones(len(self._relative_lengths), bool)
-        self._is_live[pc.list_flatten(self._roster["retired"]).to_numpy()] = False
+        if "retired" in rows.column_names:
+            self._is_live[pc.list_flatten(self._roster["retired"]).to_numpy()] = False
 
         self._last, most, shortest = (self._blocks[name].to_numpy() for name in ("last", "max_frequency", "min_length"))
         self._bounds = strength(most, shortest / mean_length)
@@ -142,6 +144,6 @@ def _meet_by_segment(
         return pa.Table.from_batches(found, arrow_schema)
 
     copied = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    grid = materialize(copied.where(F.col("term") == WHOLE_CHUNK).select("segment", "group"))
+    grid = materialize(copied.where(F.col("term") == WHOLE_CHUNK).select(F.col("segment").alias("visited"), "group"))
     dealt = queries.withColumn("group", F.pmod(F.hash("query_id"), F.lit(groups))).join(grid, "group")
-    return dealt.groupBy(*grid.columns).cogroup(copied.groupBy(*grid.columns)).applyInArrow(match, schema)
+    return dealt.groupBy("visited", "group").cogroup(copied.groupBy("segment", "group")).applyInArrow(match, schema)

@@ -12,12 +12,13 @@ from paperloom.jobs.indexing import cluster_index, open_search, update_cells
 from paperloom.models.embedders import HashingEmbedder
 from paperloom.operators import joins
 from paperloom.plans import equivalent_sql, indexing, retrieval
-from paperloom.search import approximate, keywords, tiles
+from paperloom.search import approximate, tiles
 from paperloom.search.cells import fit_cells, with_cells
 from paperloom.search.hybrid import HybridSearch, coverage_reranker
 from paperloom.search.keywords import ChunkTable
 from paperloom.search.nearest import as_members, as_queries, nearest
 from paperloom.search.ranking import NO_FILTER, YEAR_FILTER, SearchFilter
+from paperloom.search.segments import Segment
 from paperloom.session import session_settings
 from paperloom.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, executed_plan, metric_total, rows, sql_rows, values
@@ -79,10 +80,12 @@ def test_a_stored_index_filters_on_any_columns_with_and_without_cells(spark):
         assert values(hits, "query_id", "id") == [(0, "2026-2"), (1, "2026-2"), (1, "None-2")]
 
 
-def test_holders_of_a_common_word_alone_are_not_scored():
-    chunks = pa.array([{"terms": ["the", "rare"][: 1 + (number < 3)], "damping": 1.2} for number in range(1000)])
+def test_holders_of_a_common_word_alone_are_not_scored(spark):
+    chunks = [{"id": str(number), "text": "the rare" if number < 3 else "the rest"} for number in range(1000)]
+    corpus = ChunkTable(frame(spark, "indexed_chunks", chunks).coalesce(1))
+    blocks = corpus.term_view("term != 'rest'", NO_FILTER).blocks
     question = pa.array([[{"idf": 5.0, "term": "rare"}, {"idf": 0.01, "term": "the"}]])
-    [(places, scores)] = keywords._bm25_scores(question, chunks, lambda _, places: places, k=3)
+    [(places, scores)] = Segment(blocks.toArrow(), mean_length=2)._scores(question, None, lambda _, places: places, k=3)
     assert places.tolist() == [0, 1, 2] and scores == pytest.approx(5.01)
 
 

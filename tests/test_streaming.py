@@ -40,8 +40,8 @@ def test_endpoint_health_counts_a_request_once_even_if_its_batch_is_replayed(lak
             "duration_ms": duration,
         }
 
-    def commit_and_crash(*arguments, commit=LayeredStore.commit):
-        commit(*arguments)
+    def commit_and_crash(*arguments, commit=LayeredStore.commit, **properties):
+        commit(*arguments, **properties)
         raise RuntimeError("power cut")
 
     monitoring.endpoint_health(lake, land("agent_requests", request("a", 200, 1000), request("b", None, None)))
