@@ -78,7 +78,7 @@ class SearchIndex:
     @property
     def pending_chunks(self) -> DataFrame:
         """The chunks for which the model has failed so far. Keyword search finds them, and every sync asks again."""
-        return self._entries(keep_merged=lambda entries: entries.where("pending")).drop("live")
+        return self._with_defaults(self.store.read("entries").where("pending")).drop("live")
 
     def is_of_own_model(self) -> Column:
         return F.col("model") == self.embedder.name
@@ -161,14 +161,12 @@ class SearchIndex:
         layer = self.store.write_layer("entries", self._as_next_revision(chunks).withColumn("live", F.lit(True)))
         return layer, self.store.read_layer("entries", layer).drop("live")
 
-    def _entries(
-        self,
-        keep: Callable[[DataFrame], DataFrame] = lambda layer: layer,
-        keep_merged: Callable[[DataFrame], DataFrame] = lambda entries: entries,
-    ) -> DataFrame:
+    def _entries(self, keep: Callable[[DataFrame], DataFrame] = lambda layer: layer) -> DataFrame:
+        return self._with_defaults(self.store.read("entries", keep))
+
+    def _with_defaults(self, entries: DataFrame) -> DataFrame:
         first_model = self.store.properties.get("first_model", self.embedder.name)
-        defaults = {"live": True, "pending": False, "model": first_model}
-        return keep_merged(self.store.read("entries", keep)).fillna(defaults)
+        return entries.fillna({"live": True, "pending": False, "model": first_model})
 
     def _create(self, states: DataFrame, synced_version: int | None = None) -> None:
         is_hosted = isinstance(self.embedder, VectorStore)

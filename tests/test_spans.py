@@ -10,13 +10,14 @@ import pytest
 
 from paperloom.jobs.judging import judge_efficiency
 from paperloom.jobs.model_client import ModelClient
-from paperloom.models.chat import FunctionModel
 from paperloom.jobs.monitoring import ordered_spans_table, store_traces
+from paperloom.models.chat import FunctionModel
 from paperloom.operators.span_tree import span_ancestry
 from paperloom.operators.spans import own_times
 from paperloom.operators.trace_pages import trace_pages
 from paperloom.plans import equivalent_sql, tracing
 from paperloom.session import session_settings
+from paperloom.sources import layers
 from paperloom.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, rows, sql_rows, values
 from tests.datasets import NOON, frame
@@ -105,3 +106,11 @@ def test_the_findings_on_every_page_reach_the_last_judge(spark, lake):
     spans = frame(spark, "spans", [span(n, None, outputs=f"clue{n}") for n in range(11)])
     [rated] = rows(judge_efficiency(spans, ModelClient(lake, FunctionModel("judge", reply)), 100, findings_at_once=4))
     assert (rated["pages"], rated["findings"].split()) == (11, [f"clue{n}" for n in range(11)])
+
+
+def test_each_write_to_one_lake_returns_only_its_own_traces(spark, lake, monkeypatch):
+    monkeypatch.setattr(layers, "MAX_LAYERS", 2)
+    for number, trace in enumerate("abca"):
+        spans = frame(spark, "spans", [span(number, None) | {"trace_id": trace}])
+        stored = store_traces(lake, spans, frame(spark, "traces", []))
+        assert values(stored, "trace_id", "span_count") == [(trace, 1 + number // 3)]
