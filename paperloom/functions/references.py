@@ -11,9 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paperloom.functions.arrays import constant, let
-
-C1_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
-C1_IN_WINDOWS = "".join(control.encode("latin-1").decode("cp1252", "ignore") or control for control in C1_CONTROLS)
+from paperloom.functions.encodings import upper_half
 
 # Spark searches a map from its start, so the two thousand names are hashed into many small ones.
 _BUCKETS = 512
@@ -54,7 +52,7 @@ def _numbered(reference: Column) -> Column:
     def character(code: Column) -> Column:
         return (
             F.when((code == 0) | (code > sys.maxunicode) | code.between(0xD800, 0xDFFF), _REPLACEMENT)
-            .when(code.between(0x80, 0x9F), F.substring(F.lit(C1_IN_WINDOWS), (code - 0x7F).cast("int"), 1))
+            .when(code.between(0x80, 0x9F), F.substring(F.lit(upper_half("cp1252")), (code - 0x7F).cast("int"), 1))
             .otherwise(F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32"))
         )
 

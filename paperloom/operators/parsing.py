@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
+from paperloom.functions.encodings import decode_page
 from paperloom.operators.documents import TEXT_TYPE
-from paperloom.operators.html import decode_page, html_elements, looks_like_html
+from paperloom.operators.html import html_elements, looks_like_html
 from paperloom.operators.joins import with_opaque_column
 from paperloom.operators.tasks import Batches, map_batches
 
@@ -48,7 +49,7 @@ def parse_html_or_text(files: DataFrame) -> DataFrame:
     """Parse the files that open as web pages do like ``parse_html``, and all others like ``parse_plain_text``."""
     text, is_page = F.col("content").cast("string"), F.col("is_page")
     elements = F.when(is_page, html_elements(_page_text(files))).otherwise(_text_blocks(text))
-    split = with_opaque_column(files.withColumn("is_page", looks_like_html(text)), "elements", elements)
+    split = with_opaque_column(files.withColumn("is_page", looks_like_html(_page_text(files))), "elements", elements)
     error = F.when(is_page, F.when(F.size("elements") == 0, ONLY_MARKUP)).when(~F.is_valid_utf8(text), NOT_UTF8)
     return _parsed(split, F.col("elements"), error).drop("is_page", "elements")
 

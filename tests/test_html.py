@@ -1,6 +1,7 @@
 """The HTML parser against the standard library's. All pages here are made up, and many are broken on purpose."""
 
 import html
+import random
 import re
 from collections import Counter
 from html.entities import html5
@@ -8,6 +9,7 @@ from html.parser import HTMLParser
 
 from pyspark.sql import functions as F
 
+from paperloom.functions.encodings import SINGLE_BYTE_CODECS, decode_page
 from paperloom.functions.references import decode_references
 from paperloom.jobs import chunking, tables
 from paperloom.operators.documents import document_elements
@@ -48,6 +50,11 @@ def elements_of(spark, pages: list[str | None]) -> list[list[tuple[str, str]]]:
     return [[(element["type"], element["content"]) for element in row["all"]] for row in rows(parsed)]
 
 
+def decoded(spark, contents: list[bytes | None]) -> list[str | None]:
+    files = frame(spark, "content binary", [{"content": content} for content in contents])
+    return [text for [text] in files.select(decode_page(F.col("content"))).collect()]
+
+
 def test_every_page_gives_what_the_standard_parser_finds(spark, sample):
     # That parser takes a tag that the page's end cuts off for text, where HTML5 drops it.
     cut_off = re.compile(r"<(/?[a-zA-Z]|!)[^>]*\Z")
@@ -76,8 +83,8 @@ def test_every_reference_is_decoded_once(spark):
     numbers = [0, 9, 13, 38, 65, *range(0x80, 0xA1), 0xD7FF, 0xD800, 0xDFFF, 0xFEFF, 0x1F642, 0x110000, 10**30]
     texts = [f"&{name}x" for name in html5] + [f"&#{n};&#X{n:040x} &#{n}" for n in numbers]
     texts += ["&", "&&amp;", "&amp;amp;", "&#;", "&#x;", "&unknown;", "&ampere;", "no reference", "&" + "a" * 100]
-    decoded = frame(spark, "text string", [{"text": text} for text in texts]).select(decode_references(F.col("text")))
-    assert [text for [text] in decoded.collect()] == list(map(html.unescape, texts))
+    found = frame(spark, "text string", [{"text": text} for text in texts]).select(decode_references(F.col("text")))
+    assert [text for [text] in found.collect()] == list(map(html.unescape, texts))
 
 
 def test_huge_and_deep_pages_are_read_whole(spark):
@@ -107,11 +114,39 @@ def test_pages_become_chunks_and_those_without_text_are_quarantined(spark, lake)
 def test_a_folder_may_mix_pages_and_plain_text(spark):
     contents = [b"\xef\xbb\xbf<!doctype HTML><h1>caf\xe9</h1>", b"# 1 <b> 2", b"\xff", b"<html></html>", b""]
     contents.append(b"<html><meta charset='ISO-8859-1'>caf\xe9 \x80")
+    contents.append("<html><h2>Größe 🙂".encode("utf-16"))
     files = frame(spark, "path int, content binary", [{"path": n, "content": c} for n, c in enumerate(contents)])
     parsed = parse_html_or_text(files)
     assert values(document_elements(parsed), "path", "type", "content") == [
         (0, "section_header", "caf\N{REPLACEMENT CHARACTER}"),
         (1, "title", "# 1 <b> 2"),
         (5, "text", "café €"),
+        (6, "section_header", "Größe 🙂"),
     ]
     assert values(parsed.where("error IS NOT NULL"), "path") == [2, 3, 4]
+
+
+def test_every_declared_single_byte_encoding_is_read_back(spark):
+    pages = {
+        f"<meta charset={label.upper()}>" + bytes(range(0x80, 0x100)).decode(codec, "ignore"): codec
+        for label, codec in SINGLE_BYTE_CODECS.items()
+    }
+    pages['<META http-equiv="Content-Type" content="text/html; charset=koi8-r">Привет'] = "koi8-r"
+    pages["<?xml version='1.0' encoding='ISO-8859-2'?><p>Łódź"] = "iso-8859-2"
+    pages["<script charset=koi8-r></script><!-- <meta charset=koi8-r> --><meta charset='windows-1251'>Привет"] = "cp1251"
+    assert decoded(spark, [page.encode(codec) for page, codec in pages.items()]) == list(pages)
+
+
+def test_utf8_wins_over_a_wrong_late_or_unknown_declaration(spark):
+    wrong, unknown = "<meta charset=koi8-r>Привет".encode(), b"<meta charset=unheard-of>caf\xe9"
+    late, marked = b" " * 1024 + b"<meta charset=latin1>caf\xe9", b"\xef\xbb\xbf<meta charset=latin1>caf\xe9"
+    contents = [wrong, unknown, late, marked, b""]
+    assert decoded(spark, [*contents, None]) == [*(page.decode("utf-8-sig", "replace") for page in contents), None]
+
+
+def test_broken_utf16_is_mended_unit_by_unit(spark):
+    draw, units = random.Random(1), ["a", "\u00d8", "\u0dd8", "\ufeff", "🙂", "\ud83d", "\ude42"]
+    texts = ["".join(draw.choices(units, k=draw.randrange(8))) + "." for _ in range(200)] + ["a🙂" * 100_000]
+    marked = [f"\ufeff{text}".encode(draw.choice(["utf-16-le", "utf-16-be"]), "surrogatepass") for text in texts]
+    contents = [*marked, marked[0] + b"a", b"\xff\xfe", b"\xfe\xff\xd8\x3d"]
+    assert decoded(spark, contents) == [content.decode("utf-16", "replace") for content in contents]
