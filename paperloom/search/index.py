@@ -14,14 +14,14 @@ from paperloom.models.hosted import Service
 from paperloom.operators.changes import precedence, winning_changes, with_corrected_metadata
 from paperloom.operators.joins import narrowed_to
 from paperloom.schemas import CHUNK_COLUMNS, INDEXED_CHUNKS
-from paperloom.search.keyword_index import KEYWORD_TABLES, KeywordIndex, Layers
+from paperloom.search.keyword_index import KEYWORD_TABLES, KeywordIndex
 from paperloom.search.keywords import ChunkTable, TermView
 from paperloom.search.postings import ROSTER_COLUMNS
 from paperloom.search.ranking import SearchFilter
 from paperloom.search.vector_store import VectorStore, ready_to_embed, with_embeddings
 from paperloom.session import materialize, side_by_side
 from paperloom.sources import parquet
-from paperloom.sources.layers import LayeredStore, LayeredTable, newest_wins
+from paperloom.sources.layers import LayeredStore, LayeredTable, Layers, newest_wins
 from paperloom.sources.storage import Location
 
 # ``commit_version`` is the change that an entry reflects, ``embedded_version`` the one at which ``model`` was asked for
@@ -152,6 +152,9 @@ class SearchIndex:
     def _commit(self, layers: Layers, **properties: object) -> None:
         may_be_owed = isinstance(self.embedder, VectorStore)
         self.store.commit(layers, model=self.embedder.name, may_have_pending=may_be_owed, **properties)
+        merged, replaced = self.keywords.merged_layers()
+        if merged:
+            self.store.commit(merged, instead_of=replaced)
 
     def _embedded(self, chunks: DataFrame) -> DataFrame:
         described = {"model": F.lit(self.embedder.name), "pending": F.isnull("embedding") & F.isnotnull("text")}

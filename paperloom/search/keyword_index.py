@@ -1,4 +1,4 @@
-"""The stored half of keyword search: segments that are written once, and what has been taken out of them since."""
+"""The stored half of keyword search: segments, and what has been taken out of them since they were written."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from paperloom.operators.joins import broadcast_if_small, fits_broadcast, union_all
 from paperloom.search import postings
 from paperloom.search.keywords import TermView
+from paperloom.search.merging import merged_segments
 from paperloom.search.postings import END_OF_SEGMENT, ROSTER_COLUMNS, WHOLE_CHUNK
 from paperloom.search.ranking import SearchFilter
-from paperloom.sources.layers import LayeredStore, LayeredTable, counts_add_up
+from paperloom.sources.layers import LayeredStore, LayeredTable, Layers, counts_add_up
 
 KEYWORD_TABLES = {
     # Terms rise within a segment, so with small pages a scan for a few terms skips nearly all others.
@@ -19,7 +20,8 @@ KEYWORD_TABLES = {
     "term_counts": LayeredTable("term string, frequency int, chunks bigint", counts_add_up("chunks")),
 }
 
-Layers = dict[str, DataFrame | str | None]
+# With this many retired chunks for each live one, a merge takes in all segments, however large they are.
+_MOST_RETIRED = 0.5
 
 
 class KeywordIndex:
@@ -79,3 +81,19 @@ class KeywordIndex:
             "retired": places.join(broadcast_if_small(removed.select("id")), "id", "left_semi"),
             "term_counts": postings.term_counts(union_all(signed), F.col("sign")),
         }
+
+    def merged_layers(self) -> tuple[Layers, list[str]]:
+        """If segments have piled up in too many layers: layers with fewer, and the ones that these replace."""
+        due = self._store.due_for_merging(self._store.layers("segments"))
+        if not due:
+            return {}, []
+        retired, (live, _) = self._store.read("retired").distinct(), postings.corpus_size(self.term_counts())
+        if retired.count() >= live * _MOST_RETIRED:
+            due = self._store.layers("segments")
+        rows = union_all(self._store.read_layer("segments", layer) for layer in due)
+        names = rows.where(F.col("term") == WHOLE_CHUNK).select("segment")
+        layers = {
+            "segments": merged_segments(rows, retired.join(names, "segment", "left_semi"), self._store.version),
+            "retired": retired.join(names, "segment", "left_anti"),
+        }
+        return layers, due + self._store.layers("retired")

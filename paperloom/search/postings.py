@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import hashlib
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -53,14 +54,19 @@ class Inverted(NamedTuple):
     frequency: np.ndarray
 
 
+def numbered_terms(held: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The different terms in their order, and the position among them of each given one."""
+    encoded = pc.dictionary_encode(held)
+    alphabetical = pc.sort_indices(encoded.dictionary).to_numpy()
+    return encoded.dictionary.take(alphabetical), np.argsort(alphabetical)[encoded.indices.to_numpy()]
+
+
 def invert(term_lists: pa.Array) -> Inverted:
     """Count, inside a task, how often each list of a batch holds each term."""
-    held, chunks = pc.dictionary_encode(term_lists.flatten()), len(term_lists)
-    alphabetical = pc.sort_indices(held.dictionary).to_numpy()
-    term = np.argsort(alphabetical)[held.indices.to_numpy()]
+    (vocabulary, term), chunks = numbered_terms(term_lists.flatten()), len(term_lists)
     chunk = np.repeat(np.arange(chunks), term_lists.value_lengths())
     pairs, frequency = np.unique(term * chunks + chunk, return_counts=True)
-    return Inverted(held.dictionary.take(alphabetical), *np.divmod(pairs, chunks), frequency.astype(np.int32))
+    return Inverted(vocabulary, *np.divmod(pairs, chunks), frequency.astype(np.int32))
 
 
 def strength(frequency: np.ndarray, relative_length: np.ndarray) -> np.ndarray:
@@ -85,7 +91,8 @@ def segments(
     def pack(batches: Batches) -> Batches:
         for run in gathered(batches, size):
             for first in range(0, len(run), 2 * size):
-                yield from _segment(run.slice(first, 2 * size), revision, schema)
+                own = run.slice(first, 2 * size)
+                yield from packed_segment(own, invert(own["terms"]), revision, schema)
 
     posted = F.expr(f"filter(terms, term -> {condition})" if condition else "terms").alias("terms")
     listed = [F.col("id").alias("ids"), *(F.col(name).cast("string") for name in columns)]
@@ -134,15 +141,19 @@ def changed_terms(old_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
     )
 
 
-def _totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("term").agg(
-        F.sum("chunks").alias("chunks"),
-        F.sum(F.col("chunks") * F.col("frequency")).alias("occurrences"),
-        F.max("frequency").cast("bigint").alias("max_frequency"),
-    )
+def runs_of_segments(batches: Batches) -> Iterator[pa.Table]:
+    """Inside a task, a table for each run of rows with one ``segment``."""
+
+    def pieces() -> Batches:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["segment"]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
 
+    return (pa.Table.from_batches(run) for _, run in groupby(pieces(), lambda piece: piece["segment"][0].as_py()))
 
-def _segment(chunks: pa.RecordBatch, revision: int, schema: pa.Schema) -> Batches:
+
+def packed_segment(chunks: pa.RecordBatch, found: Inverted, revision: int, schema: pa.Schema) -> Batches:
+    """Inside a task, the rows of one segment. Its chunks have ``ids``, a ``length`` and the roster's other columns."""
     name = hashlib.blake2b(f"{revision}:{chunks['ids'][0]}".encode(), digest_size=8).digest()
 
     def rows(term: pa.Array | list[str], **columns: object) -> pa.RecordBatch:
@@ -152,7 +163,7 @@ def _segment(chunks: pa.RecordBatch, revision: int, schema: pa.Schema) -> Batche
     def as_one_list(values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays([0, len(values)], values)
 
-    lengths, found = chunks["length"], invert(chunks["terms"])
+    lengths = chunks["length"]
     roster = {column: as_one_list(chunks[column]) for column in chunks.schema.names if column in schema.names}
     yield rows([WHOLE_CHUNK], frequencies=as_one_list(lengths), **roster)
 
@@ -169,3 +180,11 @@ def _segment(chunks: pa.RecordBatch, revision: int, schema: pa.Schema) -> Batche
         min_length=np.minimum.reduceat(lengths.to_numpy()[found.chunk], starts),
     )
     yield rows([END_OF_SEGMENT])
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(
+        F.sum("chunks").alias("chunks"),
+        F.sum(F.col("chunks") * F.col("frequency")).alias("occurrences"),
+        F.max("frequency").cast("bigint").alias("max_frequency"),
+    )

@@ -8,7 +8,7 @@ are the blocks in question brought together by segment.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from paperloom.operators.joins import broadcast_if_small, fits_broadcast
 from paperloom.operators.tasks import Batches, map_batches, with_fields
 from paperloom.search import tiles
-from paperloom.search.postings import END_OF_SEGMENT, PLACE, WHOLE_CHUNK, strength
+from paperloom.search.postings import END_OF_SEGMENT, PLACE, WHOLE_CHUNK, runs_of_segments, strength
 from paperloom.search.ranking import best_hits
 from paperloom.search.tiles import TIE_MARGIN, Allowed
 from paperloom.session import materialize, ship_package
@@ -115,23 +115,15 @@ def _meet_in_place(queries: DataFrame, blocks: DataFrame, mean_length: float, k:
     shared, arrow_schema = queries.sparkSession.sparkContext.broadcast(queries.toArrow()), to_arrow_schema(schema)
 
     def scan(batches: Batches) -> Batches:
-        for segment, pieces in groupby(_pieces(batches), lambda piece: piece["segment"][0].as_py()):
-            rows = pa.Table.from_batches(pieces)
+        for rows in runs_of_segments(batches):
             if (rows["term"][0].as_py(), rows["term"][-1].as_py()) == (WHOLE_CHUNK, END_OF_SEGMENT):
                 yield from (hits.cast(arrow_schema) for hits in Segment(rows, mean_length).hits(shared.value, k))
             else:
-                yield pa.RecordBatch.from_pylist([{"segment": segment}], arrow_schema)
+                yield pa.RecordBatch.from_pylist([{"segment": rows["segment"][0].as_py()}], arrow_schema)
 
     return map_batches(blocks, scan, schema)
 
 
-def _pieces(batches: Batches) -> Batches:
-    """The same rows in batches of one segment each."""
-    for batch in batches:
-        ends = pc.run_end_encode(batch["segment"]).run_ends.to_pylist()
-        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
-
-
 def _meet_by_segment(
     queries: DataFrame, blocks: DataFrame, mean_length: float, k: int, schema: StructType
 ) -> DataFrame:

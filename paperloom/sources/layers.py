@@ -24,6 +24,7 @@ from paperloom.sources import parquet
 from paperloom.sources.storage import Location
 
 Merge = Callable[[list[DataFrame]], DataFrame]
+Layers = dict[str, DataFrame | str | None]
 
 # Beyond this many layers, the newest are merged. An older one joins them only if they reach this share of its size.
 MAX_LAYERS = 8
@@ -117,15 +118,15 @@ class LayeredStore:
         return parquet.write(rows, folder, spec.bucket_by if in_buckets else None, spec.page_rows)
 
     def commit(
-        self, new_layers: Mapping[str, DataFrame | str | None], replace: bool = False, **properties: Any
+        self, new_layers: Layers, replace: bool = False, instead_of: Sequence[str] = (), **properties: Any
     ) -> None:
-        """Add a layer to each named table and set properties, all at once.
+        """Add a layer to each named table, drop those that they come ``instead_of``, and set properties, all at once.
 
         A layer is rows to write, the folder of a written one, or None. With ``replace``, it is the table's only layer.
         """
         layers = dict(self._manifest["layers"])
         for table, layer in new_layers.items():
-            kept = [] if replace else self.layers(table)
+            kept = [] if replace else [old for old in self.layers(table) if old not in instead_of]
             written = self._write_after(kept, table, layer) if isinstance(layer, DataFrame) else layer
             layers[table] = self._compacted(table, [*kept, written]) if written else kept
         manifest = {"version": self.version + 1, "layers": layers, "properties": self.properties | properties}
@@ -133,6 +134,15 @@ class LayeredStore:
         target.create(json.dumps(manifest, indent=1).encode())
         self._manifest = manifest
 
+    def due_for_merging(self, layers: list[str]) -> list[str]:
+        """The newest of these layers if there are too many, and otherwise none."""
+        if len(layers) <= MAX_LAYERS:
+            return []
+        sizes, kept = [Location(self.spark, layer).size() for layer in layers], len(layers) - 2
+        while kept and sum(sizes[kept:]) >= sizes[kept - 1] * _REWRITE_SHARE:
+            kept -= 1
+        return layers[kept:]
+
     def unused_layers(self) -> list[str]:
         """Folders that the current state does not need. A retention job may drop them once readers are done."""
         return [
@@ -164,12 +174,9 @@ class LayeredStore:
         return frames[0] if len(frames) == 1 else spec.merge(frames)
 
     def _compacted(self, table: str, layers: list[str]) -> list[str]:
-        if len(layers) <= MAX_LAYERS or self._tables[table].merge is None:
-            return layers
-        sizes, kept = [Location(self.spark, layer).size() for layer in layers], len(layers) - 2
-        while kept and sum(sizes[kept:]) >= sizes[kept - 1] * _REWRITE_SHARE:
-            kept -= 1
-        return [*layers[:kept], self._write_after(layers[:kept], table, self._merged(table, layers[kept:]))]
+        due = self.due_for_merging(layers) if self._tables[table].merge else []
+        kept = layers[: len(layers) - len(due)]
+        return [*kept, self._write_after(kept, table, self._merged(table, due))] if due else kept
 
 
 class KeyedTable:

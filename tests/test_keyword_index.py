@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from paperloom.functions.text import terms
 from paperloom.operators import joins
 from paperloom.plans import equivalent_sql, indexing
-from paperloom.search import postings, segments, tiles
+from paperloom.search import keyword_index, postings, segments, tiles
+from paperloom.search.index import SearchIndex
 from paperloom.search.keywords import ChunkTable, keyword_hits
+from paperloom.search.merging import merged_segments
 from paperloom.search.ranking import NO_FILTER, YEAR_FILTER, SearchFilter
 from paperloom.session import materialize, session_settings
+from paperloom.sources import layers
 from paperloom.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, executed_plan, live_postings, rows, sql_rows, values
 from tests.datasets import NOON, frame
@@ -30,6 +33,21 @@ def asking(spark, text: str, year: str | None = None):
     return frame(spark, "questions", [{"query_id": 1, "query_text": text, "filter_year": year}])
 
 
+def changes(spark, version: int, texts: dict[int, str | None]):
+    """A feed that sets the texts of these chunks, and deletes those that get None."""
+    common = {"paper_id": "p", "year": 2025, "commit_version": version}
+    feed = [
+        common | {"id": f"{n:05d}", "text": text or "", "change_type": "delete" if text is None else "insert"}
+        for n, text in texts.items()
+    ]
+    return frame(spark, "chunk_changes", feed)
+
+
+def postings_of(texts: dict[int, str | None]) -> list[tuple]:
+    split = {f"{n:05d}": text.split() for n, text in texts.items() if text}
+    return sorted((key, term, own.count(term), len(own), "2025") for key, own in split.items() for term in set(own))
+
+
 @pytest.fixture(scope="module")
 def synced(spark, sample):
     """An index with retired chunks, whose segments are small and spread over several row groups each."""
@@ -96,3 +114,50 @@ def test_filters_follow_corrected_metadata_and_packing_changes_nothing(spark):
         hits = keyword_hits(asking(spark, "spark", "2026"), index, 5, search_filter)
         assert_same_rows(rows(hits), rows(keyword_hits(asking(spark, "spark"), ChunkTable(index.chunks), 5)))
     assert values(keyword_hits(asking(spark, "spark"), index_of(spark, ["", None]), 5), "id") == []
+
+
+def test_many_syncs_merge_their_small_segments_and_leave_the_large_ones(spark, monkeypatch):
+    monkeypatch.setattr(layers, "MAX_LAYERS", 2)
+    draw, vocabulary = random.Random(1), ["é", "𝔞", "ｚ", *(f"w{n}" for n in range(20_000))]
+    texts = {n: " ".join(draw.choices(vocabulary, k=20)) for n in range(3_000)}
+    index = index_of(spark, list(texts.values()))
+    [first] = index.store.layers("segments")
+    for version in range(1, 5):
+        choices = [None, "", *(" ".join(draw.choices(vocabulary[:6], k=4)) for _ in range(4))]
+        changed = {n: draw.choice(choices) for n in draw.sample(range(2_990, 3_010), 12)}
+        index.sync(changes(spark, version, changed))
+        texts |= changed
+    assert live_postings(index) == postings_of(texts)
+    assert index.store.layers("segments")[:-1] == [first]
+    assert index.store.read("retired").join(index.store.read("segments"), "segment", "left_anti").isEmpty()
+    question = asking(spark, "é 𝔞 w1 w77")
+    assert_same_rows(rows(keyword_hits(question, index, 9)), rows(keyword_hits(question, ChunkTable(index.chunks), 9)))
+
+
+def test_deleted_chunks_leave_the_segments_and_a_merge_that_died_is_made_up_for(spark, monkeypatch):
+    monkeypatch.setattr(layers, "MAX_LAYERS", 2)
+    texts = {n: " ".join(f"w{n}x{word}" for word in range(20)) for n in range(1_000)}
+    index = index_of(spark, list(texts.values()))
+    index.sync(changes(spark, 1, dict.fromkeys(range(300))))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(keyword_index, "merged_segments", lambda *_: 1 / 0)
+        index.sync(changes(spark, 2, dict.fromkeys(range(300, 600))))
+    index = SearchIndex(spark, index.store.root, index.embedder)
+    assert live_postings(index) == postings_of(texts | dict.fromkeys(range(600)))
+
+    index.sync(changes(spark, 3, {600: None}))
+    assert live_postings(index) == postings_of(texts | dict.fromkeys(range(601)))
+    assert index.store.read("retired").isEmpty()
+    assert index.store.read("segments").select(F.explode("ids")).count() == 399
+
+
+def test_merged_segments_stay_within_their_size(spark, monkeypatch):
+    monkeypatch.setattr(postings, "SEGMENT_CHUNKS", 50)
+    chunks = frame(spark, "indexed_chunks", [{"id": str(n), "text": "common " * (n % 3)} for n in range(900)])
+    small = materialize(postings.segments(chunks.repartition(45)))
+    nothing = frame(spark, "segment bigint, place int", [])
+    rosters = [row["ids"] for row in rows(merged_segments(small, nothing, 1)) if row["ids"]]
+    assert sorted(int(key) for roster in rosters for key in roster) == list(range(900))
+    assert len(rosters) <= 22 and max(map(len, rosters)) <= 100
+    everything = small.select("segment", F.posexplode("ids").alias("place", "id"))
+    assert merged_segments(small, everything, 1).isEmpty() and merged_segments(small.limit(0), nothing, 1).isEmpty()
