@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from paperloom.operators.groups import latest_by, top_k
 from paperloom.session import materialize, ship_package
 
+BLOCK_BYTES = 32 * 1024 * 1024
+
 _BIN_BITS = 10
 _BINS = 1 << _BIN_BITS
 _SCORE_BITS = 63
-_SCORES_AT_ONCE = 1 << 20
+_SCORES_AT_ONCE, _CANDIDATES_AT_ONCE = 1 << 20, 10_000
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
@@ -33,7 +35,9 @@ def quantized(vector: Column, scale: int = 256) -> Column:
     return F.when(is_finite, F.transform(doubles, lambda x: F.floor(x * scale)))
 
 
-def highest_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block: int = 8192) -> DataFrame:
+def highest_inner_products(
+    queries: DataFrame, candidates: DataFrame, k: int, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id, rank, vec_id, score``.
 
     Both frames have ``vec_id`` and an integer array ``vector``. A query never finds its own id, and ties go to the
@@ -41,21 +45,25 @@ def highest_inner_products(queries: DataFrame, candidates: DataFrame, k: int, bl
     counts. A shorter vector is filled up with zeros. A score that does not fit a long raises an error. If either
     frame is empty, so is the result.
 
-    Up to one ``block`` of queries is sent to the candidates where they lie. More meet them in a grid of such blocks.
+    Queries of up to ``block_bytes`` are sent to the candidates where they lie. More meet them in a grid of blocks of
+    that size, however wide the vectors are.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_package(queries.sparkSession)
-    queries, query_count, query_norm = _measured(queries)
-    candidates, candidate_count, candidate_norm = _measured(candidates)
-    blocks = {"row": query_count // block + 1, "column": candidate_count // block + 1}
+    queries, query_bytes, query_norm = _measured(queries)
+    candidates, candidate_bytes, candidate_norm = _measured(candidates)
+    blocks = {"row": query_bytes // block_bytes + 1, "column": candidate_bytes // block_bytes + 1}
 
     def in_tiles(asking: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         def tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-            step = _SCORES_AT_ONCE // (len(offered) + _BINS) + 1
-            return pa.concat_tables(kernel(asked.slice(at, step), offered) for at in range(0, len(asked) or 1, step))
+            return pa.concat_tables(
+                kernel(some_asked, some_offered)
+                for some_offered in _slices(offered, _CANDIDATES_AT_ONCE)
+                for some_asked in _slices(asked, _SCORES_AT_ONCE // (len(some_offered) + _BINS) + 1)
+            )
 
-        if query_count > block:
+        if query_bytes > block_bytes:
             grid = _dealt(asking, "row", "column", blocks).cogroup(_dealt(candidates, "column", "row", blocks))
             return grid.applyInArrow(tile, schema)
         shared = asking.sparkSession.sparkContext.broadcast(asking.toArrow())
@@ -78,13 +86,18 @@ def highest_inner_products(queries: DataFrame, candidates: DataFrame, k: int, bl
 
 
 def _measured(vectors: DataFrame) -> tuple[DataFrame, int, float]:
-    """The usable vectors, their number and the length of the longest."""
+    """The usable vectors, their size in bytes and the length of the longest."""
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     whole = typed.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
     usable = materialize(latest_by(whole, ["vec_id"], ["vector"]))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    count, norm = usable.agg(F.count("*"), F.max(F.sqrt(squares))).first()
-    return usable, count, norm or 0.0
+    longs, norm = usable.agg(F.sum(F.size("vector") + 1), F.max(F.sqrt(squares))).first()
+    return usable, 8 * (longs or 0), norm or 0.0
+
+
+def _slices(table: pa.Table, rows: int) -> Iterator[pa.Table]:
+    """An empty table gives one slice, so that a kernel still tells its columns."""
+    return (table.slice(first, rows) for first in range(0, len(table) or 1, rows))
 
 
 def _dealt(vectors: DataFrame, own: str, other: str, blocks: dict[str, int]) -> GroupedData:

@@ -4,8 +4,10 @@ import random
 import pyarrow as pa
 import pytest
 
+from paperloom.llm import top_k
 from paperloom.llm.plans import exact_top_k
 from paperloom.llm.top_k import highest_inner_products
+from tests.comparing import executed_plan
 from tests.llm.corpus import with_clashing_columns, write_table
 
 VECTORS = "vec_id long, vector array<long>"
@@ -26,13 +28,23 @@ def search(spark, queries: list[tuple], candidates: list[tuple], k: int, **block
 
 
 @pytest.mark.parametrize("largest", [1, 200, 400_000_000], ids=["many ties", "ordinary", "beyond doubles"])
-def test_many_tiles_give_what_sorting_all_scores_gives(spark, largest):
+def test_many_tiles_give_what_sorting_all_scores_gives(spark, largest, monkeypatch):
+    monkeypatch.setattr(top_k, "_CANDIDATES_AT_ONCE", 9)
     draw = random.Random(largest)
     vectors = [(number - 9, [draw.randint(-largest, largest) for _ in range(6)]) for number in range(300)]
-    found = search(spark, vectors[::10], vectors, k=7, block=16)
+    found = search(spark, vectors[::10], vectors, k=7, block_bytes=16 * 7 * 8)
     assert found == brute_force(vectors[::10], vectors, 7)
 
 
+@pytest.mark.parametrize("width, in_grid", [(2, False), (200, True)])
+def test_blocks_are_measured_in_bytes(spark, width, in_grid):
+    vectors = [(number, [number % 7 - 3] * width) for number in range(40)]
+    frame = spark.createDataFrame(vectors, VECTORS)
+    found = highest_inner_products(frame, frame, k=2, block_bytes=20_000)
+    assert ("CoGroups" in executed_plan(found)) == in_grid
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, vectors, 2)
+
+
 def test_the_report_quantizes_and_skips_unusable_vectors(spark, tmp_path):
     draw = random.Random(1)
     good = [(number, [draw.randint(-999, 999) / 1024 for _ in range(4)]) for number in range(120)]
