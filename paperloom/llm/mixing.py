@@ -78,6 +78,26 @@ def in_training_order(plan: DataFrame) -> DataFrame:
     return plan.withColumn("position", F.explode("positions")).drop("positions").orderBy("position", "doc_id")
 
 
+def mixed_documents(
+    documents: DataFrame,
+    size: Column,
+    schedules: DataFrame,
+    budget: float = 1.0,
+    max_epochs: float = 1.0,
+    seed: int = 0,
+) -> DataFrame:
+    """The documents with their own columns, once for each reading that ``plan_mix`` gives them, in training order.
+
+    The plan is made from ids, sources and each row's ``size``, which is computed once. Texts join it last, so the
+    final sort is their only shuffle unless the plan measures too large to broadcast. Nulls, repeated rows and an
+    empty table are treated as in ``plan_mix``.
+    """
+    rows = _with_key(packed(documents, doc_id=F.col("doc_id"), source=F.col("source"), size=size))
+    plan = plan_mix(materialize(rows.drop("row")), schedules, budget, max_epochs, seed)
+    readings = materialize(plan.select("key", "positions")).where(F.size("positions") > 0)
+    return unpacked(in_training_order(rows.join(broadcast_if_small(readings), "key")))
+
+
 def with_turns(written: DataFrame) -> DataFrame:
     """Add ``turn``, which numbers from 0 the rows of ``in_training_order`` as they are read back from Parquet.
 
@@ -96,6 +116,14 @@ def with_turns(written: DataFrame) -> DataFrame:
     return unpacked(numbered, "turn")
 
 
+def _with_key(rows: DataFrame) -> DataFrame:
+    """Add a ``key`` that tells all rows apart. If their ids do not, they are numbered and stored."""
+    clashes = rows.groupBy("doc_id").count().where(F.col("doc_id").isNull() | (F.col("count") > 1))
+    if clashes.isEmpty():
+        return rows.withColumn("key", F.col("doc_id"))
+    return materialize(rows.withColumn("key", F.monotonically_increasing_id()))
+
+
 def _segments(weights: Column) -> Column:
     """The straight pieces of a schedule: the weight at either end, and the integral before and up to the end of it."""
     count = F.greatest(F.size(weights) - 1, F.lit(1))

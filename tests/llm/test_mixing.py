@@ -2,12 +2,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from paperloom.llm.mixing import in_training_order, plan_mix, ramps_in_turn, with_turns
+from paperloom.llm.mixing import in_training_order, mixed_documents, plan_mix, ramps_in_turn, with_turns
 from paperloom.llm.plans import source_mix
 from paperloom.operators import joins
 from paperloom.session import session_settings
-from tests.comparing import rows
+from tests.comparing import executed_plan, rows
 from tests.llm.corpus import assert_clashing_columns_kept, by_id, with_clashing_columns, words, write_documents
 
 SIZES = "doc_id long, source string, size long"
@@ -67,6 +68,29 @@ def test_sources_that_are_too_many_to_broadcast_get_the_same_plan(spark, monkeyp
         assert by_id(plan_mix(documents, schedules, budget=1.5, max_epochs=2)) == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes, shuffles", [(joins.BROADCAST_BYTES, 1), (0, 3)])
+def test_texts_join_a_plan_that_was_made_without_them(spark, corpus, monkeypatch, broadcast_bytes, shuffles):
+    documents = spark.read.parquet(f"{corpus}/documents.parquet").withColumn("source", F.col("doc_id") % 4)
+    schedules = ramps_in_turn(documents, (3, 1))
+    expected = in_training_order(plan_mix(documents.withColumn("size", F.length("text")), schedules, 1.5, 2))
+    measured = spark.sparkContext.accumulator(0)
+    size = F.udf(lambda length: measured.add(1) or length, "int")(F.length("text"))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mixed_documents(documents, size, schedules, 1.5, 2)
+        assert executed_plan(mixed).count(" Exchange ") == shuffles
+    assert rows(mixed) == rows(expected.select(documents.columns))
+    assert measured.value == documents.count()
+
+
+def test_rows_with_equal_or_no_ids_each_keep_their_own_text(spark):
+    given = [(1, "a", "xx"), (1, "a", "xx"), (1, "a", "yy"), (None, "a", "z"), (None, None, "w"), (2, "a", None)]
+    documents = with_clashing_columns(spark.createDataFrame(given, "doc_id long, source string, text string"))
+    mixed = rows(mixed_documents(documents, F.length("text"), ramps_in_turn(documents, (1,)), 2, 2))
+    assert Counter(row["text"] for row in mixed) == {"xx": 4, "yy": 2, "z": 2, "w": 2}
+    assert_clashing_columns_kept(mixed)
+
+
 def test_the_order_survives_being_written_to_files_of_any_sizes(spark, tmp_path):
     parts = [spark.range(start, end, numPartitions=1) for start, end in ((0, 3), (3, 900), (900, 950))]
     parts[0].union(parts[1]).union(parts[2]).write.parquet(str(tmp_path / "ordered"))
