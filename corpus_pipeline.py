@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.llm import plans
-from paperloom.llm.frames import packed, unpacked
-from paperloom.llm.mixing import in_training_order, plan_mix, ramps_in_turn, with_turns
+from paperloom.llm.mixing import mixed_documents, ramps_in_turn, with_turns
 from paperloom.llm.near_duplicates import drop_near_duplicates
 from paperloom.llm.secret_scan import SecretScanner, samples_from_corpus
 from paperloom.llm.words import word_count
@@ -42,9 +41,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each time that training reads a document, in that order. Texts without words are never read."""
-    sized = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=word_count(F.col("text")))
-    plan = plan_mix(sized, ramps_in_turn(docs, plans.SOURCE_WEIGHTS), plans.MIX_BUDGET, plans.MAX_EPOCHS)
-    return unpacked(in_training_order(plan))
+    schedules = ramps_in_turn(docs, plans.SOURCE_WEIGHTS)
+    return mixed_documents(docs, word_count(F.col("text")), schedules, plans.MIX_BUDGET, plans.MAX_EPOCHS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
