@@ -120,7 +120,7 @@ class LayeredStore:
     def commit(
         self, new_layers: Layers, replace: bool = False, instead_of: Sequence[str] = (), **properties: Any
     ) -> None:
-        """Add a layer to each named table, drop those that they come ``instead_of``, and set properties, all at once.
+        """Add a layer to each named table, ``instead_of`` any given ones, and set properties, all at once.
 
         A layer is rows to write, the folder of a written one, or None. With ``replace``, it is the table's only layer.
         """

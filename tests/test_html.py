@@ -133,7 +133,7 @@ def test_every_declared_single_byte_encoding_is_read_back(spark):
     }
     pages['<META http-equiv="Content-Type" content="text/html; charset=koi8-r">Привет'] = "koi8-r"
     pages["<?xml version='1.0' encoding='ISO-8859-2'?><p>Łódź"] = "iso-8859-2"
-    pages["<script charset=koi8-r></script><!-- <meta charset=koi8-r> --><meta charset='windows-1251'>Привет"] = "cp1251"
+    pages["<script charset=koi8-r></script><!-- <meta charset=koi8-r> --><meta charset='windows-1251'>Да"] = "cp1251"
     assert decoded(spark, [page.encode(codec) for page, codec in pages.items()]) == list(pages)
 
 
