@@ -3,16 +3,28 @@
 Of any d + 1 pieces of a value that do not overlap, d edits leave one whole (the pigeonhole principle). Each value is
 cut into pieces of several widths, and takes those d + 1 that are rarest in the texts. A text is then looked at only
 where it has such a piece, and only around that place.
+
+Values that differ in a few digits have no rare pieces. Where a piece would pair many of them with many texts, the
+pairs are never made: both sides meet in tasks of bounded size, in which the texts search a trie of the values.
+
+Spark estimates the size of pieces and matches by the compressed files they come from, and would broadcast what is a
+hundred times as large. So every join here names its method, and only what measures small passes through the driver.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import collapse_space, fingerprint
+from paperloom.operators.edit_trie import Spelling, Trie
 from paperloom.operators.groups import top_k
-from paperloom.operators.joins import lookup, narrowed_to, with_opaque_column
+from paperloom.operators.joins import fits_broadcast, lookup, union_all, with_opaque_column
+from paperloom.operators.tasks import Batches, gathered, map_batches
 from paperloom.session import materialize
 
 MAX_DISTANCE = 2
@@ -22,6 +34,13 @@ MIN_LENGTH = 10
 _WIDTHS = (1, 2, 4, 8)
 # A long value has enough wide pieces to choose from, so it skips a narrower width that gives it more sets than this.
 _MOST_SETS = 8
+# Pieces that the texts hold up to this often are equally good to choose, so their counts are not looked up.
+_RARE_PLACES = 2
+# A piece that makes more pairs of a place and a value than this is crowded.
+_MOST_PAIRS = 16
+# A task takes about this many code points of a crowded piece's texts, and as many of its values.
+_TILE_LETTERS = 2_000_000
+_MATCHES_PER_BATCH = 10_000
 
 
 def near_mentions(
@@ -46,15 +65,18 @@ def near_mentions(
     # A match begins within the greatest distance of ``start``. Line feeds, which no text has, pad its front.
     padded, length = F.concat(F.lit("\n" * 2 * max_distance), "asked"), F.length("sought")
     window = F.substring(padded, F.col("start") + max_distance + 1, length + 2 * max_distance)
-    texts = lookup(lookup(places, asked, ["asked_key"], "inner"), sought, ["sought_key"], "inner")
+    texts = _merged(_merged(places.where(F.isnull("distance")), asked, "asked_key"), sought, "sought_key")
     measured = with_opaque_column(with_opaque_column(texts, "window", window), "distance", _distance(max_distance))
-    near = measured.where(F.col("distance") >= 0).groupBy("asked_key", "sought_key")
-    matches = lookup(dictionary, near.agg(F.min("distance").alias("distance")), ["sought_key"], "inner")
-    return lookup(questions, matches, ["asked_key"], "inner").drop("asked_key", "sought_key")
+    near = union_all([places, measured]).where(F.col("distance") >= 0).groupBy("asked_key", "sought_key")
+    matches = _merged(dictionary, near.agg(F.min("distance").alias("distance")), "sought_key")
+    return _merged(questions, matches, "asked_key").drop("asked_key", "sought_key")
 
 
 def candidate_places(asked: DataFrame, sought: DataFrame, pieces: int, least_width: int) -> DataFrame:
-    """The keys of a text and a value, and the ``start`` at which the value would lie if a shared piece were its own."""
+    """The keys of a text and a value, and the ``start`` at which the value would lie if a shared piece were its own.
+
+    A crowded piece gives only the pairs that match there, with their ``distance`` instead.
+    """
     widths, length = [least_width * factor for factor in _WIDTHS], F.length("sought")
 
     def grams(rows: DataFrame, side: str, cut: dict[int, Column]) -> DataFrame:
@@ -70,23 +92,102 @@ def candidate_places(asked: DataFrame, sought: DataFrame, pieces: int, least_wid
     def overlapping(width: int) -> Column:
         return F.regexp_extract_all("asked", F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
 
-    own = materialize(grams(sought, "sought", {width: side_by_side(width) for width in widths}))
+    own = grams(sought, "sought", {width: side_by_side(width) for width in widths})
     held = grams(asked, "asked", {width: overlapping(width) for width in widths}).drop("width")
-    held = materialize(narrowed_to(held, own, ["gram"]))
+    counts = materialize(held.groupBy("gram").count())
 
-    counted = lookup(own, held.groupBy("gram").count(), ["gram"]).fillna({"count": 0})
+    counted = own.join(_by_size(counts.where(F.col("count") > _RARE_PLACES)), "gram", "left").fillna({"count": 0})
     piece = F.struct((F.col("number") * F.col("width")).alias("offset"), "gram")
     sets = top_k(counted, ["sought_key", "width"], ["count", "number"], pieces).groupBy("sought_key", "width")
-    sets = sets.agg(F.struct(F.sum("count"), "width", F.collect_list(piece).alias("pieces")).alias("set"))
-    chosen = sets.groupBy("sought_key").agg(F.min("set").alias("set")).select("sought_key", F.inline("set.pieces"))
-    met = held.join(chosen, "gram").withColumn("start", F.col("number") - F.col("offset"))
-    return met.where(F.col("start") > -pieces).select("asked_key", "sought_key", "start").distinct()
+    sets = sets.agg(F.sum("count").alias("count"), F.collect_list(piece).alias("pieces"))
+    chosen = top_k(sets, ["sought_key"], ["count", F.desc("width")], 1).select("sought_key", F.inline("pieces"))
+    chosen = materialize(_merged(_merged(chosen, counts, "gram"), sought, "sought_key"))
+
+    shared = materialize(_shared_pieces(chosen, pieces - 1))
+    few, crowded = _by_size(shared.where("NOT is_crowded").select("gram")), _by_size(shared.where("is_crowded"))
+    met = _merged(held.join(few, "gram"), chosen, "gram").withColumn("start", F.col("number") - F.col("offset"))
+    paired = met.where(F.col("start") > -pieces).select("asked_key", "sought_key", "start").distinct()
+
+    places, values = _merged(held.join(crowded, "gram"), asked, "asked_key"), chosen.join(crowded, "gram")
+    letters = shared.where("is_crowded").agg(F.sum("letters")).first()[0] or 0
+    return materialize(union_all([paired, _meet_in_tiles(places, values, letters, pieces - 1)]))
+
+
+def _shared_pieces(chosen: DataFrame, most: int) -> DataFrame:
+    """Per piece: how far its matches reach ``back`` and ``ahead``, its ``blocks`` of texts and ``shards`` of values."""
+    pieces = chosen.groupBy("gram", "count").agg(
+        (F.col("count") * F.count("*") > _MOST_PAIRS).alias("is_crowded"),
+        (F.max("offset") + most).alias("back"),
+        (F.max(F.length("sought") - F.col("offset")) + most).alias("ahead"),
+        F.sum(F.length("sought")).alias("letters"),
+    )
+    in_texts, in_values = F.col("count") * (F.col("back") + F.col("ahead")), F.col("letters")
+    blocks, shards = F.ceil(in_texts / _TILE_LETTERS), F.ceil(in_values / _TILE_LETTERS)
+    sizes = {"blocks": blocks, "shards": shards, "letters": in_texts * shards + in_values * blocks}
+    return pieces.withColumns(sizes).drop("count")
+
+
+def _meet_in_tiles(places: DataFrame, values: DataFrame, letters: int, most: int) -> DataFrame:
+    """The matches at crowded pieces. Each block of a piece's places meets each shard of its values in one task."""
+
+    def tiled(rows: DataFrame, side: str, at: Column, own: str, other: str) -> DataFrame:
+        first = F.greatest(at - F.col("back"), F.lit(0))
+        dealt = rows.withColumn(own, F.pmod(F.xxhash64(f"{side}_key", at), F.col(f"{own}s")))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).select(
+            F.xxhash64("gram", "block", "shard").alias("tile"),
+            f"{side}_key",
+            F.reverse(F.substring(side, first + 1, at - first)).alias("back"),
+            F.substring(side, at + 1, F.col("ahead")).alias("ahead"),
+        )
+
+    blocks = tiled(places, "asked", F.col("number"), "block", "shard")
+    shards = tiled(values, "sought", F.col("offset"), "shard", "block")
+    tasks = max(letters // _TILE_LETTERS, places.sparkSession.sparkContext.defaultParallelism)
+    together = union_all([blocks, shards]).repartition(tasks, "tile")
+    return map_batches(together, partial(_tile_matches, most), "asked_key binary, sought_key binary, distance int")
+
+
+def _tile_matches(most: int, batches: Batches) -> Batches:
+    """Follow each place through the values of its tile: ahead from the piece, then back with the edits left over."""
+    if not (received := list(batches)):
+        return
+    rows = pa.Table.from_batches(received)
+    values = rows.filter(rows["sought_key"].is_valid()).combine_chunks()
+    tiles, roots = np.unique(values["tile"].to_numpy(), return_inverse=True)
+    # Values are dealt by hash, so a shard may have none.
+    places = rows.filter(rows["asked_key"].is_valid().to_numpy() & np.isin(rows["tile"], tiles)).combine_chunks()
+    if not len(places):
+        return
+    ahead, texts_ahead = Trie(roots, values["ahead"]), Spelling.of(places["ahead"])
+    back, texts_back = Trie(ahead.leaf, values["back"]), Spelling.of(places["back"])
+    everywhere = np.arange(len(places)), np.searchsorted(tiles, places["tile"].to_numpy()), np.zeros(len(places), int)
+
+    def matches() -> Batches:
+        for halfway in ahead.near(texts_ahead, most, *everywhere):
+            for place, leaf, edits in back.near(texts_back, most, *halfway):
+                keys = places["asked_key"].take(place), values["sought_key"].take(back.value_of_leaf[leaf])
+                found = pa.table([*keys, edits.astype(np.int32)], ["asked_key", "sought_key", "distance"])
+                yield from found.to_batches()
+
+    yield from gathered(matches(), _MATCHES_PER_BATCH)
+
+
+def _merged(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    return lookup(rows.hint("merge"), details, [key], "inner")
+
+
+def _by_size(side: DataFrame) -> DataFrame:
+    """Have a join broadcast this side if it measures small enough, and otherwise neither side."""
+    return side.hint("broadcast" if fits_broadcast(side) else "merge")
 
 
 def _normalised(rows: DataFrame, text: str, name: str, min_length: int) -> tuple[DataFrame, DataFrame]:
     """The rows with the key of their normal text, and each such text that is long enough once, with its key."""
     normal, key = collapse_space(F.lower(text)), f"{name}_key"
-    different = rows.select(normal.alias(name)).where(F.length(name) >= min_length).distinct()
+    # Adaptive execution would size the partitions by the texts, which are small beside their pieces.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = with_opaque_column(rows, name, normal).select(name).where(F.length(name) >= min_length)
+    different = texts.repartition(tasks, name).distinct()
     return rows.withColumn(key, fingerprint(normal)), materialize(different.withColumn(key, fingerprint(name)))
 
 

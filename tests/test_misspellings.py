@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from paperloom.operators import misspellings
+from paperloom.operators import joins, misspellings
 from paperloom.operators.misspellings import near_mentions
 from paperloom.plans.statistics import match_misspelt_values
-from tests.comparing import values
+from tests.comparing import executed_plan, values
 from tests.datasets import NOON, frame, write_dataset
 
 
@@ -68,3 +68,34 @@ def test_a_very_long_value_is_matched_whole(spark, tmp_path):
     questions = [{"question_id": n, "conversation_id": 1, "question": text} for n, text in enumerate(asked)]
     found = match_misspelt_values(spark, write_dataset(tmp_path, papers=[paper], table_questions=questions))
     assert values(found, "question_id", "column_name", "distance", "papers") == [(0, "summary", 2, 1)]
+
+
+@pytest.mark.parametrize("max_distance", [0, 2, 3])
+def test_crowded_pieces_in_many_tiles_equal_brute_force(spark, monkeypatch, max_distance):
+    monkeypatch.setattr(misspellings, "_MOST_PAIRS", 0)
+    monkeypatch.setattr(misspellings, "_TILE_LETTERS", 30)
+    meet = misspellings._meet_in_tiles
+    monkeypatch.setattr(misspellings, "_meet_in_tiles", lambda places, own, _, most: meet(places, own, 0, most))
+    test_matches_equal_brute_force(spark, max_distance)
+
+
+def test_values_that_differ_in_a_few_digits_make_few_candidates_besides_their_matches(spark, monkeypatch):
+    draw, found, find = random.Random(3), [], misspellings.candidate_places
+    monkeypatch.setattr(misspellings, "candidate_places", lambda *given: found.append(find(*given)) or found[0])
+    stored = [f"/pdf/2602.{number:05d}" for number in draw.sample(range(100_000), 1_000)]
+    texts = [f"is {misspelt(draw, path, draw.randrange(3), '0123')}?" for path in stored[:20]]
+    distances = [(n, path, least_distance(path, text)) for n, text in enumerate(texts) for path in stored]
+    expected = sorted((match for match in distances if match[2] <= 2), key=repr)
+    assert matches(spark, texts, stored) == expected
+    assert found[0].count() < 4 * len(expected)
+
+
+def test_small_files_do_not_get_anything_broadcast_that_measures_too_large(spark, tmp_path, monkeypatch):
+    steps, materialize = [], misspellings.materialize
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(misspellings, "materialize", lambda step: steps.append(step) or materialize(step))
+    papers = [{"paper_id": "p", "title": "Sparse attention", "processed": 1, "ingest_ts": NOON}]
+    questions = [{"question_id": n, "conversation_id": 1, "question": f"{n} on sparse atention?"} for n in range(50)]
+    found = match_misspelt_values(spark, write_dataset(tmp_path, papers=papers, table_questions=questions))
+    assert [match["distance"] for match in found.collect()] == [1] * 50
+    assert not any("BroadcastExchange" in executed_plan(step) for step in [*steps, found])
