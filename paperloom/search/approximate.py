@@ -163,7 +163,7 @@ class CellIndex:
         effort = Effort(cells, leaves, None)
         if by_codes:
             visits = materialize(_visiting(sample, self._near_leaves(sample, cells, leaves)))
-            reached = truth.join(visits.withColumnRenamed("cell", "leaf"), ["query_id", "leaf"], "left_semi")
+            reached = truth.join(visits, "query_id").where(F.array_contains("cell", F.col("leaf")))
             shortlist = _depth_for_recall(reached, "id", lambda depth: self._shortlist(visits, depth), recall)
             effort = effort._replace(shortlist=shortlist)
         self.store.commit({}, effort=effort)
@@ -259,8 +259,8 @@ def _as_rows(spark: SparkSession, values: np.ndarray, number: str, name: str) ->
 
 
 def _visiting(queries: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Each query once for every ``leaf`` chosen for it, which becomes its ``cell`` for ``search.tiles``."""
-    return queries.join(chosen.select("query_id", F.col("leaf").alias("cell")).distinct(), "query_id")
+    """Each query with every ``leaf`` chosen for it, as the array ``cell`` that ``search.tiles`` takes."""
+    return queries.join(chosen.groupBy("query_id").agg(F.collect_set("leaf").alias("cell")).hint("merge"), "query_id")
 
 
 def _cells_for_recall(sample: DataFrame, truth: DataFrame, centres: np.ndarray, recall: float) -> int:
@@ -278,7 +278,7 @@ def _depth_for_recall(truth: DataFrame, key: str, ranking: Callable[[int], DataF
     depth, wanted = _FIRST_DEPTH, recall**2 * truth.count()
     while True:
         ranked = materialize(ranking(depth).select("query_id", key, "rank"))
-        ranks = [rank for [rank] in truth.join(ranked, ["query_id", key]).select("rank").collect()]
+        ranks = [rank for [rank] in ranked.join(F.broadcast(truth), ["query_id", key]).select("rank").collect()]
         if len(ranks) >= wanted or ranked.where(F.col("rank") == depth).isEmpty():
             return _MARGIN * int(np.quantile(ranks or [depth], recall, method="higher"))
         depth *= 8

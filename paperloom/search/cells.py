@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from paperloom.functions.vectors import vector_sum
 from paperloom.matrices import on_grid, sum_by, to_lists, to_matrix, unit_rows
 from paperloom.operators.tasks import Batches, fold_batches, map_batches, with_fields
+from paperloom.session import materialize
 
 # The cells have settled once no more than this share of all vectors lies nearer to another centre.
 UNSETTLED_SHARE = 0.045
@@ -30,6 +31,7 @@ _CANDIDATES_PER_SEED = 4
 _SEED_BATCHES, _SEED_GREED = 64, 4
 _COMPARE_BITS, _SUM_BITS = 22, 30
 _DISTANCES_AT_ONCE = 1 << 18
+_PACKED_VECTORS = 4096
 
 
 @dataclass(frozen=True)
@@ -43,16 +45,17 @@ class Cells:
 def fit_cells(members: DataFrame, patience: int = 200) -> Cells:
     """Divide the ``features`` of n rows, each with its own ``id``, into at most ceil(sqrt(n)) cells, or ``MAX_CELLS``.
 
-    The members are read many times. Cells that have not settled after ``patience`` passes raise an error.
+    The members are read several times. Cells that have not settled after ``patience`` passes raise an error.
     """
     total = members.count()
     if total == 0:
         return Cells(np.empty((0, 0)), np.empty((0, 0)))
     count = min(math.isqrt(total - 1) + 1, MAX_CELLS)
     anchors = far_apart(draw(members, count * _CANDIDATES_PER_SEED, total), count)
-    centres, _ = _cell_means(members, anchors)
+    blocks = materialize(map_batches(members.select("features"), _packed, "vectors binary"))
+    centres, _ = _cell_means(blocks, anchors)
     for _ in range(patience):
-        following, moved = _cell_means(members, centres, before=anchors)
+        following, moved = _cell_means(blocks, centres, before=anchors)
         if moved <= UNSETTLED_SHARE * total:
             return Cells(anchors, centres)
         anchors, centres = centres, following
@@ -74,18 +77,17 @@ def with_cells(members: DataFrame, cells: Cells) -> DataFrame:
 
 
 def with_nearest_cells(queries: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Repeat each query for the ``count`` cells whose centres are nearest, as ``cell``."""
+    """Give each query the ``count`` cells whose centres are nearest, as the array ``cell``."""
     shared = queries.sparkSession.sparkContext.broadcast(centres)
     count = min(count, len(centres))
 
     def route(batches: Batches) -> Batches:
         for batch in batches if count else ():
             for rows, nearness in closeness(unit_rows(to_matrix(batch["features"])), shared.value):
-                visited = np.argpartition(nearness, -count)[:, -count:].ravel()
-                repeated = batch[rows].take(np.repeat(np.arange(len(nearness)), count))
-                yield repeated.append_column("cell", pa.array(visited, pa.int32()))
+                visited = np.argpartition(nearness, -count)[:, -count:].astype(np.int32)
+                yield batch[rows].append_column("cell", to_lists(visited))
 
-    return map_batches(queries, route, with_fields(queries, "cell int"))
+    return map_batches(queries, route, with_fields(queries, "cell array<int>"))
 
 
 def closeness(units: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
@@ -104,7 +106,23 @@ def _row_slices(rows: int, cells: int) -> list[slice]:
 
 
 def nearest_cell(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([nearness.argmax(axis=1) for _, nearness in closeness(units, centres)])
+    """Each vector's centre of the greatest ``closeness``. Single precision settles all but the close calls."""
+    gridded = on_grid(centres, _COMPARE_BITS)
+    weights = np.vstack([gridded.T, -np.square(gridded).sum(axis=1) / 2]).astype(np.float32)
+    rough = np.ones((len(units), len(weights)), np.float32)
+    rough[:, :-1] = units
+    # For vectors of at most length 1, this is more than leaving out the grid and all rounding can change a lead by.
+    doubt = 4 * (len(weights) + 4) * np.finfo(np.float32).eps * np.linalg.norm(weights, axis=0).max()
+    cell, lead = np.empty(len(units), int), np.empty(len(units), np.float32)
+    for rows in _row_slices(len(units), len(centres)):
+        nearness = rough[rows] @ weights
+        cell[rows], each = nearness.argmax(axis=1), np.arange(len(nearness))
+        lead[rows] = nearness[each, cell[rows]]
+        nearness[each, cell[rows]] = -np.inf
+        lead[rows] -= nearness[each, nearness.argmax(axis=1)]
+    if len(close := np.flatnonzero(lead <= doubt)):
+        cell[close] = np.concatenate([nearness.argmax(axis=1) for _, nearness in closeness(units[close], centres)])
+    return cell
 
 
 def lot() -> Column:
@@ -132,18 +150,28 @@ def far_apart(candidates: np.ndarray, count: int) -> np.ndarray:
     return candidates[chosen]
 
 
-def _cell_means(members: DataFrame, anchors: np.ndarray, before: np.ndarray | None = None) -> tuple[np.ndarray, int]:
+def _packed(batches: Batches) -> Batches:
+    """Blocks of vectors as Arrow streams, which Spark hands to a task far faster than it does a row for each."""
+    for batch in batches:
+        for start in range(0, len(batch), _PACKED_VECTORS):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as stream:
+                stream.write(batch.slice(start, _PACKED_VECTORS))
+            yield pa.record_batch({"vectors": [sink.getvalue().to_pybytes()]})
+
+
+def _cell_means(blocks: DataFrame, anchors: np.ndarray, before: np.ndarray | None = None) -> tuple[np.ndarray, int]:
     """One pass: the mean of each anchor's vectors, and how many vectors had another cell with the anchors ``before``.
 
     An anchor without any vector stays where it is.
     """
-    shared = members.sparkSession.sparkContext.broadcast((anchors, before))
+    shared = blocks.sparkSession.sparkContext.broadcast((anchors, before))
 
     def partial_sums(batches: Batches) -> Batches:
         present, earlier = shared.value
         sums, (sizes, moved) = np.zeros_like(present), np.zeros((2, len(present)), np.int64)
-        for batch in batches:
-            units = unit_rows(to_matrix(batch["features"]))
+        for block in (block for batch in batches for block in batch["vectors"]):
+            units = unit_rows(to_matrix(pa.ipc.open_stream(block.as_buffer()).read_all()["features"]))
             cell = nearest_cell(units, present)
             found, batch_sums, batch_sizes = sum_by(cell, on_grid(units, _SUM_BITS))
             sums[found] += batch_sums
@@ -155,7 +183,7 @@ def _cell_means(members: DataFrame, anchors: np.ndarray, before: np.ndarray | No
 
     partial_schema = "cell bigint, total array<double>, size bigint, moved bigint"
     totals = (
-        fold_batches(members.select("features"), partial_sums, partial_schema)
+        fold_batches(blocks, partial_sums, partial_schema)
         .groupBy("cell")
         .agg(vector_sum("total", anchors.shape[1]), F.sum("size").alias("size"), F.sum("moved").alias("moved"))
         .toArrow()

@@ -6,7 +6,7 @@ only the best ``k`` of each meeting leave the task. The best overall are among t
 
 *Queries* have the columns ``query_id``, ``wanted`` and ``features``; *members* have ``id``, ``scope`` and
 ``features``. Further columns of a member come back with its hits. If both sides have a ``cell``, a query meets
-only the members of that cell, and has one row for each cell that it visits.
+only the members of that cell. One that visits several has an array of different cells there.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from paperloom.operators.joins import broadcast_if_small, fits_broadcast, with_opaque_column
 from paperloom.operators.tasks import Batches, gathered, map_batches
@@ -38,6 +38,8 @@ TIE_MARGIN = 2 / SCORE_STEPS
 
 # Up to this many values of a filter column are pushed into the scan of the members as a list.
 _LISTED_VALUES = 2000
+# A task passes its best hits so far on once they are this many, instead of waiting for better ones.
+_HELD_HITS = 1_000_000
 _NOT_RETURNED = ("scope", "features", "cell", "block", "shard")
 
 
@@ -48,6 +50,8 @@ def best_matches(queries: DataFrame, members: DataFrame, kernel: Kernel, k: int)
     """
     if "cell" not in queries.columns:
         queries, members = (with_opaque_column(side, "cell", F.lit(0)) for side in (queries, members))
+    if not isinstance(queries.schema["cell"].dataType, ArrayType):
+        queries = queries.withColumn("cell", F.array("cell"))
     queries = materialize(queries)
     meet = _meet_in_place if fits_broadcast(queries) else _meet_in_tiles
     return best_hits(meet(queries, members, kernel, k), k)
@@ -59,19 +63,65 @@ def _meet_in_place(queries: DataFrame, members: DataFrame, kernel: Kernel, k: in
         if None not in asked and len(asked) <= _LISTED_VALUES:
             members = members.where(F.col("scope")[column].isin(*asked))
     # However many cells are asked for, the others stay in the JVM, and their files unread.
-    members = members.where(f"cell IN ({', '.join(map(str, pc.unique(few['cell']).to_pylist())) or 'NULL'})")
+    visited = pc.unique(pc.list_flatten(few["cell"])).to_pylist()
+    members = members.where(f"cell IN ({', '.join(map(str, visited)) or 'NULL'})")
     shared, tile_rows = queries.sparkSession.sparkContext.broadcast(few), TILE_ROWS
 
     def scan(batches: Batches) -> Batches:
-        visitors = dict(_by_cell(shared.value))
-        for shard in gathered(batches, tile_rows):
-            for cell, residents in _by_cell(pa.table(shard)):
-                if cell in visitors:
-                    yield from best_of_tile(visitors[cell], residents, kernel, k)
+        asked = shared.value.combine_chunks()
+        visitors, bars = _visitors(asked["cell"]), np.full(len(asked), -np.inf)
+        numbered = asked.select(["wanted", "features"]).append_column("query_id", pa.array(np.arange(len(asked))))
+        hits = (
+            batch
+            for shard in gathered(batches, tile_rows)
+            for cell, residents in _by_cell(pa.table(shard))
+            if cell in visitors
+            for batch in best_of_tile(numbered.take(visitors[cell]), residents, kernel, k, bars[visitors[cell]])
+        )
+        for best in _best_so_far(hits, bars, k):
+            yield from best.set_column(0, "query_id", asked["query_id"].take(best["query_id"])).to_batches(tile_rows)
 
     return map_batches(members, scan, _hit_schema(queries, members))
 
 
+def _visitors(cells: pa.ChunkedArray) -> dict[int, np.ndarray]:
+    """The numbers of the queries that visit each cell."""
+    visits = pc.list_flatten(cells).to_numpy()
+    order = np.argsort(visits, kind="stable")
+    visited, starts = np.unique(visits[order], return_index=True)
+    return dict(zip(visited.tolist(), np.split(pc.list_parent_indices(cells).to_numpy()[order], starts[1:])))
+
+
+def _best_so_far(hits: Batches, bars: np.ndarray, k: int) -> Iterator[pa.Table]:
+    """Those hits of numbered queries that can be among their best ``k``. It raises their ``bars`` as it goes.
+
+    Every member of a cell with fewer than ``k`` is a hit there, so only a bar over all cells keeps the hits few.
+    """
+
+    def leading(held: list[pa.RecordBatch]) -> pa.Table:
+        rows = pa.table(pa.concat_batches(held))
+        query, score = rows["query_id"].to_numpy(), rows["score"].to_numpy()
+        by_query, counts = score[np.argsort(query)], np.bincount(query)
+        ends = counts.cumsum()
+        for own in np.flatnonzero(counts >= k):
+            last = np.partition(by_query[ends[own] - counts[own] : ends[own]], -k)[-k]
+            bars[own] = max(bars[own], last - TIE_MARGIN)
+        return rows.filter(score >= bars[query])
+
+    held, fresh = [], 0
+    for batch in hits:
+        held.append(batch)
+        fresh += len(batch)
+        if fresh >= min(k * len(bars), _HELD_HITS):
+            best = leading(held)
+            held, fresh = best.to_batches(), 0
+            if len(best) >= _HELD_HITS:
+                held = []
+                yield best
+    if held:
+        yield leading(held)
+
+
 def _meet_in_tiles(queries: DataFrame, members: DataFrame, kernel: Kernel, k: int) -> DataFrame:
     """Cut each cell's queries into blocks and its members into shards of about ``TILE_ROWS`` rows.
 
@@ -81,6 +131,7 @@ def _meet_in_tiles(queries: DataFrame, members: DataFrame, kernel: Kernel, k: in
     def pieces(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{name}s"))
 
+    queries = queries.withColumn("cell", F.explode("cell"))
     grid = broadcast_if_small(materialize(pieces(queries, "block").join(pieces(members, "shard"), "cell")))
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
@@ -115,8 +166,10 @@ def _by_cell(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
         yield int(cell), rows.slice(start, count)
 
 
-def best_of_tile(queries: pa.Table, members: pa.Table, kernel: Kernel, k: int) -> Batches:
-    """Each query's ``k`` best members under its filter."""
+def best_of_tile(
+    queries: pa.Table, members: pa.Table, kernel: Kernel, k: int, bars: np.ndarray | None = None
+) -> Batches:
+    """Each query's ``k`` best members under its filter, without those that score below its entry in ``bars``."""
     if not queries.num_rows or not members.num_rows:
         return
     allowed, id_rank = _filter_of(queries["wanted"], members["scope"]), pc.rank(members["id"]).to_numpy()
@@ -127,10 +180,12 @@ def best_of_tile(queries: pa.Table, members: pa.Table, kernel: Kernel, k: int) -
         found.append(places[best])
         found_scores.append(scores[best])
 
-    askers = queries["query_id"].take(np.repeat(np.arange(queries.num_rows), list(map(len, found))))
+    askers = np.repeat(np.arange(queries.num_rows), list(map(len, found)))
+    places, scores = np.concatenate(found), np.concatenate(found_scores)
+    kept = slice(None) if bars is None else scores >= bars[askers]
     returned = members.select([name for name in members.column_names if name not in _NOT_RETURNED])
-    hits = returned.take(np.concatenate(found)).add_column(0, "query_id", askers)
-    yield from hits.append_column("score", pa.array(np.concatenate(found_scores))).to_batches()
+    hits = returned.take(places[kept]).add_column(0, "query_id", queries["query_id"].take(askers[kept]))
+    yield from hits.append_column("score", pa.array(scores[kept])).to_batches()
 
 
 def _filter_of(wanted: pa.ChunkedArray, scope: pa.ChunkedArray) -> Allowed:

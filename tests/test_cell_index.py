@@ -9,9 +9,10 @@ from paperloom.matrices import to_lists, to_matrix, unit_rows
 from paperloom.operators import joins
 from paperloom.search import approximate, cells, tiles
 from paperloom.search.approximate import CellIndex, Effort
+from paperloom.search.nearest import nearest
 from paperloom.search.quantizer import Quantizer
 from paperloom.search.ranking import NO_FILTER
-from tests.comparing import executed_plan, rows, values
+from tests.comparing import executed_plan, metric_total, rows, values
 
 DRAW = np.random.default_rng(1)
 TOPICS = DRAW.normal(size=(150, 30))
@@ -80,3 +81,34 @@ def test_ranking_by_codes_reads_no_vector_and_less_effort_finds_less(built, quer
     assert "code:binary" in plan and "features:array" not in plan
     hasty = index.search(queries.where("query_id < 20"), 5, Effort(cells=1, leaves=1, shortlist=5))
     assert len(values(hasty, "id")) == 100 and 0.2 < index.report_recall(queries, hasty, 5) < 0.95
+
+
+def test_a_visit_to_many_small_leaves_passes_on_only_the_best_of_each_task(spark, queries):
+    in_leaves = F.expr("int(id) % 500 AS cell")
+    members = as_frame(spark, MEMBERS[:5_000], "id").select("*", NO_FILTER.scope(), in_leaves).repartition(2)
+    chosen = spark.range(20 * 500).selectExpr("string(id % 20) AS query_id", "int(id / 20) AS leaf")
+    hits = nearest(approximate._visiting(queries, chosen), members, 10)
+    best = np.argsort(-QUERIES[:20].astype(float) @ MEMBERS[:5_000].T)[:, :10]
+    found = {(int(hit["query_id"]), hit["rank"] - 1): int(hit["id"]) for hit in hits.collect()}
+    assert found == dict(np.ndenumerate(best))
+    assert metric_total(hits, "MapInArrow", "pythonNumRowsReceived") < 3 * best.size
+
+
+@pytest.mark.parametrize("held_hits", [7, 1_000])
+def test_rising_bars_lose_no_hit_that_ties_with_the_last_of_the_best(monkeypatch, held_hits):
+    monkeypatch.setattr(tiles, "_HELD_HITS", held_hits)
+    query, score = np.arange(600) % 3, np.random.default_rng(2).integers(50, size=600) / 50
+    hits = pa.table({"query_id": query, "id": np.arange(600), "score": score})
+    kept = pa.concat_tables(tiles._best_so_far(iter(hits.to_batches(10)), np.full(3, -np.inf), 5))
+    fifth = np.sort(score.reshape(-1, 3), axis=0)[-5]
+    assert set(np.flatnonzero(score >= fifth[query])) <= set(kept["id"].to_pylist())
+
+
+def test_single_precision_leaves_only_the_close_calls_to_the_exact_comparison(monkeypatch):
+    draw, compared, closeness = np.random.default_rng(3), [], cells.closeness
+    centres, units = unit_rows(TOPICS), VECTORS.astype(float)
+    centres = np.vstack([centres, centres[:3], centres[3:10] + draw.normal(size=(7, 30)) * 1e-7])
+    exact = np.concatenate([nearness.argmax(axis=1) for _, nearness in closeness(units, centres)])
+    monkeypatch.setattr(cells, "closeness", lambda close, to: compared.append(len(close)) or closeness(close, to))
+    np.testing.assert_array_equal(cells.nearest_cell(units, centres), exact)
+    assert 0 < sum(compared) < len(units) / 10
