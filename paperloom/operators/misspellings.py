match_misspelt_values: choose each value's pieces without shuffling them

Symptom: Matching shuffled 158 MB for about 5 MB of papers and questions.
Evidence: Picking each value's rarest pieces took two shuffles of all candidate pieces (39 MB), the values' texts were shuffled four times (38 MB), and nearly every row carried one or two 32-byte digests, which do not compress.
Fix: Texts and values travel under row numbers instead of digests. Values are dealt out once by that number, their pieces are chosen in place with one sort, and a candidate brings its value along. Nothing is broadcast that was not before.
Effect: at 1 GB of input CPU 1322 -> 1152 s, shuffle 2.00 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 159 -> 84 MB; at 6 GB of input CPU 4587 -> 4252 s, shuffle 23.76 -> 10.21 GB, spill 0.00 -> 0.11 GB, read 1.08 -> 0.69 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 873 -> 1141 MB; with hot keys, at 1 GB of input CPU 1195 -> 1215 s, shuffle 1.90 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.11 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 159 -> 84 MB.

@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import collapse_space, fingerprint
@@ -58,24 +58,27 @@ def near_mentions(
     """
     if not 0 <= max_distance < min_length:
         raise ValueError("the greatest distance must be at least 0 and less than the least length")
-    questions, asked = _normalised(questions, text, "asked", min_length - max_distance)
-    dictionary, sought = _normalised(dictionary, "value", "sought", min_length)
+    questions = _normalised(questions, text, "asked", min_length - max_distance)
+    asked = _numbered(_spread(questions.select("asked"), "asked").distinct(), "asked_key")
+    dictionary = _numbered(_normalised(dictionary, "value", "sought", min_length), "sought_key")
+    sought = dictionary.select("sought_key", "sought")
     places = candidate_places(asked, sought, max_distance + 1, min_length // (max_distance + 1))
 
     # A match begins within the greatest distance of ``start``. Line feeds, which no text has, pad its front.
     padded, length = F.concat(F.lit("\n" * 2 * max_distance), "asked"), F.length("sought")
     window = F.substring(padded, F.col("start") + max_distance + 1, length + 2 * max_distance)
-    texts = _merged(_merged(places.where(F.isnull("distance")), asked, "asked_key"), sought, "sought_key")
+    texts = _merged(places.where(F.isnull("distance")).distinct(), asked, "asked_key")
     measured = with_opaque_column(with_opaque_column(texts, "window", window), "distance", _distance(max_distance))
     near = union_all([places, measured]).where(F.col("distance") >= 0).groupBy("asked_key", "sought_key")
-    matches = _merged(dictionary, near.agg(F.min("distance").alias("distance")), "sought_key")
-    return _merged(questions, matches, "asked_key").drop("asked_key", "sought_key")
+    matches = _merged(dictionary.drop("sought"), near.agg(F.min("distance").alias("distance")), "sought_key")
+    questions, keys = (rows.withColumn("asked", fingerprint("asked")) for rows in (questions, asked))
+    return _merged(_merged(questions, keys, "asked"), matches, "asked_key").drop("asked", "asked_key", "sought_key")
 
 
 def candidate_places(asked: DataFrame, sought: DataFrame, pieces: int, least_width: int) -> DataFrame:
-    """The keys of a text and a value, and the ``start`` at which the value would lie if a shared piece were its own.
+    """The keys of a text and a value, the value, and the ``start`` at which it would lie by a piece that both share.
 
-    A crowded piece gives only the pairs that match there, with their ``distance`` instead.
+    A crowded piece gives only the keys that match there, with their ``distance`` instead.
     """
     widths, length = [least_width * factor for factor in _WIDTHS], F.length("sought")
 
@@ -92,27 +95,37 @@ def candidate_places(asked: DataFrame, sought: DataFrame, pieces: int, least_wid
     def overlapping(width: int) -> Column:
         return F.regexp_extract_all("asked", F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
 
+    # Dealt out by key before they are cut, the values need no shuffle of their pieces to choose among them.
+    sought = _spread(sought, "sought_key")
     own = grams(sought, "sought", {width: side_by_side(width) for width in widths})
     held = grams(asked, "asked", {width: overlapping(width) for width in widths}).drop("width")
     counts = materialize(held.groupBy("gram").count())
 
     counted = own.join(_by_size(counts.where(F.col("count") > _RARE_PLACES)), "gram", "left").fillna({"count": 0})
-    piece = F.struct((F.col("number") * F.col("width")).alias("offset"), "gram")
-    sets = top_k(counted, ["sought_key", "width"], ["count", "number"], pieces).groupBy("sought_key", "width")
-    sets = sets.agg(F.sum("count").alias("count"), F.collect_list(piece).alias("pieces"))
-    chosen = top_k(sets, ["sought_key"], ["count", F.desc("width")], 1).select("sought_key", F.inline("pieces"))
-    chosen = materialize(_merged(_merged(chosen, counts, "gram"), sought, "sought_key"))
+    chosen = _merged(_rarest_pieces(counted, pieces), counts, "gram")
+    # No value has more than a few pieces, so this join needs no splitting and can read the values as they were dealt.
+    chosen = materialize(chosen.join(sought.hint("merge"), "sought_key"))
 
     shared = materialize(_shared_pieces(chosen, pieces - 1))
     few, crowded = _by_size(shared.where("NOT is_crowded").select("gram")), _by_size(shared.where("is_crowded"))
-    met = _merged(held.join(few, "gram"), chosen, "gram").withColumn("start", F.col("number") - F.col("offset"))
-    paired = met.where(F.col("start") > -pieces).select("asked_key", "sought_key", "start").distinct()
+    met = _merged(held.join(few, "gram"), chosen.join(few, "gram"), "gram")
+    starts = met.select("asked_key", "sought_key", "sought", (F.col("number") - F.col("offset")).alias("start"))
+    paired = starts.where(F.col("start") > -pieces)
 
     places, values = _merged(held.join(crowded, "gram"), asked, "asked_key"), chosen.join(crowded, "gram")
     letters = shared.where("is_crowded").agg(F.sum("letters")).first()[0] or 0
     return materialize(union_all([paired, _meet_in_tiles(places, values, letters, pieces - 1)]))
 
 
+def _rarest_pieces(counted: DataFrame, pieces: int) -> DataFrame:
+    """So many pieces of each value, of the one width at which they are rarest together, or the widest such."""
+    sets = top_k(counted, ["sought_key", "width"], ["count", "number"], pieces)
+    total = F.sum("count").over(Window.partitionBy("sought_key", "width"))
+    best = F.min_by("width", F.struct("total", -F.col("width"))).over(Window.partitionBy("sought_key"))
+    chosen = sets.withColumn("total", total).withColumn("best", best).where("width = best")
+    return chosen.select("sought_key", (F.col("number") * F.col("width")).alias("offset"), "gram")
+
+
 def _shared_pieces(chosen: DataFrame, most: int) -> DataFrame:
     """Per piece: how far its matches reach ``back`` and ``ahead``, its ``blocks`` of texts and ``shards`` of values."""
     pieces = chosen.groupBy("gram", "count").agg(
@@ -144,7 +157,8 @@ def _meet_in_tiles(places: DataFrame, values: DataFrame, letters: int, most: int
     shards = tiled(values, "sought", F.col("offset"), "shard", "block")
     tasks = max(letters // _TILE_LETTERS, places.sparkSession.sparkContext.defaultParallelism)
     together = union_all([blocks, shards]).repartition(tasks, "tile")
-    return map_batches(together, partial(_tile_matches, most), "asked_key binary, sought_key binary, distance int")
+    found = map_batches(together, partial(_tile_matches, most), "asked_key long, sought_key array<long>, distance int")
+    return found.withColumn("sought_key", F.explode("sought_key"))
 
 
 def _tile_matches(most: int, batches: Batches) -> Batches:
@@ -160,12 +174,15 @@ def _tile_matches(most: int, batches: Batches) -> Batches:
         return
     ahead, texts_ahead = Trie(roots, values["ahead"]), Spelling.of(places["ahead"])
     back, texts_back = Trie(ahead.leaf, values["back"]), Spelling.of(places["back"])
+    # Values that differ only in case or white space end in the same leaf.
+    leaves = pa.table([back.leaf, values["sought_key"]], ["leaf", "key"]).group_by("leaf", use_threads=False)
+    keys_of_leaf = leaves.aggregate([("key", "list")]).sort_by("leaf")["key_list"]
     everywhere = np.arange(len(places)), np.searchsorted(tiles, places["tile"].to_numpy()), np.zeros(len(places), int)
 
     def matches() -> Batches:
         for halfway in ahead.near(texts_ahead, most, *everywhere):
             for place, leaf, edits in back.near(texts_back, most, *halfway):
-                keys = places["asked_key"].take(place), values["sought_key"].take(back.value_of_leaf[leaf])
+                keys = places["asked_key"].take(place), keys_of_leaf.take(leaf)
                 found = pa.table([*keys, edits.astype(np.int32)], ["asked_key", "sought_key", "distance"])
                 yield from found.to_batches()
 
@@ -181,14 +198,19 @@ def _by_size(side: DataFrame) -> DataFrame:
     return side.hint("broadcast" if fits_broadcast(side) else "merge")
 
 
-def _normalised(rows: DataFrame, text: str, name: str, min_length: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with the key of their normal text, and each such text that is long enough once, with its key."""
-    normal, key = collapse_space(F.lower(text)), f"{name}_key"
+def _normalised(rows: DataFrame, text: str, name: str, min_length: int) -> DataFrame:
+    """The rows whose normal text is long enough, with that text."""
+    return with_opaque_column(rows, name, collapse_space(F.lower(text))).where(F.length(name) >= min_length)
+
+
+def _numbered(rows: DataFrame, key: str) -> DataFrame:
+    """Give each row a number, which is far smaller in a shuffle than a digest. Storing the rows keeps it fixed."""
+    return materialize(rows.withColumn(key, F.monotonically_increasing_id()))
+
+
+def _spread(texts: DataFrame, key: str) -> DataFrame:
     # Adaptive execution would size the partitions by the texts, which are small beside their pieces.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = with_opaque_column(rows, name, normal).select(name).where(F.length(name) >= min_length)
-    different = texts.repartition(tasks, name).distinct()
-    return rows.withColumn(key, fingerprint(normal)), materialize(different.withColumn(key, fingerprint(name)))
+    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def _distance(most: int) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from paperloom.operators import joins, misspellings
 from paperloom.operators.misspellings import near_mentions
 from paperloom.plans.statistics import match_misspelt_values
-from tests.comparing import executed_plan, values
+from tests.comparing import executed_plan, metric_total, values
 from tests.datasets import NOON, frame, write_dataset
 
 
@@ -99,3 +99,28 @@ def test_small_files_do_not_get_anything_broadcast_that_measures_too_large(spark
     found = match_misspelt_values(spark, write_dataset(tmp_path, papers=papers, table_questions=questions))
     assert [match["distance"] for match in found.collect()] == [1] * 50
     assert not any("BroadcastExchange" in executed_plan(step) for step in [*steps, found])
+
+
+@pytest.mark.parametrize("most_pairs", [0, 1_000])
+def test_null_repeated_and_equal_rows_each_keep_their_matches(spark, monkeypatch, most_pairs):
+    monkeypatch.setattr(misspellings, "_MOST_PAIRS", most_pairs)
+    spellings = ["Sparse attention", "Sparse attention", "SPARSE  attention"]
+    # The misspelling is made up for the test.
+    asked = [(1, "sparse atention"), (1, "sparse atention"), (None, "Sparse\tatention "), (2, None), (3, "")]
+    questions = spark.createDataFrame(asked, "number int, text string")
+    stored = [*spellings, None, "", "sparse attentions", "sparse attentionsx"]
+    dictionary = spark.createDataFrame([(value,) for value in stored], "value string")
+    found = near_mentions(questions, "text", dictionary)
+    near = [*((value, 1) for value in spellings), ("sparse attentions", 2)]
+    assert found.columns == ["number", "text", "value", "distance"]
+    assert values(found, *found.columns) == sorted((row + match for row in asked[:3] for match in near), key=repr)
+    assert near_mentions(questions.where("number > 1"), "text", dictionary).isEmpty()
+
+
+def test_only_the_chosen_pieces_of_values_are_shuffled(spark, monkeypatch):
+    draw, steps, materialize = random.Random(4), [], misspellings.materialize
+    monkeypatch.setattr(misspellings, "materialize", lambda step: steps.append(step) or materialize(step))
+    stored = ["".join(draw.choices("abcdefgh", k=72)) for _ in range(1_000)]
+    assert matches(spark, [stored[0][:70]], stored) == [(0, stored[0], 2)]
+    # Each value travels once, and so do three of the twelve pieces that it chooses from.
+    assert 4_000 <= sum(metric_total(step, "Exchange", "shuffleRecordsWritten") for step in steps) < 6_000
