@@ -41,7 +41,8 @@ def assign_shards(
     groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("count")))
     chosen = _shards_of_groups(groups.drop("count"), shards, batch_groups)
     placed = salted_lookup(rows, chosen, groups.drop("size"), F.col("draw"), "inner")
-    sliced = placed.withColumn("slice", hash_slice(documents.sparkSession, "draw"))
+    # Numbering the slots reads the rows twice, which would repeat the join and the shuffles of both its sides.
+    sliced = materialize(placed.drop("group", "size")).withColumn("slice", hash_slice(documents.sparkSession, "draw"))
     slotted = with_preceding_total(sliced, ["shard"], ["draw"], F.lit(1)).withColumnRenamed("preceding", "slot")
     return unpacked(slotted, "shard", "slot")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paperloom.llm.plans import balanced_shards
 from paperloom.llm.sharding import assign_shards, differencing, write_shards
-from tests.comparing import rows
+from tests.comparing import executed_plan, rows
 from tests.llm.corpus import assert_clashing_columns_kept, by_id, with_clashing_columns
 
 GROUPED = "doc_id long, bytes long, key long"
@@ -74,5 +74,14 @@ def test_odd_rows_are_placed_and_written_in_slot_order(spark, tmp_path):
     assert sorted(written) == [[0], [0, 1], [0, 1]]
 
 
+def test_slots_are_numbered_without_looking_up_the_groups_again(spark):
+    documents = [(1, 5, 1), (1, 5, 1), (None, None, None), (2, 10, None), (3, -4, 3), (4, 10, 3)]
+    assigned = assign_shards(spark.createDataFrame(documents, GROUPED), 3, F.col("bytes"), F.col("key"))
+    placed = [row.asDict() for row in assigned.collect()]
+    assert len(placed) == 6 and sorted(loads_of(placed, "bytes")) == [6, 10, 10]
+    assert len({(row["key"], row["shard"]) for row in placed}) == 3
+    assert "group#" not in executed_plan(assigned)
+
+
 def test_no_documents(spark, no_documents):
     assert balanced_shards(spark, no_documents).isEmpty()
